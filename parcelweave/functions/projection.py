@@ -1,13 +1,14 @@
-"""The Transverse Mercator projection, by Krüger's series to the fourth order.
+"""The Transverse Mercator projection, by Krüger's series, which is good to well under a micrometer.
 
 See Karney, "Transverse Mercator with an accuracy of a few nanometers", J. Geodesy 85 (2011).
 Each direction is a short chain of steps over a ``maths`` namespace, which is Spark's functions for
-columns and NumPy for the vertices of an outline. Naming each step keeps Spark's plans small.
+columns and NumPy for the vertices of an outline.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -27,16 +28,18 @@ _PLANE_TO_SPHERE = (
     (0, 0, 0, -4397 / 161280),
 )
 _GEODETIC_TO_CONFORMAL = (
-    (-2, 2 / 3, 4 / 3, -82 / 45),
-    (0, 5 / 3, -16 / 15, -13 / 9),
-    (0, 0, -26 / 15, 34 / 21),
-    (0, 0, 0, 1237 / 630),
+    (-2, 2 / 3, 4 / 3, -82 / 45, 32 / 45),
+    (0, 5 / 3, -16 / 15, -13 / 9, 904 / 315),
+    (0, 0, -26 / 15, 34 / 21, 8 / 5),
+    (0, 0, 0, 1237 / 630, -12 / 5),
+    (0, 0, 0, 0, -734 / 315),
 )
 _CONFORMAL_TO_GEODETIC = (
-    (2, -2 / 3, -2, 116 / 45),
-    (0, 7 / 3, -8 / 5, -227 / 45),
-    (0, 0, 56 / 15, -136 / 35),
-    (0, 0, 0, 4279 / 630),
+    (2, -2 / 3, -2, 116 / 45, 26 / 45),
+    (0, 7 / 3, -8 / 5, -227 / 45, 2704 / 315),
+    (0, 0, 56 / 15, -136 / 35, -1262 / 105),
+    (0, 0, 0, 4279 / 630, -332 / 35),
+    (0, 0, 0, 0, 4174 / 315),
 )
 
 # Further than this from the central meridian, the series lose their accuracy.
@@ -59,30 +62,18 @@ class TransverseMercator:
     semi_major_axis: float = 6378137.0
     inverse_flattening: float = 298.257222101
 
-    def with_lng_lat(
-        self, rows: DataFrame, x: Column, y: Column, names: Sequence[str] = ("lng", "lat")
-    ) -> DataFrame:
-        """Add the position of a plane point, null if it is null, NaN or outside the extent."""
-        valid = x.between(*self.extent) & y.between(*self.extent)
-        return _with_steps(rows, F.when(valid, x), F.when(valid, y), self._inverse_steps(), names)
-
-    def with_plane_point(
-        self, rows: DataFrame, lng: Column, lat: Column, names: Sequence[str] = ("x", "y")
-    ) -> DataFrame:
-        """Add the plane point of a position, null if it lies in another part of the world."""
-        valid = F.abs(lng - self.origin_lng) <= _MAX_DEGREES_OFF_CENTER
-        steps = (self._from_degrees, _wrap_cylinder, self._warp(_SPHERE_TO_PLANE), self._to_units)
-        return _with_steps(rows, F.when(valid, lng), F.when(valid, lat), steps, names)
-
     def vertices_to_lng_lat(self, vertices: np.ndarray) -> np.ndarray:
         """``with_lng_lat`` for an array of ``(x, y)`` rows, with NaN in place of null."""
         valid = ((vertices >= self.extent[0]) & (vertices <= self.extent[1])).all(axis=1)
         point = np.where(valid, vertices.T, np.nan)
-        for step in self._inverse_steps():
+        for step in self.inverse_steps():
             point = step(*point, np)
         return np.column_stack(point)
 
-    def _inverse_steps(self) -> tuple[Callable, ...]:
+    def forward_steps(self) -> tuple[Callable, ...]:
+        return self._from_degrees, _wrap_cylinder, self._warp(_SPHERE_TO_PLANE), self._to_units
+
+    def inverse_steps(self) -> tuple[Callable, ...]:
         return self._from_units, self._warp(_PLANE_TO_SPHERE), _unwrap_cylinder, self._to_degrees
 
     @property
@@ -152,13 +143,52 @@ def _unwrap_cylinder(east, north, maths):
     return off_center, maths.asin(maths.sin(north) / maths.cosh(east))
 
 
-def _with_steps(
-    rows: DataFrame, first: Column, second: Column, steps: Sequence[Callable], names: Sequence[str]
+def with_lng_lat(
+    rows: DataFrame,
+    x: Column,
+    y: Column,
+    plane: TransverseMercator,
+    names: tuple[str, str] = ("lng", "lat"),
+) -> DataFrame:
+    """Add the position of a plane point, null if it is null, NaN or outside the extent."""
+    valid = x.between(*plane.extent) & y.between(*plane.extent)
+    stages = _column_stages(TransverseMercator.inverse_steps, plane, names)
+    return _with_stages(rows, [(F.when(valid, x), F.when(valid, y)), *stages], names)
+
+
+def with_plane_point(
+    rows: DataFrame,
+    lng: Column,
+    lat: Column,
+    plane: TransverseMercator,
+    names: tuple[str, str] = ("x", "y"),
+) -> DataFrame:
+    """Add the plane point of a position, null if it lies in another part of the world."""
+    valid = F.abs(lng - plane.origin_lng) <= _MAX_DEGREES_OFF_CENTER
+    stages = _column_stages(TransverseMercator.forward_steps, plane, names)
+    return _with_stages(rows, [(F.when(valid, lng), F.when(valid, lat)), *stages], names)
+
+
+@cache
+def _column_stages(
+    steps_of: Callable, plane: TransverseMercator, names: tuple[str, str]
+) -> list[Sequence[Column]]:
+    return [step(*map(F.col, names), F) for step in steps_of(plane)]
+
+
+def _with_stages(
+    rows: DataFrame, stages: Sequence[Sequence[Column]], names: tuple[str, str]
 ) -> DataFrame:
-    rows = rows.withColumns(dict(zip(names, (first, second))))
-    for step in steps:
-        rows = rows.withColumns(dict(zip(names, step(*map(F.col, names), F))))
-    return rows
+    """Compute two columns stage by stage, each stage from the values of the one before.
+
+    A filter pushed down through the stages would multiply them out into one enormous expression.
+    The last stage is therefore a generator, which filters on its output do not pass.
+    """
+    *earlier, last = stages
+    for stage in earlier:
+        rows = rows.withColumns(dict(zip(names, stage)))
+    others = (name for name in rows.columns if name not in names)
+    return rows.select(*others, F.stack(F.lit(1), *last).alias(*names))
 
 
 # NAD83 Illinois East in US feet, the system that the footprint layer is delivered in.

@@ -15,6 +15,7 @@ from parcelweave.operators.features import TEXT_AND_POSITION_EVIDENCE, Evidence
 from parcelweave.operators.labels import PAIR, is_match, judged_pairs, update_label_store
 from parcelweave.operators.matching import pairs_above
 from parcelweave.operators.model import Classifier, LinkModel
+from parcelweave.operators.skew import spread
 from parcelweave.operators.training import NotEnoughLabels, as_examples, fit_classifier
 from parcelweave.session import concurrently
 from parcelweave.sources.scratch import materialize, scratch_scope
@@ -83,7 +84,7 @@ def label_actively(
     from there. Returns one row per sitting. ``accuracy_before`` judges the classifier that chose
     the queue on verdicts it had not seen, which shows when more labels stop helping.
     """
-    pool = materialize(evidence.add_to(classifier.evidence.add_to(pool)))
+    pool = materialize(evidence.add_to(classifier.evidence.add_to(spread(materialize(pool)))))
     labels = store.read("labels") if store.exists("labels") else pool.limit(0)
     progress = []
     for sitting in count(1):

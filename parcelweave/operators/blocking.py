@@ -6,7 +6,9 @@ prefixes ``messy_`` and ``canonical_`` and with ``id`` in place of ``gid``.
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache, reduce
 from itertools import combinations
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,23 +22,21 @@ CELLS_PER_DEGREE = 1000
 
 @dataclass(frozen=True)
 class Predicate:
-    """Derives one text value from some columns of a record, or null if they are missing."""
+    """Records agree if ``derive`` gives them equal, non-null values for each of the ``columns``."""
 
     columns: tuple[str, ...]
-    value: Callable[..., Column] = null_if_empty
+    derive: Callable[[Column], Column] = null_if_empty
 
-    def column(self, prefix: str = "") -> Column:
-        return self.value(*(F.col(prefix + name) for name in self.columns))
+    def values(self, prefix: str = "") -> list[Column]:
+        return [self.derive(F.col(prefix + name)) for name in self.columns]
 
-
-def _grid_cell(lng: Column, lat: Column) -> Column:
-    row, column = (F.floor(CELLS_PER_DEGREE * axis).cast("string") for axis in (lat, lng))
-    return F.concat(row, F.lit(":"), column)
+    def text(self) -> Column:
+        return _joined([value.cast("string") for value in self.values()])
 
 
 # What rules are made of. No predicate looks at other records, so keys stay valid as tables grow.
-PREDICATES = {
-    "cell": Predicate(("lng", "lat"), _grid_cell),
+BASIC_PREDICATES = {
+    "cell": Predicate(("lat", "lng"), lambda degrees: F.floor(CELLS_PER_DEGREE * degrees)),
     "direction": Predicate(("direction",)),
     "house": Predicate(("house",)),
     "prefix3": Predicate(("street",), lambda street: F.substring(street, 1, 3)),
@@ -45,72 +45,101 @@ PREDICATES = {
     "street": Predicate(("street",)),
     "street_type": Predicate(("street_type",)),
 }
+# Two more grids, which keep together the neighbors that the edge of a cell parts.
+PREDICATES = BASIC_PREDICATES | {
+    "area": Predicate(("lat", "lng"), lambda degrees: F.floor(CELLS_PER_DEGREE / 10 * degrees)),
+    "shifted_cell": Predicate(("lat", "lng"), lambda degrees: F.floor(CELLS_PER_DEGREE * degrees + 0.5)),
+}
 
 # A rule names the predicates that must all agree.
 Rule = tuple[str, ...]
 
 
+def _joined(texts: Sequence[Column]) -> Column:
+    """The texts with colons between them, or null if one is."""
+    return F.concat(texts[0], *(piece for text in texts[1:] for piece in (F.lit(":"), text)))
+
+
 def rule_name(rule: Rule) -> str:
     return "+".join(rule)
 
 
+def parse_rule(name: str) -> Rule:
+    return tuple(name.split("+"))
+
+
 def rule_columns(rules: Iterable[Rule]) -> list[str]:
     """The record columns that some rules read."""
     return sorted({name for rule in rules for part in rule for name in PREDICATES[part].columns})
 
 
-def rule_keys(rules: Sequence[Rule]) -> list[Column]:
-    """A record's key under each rule, such as ``1:120:STA``; null if the rule lacks an input."""
+def rule_keys(rules: Sequence[Rule]) -> Column:
+    """An array of a record's key under each rule, such as ``1:120:STA``, null where it has none."""
+    return F.array(*(_rule_key(number, rule) for number, rule in enumerate(rules, 1)))
+
 
-    def key(number: int, rule: Rule) -> Column:
-        parts = (piece for part in rule for piece in (F.lit(":"), PREDICATES[part].column()))
-        return F.concat(F.lit(str(number)), *parts)
+@cache
+def _rule_key(number: int, rule: Rule) -> Column:
+    return _joined([F.lit(str(number)), *(PREDICATES[part].text() for part in rule)])
 
-    return [key(number, rule) for number, rule in enumerate(rules, 1)]
+
+@cache
+def agrees_on(rule: Rule) -> Column:
+    """Whether the records of a pair have the same key under a rule; never null."""
+    equal = (
+        messy == canonical
+        for part in rule
+        for messy, canonical in zip(*(PREDICATES[part].values(f"{s}_") for s in (MESSY, CANONICAL)))
+    )
+    return F.coalesce(reduce(and_, equal), F.lit(False))
 
 
-def as_side(records: DataFrame, side: str, *unprefixed: Column | str) -> DataFrame:
+def is_candidate(rules: Sequence[Rule]) -> Column:
+    """Whether the records of a pair share a key."""
+    return reduce(or_, map(agrees_on, rules), F.lit(False))
+
+
+def as_side(records: DataFrame, side: str) -> DataFrame:
     """Rename records for use as one side of a pair."""
-    names = {name: f"{side}_{'id' if name == 'gid' else name}" for name in records.columns}
-    return records.select(*(F.col(old).alias(new) for old, new in names.items()), *unprefixed)
+    return records.toDF(*(f"{side}_{'id' if name == 'gid' else name}" for name in records.columns))
 
 
 def block_map(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row for each ``block_key`` of each record."""
-    keyed = records.select(F.explode(F.array(*rule_keys(rules))).alias("block_key"), "*")
-    return keyed.where(F.col("block_key").isNotNull())
+    """Each record once for each of its keys, with ``block_key`` and the index of its ``rule``."""
+    keyed = records.select(F.posexplode(rule_keys(rules)).alias("rule", "block_key"), "*")
+    return keyed.where("block_key IS NOT NULL")
+
 
+def block_entries(keyed: DataFrame, side: str) -> DataFrame:
+    """A ``block_map`` as one side of a join on ``block``, a hash that sorts far faster than the key."""
+    return as_side(keyed, side).withColumn("block", F.xxhash64(f"{side}_block_key"))
 
-def block_entries(records: DataFrame, rules: Sequence[Rule], side: str) -> DataFrame:
-    """``block_map`` as one side of a join, with ``rule_index`` and all the record's keys."""
-    keyed = as_side(records, side, F.array(*rule_keys(rules)).alias(f"{side}_keys"))
-    entries = keyed.select("*", F.posexplode(f"{side}_keys").alias("rule_index", "block_key"))
-    return entries.where(F.col("block_key").isNotNull())
+
+def once_per_pair(joined: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Keep joined ``block_entries`` only under the first rule that their records truly agree on.
+
+    That drops both repeats and hash collisions, and needs no shuffle of the pairs.
+    """
+    first = F.coalesce(*(F.when(agrees_on(rule), index) for index, rule in enumerate(rules)))
+    entry_columns = (f"{side}_{name}" for side in (MESSY, CANONICAL) for name in ("rule", "block_key"))
+    return joined.where(F.col("messy_rule") == first).drop("block", *entry_columns)
 
 
 def block_sizes(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """How many ``buildings`` and ``addresses`` hold each ``block_key``."""
     sizes = key_sizes(block_map(messy, rules), block_map(canonical, rules), ["block_key"])
-    return sizes.withColumnsRenamed({"left_rows": "buildings", "right_rows": "addresses"})
+    return sizes.toDF("block_key", "buildings", "addresses")
 
 
 def pair_candidates(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Every pair that shares a key, once, with the number of its ``shared_keys``.
-
-    A pair is kept under the first key it shares, so repeats go without shuffling the pairs.
-    """
+    """Every pair that shares a key, once, with the number of its ``shared_keys``."""
     joined = balanced_join(
-        block_entries(messy, rules, MESSY),
-        block_entries(canonical, rules, CANONICAL),
-        ["rule_index", "block_key"],
-    )
-    agree = [F.col("messy_keys")[i] == F.col("canonical_keys")[i] for i in range(len(rules))]
-    first_shared = F.coalesce(*(F.when(same, index) for index, same in enumerate(agree)))
-    return (
-        joined.where(F.col("rule_index") == first_shared)
-        .withColumn("shared_keys", sum(F.when(same, 1).otherwise(0) for same in agree))
-        .drop("rule_index", "block_key", "messy_keys", "canonical_keys")
+        block_entries(block_map(messy, rules), MESSY),
+        block_entries(block_map(canonical, rules), CANONICAL),
+        ["block"],
     )
+    shared = sum(agrees_on(rule).cast("int") for rule in rules)
+    return once_per_pair(joined, rules).withColumn("shared_keys", shared)
 
 
 def count_candidates(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -120,31 +149,16 @@ def count_candidates(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rul
     """
     subsets = [chosen for n in range(1, len(rules) + 1) for chosen in combinations(rules, n)]
     joint_rules = [tuple(sorted(set().union(*chosen))) for chosen in subsets]
-    signs = F.lit([1 if len(chosen) % 2 else -1 for chosen in subsets])
+    sign = F.lit([1 if len(chosen) % 2 else -1 for chosen in subsets])[F.col("rule")]
     sizes = block_map(canonical, joint_rules).groupBy("block_key").count()
-    keys = block_entries(messy, joint_rules, MESSY).select("messy_id", "rule_index", "block_key")
-    signed = signs[F.col("rule_index")] * F.coalesce("count", F.lit(0))
+    keys = block_map(messy, joint_rules).select("gid", "rule", "block_key")
     return (
         lookup_join(keys, sizes, ["block_key"], "left")
-        .groupBy(F.col("messy_id").alias("gid"))
-        .agg(F.sum(signed).alias("candidates"))
+        .groupBy("gid")
+        .agg(F.sum(sign * F.zeroifnull("count")).alias("candidates"))
     )
 
 
-def agrees_on(predicate: str) -> Column:
-    """Whether the records of a pair have the same value under a predicate; never null."""
-    messy, canonical = (PREDICATES[predicate].column(f"{side}_") for side in (MESSY, CANONICAL))
-    return F.coalesce(messy == canonical, F.lit(False))
-
-
-def is_candidate(rules: Sequence[Rule]) -> Column:
-    """Whether the records of a pair share a key."""
-    found = F.lit(False)
-    for rule in rules:
-        found |= F.array_min(F.array(*map(agrees_on, rule)))
-    return found
-
-
 def attach_records(pairs: DataFrame, messy: DataFrame, canonical: DataFrame) -> DataFrame:
     """Add both records to ``messy_id, canonical_id`` pairs, dropping those that name no record."""
     for side, records in ((MESSY, messy), (CANONICAL, canonical)):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelweave.functions.outlines import bounds, polygon_holds
 from parcelweave.functions.points import is_finite
-from parcelweave.functions.projection import ILLINOIS_EAST, TransverseMercator
+from parcelweave.functions.projection import ILLINOIS_EAST, TransverseMercator, with_plane_point
 from parcelweave.functions.wkb import decode_outline
 from parcelweave.operators.components import connected_components
 from parcelweave.operators.copies import Copies
@@ -17,6 +17,7 @@ from parcelweave.sources.scratch import materialize
 _FINEST_CELL = 256.0
 _LEVEL_FACTOR = 4.0
 _POSITION = ["lng", "lat"]
+_CELL = ("level", "cell_x", "cell_y")
 
 
 def positions_in_footprints(
@@ -31,7 +32,7 @@ def positions_in_footprints(
     polygons, positions = concurrently(
         footprints.sparkSession,
         lambda: materialize(_boxed_polygons(footprints)),
-        lambda: materialize(plane.with_plane_point(positions, F.col("lng"), F.col("lat"))),
+        lambda: materialize(with_plane_point(positions, F.col("lng"), F.col("lat"), plane)),
     )
     levels = polygons.agg(F.collect_set("level")).first()[0]
 
@@ -44,10 +45,10 @@ def positions_in_footprints(
         polygons = polygons.withColumn(f"cell_{axis}", F.explode(covered))
         gridded = gridded.withColumn(f"cell_{axis}", cell(axis))
 
-    x, y = F.col("x"), F.col("y")
+    sides, x, y = (polygons, gridded), F.col("x"), F.col("y")
     in_box = x.between(F.col("min_x"), F.col("max_x")) & y.between(F.col("min_y"), F.col("max_y"))
     return (
-        balanced_join(polygons, gridded, ["level", "cell_x", "cell_y"])
+        balanced_join(*(side.withColumn("cell", F.xxhash64(*_CELL)).drop(*_CELL) for side in sides), ["cell"])
         .where(in_box & polygon_holds(F.col("polygon"), x, y))
         .select("gid", *_POSITION)
         .distinct()
@@ -85,8 +86,9 @@ def sites(footprints: DataFrame, parcel_points: DataFrame) -> DataFrame:
     anchors = inside.groupBy(*_POSITION).agg(F.min("gid").alias("anchor"))
     touches = materialize(lookup_join(parcel_points, anchors, _POSITION).select("pin", "anchor"))
     pins = touches.groupBy("pin").agg(F.min("anchor").alias("gid"))
+    touching = inside.select(F.col("gid").alias("representative")).distinct()
     components = connected_components(
-        outlines.members()
+        lookup_join(outlines.members, touching, ["representative"])
         .union(lookup_join(inside, anchors, _POSITION).select("gid", "anchor"))
         .union(lookup_join(touches, pins, ["pin"]).select("anchor", "gid"))
     )

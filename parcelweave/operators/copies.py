@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelweave.operators.skew import balanced_join, lookup_join
+from parcelweave.operators.skew import balanced_join, lookup_join, materialize_if_large
 from parcelweave.sources.scratch import materialize
 
 
@@ -23,23 +23,20 @@ class Copies:
             records.groupBy(*columns).agg(F.min("gid").alias("gid"), F.count("*").alias("copies"))
         )
 
-    def members(self, *carried: str) -> DataFrame:
+    @cached_property
+    def members(self) -> DataFrame:
         """The ``gid`` of every record, with the gid of its ``representative``."""
         repeated = self.representatives.where(F.col("copies") > 1)
         found = lookup_join(
-            self._records.select("gid", self._content, *carried),
-            repeated.select(self._content, F.col("gid").alias("_lowest")),
+            self._records.select("gid", self._content),
+            materialize_if_large(repeated.select(self._content, F.col("gid").alias("_lowest"))),
             ["_content"],
             "left",
         )
-        return found.select("gid", F.coalesce("_lowest", "gid").alias("representative"), *carried)
+        return materialize_if_large(found.selectExpr("gid", "coalesce(_lowest, gid) representative"))
 
     def unfold(self, results: DataFrame, id_column: str) -> DataFrame:
         """Repeat each row of materialized ``results`` for every record that its id represents."""
-        members = self._membership.withColumnRenamed("gid", id_column)
+        members = self.members.withColumnRenamed("gid", id_column)
         shared = results.withColumnRenamed(id_column, "representative")
         return balanced_join(members, shared, ["representative"]).select(*results.columns)
-
-    @cached_property
-    def _membership(self) -> DataFrame:
-        return materialize(self.members())

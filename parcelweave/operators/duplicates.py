@@ -7,7 +7,7 @@ from parcelweave.operators.components import connected_components
 from parcelweave.operators.copies import Copies
 from parcelweave.operators.matching import pairs_above
 from parcelweave.operators.model import LINK_THRESHOLD, LinkModel
-from parcelweave.operators.skew import lookup_join, materialize_if_large
+from parcelweave.operators.skew import lookup_join
 from parcelweave.sources.scratch import materialize
 
 
@@ -29,7 +29,7 @@ def duplicate_clusters(
         .select(F.col("gid").alias("representative"), F.coalesce("component", "gid").alias("cluster"))
     )
     members = materialize(
-        lookup_join(materialize_if_large(copies.members()), clusters, ["representative"], "left").select(
+        lookup_join(copies.members, clusters, ["representative"], "left").select(
             "gid", F.coalesce("cluster", "gid").alias("cluster_id")
         )
     )

@@ -14,8 +14,8 @@ from parcelweave.operators.blocking import CANONICAL, MESSY
 
 # One wrong digit names another house, while one wrong letter is only a typo.
 HOUSE_EDIT_COST = 2
-# The distance at which two positions count as half way to unrelated: a few lots.
-_NEIGHBORING_KM = 0.05
+# The distance at which two positions count as half way to unrelated: the width of a lot.
+_NEIGHBORING_KM = 0.01
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,12 @@
 """Prepare the footprint and address layers, and bring both into the shape that linking reads."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelweave.functions.points import LNG_LAT_SRID, lng_lat, make_point, point_or_origin
-from parcelweave.functions.projection import ILLINOIS_EAST, TransverseMercator
+from parcelweave.functions.projection import ILLINOIS_EAST, TransverseMercator, with_lng_lat
 from parcelweave.functions.text import stored_length
 from parcelweave.operators.validation import require_columns
 from parcelweave.schemas import (
@@ -15,6 +17,8 @@ from parcelweave.schemas import (
     CANONICAL_ADDRESS_WIDTH,
 )
 
+_CONVERTED = ("_lng", "_lat")
+
 
 def prepare_building_layer(
     buildings: DataFrame,
@@ -26,32 +30,39 @@ def prepare_building_layer(
 
     With ``strict``, an address beyond its declared width fails the job instead of being flagged.
     """
-    address = F.concat_ws(" ", *BUILDING_ADDRESS_PARTS, F.lit(city))
-    x, y = F.col("x_coord"), F.col("y_coord")
-    addressed = _with_address(buildings, address, BUILDING_ADDRESS_WIDTH, strict)
-    points = {
-        "geom_srid": F.lit(plane.srid),
-        "stateplane": make_point(x, y, plane.srid),
-        "latlng": make_point(F.col("_lng"), F.col("_lat"), LNG_LAT_SRID),
-    }
-    placed = plane.with_lng_lat(addressed, x, y, ("_lng", "_lat"))
-    return placed.withColumns(points).drop("_lng", "_lat")
+    placed = with_lng_lat(buildings, F.col("x_coord"), F.col("y_coord"), plane, _CONVERTED)
+    return placed.withColumns(_building_columns(strict, plane.srid, city)).drop(*_CONVERTED)
 
 
 def prepare_address_layer(addresses: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``address``, ``too_long`` and the point ``latlng``, which is (0, 0) where unknown."""
+    return addresses.withColumns(_address_point_columns(strict))
+
+
+@cache
+def _building_columns(strict: bool, srid: int, city: str) -> dict[str, Column]:
+    address = F.concat_ws(" ", *BUILDING_ADDRESS_PARTS, F.lit(city))
+    return _checked_address(address, BUILDING_ADDRESS_WIDTH, strict) | {
+        "geom_srid": F.lit(srid),
+        "stateplane": make_point(F.col("x_coord"), F.col("y_coord"), srid),
+        "latlng": make_point(*map(F.col, _CONVERTED), LNG_LAT_SRID),
+    }
+
+
+@cache
+def _address_point_columns(strict: bool) -> dict[str, Column]:
     address = F.concat_ws(" ", *CANONICAL_ADDRESS_PARTS)
-    return _with_address(addresses, address, CANONICAL_ADDRESS_WIDTH, strict).withColumn(
-        "latlng", point_or_origin(F.col("longitude"), F.col("latitude"), LNG_LAT_SRID)
-    )
+    return _checked_address(address, CANONICAL_ADDRESS_WIDTH, strict) | {
+        "latlng": point_or_origin(F.col("longitude"), F.col("latitude"), LNG_LAT_SRID)
+    }
 
 
-def _with_address(rows: DataFrame, address: Column, width: int, strict: bool) -> DataFrame:
+def _checked_address(address: Column, width: int, strict: bool) -> dict[str, Column]:
     too_long = stored_length(address) > width
     if strict:
         refusal = F.raise_error(F.concat(F.lit(f"address over {width} characters: "), address))
         address = F.when(too_long, refusal).otherwise(address)
-    return rows.withColumns({"address": address, "too_long": too_long})
+    return {"address": address, "too_long": too_long}
 
 
 def as_link_records(
@@ -64,15 +75,18 @@ def as_link_records(
     """
     position = ("lng", "lat") if {"lng", "lat"} <= set(layer.columns) else ("latlng",)
     require_columns(layer, ("gid", "address", *position), role)
+    return layer.select("gid", *_without_placeholders(position, city), *carried)
+
+
+@cache
+def _without_placeholders(position: tuple[str, ...], city: str) -> list[Column]:
     lng, lat = lng_lat() if "latlng" in position else map(F.col, position)
     placed = lng.between(-180, 180) & lat.between(-90, 90) & ((lng != 0) | (lat != 0))
-    return layer.select(
-        "gid",
+    return [
         F.when(~F.col("address").isin("", city), F.col("address")).alias("address"),
         F.when(placed, lng).alias("lng"),
         F.when(placed, lat).alias("lat"),
-        *carried,
-    )
+    ]
 
 
 def text_records(rows: DataFrame, column: str) -> DataFrame:

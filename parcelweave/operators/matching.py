@@ -13,37 +13,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelweave.operators import skew
-from parcelweave.operators.blocking import CANONICAL, MESSY, block_map
+from parcelweave.operators.blocking import CANONICAL, MESSY, block_entries, block_map, once_per_pair
 from parcelweave.operators.copies import Copies
 from parcelweave.operators.model import LINK_THRESHOLD, LinkModel
-from parcelweave.operators.pruning import (
-    SIGNATURE,
-    reach_above,
-    signed_entries,
-    stricter_threshold,
-)
+from parcelweave.operators.pruning import reach_above, split_blocks, stricter_threshold
 from parcelweave.operators.validation import require_columns
 from parcelweave.sources.scratch import materialize
 
 LINK_COLUMNS = ("messy_id", "canonical_id", "confidence")
-# A rule is crowded if it pairs each record with more than this many others on average.
+# A rule is crowded if it gives more pairs than both of these: per record, and in all.
 PAIRS_PER_RECORD = 50
+MIN_CROWDED_PAIRS = 5_000_000
 
 
 @dataclass(frozen=True)
 class BlockJoin:
-    """Both sides of a join on block keys, and what counting them showed."""
+    """The block entries of both sides, and what counting them showed."""
 
     messy: DataFrame
     canonical: DataFrame
     crowded_rules: frozenset[int]
     has_hot_block: bool
 
-    def pairs(self) -> DataFrame:
-        """The joined records. A pair appears once for each signature that it shares."""
+    def joined(self) -> DataFrame:
         if self.has_hot_block:
-            return skew.balanced_join(self.messy, self.canonical, SIGNATURE)
-        return self.messy.join(self.canonical, list(SIGNATURE))
+            return skew.balanced_join(self.messy, self.canonical, ["block"])
+        return self.messy.join(self.canonical, "block")
 
 
 def plan_block_join(
@@ -54,43 +49,48 @@ def plan_block_join(
     split_rules: Collection[int] = (),
 ) -> BlockJoin:
     """Count the blocks, with those of ``split_rules`` split as far as ``threshold`` allows."""
-    reach = reach_above(model.classifier, threshold)
-    sides = []
-    for side, records in ((MESSY, messy), (CANONICAL, canonical)):
+    reach = reach_above(model.classifier, threshold) if split_rules else None
+
+    def entries(records: DataFrame, side: str) -> DataFrame:
         require_columns(records, ("gid", *model.columns), side)
-        records = records.select("gid", *model.columns)
-        sides.append(signed_entries(records, side, model.rules, reach, split_rules))
-    left, right = sides[0], skew.partners_of(*sides, SIGNATURE)
-    rules = (
-        skew.key_sizes(left, right, SIGNATURE)
-        .groupBy("rule_index")
-        .agg(
-            F.sum(F.col("left_rows") + F.col("right_rows")).alias("entries"),
-            F.sum(skew.join_work()).alias("work"),
-            F.max(skew.join_work()).alias("hottest"),
-        )
-        .collect()
-    )
-    crowded = (r for r in rules if r.work > max(PAIRS_PER_RECORD * r.entries, skew.TILE_WORK))
-    return BlockJoin(
-        left,
-        right,
-        crowded_rules=frozenset(rule.rule_index for rule in crowded),
-        has_hot_block=any(rule.hottest > skew.TILE_WORK for rule in rules),
+        whole = block_entries(block_map(records.select("gid", *model.columns), model.rules), side)
+        return split_blocks(whole, side, model.rules, reach, split_rules) if reach else whole
+
+    left = entries(messy, MESSY)
+    right = skew.partners_of(left, entries(canonical, CANONICAL), ["block"])
+    sizes = skew.key_sizes(
+        left.withColumnRenamed("messy_rule", "rule"),
+        right.withColumnRenamed("canonical_rule", "rule"),
+        ["rule", "block"],
     )
-
-
-def scores_above(pairs: DataFrame, model: LinkModel, threshold: float | None) -> DataFrame:
-    """The ``LINK_COLUMNS`` of the pairs that score strictly above ``threshold``, if one is given."""
+    work = skew.join_work()
+    rules = sizes.groupBy("rule").agg(F.expr("sum(left_rows + right_rows)"), F.sum(work), F.max(work))
+    crowded, has_hot_block = set(), False
+    for rule, rows, total, largest in rules.collect():
+        has_hot_block |= largest > skew.TILE_WORK
+        if total > max(PAIRS_PER_RECORD * rows, MIN_CROWDED_PAIRS):
+            crowded.add(rule)
+    return BlockJoin(left, right, frozenset(crowded), has_hot_block)
+
+
+def scores_above(joined: DataFrame, model: LinkModel, threshold: float | None) -> DataFrame:
+    """Score joined block entries, and keep the pairs strictly above ``threshold`` if one is given.
+
+    A pair comes once, unless its block was split and it shares several of the parts.
+    """
+    pairs = once_per_pair(joined, model.rules)
+    if reach := reach_above(model.classifier, threshold):
+        pairs = pairs.where(reach.admits())
     scored = model.classifier.score(pairs).select(*LINK_COLUMNS)
     return scored if threshold is None else scored.where(F.col("confidence") > threshold)
 
 
 def rank_matches(scored: DataFrame, n: int) -> DataFrame:
-    """The ``n`` best pairs of each messy record, ties to the lowest id, with ``match_rank``."""
+    """The ``n`` best different pairs of each messy record, ties to the lowest id, by ``match_rank``."""
     best_first = Window.partitionBy("messy_id").orderBy(F.desc("confidence"), "canonical_id")
-    ranked = scored.withColumn("match_rank", F.dense_rank().over(best_first))
-    return ranked.where(F.col("match_rank") <= n).distinct()
+    rank = F.row_number() if n == 1 else F.dense_rank()
+    ranked = scored.withColumn("match_rank", rank.over(best_first)).where(F.col("match_rank") <= n)
+    return ranked if n == 1 else ranked.distinct()
 
 
 def best_matches(
@@ -103,7 +103,7 @@ def best_matches(
     """``rank_matches`` over all candidates, or over those that score above ``threshold``."""
     blocks = plan_block_join(messy, canonical, model)
     if not blocks.crowded_rules:
-        return rank_matches(scores_above(blocks.pairs(), model, threshold), n)
+        return rank_matches(scores_above(blocks.joined(), model, threshold), n)
 
     copies = Copies(messy, model.columns)
     seekers = copies.representatives
@@ -113,12 +113,12 @@ def best_matches(
         join = plan_block_join(seekers, targets, model, above, blocks.crowded_rules)
         stricter = stricter_threshold(model.classifier, above)
         if not join.crowded_rules or stricter is None:
-            return rank_matches(scores_above(join.pairs(), model, above), n)
+            return rank_matches(scores_above(join.joined(), model, above), n)
         sure = materialize(search(stricter))
         settled = sure.where(F.col("match_rank") == n).select("messy_id")
         rest = materialize(seekers.join(settled.toDF("gid"), "gid", "left_anti"))
         join = plan_block_join(rest, targets, model, above, blocks.crowded_rules)
-        found = rank_matches(scores_above(join.pairs(), model, above), n)
+        found = rank_matches(scores_above(join.joined(), model, above), n)
         return sure.join(settled, "messy_id", "left_semi").unionByName(found)
 
     return copies.unfold(materialize(search(threshold)), "messy_id")
@@ -138,7 +138,7 @@ def pairs_above(
     blocks = plan_block_join(messy, canonical, model)
     if blocks.crowded_rules and reach_above(model.classifier, threshold):
         blocks = plan_block_join(messy, canonical, model, threshold, blocks.crowded_rules)
-    return scores_above(blocks.pairs(), model, threshold).distinct()
+    return scores_above(blocks.joined(), model, threshold).distinct()
 
 
 def _reachable(messy: DataFrame, canonical: DataFrame, model: LinkModel) -> DataFrame:

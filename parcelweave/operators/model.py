@@ -8,7 +8,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelweave.operators.blocking import PREDICATES, Rule, rule_columns, rule_name
+from parcelweave.operators.blocking import PREDICATES, Rule, parse_rule, rule_columns, rule_name
 from parcelweave.operators.features import EDIT_EVIDENCE, Evidence
 
 # A link is accepted if its confidence is strictly above this.
@@ -80,7 +80,7 @@ class LinkModel:
 
     @classmethod
     def from_document(cls, document: Mapping[str, Any]) -> Self:
-        rules = tuple(tuple(name.split("+")) for name in document["rules"])
+        rules = tuple(map(parse_rule, document["rules"]))
         return cls(rules, Classifier.from_document(document))
 
 

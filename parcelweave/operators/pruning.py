@@ -8,17 +8,16 @@ block is joined signature by signature instead of all against all.
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelweave.functions.points import cells_within, home_cell
-from parcelweave.operators.blocking import MESSY, Rule, as_side, rule_columns, rule_keys
+from parcelweave.functions.points import KM_PER_DEGREE, cells_within, home_cell
+from parcelweave.operators.blocking import MESSY, Rule, rule_columns
 from parcelweave.operators.features import EDIT_EVIDENCE, HOUSE_EDIT_COST
 from parcelweave.operators.model import Classifier
 
-SIGNATURE = ("rule_index", "block_key", "place_signature", "text_signature")
-
 # Thresholds to settle the best pairs at first, as log-odds lost against a perfect pair.
 _LOSSES = (11.9, 5.9, 1.9, 0.25, 0.03, 0.004)
 _CELL_RADII = 8
@@ -33,10 +32,21 @@ class Reach:
     """How far apart two records can be, and what they can lack, while still passing."""
 
     km: float
-    edits: int
+    edits: float
     may_lack_position: bool
     may_lack_text: bool
 
+    def admits(self) -> Column:
+        """A test that every passing pair meets, far cheaper than measuring its distances."""
+        fewest_edits = (
+            f"{HOUSE_EDIT_COST} * int(messy_house != canonical_house)"
+            " + int(messy_street != canonical_street)"
+        )
+        least_km = f"abs(messy_lat - canonical_lat) * {KM_PER_DEGREE}D"
+        return F.expr(
+            f"coalesce({fewest_edits}, 0) / {self.edits}D + coalesce({least_km}, 0) / {self.km}D <= 1"
+        )
+
 
 def reach_above(classifier: Classifier, threshold: float | None) -> Reach | None:
     """The limits that ``threshold`` implies, or None if the classifier gives no such guarantee."""
@@ -46,7 +56,7 @@ def reach_above(classifier: Classifier, threshold: float | None) -> Reach | None
     slack = max(classifier.intercept - math.log(threshold / (1 - threshold)), 0.0) + 1e-6
     return Reach(
         km=slack / -weights["km_distance"],
-        edits=math.floor(slack / -weights["addr_distance"]),
+        edits=slack / -weights["addr_distance"],
         may_lack_position=-weights["km_missing"] < slack,
         may_lack_text=-weights["addr_missing"] < slack,
     )
@@ -69,59 +79,50 @@ def _only_penalizes(classifier: Classifier) -> bool:
     )
 
 
-def signed_entries(
-    records: DataFrame,
-    side: str,
-    rules: Sequence[Rule],
-    reach: Reach | None = None,
-    crowded: Collection[int] = (),
+def split_blocks(
+    entries: DataFrame, side: str, rules: Sequence[Rule], reach: Reach, crowded: Collection[int]
 ) -> DataFrame:
-    """One side of the join on ``SIGNATURE``. Only the rules at the ``crowded`` indexes are split."""
-
-    def entry(index: int, key: Column) -> Column:
-        places = texts = _just(_ANY)
-        if reach and index in crowded:
-            places = _place_signatures(rules[index], reach, side)
-            texts = _text_signatures(rules[index], reach, side)
-        values = F.lit(index), key, places, texts
-        return F.struct(*(value.alias(name) for value, name in zip(values, SIGNATURE)))
-
-    entries = F.inline(F.array(*(entry(*keyed) for keyed in enumerate(rule_keys(rules)))))
-    return (
-        as_side(records, side, entries)
-        .where(F.col("block_key").isNotNull())
-        .withColumn("place_signature", F.explode("place_signature"))
-        .withColumn("text_signature", F.explode("text_signature"))
-    )
+    """Enter each record in one ``block`` per signature, for the rules at the ``crowded`` indexes."""
+    for signatures in (_place_signatures, _text_signatures):
+        of_rule = _just(_ANY)
+        for index in sorted(crowded):
+            split = signatures(rules[index], reach, side)
+            of_rule = F.when(F.col(f"{side}_rule") == index, split).otherwise(of_rule)
+        entries = entries.withColumn("signature", F.explode(of_rule))
+        entries = entries.withColumn("block", F.xxhash64("block", "signature"))
+    return entries.drop("signature")
 
 
 def _just(signature: int) -> Column:
-    return F.array(F.lit(signature).cast("long"))
+    return F.expr(f"array({signature}L)")
 
 
+@cache
 def _place_signatures(rule: Rule, reach: Reach, side: str) -> Column:
     by_position = "lng" in rule_columns([rule])
     if by_position and reach.km > _FINE_KM:
         return _just(_ANY)
-    lng, lat, cell_km = F.col("lng"), F.col("lat"), _CELL_RADII * reach.km
+    lng, lat, cell_km = F.col(f"{side}_lng"), F.col(f"{side}_lat"), _CELL_RADII * reach.km
     if side == MESSY:
         cells = cells_within(lng, lat, reach.km, cell_km)
     else:
         cells = F.array(home_cell(lng, lat, cell_km))
-    return _if_present((lng + lat).isNotNull(), cells, reach.may_lack_position and not by_position, side)
+    may_lack = reach.may_lack_position and not by_position
+    return _if_present((lng + lat).isNotNull(), cells, may_lack, side)
 
 
+@cache
 def _text_signatures(rule: Rule, reach: Reach, side: str) -> Column:
-    if reach.edits == 0:
-        parts = F.array(F.xxhash64("house", "street"))
-    elif reach.edits <= HOUSE_EDIT_COST and not {"house", "street"} & set(rule):
+    house, street = F.col(f"{side}_house"), F.col(f"{side}_street")
+    if reach.edits < 1:
+        parts = F.array(F.xxhash64(house, street))
+    elif reach.edits < HOUSE_EDIT_COST + 1 and not {"house", "street"} & set(rule):
         # So few edits cannot touch both the house number and the street.
-        parts = F.array(F.xxhash64("house"), F.xxhash64(F.lit(0), "street"))
+        parts = F.array(F.xxhash64(house), F.xxhash64(F.lit(0), street))
     else:
         return _just(_ANY)
-    by_text = {"house", "street"} <= set(rule_columns([rule]))
-    present = F.col("house").isNotNull() & F.col("street").isNotNull()
-    return _if_present(present, parts, reach.may_lack_text and not by_text, side)
+    may_lack = reach.may_lack_text and not {"house", "street"} <= set(rule_columns([rule]))
+    return _if_present(house.isNotNull() & street.isNotNull(), parts, may_lack, side)
 
 
 def _if_present(present: Column, signatures: Column, may_lack: bool, side: str) -> Column:

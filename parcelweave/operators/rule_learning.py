@@ -12,7 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelweave.operators.blocking import PREDICATES, Rule, agrees_on, rule_name
+from parcelweave.operators.blocking import (
+    BASIC_PREDICATES,
+    PREDICATES,
+    Rule,
+    agrees_on,
+    parse_rule,
+    rule_name,
+)
 from parcelweave.operators.skew import key_sizes
 from parcelweave.session import concurrently
 from parcelweave.sources.tables import small_table
@@ -36,17 +43,17 @@ class Pick(NamedTuple):
 
     @property
     def rule(self) -> Rule:
-        return tuple(self.rule_name.split("+"))
+        return parse_rule(self.rule_name)
 
 
-def possible_rules(predicates: Iterable[str] = PREDICATES) -> list[Rule]:
+def possible_rules(predicates: Iterable[str] = BASIC_PREDICATES) -> list[Rule]:
     """Each predicate alone, and any two together."""
     return [rule for size in (1, 2) for rule in combinations(sorted(predicates), size)]
 
 
 def _keys(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per record and rule of one or two predicates, with each value derived only once."""
-    values = records.select(*(PREDICATES[name].column().alias(name) for name in _predicates(rules)))
+    values = records.select(*(PREDICATES[name].text().alias(name) for name in _predicates(rules)))
     keys = (
         F.struct(F.col(first).alias("first"), (F.col(*second) if second else F.lit("")).alias("second"))
         for first, *second in rules
@@ -100,7 +107,7 @@ def estimate_pairs(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]
 
 def agreement_patterns(matches: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """How many ``matches`` agree on each set of ``predicates``: one row per set, at most."""
-    agreed = (F.when(agrees_on(name), name) for name in _predicates(rules))
+    agreed = (F.when(agrees_on((name,)), name) for name in _predicates(rules))
     patterns = matches.groupBy(F.array_compact(F.array(*agreed)).alias("predicates"))
     return patterns.agg(F.count("*").alias("matches"))
 
@@ -162,7 +169,7 @@ def _cover(
     costs: Mapping[str, int], uncovered: dict[frozenset, int], max_uncovered: int, budget: float
 ) -> list[Pick]:
     def covered_by(name: str) -> list[frozenset]:
-        return [pattern for pattern in uncovered if pattern.issuperset(name.split("+"))]
+        return [pattern for pattern in uncovered if pattern.issuperset(parse_rule(name))]
 
     def yield_per_pair(name: str) -> Fraction:
         return Fraction(sum(uncovered[pattern] for pattern in covered_by(name)), costs[name])

@@ -5,7 +5,8 @@ the same chance, and the join yields about as many rows as are wanted whatever t
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from parcelweave.operators.blocking import (
     MESSY,
     Rule,
     block_entries,
+    block_map,
     count_candidates,
     is_candidate,
     rule_name,
@@ -25,13 +27,18 @@ from parcelweave.session import concurrently
 from parcelweave.sources.scratch import materialize
 
 SAMPLE_SIZE = 75_000
-_SURPLUS = 1.25
+_SURPLUS = 1.5
 _RETRY_FACTOR = 3
 # Of a large table, only about this many records per wanted pair take part in the join.
 _RECORDS_PER_PAIR = 20
 _ANY_PAIR: Rule = ()
 
 
+class _Pool(NamedTuple):
+    pairs: DataFrame
+    size: int
+
+
 def sample_pairs(
     messy: DataFrame,
     canonical: DataFrame,
@@ -53,42 +60,58 @@ def sample_pairs(
         shares = [_RECORDS_PER_PAIR * size / max(rows, 1) for rows in table_rows]
         return _bucket_join(messy, canonical, drawn_by, rates, shares, seed)
 
-    def likely_pool() -> tuple[DataFrame, int]:
+    def likely_pool(wanted: int) -> _Pool:
         totals = [float(costs[rule_name(rule)]) for rule in rules]
-        return _draw_enough(lambda rates: draw(rules, rates).distinct(), totals, size)
+        return _draw_enough(lambda rates: draw(rules, rates).where(likely).distinct(), totals, wanted)
 
-    def unlikely_pool() -> tuple[DataFrame, int]:
+    def unlikely_pool(wanted: int) -> _Pool:
         total = math.prod(table_rows) - int(sum(costs.values()))
         if 2 * total < math.prod(table_rows):
             # The rules overlap, so with blocks this large only an exact count says what is left.
             counts = count_candidates(messy, canonical, rules)
-            likely = counts.agg(F.sum(F.col("candidates").cast("decimal(38, 0)"))).first()[0]
-            total = math.prod(table_rows) - int(likely or 0)
-        wanted = ~is_candidate(rules) & F.lit(total > 0)
-        return _draw_enough(lambda rates: draw([_ANY_PAIR], rates).where(wanted), [total], size)
+            shared = counts.agg(F.sum(F.col("candidates").cast("decimal(38, 0)"))).first()[0]
+            total = math.prod(table_rows) - int(shared or 0)
+        unlikely = ~likely & F.lit(total > 0)
+        return _draw_enough(lambda rates: draw([_ANY_PAIR], rates).where(unlikely), [total], wanted)
 
-    (likely, likely_rows), (unlikely, unlikely_rows) = concurrently(spark, likely_pool, unlikely_pool)
-    likely_quota = min(likely_rows, max(size // 2, size - unlikely_rows))
+    likely, half = is_candidate(rules), size // 2
+    rich, plain = concurrently(spark, lambda: likely_pool(half), lambda: unlikely_pool(size - half))
+    if rich.size < half:
+        plain = unlikely_pool(size - rich.size)
+    elif plain.size < size - half:
+        rich = likely_pool(size - plain.size)
+    likely_quota = min(rich.size, max(half, size - plain.size))
 
-    def take(pool: DataFrame, quota: int, is_likely: bool) -> DataFrame:
-        shuffled = pool.orderBy(F.xxhash64(*PAIR, F.lit(seed)), *PAIR)
-        return shuffled.limit(quota).withColumn("likely", F.lit(is_likely))
+    def take(pool: _Pool, quota: int) -> DataFrame:
+        return pool.pairs.orderBy(F.xxhash64(*PAIR, F.lit(seed)), *PAIR).limit(quota)
 
-    return take(likely, likely_quota, True).unionByName(take(unlikely, size - likely_quota, False))
+    sample = take(rich, likely_quota).unionByName(take(plain, size - likely_quota))
+    return sample.withColumn("likely", likely)
 
 
-def _draw_enough(draw, totals: Sequence[float], size: int) -> tuple[DataFrame, int]:
+def _draw_enough(
+    draw: Callable[[Sequence[float]], DataFrame], totals: Sequence[float], size: int
+) -> _Pool:
     """Draw at rising rates, until there are ``size`` pairs or all pairs have been taken."""
-    wanted = _SURPLUS * size
+    wanted = _SURPLUS * max(size, 1)
     while True:
-        rates = [min(1.0, wanted / max(total, 1)) for total in totals]
-        pool = materialize(draw(rates))
-        rows = pool.count()
-        if rows >= size or min(rates) == 1:
-            return pool, rows
+        each = _even_share(totals, wanted)
+        rates = [min(1.0, each / max(total, 1)) for total in totals]
+        pairs = materialize(draw(rates))
+        pool = _Pool(pairs, pairs.count())
+        if pool.size >= size or min(rates) == 1:
+            return pool
         wanted *= _RETRY_FACTOR
 
 
+def _even_share(totals: Sequence[float], wanted: float) -> float:
+    """What each rule must give, once those with too few pairs have given all that they have."""
+    smallest, *others = sorted(totals)
+    if not others or smallest >= wanted / len(totals):
+        return wanted / len(totals)
+    return _even_share(others, wanted - smallest)
+
+
 def _bucket_join(
     messy: DataFrame,
     canonical: DataFrame,
@@ -102,19 +125,15 @@ def _bucket_join(
     buckets = [max(1, math.floor(a * b / rate)) for a, b, rate in zip(*kept, rates)]
 
     def of_rule(values: Sequence[float]) -> Column:
-        return F.lit(list(values))[F.col("rule_index")]
+        return F.lit(list(values))[F.col("rule")]
 
     def dealt(records: DataFrame, side: str, chances: Sequence[float]) -> DataFrame:
         def lot(purpose: str, outcomes: Column | int) -> Column:
-            salt = F.lit(f"{purpose} {side} {seed}")
-            return F.pmod(F.xxhash64(f"{side}_id", "rule_index", salt), outcomes)
-
-        return (
-            block_entries(records, rules, side)
-            .where(lot("keep", 2**53) < of_rule(chances) * 2**53)
-            .withColumn("bucket", lot("bucket", of_rule(buckets)))
-            .drop(f"{side}_keys")
-        )
-
-    on = ["rule_index", "block_key", "bucket"]
-    return dealt(messy, MESSY, kept[0]).join(dealt(canonical, CANONICAL, kept[1]), on).drop(*on)
+            return F.pmod(F.xxhash64("gid", "rule", F.lit(f"{purpose} {side} {seed}")), outcomes)
+
+        bucket = F.concat_ws("#", lot("bucket", of_rule(buckets)), "block_key")
+        keyed = block_map(records, rules).where(lot("keep", 2**53) < of_rule(chances) * 2**53)
+        entries = block_entries(keyed.withColumn("block_key", bucket), side)
+        return entries.drop(f"{side}_rule", f"{side}_block_key")
+
+    return dealt(messy, MESSY, kept[0]).join(dealt(canonical, CANONICAL, kept[1]), "block").drop("block")

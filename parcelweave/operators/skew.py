@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelweave.sources.scratch import materialize
 
 # Rows read plus rows produced that one key may cost before it is split.
-TILE_WORK = 1_000_000
+TILE_WORK = 200_000
 # Bounds the broadcast list of tiles. A key left off it holds under 1/MAX_HOT_KEYS of the work.
 MAX_HOT_KEYS = 100_000
 _TILES_PER_TASK = 8
@@ -25,15 +25,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are computed from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """``materialize``, unless the rows come from so little data that computing them again is free."""
-    return rows if fits_broadcast(rows) else materialize(rows)
+    return materialize(rows) if input_bytes(rows) > _broadcast_limit(rows.sparkSession) else rows
 
 
 def task_count(spark: SparkSession) -> int:
@@ -45,7 +54,7 @@ def task_count(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work. Large inputs split by themselves."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) > cores * _SMALL_TASK_BYTES:
+    if input_bytes(rows) > cores * _SMALL_TASK_BYTES:
         return rows
     return rows.repartition(cores, *keys)
 
@@ -59,15 +68,15 @@ def partners_of(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
 
 def key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """``left_rows`` and ``right_rows`` for every key of either side, in one shuffle of counts."""
-    sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
+    sides = left.select(*on, F.expr("true AS _left")).union(right.select(*on, F.lit(False)))
     return sides.groupBy(*on).agg(
-        F.count_if("_left").alias("left_rows"), F.count_if(~F.col("_left")).alias("right_rows")
+        F.expr("count_if(_left) AS left_rows"), F.expr("count_if(NOT _left) AS right_rows")
     )
 
 
 def join_work() -> Column:
     """The rows that a key of ``key_sizes`` makes a join read and produce."""
-    return (F.col("left_rows").cast("double") + 1) * (F.col("right_rows") + 1) - 1
+    return F.expr("left_rows + right_rows + double(left_rows) * right_rows")
 
 
 def balanced_join(
@@ -78,10 +87,12 @@ def balanced_join(
     The key columns of both sides are read twice, so costly inputs should be materialized.
     """
     left, right = _joinable(left, right, on, how)
-    if fits_broadcast(left) and fits_broadcast(right):
-        if how == "inner" and estimated_bytes(left) < estimated_bytes(right):
+    if max(input_bytes(left), input_bytes(right)) <= _SMALL_TASK_BYTES:
+        # With one side broadcast, dealing out the other is cheaper than counting, and as even.
+        if how == "inner" and fits_broadcast(left) and estimated_bytes(left) < estimated_bytes(right):
             return left.join(spread(right), list(on))
-        return spread(left).join(right, list(on), how)
+        if fits_broadcast(right):
+            return spread(left).join(right, list(on), how)
     right = partners_of(left, right, on)
     if how == "inner":
         left = partners_of(right, left, on)

@@ -1,6 +1,7 @@
 """Split address text into components that can be compared one by one."""
 
-import json
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,12 @@ from parcelweave.operators.skew import lookup_join
 
 COMPONENTS = ("house", "unit", "direction", "street", "street_type", "city", "state", "zip")
 TERM_KINDS = ("unit", "direction", "street_type", "city", "state")
+MAX_INLINE_TERMS = 1000
 
-# A house number such as 120, 120B or 120-124, and a ZIP code.
+# A house number such as 120, 120B or 120-124, a ZIP code, and what starts a unit such as #12.
 _HOUSE = r"^([0-9]+)(?:[A-Z]|-[0-9]+)?\z"
 _ZIP = r"^[0-9]{5}\z"
-
-MAX_INLINE_TERMS = 1000
+_UNIT_SIGN = "#"
 
 
 class Vocabulary:
@@ -25,12 +26,9 @@ class Vocabulary:
     """
 
     def __init__(self, terms: DataFrame):
-        meaning = F.struct(F.col("term_kind").alias("kind"), F.col("short_form").alias("value"))
-        self._terms = terms.select("term", meaning.alias("meaning"))
+        self._terms = terms.select("term", "term_kind", "short_form")
         head = self._terms.take(MAX_INLINE_TERMS + 1)
-        self._inline = None
-        if len(head) <= MAX_INLINE_TERMS:
-            self._inline = json.dumps({term: meaning.asDict() for term, meaning in head})
+        self._inline = frozenset(head) if len(head) <= MAX_INLINE_TERMS else None
 
     def standardize(self, records: DataFrame) -> DataFrame:
         """Add the ``COMPONENTS`` of each record's ``address``, null where absent.
@@ -38,44 +36,59 @@ class Vocabulary:
         The house number leads and the ZIP code trails. Between them the order is free, since the
         layers disagree on it: the first known word of each kind counts, and the rest is the street.
         """
-        every, terms = F.col("_words"), F.col("_terms")
-        last = F.try_element_at(every, F.lit(-1))
-        leading, trailing = (F.col(name).isNotNull().cast("int") for name in ("house", "zip"))
-        trimmed = (
-            records.withColumn("_words", words(F.translate(F.upper("address"), ".,", "")))
-            .withColumn("house", null_if_empty(F.regexp_extract(F.get(every, 0), _HOUSE, 1)))
-            .withColumn("zip", F.when((F.size(every) > leading) & last.rlike(_ZIP), last))
-            .withColumn("_words", F.slice(every, leading + 1, F.size(every) - leading - trailing))
-        )
-
-        def of_kind(kind: str) -> Column:
-            return F.filter(terms, lambda term: term["kind"] == kind)["value"]
-
-        components = {kind: F.get(of_kind(kind), 0) for kind in TERM_KINDS}
+        split = records
+        for columns in _splitting_steps():
+            split = split.select("*", *columns)
+        if self._inline is None:
+            split = split.join(self._joined_components(split), "gid", "left")
+        else:
+            split = split.select("*", *_inline_components(self._inline))
+        return split.select(*records.columns, *COMPONENTS)
+
+    def _joined_components(self, split: DataFrame) -> DataFrame:
+        word = F.col("term")
+        kind = F.coalesce("term_kind", F.when(word.startswith(_UNIT_SIGN), "unit"))
+        spelling = F.coalesce("short_form", word)
+        street = F.sort_array(F.collect_list(F.when(kind.isNull(), F.struct("place", word))))
+        placed = split.select("gid", F.posexplode("_middle").alias("place", "term"))
         return (
-            self._with_terms(trimmed)
-            .withColumns(components | {"street": F.array_join(of_kind("street"), " ")})
-            .withColumn("street", null_if_empty(F.col("street")))
-            .select(*records.columns, *COMPONENTS)
-        )
-
-    def _with_terms(self, records: DataFrame) -> DataFrame:
-        """Add ``_terms``: the kind and standard spelling of each of a record's ``_words``."""
-        if self._inline is not None:
-            known = F.from_json(F.lit(self._inline), "map<string, struct<kind string, value string>>")
-            return records.withColumn(
-                "_terms", F.transform("_words", lambda word: _term(word, F.try_element_at(known, word)))
-            )
-        placed = records.select("gid", F.posexplode("_words").alias("place", "term"))
-        term = _term(F.col("term"), F.col("meaning")).alias("term")
-        terms = (
             lookup_join(placed, self._terms, ["term"], "left")
             .groupBy("gid")
-            .agg(F.sort_array(F.collect_list(F.struct("place", term)))["term"].alias("_terms"))
+            .agg(
+                null_if_empty(F.array_join(street["term"], " ")).alias("street"),
+                *(F.min_by(spelling, F.when(kind == k, F.col("place"))).alias(k) for k in TERM_KINDS),
+            )
         )
-        return records.join(terms, "gid", "left")
 
 
-def _term(word: Column, meaning: Column) -> Column:
-    kind = F.when(word.startswith("#"), "unit").otherwise("street")
-    return F.coalesce(meaning, F.struct(kind.alias("kind"), word.alias("value")))
+@cache
+def _splitting_steps() -> list[list[Column]]:
+    """Split an address into ``_words``, and those into ``house``, ``_middle`` and ``zip``."""
+    plain = F.replace(F.replace(F.upper("address"), F.lit(".")), F.lit(","))
+    every, count = F.col("_words"), F.size("_words")
+    house = null_if_empty(F.regexp_extract(F.get(every, 0), _HOUSE, 1))
+    last = F.get(every, count - 1)
+    leading, trailing = (F.col(name).isNotNull().cast("int") for name in ("house", "zip"))
+    return [
+        [words(plain).alias("_words")],
+        [house.alias("house"), F.when((count > 1) & last.rlike(_ZIP), last).alias("zip")],
+        [F.slice(every, leading + 1, count - leading - trailing).alias("_middle")],
+    ]
+
+
+@cache
+def _inline_components(terms: frozenset[tuple[str, str, str]]) -> list[Column]:
+    def among(known: list[str], or_unit: bool) -> Callable[[Column], Column]:
+        return lambda word: word.isin(known) | (F.lit(or_unit) & word.startswith(_UNIT_SIGN))
+
+    def first_of(kind: str) -> Column:
+        forms = {term: form for term, term_kind, form in sorted(terms) if term_kind == kind}
+        spellings = F.create_map(*(F.lit(text) for pair in forms.items() for text in pair))
+        found = F.filter("_middle", among(list(forms), kind == "unit"))
+        if forms:
+            found = F.transform(found, lambda word: F.coalesce(spellings[word], word))
+        return F.get(found, 0).alias(kind)
+
+    is_term = among(sorted(term for term, _, _ in terms), or_unit=True)
+    street = F.array_join(F.filter("_middle", lambda word: ~is_term(word)), " ")
+    return [null_if_empty(street).alias("street"), *map(first_of, TERM_KINDS)]

@@ -25,6 +25,7 @@ CANDIDATE_BUDGET = 50
 FOLDS = 3
 
 _EXAMPLES_PER_TASK = 200_000
+_TOLERANCE = 1e-3
 _WEIGHT_DECIMALS = 6
 # With few labels, a handful of uncovered matches would stand for a large loss of links.
 _MAX_UNCOVERED_SHARE = 0.01
@@ -77,7 +78,7 @@ def fit_classifier(
         .select(array_to_vector(_feature_array(evidence)), is_match().cast("double"))
         .toDF("features", "label")
     )
-    fitted = LogisticRegression(regParam=penalty, elasticNetParam=0.0).fit(rows)
+    fitted = LogisticRegression(regParam=penalty, elasticNetParam=0.0, tol=_TOLERANCE).fit(rows)
     intercept, *weights = (
         round(float(value), _WEIGHT_DECIMALS) for value in (fitted.intercept, *fitted.coefficients.toArray())
     )

@@ -44,7 +44,7 @@ def building_block_keys(
 ) -> DataFrame:
     """List each building's block keys beside its address and position."""
     messy, _ = Inputs(spark, data_dir).standardized()
-    keyed = messy.withColumn("block_keys", F.array_compact(F.array(*rule_keys(model.rules))))
+    keyed = messy.withColumn("block_keys", F.array_compact(rule_keys(model.rules)))
     # Exploding nothing drops a row as a filter would, without a second copy of all the parsing.
     if_any = F.explode(F.when(F.size("block_keys") > 0, F.array(F.sort_array("block_keys"))))
     return keyed.select(

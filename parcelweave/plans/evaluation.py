@@ -134,7 +134,7 @@ def ambiguous_links(spark: SparkSession, data_dir: str, model: LinkModel = DEFAU
         lambda: materialize(
             pairs_above(buildings.representatives, addresses.representatives, model, LINK_THRESHOLD)
         ).withColumnRenamed("canonical_id", "representative"),
-        lambda: materialize(addresses.members().join(pins, "gid")),
+        lambda: materialize(addresses.members.join(pins, "gid")),
     )
 
     parcels = members.groupBy("representative", "pin").count()

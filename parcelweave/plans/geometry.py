@@ -24,7 +24,7 @@ from parcelweave.sources.store import TableStore
 
 def reproject_footprints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the footprints in longitude and latitude, and list their vertices in stored order."""
-    footprints = Inputs(spark, data_dir).buildings.select("gid", "geom")
+    footprints = Inputs(spark, data_dir).footprints.select("gid", "geom")
     converted = {"geom": reproject_wkb("geom", ILLINOIS_EAST), "geom_srid": F.lit(LNG_LAT_SRID)}
     TableStore(spark, output_dir).replace("footprints_lng_lat", footprints.withColumns(converted))
 
@@ -40,7 +40,7 @@ def footprint_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the area, perimeter and centroid of each footprint, in state plane feet."""
     return (
         Inputs(spark, data_dir)
-        .buildings.select("gid", decode_outline("geom").alias("outline"))
+        .footprints.select("gid", decode_outline("geom").alias("outline"))
         .select("gid", F.inline(F.array(measures(F.col("outline")))))
         .withColumnsRenamed({"area": "area_sqft", "perimeter": "perimeter_ft"})
     )
@@ -90,8 +90,7 @@ def export_linked_geojson(
         F.struct("gid", "address", "pin", "year_built", "stories").alias("properties"),
     )
     features = materialize(
-        inputs.buildings.drop("address")
-        .join(links.withColumnRenamed("messy_id", "gid"), "gid")
+        inputs.footprints.join(links.withColumnRenamed("messy_id", "gid"), "gid")
         .withColumn("outline", decode_outline("geom", ILLINOIS_EAST))
         .select("gid", "address", "pin", F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"))
     )

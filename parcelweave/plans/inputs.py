@@ -32,9 +32,14 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    @cached_property
+    def footprints(self) -> DataFrame:
+        """The buildings as delivered, dealt out for work that is costly per row."""
+        return spread(self.table("buildings"), "gid")
+
     @cached_property
     def buildings(self) -> DataFrame:
-        return prepare_building_layer(spread(self.table("buildings"), "gid"))
+        return prepare_building_layer(self.footprints)
 
     @cached_property
     def addresses(self) -> DataFrame:

@@ -102,10 +102,11 @@ def retrain_link_changes(
     return store.replace("link_changes", link_changes(old, new))
 
 
-def adopt_candidate(spark: SparkSession, output_dir: str) -> LinkModel:
-    """Make the model that ``retrain_link_changes`` proposed the one that later runs link with."""
+def adopt_candidate(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Put the model that ``retrain_link_changes`` proposed in force, together with its matches."""
     store = TableStore(spark, output_dir)
-    return saved_model(store, LinkModel.from_document(store.load_document("candidate_model")))
+    saved_model(store, LinkModel.from_document(store.load_document("candidate_model")))
+    return store.replace("matches", store.read("candidate_matches"))
 
 
 def train_match_classifier(

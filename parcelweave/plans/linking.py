@@ -7,13 +7,7 @@ from parcelweave.functions.points import mean_position
 from parcelweave.operators.blocking import CANONICAL, MESSY, block_entries, block_map, block_sizes
 from parcelweave.operators.duplicates import duplicate_clusters
 from parcelweave.operators.layers import text_records
-from parcelweave.operators.matching import (
-    LINK_COLUMNS,
-    apply_links,
-    link,
-    rank_matches,
-    scores_above,
-)
+from parcelweave.operators.matching import LINK_COLUMNS, apply_links, link, rank_matches
 from parcelweave.operators.model import DEFAULT_MODEL, LINK_THRESHOLD, LinkModel
 from parcelweave.operators.skew import balanced_join, lookup_join, materialize_if_large
 from parcelweave.operators.standardize import Vocabulary
@@ -124,13 +118,14 @@ def link_with_block_cap(
     oversized = block_sizes(messy, canonical, model.rules).where(F.col("addresses") > max_addresses)
     dropped = store.replace("dropped_keys", oversized).select("block_key", F.lit(True).alias("lost_key"))
 
-    entries = lookup_join(block_entries(canonical, model.rules, CANONICAL), dropped, ["block_key"], "left")
-    kept = materialize(entries.where(F.col("lost_key").isNull()).drop("canonical_keys"))
-    seekers = block_entries(messy, model.rules, MESSY).drop("messy_keys")
-    pairs = balanced_join(seekers, kept, ["rule_index", "block_key"])
-    links = rank_matches(scores_above(pairs, model, LINK_THRESHOLD), 1)
-    losers = lookup_join(seekers, dropped, ["block_key"]).select("messy_id", "lost_key").distinct()
-    marked = links.join(losers, "messy_id", "left").select(*LINK_COLUMNS, "lost_key")
+    flagged = lookup_join(block_map(canonical, model.rules), dropped, ["block_key"], "left")
+    kept = materialize_if_large(flagged.where(F.col("lost_key").isNull()))
+    seekers = block_map(messy, model.rules)
+    joined = balanced_join(block_entries(seekers, MESSY), block_entries(kept, CANONICAL), ["block"])
+    scored = model.classifier.score(joined.where(F.col("messy_block_key") == F.col("canonical_block_key")))
+    links = rank_matches(scored.select(*LINK_COLUMNS).where(F.col("confidence") > LINK_THRESHOLD), 1)
+    losers = lookup_join(seekers, dropped, ["block_key"]).selectExpr("gid AS messy_id", "lost_key")
+    marked = links.join(losers.distinct(), "messy_id", "left").select(*LINK_COLUMNS, "lost_key")
     return store.replace("matches", marked.fillna(False))
 
 
