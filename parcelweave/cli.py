@@ -50,7 +50,9 @@ def make_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="parcelweave", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+        command = commands.add_parser(
+            name, help=job.__doc__.splitlines()[0], description=job.__doc__
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
         command.add_argument("--result", help="a new folder to write the result to, as Parquet")
@@ -62,13 +64,17 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if default is parameter.empty:
         command.add_argument(parameter.name)
     elif parameter.name == "model":
-        command.add_argument(option, default=argparse.SUPPRESS, help="the JSON file of a link model")
+        command.add_argument(
+            option, default=argparse.SUPPRESS, help="the JSON file of a link model"
+        )
     elif default is False:
         command.add_argument(option, action="store_true")
     elif default is None:
         command.add_argument(option)
     else:
-        command.add_argument(option, type=type(default), default=default, help=f"default: {default}")
+        command.add_argument(
+            option, type=type(default), default=default, help=f"default: {default}"
+        )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

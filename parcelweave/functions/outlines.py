@@ -5,8 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SUMS = ("length", "area", "moment_x", "moment_y")
-
 
 def _fold_edges(ring: Column, start: Column, add: Callable[..., Column]) -> Column:
     """Fold ``add(total, tail, head)`` over the edges of a ring, closing it if it is open."""
@@ -20,66 +18,34 @@ def _fold_edges(ring: Column, start: Column, add: Callable[..., Column]) -> Colu
     return walked["total"]
 
 
-def _sums(*values: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in zip(_SUMS, values)))
-
-
-def _no_sums() -> Column:
-    return _sums(*[F.lit(0.0)] * len(_SUMS))
-
+def measures(rings: Column) -> dict[str, Column]:
+    """The measures of a whole outline, from its ``ring_measures``.
 
-def _ring_sums(ring: Column, origin: Column) -> Column:
-    """Length, signed area and first moments of a ring; counter-clockwise is positive.
-
-    Coordinates are taken from a nearby ``origin``, as their products would otherwise lose the
-    digits that matter.
+    Holes are told by their place in the polygon, so the direction of a ring plays no part.
     """
 
-    def add(total: Column, tail: Column, head: Column) -> Column:
-        x1, y1, x2, y2 = (end[axis] - origin[axis] for end in (tail, head) for axis in "xy")
-        area = (x1 * y2 - x2 * y1) / 2
-        return _sums(
-            total["length"] + F.hypot(x2 - x1, y2 - y1),
-            total["area"] + area,
-            total["moment_x"] + area * (x1 + x2) / 3,
-            total["moment_y"] + area * (y1 + y2) / 3,
-        )
-
-    return _fold_edges(ring, _no_sums(), add)
-
+    def total(amount: Callable[[Column], Column]) -> Column:
+        return F.aggregate(rings, F.lit(0.0), lambda so_far, ring: so_far + amount(ring))
 
-def measures(outline: Column) -> Column:
-    """A struct of ``polygons``, ``holes``, ``area``, ``perimeter``, ``centroid_x``, ``centroid_y``.
+    def net_area(ring: Column) -> Column:
+        return F.when(ring["is_hole"], -ring["area"]).otherwise(ring["area"])
 
-    Holes are told by their place in the polygon, so the direction of a ring plays no part.
-    """
-    origin = F.get(F.flatten(F.flatten(outline)), 0)
+    holes = total(lambda ring: ring["is_hole"].cast("int")).cast("int")
+    return {
+        "polygons": F.size(rings) - holes,
+        "holes": holes,
+        "area": total(net_area),
+        "perimeter": total(lambda ring: ring["length"]),
+        "centroid_x": F.try_divide(total(lambda ring: net_area(ring) * ring["x"]), total(net_area)),
+        "centroid_y": F.try_divide(total(lambda ring: net_area(ring) * ring["y"]), total(net_area)),
+    }
 
-    def signed(ring: Column, place: Column) -> Column:
-        sign = F.signum(ring["area"]) * F.when(place == 0, 1).otherwise(-1)
-        return _sums(ring["length"], *(sign * ring[name] for name in _SUMS[1:]))
 
-    def measure(origin: Column) -> Column:
-        rings = F.transform(
-            outline, lambda rings: F.transform(F.transform(rings, lambda r: _ring_sums(r, origin)), signed)
-        )
-        polygons = F.size(F.filter(outline, lambda rings: F.size(rings) > 0))
-        return F.aggregate(
-            F.flatten(rings),
-            _no_sums(),
-            lambda total, ring: _sums(*(total[name] + ring[name] for name in _SUMS)),
-            lambda total: F.struct(
-                polygons.alias("polygons"),
-                (F.size(F.flatten(outline)) - polygons).alias("holes"),
-                total["area"].alias("area"),
-                total["length"].alias("perimeter"),
-                (origin["x"] + F.try_divide(total["moment_x"], total["area"])).alias("centroid_x"),
-                (origin["y"] + F.try_divide(total["moment_y"], total["area"])).alias("centroid_y"),
-            ),
-        )
+def _is_counter_clockwise(ring: Column) -> Column:
+    def add(total: Column, tail: Column, head: Column) -> Column:
+        return total + (head["x"] - tail["x"]) * (head["y"] + tail["y"])
 
-    # Passing the origin through a one-element array evaluates it once, not once per edge.
-    return F.transform(F.array(origin), measure)[0]
+    return _fold_edges(ring, F.lit(0.0), add) < 0
 
 
 def bounds(ring: Column) -> list[Column]:
@@ -115,8 +81,9 @@ def geojson_geometry(outline: Column) -> Column:
     """
 
     def positions(ring: Column, place: Column) -> Column:
-        counter_clockwise = _ring_sums(ring, F.get(ring, 0))["area"] > 0
-        directed = F.when(counter_clockwise == (place == 0), ring).otherwise(F.reverse(ring))
+        directed = (
+            F.when(_is_counter_clockwise(ring) == (place == 0), ring).otherwise(F.reverse(ring))
+        )
         return F.transform(directed, lambda vertex: F.array(vertex["x"], vertex["y"]))
 
     coordinates = F.transform(outline, lambda polygon: F.transform(polygon, positions))

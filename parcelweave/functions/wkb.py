@@ -1,6 +1,6 @@
 """Well-known binary (WKB) outlines, which Spark cannot read by itself.
 
-These helpers only turn bytes into nested arrays and back; ``outlines`` does the geometry in Spark.
+These helpers turn bytes into arrays that ``outlines`` goes on with in Spark, and back.
 A ring is held as the little-endian bytes of its ``(x, y)`` doubles, a polygon as a list of rings.
 """
 
@@ -99,6 +99,44 @@ def decode_outline(geom: Column | str, from_plane: TransverseMercator | None = N
     return decode_wkb(geom)
 
 
+def ring_measures(geom: Column | str) -> Column:
+    """For each ring: ``is_hole``, its ``length`` and ``area``, and its center ``x, y``."""
+
+    @F.arrow_udf("array<struct<is_hole boolean, length double, area double, x double, y double>>")
+    def measure_rings(geoms: pa.Array) -> pa.Array:
+        outlines = [parse_polygons(data) for data in geoms.to_pylist()]
+        placed = [
+            [(place, ring) for rings in outline or () for place, ring in enumerate(rings) if ring]
+            for outline in outlines
+        ]
+        is_hole = pa.array([place > 0 for rings in placed for place, _ in rings], pa.bool_())
+        columns = _shoelace([ring for rings in placed for _, ring in rings])
+        measured = pa.StructArray.from_arrays(
+            [is_hole, *columns], ["is_hole", "length", "area", "x", "y"]
+        )
+        missing = pa.array([outline is None for outline in outlines], pa.bool_())
+        return _nest(measured, [len(rings) for rings in placed], missing)
+
+    return measure_rings(geom)
+
+
+def _shoelace(rings: Sequence[bytes]) -> list[np.ndarray]:
+    """Length, area and center of many rings at once, closing any that is open.
+
+    Each ring is measured from its first vertex, as products of large coordinates lose digits.
+    """
+    sizes = np.array([len(ring) // VERTEX_BYTES for ring in rings], np.int64)
+    starts, vertices = np.cumsum(sizes) - sizes, vertices_of(rings)
+    tails = vertices - np.repeat(vertices[starts], sizes, axis=0)
+    # A ring's last vertex is followed by the next ring's first, which also lies at (0, 0).
+    heads = np.roll(tails, -1, axis=0)
+    triangles = (tails[:, :1] * heads[:, 1:] - heads[:, :1] * tails[:, 1:]) / 2
+    area = np.add.reduceat(triangles, starts)
+    moments = np.add.reduceat(triangles * (tails + heads) / 3, starts)
+    centers = vertices[starts] + moments / np.where(area == 0, 1, area)
+    return [np.add.reduceat(np.hypot(*(heads - tails).T), starts), np.abs(area[:, 0]), *centers.T]
+
+
 def reproject_wkb(geom: Column | str, from_plane: TransverseMercator) -> Column:
     """WKB in longitude and latitude, null unless every vertex can be decoded and converted."""
 

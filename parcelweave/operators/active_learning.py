@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelweave.operators.blocking import attach_records
-from parcelweave.operators.copies import Copies
 from parcelweave.operators.features import TEXT_AND_POSITION_EVIDENCE, Evidence
 from parcelweave.operators.labels import PAIR, is_match, judged_pairs, update_label_store
-from parcelweave.operators.matching import pairs_above
+from parcelweave.operators.matching import fold_copies, pairs_above
 from parcelweave.operators.model import Classifier, LinkModel
-from parcelweave.operators.skew import spread
+from parcelweave.operators.skew import materialize_if_large, spread
 from parcelweave.operators.training import NotEnoughLabels, as_examples, fit_classifier
 from parcelweave.session import concurrently
 from parcelweave.sources.scratch import materialize, scratch_scope
@@ -29,7 +28,7 @@ _PROGRESS_SCHEMA = (
     "judged_pairs bigint, matches bigint, accuracy_before double, retrained boolean"
 )
 # Doubtful pairs are looked for within these distances of 0.5 in turn, and last of all everywhere.
-_MARGINS = (0.45, None)
+_MARGINS = (0.2, 0.45, None)
 
 # Shows people a queue and returns their verdicts, on it or on other pairs; None once they stop.
 Annotators = Callable[[DataFrame], DataFrame | None]
@@ -55,13 +54,15 @@ def least_sure_candidates(
     unless too few others are found.
     """
     left, right = concurrently(
-        messy.sparkSession, lambda: Copies(messy, model.columns), lambda: Copies(canonical, model.columns)
+        messy.sparkSession, lambda: fold_copies(messy, model), lambda: fold_copies(canonical, model)
     )
     for limit in _MARGINS:
         lowest = None if limit is None else 0.5 - limit - 1e-9
         scored = pairs_above(left.representatives, right.representatives, model, lowest)
         doubtful = materialize(scored if limit is None else scored.where(margin() < limit))
-        unfolded = right.unfold(materialize(left.unfold(doubtful, "messy_id")), "canonical_id")
+        unfolded = right.unfold(
+            materialize_if_large(left.unfold(doubtful, "messy_id")), "canonical_id"
+        )
         queue = materialize(least_sure(unfolded, labelled, size))
         if queue.count() == size:
             break
@@ -104,7 +105,11 @@ def label_actively(
 
 
 def _take_stock(
-    queue: DataFrame, verdicts: DataFrame, examples: DataFrame, before: Classifier, evidence: Evidence
+    queue: DataFrame,
+    verdicts: DataFrame,
+    examples: DataFrame,
+    before: Classifier,
+    evidence: Evidence,
 ) -> tuple[tuple, Classifier | None]:
     """The figures of one sitting, and a new classifier if the labels so far allow one."""
 

@@ -48,7 +48,9 @@ BASIC_PREDICATES = {
 # Two more grids, which keep together the neighbors that the edge of a cell parts.
 PREDICATES = BASIC_PREDICATES | {
     "area": Predicate(("lat", "lng"), lambda degrees: F.floor(CELLS_PER_DEGREE / 10 * degrees)),
-    "shifted_cell": Predicate(("lat", "lng"), lambda degrees: F.floor(CELLS_PER_DEGREE * degrees + 0.5)),
+    "shifted_cell": Predicate(
+        ("lat", "lng"), lambda degrees: F.floor(CELLS_PER_DEGREE * degrees + 0.5)
+    ),
 }
 
 # A rule names the predicates that must all agree.
@@ -111,7 +113,7 @@ def block_map(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def block_entries(keyed: DataFrame, side: str) -> DataFrame:
-    """A ``block_map`` as one side of a join on ``block``, a hash that sorts far faster than the key."""
+    """A ``block_map`` as one side of a join on ``block``, a hash that sorts faster than text."""
     return as_side(keyed, side).withColumn("block", F.xxhash64(f"{side}_block_key"))
 
 
@@ -121,7 +123,9 @@ def once_per_pair(joined: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     That drops both repeats and hash collisions, and needs no shuffle of the pairs.
     """
     first = F.coalesce(*(F.when(agrees_on(rule), index) for index, rule in enumerate(rules)))
-    entry_columns = (f"{side}_{name}" for side in (MESSY, CANONICAL) for name in ("rule", "block_key"))
+    entry_columns = (
+        f"{side}_{name}" for side in (MESSY, CANONICAL) for name in ("rule", "block_key")
+    )
     return joined.where(F.col("messy_rule") == first).drop("block", *entry_columns)
 
 

@@ -48,7 +48,9 @@ def positions_in_footprints(
     sides, x, y = (polygons, gridded), F.col("x"), F.col("y")
     in_box = x.between(F.col("min_x"), F.col("max_x")) & y.between(F.col("min_y"), F.col("max_y"))
     return (
-        balanced_join(*(side.withColumn("cell", F.xxhash64(*_CELL)).drop(*_CELL) for side in sides), ["cell"])
+        balanced_join(
+            *(side.withColumn("cell", F.xxhash64(*_CELL)).drop(*_CELL) for side in sides), ["cell"]
+        )
         .where(in_box & polygon_holds(F.col("polygon"), x, y))
         .select("gid", *_POSITION)
         .distinct()

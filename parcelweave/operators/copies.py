@@ -33,7 +33,9 @@ class Copies:
             ["_content"],
             "left",
         )
-        return materialize_if_large(found.selectExpr("gid", "coalesce(_lowest, gid) representative"))
+        return materialize_if_large(
+            found.selectExpr("gid", "coalesce(_lowest, gid) representative")
+        )
 
     def unfold(self, results: DataFrame, id_column: str) -> DataFrame:
         """Repeat each row of materialized ``results`` for every record that its id represents."""

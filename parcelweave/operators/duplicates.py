@@ -1,37 +1,102 @@
-"""Link a table to itself, to find the records that describe the same thing."""
+"""Link a table to itself, to find the records that describe the same thing.
+
+Clusters need only enough pairs to hold them together. Exact copies are therefore scored as one,
+and in a pile of near copies, records already known to be connected are not compared at all.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelweave.functions.points import home_cell
+from parcelweave.operators.blocking import CANONICAL, MESSY, as_side, is_candidate
 from parcelweave.operators.components import connected_components
-from parcelweave.operators.copies import Copies
-from parcelweave.operators.matching import pairs_above
+from parcelweave.operators.labels import PAIR
+from parcelweave.operators.matching import (
+    BlockJoin,
+    fold_copies,
+    pairs_above,
+    plan_threshold_join,
+    scores_above,
+)
 from parcelweave.operators.model import LINK_THRESHOLD, LinkModel
-from parcelweave.operators.skew import lookup_join
+from parcelweave.operators.skew import join_in_tiles, key_sizes, lookup_join
 from parcelweave.sources.scratch import materialize
 
+# Records with the same text in a square of this size are likely to be duplicates of each other.
+_PILE_KM = 0.005
+
 
 def duplicate_clusters(
     records: DataFrame, model: LinkModel, threshold: float = LINK_THRESHOLD
 ) -> DataFrame:
     """``gid, cluster_id, cluster_size``, where chains of pairs above ``threshold`` form a cluster.
 
-    Exact copies are scored as one. They fall in its cluster if it passes with anything, be that
-    only itself; copies that the model cannot compare at all stay on their own.
+    Copies share a cluster if they pass with anything, if only each other. Copies that the model
+    cannot compare at all stay on their own.
     """
-    copies = Copies(records, model.columns)
-    distinct = copies.representatives
-    passing = materialize(pairs_above(distinct, distinct, model, threshold).drop("confidence"))
+    copies = fold_copies(records, model)
+    blocks = plan_threshold_join(copies.representatives, copies.representatives, model, threshold)
+    if blocks.crowded_rules:
+        known = _pile_edges(copies.representatives.drop("copies"), model, threshold)
+        unknown = _across_components(blocks, connected_components(known))
+        edges = materialize(known.union(scores_above(unknown, model, threshold).select(*PAIR)))
+    else:
+        edges = materialize(scores_above(blocks.joined(), model, threshold).select(*PAIR))
+
     clusters = (
-        passing.select(F.col("messy_id").alias("gid"))
+        edges.select(F.explode(F.array(*PAIR)).alias("gid"))
         .distinct()
-        .join(connected_components(passing), "gid", "left")
-        .select(F.col("gid").alias("representative"), F.coalesce("component", "gid").alias("cluster"))
-    )
-    members = materialize(
-        lookup_join(copies.members, clusters, ["representative"], "left").select(
-            "gid", F.coalesce("cluster", "gid").alias("cluster_id")
-        )
+        .join(connected_components(edges), "gid", "left")
+        .selectExpr("gid AS representative", "coalesce(component, gid) AS cluster")
     )
+    placed = lookup_join(copies.members, clusters, ["representative"], "left")
+    members = materialize(placed.selectExpr("gid", "coalesce(cluster, gid) AS cluster_id"))
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup_join(members, sizes, ["cluster_id"]).select("gid", "cluster_id", "cluster_size")
+
+
+def _pile_edges(records: DataFrame, model: LinkModel, threshold: float) -> DataFrame:
+    """Cheap passing pairs: each record with the first of its pile, and among those firsts."""
+    pile = [name for name in model.columns if name not in ("lng", "lat")]
+    if "lng" in model.columns:
+        pile.append(home_cell(F.col("lng"), F.col("lat"), _PILE_KM))
+    piled = records.withColumn("pile", F.xxhash64(*pile))
+    first = F.min(F.struct("gid", *model.columns)).alias("first")
+    firsts = materialize(piled.groupBy("pile").agg(first).select("first.*", "pile"))
+    sides = (
+        as_side(rows, side).withColumnRenamed(f"{side}_pile", "pile")
+        for side, rows in ((MESSY, piled), (CANONICAL, firsts))
+    )
+    scored = model.classifier.score(lookup_join(*sides, ["pile"]).where(is_candidate(model.rules)))
+    within = scored.where(F.col("confidence") > threshold).select(*PAIR)
+    return materialize(within.union(pairs_above(firsts, firsts, model, threshold).select(*PAIR)))
+
+
+def _across_components(blocks: BlockJoin, components: DataFrame) -> DataFrame:
+    """Join the blocks, but not the entries of each block's largest component with each other."""
+
+    def labelled(entries: DataFrame, side: str) -> DataFrame:
+        found = entries.join(components.toDF(f"{side}_id", "component"), f"{side}_id", "left")
+        return materialize(found)
+
+    messy, canonical = labelled(blocks.messy, MESSY), labelled(blocks.canonical, CANONICAL)
+    largest = materialize(
+        canonical.groupBy("block", "component")
+        .count()
+        .where("component IS NOT NULL AND count > 1")
+        .groupBy("block")
+        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    )
+
+    def routed(entries: DataFrame, inside: list[str], outside: list[str]) -> DataFrame:
+        lanes = (
+            F.when(F.col("component") == F.col("largest"), F.lit(inside)).otherwise(F.lit(outside))
+        )
+        marked = (
+            lookup_join(entries, largest, ["block"], "left").withColumn("lane", F.explode(lanes))
+        )
+        return materialize(marked.drop("component", "largest"))
+
+    sides = routed(messy, ["others"], ["all"]), routed(canonical, ["all"], ["all", "others"])
+    on = ["block", "lane"]
+    return join_in_tiles(*sides, on, "inner", key_sizes(*sides, on))

@@ -18,7 +18,7 @@ _BUILDING_COLUMNS = tuple(INPUT_TABLES["buildings"])
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The last row of each key. Each task keeps only its own last, so a hot key costs no shuffle."""
+    """The last row of each key. A task shuffles only its own last one, however hot the key."""
     newest_first = Window.partitionBy(key).orderBy(*map(F.desc, order))
     ranked = rows.withColumn("_recency", F.row_number().over(newest_first))
     return ranked.where(F.col("_recency") == 1).drop("_recency")

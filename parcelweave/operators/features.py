@@ -87,10 +87,14 @@ class Evidence:
         for field in self.fields:
             comparator = COMPARATORS[field]
             inputs = [
-                F.col(f"{side}_{name}") for side in (MESSY, CANONICAL) for name in comparator.columns
+                F.col(f"{side}_{name}")
+                for side in (MESSY, CANONICAL)
+                for name in comparator.columns
             ]
             missing = reduce(or_, (value.isNull() for value in inputs))
-            compared[f"{field}_distance"] = F.when(missing, 0).otherwise(comparator.distance(*inputs))
+            compared[f"{field}_distance"] = F.when(missing, 0).otherwise(
+                comparator.distance(*inputs)
+            )
             compared[f"{field}_missing"] = missing.cast("int")
         products = {
             f"{first}_by_{second}": F.col(f"{first}_distance") * F.col(f"{second}_distance")

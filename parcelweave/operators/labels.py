@@ -1,4 +1,4 @@
-"""People's verdicts on pairs: ``match``, ``distinct`` or ``unsure``, each with a ``label_round``."""
+"""People's verdicts on pairs: ``match``, ``distinct`` or ``unsure``, with a ``label_round``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,12 @@ def current_labels(verdicts: DataFrame, **extras: Column) -> DataFrame:
     labels as merging everything at once. ``extras`` are further aggregates over a pair's verdicts.
     """
     label = F.col("label")
-    kinds = {MATCH: label == MATCH, DISTINCT: label == DISTINCT, UNSURE: ~label.isin(MATCH, DISTINCT)}
-    last_said = [F.max(F.when(said, F.col("label_round"))).alias(kind) for kind, said in kinds.items()]
+    kinds = (
+        {MATCH: label == MATCH, DISTINCT: label == DISTINCT, UNSURE: ~label.isin(MATCH, DISTINCT)}
+    )
+    last_said = [
+        F.max(F.when(said, F.col("label_round"))).alias(kind) for kind, said in kinds.items()
+    ]
     latest = F.greatest(*kinds)
     match, distinct, unsure = (F.col(kind).eqNullSafe(latest) for kind in kinds)
     current = F.when(unsure | (match & distinct), UNSURE).when(match, MATCH).otherwise(DISTINCT)

@@ -90,7 +90,7 @@ def _without_placeholders(position: tuple[str, ...], city: str) -> list[Column]:
 
 
 def text_records(rows: DataFrame, column: str) -> DataFrame:
-    """Link records for a column of different free texts: each is its own id, and has no position."""
+    """Link records for a column of different texts: each is its own id and has no position."""
     nowhere = F.lit(None).cast("double")
     return rows.select(
         F.col(column).alias("gid"),

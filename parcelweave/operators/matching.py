@@ -22,7 +22,7 @@ from parcelweave.sources.scratch import materialize
 
 LINK_COLUMNS = ("messy_id", "canonical_id", "confidence")
 # A rule is crowded if it gives more pairs than both of these: per record, and in all.
-PAIRS_PER_RECORD = 50
+PAIRS_PER_RECORD = 25
 MIN_CROWDED_PAIRS = 5_000_000
 
 
@@ -34,11 +34,16 @@ class BlockJoin:
     canonical: DataFrame
     crowded_rules: frozenset[int]
     has_hot_block: bool
+    work: float
 
     def joined(self) -> DataFrame:
+        sides = self.messy, self.canonical
         if self.has_hot_block:
-            return skew.balanced_join(self.messy, self.canonical, ["block"])
-        return self.messy.join(self.canonical, "block")
+            return skew.join_in_tiles(*sides, ["block"], "inner", skew.key_sizes(*sides, ["block"]))
+        tasks = skew.task_count(self.messy.sparkSession, self.work / skew.TASK_WORK)
+        left, right = (side.repartition(tasks, "block") for side in sides)
+        # Spark underestimates exploded rows, so it must not choose to broadcast them.
+        return left.join(right.hint("merge"), "block")
 
 
 def plan_block_join(
@@ -64,13 +69,35 @@ def plan_block_join(
         ["rule", "block"],
     )
     work = skew.join_work()
-    rules = sizes.groupBy("rule").agg(F.expr("sum(left_rows + right_rows)"), F.sum(work), F.max(work))
-    crowded, has_hot_block = set(), False
-    for rule, rows, total, largest in rules.collect():
-        has_hot_block |= largest > skew.TILE_WORK
-        if total > max(PAIRS_PER_RECORD * rows, MIN_CROWDED_PAIRS):
-            crowded.add(rule)
-    return BlockJoin(left, right, frozenset(crowded), has_hot_block)
+    rules = sizes.groupBy("rule").agg(
+        F.expr("sum(left_rows + right_rows)"), F.sum(work), F.max(work)
+    )
+    counted = rules.toDF("rule", "rows", "work", "largest").collect()
+    crowded = (
+        row for row in counted if row.work > max(PAIRS_PER_RECORD * row.rows, MIN_CROWDED_PAIRS)
+    )
+    return BlockJoin(
+        left,
+        right,
+        crowded_rules=frozenset(row.rule for row in crowded),
+        has_hot_block=any(row.largest > skew.TILE_WORK for row in counted),
+        work=sum(row.work for row in counted),
+    )
+
+
+def plan_threshold_join(
+    messy: DataFrame, canonical: DataFrame, model: LinkModel, threshold: float | None
+) -> BlockJoin:
+    """``plan_block_join`` with the blocks of whichever rules turn out to be crowded split."""
+    blocks = plan_block_join(messy, canonical, model)
+    if blocks.crowded_rules and reach_above(model.classifier, threshold):
+        return plan_block_join(messy, canonical, model, threshold, blocks.crowded_rules)
+    return blocks
+
+
+def fold_copies(records: DataFrame, model: LinkModel) -> Copies:
+    """Group the records that link alike."""
+    return Copies(model.view_of(records), model.columns)
 
 
 def scores_above(joined: DataFrame, model: LinkModel, threshold: float | None) -> DataFrame:
@@ -86,7 +113,7 @@ def scores_above(joined: DataFrame, model: LinkModel, threshold: float | None) -
 
 
 def rank_matches(scored: DataFrame, n: int) -> DataFrame:
-    """The ``n`` best different pairs of each messy record, ties to the lowest id, by ``match_rank``."""
+    """Each messy record's ``n`` best different pairs by ``match_rank``, ties to the lowest id."""
     best_first = Window.partitionBy("messy_id").orderBy(F.desc("confidence"), "canonical_id")
     rank = F.row_number() if n == 1 else F.dense_rank()
     ranked = scored.withColumn("match_rank", rank.over(best_first)).where(F.col("match_rank") <= n)
@@ -105,7 +132,7 @@ def best_matches(
     if not blocks.crowded_rules:
         return rank_matches(scores_above(blocks.joined(), model, threshold), n)
 
-    copies = Copies(messy, model.columns)
+    copies = fold_copies(messy, model)
     seekers = copies.representatives
     targets = materialize(_lowest_copies(_reachable(messy, canonical, model), model, n))
 
@@ -134,10 +161,8 @@ def link(
 def pairs_above(
     messy: DataFrame, canonical: DataFrame, model: LinkModel, threshold: float | None
 ) -> DataFrame:
-    """All candidates that score above ``threshold``. Fold ``Copies`` first, or they multiply."""
-    blocks = plan_block_join(messy, canonical, model)
-    if blocks.crowded_rules and reach_above(model.classifier, threshold):
-        blocks = plan_block_join(messy, canonical, model, threshold, blocks.crowded_rules)
+    """All candidates that score above ``threshold``. Copies multiply unless folded first."""
+    blocks = plan_threshold_join(messy, canonical, model, threshold)
     return scores_above(blocks.joined(), model, threshold).distinct()
 
 
@@ -152,7 +177,7 @@ def _reachable(messy: DataFrame, canonical: DataFrame, model: LinkModel) -> Data
 def _lowest_copies(records: DataFrame, model: LinkModel, n: int) -> DataFrame:
     """Of records that the model cannot tell apart, only the ``n`` lowest ids can win a tie."""
     rank = F.dense_rank().over(Window.partitionBy(*model.columns).orderBy("gid"))
-    ranked = records.select("gid", *model.columns, rank.alias("_rank"))
+    ranked = model.view_of(records).withColumn("_rank", rank)
     return ranked.where(F.col("_rank") <= n).drop("_rank").distinct()
 
 

@@ -29,7 +29,9 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
         .withColumn("through", F.sum("rows").over(group.orderBy("bar")))
         .withColumns({"lower": F.shiftright(total + 1, 1), "upper": F.shiftright(total, 1) + 1})
         .where(_holds("lower") | _holds("upper"))
-        .select("group", "bar", "lower", "upper", (F.col("through") - F.col("rows")).alias("before"))
+        .select(
+            "group", "bar", "lower", "upper", (F.col("through") - F.col("rows")).alias("before")
+        )
     )
     within_bar = F.sum("rows").over(Window.partitionBy("group", "bar").orderBy("value"))
     lower, upper = (F.max(F.when(_holds(rank), F.col("value"))) for rank in ("lower", "upper"))

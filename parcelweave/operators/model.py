@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelweave.operators.blocking import PREDICATES, Rule, parse_rule, rule_columns, rule_name
-from parcelweave.operators.features import EDIT_EVIDENCE, Evidence
+from parcelweave.operators.features import COMPARATORS, EDIT_EVIDENCE, Evidence
 
 # A link is accepted if its confidence is strictly above this.
 LINK_THRESHOLD = 0.8
@@ -72,9 +72,24 @@ class LinkModel:
 
     @property
     def columns(self) -> list[str]:
-        """The record columns that the model reads. Records equal in all of them link alike."""
+        """The record columns that the model reads."""
         return sorted({*rule_columns(self.rules), *self.classifier.evidence.columns})
 
+    def view_of(self, records: DataFrame) -> DataFrame:
+        """Records as the model sees them, so that those it cannot tell apart are equal.
+
+        A value counts for nothing if every rule and field that reads it lacks another input.
+        """
+        readers = [rule_columns([rule]) for rule in self.rules]
+        readers += [COMPARATORS[field].columns for field in self.classifier.evidence.fields]
+
+        def if_used(name: str) -> str:
+            inputs = (columns for columns in readers if name in columns)
+            usable = (" AND ".join(f"{column} IS NOT NULL" for column in each) for each in inputs)
+            return f"CASE WHEN {' OR '.join(usable)} THEN {name} END AS {name}"
+
+        return records.selectExpr("gid", *map(if_used, self.columns))
+
     def to_document(self) -> dict[str, Any]:
         return {"rules": [rule_name(rule) for rule in self.rules], **self.classifier.to_document()}
 

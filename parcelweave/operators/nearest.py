@@ -30,7 +30,7 @@ _FIRST_REACH = 0.25
 
 
 def nearest_within(messy: DataFrame, canonical: DataFrame, radius_km: float) -> DataFrame:
-    """``messy_id, canonical_id, km`` for ``gid, lng, lat`` records, ties going to the lowest gid."""
+    """``messy_id, canonical_id, km`` for ``gid, lng, lat`` records, ties to the lowest gid."""
     placed = F.col("lng").isNotNull()
     queries = materialize(as_side(messy.where(placed).select("gid", "lng", "lat"), MESSY))
     spots = materialize_if_large(
@@ -101,7 +101,9 @@ def _cut_cells(boxed: DataFrame) -> DataFrame:
 def _descend(probes: DataFrame, spots: DataFrame, radius_km: float) -> DataFrame:
     """Send each query on to the parts that come as close as some spot that it has seen."""
     parts = materialize(
-        spots.groupBy("parent", "cell").agg(*_bounding_box(), F.min(F.struct("lng", "lat")).alias("seen"))
+        spots.groupBy("parent", "cell").agg(
+            *_bounding_box(), F.min(F.struct("lng", "lat")).alias("seen")
+        )
     )
     query = _query_position()
     seen_km = haversine_km(*query, F.col("seen.lng"), F.col("seen.lat"))

@@ -37,7 +37,9 @@ def _sorted_ranges(rows: DataFrame, order_by: Sequence[Column | str], amount: Co
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*order_by, "_source")
         .sortWithinPartitions(*order_by)
-        .withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+        .withColumns(
+            {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+        )
     )
     totals = sorted(ranged.groupBy("_range").agg(F.min("_position"), F.sum(amount)).collect())
     sums_before = accumulate((total for _, _, total in totals), initial=0)

@@ -82,7 +82,9 @@ def property_rows(addressed: DataFrame, taxes: DataFrame, with_link: bool = Fals
 def flatten_properties(properties: DataFrame) -> DataFrame:
     """The combined table with plain ``lng``, ``lat`` and WKB columns in place of its geometries."""
     flat = {"latlng": lng_lat(), "footprint": [F.col("footprint.wkb").alias("footprint")]}
-    return properties.select(*(part for name in properties.columns for part in flat.get(name, [name])))
+    return properties.select(
+        *(part for name in properties.columns for part in flat.get(name, [name]))
+    )
 
 
 def current_assessments(taxes: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def current_assessments(taxes: DataFrame) -> DataFrame:
 
 
 def linked_parcels(linked_buildings: DataFrame, addresses: DataFrame) -> DataFrame:
-    """For each pin: its linked ``buildings``, their ``addresses``, ``oldest_year``, ``max_stories``.
+    """Each pin's linked ``buildings``, their ``addresses``, ``oldest_year`` and ``max_stories``.
 
     A year or a number of stories that is not above 0 stands for unknown.
     """

@@ -19,7 +19,7 @@ from parcelweave.operators.features import EDIT_EVIDENCE, HOUSE_EDIT_COST
 from parcelweave.operators.model import Classifier
 
 # Thresholds to settle the best pairs at first, as log-odds lost against a perfect pair.
-_LOSSES = (11.9, 5.9, 1.9, 0.25, 0.03, 0.004)
+_LOSSES = (9.9, 5.9, 1.9, 0.25, 0.03, 0.004)
 _CELL_RADII = 8
 # A grid cell of the blocking rules is worth splitting by position only below this reach.
 _FINE_KM = 0.005
@@ -44,7 +44,7 @@ class Reach:
         )
         least_km = f"abs(messy_lat - canonical_lat) * {KM_PER_DEGREE}D"
         return F.expr(
-            f"coalesce({fewest_edits}, 0) / {self.edits}D + coalesce({least_km}, 0) / {self.km}D <= 1"
+            f"ifnull({fewest_edits}, 0) / {self.edits}D + ifnull({least_km}, 0) / {self.km}D <= 1"
         )
 
 
@@ -82,7 +82,7 @@ def _only_penalizes(classifier: Classifier) -> bool:
 def split_blocks(
     entries: DataFrame, side: str, rules: Sequence[Rule], reach: Reach, crowded: Collection[int]
 ) -> DataFrame:
-    """Enter each record in one ``block`` per signature, for the rules at the ``crowded`` indexes."""
+    """Give each entry one ``block`` per signature, for the rules at the ``crowded`` indexes."""
     for signatures in (_place_signatures, _text_signatures):
         of_rule = _just(_ANY)
         for index in sorted(crowded):
@@ -116,15 +116,27 @@ def _text_signatures(rule: Rule, reach: Reach, side: str) -> Column:
     house, street = F.col(f"{side}_house"), F.col(f"{side}_street")
     if reach.edits < 1:
         parts = F.array(F.xxhash64(house, street))
-    elif reach.edits < HOUSE_EDIT_COST + 1 and not {"house", "street"} & set(rule):
-        # So few edits cannot touch both the house number and the street.
-        parts = F.array(F.xxhash64(house), F.xxhash64(F.lit(0), street))
-    else:
+    elif "house" in rule or reach.edits >= 2 * HOUSE_EDIT_COST + 1:
         return _just(_ANY)
+    elif reach.edits < HOUSE_EDIT_COST + 1:
+        # The houses are equal, or they are one edit apart and the streets are equal.
+        parts = F.array_append(_one_edit_signatures(house, street), F.xxhash64(house))
+    else:
+        # The houses are at most one edit apart, or the streets are equal.
+        parts = F.array_append(_one_edit_signatures(house), F.xxhash64(F.lit(0), street))
     may_lack = reach.may_lack_text and not {"house", "street"} <= set(rule_columns([rule]))
     return _if_present(house.isNotNull() & street.isNotNull(), parts, may_lack, side)
 
 
+def _one_edit_signatures(text: Column, *others: Column) -> Column:
+    """Texts one edit apart become equal by dropping at most one character from each."""
+
+    def without(place: Column) -> Column:
+        return F.xxhash64(F.concat(F.left(text, place), F.substr(text, place + 2)), *others)
+
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(text)), without))
+
+
 def _if_present(present: Column, signatures: Column, may_lack: bool, side: str) -> Column:
     if not may_lack:
         return F.when(present, signatures)

@@ -29,7 +29,9 @@ MAX_PAIR_SHARE = 0.1
 MAX_UNCOVERED = 5
 SKETCH_BUCKETS = 8192
 
-PICK_SCHEMA = "pick_no int, rule_name string, pairs bigint, newly_covered bigint, left_uncovered bigint"
+PICK_SCHEMA = (
+    "pick_no int, rule_name string, pairs bigint, newly_covered bigint, left_uncovered bigint"
+)
 _KEY = ("rule_index", "first", "second")
 _WIDE_COUNT = "decimal(19, 0)"
 
@@ -52,14 +54,17 @@ def possible_rules(predicates: Iterable[str] = BASIC_PREDICATES) -> list[Rule]:
 
 
 def _keys(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per record and rule of one or two predicates, with each value derived only once."""
-    values = records.select(*(PREDICATES[name].text().alias(name) for name in _predicates(rules)))
-    keys = (
-        F.struct(F.col(first).alias("first"), (F.col(*second) if second else F.lit("")).alias("second"))
-        for first, *second in rules
+    """One row per record and rule of one or two predicates.
+
+    Each value is derived once and stands in as a 64-bit hash, which groups much faster than text.
+    """
+    names = _predicates(rules)
+    texts = records.select(*(PREDICATES[name].text().alias(name) for name in names))
+    hashes = texts.selectExpr(
+        *(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in names)
     )
-    keyed = values.select(F.posexplode(F.array(*keys)).alias("rule_index", "key"))
-    return keyed.select("rule_index", "key.*").dropna()
+    keys = (f"{index}, {rule[0]}, {rule[-1]}" for index, rule in enumerate(rules))
+    return hashes.selectExpr(f"stack({len(rules)}, {', '.join(keys)})").toDF(*_KEY).dropna()
 
 
 def _predicates(rules: Sequence[Rule]) -> list[str]:
@@ -71,11 +76,13 @@ def _total_by_rule(rows: DataFrame, rules: Sequence[Rule], amount: Column, name:
     named = enumerate(map(rule_name, rules))
     names = small_table(rows.sparkSession, named, "rule_index int, rule_name string")
     totals = rows.groupBy("rule_index").agg(F.sum(amount).alias(name))
-    return names.join(totals, "rule_index", "left").select("rule_name", F.zeroifnull(name).alias(name))
+    return names.join(totals, "rule_index", "left").select(
+        "rule_name", F.zeroifnull(name).alias(name)
+    )
 
 
 def count_pairs(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The exact ``pairs`` of each rule, as a decimal because a coarse rule can pass 64 bits."""
+    """The ``pairs`` of each rule, as a decimal because a coarse rule can pass 64 bits."""
     sizes = key_sizes(_keys(messy, rules), _keys(canonical, rules), _KEY)
     left, right = F.col("left_rows"), F.col("right_rows")
     paired = sizes.where((left > 0) & (right > 0))
@@ -93,7 +100,9 @@ def estimate_pairs(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]
         code = F.xxhash64(*_KEY)
         sign = F.when(code < 0, -1).otherwise(1)
         bucket = F.pmod(code, SKETCH_BUCKETS).alias("bucket")
-        return _keys(records, rules).select("rule_index", bucket, sign.alias(side), F.lit(0).alias(other))
+        return _keys(records, rules).select(
+            "rule_index", bucket, sign.alias(side), F.lit(0).alias(other)
+        )
 
     sketches = (
         counters(messy, "left", "right")
@@ -102,7 +111,9 @@ def estimate_pairs(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]
         .agg((F.sum("left").cast("double") * F.sum("right")).alias("product"))
     )
     estimates = _total_by_rule(sketches, rules, F.col("product"), "estimated_pairs")
-    return estimates.withColumn("estimated_pairs", F.floor(F.greatest("estimated_pairs", F.lit(0.0))))
+    return estimates.withColumn(
+        "estimated_pairs", F.floor(F.greatest("estimated_pairs", F.lit(0.0)))
+    )
 
 
 def agreement_patterns(matches: DataFrame, rules: Sequence[Rule]) -> DataFrame:

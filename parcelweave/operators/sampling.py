@@ -53,7 +53,10 @@ def sample_pairs(
     """
     spark = messy.sparkSession
     *table_rows, costs = concurrently(
-        spark, messy.count, canonical.count, lambda: dict(count_pairs(messy, canonical, rules).collect())
+        spark,
+        messy.count,
+        canonical.count,
+        lambda: dict(count_pairs(messy, canonical, rules).collect()),
     )
 
     def draw(drawn_by: Sequence[Rule], rates: Sequence[float]) -> DataFrame:
@@ -62,7 +65,9 @@ def sample_pairs(
 
     def likely_pool(wanted: int) -> _Pool:
         totals = [float(costs[rule_name(rule)]) for rule in rules]
-        return _draw_enough(lambda rates: draw(rules, rates).where(likely).distinct(), totals, wanted)
+        return _draw_enough(
+            lambda rates: draw(rules, rates).where(likely).distinct(), totals, wanted
+        )
 
     def unlikely_pool(wanted: int) -> _Pool:
         total = math.prod(table_rows) - int(sum(costs.values()))
@@ -136,4 +141,6 @@ def _bucket_join(
         entries = block_entries(keyed.withColumn("block_key", bucket), side)
         return entries.drop(f"{side}_rule", f"{side}_block_key")
 
-    return dealt(messy, MESSY, kept[0]).join(dealt(canonical, CANONICAL, kept[1]), "block").drop("block")
+    return dealt(messy, MESSY, kept[0]).join(
+        dealt(canonical, CANONICAL, kept[1]), "block"
+    ).drop("block")

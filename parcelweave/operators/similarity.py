@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelweave.functions.text import trigrams
-from parcelweave.operators.skew import balanced_join, lookup_join
+from parcelweave.operators.skew import balanced_join, lookup_join, spread
 from parcelweave.sources.scratch import materialize
 
 # Names with more trigrams than this would have too many couples, and meet on single trigrams.
@@ -18,14 +18,11 @@ _LONG_NAME = 48
 
 def similar_names(left: DataFrame, right: DataFrame, min_jaccard: float) -> DataFrame:
     """``left_name, right_name, jaccard`` for two one-column tables of different names."""
-    names = materialize(
-        left.toDF("name")
-        .withColumn("side", F.lit("left"))
-        .union(right.withColumn("side", F.lit("right")))
-    )
-    grams = names.select("side", "name", F.explode(trigrams(F.col("name"))).alias("gram"))
+    names = left.toDF("name").withColumn("side", F.lit("left"))
+    names = spread(names.union(right.withColumn("side", F.lit("right"))), "name")
+    grams = names.withColumn("gram", F.explode(trigrams(F.col("name"))))
     ordered = materialize(
-        lookup_join(grams, grams.groupBy("gram").count(), ["gram"])
+        lookup_join(grams, materialize(grams.groupBy("gram").count()), ["gram"])
         .groupBy("side", "name")
         .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
     )
@@ -42,7 +39,9 @@ def similar_names(left: DataFrame, right: DataFrame, min_jaccard: float) -> Data
     return (
         balanced_join(signed("left"), signed("right"), ["signature"])
         .where(F.least(*sizes) / F.greatest(*sizes) >= min_jaccard)
-        .select("left_name", "right_name", (shared / (sizes[0] + sizes[1] - shared)).alias("jaccard"))
+        .select(
+            "left_name", "right_name", (shared / (sizes[0] + sizes[1] - shared)).alias("jaccard")
+        )
         .where(F.col("jaccard") >= min_jaccard)
         .distinct()
     )

@@ -5,6 +5,7 @@ multiplies, and it leaves alone a join that reuses the partitioning of an aggreg
 count their keys first and cut each hot key into tiles, so that no row is dropped or capped.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,11 @@ from parcelweave.sources.scratch import materialize
 TILE_WORK = 200_000
 # Bounds the broadcast list of tiles. A key left off it holds under 1/MAX_HOT_KEYS of the work.
 MAX_HOT_KEYS = 100_000
-_TILES_PER_TASK = 8
-_SMALL_TASK_BYTES = 32 << 20
+# What one task is given, of work and of stored input.
+TASK_WORK = 10_000_000
+TASK_BYTES = 32 << 20
+MAX_TASKS = 200_000
+_MAX_TILES = 65_536
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -41,26 +45,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """``materialize``, unless the rows come from so little data that computing them again is free."""
+    """``materialize``, unless the rows come from so little data that recomputing is cheaper."""
     return materialize(rows) if input_bytes(rows) > _broadcast_limit(rows.sparkSession) else rows
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a shuffle should feed to keep the cluster busy."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, needed: float = 1) -> int:
+    """As many tasks as the amount of work calls for, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, min(math.ceil(needed), MAX_TASKS))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly work. Large inputs split by themselves."""
+    """Deal a small input out to all cores ahead of costly work. Large ones split by themselves."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(rows) > cores * _SMALL_TASK_BYTES:
+    if input_bytes(rows) > cores * TASK_BYTES:
         return rows
     return rows.repartition(cores, *keys)
 
 
 def partners_of(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """``right`` less rows that cannot join, if ``left`` is small enough to tell without a shuffle."""
+    """``right`` less rows that cannot join, if ``left`` is small enough to tell with no shuffle."""
     if fits_broadcast(left) and not fits_broadcast(right):
         return right.join(left.select(*on), list(on), "left_semi")
     return right
@@ -87,16 +90,18 @@ def balanced_join(
     The key columns of both sides are read twice, so costly inputs should be materialized.
     """
     left, right = _joinable(left, right, on, how)
-    if max(input_bytes(left), input_bytes(right)) <= _SMALL_TASK_BYTES:
+    if max(input_bytes(left), input_bytes(right)) <= TASK_BYTES:
         # With one side broadcast, dealing out the other is cheaper than counting, and as even.
-        if how == "inner" and fits_broadcast(left) and estimated_bytes(left) < estimated_bytes(right):
-            return left.join(spread(right), list(on))
+        if how == "inner" and fits_broadcast(left) and estimated_bytes(left) < estimated_bytes(
+            right
+        ):
+            return F.broadcast(left).join(spread(right), list(on))
         if fits_broadcast(right):
-            return spread(left).join(right, list(on), how)
+            return spread(left).join(F.broadcast(right), list(on), how)
     right = partners_of(left, right, on)
     if how == "inner":
         left = partners_of(right, left, on)
-    return _join_in_tiles(left, right, on, how, key_sizes(left, right, on))
+    return join_in_tiles(left, right, on, how, key_sizes(left, right, on))
 
 
 def lookup_join(
@@ -107,7 +112,7 @@ def lookup_join(
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, list(on), how)
     sizes = rows.groupBy(*on).agg(F.count("*").alias("left_rows"), F.lit(1).alias("right_rows"))
-    return _join_in_tiles(rows, table, on, how, sizes)
+    return join_in_tiles(rows, table, on, how, sizes)
 
 
 def _joinable(
@@ -122,19 +127,20 @@ def _joinable(
     return left, right
 
 
-def _join_in_tiles(
+def join_in_tiles(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, sizes: DataFrame
 ) -> DataFrame:
     """Give each row of a hot key one stripe of its own side and every stripe of the other.
 
-    A pair of rows then meets in exactly one tile.
+    A pair of rows then meets in exactly one tile. ``sizes`` are the ``key_sizes`` of the two sides.
     """
     spark = left.sparkSession
-    tasks = task_count(spark)
-    plan = _tile_plan(sizes, on, tasks * _TILES_PER_TASK)
+    plan = _tile_plan(sizes, on)
     hot_keys = plan.toArrow()
     if not hot_keys.num_rows:
         return left.join(right, list(on), how)
+    stored, hot_work = input_bytes(left) + input_bytes(right), hot_keys["_work"].to_numpy().sum()
+    tasks = task_count(spark, stored / TASK_BYTES + hot_work / TASK_WORK)
     plan = F.broadcast(spark.createDataFrame(hot_keys, plan.schema))
     tile = [*on, "_left_stripe", "_right_stripe"]
 
@@ -155,7 +161,7 @@ def _join_in_tiles(
 
     copied = F.coalesce(F.col("_right_stripes") > 1, F.lit(False)).alias("_copied")
     joined = tiled(left, "left", "right", copied).join(
-        tiled(right, "right", "left", F.lit(True).alias("_met")), tile, how
+        tiled(right, "right", "left", F.lit(True).alias("_met")).hint("merge"), tile, how
     )
     if how == "left":
         # A copied row has partners, if not in this tile, so it needs no row of nulls.
@@ -163,9 +169,9 @@ def _join_in_tiles(
     return joined.drop("_left_stripe", "_right_stripe", "_copied", "_met")
 
 
-def _tile_plan(sizes: DataFrame, on: Sequence[str], max_tiles: int) -> DataFrame:
+def _tile_plan(sizes: DataFrame, on: Sequence[str]) -> DataFrame:
     """The hottest keys, each with the stripes per side that make its tiles about square."""
-    tiles = F.least(F.ceil(join_work() / TILE_WORK), F.lit(max_tiles))
+    tiles = F.least(F.ceil(join_work() / TILE_WORK), F.lit(_MAX_TILES))
     square = F.ceil(F.sqrt(tiles * F.try_divide("left_rows", "right_rows")))
     right_stripes = F.greatest(F.least(F.floor(tiles / square), F.col("right_rows")), F.lit(1))
     return (
@@ -174,6 +180,7 @@ def _tile_plan(sizes: DataFrame, on: Sequence[str], max_tiles: int) -> DataFrame
         .limit(MAX_HOT_KEYS)
         .select(
             F.struct(*on).alias("_hot_key"),
+            join_work().alias("_work"),
             F.ceil(tiles / right_stripes).alias("_left_stripes"),
             right_stripes.alias("_right_stripes"),
         )

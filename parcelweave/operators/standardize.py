@@ -56,7 +56,10 @@ class Vocabulary:
             .groupBy("gid")
             .agg(
                 null_if_empty(F.array_join(street["term"], " ")).alias("street"),
-                *(F.min_by(spelling, F.when(kind == k, F.col("place"))).alias(k) for k in TERM_KINDS),
+                *(
+                    F.min_by(spelling, F.when(kind == k, F.col("place"))).alias(k)
+                    for k in TERM_KINDS
+                ),
             )
         )
 

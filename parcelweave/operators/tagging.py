@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelweave.functions.text import words
+from parcelweave.operators.training import NotEnoughLabels
 from parcelweave.sources.store import TableStore
 
 _HASHED_FEATURES = 1 << 16
@@ -25,7 +26,9 @@ def tagged_words(parts: Sequence[str]) -> Column:
 
     def of_part(index: int, name: str) -> Column:
         found = words(F.coalesce(name, F.lit("")))
-        return F.transform(found, lambda word: F.struct(word.alias("word"), F.lit(index).alias("part")))
+        return F.transform(
+            found, lambda word: F.struct(word.alias("word"), F.lit(index).alias("part"))
+        )
 
     return F.concat(*(of_part(*part) for part in enumerate(parts)))
 
@@ -38,20 +41,23 @@ class WordTagger:
     @classmethod
     def train(cls, records: DataFrame, parts: Sequence[str]) -> Self:
         """Learn to give each word of the columns ``parts`` the name of its column."""
+        # The model numbers only the parts that it meets.
+        met = records.agg(*(F.bool_or(F.col(name).rlike(r"\S")) for name in parts)).first()
+        if not any(met):
+            raise NotEnoughLabels("the records have no words to learn from")
         sequences = records.select(tagged_words(parts).alias("tagged"))
         examples = _with_features(sequences.withColumn("words", F.col("tagged.word")))
-        label = F.col("tagged.part")[F.col("word_no") - 1].cast("double")
-        learner = NaiveBayes(smoothing=_SMOOTHING)
-        model = learner.fit(examples.select("features", label.alias("label")))
-        # The model numbers only the parts that it has met.
-        met = records.agg(*(F.bool_or(F.col(name).rlike(r"\S")) for name in parts)).first()
+        label = F.col("tagged.part")[F.col("word_no") - 1].cast("double").alias("label")
+        model = NaiveBayes(smoothing=_SMOOTHING).fit(examples.select("features", label))
         return cls([name for name, seen in zip(parts, met) if seen], model)
 
     def tag(self, sequences: DataFrame) -> DataFrame:
-        """One row per element of the ``words`` array, with ``word_no``, ``word`` and its ``tag``."""
+        """One row per element of the ``words`` array, with ``word_no``, ``word`` and ``tag``."""
         predicted = self.model.transform(_with_features(sequences))
         tag = F.lit(list(self.tags))[F.col("prediction").cast("int")]
-        return predicted.select(*sequences.drop("words").columns, "word_no", "word", tag.alias("tag"))
+        return predicted.select(
+            *sequences.drop("words").columns, "word_no", "word", tag.alias("tag")
+        )
 
     def save(self, store: TableStore, name: str = "tagger") -> None:
         folder = store.new_folder(name)

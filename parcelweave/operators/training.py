@@ -80,7 +80,8 @@ def fit_classifier(
     )
     fitted = LogisticRegression(regParam=penalty, elasticNetParam=0.0, tol=_TOLERANCE).fit(rows)
     intercept, *weights = (
-        round(float(value), _WEIGHT_DECIMALS) for value in (fitted.intercept, *fitted.coefficients.toArray())
+        round(float(value), _WEIGHT_DECIMALS)
+        for value in (fitted.intercept, *fitted.coefficients.toArray())
     )
     return Classifier(evidence, intercept, dict(zip(evidence.features, weights)))
 
@@ -96,7 +97,9 @@ def train_model(
     examples = as_examples(judged, evidence)
     _, match_count = _count_labels(examples)
     matches = examples.where(is_match())
-    usable = [name for name, part in PREDICATES.items() if set(part.columns) <= set(evidence.columns)]
+    usable = [
+        name for name, part in PREDICATES.items() if set(part.columns) <= set(evidence.columns)
+    ]
     classifier, picks = concurrently(
         messy.sparkSession,
         lambda: fit_classifier(examples, evidence, penalty),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from parcelweave.functions.text import stored_length
 from parcelweave.schemas import Field
 
-_INTEGER = r"^ *[+-]?[0-9]+ *\z"
+# A cast also skips tabs and other control characters around a number, which the dialect does not.
+_IN_INTEGERS = " +-0123456789"
 
 
 class SchemaViolation(ValueError):
@@ -36,13 +37,18 @@ def violations(values: Column, fields: Sequence[Field]) -> Column:
     widths = F.expr(f"array({', '.join(str(field.width or 0) for field in fields)})")
 
     def violation(field_no: Column, reason: Column, value: Column) -> Column:
-        return F.struct(field_no.alias("field_no"), reason.alias("reason"), value.alias("raw_value"))
+        return F.struct(
+            field_no.alias("field_no"), reason.alias("reason"), value.alias("raw_value")
+        )
 
     def check(value: Column, index: Column) -> Column:
-        no_integer = ~value.rlike(_INTEGER) | value.try_cast("int").isNull()
+        no_integer = value.try_cast("int").isNull() | (F.btrim(value, F.lit(_IN_INTEGERS)) != "")
         return (
             F.when(value.isNull(), None)
-            .when(widths[index] == 0, F.when(no_integer, violation(index + 1, F.lit("integer"), value)))
+            .when(
+                widths[index] == 0,
+                F.when(no_integer, violation(index + 1, F.lit("integer"), value)),
+            )
             .when(stored_length(value) > widths[index], violation(index + 1, F.lit("width"), value))
         )
 
@@ -59,7 +65,9 @@ def typed_columns(values: Column, fields: Sequence[Field]) -> list[Column]:
             return value.try_cast("int")
         return F.rtrim(value) if field.padded else F.substring(value, 1, field.width)
 
-    return [typed(F.get(values, place), field).alias(field.name) for place, field in enumerate(fields)]
+    return [
+        typed(F.get(values, place), field).alias(field.name) for place, field in enumerate(fields)
+    ]
 
 
 def overlong_rows(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:

@@ -31,7 +31,7 @@ def build(
     model: LinkModel | None = None,
     target: str = PROPERTIES,
 ) -> list[str]:
-    """Bring ``target`` and all that it needs up to date, and name the targets that were built anew."""
+    """Bring ``target`` and all that it needs up to date, and name the targets built anew."""
     if target not in TARGETS:
         raise ValueError(f"the target must be one of {', '.join(TARGETS)}")
     fetches = archives.select("dataset", F.xxhash64("archive_id", "file_name", "fetched_at"))
@@ -71,7 +71,7 @@ def _fingerprints(hashes: DataFrame) -> dict[str, str]:
 
 
 def _links_are_current(store: TableStore, inputs: dict) -> bool:
-    """Whether the links of these inputs were written back to the buildings as they are stored now."""
+    """Whether the links of these inputs were written back to the buildings as stored now."""
     expected = {"inputs": inputs, "version": store.version("buildings")}
     return store.exists("links") and store.load_document("links") == expected
 
@@ -86,7 +86,7 @@ def build_from_archives(
 ) -> DataFrame:
     """Load, link and combine the downloaded archives, skipping every table that is up to date.
 
-    The archives are the ZIP files in the folder ``downloads``, or else the table ``source_archives``.
+    The archives are the ZIP files in the folder ``downloads``, else the table ``source_archives``.
     """
     if downloads:
         archives = read_download_folder(spark, downloads)

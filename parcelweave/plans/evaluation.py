@@ -1,16 +1,16 @@
 """How good the links are, and where buildings are lost on the way to the combined table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelweave.functions.text import parcel_number
 from parcelweave.operators.blocking import count_candidates, is_candidate
-from parcelweave.operators.copies import Copies
+from parcelweave.operators.contenders import contested_links
 from parcelweave.operators.labels import PAIR, is_match
-from parcelweave.operators.matching import best_matches, link, pairs_above, rank_matches
+from parcelweave.operators.matching import best_matches, link
 from parcelweave.operators.model import DEFAULT_MODEL, LINK_THRESHOLD, LinkModel
 from parcelweave.operators.parcels import with_parcel_numbers
-from parcelweave.operators.skew import balanced_join, lookup_join
+from parcelweave.operators.skew import lookup_join
 from parcelweave.plans.inputs import Inputs
 from parcelweave.session import concurrently
 from parcelweave.sources.scratch import materialize
@@ -19,15 +19,21 @@ SWEEP_PERCENTS = range(5, 100, 5)
 CONFIDENCE_BANDS = 10
 
 
-def link_outcomes(spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL) -> DataFrame:
+def link_outcomes(
+    spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL
+) -> DataFrame:
     """Say for each building how many combined rows it gives, or at which stage it drops out."""
     inputs = Inputs(spark, data_dir)
     messy, canonical = inputs.records(model.columns)
     tax_rows = with_parcel_numbers(inputs.table("taxes")).groupBy("pin").count()
-    pins = inputs.table("addresses").select(F.col("gid").alias("canonical_id"), parcel_number().alias("pin"))
+    pins = inputs.table("addresses").select(
+        F.col("gid").alias("canonical_id"), parcel_number().alias("pin")
+    )
     best, parcels = concurrently(
         spark,
-        lambda: materialize(best_matches(messy, canonical, model).withColumnRenamed("messy_id", "gid")),
+        lambda: materialize(
+            best_matches(messy, canonical, model).withColumnRenamed("messy_id", "gid")
+        ),
         lambda: materialize(lookup_join(pins, tax_rows, ["pin"], "left")),
     )
     outcome = (
@@ -52,7 +58,9 @@ def link_outcomes(spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT
     )
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL) -> DataFrame:
+def threshold_sweep(
+    spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL
+) -> DataFrame:
     """Show how links, precision and recall change with the acceptance threshold.
 
     A building's best candidate is the same at every threshold, so the tables are linked only once.
@@ -121,38 +129,10 @@ def label_disagreements(
     )
 
 
-def ambiguous_links(spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL) -> DataFrame:
+def ambiguous_links(
+    spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL
+) -> DataFrame:
     """Find the buildings for which several addresses pass, so that the parcel may be wrong."""
     inputs = Inputs(spark, data_dir)
-    messy, canonical = inputs.records(model.columns)
-    buildings, addresses = concurrently(
-        spark, lambda: Copies(messy, model.columns), lambda: Copies(canonical, model.columns)
-    )
     pins = inputs.table("addresses").select("gid", parcel_number().alias("pin"))
-    passing, members = concurrently(
-        spark,
-        lambda: materialize(
-            pairs_above(buildings.representatives, addresses.representatives, model, LINK_THRESHOLD)
-        ).withColumnRenamed("canonical_id", "representative"),
-        lambda: materialize(addresses.members.join(pins, "gid")),
-    )
-
-    parcels = members.groupBy("representative", "pin").count()
-    counts = (
-        balanced_join(passing, parcels, ["representative"])
-        .groupBy("messy_id")
-        .agg(F.sum("count").alias("contenders"), F.count_distinct("pin").alias("pins"))
-        .where(F.col("contenders") > 1)
-    )
-    place = F.row_number().over(Window.partitionBy("representative").orderBy("gid"))
-    lowest_two = members.select("representative", F.col("gid").alias("canonical_id"), place.alias("place"))
-    contenders = lookup_join(passing, lowest_two.where(F.col("place") <= 2), ["representative"])
-    podium = rank_matches(contenders, 2).groupBy("messy_id").agg(
-        *(
-            F.max(F.when(F.col("match_rank") == rank, F.col(source))).alias(f"{title}_{name}")
-            for rank, title in ((1, "best"), (2, "second"))
-            for name, source in (("id", "canonical_id"), ("confidence", "confidence"))
-        )
-    )
-    ambiguous = counts.join(podium, "messy_id").select("messy_id", "contenders", *podium.columns[1:], "pins")
-    return buildings.unfold(materialize(ambiguous), "messy_id")
+    return contested_links(*inputs.records(model.columns), pins, model)

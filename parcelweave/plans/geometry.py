@@ -7,7 +7,7 @@ from parcelweave.functions.outlines import geojson_geometry, measures
 from parcelweave.functions.points import LNG_LAT_SRID
 from parcelweave.functions.projection import ILLINOIS_EAST
 from parcelweave.functions.text import parcel_number
-from parcelweave.functions.wkb import decode_outline, reproject_wkb
+from parcelweave.functions.wkb import decode_outline, reproject_wkb, ring_measures
 from parcelweave.operators.blocking import CANONICAL, MESSY
 from parcelweave.operators.containment import points_in_footprints, sites
 from parcelweave.operators.labels import PAIR
@@ -22,7 +22,9 @@ from parcelweave.sources.scratch import materialize
 from parcelweave.sources.store import TableStore
 
 
-def reproject_footprints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reproject_footprints(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the footprints in longitude and latitude, and list their vertices in stored order."""
     footprints = Inputs(spark, data_dir).footprints.select("gid", "geom")
     converted = {"geom": reproject_wkb("geom", ILLINOIS_EAST), "geom_srid": F.lit(LNG_LAT_SRID)}
@@ -38,12 +40,9 @@ def reproject_footprints(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def footprint_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the area, perimeter and centroid of each footprint, in state plane feet."""
-    return (
-        Inputs(spark, data_dir)
-        .footprints.select("gid", decode_outline("geom").alias("outline"))
-        .select("gid", F.inline(F.array(measures(F.col("outline")))))
-        .withColumnsRenamed({"area": "area_sqft", "perimeter": "perimeter_ft"})
-    )
+    rings = Inputs(spark, data_dir).footprints.select("gid", ring_measures("geom").alias("rings"))
+    measured = rings.withColumns(measures(F.col("rings"))).drop("rings")
+    return measured.withColumnsRenamed({"area": "area_sqft", "perimeter": "perimeter_ft"})
 
 
 def nearest_address(spark: SparkSession, data_dir: str, radius_km: float = 0.1) -> DataFrame:
@@ -59,7 +58,9 @@ def addresses_in_footprints(
     inputs = Inputs(spark, data_dir)
     points = inputs.positions(CANONICAL)
     inside, links = concurrently(
-        spark, lambda: points_in_footprints(inputs.table("buildings"), points), lambda: inputs.links(model)
+        spark,
+        lambda: points_in_footprints(inputs.table("buildings"), points),
+        lambda: inputs.links(model),
     )
     linked = links.select(*PAIR, F.lit(True).alias("linked"))
     return inside.join(linked, list(PAIR), "left").fillna(False)
@@ -69,7 +70,9 @@ def property_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group buildings and parcels into sites, where footprints and parcels span each other."""
     inputs = Inputs(spark, data_dir)
     points = with_parcel_numbers(as_link_records(inputs.addresses, CANONICAL, "pin"))
-    return sites(inputs.table("buildings"), points.where(F.col("pin") != "").select("pin", "lng", "lat"))
+    return sites(
+        inputs.table("buildings"), points.where(F.col("pin") != "").select("pin", "lng", "lat")
+    )
 
 
 def export_linked_geojson(
@@ -92,7 +95,12 @@ def export_linked_geojson(
     features = materialize(
         inputs.footprints.join(links.withColumnRenamed("messy_id", "gid"), "gid")
         .withColumn("outline", decode_outline("geom", ILLINOIS_EAST))
-        .select("gid", "address", "pin", F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"))
+        .select(
+            "gid",
+            "address",
+            "pin",
+            F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"),
+        )
     )
     TableStore(spark, output_dir).replace("geojson", features.select("feature"), file_format="text")
     return features

@@ -56,7 +56,7 @@ class Inputs:
         return Vocabulary(self.table("address_terms"))
 
     def link_records(self, side: str) -> DataFrame:
-        """``gid, address, lng, lat`` of the buildings (``MESSY``) or the addresses (``CANONICAL``)."""
+        """``gid, address, lng, lat`` of the buildings (messy) or the addresses (canonical)."""
         return as_link_records(self.buildings if side == MESSY else self.addresses, side)
 
     def positions(self, side: str) -> DataFrame:
@@ -70,7 +70,7 @@ class Inputs:
         )
 
     def records(self, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """``gid`` and ``columns`` of the ``standardized`` records, computed once for many passes."""
+        """``gid`` and ``columns`` of the ``standardized`` records, stored for many passes."""
         sides = (records.select("gid", *columns) for records in self.standardized())
         messy, canonical = concurrently(self.spark, *(partial(materialize, side) for side in sides))
         return messy, canonical

@@ -30,10 +30,16 @@ TRAINING_COLUMNS = ("address", *TEXT_AND_POSITION_EVIDENCE.columns)
 
 
 def store_training_sample(
-    messy: DataFrame, canonical: DataFrame, store: TableStore, size: int = SAMPLE_SIZE, seed: int = 0
+    messy: DataFrame,
+    canonical: DataFrame,
+    store: TableStore,
+    size: int = SAMPLE_SIZE,
+    seed: int = 0,
 ) -> DataFrame:
     """Store a sample of pairs with the text and position of both records."""
-    records = (side.select("gid", "address", *rule_columns(LIKELY_RULES)) for side in (messy, canonical))
+    records = (
+        side.select("gid", "address", *rule_columns(LIKELY_RULES)) for side in (messy, canonical)
+    )
     sample = sample_pairs(*records, LIKELY_RULES, size, seed)
     return store.replace("training_sample", sample.select(*READABLE_PAIR, "likely"))
 
@@ -52,8 +58,10 @@ def sample_training_pairs(
 
 
 def merge_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge new verdicts into the JSON labels of earlier runs, keeping one current label per pair."""
-    return update_label_store(TableStore(spark, output_dir), read_table(spark, data_dir, "pair_labels"))
+    """Merge new verdicts into the JSON labels of earlier runs, keeping one label per pair."""
+    return update_label_store(
+        TableStore(spark, output_dir), read_table(spark, data_dir, "pair_labels")
+    )
 
 
 def review_queue(
@@ -63,7 +71,7 @@ def review_queue(
     model: LinkModel = DEFAULT_MODEL,
     size: int = QUEUE_SIZE,
 ) -> DataFrame:
-    """Store the unlabelled candidate pairs that the model is least sure about, for people to judge."""
+    """Store the unlabelled candidates that the model is least sure about, for people to judge."""
     inputs = Inputs(spark, data_dir)
     records = inputs.records(["address", *model.columns])
     queue = least_sure_candidates(*records, model, inputs.table("pair_labels"), size)
@@ -90,7 +98,7 @@ def active_labelling(
     """Alternate between queueing doubtful pairs, taking in verdicts and retraining.
 
     People work from the stored ``review_queue`` and add their verdicts to ``pair_labels`` under a
-    new ``label_round``. The job takes in each one that it has not seen, and ends with a fresh queue.
+    new ``label_round``. The job takes in each that it has not seen, and ends with a fresh queue.
     """
     inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
     messy, canonical = inputs.records(TRAINING_COLUMNS)

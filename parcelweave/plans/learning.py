@@ -61,7 +61,9 @@ def learn_and_store_links(
             )
             return training.model
 
-        model, _ = concurrently(store.spark, train, lambda: store_training_sample(messy, canonical, store))
+        model, _ = concurrently(
+            store.spark, train, lambda: store_training_sample(messy, canonical, store)
+        )
         store.save_document("model", model.to_document())
     return store_links(messy, canonical, saved_model(store), store)
 
@@ -76,7 +78,9 @@ def train_and_link(
 
     If the output folder holds a model already, training is skipped.
     """
-    return learn_and_store_links(Inputs(spark, data_dir), TableStore(spark, output_dir), train_through)
+    return learn_and_store_links(
+        Inputs(spark, data_dir), TableStore(spark, output_dir), train_through
+    )
 
 
 def retrain_link_changes(
@@ -84,7 +88,7 @@ def retrain_link_changes(
 ) -> DataFrame:
     """Retrain on all labels, and list the links that would change if the new model took over.
 
-    The saved model stays in force. The new one waits as ``candidate_model`` for ``adopt_candidate``.
+    The saved model stays in force. The new one waits as ``candidate_model`` to be adopted.
     """
     inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
     messy, canonical = inputs.records(TRAINING_COLUMNS)
@@ -97,7 +101,9 @@ def retrain_link_changes(
         return links
 
     old, new = concurrently(
-        spark, lambda: store.replace("matches", link(messy, canonical, saved_model(store))), candidate_links
+        spark,
+        lambda: store.replace("matches", link(messy, canonical, saved_model(store))),
+        candidate_links,
     )
     return store.replace("link_changes", link_changes(old, new))
 
@@ -159,7 +165,7 @@ def learn_blocking_rules(
     max_uncovered: int = MAX_UNCOVERED,
     max_pair_share: float = MAX_PAIR_SHARE,
 ) -> DataFrame:
-    """Pick cheap rules until nearly all labelled matches are covered, and store those that are not."""
+    """Pick cheap rules until nearly all labelled matches are covered, and store those left over."""
     inputs, store, rules = Inputs(spark, data_dir), TableStore(spark, output_dir), possible_rules()
     records = inputs.records(["address", *rule_columns(rules)])
     matches = inputs.judged(*records).where(is_match())
@@ -173,7 +179,9 @@ def learn_blocking_rules(
     return store.replace_all(reports)["rule_picks"]
 
 
-def link_tax_locations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def link_tax_locations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Link the assessor's free-text locations to addresses, with a model learned on text alone."""
     inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
     buildings, canonical = inputs.records(TEXT_EVIDENCE.columns)
@@ -181,13 +189,17 @@ def link_tax_locations(spark: SparkSession, data_dir: str, output_dir: str | Non
     model = train_model(buildings, canonical, judged, TEXT_EVIDENCE).model
     store.save_document("location_model", model.to_document())
 
-    texts = materialize_if_large(inputs.table("taxes").select("property_location").dropna().distinct())
+    texts = materialize_if_large(
+        inputs.table("taxes").select("property_location").dropna().distinct()
+    )
     messy = comparable(text_records(texts, "property_location"), MESSY, inputs.vocabulary, model)
     links = link(messy, canonical, model).withColumnRenamed("messy_id", "property_location")
     return texts.join(store.replace("location_matches", links), "property_location", "left")
 
 
-def tag_address_words(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tag_address_words(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn from the buildings which word is which address part, and tag the words of the edits."""
     inputs, parts = Inputs(spark, data_dir), BUILDING_ADDRESS_PARTS
     tagger = WordTagger.train(spread(inputs.table("buildings").select(*parts)), parts)

@@ -18,7 +18,7 @@ from parcelweave.sources.store import TableStore
 
 
 def saved_model(store: TableStore, model: LinkModel | None = None) -> LinkModel:
-    """The model as read back from ``store``. One that is given, or else the default, is saved first."""
+    """The model in force in ``store``: the one given, else the one saved, else the default."""
     stored = store.load_document("model") if store.exists("model") else None
     wanted = model.to_document() if model else stored or DEFAULT_MODEL.to_document()
     if wanted != stored:
@@ -77,7 +77,9 @@ def link_with_saved_model(
     """
     inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
     model = saved_model(store, model)
-    records = comparable_sides(inputs.layer(messy), inputs.layer(canonical), inputs.vocabulary, model)
+    records = comparable_sides(
+        inputs.layer(messy), inputs.layer(canonical), inputs.vocabulary, model
+    )
     matches = store_links(*records, model, store, threshold)
     store.replace("matches_csv", matches, file_format="csv")
     return matches
@@ -89,7 +91,7 @@ def write_back_links(
     output_dir: str | None = None,
     model: LinkModel | None = None,
 ) -> DataFrame:
-    """Store the prepared buildings, then update them with their linked address and its confidence."""
+    """Store the prepared buildings, then update them with their linked address and confidence."""
     inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
     buildings, model = inputs.buildings, saved_model(store, model)
     _, links = concurrently(
@@ -109,21 +111,27 @@ def link_with_block_cap(
     model: LinkModel = DEFAULT_MODEL,
     max_addresses: int = 50,
 ) -> DataFrame:
-    """Link at a fixed cost per building, by ignoring keys that over ``max_addresses`` addresses hold.
+    """Link at a fixed cost per building, ignoring keys held by over ``max_addresses`` addresses.
 
-    The keys left out are stored as ``dropped_keys``, and ``lost_key`` marks the links they may affect.
+    Those keys are stored as ``dropped_keys``, and ``lost_key`` marks the links they may affect.
     """
     store = TableStore(spark, output_dir)
     messy, canonical = Inputs(spark, data_dir).records(model.columns)
     oversized = block_sizes(messy, canonical, model.rules).where(F.col("addresses") > max_addresses)
-    dropped = store.replace("dropped_keys", oversized).select("block_key", F.lit(True).alias("lost_key"))
+    dropped = store.replace("dropped_keys", oversized).select(
+        "block_key", F.lit(True).alias("lost_key")
+    )
 
     flagged = lookup_join(block_map(canonical, model.rules), dropped, ["block_key"], "left")
     kept = materialize_if_large(flagged.where(F.col("lost_key").isNull()))
     seekers = block_map(messy, model.rules)
     joined = balanced_join(block_entries(seekers, MESSY), block_entries(kept, CANONICAL), ["block"])
-    scored = model.classifier.score(joined.where(F.col("messy_block_key") == F.col("canonical_block_key")))
-    links = rank_matches(scored.select(*LINK_COLUMNS).where(F.col("confidence") > LINK_THRESHOLD), 1)
+    scored = model.classifier.score(
+        joined.where(F.col("messy_block_key") == F.col("canonical_block_key"))
+    )
+    links = rank_matches(
+        scored.select(*LINK_COLUMNS).where(F.col("confidence") > LINK_THRESHOLD), 1
+    )
     losers = lookup_join(seekers, dropped, ["block_key"]).selectExpr("gid AS messy_id", "lost_key")
     marked = links.join(losers.distinct(), "messy_id", "left").select(*LINK_COLUMNS, "lost_key")
     return store.replace("matches", marked.fillna(False))
@@ -135,11 +143,15 @@ def geocode_mailing_addresses(
     """Find the canonical address and position of each different mailing address on the tax roll."""
     inputs = Inputs(spark, data_dir)
     mailed = inputs.table("taxes").where(F.col("mailing_address").isNotNull())
-    texts = materialize_if_large(mailed.groupBy("mailing_address").agg(F.count("*").alias("tax_rows")))
+    texts = materialize_if_large(
+        mailed.groupBy("mailing_address").agg(F.count("*").alias("tax_rows"))
+    )
     messy, canonical = comparable_sides(
         text_records(texts, "mailing_address"), inputs.addresses, inputs.vocabulary, model
     )
-    links = materialize(link(messy, canonical, model).withColumnRenamed("messy_id", "mailing_address"))
+    links = materialize(
+        link(messy, canonical, model).withColumnRenamed("messy_id", "mailing_address")
+    )
     positions = inputs.positions(CANONICAL).withColumnRenamed("gid", "canonical_id")
     located = lookup_join(links, positions, ["canonical_id"])
     return texts.join(located, "mailing_address", "left")
@@ -150,7 +162,9 @@ def duplicate_address_clusters(
 ) -> DataFrame:
     """Link the canonical list to itself, to group the points that describe the same address."""
     inputs = Inputs(spark, data_dir)
-    return duplicate_clusters(comparable(inputs.addresses, CANONICAL, inputs.vocabulary, model), model)
+    return duplicate_clusters(
+        comparable(inputs.addresses, CANONICAL, inputs.vocabulary, model), model
+    )
 
 
 def fill_missing_positions(
@@ -177,7 +191,7 @@ def fill_missing_positions(
 def buildings_per_address(
     spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL
 ) -> DataFrame:
-    """Count the buildings linked to each address, with their centroid: empty lots and crowded ones."""
+    """Count and locate the buildings linked to each address, to show empty and crowded lots."""
     inputs = Inputs(spark, data_dir)
     messy, canonical = inputs.records(sorted({"lng", "lat", *model.columns}))
     counts = (

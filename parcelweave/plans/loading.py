@@ -1,4 +1,4 @@
-"""Load delivered files into typed tables, keeping aside with its reason whatever cannot be loaded."""
+"""Load delivered files into typed tables, and set aside with reasons what cannot be loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,7 +98,9 @@ def load_tax_file(
     return store.replace("taxes", parsed.good.drop("path", "record_no"))
 
 
-def load_footprint_layer(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+def load_footprint_layer(
+    spark: SparkSession, path: str, output_dir: str | None = None
+) -> DataFrame:
     """Load a folder of unzipped footprint shapefiles of any size, numbered in file order."""
     store = TableStore(spark, output_dir)
     layers = read_shapefiles(spark, path, POLYGON, ILLINOIS_EAST.srid)
@@ -143,5 +145,7 @@ def layer_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def tax_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List each violation of the tax schema, and store the bad records whole for correction."""
     delivery = read_tax_delivery(read_table(spark, data_dir, "source_archives"))
-    rejected = TableStore(spark, output_dir).replace("taxes_rejected_records", delivery.rejected_records)
+    rejected = TableStore(spark, output_dir).replace(
+        "taxes_rejected_records", delivery.rejected_records
+    )
     return rejected.select("archive_id", "record_no", F.inline("violations"))

@@ -10,7 +10,7 @@ from parcelweave.operators.blocking import CANONICAL, MESSY, block_map
 from parcelweave.operators.model import DEFAULT_MODEL, LinkModel
 from parcelweave.operators.parcels import with_parcel_numbers
 from parcelweave.operators.similarity import similar_names
-from parcelweave.operators.skew import key_sizes, spread
+from parcelweave.operators.skew import key_sizes
 from parcelweave.operators.validation import fail_on_any, overlong_rows, width_report
 from parcelweave.plans.inputs import Inputs
 from parcelweave.schemas import BUILDING_ADDRESS_WIDTH, CANONICAL_ADDRESS_WIDTH, TAX_FIELDS
@@ -28,7 +28,9 @@ _SLOTS = {"string": "text", "int": "whole", "bigint": "whole", "double": "real"}
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null, blank, zero and different values of every source column."""
     profiles = (
-        _profile(read_table(spark, data_dir, name).drop("geom")).select(F.lit(name).alias("table_name"), "*")
+        _profile(read_table(spark, data_dir, name).drop("geom")).select(
+            F.lit(name).alias("table_name"), "*"
+        )
         for name in ("addresses", "buildings", "taxes")
     )
     return reduce(DataFrame.union, profiles)
@@ -41,9 +43,12 @@ def _profile(rows: DataFrame) -> DataFrame:
     cells = [
         part
         for place, (name, sql_type) in enumerate(rows.dtypes)
-        for part in (F.lit(place), *(_widened(name, slot) if slot == _SLOTS[sql_type] else nothing for slot in slots))
+        for part in (
+            F.lit(place),
+            *(_widened(name, slot) if slot == _SLOTS[sql_type] else nothing for slot in slots),
+        )
     ]
-    values = spread(rows).select(F.stack(F.lit(len(rows.columns)), *cells).alias("place", *slots))
+    values = rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias("place", *slots))
     is_null = F.col("text").isNull() & F.col("whole").isNull() & F.col("real").isNull()
 
     def rows_where(condition: Column) -> Column:
@@ -74,11 +79,14 @@ def check_widths(
 ) -> DataFrame:
     """Hold the tax roll's text and both address texts to their declared widths.
 
-    Offending rows are stored uncut as ``<table>_overlong``. With ``strict``, any of them is an error.
+    Offending rows are stored uncut as ``<table>_overlong``. With ``strict``, they fail the job.
     """
     inputs = Inputs(spark, data_dir)
     declared = {
-        "taxes": (inputs.table("taxes"), {field.name: field.width for field in TAX_FIELDS if field.width}),
+        "taxes": (
+            inputs.table("taxes"),
+            {field.name: field.width for field in TAX_FIELDS if field.width},
+        ),
         "buildings": (inputs.buildings, {"address": BUILDING_ADDRESS_WIDTH}),
         "addresses": (inputs.addresses, {"address": CANONICAL_ADDRESS_WIDTH}),
     }
@@ -87,14 +95,17 @@ def check_widths(
         if strict:
             fail_on_any(offenders, f"text exceeds its declared width, see {name}")
     reports = (
-        width_report(*table).select(F.lit(name).alias("table_name"), "*") for name, table in declared.items()
+        width_report(*table).select(F.lit(name).alias("table_name"), "*")
+        for name, table in declared.items()
     )
     return reduce(DataFrame.union, reports)
 
 
 def pin_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the pins of addresses and taxes, to see what their join loses and what it multiplies."""
-    sides = (with_parcel_numbers(read_table(spark, data_dir, name)) for name in ("addresses", "taxes"))
+    """Compare the pins of addresses and taxes, to see what their join loses and multiplies."""
+    sides = (
+        with_parcel_numbers(read_table(spark, data_dir, name)) for name in ("addresses", "taxes")
+    )
     addresses, taxes = F.col("address_rows"), F.col("tax_rows")
     status = (
         F.when(taxes == 0, "address_only")
@@ -119,7 +130,9 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def estimate(text: Column) -> Column:
         # Sketches skip empty strings, so they are given hashes.
-        sketch = F.theta_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), _LOG2_DISTINCT_SAMPLE)
+        sketch = F.theta_sketch_agg(
+            F.when(text.isNotNull(), F.xxhash64(text)), _LOG2_DISTINCT_SAMPLE
+        )
         return F.theta_sketch_estimate(sketch)
 
     return (
@@ -154,10 +167,15 @@ def frequent_join_keys(
 ) -> DataFrame:
     """Find the pins and block keys that make up at least ``1 / one_in`` of their source's keys."""
     inputs = Inputs(spark, data_dir)
-    sources = {name: with_parcel_numbers(inputs.table(name)).select("pin") for name in ("taxes", "addresses")}
+    sources = {
+        name: with_parcel_numbers(inputs.table(name)).select("pin")
+        for name in ("taxes", "addresses")
+    }
     for side, records in zip((MESSY, CANONICAL), inputs.standardized()):
         sources[side] = block_map(records, model.rules).select("block_key")
-    keys = reduce(DataFrame.union, (rows.select(F.lit(name), "*") for name, rows in sources.items()))
+    keys = reduce(
+        DataFrame.union, (rows.select(F.lit(name), "*") for name, rows in sources.items())
+    )
     counts = materialize(
         keys.toDF("key_source", "join_key")
         .groupBy("key_source", "join_key")
@@ -173,5 +191,9 @@ def similar_street_names(spark: SparkSession, data_dir: str, min_jaccard: float
     streets = (side.select("street") for side in Inputs(spark, data_dir).standardized())
     known = materialize(key_sizes(*streets, ["street"])).dropna()
     is_canonical = F.col("right_rows") > 0
-    misspelled, canonical = (known.where(side).select("street") for side in (~is_canonical, is_canonical))
-    return similar_names(misspelled, canonical, min_jaccard).toDF("messy_street", "canonical_street", "jaccard")
+    misspelled, canonical = (
+        known.where(side).select("street") for side in (~is_canonical, is_canonical)
+    )
+    return similar_names(misspelled, canonical, min_jaccard).toDF(
+        "messy_street", "canonical_street", "jaccard"
+    )

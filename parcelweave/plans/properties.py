@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelweave.functions.points import lng_lat
 from parcelweave.functions.text import parcel_number
 from parcelweave.operators.matching import apply_links, link
-from parcelweave.operators.model import LinkModel
+from parcelweave.operators.model import DEFAULT_MODEL, LinkModel
 from parcelweave.operators.parcels import (
     addressed_buildings,
     flatten_properties,
@@ -41,7 +41,7 @@ def property_table_learned(
     output_dir: str | None = None,
     train_through: int = TRAIN_THROUGH,
 ) -> DataFrame:
-    """The combined table on a first run: train unless a model is saved, link, and name each link."""
+    """The combined table on a first run: train unless a model is saved, and name each link."""
     inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
     links = learn_and_store_links(inputs, store, train_through)
     return _store_properties(inputs, links, store, with_link=True)
@@ -56,11 +56,22 @@ def _store_properties(
     return flatten_properties(store.replace("properties", properties))
 
 
+def addressed_footprints(
+    spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL
+) -> DataFrame:
+    """Give each linked footprint its canonical address and pin, whether or not it is assessed."""
+    inputs = Inputs(spark, data_dir)
+    linked = apply_links(inputs.buildings, inputs.links(model))
+    return flatten_properties(addressed_buildings(linked, inputs.addresses))
+
+
 def address_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the tax records to each address, keeping addresses with no building or no assessment."""
+    """Attach the tax records to each address, keeping those with no building or assessment."""
     inputs = Inputs(spark, data_dir)
     addresses = inputs.addresses.select("gid", "address", *lng_lat(), parcel_number().alias("pin"))
     copied = ("assessment_year", "pass", "property_class", "current_market_value")
-    taxes = with_parcel_numbers(inputs.table("taxes")).select("pin", F.lit(True).alias("assessed"), *copied)
+    taxes = with_parcel_numbers(inputs.table("taxes")).select(
+        "pin", F.lit(True).alias("assessed"), *copied
+    )
     joined = balanced_join(addresses, taxes, ["pin"], "left")
     return joined.select(*addresses.columns, "assessed", *copied).fillna(False)

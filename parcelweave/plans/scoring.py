@@ -7,7 +7,7 @@ from parcelweave.functions.alignment import gap_cost, per_character
 from parcelweave.operators.blocking import pair_candidates, rule_columns
 from parcelweave.operators.features import ADDRESS_FIELDS, COMPONENT_EVIDENCE
 from parcelweave.operators.labels import PAIR
-from parcelweave.operators.matching import best_matches
+from parcelweave.operators.matching import best_matches, pairs_above
 from parcelweave.operators.model import DEFAULT_MODEL, LINK_THRESHOLD, LinkModel
 from parcelweave.plans.inputs import Inputs
 
@@ -15,7 +15,7 @@ from parcelweave.plans.inputs import Inputs
 def address_gap_distance(
     spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL
 ) -> DataFrame:
-    """Compare the whole address texts of each candidate pair, in a way that forgives abbreviations."""
+    """Compare the whole address texts of each candidate pair, forgiving abbreviations."""
     records = Inputs(spark, data_dir).records(["address", *rule_columns(model.rules)])
     upper_cased = (side.withColumn("address", F.upper("address")) for side in records)
     texts = F.col("messy_address"), F.col("canonical_address")
@@ -26,12 +26,16 @@ def address_gap_distance(
     )
 
 
-def pair_features(spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL) -> DataFrame:
-    """Give each candidate pair its component distances, missing flags and products with distance."""
+def pair_features(
+    spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL
+) -> DataFrame:
+    """Give each candidate pair its component distances, missing flags and interactions."""
     columns = sorted({*COMPONENT_EVIDENCE.columns, *rule_columns(model.rules)})
     pairs = pair_candidates(*Inputs(spark, data_dir).records(columns), model.rules)
     of_components = (
-        f"{field}_{feature}" for field in ADDRESS_FIELDS for feature in ("distance", "missing", "by_km")
+        f"{field}_{feature}"
+        for field in ADDRESS_FIELDS
+        for feature in ("distance", "missing", "by_km")
     )
     return COMPONENT_EVIDENCE.add_to(pairs).select(
         *PAIR, *of_components, F.col("km_distance").alias("km"), "km_missing"
@@ -50,6 +54,16 @@ def score_pairs(spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_M
     )
 
 
+def confident_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    model: LinkModel = DEFAULT_MODEL,
+    threshold: float = LINK_THRESHOLD,
+) -> DataFrame:
+    """List every pair strictly above the threshold, before each building is held to its best."""
+    return pairs_above(*Inputs(spark, data_dir).records(model.columns), model, threshold)
+
+
 def top_matches(
     spark: SparkSession,
     data_dir: str,

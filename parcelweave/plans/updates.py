@@ -16,7 +16,9 @@ from parcelweave.sources.store import TableStore
 from parcelweave.sources.tables import read_table
 
 
-def merge_building_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_building_edits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge upserts and deletes into the stored ``edited_buildings``; the latest edit of each wins.
 
     Edits may be applied again, or in several batches in any order, with the same outcome.
@@ -56,7 +58,9 @@ def relink_edited_buildings(
         messy = comparable(inputs.buildings, MESSY, vocabulary, model)
         return store.replace("matches", link(messy, canonical, model))
 
-    old, new = concurrently(spark, stored_links, lambda: materialize(link(edited, canonical, model)))
+    old, new = concurrently(
+        spark, stored_links, lambda: materialize(link(edited, canonical, model))
+    )
     touched = edits.select("gid").toDF("messy_id")
     store.upsert("matches", touched, new)
     store.upsert("relinked_edits", edits.select("gid"), edits.select("gid", *EDIT_ORDER))

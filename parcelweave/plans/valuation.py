@@ -35,11 +35,19 @@ def _assessed_parcels(inputs: Inputs, linked_buildings: DataFrame) -> DataFrame:
     return parcels.join(current_assessments(inputs.table("taxes")), "pin")
 
 
-def parcel_summary(spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL) -> DataFrame:
+def parcel_summary(
+    spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL
+) -> DataFrame:
     """Give each parcel of the combined table one row, with its buildings and its current value."""
     inputs = Inputs(spark, data_dir)
     return _assessed_parcels(inputs, _linked_buildings(inputs, model)).select(
-        "pin", "buildings", "addresses", "oldest_year", "max_stories", "tax_rows", "current_market_value"
+        "pin",
+        "buildings",
+        "addresses",
+        "oldest_year",
+        "max_stories",
+        "tax_rows",
+        "current_market_value",
     )
 
 
@@ -53,15 +61,19 @@ def building_age_conflicts(
     inputs = Inputs(spark, data_dir)
     return (
         _assessed_parcels(inputs, _linked_buildings(inputs, model))
-        .withColumn("assessor_year", F.col("assessment_year").cast("bigint") - F.col("building_age"))
+        .withColumn(
+            "assessor_year", F.col("assessment_year").cast("bigint") - F.col("building_age")
+        )
         .withColumn("years_apart", F.col("assessor_year") - F.col("oldest_year"))
         .where(F.abs("years_apart") > tolerance)
         .select("pin", "oldest_year", "assessor_year", "years_apart")
     )
 
 
-def building_stock(spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL) -> DataFrame:
-    """Count and value the buildings by decade and condition, sharing each parcel's value out evenly."""
+def building_stock(
+    spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL
+) -> DataFrame:
+    """Count and value the buildings by decade and condition, sharing out each parcel's value."""
     inputs = Inputs(spark, data_dir)
     buildings = _linked_buildings(inputs, model)
     shares = _assessed_parcels(inputs, buildings).select(
@@ -94,7 +106,7 @@ def building_stock(spark: SparkSession, data_dir: str, model: LinkModel = DEFAUL
 def neighborhood_values(
     spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL
 ) -> DataFrame:
-    """Roll up parcel values, their yearly change and link coverage by neighborhood, township and all."""
+    """Roll up parcel values, their change and link coverage by neighborhood, township and all."""
     inputs = Inputs(spark, data_dir)
     buildings, assessed = concurrently(
         spark,
@@ -104,26 +116,40 @@ def neighborhood_values(
     value, prior = F.col("current_market_value"), F.col("prior_market_value")
     comparable = value.isNotNull() & prior.isNotNull()
     totals = (
-        _in_each_area(assessed.join(linked_parcels(buildings, inputs.table("addresses")), "pin", "left"))
+        _in_each_area(
+            assessed.join(linked_parcels(buildings, inputs.table("addresses")), "pin", "left")
+        )
         .groupBy("area")
         .agg(
             F.count("*").alias("parcels"),
             F.count("buildings").alias("linked_parcels"),
             F.sum(value).alias("total_value"),
-            F.try_divide(F.sum(F.when(comparable, value)), F.sum(F.when(comparable, prior))).alias("value_ratio"),
+            F.try_divide(
+                F.sum(F.when(comparable, value)), F.sum(F.when(comparable, prior))
+            ).alias("value_ratio"),
         )
     )
-    medians = exact_median(_in_each_area(assessed), ["area"], "current_market_value", "median_value")
+    medians = exact_median(
+        _in_each_area(assessed), ["area"], "current_market_value", "median_value"
+    )
     return totals.join(medians, "area", "left").select(
         "area.*", "parcels", "linked_parcels", "total_value", "median_value", "value_ratio"
     )
 
 
 def _in_each_area(parcels: DataFrame) -> DataFrame:
-    """Each parcel three times: with its neighborhood, its township and the whole as its ``area``."""
-    township, neighborhood, none = F.col("township"), F.col("neighborhood"), F.lit(None).cast("string")
-    levels = (("neighborhood", township, neighborhood), ("township", township, none), ("all", none, none))
-    areas = (F.struct(*(F.lit(part).alias(name) for part, name in zip(level, _AREA))) for level in levels)
+    """Each parcel three times: with its neighborhood, its township and the whole as ``area``."""
+    township, neighborhood, none = (
+        F.col("township"), F.col("neighborhood"), F.lit(None).cast("string")
+    )
+    levels = (
+        ("neighborhood", township, neighborhood),
+        ("township", township, none),
+        ("all", none, none),
+    )
+    areas = (
+        F.struct(*(F.lit(part).alias(name) for part, name in zip(level, _AREA))) for level in levels
+    )
     return parcels.withColumn("area", F.explode(F.array(*areas)))
 
 
@@ -131,7 +157,9 @@ def value_grid(spark: SparkSession, data_dir: str, cells_per_degree: int = 500)
     """Map parcel counts and market values on a grid, placing each parcel at its first address."""
     inputs = Inputs(spark, data_dir)
     points = with_parcel_numbers(as_link_records(inputs.addresses, CANONICAL, "pin"))
-    cell_y, cell_x = (F.floor(cells_per_degree * F.col(axis)).cast("int") for axis in ("lat", "lng"))
+    cell_y, cell_x = (
+        F.floor(cells_per_degree * F.col(axis)).cast("int") for axis in ("lat", "lng")
+    )
     return (
         points.where(F.col("lng").isNotNull())
         .groupBy("pin")

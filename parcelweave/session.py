@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember ids for good, which soon outgrows the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -26,7 +30,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session that suits the jobs. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("parcelweave").config(map=SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName("parcelweave").config(
+        map=SETTINGS | dict(settings or {})
+    )
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -1,6 +1,6 @@
 """Downloaded ZIP archives: which of them count, whether they are sound, and what they hold.
 
-A table of archives has ``archive_id``, ``dataset``, ``file_name`` and ``fetched_at``, and either the
+A table of archives has ``archive_id``, ``dataset``, ``file_name``, ``fetched_at``, and either the
 file itself in ``zip_bytes`` or its ``path``. Inflating a member cannot be shared between tasks, so
 a task does no more than stream it out as raw records; all parsing happens later, in parallel.
 """
@@ -103,9 +103,13 @@ def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mark_superseded(archives: DataFrame) -> DataFrame:
-    """Add ``superseded``: true if the same file was fetched again later. The bytes stay in place."""
-    newest = archives.groupBy("dataset", "file_name").agg(F.max(F.struct(*EDITION_ORDER)).alias("e"))
-    older = archives.select("archive_id").join(newest.select("e.archive_id"), "archive_id", "left_anti")
+    """Add ``superseded``: true if the same file was fetched again later. No bytes are moved."""
+    newest = archives.groupBy("dataset", "file_name").agg(
+        F.max(F.struct(*EDITION_ORDER)).alias("e")
+    )
+    older = archives.select("archive_id").join(
+        newest.select("e.archive_id"), "archive_id", "left_anti"
+    )
     marks = materialize_if_large(older).withColumn("superseded", F.lit(True))
     return archives.join(marks, "archive_id", "left")
 
@@ -125,7 +129,7 @@ def read_usable(
 ) -> Unpacked:
     """Run ``reader`` on every usable archive, passing the needed members by their extensions.
 
-    The reader yields batches of the columns in ``schema``. If it raises ``Unusable``, the audit says
+    The reader yields batches of the columns in ``schema``. If it raises ``Unusable`` the audit says
     so, and the caller must leave out the rows that it gave before.
     """
 
@@ -168,7 +172,9 @@ def stage_members(archives: DataFrame, folder: str, pattern: str = "*") -> Unpac
                 "staged_path": [path],
             }
 
-    schema = "member_no int, member_name string, member_bytes bigint, sha256 string, staged_path string"
+    schema = (
+        "member_no int, member_name string, member_bytes bigint, sha256 string, staged_path string"
+    )
     return _unpack(archives, stage, schema)
 
 
@@ -203,13 +209,17 @@ def _scan(
                         yield arrow_batch(layout, numbered, archive_id=archive["archive_id"])
                 except Unusable as fault:
                     status, problem = fault.status, fault.problem
-            yield arrow_batch(layout, {}, **audit, status=status, problem=problem, row_count=row_count)
+            yield arrow_batch(
+                layout, {}, **audit, status=status, problem=problem, row_count=row_count
+            )
 
     return spread(archives, "archive_id").mapInArrow(scan, schema)
 
 
 def _open(archive: dict) -> BinaryIO:
-    return io.BytesIO(archive["zip_bytes"]) if "zip_bytes" in archive else open_in_task(archive["path"])
+    return io.BytesIO(archive["zip_bytes"]) if "zip_bytes" in archive else open_in_task(
+        archive["path"]
+    )
 
 
 def _verified(file: BinaryIO) -> ZipFile:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from parcelweave.functions.text import LATIN1, decode_text, to_latin1
 from parcelweave.operators.numbering import with_total_before
-from parcelweave.operators.skew import task_count
+from parcelweave.operators.skew import TASK_BYTES, task_count
 from parcelweave.operators.validation import typed_columns, violations
 from parcelweave.schemas import Field
 from parcelweave.sources import files
@@ -28,7 +28,7 @@ from parcelweave.sources.scratch import checkpoint, materialize
 from parcelweave.sources.tables import arrow_batch, arrow_schema, small_table
 
 MIN_RANGE_BYTES = 1 << 20
-MAX_RANGE_BYTES = 64 << 20
+MAX_RANGE_BYTES = 32 << 20
 MAX_RECORD_BYTES = 1 << 30
 _CHUNK_BYTES = 1 << 20
 _QUOTE, _LINE_FEED = b'"\n'
@@ -40,7 +40,7 @@ _QUOTED_RUN, _UNQUOTED = r'"([^"]*+)"(?=("?))', "$1$2"
 
 @dataclass(frozen=True)
 class Parsed:
-    """``good`` has the typed fields; ``rejected`` has each bad ``record`` and its ``violations``."""
+    """``good`` has the typed fields, ``rejected`` each bad ``record`` and its ``violations``."""
 
     good: DataFrame
     rejected: DataFrame
@@ -76,8 +76,11 @@ def split_fields(record: Column) -> Column:
     """The unquoted fields of a record, or null if it leaves a quote open."""
 
     def unquote(field: Column) -> Column:
-        quoted = F.when(field.contains('"'), F.regexp_replace(field, _QUOTED_RUN, _UNQUOTED))
-        return quoted.when(field != "", field)
+        return (
+            F.when(field == "", None)
+            .when(field.contains('""'), F.regexp_replace(field, _QUOTED_RUN, _UNQUOTED))
+            .otherwise(F.replace(field, F.lit('"')))
+        )
 
     quotes = F.octet_length(record) - F.octet_length(F.replace(record, F.lit('"')))
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
@@ -94,7 +97,12 @@ def parse_records(records: DataFrame, fields: Sequence[Field], encoding: str = L
         .withColumn("record", F.left(text, F.length(text) - line_end))
         .withColumn("_values", split_fields(text))
         .withColumn("violations", violations(values, fields))
-        .select(*carried, *typed_columns(values, fields), F.when(is_bad, text).alias("record"), "violations")
+        .select(
+            *carried,
+            *typed_columns(values, fields),
+            F.when(is_bad, text).alias("record"),
+            "violations",
+        )
     )
     return Parsed(
         good=parsed.where(text.isNull()).drop("record", "violations"),
@@ -108,11 +116,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     Whether a line feed ends a record depends on the number of quotes before it. A first pass counts
     those per byte range, after which every range can be read on its own.
     """
-    tasks = task_count(spark)
-    even_share = F.ceil(F.col("length") / tasks)
+    even_share = F.ceil(F.col("length") / task_count(spark))
     size = F.least(F.greatest(even_share, F.lit(MIN_RANGE_BYTES)), F.lit(MAX_RANGE_BYTES))
-    starts = F.sequence(F.lit(0), F.col("length") - 1, size)
-    ranges = files.list_files(spark, path).select("path", F.explode(starts).alias("start"), size.alias("size"))
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, size))
+    listing = files.list_files(spark, path)
+    ranges = listing.select("path", starts.alias("start"), size.alias("size"))
+    tasks = task_count(spark, (listing.agg(F.sum("length")).first()[0] or 0) / TASK_BYTES)
 
     tally_schema = "path string, start bigint, quotes bigint, even_feeds bigint, odd_feeds bigint"
     record_schema = "path string, record_no bigint, record binary"
@@ -121,7 +130,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in rows_of(batches):
             with open_in_task(part["path"]) as file:
-                feeds, quotes_at_feed, quotes = _line_feeds(file.read_at(part["size"], part["start"]))
+                feeds, quotes_at_feed, quotes = _line_feeds(
+                    file.read_at(part["size"], part["start"])
+                )
             odd = int((quotes_at_feed % 2).sum())
             counts = {"quotes": quotes, "even_feeds": len(feeds) - odd, "odd_feeds": odd}
             yield arrow_batch(tally_layout, {}, **part, **counts)
@@ -134,7 +145,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def before(name: str) -> Column:
         return F.sum(name).over(Window.partitionBy("path").orderBy("start")) - F.col(name)
 
-    unquoted = F.when(F.col("quotes_before") % 2 == 0, F.col("even_feeds")).otherwise(F.col("odd_feeds"))
+    unquoted = (
+        F.when(F.col("quotes_before") % 2 == 0, F.col("even_feeds")).otherwise(F.col("odd_feeds"))
+    )
     return (
         ranges.repartition(tasks)
         .mapInArrow(tally, tally_schema)

@@ -82,7 +82,9 @@ def _read_layers(
     numbered = lookup_join(unpacked.rows, starts, ["archive_id"])
     gid = (F.col("rows_before") + F.col("row_no")).alias("gid")
     rows = with_attributes(numbered, attributes, encoding)
-    return Delivery(rows.select(gid, "archive_id", "record_no", *attributes, "shape"), unpacked.unusable)
+    return Delivery(
+        rows.select(gid, "archive_id", "record_no", *attributes, "shape"), unpacked.unusable
+    )
 
 
 def read_layer_fields(archives: DataFrame) -> DataFrame:
@@ -94,5 +96,7 @@ def read_layer_fields(archives: DataFrame) -> DataFrame:
         except Unusable:
             yield {"fields": [[]]}
 
-    unpacked = read_usable(of_dataset(archives, "buildings", "addresses"), read, f"fields {FIELDS_TYPE}")
+    unpacked = read_usable(
+        of_dataset(archives, "buildings", "addresses"), read, f"fields {FIELDS_TYPE}"
+    )
     return unpacked.rows.join(unpacked.audit.select("archive_id", "dataset"), "archive_id")

@@ -43,6 +43,7 @@ _DBF_TYPES = {"C": "string", "N": "double", "F": "double", "D": "date", "L": "bo
 
 RECORDS_PER_RANGE = 8192
 MAX_ATTRIBUTES = 2046
+_RECORDS_PER_TASK = 500_000
 FIELDS_TYPE = "array<struct<field_name: string, field_type: string, width: int, start: int>>"
 
 
@@ -125,7 +126,9 @@ class Layer:
         return columns
 
     def _shapes(self, first: int, count: int, live: np.ndarray) -> pa.Array:
-        index = _read_at(self._shx, HEADER_BYTES + first * RECORD_HEADER_BYTES, count * RECORD_HEADER_BYTES)
+        index = _read_at(
+            self._shx, HEADER_BYTES + first * RECORD_HEADER_BYTES, count * RECORD_HEADER_BYTES
+        )
         offsets, sizes = 2 * np.frombuffer(index, ">u4").astype(np.int64).reshape(count, 2).T
         spans = sizes + RECORD_HEADER_BYTES
         inside = (offsets >= HEADER_BYTES) & (sizes >= 4) & (offsets + spans <= self._shp_bytes)
@@ -238,7 +241,9 @@ def shape_to_point(shape: Column | str, srid: int) -> Column:
 
     @F.arrow_udf("array<double>")
     def point_coordinates(shapes: pa.Array) -> pa.Array:
-        points = [None if _is_null(s) else struct.unpack_from("<2d", s, 4) for s in shapes.to_pylist()]
+        points = [
+            None if _is_null(s) else struct.unpack_from("<2d", s, 4) for s in shapes.to_pylist()
+        ]
         return pa.array(points, pa.list_(pa.float64()))
 
     coordinates = point_coordinates(shape)
@@ -258,13 +263,16 @@ def read_shapefiles(
 ) -> Shapefiles:
     """Read all layers below ``folder`` in ranges of records, with the schema of their headers.
 
-    ``row_id`` counts the records from 1, on across layers in the order of their names. Polygons come
-    as ``geom`` and ``geom_srid``, points as ``point``. A first pass checks and counts each range.
+    ``row_id`` counts the records from 1, on across layers in the order of their names. Polygons
+    come as ``geom`` and ``geom_srid``, points as ``point``. A first pass checks and counts.
     """
-    tasks = task_count(spark)
-    layers = checkpoint(_read_headers(_list_layers(spark, folder).repartition(tasks), shape_type))
+    listed = _list_layers(spark, folder).repartition(task_count(spark))
+    layers = checkpoint(_read_headers(listed, shape_type))
+    tasks = task_count(spark, (layers.agg(F.sum("records")).first()[0] or 0) / _RECORDS_PER_TASK)
     attributes = _common_attributes(layers)
-    firsts = F.sequence(F.lit(0), F.greatest(F.col("records") - 1, F.lit(0)), F.lit(RECORDS_PER_RANGE))
+    firsts = F.sequence(
+        F.lit(0), F.greatest(F.col("records") - 1, F.lit(0)), F.lit(RECORDS_PER_RANGE)
+    )
     ranges = layers.select("layer", *LAYER_FILES, "problem", F.explode(firsts).alias("first"))
     counted = checkpoint(
         _count_records(ranges.repartition(tasks), shape_type).withColumn(
@@ -314,7 +322,9 @@ def _list_layers(spark: SparkSession, folder: str) -> DataFrame:
 def _open_layer(paths: Mapping[str, str], shape_type: int) -> Iterator[Layer]:
     with ExitStack() as opened:
         _require(all(paths[kind] for kind in LAYER_FILES), "one of its three files is missing")
-        yield Layer(shape_type, *(opened.enter_context(open_in_task(paths[k])) for k in LAYER_FILES))
+        yield Layer(
+            shape_type, *(opened.enter_context(open_in_task(paths[k])) for k in LAYER_FILES)
+        )
 
 
 def _read_headers(layers: DataFrame, shape_type: int) -> DataFrame:

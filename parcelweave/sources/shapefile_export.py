@@ -17,7 +17,7 @@ from parcelweave.functions.points import is_finite
 from parcelweave.functions.text import LATIN1, to_latin1
 from parcelweave.functions.wkb import VERTEX_BYTES, parse_polygons, vertices_of
 from parcelweave.operators.numbering import with_total_before
-from parcelweave.operators.skew import task_count
+from parcelweave.operators.skew import TASK_BYTES, input_bytes, task_count
 from parcelweave.sources import files
 from parcelweave.sources.files import rows_of
 from parcelweave.sources.scratch import materialize
@@ -97,7 +97,7 @@ def write_shapefiles(
     # An empty piece in front makes sure that even a table without rows gets its headers.
     empty = small_table(spark, [([], b"", 0, 0)], _PIECE_SCHEMA).withColumn("piece", F.lit(-1))
     pieces = materialize(
-        rows.repartitionByRange(task_count(spark), order_by)
+        rows.repartitionByRange(task_count(spark, input_bytes(rows) / TASK_BYTES), order_by)
         .sortWithinPartitions(order_by)
         .select("geom", record.alias("attributes"))
         .mapInArrow(pack, _PIECE_SCHEMA)
@@ -114,7 +114,9 @@ def write_shapefiles(
 def _choose_fields(rows: DataFrame) -> list[_Field]:
     """Fields for the columns, with text as wide as its longest value."""
     texts = [name for name, sql_type in rows.dtypes if sql_type == "string"]
-    longest = rows.agg(*(F.max(F.length(name)).alias(name) for name in texts)).first() if texts else {}
+    longest = (
+        rows.agg(*(F.max(F.length(name)).alias(name) for name in texts)).first() if texts else {}
+    )
     fields = []
     for name, sql_type in rows.dtypes:
         if len(name) > MAX_NAME_LENGTH or sql_type not in ("string", *_FIELD_FORMATS):
@@ -153,7 +155,9 @@ def _polygon_shape(geom: bytes | None) -> bytes:
     coordinates = b"".join(rings)
     numbers = struct.unpack(f"<{2 * vertices}d", coordinates) or (0.0, 0.0)
     box = _box(numbers[0::2], numbers[1::2])
-    return struct.pack(f"<i4d2i{len(rings)}i", POLYGON, *box, len(rings), vertices, *starts) + coordinates
+    return struct.pack(
+        f"<i4d2i{len(rings)}i", POLYGON, *box, len(rings), vertices, *starts
+    ) + coordinates
 
 
 def _box(xs: Sequence[float], ys: Sequence[float]) -> tuple[float, ...]:
@@ -208,7 +212,10 @@ def _place_pieces(pieces: DataFrame, fields: Sequence[_Field], max_file_bytes: i
             "piece",
             "layer_no",
             (F.row_number().over(in_order) == 1).alias("leads"),
-            *((F.sum(name).over(in_order) - F.col(name)).alias(f"{name}_before") for name in amounts),
+            *(
+                (F.sum(name).over(in_order) - F.col(name)).alias(f"{name}_before")
+                for name in amounts
+            ),
             *(F.sum(name).over(layer).alias(name) for name in amounts),
             *(F.min(name).over(layer).alias(name) for name in _BOUNDS[:2]),
             *(F.max(name).over(layer).alias(name) for name in _BOUNDS[2:]),
@@ -217,7 +224,7 @@ def _place_pieces(pieces: DataFrame, fields: Sequence[_Field], max_file_bytes: i
 
 
 def _fragments(piece: dict, fields: Sequence[_Field]) -> Iterator[tuple[str, int, bytes]]:
-    """What a piece adds to each file of its layer, and where. Shapes are measured in 16-bit words."""
+    """What a piece adds to each file of its layer, and where. The format counts in 16-bit words."""
     header_bytes, record_bytes = _dbf_sizes(fields)
     before = piece["records_before"]
     start = offset = HEADER_BYTES + piece["shape_bytes_before"]

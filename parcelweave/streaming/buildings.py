@@ -35,7 +35,9 @@ def _linker(inputs: Inputs, model: LinkModel) -> Callable[[DataFrame], DataFrame
 
     def linked(buildings: DataFrame) -> DataFrame:
         prepared = prepare_building_layer(buildings)
-        return apply_links(prepared, link(comparable(prepared, MESSY, vocabulary, model), canonical, model))
+        return apply_links(
+            prepared, link(comparable(prepared, MESSY, vocabulary, model), canonical, model)
+        )
 
     return linked
 
@@ -52,7 +54,9 @@ def stream_link_buildings(
     linked = _linker(Inputs(spark, data_dir), saved_model(store, model))
 
     def write(buildings: DataFrame, notes: Notes) -> None:
-        store.append(table, linked(buildings).select("gid", "address_gid", "match_confidence"), notes)
+        store.append(
+            table, linked(buildings).select("gid", "address_gid", "match_confidence"), notes
+        )
 
     run_into(store, table, stream_table(spark, data_dir, "buildings").drop("geom"), write, every)
     return store.read(table)
@@ -66,13 +70,17 @@ def stream_building_edits(
     every: str | None = None,
 ) -> DataFrame:
     """Keep ``linked_buildings`` current from edits that come late, twice or out of order."""
-    inputs, store, table = Inputs(spark, data_dir), TableStore(spark, output_dir), "linked_buildings"
+    inputs, store, table = (
+        Inputs(spark, data_dir), TableStore(spark, output_dir), "linked_buildings"
+    )
     linked = _linker(inputs, saved_model(store, model))
     if not store.exists(table):
         store.replace(table, linked(unedited(inputs.table("buildings"))))
 
     def write(edits: DataFrame, notes: Notes) -> None:
-        changes = materialize(newer_than(winning_edits(edits), store.read(table), "gid", EDIT_ORDER))
+        changes = materialize(
+            newer_than(winning_edits(edits), store.read(table), "gid", EDIT_ORDER)
+        )
         store.upsert(table, changes.select("gid"), linked(changes), notes)
 
     run_into(store, table, stream_table(spark, data_dir, "building_edits"), write, every)

@@ -29,24 +29,30 @@ def stream_tax_deliveries(
 ) -> DataFrame:
     """Keep ``taxes`` current as archives land, each newer edition of a file replacing the last.
 
-    ``tax_editions`` records which archive counts for each file. An older one that comes late changes
+    ``tax_editions`` records which archive counts for each file. An older one coming late changes
     nothing, and a newer one that is unusable leaves its file without rows.
     """
     store, ledger = TableStore(spark, output_dir), "tax_editions"
 
     def write(archives: DataFrame, notes: Notes) -> None:
-        editions = latest_per_key(archives.select("file_name", *EDITION_ORDER), "file_name", EDITION_ORDER)
+        editions = latest_per_key(
+            archives.select("file_name", *EDITION_ORDER), "file_name", EDITION_ORDER
+        )
         counting = store.read(ledger) if store.exists(ledger) else editions.limit(0)
         newer = materialize(newer_than(editions, counting, "file_name", EDITION_ORDER))
         # The new ids are among those replaced, so that repeating a stopped batch doubles nothing.
-        replaced = counting.join(newer, "file_name", "left_semi").unionByName(newer).select("archive_id")
+        replaced = (
+            counting.join(newer, "file_name", "left_semi").unionByName(newer).select("archive_id")
+        )
         delivery = read_tax_delivery(archives.join(newer, "archive_id", "left_semi"))
         changes = {
             "taxes": delivery.rows,
             "taxes_rejected_records": delivery.rejected_records,
             "taxes_unusable_archives": delivery.unusable_archives,
         }
-        concurrently(spark, *(partial(store.upsert, name, replaced, rows) for name, rows in changes.items()))
+        concurrently(
+            spark, *(partial(store.upsert, name, replaced, rows) for name, rows in changes.items())
+        )
         store.upsert(ledger, newer.select("file_name"), newer, notes)
 
     archives = of_dataset(stream_table(spark, data_dir, "source_archives"), "taxes")

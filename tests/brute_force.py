@@ -67,7 +67,11 @@ def scored_candidates(messy: Iterable[dict], canonical: Iterable[dict]) -> dict[
     for record in messy:
         found = {other["gid"]: other for key in block_keys(record) for other in blocks[key]}
         pairs = [
-            {"messy_id": record["gid"], "canonical_id": gid, "confidence": confidence(record, other)}
+            {
+                "messy_id": record["gid"],
+                "canonical_id": gid,
+                "confidence": confidence(record, other),
+            }
             for gid, other in sorted(found.items())
         ]
         ranked[record["gid"]] = sorted(pairs, key=lambda pair: -pair["confidence"])
@@ -113,7 +117,9 @@ def members(content: bytes) -> list[tuple[str, bytes]] | None:
     """The files of a ZIP, or None if it is damaged in any way."""
     try:
         bundle = zipfile.ZipFile(io.BytesIO(content))
-        return [(m.filename.split("/")[-1], bundle.read(m)) for m in bundle.infolist() if not m.is_dir()]
+        return [
+            (m.filename.split("/")[-1], bundle.read(m)) for m in bundle.infolist() if not m.is_dir()
+        ]
     except Exception:
         return None
 
@@ -195,7 +201,9 @@ def dbf_fields(table: bytes) -> list[tuple[str, str, int, int]]:
     ]
 
 
-def layer_records(files: dict[str, bytes], columns: dict[str, str], encoding: str) -> Iterator[dict]:
+def layer_records(
+    files: dict[str, bytes], columns: dict[str, str], encoding: str
+) -> Iterator[dict]:
     """Walk a sound layer from front to back, without its index."""
     table, shapes = io.BytesIO(files["dbf"]), io.BytesIO(files["shp"][100:])
     count, header_bytes = struct.unpack_from("<IH", files["dbf"], 4)

@@ -83,7 +83,9 @@ def verdict(messy_id: int, canonical_id: int, label: str, label_round: int = 1)
 def edit(edit_id: int, kind: str, hour: float, record: dict, delay_hours: float = 0) -> dict:
     edited_at = NEW_YEAR + timedelta(hours=hour)
     published_at = edited_at + timedelta(hours=delay_hours)
-    return dict(record, edit_id=edit_id, edit_kind=kind, edited_at=edited_at, published_at=published_at)
+    return dict(
+        record, edit_id=edit_id, edit_kind=kind, edited_at=edited_at, published_at=published_at
+    )
 
 
 def zipped(members: Iterable[tuple[str, bytes]], method: int = zipfile.ZIP_DEFLATED) -> bytes:

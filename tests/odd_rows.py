@@ -59,14 +59,30 @@ TAXES = [
     {},
     {},
     {"pin": "", "township": "", "current_market_value": 0, "prior_market_value": 0},
-    {"pin": "odd 1 ", "tax_code": "7    ", "assessment_year": 2013, "current_market_value": INT_MAX},
-    {"pin": "odd 1", "tax_code": "7", "assessment_year": 2012, "pass": 3, "current_market_value": 5},
+    {
+        "pin": "odd 1 ",
+        "tax_code": "7    ",
+        "assessment_year": 2013,
+        "current_market_value": INT_MAX,
+    },
+    {
+        "pin": "odd 1",
+        "tax_code": "7",
+        "assessment_year": 2012,
+        "pass": 3,
+        "current_market_value": 5,
+    },
     {"pin": "odd 2", "mailing_address": "12  n. state\nst", "property_location": ""},
     {"pin": "odd 3", "mailing_address": "12 N STATE ST", "current_market_value": -INT_MAX - 1},
     {"pin": "odd 4", "mailing_address": "CHICAGO IL", "township": "Ñ" * 13 + "   "},
     {"pin": "odd 4", "mailing_address": " ", "township": "🏠" * 14, "neighborhood": "010"},
     {"pin": "odd 7", "assessment_year": -INT_MAX, "building_age": INT_MAX},
-    {"pin": "odd hole", "assessment_year": INT_MAX, "building_age": -9, "current_market_value": INT_MAX},
+    {
+        "pin": "odd hole",
+        "assessment_year": INT_MAX,
+        "building_age": -9,
+        "current_market_value": INT_MAX,
+    },
 ]
 
 VERDICTS = [

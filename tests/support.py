@@ -38,7 +38,9 @@ def add_file(folder: str | Path, name: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(as_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
-def write_tables(folder: Path, base: str | Path | None = None, /, **tables: Iterable[Mapping]) -> str:
+def write_tables(
+    folder: Path, base: str | Path | None = None, /, **tables: Iterable[Mapping]
+) -> str:
     """A data folder with the given rows, on top of those of ``base`` if there is one."""
     for name in INPUT_TABLES:
         add_file(folder, name, [*(read_rows(base, name) if base else ()), *tables.get(name, ())])

@@ -24,11 +24,17 @@ def combined_from_archives(data_dir: str, folder: Path) -> list[dict]:
         ("addresses", ADDRESS_ATTRIBUTES, "utf-8"),
     ):
         layers = (members for _, members in brute_force.usable(archives, dataset))
-        records = (row for layer in layers for row in brute_force.layer_records(layer, columns, encoding))
-        tables[dataset] = [row | {"gid": gid, "geom": row["shape"]} for gid, row in enumerate(records, 1)]
+        records = (
+            row for layer in layers for row in brute_force.layer_records(layer, columns, encoding)
+        )
+        tables[dataset] = [
+            row | {"gid": gid, "geom": row["shape"]} for gid, row in enumerate(records, 1)
+        ]
     rolls = (members["csv"] for _, members in brute_force.usable(archives, "taxes"))
     taxes = [row for roll in rolls for row in brute_force.tax_file(roll)[0]]
-    return expected(connect(replace_tables(folder, data_dir, taxes=taxes, **tables)), "property_table")
+    return expected(
+        connect(replace_tables(folder, data_dir, taxes=taxes, **tables)), "property_table"
+    )
 
 
 @pytest.fixture
@@ -45,10 +51,14 @@ def downloads(tiny_dir, tmp_path) -> Path:
 
 
 def test_the_build_combines_all_usable_archives(spark, data_dir, tmp_path):
-    assert_same_rows(build_from_archives(spark, data_dir), combined_from_archives(data_dir, tmp_path))
+    assert_same_rows(
+        build_from_archives(spark, data_dir), combined_from_archives(data_dir, tmp_path)
+    )
 
 
-def test_only_what_is_missing_or_out_of_date_is_built(spark, tiny_dir, downloads, output_dir, monkeypatch):
+def test_only_what_is_missing_or_out_of_date_is_built(
+    spark, tiny_dir, downloads, output_dir, monkeypatch
+):
     store = TableStore(spark, output_dir)
 
     def run(**settings) -> list[str]:
@@ -78,15 +88,21 @@ def test_only_what_is_missing_or_out_of_date_is_built(spark, tiny_dir, downloads
     assert files_of("addresses", "buildings", "matches") == linked
     assert store.read("properties").count() == rows
 
-    wary = LinkModel(DEFAULT_MODEL.rules, dataclasses.replace(DEFAULT_MODEL.classifier, intercept=2.0))
+    wary = LinkModel(
+        DEFAULT_MODEL.rules, dataclasses.replace(DEFAULT_MODEL.classifier, intercept=2.0)
+    )
     assert run(model=wary) == ["properties"]
     assert 0 < store.read("properties").count() < rows
 
 
 def test_the_command_line_builds_from_a_download_folder(spark, tiny_dir, downloads, tmp_path):
     (tmp_path / "model.json").write_text(json.dumps(DEFAULT_MODEL.to_document()))
-    options = {"downloads": downloads, "model": tmp_path / "model.json", "result": tmp_path / "result"}
-    main(["build_from_archives", tiny_dir, *(f"--{name}={value}" for name, value in options.items())])
+    options = (
+        {"downloads": downloads, "model": tmp_path / "model.json", "result": tmp_path / "result"}
+    )
+    main(
+        ["build_from_archives", tiny_dir, *(f"--{name}={value}" for name, value in options.items())]
+    )
     wanted = combined_from_archives(tiny_dir, tmp_path / "tables")
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), wanted)
 
@@ -94,4 +110,6 @@ def test_the_command_line_builds_from_a_download_folder(spark, tiny_dir, downloa
 def test_job_parameters_become_typed_options():
     assert {"property_table", "stream_label_store", "load_tax_file"} < jobs().keys()
     options = make_parser().parse_args(["top_matches", "data", "--n", "5"])
-    assert vars(options) == dict(job="top_matches", data_dir="data", n=5, threshold=0.8, result=None)
+    assert vars(options) == dict(
+        job="top_matches", data_dir="data", n=5, threshold=0.8, result=None
+    )

@@ -84,8 +84,12 @@ def test_hot_blocks_are_tiled_without_changing_links(frames, ranked, no_broadcas
 
 @pytest.mark.parametrize("shared", ["text", "position"])
 def test_a_block_of_all_records_is_not_compared_all_against_all(spark, shared):
-    varied = {"text": "'7', 'STATE', -87D + id / 500, 41D", "position": "'' || id, 'S' || id, -87D, 41D"}
-    records = spark.sql(f"SELECT id, {varied[shared]} FROM range(4000)").toDF(*made_up_town(0, 1)[0])
+    varied = (
+        {"text": "'7', 'STATE', -87D + id / 500, 41D", "position": "'' || id, 'S' || id, -87D, 41D"}
+    )
+    records = (
+        spark.sql(f"SELECT id, {varied[shared]} FROM range(4000)").toDF(*made_up_town(0, 1)[0])
+    )
     whole = matching.plan_block_join(records, records, DEFAULT_MODEL)
     split = matching.plan_block_join(records, records, DEFAULT_MODEL, 0.8, whole.crowded_rules)
     assert len(whole.crowded_rules) == 1
@@ -101,17 +105,23 @@ def test_candidates_are_counted_without_forming_pairs(frames, towns, ranked):
 @pytest.mark.parametrize("threshold", [0.8, 0.993])
 def test_duplicate_clusters_are_exact(frames, towns, always_crowded, threshold):
     town = towns[1]
-    scored = (pair for pairs in brute_force.scored_candidates(town, town).values() for pair in pairs)
+    scored = (
+        pair for pairs in brute_force.scored_candidates(town, town).values() for pair in pairs
+    )
     edges = ((p["messy_id"], p["canonical_id"]) for p in scored if p["confidence"] > threshold)
     clusters = brute_force.groups((record["gid"] for record in town), edges)
     wanted = [(gid, min(cluster), len(cluster)) for gid, cluster in clusters.items()]
-    assert sorted(duplicate_clusters(frames[1], DEFAULT_MODEL, threshold).collect()) == sorted(wanted)
+    assert sorted(
+        duplicate_clusters(frames[1], DEFAULT_MODEL, threshold).collect()
+    ) == sorted(wanted)
 
 
 def test_the_nearest_point_is_found_in_dense_clusters(frames, towns, monkeypatch):
     monkeypatch.setattr(nearest, "MAX_POINTS_PER_CELL", 40)
     messy, canonical = ([record for record in town if record["lng"]] for town in towns)
-    closest = {m["gid"]: min((brute_force.haversine(m, c), c["gid"]) for c in canonical) for m in messy}
+    closest = {
+        m["gid"]: min((brute_force.haversine(m, c), c["gid"]) for c in canonical) for m in messy
+    }
     wanted = [
         {"messy_id": gid, "canonical_id": other, "km": km}
         for gid, (km, other) in closest.items()

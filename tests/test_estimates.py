@@ -22,8 +22,9 @@ def test_rule_pairs_are_estimated_within_the_sketch_error(spark, data_dir, duck)
 
 def test_small_distinct_counts_are_exact(spark, data_dir, duck):
     exact = duck.sql(
-        """SELECT township, count(*), count(DISTINCT rtrim(pin, ' ')), count(DISTINCT mailing_address),
-        count(DISTINCT property_location) FROM taxes GROUP BY ALL"""
+        """SELECT township, count(*), count(DISTINCT rtrim(pin, ' ')),
+        count(DISTINCT mailing_address), count(DISTINCT property_location)
+        FROM taxes GROUP BY ALL"""
     ).fetchall()
     assert set(profiling.approx_distinct_counts(spark, data_dir).collect()) == set(exact)
 
@@ -31,7 +32,9 @@ def test_small_distinct_counts_are_exact(spark, data_dir, duck):
 def test_large_distinct_counts_are_close_and_ignore_repeats(spark, tmp_path):
     rows = [{"pin": str(n), "mailing_address": str(n % 40_000)} for n in range(90_000)]
     once = profiling.approx_distinct_counts(spark, write_tables(tmp_path, taxes=rows)).first()
-    again = profiling.approx_distinct_counts(spark, write_tables(tmp_path, taxes=rows[::-3])).first()
+    again = (
+        profiling.approx_distinct_counts(spark, write_tables(tmp_path, taxes=rows[::-3])).first()
+    )
     assert math.isclose(once.pins, 90_000, rel_tol=0.05)
     assert math.isclose(once.mailing_addresses, 40_000, rel_tol=0.05)
     assert (again.tax_rows, *again[2:]) == (120_000, once.pins, once.mailing_addresses, 0)

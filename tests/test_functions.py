@@ -63,7 +63,9 @@ def test_projection_hits_known_points_and_comes_back(spark):
     corners = [(0.0, 0.0), (2e6, 2e6), (0.0, 2e6)]
     plane = small_table(spark, [*KNOWN_POINTS, *corners], "east double, north double")
     converted = with_lng_lat(plane, F.col("east"), F.col("north"), ILLINOIS_EAST)
-    rows = np.array(with_plane_point(converted, F.col("lng"), F.col("lat"), ILLINOIS_EAST).collect())
+    rows = np.array(
+        with_plane_point(converted, F.col("lng"), F.col("lat"), ILLINOIS_EAST).collect()
+    )
     assert rows[:4, 2:4] == pytest.approx(np.array(list(KNOWN_POINTS.values())), abs=1e-8)
     assert rows[:, 4:] == pytest.approx(rows[:, :2], abs=1e-5)
     assert ILLINOIS_EAST.vertices_to_lng_lat(rows[:, :2]) == pytest.approx(rows[:, 2:4], abs=1e-12)
@@ -79,21 +81,31 @@ def test_a_filter_on_a_converted_position_does_not_copy_the_projection(spark):
 def test_haversine_distances(spark):
     distance = points.haversine_km(*map(F.col, "abcd"))
     rows = [(0, 0, 1, 0), (-87.63, 41.88, -87.62, 41.88), (-87.63, 41.88, 0, 0), (0, 8, 180, -8)]
-    found = evaluate(spark, distance, "a double, b double, c double, d double", *rows, (0, None, 1, 1))
-    assert found == pytest.approx([111.194927, 0.827896, 9811.357028, 6371 * math.pi, None], abs=1e-6)
+    found = evaluate(
+        spark, distance, "a double, b double, c double, d double", *rows, (0, None, 1, 1)
+    )
+    assert found == pytest.approx(
+        [111.194927, 0.827896, 9811.357028, 6371 * math.pi, None], abs=1e-6
+    )
 
 
 def test_search_cells_reach_every_position_in_the_radius(spark):
     chance, rows = random.Random(2), []
     while len(rows) < 4000:
-        lat = chance.choice([0.0, 41.9, 80.0, 89.99, 89.999, -89.9995]) + chance.uniform(-5e-4, 5e-4)
+        lat = (
+            chance.choice([0.0, 41.9, 80.0, 89.99, 89.999, -89.9995]) + chance.uniform(-5e-4, 5e-4)
+        )
         lng = chance.choice([179.9995, -179.9995, 0.0, chance.uniform(-180, 180)])
         span = min(180, 1e-3 / math.cos(math.radians(lat)))
-        other = math.remainder(lng + chance.uniform(-span, span), 360), lat + chance.uniform(-1e-3, 1e-3)
+        other = math.remainder(
+            lng + chance.uniform(-span, span), 360
+        ), lat + chance.uniform(-1e-3, 1e-3)
         rows += [(lng, lat, *other)] if abs(other[1]) <= 90 else []
     a, b, c, d = map(F.col, "abcd")
     cell_km = 0.1 * points.MIN_CELL_RADII
-    reached = F.array_contains(points.cells_within(a, b, 0.1, cell_km), points.home_cell(c, d, cell_km))
+    reached = F.array_contains(
+        points.cells_within(a, b, 0.1, cell_km), points.home_cell(c, d, cell_km)
+    )
     if_near = F.when(points.haversine_km(a, b, c, d) <= 0.1, reached)
     found = evaluate(spark, if_near, "a double, b double, c double, d double", *rows)
     assert found.count(True) > 1500
@@ -101,7 +113,14 @@ def test_search_cells_reach_every_position_in_the_radius(spark):
 
 
 def test_points_are_read_from_text(spark):
-    texts = ["POINT(-87.6 41.9)", " point ( 1.0E-5  -.5 ) ", "POINT(1)", "POINT(1 2 3)", "POINT EMPTY", None]
+    texts = [
+        "POINT(-87.6 41.9)",
+        " point ( 1.0E-5  -.5 ) ",
+        "POINT(1)",
+        "POINT(1 2 3)",
+        "POINT EMPTY",
+        None,
+    ]
     found = evaluate(spark, points.point_from_text(F.col("a"), 4326), "a string", *zip(texts))
     assert found == [(-87.6, 41.9, 4326), (1e-5, -0.5, 4326), None, None, None, None]
 
@@ -109,7 +128,9 @@ def test_points_are_read_from_text(spark):
 def test_points_survive_being_spelled_out(spark):
     finite = [(0.1 + 0.2, -1e-300), (5e-324, 1.7976931348623157e308)]
     again = points.point_from_text(points.point_to_text(F.col("x"), F.col("y")), 1)
-    found = evaluate(spark, again, "x double, y double", *finite, (math.nan, 1), (1, math.inf), (None, 1))
+    found = evaluate(
+        spark, again, "x double, y double", *finite, (math.nan, 1), (1, math.inf), (None, 1)
+    )
     assert found == [*((*point, 1) for point in finite), None, None, None]
 
 

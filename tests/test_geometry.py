@@ -33,7 +33,9 @@ def converted(buildings):
 
 
 def is_whole(outline) -> bool:
-    return outline is not None and not any(np.isnan(ring).any() for rings in outline for ring in rings)
+    return outline is not None and not any(
+        np.isnan(ring).any() for rings in outline for ring in rings
+    )
 
 
 @pytest.fixture(scope="module")
@@ -45,18 +47,27 @@ def inside(duck, converted):
     pairs = set()
     for gid, outline in converted.items():
         for rings in outline:
-            boxed = (positions >= np.min(rings[0], axis=0)) & (positions <= np.max(rings[0], axis=0))
+            boxed = (positions >= np.min(rings[0], axis=0)) & (
+                positions <= np.max(rings[0], axis=0)
+            )
             for index in np.flatnonzero(boxed.all(axis=1)):
-                outer, *holes = (brute_force.winds_around(ring, *positions[index]) for ring in rings)
+                outer, *holes = (
+                    brute_force.winds_around(ring, *positions[index]) for ring in rings
+                )
                 if outer and not any(holes):
                     pairs.add((gid, points[index]["gid"]))
     return pairs
 
 
-def test_reprojection_keeps_every_vertex_in_place(spark, data_dir, buildings, converted, output_dir):
+def test_reprojection_keeps_every_vertex_in_place(
+    spark, data_dir, buildings, converted, output_dir
+):
     wanted = [
         dict(gid=gid, polygon_no=polygon_no, ring_no=ring_no, vertex_no=vertex_no)
-        | {axis: None if math.isnan(value) else value for axis, value in zip(("lng", "lat"), vertex)}
+        | {
+            axis: None if math.isnan(value) else value
+            for axis, value in zip(("lng", "lat"), vertex)
+        }
         for gid, outline in converted.items()
         for polygon_no, polygon in enumerate(outline, 1)
         for ring_no, ring in enumerate(polygon, 1)
@@ -64,7 +75,11 @@ def test_reprojection_keeps_every_vertex_in_place(spark, data_dir, buildings, co
     ]
     assert_same_rows(geometry.reproject_footprints(spark, data_dir, output_dir), wanted)
     layer = [
-        {"gid": gid, "geom": wkb(*converted[gid]) if is_whole(converted.get(gid)) else None, "geom_srid": 4326}
+        {
+            "gid": gid,
+            "geom": wkb(*converted[gid]) if is_whole(converted.get(gid)) else None,
+            "geom_srid": 4326,
+        }
         for gid in buildings
     ]
     assert_same_rows(TableStore(spark, output_dir).read("footprints_lng_lat"), layer)
@@ -84,12 +99,15 @@ def test_measures_equal_exact_arithmetic(spark, data_dir, buildings):
             area += sign * signed
             moment_x += sign * along_x
             moment_y += sign * along_y
-        perimeter = math.fsum(math.dist(*edge) for _, ring in rings for edge in brute_force.edges_of(ring))
+        perimeter = math.fsum(
+            math.dist(*edge) for _, ring in rings for edge in brute_force.edges_of(ring)
+        )
         centroid = (float(moment_x / area), float(moment_y / area)) if area else (None, None)
         return len(outline), len(rings) - len(outline), float(area), perimeter, *centroid
 
     wanted = [
-        {"gid": gid} | dict(zip(names, measure(polygons_of(row["geom"])))) for gid, row in buildings.items()
+        {"gid": gid} | dict(zip(names, measure(polygons_of(row["geom"]))))
+        for gid, row in buildings.items()
     ]
     assert_same_rows(geometry.footprint_measures(spark, data_dir), wanted)
 
@@ -102,7 +120,9 @@ def test_addresses_in_footprints(spark, data_dir, duck, inside):
 
 def test_sites_follow_chains_of_footprints_and_parcels(spark, data_dir, buildings, inside):
     pins = {row["gid"]: (row["pin"] or "").rstrip(" ") for row in read_rows(data_dir, "addresses")}
-    sites = brute_force.groups(buildings, ((gid, pins[point]) for gid, point in inside if pins[point]))
+    sites = brute_force.groups(
+        buildings, ((gid, pins[point]) for gid, point in inside if pins[point])
+    )
     wanted = []
     for gid in buildings:
         members = [node for node in sites[gid] if isinstance(node, int)]
@@ -121,7 +141,11 @@ def test_geojson_export(spark, data_dir, duck, buildings, converted, output_dir)
     for row in exported:
         gid, feature = row["gid"], json.loads(row.pop("feature"))
         pin = linked[gid]["pin"]
-        assert row == {"gid": gid, "address": linked[gid]["address"], "pin": pin and pin.rstrip(" ")}
+        assert row == {
+            "gid": gid,
+            "address": linked[gid]["address"],
+            "pin": pin and pin.rstrip(" "),
+        }
         described = {name: buildings[gid][name] for name in ("year_built", "stories")}
         assert (feature["type"], feature["properties"]) == ("Feature", row | described)
         if not is_whole(converted.get(gid)):

@@ -31,6 +31,7 @@ JOBS = [
     blocks.candidate_pairs,
     blocks.candidate_lists,
     scoring.score_pairs,
+    scoring.confident_pairs,
     scoring.top_matches,
     linking.write_back_links,
     linking.link_with_block_cap,
@@ -45,6 +46,7 @@ JOBS = [
     evaluation.label_disagreements,
     evaluation.ambiguous_links,
     properties.property_table,
+    properties.addressed_footprints,
     properties.address_assessments,
     valuation.latest_assessments,
     valuation.parcel_summary,

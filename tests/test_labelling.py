@@ -65,8 +65,12 @@ def test_either_kind_of_pair_fills_up_for_the_other(spark, street, size, likely,
 def test_a_long_queue_reaches_down_to_the_clearest_pairs(spark, tiny_dir):
     queue = labelling.review_queue(spark, tiny_dir, size=10**6)
     connection = connect(tiny_dir)
-    labelled = {(row["messy_id"], row["canonical_id"]) for row in read_rows(tiny_dir, "pair_labels")}
-    pairs = {(row["messy_id"], row["canonical_id"]) for row in expected(connection, "candidate_pairs")}
+    labelled = {
+        (row["messy_id"], row["canonical_id"]) for row in read_rows(tiny_dir, "pair_labels")
+    }
+    pairs = {
+        (row["messy_id"], row["canonical_id"]) for row in expected(connection, "candidate_pairs")
+    }
     assert sorted(row[:2] for row in queue.collect()) == sorted(pairs - labelled)
 
 
@@ -90,4 +94,6 @@ def test_active_labelling_goes_on_where_people_stopped(spark, data_dir, tmp_path
     assert resumed.verdicts == len(third) + 50
     assert resumed.judged_pairs > progress[-1].judged_pairs
     assert resumed.accuracy_before > 0.9
-    assert not {row[:2] for row in queued} & {row[:2] for row in store.read("review_queue").collect()}
+    assert not {row[:2] for row in queued} & {
+        row[:2] for row in store.read("review_queue").collect()
+    }

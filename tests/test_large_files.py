@@ -28,7 +28,9 @@ def test_records_are_found_wherever_a_range_starts(
     lines = [
         tax_line(
             pin=str(number),
-            mailing_address='"' + "".join(chance.choices(['""', ",", "\n", "\r\n", "é"], k=20)) + '"',
+            mailing_address='"' + "".join(
+                chance.choices(['""', ",", "\n", "\r\n", "é"], k=20)
+            ) + '"',
             fireplaces=chance.choice(["1", "1", "x", "1,2"]),
         )
         + chance.choice(["\n", "\r\n"])
@@ -76,7 +78,16 @@ def test_odd_values_survive_export_as_a_shapefile(spark, tmp_path):
         (1, "x" * 254, None, 0, None, False, wkb(HOLED, [square(99)]), 97634),
         (2, None, 0.1 + 0.2, None, None, None, None, 97634),
         (3, None, None, None, None, None, wkb(), 97634),
-        (4, "PEÑA ?", -2.2250738585072014e-308, -(2**63), date(2015, 2, 28), True, wkb(HOLED), 97634),
+        (
+            4,
+            "PEÑA ?",
+            -2.2250738585072014e-308,
+            -(2**63),
+            date(2015, 2, 28),
+            True,
+            wkb(HOLED),
+            97634,
+        ),
     ]
     shp = (tmp_path / "out/footprints-000001.shp").read_bytes()
     assert 2 * struct.unpack_from(">i", shp, 24)[0] == len(shp)
@@ -103,7 +114,9 @@ def test_a_new_layer_starts_at_the_size_limit(spark, tmp_path, monkeypatch, at_o
         )
     ]
     assert walked == [(row[0], row[-1]) for row in rows]
-    assert sorted(load_footprint_layer(spark, str(tmp_path / "out")).drop("geom_srid").collect()) == rows
+    assert sorted(
+        load_footprint_layer(spark, str(tmp_path / "out")).drop("geom_srid").collect()
+    ) == rows
 
 
 def test_a_table_without_rows_gives_files_without_records(spark, tmp_path):
@@ -116,7 +129,9 @@ def test_a_table_without_rows_gives_files_without_records(spark, tmp_path):
 
 def test_layers_are_numbered_across_ranges_and_around_malformed_ones(spark, tmp_path):
     count = 2 * RECORDS_PER_RANGE + 1
-    table = dbf([("N", "N", 6, 0)], [(b"*" if n % 5 == 1 else b" ", b"%d" % n) for n in range(count)])
+    table = dbf(
+        [("N", "N", 6, 0)], [(b"*" if n % 5 == 1 else b" ", b"%d" % n) for n in range(count)]
+    )
     large = layer(1, [point_shape(n, 1) for n in range(count)], table)
     layers = {
         "a": large,

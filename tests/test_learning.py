@@ -85,7 +85,9 @@ def test_the_combined_table_reuses_a_saved_model(spark, data_dir, duck, trained,
     store, links = trained
     unlabelled = replace_tables(tmp_path, data_dir, pair_labels=[])
     combined = property_table_learned(spark, unlabelled, store.root)
-    tax_rows = Counter(row["gid"] for row in expected(duck, "address_assessments") if row["assessed"])
+    tax_rows = Counter(
+        row["gid"] for row in expected(duck, "address_assessments") if row["assessed"]
+    )
     wanted = Counter({tuple(link.values()): tax_rows[link["canonical_id"]] for link in links})
     assert Counter(row[:3] for row in combined.collect()) == wanted
     assert combined.columns[3:] == list(expected(duck, "property_table")[0])
@@ -110,14 +112,18 @@ def test_the_classifier_beats_the_default_model_on_held_out_pairs(spark, data_di
 def test_cross_validation_chooses_the_least_loss(spark, data_dir, judged):
     scores = learning.cross_validate_classifier(spark, data_dir).collect()
     folds = Counter(row["label_round"] % 3 for row in judged)
-    assert sorted(row[:3] for row in scores) == [(e, f, folds[f]) for e in range(-5, 1) for f in range(3)]
+    assert sorted(row[:3] for row in scores) == [
+        (e, f, folds[f]) for e in range(-5, 1) for f in range(3)
+    ]
     losses = Counter()
     for row in scores:
         losses[row.penalty_exponent] += row.pairs * row.log_loss / len(judged)
     chosen = [row for row in scores if row.chosen]
     assert [row.penalty_exponent for row in chosen] == [min(losses, key=losses.get)] * 3
     assert 0 < min(losses.values()) < losses[0] < math.log(2)
-    assert sum(row.pairs * row.accuracy for row in chosen) / len(judged) >= accuracy(judged, "confidence")
+    assert sum(
+        row.pairs * row.accuracy for row in chosen
+    ) / len(judged) >= accuracy(judged, "confidence")
 
 
 def test_rules_are_picked_greedily_by_matches_per_pair(spark, data_dir, duck, judged, output_dir):
@@ -158,7 +164,11 @@ def test_the_tagger_labels_unseen_words_whatever_their_case(spark, data_dir, out
     true = {}
     for edit in read_rows(data_dir, "building_edits"):
         if edit["edit_kind"] == "upsert":
-            words = [(w, tag) for tag in BUILDING_ADDRESS_PARTS for w in (edit[tag] or "").encode().split()]
+            words = [
+                (w, tag)
+                for tag in BUILDING_ADDRESS_PARTS
+                for w in (edit[tag] or "").encode().split()
+            ]
             true |= {(edit["edit_id"], n, w.decode()): tag for n, (w, tag) in enumerate(words, 1)}
     tagged = learning.tag_address_words(spark, data_dir, output_dir).collect()
     assert sorted(row[:3] for row in tagged) == sorted(true)
@@ -166,7 +176,9 @@ def test_the_tagger_labels_unseen_words_whatever_their_case(spark, data_dir, out
 
     text = "99999 Rear N Unheardof Av"
     cases = small_table(spark, [(text.split(),), (text.lower().split(),)], "words array<string>")
-    tags = WordTagger.load(TableStore(spark, output_dir)).tag(cases).select("word_no", "tag").distinct()
+    tags = WordTagger.load(
+        TableStore(spark, output_dir)
+    ).tag(cases).select("word_no", "tag").distinct()
     assert [tag for _, tag in sorted(tags.collect())] == [*BUILDING_ADDRESS_PARTS[:4], "st_type1"]
 
 

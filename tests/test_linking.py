@@ -40,7 +40,9 @@ def test_linking_stores_its_model_maps_and_matches_once(spark, data_dir, duck, o
 
 
 def test_any_table_with_id_address_and_position_can_be_linked(spark, tmp_path):
-    folder = write_tables(tmp_path, addresses=[address(8, "12", "STATE"), address(9, "12", "STATE")])
+    folder = write_tables(
+        tmp_path, addresses=[address(8, "12", "STATE"), address(9, "12", "STATE")]
+    )
     schema = "gid bigint, address string, lng double, lat double"
     permits = small_table(spark, [(1, "12 State", *position(5))], schema)
     permits.write.parquet(f"{folder}/permits.parquet")
@@ -52,9 +54,15 @@ def test_any_table_with_id_address_and_position_can_be_linked(spark, tmp_path):
 def test_the_threshold_is_strict_and_the_saved_model_stays_in_force(spark, tmp_path, output_dir):
     tables = {"buildings": [building(1, "2", "A", None)], "addresses": [address(3, "2", "A", None)]}
     folder = write_tables(tmp_path, address_terms=CITY_TERMS, **tables)
-    even_odds = LinkModel(DEFAULT_MODEL.rules, dataclasses.replace(DEFAULT_MODEL.classifier, intercept=1.5))
-    assert linking.link_with_saved_model(spark, folder, output_dir, even_odds, threshold=0.5).isEmpty()
-    assert linking.link_with_saved_model(spark, folder, output_dir, threshold=0.49).first() == (1, 3, 0.5)
+    even_odds = LinkModel(
+        DEFAULT_MODEL.rules, dataclasses.replace(DEFAULT_MODEL.classifier, intercept=1.5)
+    )
+    assert linking.link_with_saved_model(
+        spark, folder, output_dir, even_odds, threshold=0.5
+    ).isEmpty()
+    assert linking.link_with_saved_model(
+        spark, folder, output_dir, threshold=0.49
+    ).first() == (1, 3, 0.5)
 
 
 def test_a_model_that_does_not_add_up_is_refused():
@@ -114,7 +122,9 @@ def test_pair_features(spark, data_dir, candidates):
         row = ids | {"km": km or 0.0, "km_missing": int(km is None)}
         for field in ADDRESS_FIELDS:
             _, distance = gap(messy[field], canonical[field])
-            row[f"{field}_distance"], row[f"{field}_missing"] = distance or 0.0, int(distance is None)
+            row[f"{field}_distance"], row[f"{field}_missing"] = (
+                distance or 0.0, int(distance is None)
+            )
             row[f"{field}_by_km"] = row[f"{field}_distance"] * row["km"]
         wanted.append(row)
     assert_same_rows(scoring.pair_features(spark, data_dir), wanted)
@@ -123,13 +133,17 @@ def test_pair_features(spark, data_dir, candidates):
 def test_duplicate_address_clusters(spark, data_dir, records):
     addresses = [row for (dataset, _), row in records.items() if dataset == "canonical"]
     scored = brute_force.scored_candidates(addresses, addresses)
-    edges = ((gid, p["canonical_id"]) for gid in scored for p in scored[gid] if p["confidence"] > 0.8)
+    edges = (
+        (gid, p["canonical_id"]) for gid in scored for p in scored[gid] if p["confidence"] > 0.8
+    )
     clusters = brute_force.groups(scored, edges)
     wanted = [(gid, min(cluster), len(cluster)) for gid, cluster in clusters.items()]
     assert sorted(linking.duplicate_address_clusters(spark, data_dir).collect()) == sorted(wanted)
 
 
-def test_mailing_addresses_are_geocoded_like_records_without_a_position(spark, data_dir, duck, records):
+def test_mailing_addresses_are_geocoded_like_records_without_a_position(
+    spark, data_dir, duck, records
+):
     numbered = """SELECT row_number() OVER (ORDER BY mailing_address) AS gid, count(*) AS tax_rows,
         mailing_address AS stnamecom FROM taxes WHERE stnamecom NOT NULL GROUP BY mailing_address"""
     split = expected(connect(data_dir, addresses=numbered), "compared_records")

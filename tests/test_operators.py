@@ -24,7 +24,9 @@ def keyed(spark, name, sizes):
 
 
 def largest_share(rows) -> float:
-    per_task = Counter(row.task for row in rows.select(F.spark_partition_id().alias("task")).collect())
+    per_task = Counter(
+        row.task for row in rows.select(F.spark_partition_id().alias("task")).collect()
+    )
     return max(per_task.values()) / per_task.total()
 
 
@@ -36,7 +38,9 @@ def test_a_balanced_join_equals_a_plain_one(spark, no_broadcast, monkeypatch, ho
     wanted = rows_of(left.join(right, "key", how))
     assert_same_rows(skew.balanced_join(left, right, ["key"], how), wanted)
     table = right.where("b = 0").distinct()
-    assert_same_rows(skew.lookup_join(left, table, ["key"], how), rows_of(left.join(table, "key", how)))
+    assert_same_rows(
+        skew.lookup_join(left, table, ["key"], how), rows_of(left.join(table, "key", how))
+    )
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
@@ -52,12 +56,16 @@ def test_a_hot_key_is_shared_between_tasks(spark, no_broadcast, monkeypatch, hot
 def test_row_ids_are_dense_and_ordered_across_partitions(spark, many_partitions):
     rows = spark.range(0, 6000, numPartitions=12).selectExpr("if(id % 2 = 0, 0, hash(id)) AS key")
     numbered = with_row_ids(rows, ["key"])
-    assert sorted(numbered.collect()) == list(enumerate(sorted(row.key for row in rows.collect()), 1))
+    assert sorted(numbered.collect()) == list(
+        enumerate(sorted(row.key for row in rows.collect()), 1)
+    )
     assert largest_share(numbered) < 0.25
 
 
 def test_running_totals_carry_across_partitions(spark, many_partitions):
-    totals = with_total_before(spark.range(500).repartition(7), ["id"], F.col("id") * 2**32, "before")
+    totals = with_total_before(
+        spark.range(500).repartition(7), ["id"], F.col("id") * 2**32, "before"
+    )
     wanted = zip(range(500), accumulate((n * 2**32 for n in range(500)), initial=0))
     assert sorted(totals.collect()) == list(wanted)
 
@@ -81,8 +89,12 @@ def test_medians_are_exact(spark):
     for key, value in rows:
         if value is not None:
             values[key].append(value)
-    medians = exact_median(small_table(spark, rows, "key string, value int"), ["key"], "value", "median")
-    assert dict(medians.collect()) == {key: statistics.median(found) for key, found in values.items()}
+    medians = exact_median(
+        small_table(spark, rows, "key string, value int"), ["key"], "value", "median"
+    )
+    assert dict(medians.collect()) == {
+        key: statistics.median(found) for key, found in values.items()
+    }
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
@@ -103,4 +115,6 @@ def test_no_similar_pair_of_names_is_missed(spark, threshold):
 
 def test_a_vocabulary_too_large_to_inline_is_joined_in(spark, data_dir, duck, monkeypatch):
     monkeypatch.setattr(standardize, "MAX_INLINE_TERMS", 5)
-    assert_same_rows(standardize_addresses(spark, data_dir), expected(duck, "standardize_addresses"))
+    assert_same_rows(
+        standardize_addresses(spark, data_dir), expected(duck, "standardize_addresses")
+    )

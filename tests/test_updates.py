@@ -43,8 +43,12 @@ def test_edits_merge_in_any_batches(spark, data_dir, duck, tmp_path, output_dir)
     assert_same_rows(merged, expected(duck, "merge_building_edits"))
 
 
-def test_relinking_the_edited_equals_relinking_all(spark, data_dir, duck, edited, tmp_path, output_dir):
-    old, new = ({row["messy_id"]: row for row in expected(side, "links")} for side in (duck, edited))
+def test_relinking_the_edited_equals_relinking_all(
+    spark, data_dir, duck, edited, tmp_path, output_dir
+):
+    old, new = (
+        {row["messy_id"]: row for row in expected(side, "links")} for side in (duck, edited)
+    )
     wanted = []
     for gid in old.keys() | new.keys():
         was, now = (links.get(gid, {}).get("canonical_id") for links in (old, new))
@@ -82,7 +86,9 @@ def feed(spark, data_dir, tmp_path, output_dir, monkeypatch):
         batches = batches or shuffled_thirds(read_rows(data_dir, table))
         folder = replace_tables(tmp_path, data_dir, **{table: batches[0]})
         for after_saving, batch in zip((False, True), batches[1:]):
-            with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            with monkeypatch.context() as patch, pytest.raises(
+                Exception, match="stopped for the test"
+            ):
                 patch.setattr(TableStore, "save_document", stopping(after_saving))
                 job(spark, folder, output_dir)
             add_file(folder, table, batch)
@@ -94,7 +100,9 @@ def feed(spark, data_dir, tmp_path, output_dir, monkeypatch):
 
 
 def test_streamed_buildings_get_their_batch_links(feed, duck):
-    assert_same_rows(feed(buildings.stream_link_buildings, "buildings"), expected(duck, "building_links"))
+    assert_same_rows(
+        feed(buildings.stream_link_buildings, "buildings"), expected(duck, "building_links")
+    )
 
 
 def test_streamed_tax_records_give_the_combined_table(feed, duck):
@@ -102,12 +110,16 @@ def test_streamed_tax_records_give_the_combined_table(feed, duck):
 
 
 def test_streamed_verdicts_give_the_merged_labels(feed, duck):
-    assert_same_rows(feed(labels.stream_label_store, "pair_labels"), expected(duck, "label_history"))
+    assert_same_rows(
+        feed(labels.stream_label_store, "pair_labels"), expected(duck, "label_history")
+    )
 
 
 def test_streamed_edits_give_the_relinked_table(feed, duck, edited):
     edit_ids = {row["gid"]: row["edit_id"] for row in expected(duck, "merge_building_edits")}
-    linked = pick(expected(edited, "write_back_links"), "gid", "address", "address_gid", "match_confidence")
+    linked = pick(
+        expected(edited, "write_back_links"), "gid", "address", "address_gid", "match_confidence"
+    )
     wanted = [row | {"edit_id": edit_ids[row["gid"]]} for row in linked]
     assert_same_rows(feed(buildings.stream_building_edits, "building_edits"), wanted)
 
@@ -132,7 +144,9 @@ def test_the_newest_edition_of_each_tax_file_counts(spark, feed, data_dir, outpu
         return archive(archive_id, "taxes", content if sound else content[:-9], name, day)
 
     batches = shuffled_thirds(read_rows(data_dir, "source_archives"))
-    batches[0] += [edition(901, "renewed", 1), edition(902, "overtaken", 5), edition(903, "broken", 1)]
+    batches[0] += (
+        [edition(901, "renewed", 1), edition(902, "overtaken", 5), edition(903, "broken", 1)]
+    )
     batches[1] += [edition(904, "renewed", 2), edition(905, "broken", 3, sound=False)]
     batches[2] += [edition(906, "overtaken", 4), edition(907, "broken", 2)]
     wanted = [
