@@ -40,7 +40,7 @@ def lng_lat(point: str = "latlng") -> list[Column]:
 
 
 def point_to_text(x: Column, y: Column) -> Column:
-    """Well-known text such as ``POINT(-87.6 41.9)``, unrounded; null unless both are finite."""
+    """Well-known text such as ``POINT(-87.6 41.9)``, in full; null unless both are finite."""
     numbers = F.concat_ws(" ", x.cast("string"), y.cast("string"))
     return F.when(is_finite(x) & is_finite(y), F.concat(F.lit("POINT("), numbers, F.lit(")")))
 

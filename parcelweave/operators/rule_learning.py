@@ -158,7 +158,7 @@ def learn_rules(
 ) -> list[Pick]:
     """Keep picking the rule that covers the most new matches per pair, ties to the first name.
 
-    ``max_pairs_per_record`` limits what all picks together may cost for each messy record.
+    ``max_pairs_per_record`` limits what the picks may cost together, but never bars the first.
     """
     costs, patterns, messy_rows, canonical_rows = concurrently(
         messy.sparkSession,
@@ -187,7 +187,8 @@ def _cover(
 
     picks = []
     while sum(uncovered.values()) > max_uncovered:
-        useful = [name for name in sorted(costs) if costs[name] <= budget and covered_by(name)]
+        affordable = (name for name in sorted(costs) if costs[name] <= budget or not picks)
+        useful = list(filter(covered_by, affordable))
         if not useful:
             break
         name = max(useful, key=yield_per_pair)

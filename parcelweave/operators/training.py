@@ -15,6 +15,7 @@ from parcelweave.operators.features import TEXT_AND_POSITION_EVIDENCE, Evidence
 from parcelweave.operators.labels import PAIR, is_match
 from parcelweave.operators.model import Classifier, LinkModel
 from parcelweave.operators.rule_learning import MAX_UNCOVERED, Pick, learn_rules, possible_rules
+from parcelweave.operators.skew import materialize_if_large, spread
 from parcelweave.session import concurrently
 from parcelweave.sources.scratch import materialize
 from parcelweave.sources.tables import small_table
@@ -97,27 +98,37 @@ def train_model(
     examples = as_examples(judged, evidence)
     _, match_count = _count_labels(examples)
     matches = examples.where(is_match())
-    usable = [
-        name for name, part in PREDICATES.items() if set(part.columns) <= set(evidence.columns)
-    ]
     classifier, picks = concurrently(
         messy.sparkSession,
         lambda: fit_classifier(examples, evidence, penalty),
-        lambda: learn_rules(
-            messy,
-            canonical,
-            matches,
-            possible_rules(usable),
-            max_uncovered=min(MAX_UNCOVERED, int(_MAX_UNCOVERED_SHARE * match_count)),
-            max_pairs_per_record=CANDIDATE_BUDGET,
-        ),
+        lambda: _affordable_rules(messy, canonical, matches, match_count, evidence.columns),
     )
     if not picks:
-        raise NotEnoughLabels("no affordable blocking rule covers any labelled match")
+        raise NotEnoughLabels("no blocking rule that is selective enough covers a labelled match")
     model = LinkModel(_without_implied([pick.rule for pick in picks]), classifier)
     return Training(model, picks, matches.where(~is_candidate(model.rules)).select(*judged.columns))
 
 
+def _affordable_rules(
+    messy: DataFrame, canonical: DataFrame, matches: DataFrame, match_count: int, columns: list[str]
+) -> list[Pick]:
+    """Rules are costed on different records, since matching compares heaps of copies only once."""
+    usable = (name for name, part in PREDICATES.items() if set(part.columns) <= set(columns))
+    rules = [
+        rule
+        for rule in possible_rules(usable)
+        if len({PREDICATES[part].columns for part in rule}) == len(rule)
+    ]
+    different = (spread(side.select(*columns).distinct(), *columns) for side in (messy, canonical))
+    return learn_rules(
+        *map(materialize_if_large, different),
+        matches,
+        rules,
+        max_uncovered=min(MAX_UNCOVERED, int(_MAX_UNCOVERED_SHARE * match_count)),
+        max_pairs_per_record=CANDIDATE_BUDGET,
+    )
+
+
 def _without_implied(rules: Sequence[Rule]) -> tuple[Rule, ...]:
     """Drop the rules that only narrow another one, as they add no candidates."""
     return tuple(rule for rule in rules if not any(set(other) < set(rule) for other in rules))

@@ -76,6 +76,11 @@ def _links_are_current(store: TableStore, inputs: dict) -> bool:
     return store.exists("links") and store.load_document("links") == expected
 
 
+def stored_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """Read the current version of a table that a job has stored, to look at or hand on."""
+    return TableStore(spark, output_dir).read(table)
+
+
 def build_from_archives(
     spark: SparkSession,
     data_dir: str,

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelweave.sources.files import hadoop_path, qualify
 
+# Small row groups let many tasks read what a single task wrote, such as one huge archive.
+_ROW_GROUP_BYTES = 8 << 20
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
@@ -53,7 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     scope = _scoped_folder.get()
     folder = f"{scope}/{uuid.uuid4().hex}" if scope else fresh_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
     if not scope:
         system, location = hadoop_path(spark, folder)
         system.deleteOnExit(location)

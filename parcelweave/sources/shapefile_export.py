@@ -142,7 +142,7 @@ def _cell(field: _Field) -> Column:
 
 
 def _polygon_shape(geom: bytes | None) -> bytes:
-    """Direction is all that marks a hole in a shapefile, so rings are turned round where needed."""
+    """Direction is all that marks a hole in a shapefile, so rings are reversed where needed."""
     polygons = parse_polygons(geom)
     if polygons is None:
         return struct.pack("<i", NULL_SHAPE)
