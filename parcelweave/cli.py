@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -80,6 +81,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(make_parser().parse_args(arguments))
     job, folder = jobs()[options.pop("job")], options.pop("result")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("parcelweave").setLevel(logging.INFO)
     spark = build_session()
     if "model" in options:
         options["model"] = LinkModel.from_document(json.loads(read_text(spark, options["model"])))

@@ -1 +1,12 @@
 """Column expressions: text, points, map projection, outlines and string distance."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(costly: Column) -> Column:
+    """A new column that can be filtered on without being computed twice.
+
+    Spark pushes a filter down by copying the expression into it, but never through a generator.
+    """
+    return F.explode(F.array(costly))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelweave.functions.text import null_if_empty, soundex
-from parcelweave.operators.skew import balanced_join, key_sizes, lookup_join
+from parcelweave.operators.skew import balanced_join, key_sizes, lookup_join, materialize_if_large
 
 MESSY, CANONICAL = "messy", "canonical"
 CELLS_PER_DEGREE = 1000
@@ -165,6 +165,5 @@ def count_candidates(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rul
 
 def attach_records(pairs: DataFrame, messy: DataFrame, canonical: DataFrame) -> DataFrame:
     """Add both records to ``messy_id, canonical_id`` pairs, dropping those that name no record."""
-    for side, records in ((MESSY, messy), (CANONICAL, canonical)):
-        pairs = lookup_join(pairs, as_side(records, side), [f"{side}_id"])
-    return pairs
+    with_messy = materialize_if_large(lookup_join(pairs, as_side(messy, MESSY), ["messy_id"]))
+    return lookup_join(with_messy, as_side(canonical, CANONICAL), ["canonical_id"])

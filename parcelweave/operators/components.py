@@ -6,13 +6,14 @@ each pass, every task also collapses the edges that it holds, which settles most
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelweave.operators.skew import lookup_join
+from parcelweave.operators.skew import lookup_join, materialize_if_large
 from parcelweave.sources.scratch import materialize
 
 _EDGES_IN_MEMORY = 2_000_000
@@ -25,18 +26,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")
     edges = edges.select(*ends).where(F.col("high") != F.col("low"))
+    finished = []
     while True:
         edges = materialize(edges.distinct().mapInArrow(_collapse, "high bigint, low bigint"))
-        if _are_stars(edges):
-            return edges.toDF("gid", "component")
-        edges = _small_star(materialize(_large_star(edges)))
+        tangled = materialize_if_large(_tangled_ids(edges))
+        if tangled.isEmpty():
+            return reduce(DataFrame.union, finished, edges).toDF("gid", "component")
+        stars, edges = _split_off_stars(edges, tangled)
+        finished.append(stars)
+        edges = _small_star(materialize_if_large(_large_star(edges)))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every id that points to a lower one does so once, and is not pointed to itself."""
+def _tangled_ids(edges: DataFrame) -> DataFrame:
+    """The ids that are not yet in a star: they point to a lower id, and have another edge too."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("points", "gid"))
     degrees = ends.groupBy("gid").agg(F.max("points").alias("points"), F.count("*").alias("edges"))
-    return degrees.where((F.col("points") == 1) & (F.col("edges") > 1)).isEmpty()
+    return degrees.where("points = 1 AND edges > 1").select("gid")
+
+
+def _split_off_stars(edges: DataFrame, tangled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges of finished components, which later passes need not carry, and the others."""
+    below = lookup_join(edges, tangled.toDF("high"), ["high"]).select("low")
+    open_centers = below.union(tangled).distinct().withColumn("open", F.lit(True))
+    marked = materialize(lookup_join(edges, open_centers, ["low"], "left"))
+    return tuple(marked.where(part).select("high", "low") for part in ("open IS NULL", "open"))
 
 
 def _lowest_neighbors(edges: DataFrame, key: str) -> DataFrame:

@@ -17,7 +17,6 @@ from parcelweave.sources.scratch import materialize
 _FINEST_CELL = 256.0
 _LEVEL_FACTOR = 4.0
 _POSITION = ["lng", "lat"]
-_CELL = ("level", "cell_x", "cell_y")
 
 
 def positions_in_footprints(
@@ -40,17 +39,16 @@ def positions_in_footprints(
         return F.floor(F.col(coordinate) / (_FINEST_CELL * F.pow(_LEVEL_FACTOR, "level")))
 
     gridded = positions.withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
+    gridded = gridded.withColumn("cell", F.xxhash64("level", cell("x"), cell("y"))).drop("level")
     for axis in "xy":
         covered = F.sequence(cell(f"min_{axis}"), cell(f"max_{axis}"))
         polygons = polygons.withColumn(f"cell_{axis}", F.explode(covered))
-        gridded = gridded.withColumn(f"cell_{axis}", cell(axis))
+    polygons = polygons.withColumn("cell", F.xxhash64("level", "cell_x", "cell_y"))
 
-    sides, x, y = (polygons, gridded), F.col("x"), F.col("y")
+    x, y = F.col("x"), F.col("y")
     in_box = x.between(F.col("min_x"), F.col("max_x")) & y.between(F.col("min_y"), F.col("max_y"))
     return (
-        balanced_join(
-            *(side.withColumn("cell", F.xxhash64(*_CELL)).drop(*_CELL) for side in sides), ["cell"]
-        )
+        balanced_join(polygons, gridded, ["cell"])
         .where(in_box & polygon_holds(F.col("polygon"), x, y))
         .select("gid", *_POSITION)
         .distinct()
@@ -81,16 +79,19 @@ def sites(footprints: DataFrame, parcel_points: DataFrame) -> DataFrame:
     """Group footprints that hold points of the same parcels, given as ``pin, lng, lat``.
 
     Footprints are never paired with pins. Each position, and then each pin, stands for the lowest
-    footprint it touches, which connects the same footprints with one edge per row.
+    footprint it touches, which connects the same footprints with one edge per row. Of footprints
+    with the very same outline, only one is tested.
     """
-    outlines = Copies(footprints, ["geom"])
-    inside = materialize(positions_in_footprints(outlines.representatives, parcel_points))
+    digests = footprints.select("gid", F.sha2("geom", 256).alias("digest"))
+    twins = materialize(Copies(digests, ["digest"]).members.where("gid != representative"))
+    different = footprints.join(twins, "gid", "left_anti")
+    inside = materialize(positions_in_footprints(different, parcel_points))
     anchors = inside.groupBy(*_POSITION).agg(F.min("gid").alias("anchor"))
     touches = materialize(lookup_join(parcel_points, anchors, _POSITION).select("pin", "anchor"))
     pins = touches.groupBy("pin").agg(F.min("anchor").alias("gid"))
     touching = inside.select(F.col("gid").alias("representative")).distinct()
     components = connected_components(
-        lookup_join(outlines.members, touching, ["representative"])
+        lookup_join(twins, touching, ["representative"])
         .union(lookup_join(inside, anchors, _POSITION).select("gid", "anchor"))
         .union(lookup_join(touches, pins, ["pin"]).select("anchor", "gid"))
     )

@@ -89,12 +89,9 @@ def _across_components(blocks: BlockJoin, components: DataFrame) -> DataFrame:
     )
 
     def routed(entries: DataFrame, inside: list[str], outside: list[str]) -> DataFrame:
-        lanes = (
-            F.when(F.col("component") == F.col("largest"), F.lit(inside)).otherwise(F.lit(outside))
-        )
-        marked = (
-            lookup_join(entries, largest, ["block"], "left").withColumn("lane", F.explode(lanes))
-        )
+        is_inside = F.col("component") == F.col("largest")
+        lane = F.explode(F.when(is_inside, F.lit(inside)).otherwise(F.lit(outside)))
+        marked = lookup_join(entries, largest, ["block"], "left").withColumn("lane", lane)
         return materialize(marked.drop("component", "largest"))
 
     sides = routed(messy, ["others"], ["all"]), routed(canonical, ["all"], ["all", "others"])

@@ -6,6 +6,7 @@ with less work: equal records are compared once, blocks are split as far as the
 (see ``pruning``), and records with a nearly perfect partner are settled before the others.
 """
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ LINK_COLUMNS = ("messy_id", "canonical_id", "confidence")
 PAIRS_PER_RECORD = 25
 MIN_CROWDED_PAIRS = 5_000_000
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class BlockJoin:
@@ -68,11 +71,16 @@ def plan_block_join(
         right.withColumnRenamed("canonical_rule", "rule"),
         ["rule", "block"],
     )
-    work = skew.join_work()
-    rules = sizes.groupBy("rule").agg(
-        F.expr("sum(left_rows + right_rows)"), F.sum(work), F.max(work)
+    counted = (
+        sizes.groupBy("rule")
+        .agg(
+            F.expr("sum(left_rows + right_rows) AS rows"),
+            F.sum(skew.join_work()).alias("work"),
+            F.max(skew.join_work()).alias("largest"),
+        )
+        .collect()
     )
-    counted = rules.toDF("rule", "rows", "work", "largest").collect()
+    log.info("blocks of the rules %s, %d of them split: %s", model.rules, len(split_rules), counted)
     crowded = (
         row for row in counted if row.work > max(PAIRS_PER_RECORD * row.rows, MIN_CROWDED_PAIRS)
     )
@@ -100,12 +108,18 @@ def fold_copies(records: DataFrame, model: LinkModel) -> Copies:
     return Copies(model.view_of(records), model.columns)
 
 
-def scores_above(joined: DataFrame, model: LinkModel, threshold: float | None) -> DataFrame:
+def scores_above(
+    joined: DataFrame, model: LinkModel, threshold: float | None, under_any_key: bool = False
+) -> DataFrame:
     """Score joined block entries, and keep the pairs strictly above ``threshold`` if one is given.
 
-    A pair comes once, unless its block was split and it shares several of the parts.
+    A pair counts only under the first key it shares, unless that key may have been left out. It can
+    still come again from several parts of a split block.
     """
-    pairs = once_per_pair(joined, model.rules)
+    if under_any_key:
+        pairs = joined.where("messy_block_key = canonical_block_key")
+    else:
+        pairs = once_per_pair(joined, model.rules)
     if reach := reach_above(model.classifier, threshold):
         pairs = pairs.where(reach.admits())
     scored = model.classifier.score(pairs).select(*LINK_COLUMNS)
@@ -158,6 +172,29 @@ def link(
     return best_matches(messy, canonical, model, 1, threshold).select(*LINK_COLUMNS)
 
 
+def link_without_keys(
+    messy: DataFrame,
+    canonical: DataFrame,
+    model: LinkModel,
+    ignored: DataFrame,
+    threshold: float = LINK_THRESHOLD,
+) -> DataFrame:
+    """``link`` as if no ``block_key`` of ``ignored`` existed. ``lost_key`` marks who held one."""
+    ignored = ignored.selectExpr("block_key", "true AS lost_key")
+    seekers = block_map(messy, model.rules)
+    targets = skew.lookup_join(block_map(canonical, model.rules), ignored, ["block_key"], "left")
+    kept = skew.materialize_if_large(targets.where("lost_key IS NULL"))
+    joined = skew.balanced_join(
+        block_entries(seekers, MESSY), block_entries(kept, CANONICAL), ["block"]
+    )
+    links = rank_matches(scores_above(joined, model, threshold, under_any_key=True), 1)
+    losers = skew.lookup_join(seekers, ignored, ["block_key"]).selectExpr(
+        "gid AS messy_id", "lost_key"
+    )
+    marked = links.join(losers.distinct(), "messy_id", "left")
+    return marked.select(*LINK_COLUMNS, "lost_key").fillna(False)
+
+
 def pairs_above(
     messy: DataFrame, canonical: DataFrame, model: LinkModel, threshold: float | None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelweave.functions import computed_once
 from parcelweave.operators.blocking import PREDICATES, Rule, parse_rule, rule_columns, rule_name
 from parcelweave.operators.features import COMPARATORS, EDIT_EVIDENCE, Evidence
 
@@ -38,10 +39,8 @@ class Classifier:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add the features and the ``confidence`` of each pair."""
-        # Behind a generator, a filter on the confidence cannot pull in a second copy of every
-        # distance, as it would if it were pushed down.
-        confidence = F.explode(F.array(self.confidence()))
-        return self.evidence.add_to(pairs).withColumn("confidence", confidence)
+        featured = self.evidence.add_to(pairs)
+        return featured.withColumn("confidence", computed_once(self.confidence()))
 
     def to_document(self) -> dict[str, Any]:
         return {

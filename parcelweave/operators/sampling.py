@@ -141,6 +141,5 @@ def _bucket_join(
         entries = block_entries(keyed.withColumn("block_key", bucket), side)
         return entries.drop(f"{side}_rule", f"{side}_block_key")
 
-    return dealt(messy, MESSY, kept[0]).join(
-        dealt(canonical, CANONICAL, kept[1]), "block"
-    ).drop("block")
+    left, right = dealt(messy, MESSY, kept[0]), dealt(canonical, CANONICAL, kept[1])
+    return left.join(right, "block").drop("block")

@@ -8,8 +8,9 @@ that only share a common ending never meet. Each pair found is then checked on a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelweave.functions import computed_once
 from parcelweave.functions.text import trigrams
-from parcelweave.operators.skew import balanced_join, lookup_join, spread
+from parcelweave.operators.skew import join_in_tiles, key_sizes, lookup_join, spread
 from parcelweave.sources.scratch import materialize
 
 # Names with more trigrams than this would have too many couples, and meet on single trigrams.
@@ -28,22 +29,24 @@ def similar_names(left: DataFrame, right: DataFrame, min_jaccard: float) -> Data
     )
 
     def signed(side: str) -> DataFrame:
-        return ordered.where(F.col("side") == side).select(
+        return spread(ordered.where(F.col("side") == side), "name").select(
             F.col("name").alias(f"{side}_name"),
-            F.col("grams").alias(f"{side}_grams"),
+            F.size("grams").alias(f"{side}_size"),
             F.explode(_signatures(F.col("grams"), min_jaccard)).alias("signature"),
         )
 
-    sizes = F.size("left_grams"), F.size("right_grams")
-    shared = F.size(F.array_intersect("left_grams", "right_grams"))
+    # Spark underestimates exploded rows, so it must not choose to broadcast them.
+    sides, on = (signed("left"), signed("right")), ["signature"]
+    met = join_in_tiles(sides[0], sides[1].hint("merge"), on, "inner", key_sizes(*sides, on))
+    names, sizes = ("left_name", "right_name"), (F.col("left_size"), F.col("right_size"))
+    shared = F.size(F.array_intersect(*(trigrams(F.col(name)) for name in names)))
     return (
-        balanced_join(signed("left"), signed("right"), ["signature"])
-        .where(F.least(*sizes) / F.greatest(*sizes) >= min_jaccard)
-        .select(
-            "left_name", "right_name", (shared / (sizes[0] + sizes[1] - shared)).alias("jaccard")
-        )
-        .where(F.col("jaccard") >= min_jaccard)
+        met.where(F.least(*sizes) / F.greatest(*sizes) >= min_jaccard)
+        .select(*names, (sizes[0] + sizes[1]).alias("both"))
         .distinct()
+        .withColumn("shared", computed_once(shared))
+        .select(*names, (F.col("shared") / (F.col("both") - F.col("shared"))).alias("jaccard"))
+        .where(F.col("jaccard") >= min_jaccard)
     )
 
 

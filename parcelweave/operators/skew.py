@@ -5,6 +5,7 @@ multiplies, and it leaves alone a join that reuses the partitioning of an aggreg
 count their keys first and cut each hot key into tiles, so that no row is dropped or capped.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -21,7 +22,12 @@ MAX_HOT_KEYS = 100_000
 TASK_WORK = 10_000_000
 TASK_BYTES = 32 << 20
 MAX_TASKS = 200_000
+# To keep all cores busy, a task may be given this many times less.
+_FINEST_TASKS = 256
 _MAX_TILES = 65_536
+_MAX_SPREAD_TASKS = 64
+
+log = logging.getLogger(__name__)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -49,17 +55,23 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return materialize(rows) if input_bytes(rows) > _broadcast_limit(rows.sparkSession) else rows
 
 
-def task_count(spark: SparkSession, needed: float = 1) -> int:
-    """As many tasks as the amount of work calls for, and at least one per core."""
-    return max(spark.sparkContext.defaultParallelism, min(math.ceil(needed), MAX_TASKS))
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def task_count(spark: SparkSession, full_tasks: float) -> int:
+    """How many tasks to cut work into that would fill ``full_tasks`` of them."""
+    to_fill_cores = min(core_count(spark), full_tasks * _FINEST_TASKS)
+    return math.ceil(max(1, to_fill_cores, min(full_tasks, MAX_TASKS)))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly work. Large ones split by themselves."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(rows) > cores * TASK_BYTES:
+    """Deal a small input out to the cores ahead of costly work. Large ones split by themselves."""
+    spark, full_tasks = rows.sparkSession, input_bytes(rows) / TASK_BYTES
+    tasks = task_count(spark, full_tasks)
+    if tasks == 1 or full_tasks > min(core_count(spark), _MAX_SPREAD_TASKS):
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(tasks, *keys)
 
 
 def partners_of(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -92,12 +104,12 @@ def balanced_join(
     left, right = _joinable(left, right, on, how)
     if max(input_bytes(left), input_bytes(right)) <= TASK_BYTES:
         # With one side broadcast, dealing out the other is cheaper than counting, and as even.
-        if how == "inner" and fits_broadcast(left) and estimated_bytes(left) < estimated_bytes(
-            right
-        ):
-            return F.broadcast(left).join(spread(right), list(on))
-        if fits_broadcast(right):
-            return spread(left).join(F.broadcast(right), list(on), how)
+        cores = core_count(left.sparkSession)
+        if how == "inner" and estimated_bytes(left) < estimated_bytes(right):
+            if fits_broadcast(left):
+                return F.broadcast(left).join(right.repartition(cores), list(on))
+        elif fits_broadcast(right):
+            return left.repartition(cores).join(F.broadcast(right), list(on), how)
     right = partners_of(left, right, on)
     if how == "inner":
         left = partners_of(right, left, on)
@@ -141,6 +153,7 @@ def join_in_tiles(
         return left.join(right, list(on), how)
     stored, hot_work = input_bytes(left) + input_bytes(right), hot_keys["_work"].to_numpy().sum()
     tasks = task_count(spark, stored / TASK_BYTES + hot_work / TASK_WORK)
+    log.info("splitting %d hot values of %s over %d tasks", hot_keys.num_rows, on, tasks)
     plan = F.broadcast(spark.createDataFrame(hot_keys, plan.schema))
     tile = [*on, "_left_stripe", "_right_stripe"]
 

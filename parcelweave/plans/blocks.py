@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelweave.functions import computed_once
 from parcelweave.functions.points import mean_position
 from parcelweave.operators.blocking import (
     CANONICAL,
@@ -44,12 +45,9 @@ def building_block_keys(
 ) -> DataFrame:
     """List each building's block keys beside its address and position."""
     messy, _ = Inputs(spark, data_dir).standardized()
-    keyed = messy.withColumn("block_keys", F.array_compact(rule_keys(model.rules)))
-    # Exploding nothing drops a row as a filter would, without a second copy of all the parsing.
-    if_any = F.explode(F.when(F.size("block_keys") > 0, F.array(F.sort_array("block_keys"))))
-    return keyed.select(
-        F.col("gid").alias("blocked_record_id"), if_any.alias("block_keys"), "address", "lng", "lat"
-    )
+    keys = computed_once(F.sort_array(F.array_compact(rule_keys(model.rules)))).alias("block_keys")
+    keyed = messy.select(F.col("gid").alias("blocked_record_id"), keys, "address", "lng", "lat")
+    return keyed.where(F.size("block_keys") > 0)
 
 
 def block_representatives(

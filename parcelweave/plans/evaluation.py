@@ -68,7 +68,7 @@ def threshold_sweep(
     inputs = Inputs(spark, data_dir)
     records = inputs.records(model.columns)
     links = link(*records, model, min(SWEEP_PERCENTS) / 100)
-    judged = inputs.judged(*records).select(*PAIR, "label")
+    judged = inputs.judged(records).select(*PAIR, "label")
 
     def counts(percent: int) -> Column:
         linked = F.zeroifnull("confidence") > percent / 100
@@ -95,7 +95,7 @@ def confidence_calibration(
 ) -> DataFrame:
     """Set the model's confidences, in ten bands, against the share of pairs labelled as matches."""
     inputs = Inputs(spark, data_dir)
-    scored = model.classifier.score(inputs.judged(*inputs.standardized()))
+    scored = model.classifier.score(inputs.judged())
     band = F.least(F.floor(CONFIDENCE_BANDS * F.col("confidence")), F.lit(CONFIDENCE_BANDS - 1))
     return scored.groupBy(band.cast("int").alias("band")).agg(
         F.count("*").alias("pairs"),
@@ -113,7 +113,7 @@ def label_disagreements(
     records = inputs.records(model.columns)
     judged, links = concurrently(
         spark,
-        lambda: materialize(model.classifier.score(inputs.judged(*records))),
+        lambda: materialize(model.classifier.score(inputs.judged(records))),
         lambda: link(*records, model).select("messy_id", F.col("canonical_id").alias("linked_id")),
     )
     reason = (

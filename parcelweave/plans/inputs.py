@@ -79,17 +79,24 @@ class Inputs:
         """The accepted link of each building, computed once."""
         return materialize(link(*self.records(model.columns), model))
 
-    def judged(self, messy: DataFrame, canonical: DataFrame) -> DataFrame:
-        """The pairs whose current label is match or distinct, with both records."""
+    def judged(self, records: Sequence[DataFrame] = ()) -> DataFrame:
+        """The pairs whose current label is match or distinct, with both of their records.
+
+        Unless the job has all ``records`` at hand, only those with a label are standardized.
+        """
         labels = materialize_if_large(current_labels(self.table("pair_labels")))
-        return judged_pairs(labels, messy, canonical)
+
+        def labelled(side: str) -> DataFrame:
+            ids = labels.select(F.col(f"{side}_id").alias("gid")).distinct()
+            return self.vocabulary.standardize(self.link_records(side).join(ids, "gid"))
+
+        return judged_pairs(labels, *(records or map(labelled, (MESSY, CANONICAL))))
 
 
 def by_dataset(messy: DataFrame, canonical: DataFrame) -> DataFrame:
     """Both sides in one table, with the name of the side in ``dataset``."""
-    return messy.select(F.lit(MESSY).alias("dataset"), "*").unionByName(
-        canonical.withColumn("dataset", F.lit(CANONICAL))
-    )
+    first = messy.select(F.lit(MESSY).alias("dataset"), "*")
+    return first.unionByName(canonical.withColumn("dataset", F.lit(CANONICAL)))
 
 
 def comparable(layer: DataFrame, role: str, vocabulary: Vocabulary, model: LinkModel) -> DataFrame:

@@ -128,7 +128,7 @@ def train_match_classifier(
     """
     inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
     evidence = TEXT_AND_POSITION_EVIDENCE
-    examples = as_examples(inputs.judged(*inputs.records(evidence.columns)), evidence)
+    examples = as_examples(inputs.judged(), evidence)
     held_out = F.col("label_round") > train_through
     try:
         fitted = fit_classifier(examples.where(~held_out), evidence, penalty)
@@ -142,7 +142,7 @@ def train_match_classifier(
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare strengths of regularization by cross-validation, and mark the best."""
     inputs, evidence = Inputs(spark, data_dir), TEXT_AND_POSITION_EVIDENCE
-    examples = as_examples(inputs.judged(*inputs.records(evidence.columns)), evidence)
+    examples = as_examples(inputs.judged(), evidence)
     return cross_validate(examples, evidence, PENALTY_EXPONENTS)
 
 
@@ -150,7 +150,7 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the pairs that each possible blocking rule would produce and the matches it covers."""
     inputs, rules = Inputs(spark, data_dir), possible_rules()
     records = inputs.records(rule_columns(rules))
-    return coverage(*records, inputs.judged(*records).where(is_match()), rules)
+    return coverage(*records, inputs.judged(records).where(is_match()), rules)
 
 
 def estimate_rule_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def learn_blocking_rules(
     """Pick cheap rules until nearly all labelled matches are covered, and store those left over."""
     inputs, store, rules = Inputs(spark, data_dir), TableStore(spark, output_dir), possible_rules()
     records = inputs.records(["address", *rule_columns(rules)])
-    matches = inputs.judged(*records).where(is_match())
+    matches = inputs.judged(records).where(is_match())
     picks = learn_rules(*records, matches, rules, max_uncovered, max_pair_share)
     chosen = [pick.rule for pick in picks]
     store.save_document("blocking_rules", {"rules": [rule_name(rule) for rule in chosen]})
@@ -185,7 +185,7 @@ def link_tax_locations(
     """Link the assessor's free-text locations to addresses, with a model learned on text alone."""
     inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
     buildings, canonical = inputs.records(TEXT_EVIDENCE.columns)
-    judged = inputs.judged(buildings, canonical)
+    judged = inputs.judged((buildings, canonical))
     model = train_model(buildings, canonical, judged, TEXT_EVIDENCE).model
     store.save_document("location_model", model.to_document())
 

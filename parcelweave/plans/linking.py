@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelweave.functions.points import mean_position
-from parcelweave.operators.blocking import CANONICAL, MESSY, block_entries, block_map, block_sizes
+from parcelweave.operators.blocking import CANONICAL, MESSY, block_map, block_sizes
 from parcelweave.operators.duplicates import duplicate_clusters
 from parcelweave.operators.layers import text_records
-from parcelweave.operators.matching import LINK_COLUMNS, apply_links, link, rank_matches
+from parcelweave.operators.matching import apply_links, link, link_without_keys
 from parcelweave.operators.model import DEFAULT_MODEL, LINK_THRESHOLD, LinkModel
-from parcelweave.operators.skew import balanced_join, lookup_join, materialize_if_large
+from parcelweave.operators.skew import lookup_join, materialize_if_large
 from parcelweave.operators.standardize import Vocabulary
 from parcelweave.plans.inputs import Inputs, by_dataset, comparable
 from parcelweave.session import concurrently
@@ -118,23 +118,8 @@ def link_with_block_cap(
     store = TableStore(spark, output_dir)
     messy, canonical = Inputs(spark, data_dir).records(model.columns)
     oversized = block_sizes(messy, canonical, model.rules).where(F.col("addresses") > max_addresses)
-    dropped = store.replace("dropped_keys", oversized).select(
-        "block_key", F.lit(True).alias("lost_key")
-    )
-
-    flagged = lookup_join(block_map(canonical, model.rules), dropped, ["block_key"], "left")
-    kept = materialize_if_large(flagged.where(F.col("lost_key").isNull()))
-    seekers = block_map(messy, model.rules)
-    joined = balanced_join(block_entries(seekers, MESSY), block_entries(kept, CANONICAL), ["block"])
-    scored = model.classifier.score(
-        joined.where(F.col("messy_block_key") == F.col("canonical_block_key"))
-    )
-    links = rank_matches(
-        scored.select(*LINK_COLUMNS).where(F.col("confidence") > LINK_THRESHOLD), 1
-    )
-    losers = lookup_join(seekers, dropped, ["block_key"]).selectExpr("gid AS messy_id", "lost_key")
-    marked = links.join(losers.distinct(), "messy_id", "left").select(*LINK_COLUMNS, "lost_key")
-    return store.replace("matches", marked.fillna(False))
+    dropped = store.replace("dropped_keys", oversized)
+    return store.replace("matches", link_without_keys(messy, canonical, model, dropped))
 
 
 def geocode_mailing_addresses(
@@ -162,9 +147,8 @@ def duplicate_address_clusters(
 ) -> DataFrame:
     """Link the canonical list to itself, to group the points that describe the same address."""
     inputs = Inputs(spark, data_dir)
-    return duplicate_clusters(
-        comparable(inputs.addresses, CANONICAL, inputs.vocabulary, model), model
-    )
+    addresses = comparable(inputs.addresses, CANONICAL, inputs.vocabulary, model)
+    return duplicate_clusters(addresses, model)
 
 
 def fill_missing_positions(

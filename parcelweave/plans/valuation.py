@@ -114,7 +114,7 @@ def neighborhood_values(
         lambda: materialize(current_assessments(inputs.table("taxes"))),
     )
     value, prior = F.col("current_market_value"), F.col("prior_market_value")
-    comparable = value.isNotNull() & prior.isNotNull()
+    now, before = (F.sum(F.when(value.isNotNull() & prior.isNotNull(), v)) for v in (value, prior))
     totals = (
         _in_each_area(
             assessed.join(linked_parcels(buildings, inputs.table("addresses")), "pin", "left")
@@ -124,9 +124,7 @@ def neighborhood_values(
             F.count("*").alias("parcels"),
             F.count("buildings").alias("linked_parcels"),
             F.sum(value).alias("total_value"),
-            F.try_divide(
-                F.sum(F.when(comparable, value)), F.sum(F.when(comparable, prior))
-            ).alias("value_ratio"),
+            F.try_divide(now, before).alias("value_ratio"),
         )
     )
     medians = exact_median(

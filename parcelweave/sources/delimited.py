@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from parcelweave.functions.text import LATIN1, decode_text, to_latin1
 from parcelweave.operators.numbering import with_total_before
-from parcelweave.operators.skew import TASK_BYTES, task_count
+from parcelweave.operators.skew import TASK_BYTES, core_count, task_count
 from parcelweave.operators.validation import typed_columns, violations
 from parcelweave.schemas import Field
 from parcelweave.sources import files
@@ -116,7 +116,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     Whether a line feed ends a record depends on the number of quotes before it. A first pass counts
     those per byte range, after which every range can be read on its own.
     """
-    even_share = F.ceil(F.col("length") / task_count(spark))
+    even_share = F.ceil(F.col("length") / core_count(spark))
     size = F.least(F.greatest(even_share, F.lit(MIN_RANGE_BYTES)), F.lit(MAX_RANGE_BYTES))
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, size))
     listing = files.list_files(spark, path)

@@ -21,7 +21,7 @@ from parcelweave.functions.points import make_point
 from parcelweave.functions.text import DECIMAL_NUMBER, LATIN1, decode_text, null_if_empty
 from parcelweave.functions.wkb import VERTEX_BYTES, format_polygons
 from parcelweave.operators.numbering import with_total_before
-from parcelweave.operators.skew import task_count
+from parcelweave.operators.skew import core_count, task_count
 from parcelweave.schemas import ddl
 from parcelweave.sources.archives import Unusable
 from parcelweave.sources.files import list_files, open_in_task, rows_of
@@ -266,7 +266,7 @@ def read_shapefiles(
     ``row_id`` counts the records from 1, on across layers in the order of their names. Polygons
     come as ``geom`` and ``geom_srid``, points as ``point``. A first pass checks and counts.
     """
-    listed = _list_layers(spark, folder).repartition(task_count(spark))
+    listed = _list_layers(spark, folder).repartition(core_count(spark))
     layers = checkpoint(_read_headers(listed, shape_type))
     tasks = task_count(spark, (layers.agg(F.sum("records")).first()[0] or 0) / _RECORDS_PER_TASK)
     attributes = _common_attributes(layers)

@@ -155,9 +155,8 @@ def _polygon_shape(geom: bytes | None) -> bytes:
     coordinates = b"".join(rings)
     numbers = struct.unpack(f"<{2 * vertices}d", coordinates) or (0.0, 0.0)
     box = _box(numbers[0::2], numbers[1::2])
-    return struct.pack(
-        f"<i4d2i{len(rings)}i", POLYGON, *box, len(rings), vertices, *starts
-    ) + coordinates
+    head = struct.pack(f"<i4d2i{len(rings)}i", POLYGON, *box, len(rings), vertices, *starts)
+    return head + coordinates
 
 
 def _box(xs: Sequence[float], ys: Sequence[float]) -> tuple[float, ...]:

@@ -6,6 +6,7 @@ replaces rather than doubles. Nothing is overwritten or removed. A table has one
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping
@@ -29,6 +30,8 @@ _VERSION = "_version"
 
 Notes = Mapping[str, Any]
 
+log = logging.getLogger(__name__)
+
 
 class TableStore:
     """Tables under ``root``, or under a new folder in the shared folder if none is given."""
@@ -55,6 +58,7 @@ class TableStore:
         """Make ``document`` the newest version of ``name``."""
         path = self._document_path(name, self.version(name) + 1)
         files.write_text(self.spark, path, json.dumps(document, indent=1))
+        log.info("stored %s", path)
 
     def load_document(self, name: str) -> dict[str, Any]:
         version = self.version(name)

@@ -70,7 +70,7 @@ def test_best_matches_are_exact(frames, ranked, always_crowded, n, threshold):
     assert_same_rows(matching.best_matches(*frames, DEFAULT_MODEL, n, threshold), wanted)
 
 
-@pytest.mark.parametrize("threshold", [0.01, 0.6, 0.8, 0.95, 0.985, 0.997])
+@pytest.mark.parametrize("threshold", [0.01, 0.1, 0.6, 0.8, 0.95, 0.985, 0.997])
 def test_split_blocks_lose_no_passing_pair(frames, ranked, always_crowded, threshold):
     wanted = [pair for pairs in ranked.values() for pair in pairs if pair["confidence"] > threshold]
     assert_same_rows(matching.pairs_above(*frames, DEFAULT_MODEL, threshold), wanted)
@@ -111,9 +111,8 @@ def test_duplicate_clusters_are_exact(frames, towns, always_crowded, threshold):
     edges = ((p["messy_id"], p["canonical_id"]) for p in scored if p["confidence"] > threshold)
     clusters = brute_force.groups((record["gid"] for record in town), edges)
     wanted = [(gid, min(cluster), len(cluster)) for gid, cluster in clusters.items()]
-    assert sorted(
-        duplicate_clusters(frames[1], DEFAULT_MODEL, threshold).collect()
-    ) == sorted(wanted)
+    found = duplicate_clusters(frames[1], DEFAULT_MODEL, threshold)
+    assert sorted(found.collect()) == sorted(wanted)
 
 
 def test_the_nearest_point_is_found_in_dense_clusters(frames, towns, monkeypatch):

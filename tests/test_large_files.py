@@ -24,13 +24,11 @@ def test_records_are_found_wherever_a_range_starts(
     spark, tmp_path, output_dir, monkeypatch, range_bytes, ending
 ):
     # Made-up records, full of the characters that the dialect gives a meaning to.
-    chance = random.Random(range_bytes)
+    chance, special = random.Random(range_bytes), ['""', ",", "\n", "\r\n", "é"]
     lines = [
         tax_line(
             pin=str(number),
-            mailing_address='"' + "".join(
-                chance.choices(['""', ",", "\n", "\r\n", "é"], k=20)
-            ) + '"',
+            mailing_address='"' + "".join(chance.choices(special, k=20)) + '"',
             fireplaces=chance.choice(["1", "1", "x", "1,2"]),
         )
         + chance.choice(["\n", "\r\n"])
@@ -114,9 +112,8 @@ def test_a_new_layer_starts_at_the_size_limit(spark, tmp_path, monkeypatch, at_o
         )
     ]
     assert walked == [(row[0], row[-1]) for row in rows]
-    assert sorted(
-        load_footprint_layer(spark, str(tmp_path / "out")).drop("geom_srid").collect()
-    ) == rows
+    loaded = load_footprint_layer(spark, str(tmp_path / "out"))
+    assert sorted(loaded.drop("geom_srid").collect()) == rows
 
 
 def test_a_table_without_rows_gives_files_without_records(spark, tmp_path):

@@ -121,9 +121,8 @@ def test_cross_validation_chooses_the_least_loss(spark, data_dir, judged):
     chosen = [row for row in scores if row.chosen]
     assert [row.penalty_exponent for row in chosen] == [min(losses, key=losses.get)] * 3
     assert 0 < min(losses.values()) < losses[0] < math.log(2)
-    assert sum(
-        row.pairs * row.accuracy for row in chosen
-    ) / len(judged) >= accuracy(judged, "confidence")
+    right = sum(row.pairs * row.accuracy for row in chosen)
+    assert right / len(judged) >= accuracy(judged, "confidence")
 
 
 def test_rules_are_picked_greedily_by_matches_per_pair(spark, data_dir, duck, judged, output_dir):
@@ -176,9 +175,8 @@ def test_the_tagger_labels_unseen_words_whatever_their_case(spark, data_dir, out
 
     text = "99999 Rear N Unheardof Av"
     cases = small_table(spark, [(text.split(),), (text.lower().split(),)], "words array<string>")
-    tags = WordTagger.load(
-        TableStore(spark, output_dir)
-    ).tag(cases).select("word_no", "tag").distinct()
+    reloaded = WordTagger.load(TableStore(spark, output_dir))
+    tags = reloaded.tag(cases).select("word_no", "tag").distinct()
     assert [tag for _, tag in sorted(tags.collect())] == [*BUILDING_ADDRESS_PARTS[:4], "st_type1"]
 
 

@@ -1,4 +1,5 @@
 import dataclasses
+from functools import partial
 
 import pytest
 
@@ -57,12 +58,9 @@ def test_the_threshold_is_strict_and_the_saved_model_stays_in_force(spark, tmp_p
     even_odds = LinkModel(
         DEFAULT_MODEL.rules, dataclasses.replace(DEFAULT_MODEL.classifier, intercept=1.5)
     )
-    assert linking.link_with_saved_model(
-        spark, folder, output_dir, even_odds, threshold=0.5
-    ).isEmpty()
-    assert linking.link_with_saved_model(
-        spark, folder, output_dir, threshold=0.49
-    ).first() == (1, 3, 0.5)
+    link = partial(linking.link_with_saved_model, spark, folder, output_dir)
+    assert link(model=even_odds, threshold=0.5).isEmpty()
+    assert link(threshold=0.49).first() == (1, 3, 0.5)
 
 
 def test_a_model_that_does_not_add_up_is_refused():
