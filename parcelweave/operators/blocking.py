@@ -26,6 +26,7 @@ class Predicate:
 
     columns: tuple[str, ...]
     derive: Callable[[Column], Column] = null_if_empty
+    implies: tuple[str, ...] = ()
 
     def values(self, prefix: str = "") -> list[Column]:
         return [self.derive(F.col(prefix + name)) for name in self.columns]
@@ -40,9 +41,9 @@ BASIC_PREDICATES = {
     "direction": Predicate(("direction",)),
     "house": Predicate(("house",)),
     "prefix3": Predicate(("street",), lambda street: F.substring(street, 1, 3)),
-    "prefix5": Predicate(("street",), lambda street: F.substring(street, 1, 5)),
+    "prefix5": Predicate(("street",), lambda street: F.substring(street, 1, 5), ("prefix3",)),
     "sound": Predicate(("street",), soundex),
-    "street": Predicate(("street",)),
+    "street": Predicate(("street",), implies=("prefix3", "prefix5", "sound")),
     "street_type": Predicate(("street_type",)),
 }
 # Two more grids, which keep together the neighbors that the edge of a cell parts.

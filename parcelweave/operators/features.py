@@ -1,15 +1,13 @@
 """Turn pairs of records into the numbers that a model weighs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelweave.functions.alignment import gap_distance
-from parcelweave.functions.points import haversine_km
+from parcelweave.functions.alignment import gap_distance, per_character
+from parcelweave.functions.points import KM_PER_DEGREE, haversine_km
 from parcelweave.operators.blocking import CANONICAL, MESSY
 
 # One wrong digit names another house, while one wrong letter is only a typo.
@@ -20,10 +18,26 @@ _NEIGHBORING_KM = 0.01
 
 @dataclass(frozen=True)
 class Comparator:
-    """``distance`` takes the messy record's ``columns`` and then the canonical record's."""
+    """``distance`` takes the messy record's ``columns``, then the other's, and is never negative.
+
+    A costly distance can name cheaper functions that it is ``at_least`` and ``at_most``.
+    """
 
     columns: tuple[str, ...]
     distance: Callable[..., Column]
+    at_least: Callable[..., Column] | None = None
+    at_most: Callable[..., Column] | None = None
+
+    def _inputs(self) -> list[str]:
+        return [f"{side}_{name}" for side in (MESSY, CANONICAL) for name in self.columns]
+
+    def missing(self) -> Column:
+        return F.expr(" OR ".join(f"{name} IS NULL" for name in self._inputs()))
+
+    def measure(self, bound: Callable[..., Column] | None = None) -> Column:
+        """The distance of a pair, or one of its bounds; 0 if an input is missing."""
+        value = (bound or self.distance)(*map(F.col, self._inputs()))
+        return F.when(self.missing(), 0).otherwise(value)
 
 
 def _address_edits(house: Column, street: Column, to_house: Column, to_street: Column) -> Column:
@@ -34,20 +48,41 @@ def _edits(left: Column, right: Column) -> Column:
     return F.when(left == right, 0).otherwise(F.levenshtein(left, right))
 
 
+def _fewest_edits(house: Column, street: Column, to_house: Column, to_street: Column) -> Column:
+    return HOUSE_EDIT_COST * _differs(house, to_house) + _differs(street, to_street)
+
+
+def _differs(left: Column, right: Column) -> Column:
+    return (left != right).cast("int")
+
+
+def _km_north_south(_lng: Column, lat: Column, _to_lng: Column, to_lat: Column) -> Column:
+    return F.abs(lat - to_lat) * KM_PER_DEGREE
+
+
 def _separation(*positions: Column) -> Column:
     """Distance squeezed into 0 to 1, so that a misplaced point cannot outweigh all the text."""
     return 1 - _NEIGHBORING_KM / (haversine_km(*positions) + _NEIGHBORING_KM)
 
 
+def _by_gap_distance(column: str) -> Comparator:
+    def at_least(left: Column, right: Column) -> Column:
+        return per_character(2 * _differs(left, right), left, right)
+
+    def at_most(left: Column, right: Column) -> Column:
+        # Changing all of the shorter text and skipping the rest costs both lengths plus 1.
+        return _differs(left, right) + per_character(_differs(left, right), left, right)
+
+    return Comparator((column,), gap_distance, at_least, at_most)
+
+
+ADDRESS_FIELDS = ("house", "direction", "street", "street_type")
 COMPARATORS = {
-    "addr": Comparator(("house", "street"), _address_edits),
-    "km": Comparator(("lng", "lat"), haversine_km),
+    "addr": Comparator(("house", "street"), _address_edits, at_least=_fewest_edits),
+    "km": Comparator(("lng", "lat"), haversine_km, at_least=_km_north_south),
     "separation": Comparator(("lng", "lat"), _separation),
-    "other_house": Comparator(("house",), lambda left, right: (left != right).cast("int")),
-    "house": Comparator(("house",), gap_distance),
-    "direction": Comparator(("direction",), gap_distance),
-    "street": Comparator(("street",), gap_distance),
-    "street_type": Comparator(("street_type",), gap_distance),
+    "other_house": Comparator(("house",), _differs),
+    **{field: _by_gap_distance(field) for field in ADDRESS_FIELDS},
 }
 
 
@@ -85,25 +120,27 @@ class Evidence:
         """Add the ``features``, none of which is ever null."""
         compared = {}
         for field in self.fields:
-            comparator = COMPARATORS[field]
-            inputs = [
-                F.col(f"{side}_{name}")
-                for side in (MESSY, CANONICAL)
-                for name in comparator.columns
-            ]
-            missing = reduce(or_, (value.isNull() for value in inputs))
-            compared[f"{field}_distance"] = F.when(missing, 0).otherwise(
-                comparator.distance(*inputs)
-            )
-            compared[f"{field}_missing"] = missing.cast("int")
+            compared[f"{field}_distance"] = COMPARATORS[field].measure()
+            compared[f"{field}_missing"] = COMPARATORS[field].missing().cast("int")
         products = {
-            f"{first}_by_{second}": F.col(f"{first}_distance") * F.col(f"{second}_distance")
+            f"{first}_by_{second}": F.expr(f"{first}_distance * {second}_distance")
             for first, second in self.interactions
         }
         return pairs.withColumns(compared).withColumns(products)
 
+    def add_bounds_to(self, pairs: DataFrame, from_above: Collection[str]) -> DataFrame:
+        """Add cheap stand-ins for the features: upper bounds for those named, else lower bounds."""
+        factors = {f"{field}_distance": (field,) for field in self.fields}
+        factors |= {"_by_".join(fields): fields for fields in self.interactions}
+        bounds, features = {}, {}
+        for name, fields in factors.items():
+            kind = "at_most" if name in from_above else "at_least"
+            features[name] = F.expr(" * ".join(f"{field}_{kind}" for field in fields))
+            bounds |= {f"{field}_{kind}": (COMPARATORS[field], kind) for field in fields}
+        measured = {name: by.measure(getattr(by, kind)) for name, (by, kind) in bounds.items()}
+        flags = {f"{name}_missing": COMPARATORS[name].missing().cast("int") for name in self.fields}
+        return pairs.withColumns(measured).withColumns(features | flags).drop(*measured)
 
-ADDRESS_FIELDS = ("house", "direction", "street", "street_type")
 
 EDIT_EVIDENCE = Evidence(("addr", "km"), (("addr", "km"),))
 COMPONENT_EVIDENCE = Evidence(

@@ -19,6 +19,7 @@ from parcelweave.operators.copies import Copies
 from parcelweave.operators.model import LINK_THRESHOLD, LinkModel
 from parcelweave.operators.pruning import reach_above, split_blocks, stricter_threshold
 from parcelweave.operators.validation import require_columns
+from parcelweave.session import concurrently
 from parcelweave.sources.scratch import materialize
 
 LINK_COLUMNS = ("messy_id", "canonical_id", "confidence")
@@ -120,10 +121,10 @@ def scores_above(
         pairs = joined.where("messy_block_key = canonical_block_key")
     else:
         pairs = once_per_pair(joined, model.rules)
-    if reach := reach_above(model.classifier, threshold):
-        pairs = pairs.where(reach.admits())
-    scored = model.classifier.score(pairs).select(*LINK_COLUMNS)
-    return scored if threshold is None else scored.where(F.col("confidence") > threshold)
+    if threshold is None:
+        return model.classifier.score(pairs).select(*LINK_COLUMNS)
+    scored = model.classifier.score(model.classifier.may_exceed(pairs, threshold))
+    return scored.select(*LINK_COLUMNS).where(F.col("confidence") > threshold)
 
 
 def rank_matches(scored: DataFrame, n: int) -> DataFrame:
@@ -143,26 +144,40 @@ def best_matches(
 ) -> DataFrame:
     """``rank_matches`` over all candidates, or over those that score above ``threshold``."""
     blocks = plan_block_join(messy, canonical, model)
-    if not blocks.crowded_rules:
-        return rank_matches(scores_above(blocks.joined(), model, threshold), n)
+    if blocks.crowded_rules:
+        return best_matches_of_copies(messy, canonical, model, n, threshold)
+    return rank_matches(scores_above(blocks.joined(), model, threshold), n)
 
-    copies = fold_copies(messy, model)
+
+def best_matches_of_copies(
+    messy: DataFrame, canonical: DataFrame, model: LinkModel, n: int, threshold: float | None
+) -> DataFrame:
+    """``best_matches`` for tables in which many records look alike to the model."""
+    copies, targets = concurrently(
+        messy.sparkSession,
+        lambda: fold_copies(messy, model),
+        lambda: materialize(_lowest_copies(_reachable(messy, canonical, model), model, n)),
+    )
     seekers = copies.representatives
-    targets = materialize(_lowest_copies(_reachable(messy, canonical, model), model, n))
+    whole = plan_block_join(seekers, targets, model)
+
+    def ranked(blocks: BlockJoin, above: float | None) -> DataFrame:
+        return rank_matches(scores_above(blocks.joined(), model, above), n)
 
     def search(above: float | None) -> DataFrame:
-        join = plan_block_join(seekers, targets, model, above, blocks.crowded_rules)
+        """Whoever has ``n`` matches above a stricter threshold needs no search at this one."""
+        blocks = plan_block_join(seekers, targets, model, above, whole.crowded_rules)
         stricter = stricter_threshold(model.classifier, above)
-        if not join.crowded_rules or stricter is None:
-            return rank_matches(scores_above(join.joined(), model, above), n)
+        if not blocks.crowded_rules or stricter is None:
+            return ranked(blocks, above)
         sure = materialize(search(stricter))
         settled = sure.where(F.col("match_rank") == n).select("messy_id")
         rest = materialize(seekers.join(settled.toDF("gid"), "gid", "left_anti"))
-        join = plan_block_join(rest, targets, model, above, blocks.crowded_rules)
-        found = rank_matches(scores_above(join.joined(), model, above), n)
-        return sure.join(settled, "messy_id", "left_semi").unionByName(found)
+        blocks = plan_block_join(rest, targets, model, above, whole.crowded_rules)
+        return sure.join(settled, "messy_id", "left_semi").unionByName(ranked(blocks, above))
 
-    return copies.unfold(materialize(search(threshold)), "messy_id")
+    found = search(threshold) if whole.crowded_rules else ranked(whole, threshold)
+    return copies.unfold(materialize(found), "messy_id")
 
 
 def link(

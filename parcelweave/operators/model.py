@@ -15,6 +15,8 @@ from parcelweave.operators.features import COMPARATORS, EDIT_EVIDENCE, Evidence
 # A link is accepted if its confidence is strictly above this.
 LINK_THRESHOLD = 0.8
 _MIN_LOG_ODDS = -50.0
+# Leaves room for floating-point error in a bound.
+_ALMOST_ONE = 1 - 1e-9
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,16 @@ class Classifier:
         featured = self.evidence.add_to(pairs)
         return featured.withColumn("confidence", computed_once(self.confidence()))
 
+    def may_exceed(self, pairs: DataFrame, threshold: float) -> DataFrame:
+        """Drop the pairs that would not pass even with each feature at its most favorable bound.
+
+        That settles most candidates without any costly distance.
+        """
+        favorable = [name for name, weight in self.weights.items() if weight > 0]
+        hopeful = self.evidence.add_bounds_to(pairs, favorable)
+        bounded = hopeful.select(*pairs.columns, computed_once(self.confidence()).alias("_at_best"))
+        return bounded.where(F.col("_at_best") > threshold * _ALMOST_ONE).drop("_at_best")
+
     def to_document(self) -> dict[str, Any]:
         return {
             "fields": list(self.evidence.fields),

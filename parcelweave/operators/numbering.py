@@ -3,6 +3,7 @@
 The table is sorted into ranges. One total per range is enough to tell each where it starts.
 """
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -10,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelweave.sources.scratch import checkpoint
-from parcelweave.sources.tables import small_table
+
+# Spark's increasing ids count the rows of a partition from 0 in their lower 33 bits.
+_ROWS_PER_PARTITION = 1 << 33
 
 
 def with_row_ids(
@@ -18,8 +21,7 @@ def with_row_ids(
 ) -> DataFrame:
     """Number the rows from 1 without gaps. Rows that tie take consecutive ids in any order."""
     ranged = _sorted_ranges(rows, order_by, F.lit(1))
-    row_id = F.col("_before") + F.col("_position") - F.col("_first_position") + 1
-    return ranged.select(row_id.alias(name), *rows.columns)
+    return ranged.select((F.col("_before") + F.col("_position") + 1).alias(name), *rows.columns)
 
 
 def with_total_before(
@@ -32,20 +34,16 @@ def with_total_before(
 
 
 def _sorted_ranges(rows: DataFrame, order_by: Sequence[Column | str], amount: Column) -> DataFrame:
+    """Add each row's ``_range``, its ``_position`` there, and the total ``_before`` that range."""
     # The source partition breaks ties, so a key with many equal rows can span several ranges.
     ranged = checkpoint(
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*order_by, "_source")
         .sortWithinPartitions(*order_by)
-        .withColumns(
-            {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        )
-    )
-    totals = sorted(ranged.groupBy("_range").agg(F.min("_position"), F.sum(amount)).collect())
-    sums_before = accumulate((total for _, _, total in totals), initial=0)
-    starts = small_table(
-        rows.sparkSession,
-        [(number, first, before) for (number, first, _), before in zip(totals, sums_before)],
-        "_range int, _first_position bigint, _before bigint",
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_position", F.monotonically_increasing_id() % _ROWS_PER_PARTITION)
     )
-    return ranged.join(F.broadcast(starts), "_range")
+    totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
+    sums_before = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
+    starts = F.from_json(F.lit(json.dumps(list(sums_before))), "array<bigint>")
+    return ranged.withColumn("_before", starts[F.col("_range")])

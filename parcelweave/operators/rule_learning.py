@@ -4,7 +4,9 @@ See Bilenko, Kamath and Mooney, "Adaptive Blocking" (ICDM 2006). Costs come from
 pair is ever formed.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations
 from typing import NamedTuple
@@ -24,9 +26,6 @@ from parcelweave.operators.skew import key_sizes
 from parcelweave.session import concurrently
 from parcelweave.sources.tables import small_table
 
-# No rule may pair more than this share of all pairs, and this many matches may stay uncovered.
-MAX_PAIR_SHARE = 0.1
-MAX_UNCOVERED = 5
 SKETCH_BUCKETS = 8192
 
 PICK_SCHEMA = (
@@ -36,6 +35,19 @@ _KEY = ("rule_index", "first", "second")
 _WIDE_COUNT = "decimal(19, 0)"
 
 
+@dataclass(frozen=True)
+class RuleLimits:
+    """When a rule costs too much, and when enough matches are covered."""
+
+    # The share of all pairs that one rule may give, and the matches that may stay uncovered.
+    max_pair_share: float = 0.1
+    max_uncovered: int = 5
+    # What all picks together may cost per messy record. This never bars the first pick.
+    max_pairs_per_record: float = math.inf
+    # If too many matches stay uncovered either way, the new matches that each later pick must add.
+    min_gain: int = 1
+
+
 class Pick(NamedTuple):
     pick_no: int
     rule_name: str
@@ -50,7 +62,8 @@ class Pick(NamedTuple):
 
 def possible_rules(predicates: Iterable[str] = BASIC_PREDICATES) -> list[Rule]:
     """Each predicate alone, and any two together."""
-    return [rule for size in (1, 2) for rule in combinations(sorted(predicates), size)]
+    names = sorted(predicates)
+    return [*combinations(names, 1), *combinations(names, 2)]
 
 
 def _keys(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -152,14 +165,9 @@ def learn_rules(
     canonical: DataFrame,
     matches: DataFrame,
     rules: Sequence[Rule],
-    max_uncovered: int = MAX_UNCOVERED,
-    max_pair_share: float = MAX_PAIR_SHARE,
-    max_pairs_per_record: float = float("inf"),
+    limits: RuleLimits = RuleLimits(),
 ) -> list[Pick]:
-    """Keep picking the rule that covers the most new matches per pair, ties to the first name.
-
-    ``max_pairs_per_record`` limits what the picks may cost together, but never bars the first.
-    """
+    """Keep picking the rule that covers the most new matches per pair, ties to the first name."""
     costs, patterns, messy_rows, canonical_rows = concurrently(
         messy.sparkSession,
         lambda: count_pairs(messy, canonical, rules).collect(),
@@ -170,28 +178,37 @@ def learn_rules(
     eligible = {
         name: int(pairs)
         for name, pairs in costs
-        if pairs and int(pairs) / (messy_rows * canonical_rows) <= max_pair_share
+        if pairs and int(pairs) / (messy_rows * canonical_rows) <= limits.max_pair_share
     }
     uncovered = {frozenset(predicates): count for predicates, count in patterns}
-    return _cover(eligible, uncovered, max_uncovered, max_pairs_per_record * max(messy_rows, 1))
+    budget = limits.max_pairs_per_record * max(messy_rows, 1)
+    picks = _cover(eligible, dict(uncovered), limits.max_uncovered, budget, min_gain=1)
+    if picks and picks[-1].left_uncovered > limits.max_uncovered:
+        return _cover(eligible, uncovered, limits.max_uncovered, budget, limits.min_gain)
+    return picks
 
 
 def _cover(
-    costs: Mapping[str, int], uncovered: dict[frozenset, int], max_uncovered: int, budget: float
+    costs: Mapping[str, int],
+    uncovered: dict[frozenset, int],
+    max_uncovered: int,
+    budget: float,
+    min_gain: int,
 ) -> list[Pick]:
     def covered_by(name: str) -> list[frozenset]:
         return [pattern for pattern in uncovered if pattern.issuperset(parse_rule(name))]
 
-    def yield_per_pair(name: str) -> Fraction:
-        return Fraction(sum(uncovered[pattern] for pattern in covered_by(name)), costs[name])
+    def gain(name: str) -> int:
+        return sum(uncovered[pattern] for pattern in covered_by(name))
+
+    def is_worthwhile(name: str) -> bool:
+        return costs[name] <= budget and gain(name) >= min_gain if picks else gain(name) > 0
 
     picks = []
     while sum(uncovered.values()) > max_uncovered:
-        affordable = (name for name in sorted(costs) if costs[name] <= budget or not picks)
-        useful = list(filter(covered_by, affordable))
-        if not useful:
+        if not (useful := list(filter(is_worthwhile, sorted(costs)))):
             break
-        name = max(useful, key=yield_per_pair)
+        name = max(useful, key=lambda name: Fraction(gain(name), costs[name]))
         gained = sum(uncovered.pop(pattern) for pattern in covered_by(name))
         budget -= costs[name]
         picks.append(Pick(len(picks) + 1, name, costs[name], gained, sum(uncovered.values())))

@@ -21,7 +21,7 @@ MAX_HOT_KEYS = 100_000
 # What one task is given, of work and of stored input.
 TASK_WORK = 10_000_000
 TASK_BYTES = 32 << 20
-MAX_TASKS = 200_000
+MIN_TASKS, MAX_TASKS = 2, 200_000
 # To keep all cores busy, a task may be given this many times less.
 _FINEST_TASKS = 256
 _MAX_TILES = 65_536
@@ -62,16 +62,15 @@ def core_count(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, full_tasks: float) -> int:
     """How many tasks to cut work into that would fill ``full_tasks`` of them."""
     to_fill_cores = min(core_count(spark), full_tasks * _FINEST_TASKS)
-    return math.ceil(max(1, to_fill_cores, min(full_tasks, MAX_TASKS)))
+    return math.ceil(max(MIN_TASKS, to_fill_cores, min(full_tasks, MAX_TASKS)))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to the cores ahead of costly work. Large ones split by themselves."""
     spark, full_tasks = rows.sparkSession, input_bytes(rows) / TASK_BYTES
-    tasks = task_count(spark, full_tasks)
-    if tasks == 1 or full_tasks > min(core_count(spark), _MAX_SPREAD_TASKS):
-        return rows
-    return rows.repartition(tasks, *keys)
+    if 1 / _FINEST_TASKS < full_tasks <= min(core_count(spark), _MAX_SPREAD_TASKS):
+        return rows.repartition(task_count(spark, full_tasks), *keys)
+    return rows
 
 
 def partners_of(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -121,7 +120,9 @@ def lookup_join(
 ) -> DataFrame:
     """``balanced_join`` for a ``table`` that has only a few rows per key, usually one."""
     rows, table = _joinable(rows, table, on, how)
-    if fits_broadcast(table) or fits_broadcast(rows):
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    if fits_broadcast(rows):
         return rows.join(table, list(on), how)
     sizes = rows.groupBy(*on).agg(F.count("*").alias("left_rows"), F.lit(1).alias("right_rows"))
     return join_in_tiles(rows, table, on, how, sizes)

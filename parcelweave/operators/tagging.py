@@ -47,7 +47,9 @@ class WordTagger:
             raise NotEnoughLabels("the records have no words to learn from")
         sequences = records.select(tagged_words(parts).alias("tagged"))
         examples = _with_features(sequences.withColumn("words", F.col("tagged.word")))
-        label = F.col("tagged.part")[F.col("word_no") - 1].cast("double").alias("label")
+        label = F.col("tagged.part")[F.col("word_no") - 1].cast("double")
+        # Declaring the classes spares MLlib a pass over the examples to count them.
+        label = label.alias("label", metadata={"ml_attr": {"type": "nominal", "vals": list(parts)}})
         model = NaiveBayes(smoothing=_SMOOTHING).fit(examples.select("features", label))
         return cls([name for name, seen in zip(parts, met) if seen], model)
 
@@ -95,7 +97,8 @@ def _with_features(sequences: DataFrame) -> DataFrame:
     exploded = (
         sequences.withColumn("upper", F.transform("words", lambda word: F.upper(word)))
         .withColumn("shapes", F.transform("upper", _shape))
-        .select("*", F.posexplode("words").alias("place", "word"))
+        .select("*", F.posexplode_outer("words").alias("place", "word"))
+        .where(place.isNotNull())
         .withColumn("word_no", place + 1)
         .withColumn("clues", F.array(*(F.concat_ws("\t", F.lit(k), *v) for k, v in clues.items())))
     )

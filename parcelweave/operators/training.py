@@ -14,8 +14,8 @@ from parcelweave.operators.blocking import PREDICATES, Rule, is_candidate
 from parcelweave.operators.features import TEXT_AND_POSITION_EVIDENCE, Evidence
 from parcelweave.operators.labels import PAIR, is_match
 from parcelweave.operators.model import Classifier, LinkModel
-from parcelweave.operators.rule_learning import MAX_UNCOVERED, Pick, learn_rules, possible_rules
-from parcelweave.operators.skew import materialize_if_large, spread
+from parcelweave.operators.rule_learning import Pick, RuleLimits, learn_rules, possible_rules
+from parcelweave.operators.skew import MIN_TASKS, materialize_if_large, spread
 from parcelweave.session import concurrently
 from parcelweave.sources.scratch import materialize
 from parcelweave.sources.tables import small_table
@@ -28,8 +28,10 @@ FOLDS = 3
 _EXAMPLES_PER_TASK = 200_000
 _TOLERANCE = 1e-3
 _WEIGHT_DECIMALS = 6
-# With few labels, a handful of uncovered matches would stand for a large loss of links.
-_MAX_UNCOVERED_SHARE = 0.01
+# With fewer labelled matches, even a handful left uncovered would stand for a large loss of links.
+_FEW_MATCHES = 250
+# Every rule shuffles both tables once more, so it must add at least this share of the matches.
+_MIN_GAIN_SHARE = 0.003
 
 
 class NotEnoughLabels(ValueError):
@@ -74,7 +76,7 @@ def fit_classifier(
     """
     total, _ = _count_labels(examples)
     rows = (
-        examples.repartition(math.ceil(total / _EXAMPLES_PER_TASK), *PAIR)
+        examples.repartition(MIN_TASKS + total // _EXAMPLES_PER_TASK, *PAIR)
         .sortWithinPartitions(*PAIR)
         .select(array_to_vector(_feature_array(evidence)), is_match().cast("double"))
         .toDF("features", "label")
@@ -120,18 +122,22 @@ def _affordable_rules(
         if len({PREDICATES[part].columns for part in rule}) == len(rule)
     ]
     different = (spread(side.select(*columns).distinct(), *columns) for side in (messy, canonical))
-    return learn_rules(
-        *map(materialize_if_large, different),
-        matches,
-        rules,
-        max_uncovered=min(MAX_UNCOVERED, int(_MAX_UNCOVERED_SHARE * match_count)),
+    limits = RuleLimits(
+        max_uncovered=RuleLimits.max_uncovered if match_count >= _FEW_MATCHES else 0,
         max_pairs_per_record=CANDIDATE_BUDGET,
+        min_gain=math.ceil(_MIN_GAIN_SHARE * match_count),
     )
+    return learn_rules(*map(materialize_if_large, different), matches, rules, limits)
 
 
 def _without_implied(rules: Sequence[Rule]) -> tuple[Rule, ...]:
     """Drop the rules that only narrow another one, as they add no candidates."""
-    return tuple(rule for rule in rules if not any(set(other) < set(rule) for other in rules))
+    demands = {
+        rule: set(rule).union(*(PREDICATES[part].implies for part in rule)) for rule in rules
+    }
+    return tuple(
+        rule for rule in rules if not any(less < demands[rule] for less in demands.values())
+    )
 
 
 def cross_validate(examples: DataFrame, evidence: Evidence, exponents: Sequence[int]) -> DataFrame:

@@ -30,12 +30,16 @@ def reproject_footprints(
     converted = {"geom": reproject_wkb("geom", ILLINOIS_EAST), "geom_srid": F.lit(LNG_LAT_SRID)}
     TableStore(spark, output_dir).replace("footprints_lng_lat", footprints.withColumns(converted))
 
-    parts = footprints.select("gid", decode_outline("geom", ILLINOIS_EAST).alias("part"))
+    parts, part, numbers = footprints, decode_outline("geom", ILLINOIS_EAST), []
     for number in ("polygon_no", "ring_no", "vertex_no"):
-        inner = F.posexplode("part").alias(number, "part")
-        parts = parts.select(*parts.columns[:-1], inner).withColumn(number, F.col(number) + 1)
-    x, y = (F.nanvl(F.col("part")[axis], F.lit(None)) for axis in "xy")
-    return parts.withColumns({"lng": x, "lat": y}).drop("part")
+        parts = parts.select("gid", *numbers, F.posexplode(part).alias(number, "part"))
+        part, numbers = F.col("part"), [*numbers, number]
+    return parts.select(
+        "gid",
+        *((F.col(number) + 1).alias(number) for number in numbers),
+        F.nanvl(part["x"], F.lit(None)).alias("lng"),
+        F.nanvl(part["y"], F.lit(None)).alias("lat"),
+    )
 
 
 def footprint_measures(spark: SparkSession, data_dir: str) -> DataFrame:

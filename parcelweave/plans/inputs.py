@@ -57,17 +57,18 @@ class Inputs:
 
     def link_records(self, side: str) -> DataFrame:
         """``gid, address, lng, lat`` of the buildings (messy) or the addresses (canonical)."""
-        return as_link_records(self.buildings if side == MESSY else self.addresses, side)
+        if side == MESSY:
+            return as_link_records(self.buildings, side)
+        return spread(as_link_records(self.addresses, side), "gid")
 
     def positions(self, side: str) -> DataFrame:
-        return self.link_records(side).drop("address")
+        layer = self.buildings if side == MESSY else self.addresses
+        return as_link_records(layer, side).drop("address")
 
     def standardized(self) -> tuple[DataFrame, DataFrame]:
         """The messy and the canonical records with their components, for a single pass."""
-        return (
-            self.vocabulary.standardize(self.link_records(MESSY)),
-            self.vocabulary.standardize(spread(self.link_records(CANONICAL), "gid")),
-        )
+        messy, canonical = map(self.link_records, (MESSY, CANONICAL))
+        return self.vocabulary.standardize(messy), self.vocabulary.standardize(canonical)
 
     def records(self, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """``gid`` and ``columns`` of the ``standardized`` records, stored for many passes."""

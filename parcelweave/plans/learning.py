@@ -8,12 +8,11 @@ from parcelweave.operators.edits import UPSERT
 from parcelweave.operators.features import TEXT_AND_POSITION_EVIDENCE, TEXT_EVIDENCE
 from parcelweave.operators.labels import PAIR, is_match, judged_pairs, update_label_store
 from parcelweave.operators.layers import text_records
-from parcelweave.operators.matching import link, link_changes
-from parcelweave.operators.model import Classifier, LinkModel
+from parcelweave.operators.matching import best_matches_of_copies, link, link_changes
+from parcelweave.operators.model import LINK_THRESHOLD, Classifier, LinkModel
 from parcelweave.operators.rule_learning import (
-    MAX_PAIR_SHARE,
-    MAX_UNCOVERED,
     PICK_SCHEMA,
+    RuleLimits,
     coverage,
     estimate_pairs,
     learn_rules,
@@ -162,14 +161,14 @@ def learn_blocking_rules(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    max_uncovered: int = MAX_UNCOVERED,
-    max_pair_share: float = MAX_PAIR_SHARE,
+    max_uncovered: int = RuleLimits.max_uncovered,
+    max_pair_share: float = RuleLimits.max_pair_share,
 ) -> DataFrame:
     """Pick cheap rules until nearly all labelled matches are covered, and store those left over."""
     inputs, store, rules = Inputs(spark, data_dir), TableStore(spark, output_dir), possible_rules()
     records = inputs.records(["address", *rule_columns(rules)])
     matches = inputs.judged(records).where(is_match())
-    picks = learn_rules(*records, matches, rules, max_uncovered, max_pair_share)
+    picks = learn_rules(*records, matches, rules, RuleLimits(max_pair_share, max_uncovered))
     chosen = [pick.rule for pick in picks]
     store.save_document("blocking_rules", {"rules": [rule_name(rule) for rule in chosen]})
     reports = {
@@ -193,7 +192,9 @@ def link_tax_locations(
         inputs.table("taxes").select("property_location").dropna().distinct()
     )
     messy = comparable(text_records(texts, "property_location"), MESSY, inputs.vocabulary, model)
-    links = link(messy, canonical, model).withColumnRenamed("messy_id", "property_location")
+    # The units of one building have a text each, but all the same components.
+    best = best_matches_of_copies(messy, canonical, model, 1, LINK_THRESHOLD)
+    links = best.selectExpr("messy_id AS property_location", "canonical_id", "confidence")
     return texts.join(store.replace("location_matches", links), "property_location", "left")
 
 
@@ -202,8 +203,8 @@ def tag_address_words(
 ) -> DataFrame:
     """Learn from the buildings which word is which address part, and tag the words of the edits."""
     inputs, parts = Inputs(spark, data_dir), BUILDING_ADDRESS_PARTS
-    tagger = WordTagger.train(spread(inputs.table("buildings").select(*parts)), parts)
+    tagger = WordTagger.train(inputs.footprints, parts)
     tagger.save(TableStore(spark, output_dir))
     upserts = inputs.table("building_edits").where(F.col("edit_kind") == UPSERT)
-    once = upserts.select("edit_id", *parts).distinct()
+    once = spread(upserts.select("edit_id", *parts).distinct(), "edit_id")
     return tagger.tag(once.select("edit_id", tagged_words(parts)["word"].alias("words")))

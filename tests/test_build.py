@@ -7,6 +7,7 @@ import pytest
 
 from parcelweave.cli import jobs, main, make_parser
 from parcelweave.operators.model import DEFAULT_MODEL, LinkModel
+from parcelweave.operators.parcels import flatten_properties
 from parcelweave.plans.build import build, build_from_archives
 from parcelweave.schemas import ADDRESS_ATTRIBUTES, BUILDING_ATTRIBUTES
 from parcelweave.sources.archives import read_download_folder
@@ -95,16 +96,13 @@ def test_only_what_is_missing_or_out_of_date_is_built(
     assert 0 < store.read("properties").count() < rows
 
 
-def test_the_command_line_builds_from_a_download_folder(spark, tiny_dir, downloads, tmp_path):
+def test_the_command_line_builds_from_downloads(spark, tiny_dir, downloads, tmp_path, output_dir):
     (tmp_path / "model.json").write_text(json.dumps(DEFAULT_MODEL.to_document()))
-    options = (
-        {"downloads": downloads, "model": tmp_path / "model.json", "result": tmp_path / "result"}
-    )
-    main(
-        ["build_from_archives", tiny_dir, *(f"--{name}={value}" for name, value in options.items())]
-    )
-    wanted = combined_from_archives(tiny_dir, tmp_path / "tables")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), wanted)
+    options = {"downloads": downloads, "model": tmp_path / "model.json", "output-dir": output_dir}
+    main(["build_from_archives", tiny_dir, *(f"--{name}={path}" for name, path in options.items())])
+    main(["stored_table", output_dir, "properties", f"--result={tmp_path}/result"])
+    exported = flatten_properties(spark.read.parquet(f"{tmp_path}/result"))
+    assert_same_rows(exported, combined_from_archives(tiny_dir, tmp_path / "tables"))
 
 
 def test_job_parameters_become_typed_options():

@@ -5,9 +5,10 @@ import random
 import pytest
 
 from parcelweave.operators import matching, nearest, skew
-from parcelweave.operators.blocking import count_candidates
+from parcelweave.operators.blocking import CANONICAL, MESSY, count_candidates, pair_candidates
 from parcelweave.operators.duplicates import duplicate_clusters
-from parcelweave.operators.model import DEFAULT_MODEL
+from parcelweave.operators.features import EDIT_EVIDENCE, TEXT_AND_POSITION_EVIDENCE
+from parcelweave.operators.model import DEFAULT_MODEL, Classifier
 from parcelweave.sources.scratch import materialize
 from parcelweave.sources.tables import small_table
 from tests import brute_force
@@ -76,6 +77,22 @@ def test_split_blocks_lose_no_passing_pair(frames, ranked, always_crowded, thres
     assert_same_rows(matching.pairs_above(*frames, DEFAULT_MODEL, threshold), wanted)
 
 
+@pytest.mark.parametrize("evidence", [EDIT_EVIDENCE, TEXT_AND_POSITION_EVIDENCE])
+def test_cheap_bounds_drop_no_passing_pair_whatever_the_weights(frames, evidence):
+    chance = random.Random(8)
+    pairs = materialize(pair_candidates(*frames, DEFAULT_MODEL.rules)).selectExpr(
+        "*",
+        *(f"right({side}_house, 1) AS {side}_direction" for side in (MESSY, CANONICAL)),
+        *(f"substr({side}_street, 4) AS {side}_street_type" for side in (MESSY, CANONICAL)),
+    )
+    for _ in range(3):
+        weights = {name: chance.uniform(-3, 1.5) for name in evidence.features}
+        classifier = Classifier(evidence, 1.0, weights)
+        hopeful = classifier.may_exceed(pairs, 0.5)
+        passing = [classifier.score(rows).where("confidence > 0.5") for rows in (pairs, hopeful)]
+        assert 0 < passing[0].count() == passing[1].count() <= hopeful.count() < pairs.count()
+
+
 def test_hot_blocks_are_tiled_without_changing_links(frames, ranked, no_broadcast, monkeypatch):
     monkeypatch.setattr(skew, "TILE_WORK", 500)
     wanted = [pairs[0] for pairs in ranked.values() if pairs and pairs[0]["confidence"] > 0.8]

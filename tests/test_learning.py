@@ -61,8 +61,9 @@ def test_learned_links_rival_the_default_model_on_held_out_pairs(trained, duck,
 
 
 def test_training_reports_its_rules_and_keeps_its_labels_and_sample(trained, duck):
-    store, _ = trained
-    last_pick = max(store.read("rule_picks").collect())
+    store, links = trained
+    first_pick, *_, last_pick = sorted(store.read("rule_picks").collect())
+    assert first_pick.pairs < 2 * len(links)
     assert last_pick.left_uncovered == store.read("uncovered_matches").count() <= 5
     assert store.read("training_sample").count() == 75_000
     assert_same_rows(store.read("labels"), expected(duck, "merge_labels"))
