@@ -1,5 +1,8 @@
 """Learn from labelled pairs how to block, how to score, and how to read free address text."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from parcelweave.operators.matching import best_matches_of_copies, link, link_ch
 from parcelweave.operators.model import LINK_THRESHOLD, Classifier, LinkModel
 from parcelweave.operators.rule_learning import (
     PICK_SCHEMA,
+    Pick,
     RuleLimits,
     coverage,
     estimate_pairs,
@@ -40,33 +44,40 @@ from parcelweave.sources.tables import small_table
 TRAIN_THROUGH = 4
 PENALTY_EXPONENTS = range(-5, 1)
 
+log = logging.getLogger(__name__)
+
 
 def learn_and_store_links(
     inputs: Inputs, store: TableStore, train_through: int = TRAIN_THROUGH
 ) -> DataFrame:
     """Link with the model in ``store``, after training and saving one if there is none."""
     messy, canonical = inputs.records(TRAINING_COLUMNS)
-    if not store.exists("model"):
-
-        def train() -> LinkModel:
-            labels = update_label_store(store, inputs.table("pair_labels"))
-            known = labels.where(F.col("label_round") <= train_through)
-            training = train_model(messy, canonical, judged_pairs(known, messy, canonical))
-            store.replace_all(
-                {
-                    "rule_picks": small_table(store.spark, training.picks, PICK_SCHEMA),
-                    "uncovered_matches": training.uncovered.select(*READABLE_PAIR),
-                }
-            )
-            return training.model
-
-        model, _ = concurrently(
-            store.spark, train, lambda: store_training_sample(messy, canonical, store)
-        )
+
+    def train() -> LinkModel:
+        labels = update_label_store(store, inputs.table("pair_labels"))
+        known = labels.where(F.col("label_round") <= train_through)
+        training = train_model(messy, canonical, judged_pairs(known, messy, canonical))
+        _store_rule_report(store, training.picks, training.uncovered)
+        return training.model
+
+    if store.exists("model"):
+        log.info("not training, since %s holds a model", store.root)
+    else:
+        sample = partial(store_training_sample, messy, canonical, store)
+        model, _ = concurrently(store.spark, train, sample)
         store.save_document("model", model.to_document())
     return store_links(messy, canonical, saved_model(store), store)
 
 
+def _store_rule_report(store: TableStore, picks: list[Pick], uncovered: DataFrame) -> DataFrame:
+    """Store the picks and the matches that they leave uncovered, and return the picks."""
+    reports = {
+        "rule_picks": small_table(store.spark, picks, PICK_SCHEMA),
+        "uncovered_matches": uncovered.select(*READABLE_PAIR),
+    }
+    return store.replace_all(reports)["rule_picks"]
+
+
 def train_and_link(
     spark: SparkSession,
     data_dir: str,
@@ -171,11 +182,7 @@ def learn_blocking_rules(
     picks = learn_rules(*records, matches, rules, RuleLimits(max_pair_share, max_uncovered))
     chosen = [pick.rule for pick in picks]
     store.save_document("blocking_rules", {"rules": [rule_name(rule) for rule in chosen]})
-    reports = {
-        "rule_picks": small_table(spark, picks, PICK_SCHEMA),
-        "uncovered_matches": matches.where(~is_candidate(chosen)).select(*READABLE_PAIR),
-    }
-    return store.replace_all(reports)["rule_picks"]
+    return _store_rule_report(store, picks, matches.where(~is_candidate(chosen)))
 
 
 def link_tax_locations(

@@ -202,7 +202,7 @@ def _scan(
                 try:
                     if archive.get("superseded"):
                         raise Unusable("superseded", "the same file was fetched again later")
-                    for columns in visit(archive, _verified(file)):
+                    for columns in visit(archive, verified_archive(file)):
                         numbers = row_count + 1 + np.arange(len(next(iter(columns.values()))))
                         row_count += len(numbers)
                         numbered = {"row_no": numbers, **columns}
@@ -222,7 +222,7 @@ def _open(archive: dict) -> BinaryIO:
     )
 
 
-def _verified(file: BinaryIO) -> ZipFile:
+def verified_archive(file: BinaryIO) -> ZipFile:
     """The archive, once every member has been unpacked and has passed its checksum."""
     # An I/O error on a stored file is a reason to retry the task, not a fault of the archive.
     damage = (*_DAMAGE, OSError) if isinstance(file, io.BytesIO) else _DAMAGE

@@ -33,7 +33,7 @@ MAX_RECORD_BYTES = 1 << 30
 _CHUNK_BYTES = 1 << 20
 _QUOTE, _LINE_FEED = b'"\n'
 
-_FIELD = r'\G((?:[^,"]++|"[^"]*+")*+),'
+_FIELD = r'\G([^,"]*+(?:"[^"]*+"[^,"]*+)*+),'
 # Two quoted runs that touch are one run with a doubled quote in it.
 _QUOTED_RUN, _UNQUOTED = r'"([^"]*+)"(?=("?))', "$1$2"
 

@@ -11,6 +11,7 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import BinaryIO, NamedTuple
+from zipfile import ZipExtFile
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,7 @@ _DBF_TYPES = {"C": "string", "N": "double", "F": "double", "D": "date", "L": "bo
 RECORDS_PER_RANGE = 8192
 MAX_ATTRIBUTES = 2046
 _RECORDS_PER_TASK = 500_000
+_SKIP_BYTES = 1 << 20
 FIELDS_TYPE = "array<struct<field_name: string, field_type: string, width: int, start: int>>"
 
 
@@ -66,8 +68,19 @@ def _require(condition: bool, problem: str) -> None:
         raise Unusable("malformed", problem)
 
 
+def _move_to(file: BinaryIO, offset: int) -> None:
+    if not isinstance(file, ZipExtFile):
+        file.seek(offset)
+        return
+    # Some Python versions lose their place when seeking ahead in one of several open ZIP members.
+    if offset < file.tell():
+        file.seek(0)
+    while file.read(min(offset - file.tell(), _SKIP_BYTES)):
+        pass
+
+
 def _read_at(file: BinaryIO, offset: int, size: int) -> bytes:
-    file.seek(int(offset))
+    _move_to(file, int(offset))
     data = file.read(int(size))
     _require(len(data) == size, "a file of the layer is cut off")
     return data
@@ -136,7 +149,8 @@ class Layer:
         if (np.diff(offsets) == spans[:-1]).all():
             data = _read_at(self._shp, offsets[0], spans.sum())
         else:
-            data = b"".join(_read_at(self._shp, *record) for record in zip(offsets, spans))
+            moved = {n: _read_at(self._shp, offsets[n], spans[n]) for n in np.argsort(offsets)}
+            data = b"".join(moved[n] for n in range(count))
         self._check_shapes(data, (np.cumsum(spans) - sizes)[live], sizes[live])
         headers_and_shapes = np.column_stack([spans - sizes, sizes]).ravel()
         return _slices(data, headers_and_shapes).take(2 * live + 1)
@@ -210,7 +224,7 @@ def _is_null(shape: bytes | None) -> bool:
     return shape is None or shape[0] == NULL_SHAPE
 
 
-def _polygon_wkb(shape: bytes) -> bytes:
+def polygon_wkb(shape: bytes) -> bytes:
     """Each clockwise ring starts a polygon, and the counter-clockwise ones after it are holes."""
     rings, vertices = struct.unpack_from("<2i", shape, 36)
     starts = struct.unpack_from(f"<{rings}i", shape, POLYGON_HEADER_BYTES)
@@ -230,7 +244,7 @@ def shape_to_wkb(shape: Column | str) -> Column:
 
     @F.arrow_udf("binary")
     def polygons_to_wkb(shapes: pa.Array) -> pa.Array:
-        outlines = [None if _is_null(s) else _polygon_wkb(s) for s in shapes.to_pylist()]
+        outlines = [None if _is_null(s) else polygon_wkb(s) for s in shapes.to_pylist()]
         return pa.array(outlines, pa.binary())
 
     return polygons_to_wkb(shape)

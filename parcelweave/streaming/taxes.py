@@ -35,15 +35,13 @@ def stream_tax_deliveries(
     store, ledger = TableStore(spark, output_dir), "tax_editions"
 
     def write(archives: DataFrame, notes: Notes) -> None:
-        editions = latest_per_key(
-            archives.select("file_name", *EDITION_ORDER), "file_name", EDITION_ORDER
-        )
+        arrived = archives.select("file_name", *EDITION_ORDER)
+        editions = latest_per_key(arrived, "file_name", EDITION_ORDER)
         counting = store.read(ledger) if store.exists(ledger) else editions.limit(0)
         newer = materialize(newer_than(editions, counting, "file_name", EDITION_ORDER))
         # The new ids are among those replaced, so that repeating a stopped batch doubles nothing.
-        replaced = (
-            counting.join(newer, "file_name", "left_semi").unionByName(newer).select("archive_id")
-        )
+        known = counting.unionByName(arrived)
+        replaced = known.join(newer, "file_name", "left_semi").select("archive_id")
         delivery = read_tax_delivery(archives.join(newer, "archive_id", "left_semi"))
         changes = {
             "taxes": delivery.rows,
@@ -67,7 +65,7 @@ def stream_property_rows(
     model: LinkModel | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Append to ``properties`` as tax records arrive. The buildings are linked on the first run."""
+    """Append to ``streamed_properties`` as tax records arrive. Links are made on the first run."""
     inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
     if not store.exists("addressed_buildings"):
         linked = apply_links(inputs.buildings, inputs.links(saved_model(store, model)))
@@ -75,8 +73,8 @@ def stream_property_rows(
     addressed = store.read("addressed_buildings")
 
     def write(taxes: DataFrame, notes: Notes) -> None:
-        store.append("properties", property_rows(addressed, taxes), notes)
+        store.append("streamed_properties", property_rows(addressed, taxes), notes)
 
     taxes = stream_table(spark, data_dir, "taxes").select(*PROPERTY_TAX_COLUMNS.values())
-    run_into(store, "properties", taxes, write, every)
-    return flatten_properties(store.read("properties"))
+    run_into(store, "streamed_properties", taxes, write, every)
+    return flatten_properties(store.read("streamed_properties"))
