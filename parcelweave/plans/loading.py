@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelweave.functions.points import lng_lat
 from parcelweave.functions.projection import ILLINOIS_EAST
+from parcelweave.functions.text import to_latin1
 from parcelweave.operators.layers import prepare_address_layer, prepare_building_layer
 from parcelweave.operators.validation import fail_on_any
 from parcelweave.schemas import ADDRESS_ATTRIBUTES, BUILDING_ATTRIBUTES, TAX_FIELDS
@@ -143,9 +144,13 @@ def layer_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tax_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List each violation of the tax schema, and store the bad records whole for correction."""
+    """List each violation of the tax schema, and store the bad records whole.
+
+    ``taxes_rejected_csv`` holds them as delivered, to be corrected and given to ``load_tax_file``.
+    """
+    store = TableStore(spark, output_dir)
     delivery = read_tax_delivery(read_table(spark, data_dir, "source_archives"))
-    rejected = TableStore(spark, output_dir).replace(
-        "taxes_rejected_records", delivery.rejected_records
-    )
+    rejected = store.replace("taxes_rejected_records", delivery.rejected_records)
+    as_delivered = rejected.select(to_latin1("record").cast("string").alias("record"))
+    store.replace("taxes_rejected_csv", as_delivered, file_format="text")
     return rejected.select("archive_id", "record_no", F.inline("violations"))

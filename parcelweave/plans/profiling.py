@@ -1,5 +1,6 @@
 """What the source tables are like: completeness, widths, keys, skew and spelling."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,28 +28,26 @@ _SLOTS = {"string": "text", "int": "whole", "bigint": "whole", "double": "real"}
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null, blank, zero and different values of every source column."""
-    profiles = (
-        _profile(read_table(spark, data_dir, name).drop("geom")).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name in ("addresses", "buildings", "taxes")
-    )
-    return reduce(DataFrame.union, profiles)
+    tables = ("addresses", "buildings", "taxes")
+    profiles = {name: _profile(read_table(spark, data_dir, name).drop("geom")) for name in tables}
+    return _stacked("table_name", profiles)
+
+
+def _stacked(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Tables of the same shape as one, with the name of each in ``column``."""
+    named = (rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())
+    return reduce(DataFrame.union, named)
 
 
 def _profile(rows: DataFrame) -> DataFrame:
-    """All columns at once, as one table of values that is counted within each task first."""
-    slots = list(dict.fromkeys(_SLOTS.values()))
-    nothing = F.lit(None)
-    cells = [
-        part
-        for place, (name, sql_type) in enumerate(rows.dtypes)
-        for part in (
-            F.lit(place),
-            *(_widened(name, slot) if slot == _SLOTS[sql_type] else nothing for slot in slots),
-        )
-    ]
-    values = rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias("place", *slots))
+    """All columns at once: each value becomes a row, in the slot for its kind of type."""
+    slots, cells = ("text", "whole", "real"), []
+    for place, (name, sql_type) in enumerate(rows.dtypes):
+        value = f"bigint({name})" if sql_type == "int" else name
+        cells += [str(place), *(value if slot == _SLOTS[sql_type] else "NULL" for slot in slots)]
+    values = (
+        rows.selectExpr(f"stack({len(rows.columns)}, {', '.join(cells)})").toDF("place", *slots)
+    )
     is_null = F.col("text").isNull() & F.col("whole").isNull() & F.col("real").isNull()
 
     def rows_where(condition: Column) -> Column:
@@ -70,10 +69,6 @@ def _profile(rows: DataFrame) -> DataFrame:
     return names.join(counts, "place", "left").drop("place").fillna(0)
 
 
-def _widened(name: str, slot: str) -> Column:
-    return F.col(name).cast("bigint") if slot == "whole" else F.col(name)
-
-
 def check_widths(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -82,11 +77,9 @@ def check_widths(
     Offending rows are stored uncut as ``<table>_overlong``. With ``strict``, they fail the job.
     """
     inputs = Inputs(spark, data_dir)
+    tax_widths = {field.name: field.width for field in TAX_FIELDS if field.width}
     declared = {
-        "taxes": (
-            inputs.table("taxes"),
-            {field.name: field.width for field in TAX_FIELDS if field.width},
-        ),
+        "taxes": (inputs.table("taxes"), tax_widths),
         "buildings": (inputs.buildings, {"address": BUILDING_ADDRESS_WIDTH}),
         "addresses": (inputs.addresses, {"address": CANONICAL_ADDRESS_WIDTH}),
     }
@@ -94,11 +87,7 @@ def check_widths(
     for name, offenders in TableStore(spark, output_dir).replace_all(quarantines).items():
         if strict:
             fail_on_any(offenders, f"text exceeds its declared width, see {name}")
-    reports = (
-        width_report(*table).select(F.lit(name).alias("table_name"), "*")
-        for name, table in declared.items()
-    )
-    return reduce(DataFrame.union, reports)
+    return _stacked("table_name", {name: width_report(*table) for name, table in declared.items()})
 
 
 def pin_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,14 +162,8 @@ def frequent_join_keys(
     }
     for side, records in zip((MESSY, CANONICAL), inputs.standardized()):
         sources[side] = block_map(records, model.rules).select("block_key")
-    keys = reduce(
-        DataFrame.union, (rows.select(F.lit(name), "*") for name, rows in sources.items())
-    )
-    counts = materialize(
-        keys.toDF("key_source", "join_key")
-        .groupBy("key_source", "join_key")
-        .agg(F.count("*").alias("estimated_rows"))
-    )
+    keys = _stacked("key_source", sources).toDF("key_source", "join_key")
+    counts = materialize(keys.groupBy(*keys.columns).agg(F.count("*").alias("estimated_rows")))
     totals = counts.groupBy("key_source").agg(F.sum("estimated_rows").alias("total"))
     frequent = F.col("estimated_rows") * one_in >= F.col("total")
     return counts.join(F.broadcast(totals), "key_source").where(frequent).drop("total")
@@ -190,10 +173,7 @@ def similar_street_names(spark: SparkSession, data_dir: str, min_jaccard: float
     """Suggest canonical spellings for the building streets that no address has."""
     streets = (side.select("street") for side in Inputs(spark, data_dir).standardized())
     known = materialize(key_sizes(*streets, ["street"])).dropna()
-    is_canonical = F.col("right_rows") > 0
-    misspelled, canonical = (
-        known.where(side).select("street") for side in (~is_canonical, is_canonical)
-    )
-    return similar_names(misspelled, canonical, min_jaccard).toDF(
-        "messy_street", "canonical_street", "jaccard"
-    )
+    misspelled = known.where("right_rows = 0").select("street")
+    canonical = known.where("right_rows > 0").select("street")
+    similar = similar_names(misspelled, canonical, min_jaccard)
+    return similar.toDF("messy_street", "canonical_street", "jaccard")

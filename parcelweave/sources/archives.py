@@ -103,13 +103,12 @@ def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mark_superseded(archives: DataFrame) -> DataFrame:
-    """Add ``superseded``: true if the same file was fetched again later. No bytes are moved."""
-    newest = archives.groupBy("dataset", "file_name").agg(
-        F.max(F.struct(*EDITION_ORDER)).alias("e")
-    )
-    older = archives.select("archive_id").join(
-        newest.select("e.archive_id"), "archive_id", "left_anti"
-    )
+    """Add ``superseded`` unless it is there: true if the same file was fetched again later."""
+    if "superseded" in archives.columns:
+        return archives
+    last_fetch = F.max(F.struct(*EDITION_ORDER))["archive_id"].alias("archive_id")
+    newest = archives.groupBy("dataset", "file_name").agg(last_fetch)
+    older = archives.select("archive_id").join(newest, "archive_id", "left_anti")
     marks = materialize_if_large(older).withColumn("superseded", F.lit(True))
     return archives.join(marks, "archive_id", "left")
 
@@ -196,9 +195,9 @@ def _scan(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in rows_of(batches):
             audit = {name: archive[name] for name in ("archive_id", "dataset", "file_name")}
-            status, problem, row_count = USABLE, None, 0
+            row_count = 0
             with _open(archive) as file:
-                audit["size_bytes"] = file.seek(0, io.SEEK_END)
+                audit |= {"size_bytes": file.seek(0, io.SEEK_END), "status": USABLE}
                 try:
                     if archive.get("superseded"):
                         raise Unusable("superseded", "the same file was fetched again later")
@@ -208,18 +207,16 @@ def _scan(
                         numbered = {"row_no": numbers, **columns}
                         yield arrow_batch(layout, numbered, archive_id=archive["archive_id"])
                 except Unusable as fault:
-                    status, problem = fault.status, fault.problem
-            yield arrow_batch(
-                layout, {}, **audit, status=status, problem=problem, row_count=row_count
-            )
+                    audit |= {"status": fault.status, "problem": fault.problem}
+            yield arrow_batch(layout, {}, **audit, row_count=row_count)
 
     return spread(archives, "archive_id").mapInArrow(scan, schema)
 
 
 def _open(archive: dict) -> BinaryIO:
-    return io.BytesIO(archive["zip_bytes"]) if "zip_bytes" in archive else open_in_task(
-        archive["path"]
-    )
+    if "zip_bytes" in archive:
+        return io.BytesIO(archive["zip_bytes"])
+    return open_in_task(archive["path"])
 
 
 def verified_archive(file: BinaryIO) -> ZipFile:

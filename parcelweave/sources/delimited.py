@@ -130,9 +130,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in rows_of(batches):
             with open_in_task(part["path"]) as file:
-                feeds, quotes_at_feed, quotes = _line_feeds(
-                    file.read_at(part["size"], part["start"])
-                )
+                data = file.read_at(part["size"], part["start"])
+            feeds, quotes_at_feed, quotes = _line_feeds(data)
             odd = int((quotes_at_feed % 2).sum())
             counts = {"quotes": quotes, "even_feeds": len(feeds) - odd, "odd_feeds": odd}
             yield arrow_batch(tally_layout, {}, **part, **counts)
@@ -145,14 +144,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def before(name: str) -> Column:
         return F.sum(name).over(Window.partitionBy("path").orderBy("start")) - F.col(name)
 
-    unquoted = (
-        F.when(F.col("quotes_before") % 2 == 0, F.col("even_feeds")).otherwise(F.col("odd_feeds"))
-    )
     return (
         ranges.repartition(tasks)
         .mapInArrow(tally, tally_schema)
         .withColumn("quotes_before", before("quotes"))
-        .withColumn("ends", unquoted)
+        .withColumn("ends", F.expr("if(quotes_before % 2 = 0, even_feeds, odd_feeds)"))
         .select("path", "start", "quotes_before", before("ends").alias("ends_before"), "ends")
         .where((F.col("ends") > 0) | (F.col("start") == 0))
         .repartition(tasks)

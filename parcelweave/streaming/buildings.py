@@ -35,9 +35,8 @@ def _linker(inputs: Inputs, model: LinkModel) -> Callable[[DataFrame], DataFrame
 
     def linked(buildings: DataFrame) -> DataFrame:
         prepared = prepare_building_layer(buildings)
-        return apply_links(
-            prepared, link(comparable(prepared, MESSY, vocabulary, model), canonical, model)
-        )
+        messy = comparable(prepared, MESSY, vocabulary, model)
+        return apply_links(prepared, link(messy, canonical, model))
 
     return linked
 

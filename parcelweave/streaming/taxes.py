@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelweave.operators.edits import latest_per_key, newer_than
 from parcelweave.operators.matching import apply_links
@@ -35,22 +36,22 @@ def stream_tax_deliveries(
     store, ledger = TableStore(spark, output_dir), "tax_editions"
 
     def write(archives: DataFrame, notes: Notes) -> None:
-        arrived = archives.select("file_name", *EDITION_ORDER)
+        arrived = materialize(archives.select("file_name", *EDITION_ORDER))
         editions = latest_per_key(arrived, "file_name", EDITION_ORDER)
         counting = store.read(ledger) if store.exists(ledger) else editions.limit(0)
         newer = materialize(newer_than(editions, counting, "file_name", EDITION_ORDER))
         # The new ids are among those replaced, so that repeating a stopped batch doubles nothing.
         known = counting.unionByName(arrived)
         replaced = known.join(newer, "file_name", "left_semi").select("archive_id")
-        delivery = read_tax_delivery(archives.join(newer, "archive_id", "left_semi"))
+        current = archives.join(newer, "archive_id", "left_semi")
+        delivery = read_tax_delivery(current.withColumn("superseded", F.lit(False)))
         changes = {
             "taxes": delivery.rows,
             "taxes_rejected_records": delivery.rejected_records,
             "taxes_unusable_archives": delivery.unusable_archives,
         }
-        concurrently(
-            spark, *(partial(store.upsert, name, replaced, rows) for name, rows in changes.items())
-        )
+        upserts = (partial(store.upsert, name, replaced, rows) for name, rows in changes.items())
+        concurrently(spark, *upserts)
         store.upsert(ledger, newer.select("file_name"), newer, notes)
 
     archives = of_dataset(stream_table(spark, data_dir, "source_archives"), "taxes")

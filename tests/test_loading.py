@@ -178,6 +178,18 @@ def test_every_tax_record_is_either_loaded_or_rejected(spark, downloads, archive
     assert [reasons[n] for n in (1003, 1004, 1007)] == ["superseded", "unreadable", "incomplete"]
 
 
+def test_rejected_records_can_be_corrected_and_loaded_again(spark, tmp_path, output_dir):
+    roll = tax_line(pin="1") + "\n" + tax_line(pin="2", township='"PEÑA\nSUR"', fireplaces="two")
+    folder = write_tables(tmp_path, source_archives=[archive(1, "taxes", tax_zip(roll))])
+    assert loading.tax_rejects(spark, folder, output_dir).collect() == [
+        (1, 2, 28, "integer", "two")
+    ]
+    written = b"".join(map(Path.read_bytes, Path(output_dir).glob("taxes_rejected_csv/*/part-*")))
+    (tmp_path / "corrected.csv").write_bytes(written.replace(b"two", b"2"))
+    again = loading.load_tax_file(spark, str(tmp_path / "corrected.csv"))
+    assert again.select("pin", "township", "fireplaces").collect() == [("2", "PEÑA\nSUR", 2)]
+
+
 def layer_rows(archives, dataset, attributes, encoding):
     records = (
         {"archive_id": archive_id, **record}
