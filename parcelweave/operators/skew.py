@@ -24,7 +24,8 @@ TASK_BYTES = 32 << 20
 MIN_TASKS, MAX_TASKS = 2, 200_000
 # To keep all cores busy, a task may be given this many times less.
 _FINEST_TASKS = 256
-_MAX_TILES = 65_536
+# Tiles reach their tasks by hash, which comes out even only if there are many.
+_MIN_TILES, _MAX_TILES = 8, 65_536
 _MAX_SPREAD_TASKS = 64
 
 log = logging.getLogger(__name__)
@@ -185,7 +186,7 @@ def join_in_tiles(
 
 def _tile_plan(sizes: DataFrame, on: Sequence[str]) -> DataFrame:
     """The hottest keys, each with the stripes per side that make its tiles about square."""
-    tiles = F.least(F.ceil(join_work() / TILE_WORK), F.lit(_MAX_TILES))
+    tiles = F.least(F.ceil(_MIN_TILES * join_work() / TILE_WORK), F.lit(_MAX_TILES))
     square = F.ceil(F.sqrt(tiles * F.try_divide("left_rows", "right_rows")))
     right_stripes = F.greatest(F.least(F.floor(tiles / square), F.col("right_rows")), F.lit(1))
     return (

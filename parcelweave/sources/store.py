@@ -125,6 +125,10 @@ class TableStore:
             return self.replace(name, self._rows(manifest), notes)
         return self._commit(name, manifest, notes)
 
+    def compact(self, name: str) -> DataFrame:
+        """Rewrite a Parquet table that many small changes have scattered, as one folder."""
+        return self.replace(name, self.read(name), self.notes(name))
+
     def _document_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/_versions/{version:08d}.json"
 

@@ -33,9 +33,8 @@ def converted(buildings):
 
 
 def is_whole(outline) -> bool:
-    return outline is not None and not any(
-        np.isnan(ring).any() for rings in outline for ring in rings
-    )
+    rings = [ring for polygon in outline or () for ring in polygon]
+    return outline is not None and not any(np.isnan(ring).any() for ring in rings)
 
 
 @pytest.fixture(scope="module")

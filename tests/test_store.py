@@ -57,6 +57,7 @@ def test_upserts_replace_insert_and_delete_by_key(spark, output_dir, monkeypatch
     tables.append("t", table(spark, (2, "g")))
     assert sorted(upsert([1]).collect()) == [(2, "g"), (3, "d"), (4, "f"), (4, "f")]
     assert len(tables.folders("t")) == (1 if pending == 2 else 6)
+    assert (tables.compact("t").count(), len(tables.folders("t"))) == (4, 1)
 
 
 def test_csv_tables_have_no_header_and_keep_spaces_and_quotes(spark, output_dir):
