@@ -6,7 +6,7 @@ each pass, every task also collapses the edges that it holds, which settles most
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelweave.operators.skew import lookup_join, materialize_if_large
-from parcelweave.sources.scratch import materialize
+from parcelweave.sources.scratch import materialize, materialize_result
 
-_EDGES_IN_MEMORY = 2_000_000
+_EDGES_IN_MEMORY = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,15 +26,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")
     edges = edges.select(*ends).where(F.col("high") != F.col("low"))
-    finished = []
-    while True:
-        edges = materialize(edges.distinct().mapInArrow(_collapse, "high bigint, low bigint"))
-        tangled = materialize_if_large(_tangled_ids(edges))
-        if tangled.isEmpty():
-            return reduce(DataFrame.union, finished, edges).toDF("gid", "component")
+    return materialize_result(edges.sparkSession, partial(_stars, edges))
+
+
+def _stars(edges: DataFrame) -> DataFrame:
+    spark, finished = edges.sparkSession, []
+    edges = materialize_result(spark, partial(_collapsed, edges))
+    while not (tangled := materialize_if_large(_tangled_ids(edges))).isEmpty():
         stars, edges = _split_off_stars(edges, tangled)
         finished.append(stars)
-        edges = _small_star(materialize_if_large(_large_star(edges)))
+        edges = materialize_result(spark, partial(_next_pass, edges))
+    return reduce(DataFrame.union, finished, edges).toDF("gid", "component")
+
+
+def _next_pass(edges: DataFrame) -> DataFrame:
+    return _collapsed(_small_star(materialize_if_large(_large_star(edges))))
+
+
+def _collapsed(edges: DataFrame) -> DataFrame:
+    """Give each task as many edges as it can hold, since it then settles more of them."""
+    edges = materialize(edges.distinct())
+    tasks = edges.count() // _EDGES_IN_MEMORY + 1
+    return edges.coalesce(tasks).mapInArrow(_collapse, "high bigint, low bigint")
 
 
 def _tangled_ids(edges: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -52,8 +52,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Later steps read only the columns they need, and joins are planned from the true size.
     """
+    return _store(rows, _scoped_folder.get())
+
+
+def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``steps`` return, and drop all that they materialized on the way."""
+    enclosing = _scoped_folder.get()
+    with scratch_scope(spark):
+        return _store(steps(), enclosing)
+
+
+def _store(rows: DataFrame, scope: str | None) -> DataFrame:
     spark = rows.sparkSession
-    scope = _scoped_folder.get()
     folder = f"{scope}/{uuid.uuid4().hex}" if scope else fresh_folder(spark, "scratch")
     rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
     if not scope:
