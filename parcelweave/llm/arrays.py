@@ -78,6 +78,10 @@ def to_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def null_unless(kept: np.ndarray | pa.ChunkedArray, values: pa.Array) -> pa.Array:
+    return values.take(pa.array(np.arange(len(values)), mask=~np.asarray(kept)))
+
+
 class SparseRows(NamedTuple):
     """The entries of a sparse matrix with ``height`` rows, each cell at most once."""
 

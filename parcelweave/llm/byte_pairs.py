@@ -16,9 +16,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelweave.llm.arrays import from_binary, offsets_of, slabs, to_binary
-from parcelweave.llm.columns import with_fields
-from parcelweave.llm.segments import SPLIT_PATTERN, by_segments, read_vocabulary, valid_text
+from parcelweave.llm.arrays import from_binary, null_unless, offsets_of, slabs, to_binary
+from parcelweave.llm.columns import valid_text, with_fields
+from parcelweave.llm.segments import SPLIT_PATTERN, by_segments, read_vocabulary
 from parcelweave.llm.words import SLAB_BYTES, ArrayFunction, map_texts
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -176,7 +176,7 @@ def _decoder(ranks: Ranks) -> ArrayFunction:
         faults = pc.indices_nonzero(pieces.is_null()).to_numpy().astype(np.int64)
         sound[np.searchsorted(offsets, faults, "right") - 1] = False
         content, borders = from_binary(pieces)
-        return pc.if_else(sound, to_binary(content, borders[offsets]), None)
+        return null_unless(sound, to_binary(content, borders[offsets]))
 
     return decode
 

@@ -1,5 +1,7 @@
 """Column expressions that the corpus operators share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """``text`` as Python can decode it: null is empty, and broken UTF-8 becomes U+FFFD."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)
@@ -21,6 +28,13 @@ def document_rank() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK))
 
 
+def logistic(weights: Sequence[float], features: Column) -> Column:
+    """The probability from an intercept and a weight for each element of the array ``features``."""
+    intercept, *slopes = weights
+    log_odds = sum((slope * features[at] for at, slope in enumerate(slopes)), F.lit(intercept))
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def with_fields(rows: DataFrame, fields: Column, beside: str = "*") -> DataFrame:
     """The columns ``beside`` and the fields of a struct, which replace those of the same name."""
     holder = "_" * (1 + max(map(len, rows.select(beside).columns)))

@@ -7,10 +7,17 @@ from parcelweave.llm.byte_pairs import encode_documents, read_ranks
 from parcelweave.llm.columns import text_or_empty, words_of
 from parcelweave.llm.digest_index import DigestIndex
 from parcelweave.llm.lines import remove_repeated_lines
+from parcelweave.llm.near_duplicates import Likeness, near_duplicate_groups
 from parcelweave.llm.packing import pack_documents, tokenize_documents
+from parcelweave.llm.quality_model import fit_quality_model, measure_signals
 from parcelweave.llm.quality_rules import apply_quality_rules
 from parcelweave.llm.substrings import remove_repeated_passages
+from parcelweave.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity_model
 from parcelweave.operators.skew import spread
+from parcelweave.sources.scratch import materialize
+
+# Losing a good document costs more than keeping a poor one.
+QUALITY_THRESHOLD = 0.3
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +41,42 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 
 
+def near_dedup(spark: SparkSession, data_dir: str, shingle_words: int = 2) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is the one kept."""
+    return near_duplicate_groups(read_documents(spark, data_dir), Likeness(shingle_words))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of three lines that occurred before."""
     return remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def quality_scores(
+    spark: SparkSession, data_dir: str, threshold: float = QUALITY_THRESHOLD
+) -> DataFrame:
+    """Score every document, having learned from those labelled good and from the whole corpus."""
+    documents = spread(read_documents(spark, data_dir))
+    corpus = materialize(measure_signals(documents).select("doc_id", "signals"))
+    good = read_training_labels(spark, data_dir).where("quality = 1")
+    model = fit_quality_model(corpus.join(good, "doc_id", "left_semi"), corpus)
+    return _predictions(model.score(corpus), "quality", threshold)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Score every document, having learned from those labelled toxic or clean."""
+    scored = learn_toxicity(spark, data_dir).score(spread(read_documents(spark, data_dir)))
+    return _predictions(scored, "toxicity", threshold)
+
+
+def learn_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    return fit_toxicity_model(read_documents(spark, data_dir), read_training_labels(spark, data_dir))
+
+
+def _predictions(scored: DataFrame, score: str, threshold: float) -> DataFrame:
+    predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out(), F.col(score).alias("score"), predicted)
+
+
 def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, ranks_file: str | None = None
 ) -> DataFrame:

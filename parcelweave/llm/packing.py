@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from parcelweave.llm.arrays import to_binary
+from parcelweave.llm.columns import valid_text
 from parcelweave.llm.packing_plan import Slots, plan_slots
-from parcelweave.llm.segments import by_segments, read_vocabulary, valid_text
+from parcelweave.llm.segments import by_segments, read_vocabulary
 from parcelweave.llm.words import ArrayFunction, map_texts
 from parcelweave.sources.scratch import materialize
 from parcelweave.sources.tables import small_table

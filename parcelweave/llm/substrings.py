@@ -147,7 +147,7 @@ class _Steps:
         return pa.table(
             {
                 "row": block["row"],
-                "text": pc.if_else(block["text"].is_valid(), texts, None),
+                "text": arrays.null_unless(block["text"].is_valid(), texts),
                 "n_words": words.counts,
                 "n_removed": np.bincount(owners, end - begin, len(block)).astype(np.int64),
                 "removed_spans": arrays.to_lists(
