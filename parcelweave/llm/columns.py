@@ -38,6 +38,7 @@ def logistic(weights: Sequence[float], features: Column) -> Column:
 def with_fields(rows: DataFrame, fields: Column, beside: str = "*") -> DataFrame:
     """The columns ``beside`` and the fields of a struct, which replace those of the same name."""
     holder = "_" * (1 + max(map(len, rows.select(beside).columns)))
-    rows = rows.select(beside, fields.alias(holder))
+    # In one step with ``fields``, the columns beside it could shadow those that it reads.
+    rows = rows.select(F.struct(beside).alias("row"), fields.alias(holder)).select("row.*", holder)
     names = rows.schema[holder].dataType.names
     return rows.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)

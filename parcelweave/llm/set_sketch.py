@@ -95,5 +95,7 @@ class JointLikelihood:
 
     def allows(self, similarity: float) -> np.ndarray:
         """Marks the pairs that may well be at least this similar."""
-        best = np.minimum(self.estimate(), similarity)
-        return self.log_likelihood(best) - self.log_likelihood(similarity) < _LOG_LIKELIHOOD_GAP
+        smaller = np.minimum(self.share, 1 - self.share)
+        sizes_fit = smaller / (1 - smaller) > similarity - 1e-9
+        best = self.log_likelihood(np.minimum(self.estimate(), similarity))
+        return sizes_fit & (best - self.log_likelihood(similarity) < _LOG_LIKELIHOOD_GAP)
