@@ -47,12 +47,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once, as a scratch Parquet table that lasts until the application ends.
 
     Later steps read only the columns they need, and joins are planned from the true size.
+    ``options`` go to the writer.
     """
-    return _store(rows, _scoped_folder.get())
+    return _store(rows, _scoped_folder.get(), **options)
 
 
 def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
@@ -62,10 +63,10 @@ def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> D
         return _store(steps(), enclosing)
 
 
-def _store(rows: DataFrame, scope: str | None) -> DataFrame:
+def _store(rows: DataFrame, scope: str | None, **options: str) -> DataFrame:
     spark = rows.sparkSession
     folder = f"{scope}/{uuid.uuid4().hex}" if scope else fresh_folder(spark, "scratch")
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).options(**options).parquet(folder)
     if not scope:
         system, location = hadoop_path(spark, folder)
         system.deleteOnExit(location)
