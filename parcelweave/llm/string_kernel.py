@@ -20,7 +20,7 @@ from parcelweave.llm.arrays import SparseRows
 
 SUBSEQUENCE_LENGTHS = (3, 4)
 # A skipped character multiplies the weight by this. Subsequences that skip more weigh nothing.
-DECAY, MAX_SKIPPED = 0.5, 2
+DECAY, MAX_SKIPPED = 0.8, 2
 _FEATURE_BITS, _SKIP_BITS = 22, MAX_SKIPPED.bit_length()
 _BYTES_AT_ONCE = 8192
 _NEWTON_STEPS = 30

@@ -38,7 +38,9 @@ LANDMARKS = 512
 _SUSPECTS, _CLEAN_WORDS, _ROUNDS = 20_000, 1500, 3
 # A possible insult is at least this many times as common in toxic texts as in clean ones.
 _MIN_LIFT = 30
-_WORD_COST, _DISGUISE_COST, _DISGUISES = 20.0, 1.0, 6
+# So many suspects can two texts have in common without being copies.
+_SHARED_BY_CHANCE = 20
+_WORD_COST, _DISGUISE_COST = 20.0, 5.0
 # Longer runs without white space are judged piece by piece.
 _PIECE_BYTES = 48
 
@@ -152,13 +154,25 @@ class _Suspects:
         texts = np.unique(holders.flatten(), return_inverse=True)[1]
         return cls(table["word"].to_numpy(), holders.value_parent_indices().to_numpy(), texts)
 
-    def explaining_most(self, limit: int) -> list[int]:
-        """A greedy cover of the texts, in which a text counts less with each word that it has."""
-        need, chosen = np.ones(self.text.max() + 1), []
+    def text_weights(self) -> np.ndarray:
+        """Near copies count as one text between them. They show by sharing most of their suspects."""
+        holders, sizes = np.bincount(self.word)[self.word], np.bincount(self.text)
+        ranked = holders[np.lexsort((holders, self.text))]
+        middle = (sizes - _SHARED_BY_CHANCE) // 2
+        return 1 / np.where(middle < 0, 1, ranked[arrays.offsets_of(sizes)[:-1] + middle.clip(0)])
+
+    def luck(self, toxic_share: float) -> np.ndarray:
+        """The chance that a harmless word would be found in so many toxic texts and no other."""
+        return toxic_share ** np.bincount(self.word, self.text_weights()[self.text])
+
+    def seeds(self, toxic_share: float, limit: int) -> list[int]:
+        """The words beyond doubt, and a greedy cover of the texts that those leave unexplained."""
+        chosen = np.flatnonzero(self.luck(toxic_share) < 1e-4).tolist()
+        need = self.text_weights() / 4 ** np.bincount(self.text, np.isin(self.word, chosen))
         while len(chosen) < limit:
             gains = np.bincount(self.word, need[self.text])
             gains[chosen] = 0
-            if gains.max() < 1.5:
+            if gains.max() <= 2:
                 break
             chosen.append(int(gains.argmax()))
             need[self.text[self.word == chosen[-1]]] /= 4
@@ -168,7 +182,7 @@ class _Suspects:
         """The worst word of each text, and those like it that are too common to be there by luck."""
         margins = machine.margins(pa.array(self.words, pa.string()))
         order = np.lexsort((self.word, -margins[self.word], self.text))
-        chosen = toxic_share ** np.bincount(self.word) < 0.01
+        chosen = self.luck(toxic_share) < 0.01
         chosen[self.word[order][arrays.run_heads(self.text[order])]] = True
         return np.flatnonzero(chosen & (margins > -0.5))
 
@@ -179,7 +193,7 @@ def _train(
     toxic_share: float,
 ) -> KernelMachine:
     """Alternate between fitting, and looking for more insults and for clean words like them."""
-    chosen, harmless, machine = suspects.explaining_most(LANDMARKS // 2), clean_words(None), None
+    chosen, harmless, machine = suspects.seeds(toxic_share, LANDMARKS // 2), clean_words(None), None
     for _ in range(_ROUNDS):
         if machine:
             chosen = np.union1d(chosen, suspects.witnesses(machine, toxic_share))
@@ -200,12 +214,12 @@ def _train(
 def _disguised(insults: list[str]) -> list[str]:
     """The insults with one more letter inside, so that the margin leaves room for such spellings."""
     chance, letters = random.Random(0), "".join(insults)
-    places = ((word, chance.randrange(1, max(len(word), 2))) for word in insults * _DISGUISES)
+    places = ((word, place) for word in insults for place in range(1, len(word)))
     return [word[:place] + chance.choice(letters) + word[place:] for word, place in places]
 
 
 def _evidence(documents: DataFrame, machine: KernelMachine) -> Column:
-    """How far each text's worst words are from the clean margin (0) to the toxic one (1)."""
+    """How each text's worst words stand between plainly clean (0) and plainly toxic (1)."""
     margins_of = memoized(documents.sparkSession, partial(_margins, machine))
 
     def worst_words(texts: pa.Array) -> pa.Array:
@@ -217,7 +231,7 @@ def _evidence(documents: DataFrame, machine: KernelMachine) -> Column:
         owners, margins = owners[order], margins[order]
         places = np.arange(len(owners)) - np.searchsorted(owners, owners)
         evidence, worst = np.zeros((len(texts), WORST_WORDS)), places < WORST_WORDS
-        evidence[owners[worst], places[worst]] = np.minimum(margins[worst] / 2 + 0.5, 1) ** 2
+        evidence[owners[worst], places[worst]] = (0.5 + margins[worst] / 1.5).clip(0, 1)
         return arrays.to_lists(evidence.ravel(), WORST_WORDS * np.arange(len(texts) + 1))
 
     return map_texts(worst_words, valid_text(), "array<double>")
