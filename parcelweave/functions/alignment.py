@@ -52,6 +52,8 @@ def gap_costs(lefts: pa.Array, rights: pa.Array, costs: GapCosts = GapCosts()) -
     encoded = pa.concat_arrays([lefts, rights]).fill_null("").dictionary_encode()
     texts = encoded.dictionary.to_pylist()
     left, right = np.split(encoded.indices.to_numpy().astype(np.int64), 2)
+    missing = pc.or_(lefts.is_null(), rights.is_null()).to_numpy(zero_copy_only=False)
+    left[missing] = right[missing] = 0
     pairs, pair_of_row = np.unique(left * len(texts) + right, return_inverse=True)
     left, right = np.divmod(pairs, max(len(texts), 1))
 
@@ -69,7 +71,6 @@ def gap_costs(lefts: pa.Array, rights: pa.Array, costs: GapCosts = GapCosts()) -
     for chunk in _chunks_of_like_length(lengths[left[unequal]], lengths[right[unequal]]):
         a, b = left[unequal[chunk]], right[unequal[chunk]]
         results[unequal[chunk]] = _align(matrix(a), lengths[a], matrix(b), lengths[b], costs)
-    missing = pc.or_(lefts.is_null(), rights.is_null()).to_numpy(zero_copy_only=False)
     return pa.array(results[pair_of_row], mask=missing)
 
 

@@ -1,5 +1,6 @@
 """Plane geometry on decoded outlines: arrays of polygons, each an outer ring and then its holes."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -74,6 +75,21 @@ def polygon_holds(polygon: Column, x: Column, y: Column) -> Column:
     return F.coalesce(F.array_min(as_needed), F.lit(False))
 
 
+def distance_to_rings(outline: Column, x: Column, y: Column) -> Column:
+    """How far a point is from the nearest edge of an outline."""
+
+    def closer(nearest: Column, tail: Column, head: Column) -> Column:
+        run, rise = head["x"] - tail["x"], head["y"] - tail["y"]
+        east, north = x - tail["x"], y - tail["y"]
+        along = F.try_divide(east * run + north * rise, run * run + rise * rise)
+        along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+        return F.least(nearest, F.hypot(east - along * run, north - along * rise))
+
+    return F.aggregate(
+        F.flatten(outline), F.lit(math.inf), lambda so_far, ring: _fold_edges(ring, so_far, closer)
+    )
+
+
 def geojson_geometry(outline: Column) -> Column:
     """A GeoJSON MultiPolygon as a struct, null if the outline is null or has a NaN vertex.
 

@@ -7,7 +7,7 @@ columns and NumPy for the vertices of an outline.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -43,7 +43,8 @@ _CONFORMAL_TO_GEODETIC = (
 )
 
 # Further than this from the central meridian, the series lose their accuracy.
-_MAX_DEGREES_OFF_CENTER = 35.0
+_MAX_DEGREES_OFF_CENTER = 30.0
+_METERS_PER_US_FOOT = 1200 / 3937
 
 
 @dataclass(frozen=True)
@@ -57,8 +58,8 @@ class TransverseMercator:
     scale: float
     false_easting: float
     false_northing: float
-    meters_per_unit: float
-    extent: tuple[float, float]
+    meters_per_unit: float = 1.0
+    extent: tuple[float, float] = (-1e8, 1e8)
     semi_major_axis: float = 6378137.0
     inverse_flattening: float = 298.257222101
 
@@ -70,6 +71,18 @@ class TransverseMercator:
             point = step(*point, np)
         return np.column_stack(point)
 
+    def vertices_to_plane(self, positions: np.ndarray) -> np.ndarray:
+        """``with_plane_point`` for an array of ``(lng, lat)`` rows, with NaN in place of null."""
+        point = np.where(self.reaches(positions[:, 0]), positions.T, np.nan)
+        for step in self.forward_steps():
+            point = step(*point, np)
+        return np.column_stack(point)
+
+    def reaches(self, lng):
+        """Whether longitudes are close enough to the central meridian to be converted."""
+        limit = _MAX_DEGREES_OFF_CENTER
+        return (lng - self.origin_lng + limit + 360) % 360 <= 2 * limit
+
     def forward_steps(self) -> tuple[Callable, ...]:
         return self._from_degrees, _wrap_cylinder, self._warp(_SPHERE_TO_PLANE), self._to_units
 
@@ -164,7 +177,7 @@ def with_plane_point(
     names: tuple[str, str] = ("x", "y"),
 ) -> DataFrame:
     """Add the plane point of a position, null if it lies in another part of the world."""
-    valid = F.abs(lng - plane.origin_lng) <= _MAX_DEGREES_OFF_CENTER
+    valid = plane.reaches(lng)
     stages = _column_stages(TransverseMercator.forward_steps, plane, names)
     return _with_stages(rows, [(F.when(valid, lng), F.when(valid, lat)), *stages], names)
 
@@ -199,6 +212,27 @@ ILLINOIS_EAST = TransverseMercator(
     scale=0.999975,
     false_easting=300_000.0,
     false_northing=0.0,
-    meters_per_unit=1200 / 3937,
+    meters_per_unit=_METERS_PER_US_FOOT,
     extent=(0.0, 2_000_000.0),
 )
+# NAD83 UTM zone 16 north in meters, and NAD83 Indiana West in US feet.
+UTM_16_NORTH = TransverseMercator(26916, 0.0, -87.0, 0.9996, 500_000.0, 0.0)
+INDIANA_WEST = TransverseMercator(
+    2966, 37.5, -(87 + 5 / 60), 0.999966667, 900_000.0, 250_000.0, _METERS_PER_US_FOOT
+)
+BUILDINGS_SRID = ILLINOIS_EAST.srid
+
+_systems = {plane.srid: plane for plane in (ILLINOIS_EAST, UTM_16_NORTH, INDIANA_WEST)}
+
+
+def register_system(plane: TransverseMercator) -> None:
+    """Let jobs choose ``plane`` by its SRID, which must not stand for another system already."""
+    plane = replace(plane, extent=tuple(plane.extent))
+    if _systems.setdefault(plane.srid, plane) != plane:
+        raise ValueError(f"SRID {plane.srid} has another definition already")
+
+
+def coordinate_system(srid: int) -> TransverseMercator:
+    if srid not in _systems:
+        raise ValueError(f"SRID {srid} is not registered, only {sorted(_systems)} are")
+    return _systems[srid]

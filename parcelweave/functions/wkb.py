@@ -1,79 +1,169 @@
 """Well-known binary (WKB) outlines, which Spark cannot read by itself.
 
-These helpers turn bytes into arrays that ``outlines`` goes on with in Spark, and back.
-A ring is held as the little-endian bytes of its ``(x, y)`` doubles, a polygon as a list of rings.
+Tasks decode a whole batch into flat arrays and work on those, with no step per row or vertex.
 """
 
-import struct
-from collections.abc import Iterable, Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parcelweave.functions import arrays
+from parcelweave.functions.arrays import offsets_of, owners_of, ranges, unaligned
 from parcelweave.functions.projection import TransverseMercator
 
 OUTLINE_TYPE = "array<array<array<struct<x: double, y: double>>>>"
+BOX = ("min_x", "min_y", "max_x", "max_y")
 VERTEX_BYTES = 16
+_BOX_FIELDS = ", ".join(f"{edge} double" for edge in BOX)
 _POLYGON, _MULTIPOLYGON = 3, 6
-
-Polygons = list[list[bytes]]
-
-
-def _read_header(data: bytes, offset: int) -> tuple[str, int, int]:
-    order = "><"[data[offset]]
-    return order, *struct.unpack_from(order + "II", data, offset + 1)
-
-
-def _read_polygon(data: bytes, offset: int) -> tuple[list[bytes], int]:
-    order, kind, ring_count = _read_header(data, offset)
-    if kind != _POLYGON:
-        raise ValueError("not a polygon")
-    offset += 9
-    rings = []
-    for _ in range(ring_count):
-        (vertices,) = struct.unpack_from(order + "I", data, offset)
-        start, offset = offset + 4, offset + 4 + vertices * VERTEX_BYTES
-        ring = data[start:offset]
-        rings.append(ring if order == "<" else np.frombuffer(ring, ">f8").astype("<f8").tobytes())
-    return rings, offset
-
-
-def parse_polygons(data: bytes | None) -> Polygons | None:
-    """The polygons of a Polygon or MultiPolygon, or None if the bytes are neither."""
-    if data is None:
-        return None
-    try:
-        _, kind, count = _read_header(data, 0)
-        offset, count = (9, count) if kind == _MULTIPOLYGON else (0, 1)
-        polygons = []
-        for _ in range(count):
-            rings, offset = _read_polygon(data, offset)
-            polygons.append(rings)
-    except (IndexError, ValueError, struct.error):
-        return None
-    return polygons if offset == len(data) else None
-
-
-def format_polygons(polygons: Polygons) -> bytes:
-    """A little-endian MultiPolygon."""
-    parts = [struct.pack("<BII", 1, _MULTIPOLYGON, len(polygons))]
-    for rings in polygons:
-        parts.append(struct.pack("<BII", 1, _POLYGON, len(rings)))
-        for ring in rings:
-            parts += struct.pack("<I", len(ring) // VERTEX_BYTES), ring
-    return b"".join(parts)
-
-
-def vertices_of(rings: Iterable[bytes]) -> np.ndarray:
-    """The vertices of some rings, one ``(x, y)`` row each."""
-    return np.frombuffer(b"".join(rings), "<f8").reshape(-1, 2)
-
-
-def _nest(values: pa.Array, sizes: Sequence[int], missing: pa.Array | None = None) -> pa.Array:
-    offsets = np.cumsum([0, *sizes], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, values, mask=missing)
+_LITTLE_ENDIAN = 1
+_HEADER_BYTES, _COUNT_BYTES = 9, 4
+
+
+class Outlines(NamedTuple):
+    """The ``polygons`` of each row, the ``rings`` of each polygon, outer one first, the ``sizes``
+    of those, and all ``vertices`` as ``(x, y)`` rows. A row that is not ``present`` has none."""
+
+    present: np.ndarray
+    polygons: np.ndarray
+    rings: np.ndarray
+    sizes: np.ndarray
+    vertices: np.ndarray
+
+    @classmethod
+    def from_wkb(cls, geoms: pa.Array) -> Self:
+        """Decode Polygons and MultiPolygons; anything else is not present.
+
+        Where a ring starts depends on those before it, so all rows advance by one ring at a time.
+        """
+        content, offsets = arrays.from_binary(geoms.fill_null(b""))
+        content = np.append(content, np.zeros(2 * _HEADER_BYTES, np.uint8))
+        at, ends = offsets[:-1].copy(), offsets[1:]
+        order, rows = content[at], np.arange(len(at))
+
+        def integer(rows: np.ndarray, ahead: int) -> np.ndarray:
+            read = unaligned(content, "<u4")[at[rows] + ahead]
+            return np.where(order[rows] == _LITTLE_ENDIAN, read, read.byteswap()).astype(np.int64)
+
+        sound, is_multiple = order <= _LITTLE_ENDIAN, integer(rows, 1) == _MULTIPOLYGON
+        polygons_left, rings_left = np.where(is_multiple, integer(rows, 5), 1), np.zeros_like(at)
+        at += _HEADER_BYTES * is_multiple
+        polygons, rings = [np.empty((3, 0), np.int64)], [np.empty((4, 0), np.int64)]
+        while len(rows):
+            unread = polygons_left[rows] + rings_left[rows]
+            rows = rows[sound[rows] & (at[rows] <= ends[rows]) & (unread > 0)]
+            opening = rows[rings_left[rows] == 0]
+            order[opening] = content[at[opening]]
+            sound[opening] = (order[opening] <= _LITTLE_ENDIAN) & (integer(opening, 1) == _POLYGON)
+            rings_left[opening] = integer(opening, 5)
+            polygons.append([opening, at[opening], rings_left[opening]])
+            polygons_left[opening] -= 1
+            at[opening] += _HEADER_BYTES
+
+            reading = rows[rings_left[rows] > 0]
+            sizes = integer(reading, 0)
+            rings.append([reading, at[reading] + _COUNT_BYTES, sizes, order[reading]])
+            rings_left[reading] -= 1
+            at[reading] += _COUNT_BYTES + VERTEX_BYTES * sizes
+        sound &= at == ends
+
+        def in_stored_order(found: list) -> np.ndarray:
+            found = np.hstack(found)
+            found = found[:, sound[found[0]]]
+            return found[:, np.argsort(found[1])]
+
+        owners, _, ring_counts = in_stored_order(polygons)
+        _, starts, sizes, orders = in_stored_order(rings)
+        vertices = unaligned(content, "<f8")[coordinate_bytes(starts, sizes)]
+        swapped = np.repeat(orders != _LITTLE_ENDIAN, sizes)
+        vertices[swapped] = vertices[swapped].byteswap()
+        return cls(sound, np.bincount(owners, minlength=len(at)), ring_counts, sizes, vertices)
+
+    def to_wkb(self) -> pa.Array:
+        """Little-endian MultiPolygons, and null for the rows that are not present."""
+        first_polygons, first_rings = offsets_of(self.polygons), offsets_of(self.rings)
+        before_ring = offsets_of(_COUNT_BYTES + VERTEX_BYTES * self.sizes)
+        before_polygon = before_ring[first_rings] + _HEADER_BYTES * np.arange(len(first_rings))
+        row_headers = _HEADER_BYTES * offsets_of(self.present)
+        rows = before_polygon[first_polygons] + row_headers
+        polygons = before_polygon[:-1] + np.repeat(row_headers[1:], self.polygons)
+        headers = polygons + _HEADER_BYTES - before_ring[first_rings[:-1]]
+        rings = before_ring[:-1] + np.repeat(headers, self.rings)
+
+        content = np.empty(rows[-1], np.uint8)
+        integers = unaligned(content, "<u4")
+        for at, kind, counts in (
+            (rows[:-1][self.present], _MULTIPOLYGON, self.polygons[self.present]),
+            (polygons, _POLYGON, self.rings),
+        ):
+            content[at], integers[at + 1], integers[at + 5] = _LITTLE_ENDIAN, kind, counts
+        integers[rings] = self.sizes
+        coordinates = coordinate_bytes(rings + _COUNT_BYTES, self.sizes)
+        unaligned(content, "<f8")[coordinates] = self.vertices
+        return arrays.null_unless(self.present, arrays.to_binary(content, rows))
+
+    @property
+    def is_hole(self) -> np.ndarray:
+        return ranges(0, self.rings) > 0
+
+    @property
+    def ring_offsets(self) -> np.ndarray:
+        """Where the rings of each row start."""
+        return offsets_of(self.rings)[offsets_of(self.polygons)]
+
+    @property
+    def vertex_offsets(self) -> np.ndarray:
+        """Where the vertices of each row start."""
+        return offsets_of(self.sizes)[self.ring_offsets]
+
+    def next_vertices(self) -> np.ndarray:
+        """The other end of the edge that starts at each vertex, closing any ring that is open."""
+        following, offsets = np.arange(len(self.vertices)) + 1, offsets_of(self.sizes)
+        following[offsets[1:][self.sizes > 0] - 1] = offsets[:-1][self.sizes > 0]
+        return self.vertices[following]
+
+    def boxes(self) -> np.ndarray:
+        """The ``BOX`` of each row, NaN without vertices or with one that is NaN."""
+        offsets, boxes = self.vertex_offsets, np.full((len(self.present), 4), np.nan)
+        filled = np.diff(offsets) > 0
+        boxes[filled, :2] = np.minimum.reduceat(self.vertices, offsets[:-1][filled])
+        boxes[filled, 2:] = np.maximum.reduceat(self.vertices, offsets[:-1][filled])
+        return boxes
+
+    def shoelace(self) -> tuple[np.ndarray, ...]:
+        """Each ring's length, area (negative if clockwise) and the x and y of its center.
+
+        A ring is measured from its first vertex, as products of large coordinates lose digits.
+        """
+        owners, origins = owners_of(self.sizes), np.zeros((len(self.sizes), 2))
+        origins[self.sizes > 0] = self.vertices[offsets_of(self.sizes)[:-1][self.sizes > 0]]
+
+        def per_ring(amounts: np.ndarray) -> np.ndarray:
+            return np.bincount(owners, amounts, len(self.sizes)).astype(float)
+
+        with np.errstate(all="ignore"):
+            tails, heads = self.vertices - origins[owners], self.next_vertices() - origins[owners]
+            triangles = (tails[:, 0] * heads[:, 1] - heads[:, 0] * tails[:, 1]) / 2
+            areas = per_ring(triangles)
+            moments = [per_ring(triangles * along / 3) for along in (tails + heads).T]
+            centers = origins.T + moments / np.where(areas == 0, 1, areas)
+            return per_ring(np.hypot(*(heads - tails).T)), areas, *centers
+
+    def signed_areas(self) -> np.ndarray:
+        return self.shoelace()[1]
+
+    def converted(self, source: TransverseMercator, target: TransverseMercator | None) -> Self:
+        """In the ``target`` plane, or else in longitude and latitude; NaN where that fails."""
+        vertices = source.vertices_to_lng_lat(self.vertices)
+        return self._replace(vertices=target.vertices_to_plane(vertices) if target else vertices)
+
+
+def coordinate_bytes(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The byte of each vertex's x and y, for runs of ``sizes`` vertices from ``starts``."""
+    return (np.repeat(starts, sizes) + VERTEX_BYTES * ranges(0, sizes))[:, None] + (0, 8)
 
 
 def decode_outline(geom: Column | str, from_plane: TransverseMercator | None = None) -> Column:
@@ -84,77 +174,59 @@ def decode_outline(geom: Column | str, from_plane: TransverseMercator | None = N
 
     @F.arrow_udf(OUTLINE_TYPE)
     def decode_wkb(geoms: pa.Array) -> pa.Array:
-        outlines = [parse_polygons(data) for data in geoms.to_pylist()]
-        polygons = [polygon for outline in outlines for polygon in outline or ()]
-        rings = [ring for polygon in polygons for ring in polygon]
-        vertices = vertices_of(rings)
+        outlines = Outlines.from_wkb(geoms)
         if from_plane:
-            vertices = from_plane.vertices_to_lng_lat(vertices)
-        nested = pa.StructArray.from_arrays(list(vertices.T), ["x", "y"])
-        nested = _nest(nested, [len(ring) // VERTEX_BYTES for ring in rings])
-        nested = _nest(nested, [len(polygon) for polygon in polygons])
-        missing = pa.array([outline is None for outline in outlines], pa.bool_())
-        return _nest(nested, [len(outline or ()) for outline in outlines], missing)
+            outlines = outlines.converted(from_plane, None)
+        nested = pa.StructArray.from_arrays(list(outlines.vertices.T), ["x", "y"])
+        for counts in (outlines.sizes, outlines.rings, outlines.polygons):
+            nested = arrays.to_lists(nested, offsets_of(counts))
+        return arrays.null_unless(outlines.present, nested)
 
     return decode_wkb(geom)
 
 
 def ring_measures(geom: Column | str) -> Column:
-    """For each ring: ``is_hole``, its ``length`` and ``area``, and its center ``x, y``."""
+    """For each ring with vertices: ``is_hole``, ``length``, ``area`` and its center ``x, y``."""
 
     @F.arrow_udf("array<struct<is_hole boolean, length double, area double, x double, y double>>")
     def measure_rings(geoms: pa.Array) -> pa.Array:
-        outlines = [parse_polygons(data) for data in geoms.to_pylist()]
-        placed = [
-            [(place, ring) for rings in outline or () for place, ring in enumerate(rings) if ring]
-            for outline in outlines
-        ]
-        is_hole = pa.array([place > 0 for rings in placed for place, _ in rings], pa.bool_())
-        columns = _shoelace([ring for rings in placed for _, ring in rings])
-        measured = pa.StructArray.from_arrays(
-            [is_hole, *columns], ["is_hole", "length", "area", "x", "y"]
-        )
-        missing = pa.array([outline is None for outline in outlines], pa.bool_())
-        return _nest(measured, [len(rings) for rings in placed], missing)
+        outlines = Outlines.from_wkb(geoms)
+        length, area, x, y = outlines.shoelace()
+        fields = {"is_hole": outlines.is_hole, "length": length, "area": abs(area), "x": x, "y": y}
+        rings = pa.record_batch(fields).filter(outlines.sizes > 0).to_struct_array()
+        offsets = offsets_of(outlines.sizes > 0)[outlines.ring_offsets]
+        return arrays.null_unless(outlines.present, arrays.to_lists(rings, offsets))
 
     return measure_rings(geom)
 
 
-def _shoelace(rings: Sequence[bytes]) -> list[np.ndarray]:
-    """Length, area and center of many rings at once, closing any that is open.
+def outline_box(geom: Column | str) -> Column:
+    """The ``BOX`` around an outline, NaN if it cannot be decoded or has no vertices."""
+
+    @F.arrow_udf(_BOX_FIELDS)
+    def bound(geoms: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(list(Outlines.from_wkb(geoms).boxes().T), BOX)
 
-    Each ring is measured from its first vertex, as products of large coordinates lose digits.
+    return bound(geom)
+
+
+def convert_outline(
+    geom: Column | str, source: TransverseMercator, target: TransverseMercator | None = None
+) -> Column:
+    """An outline in the ``target`` plane, or else in longitude and latitude.
+
+    Gives its ``wkb``, with NaN for any vertex that cannot be converted; whether it is ``whole``;
+    and its ``BOX``, which is null unless it is whole and has vertices.
     """
-    sizes = np.array([len(ring) // VERTEX_BYTES for ring in rings], np.int64)
-    starts, vertices = np.cumsum(sizes) - sizes, vertices_of(rings)
-    tails = vertices - np.repeat(vertices[starts], sizes, axis=0)
-    # A ring's last vertex is followed by the next ring's first, which also lies at (0, 0).
-    heads = np.roll(tails, -1, axis=0)
-    triangles = (tails[:, :1] * heads[:, 1:] - heads[:, :1] * tails[:, 1:]) / 2
-    area = np.add.reduceat(triangles, starts)
-    moments = np.add.reduceat(triangles * (tails + heads) / 3, starts)
-    centers = vertices[starts] + moments / np.where(area == 0, 1, area)
-    return [np.add.reduceat(np.hypot(*(heads - tails).T), starts), np.abs(area[:, 0]), *centers.T]
-
-
-def reproject_wkb(geom: Column | str, from_plane: TransverseMercator) -> Column:
-    """WKB in longitude and latitude, null unless every vertex can be decoded and converted."""
-
-    @F.arrow_udf("binary")
-    def reproject(geoms: pa.Array) -> pa.Array:
-        outlines = [parse_polygons(data) for data in geoms.to_pylist()]
-        rings = (ring for outline in outlines for polygon in outline or () for ring in polygon)
-        vertices = from_plane.vertices_to_lng_lat(vertices_of(rings))
-        failures_before = np.cumsum(np.insert(np.isnan(vertices[:, 0]), 0, False))
-        converted, position = [], 0
-        for outline in outlines:
-            start = position
-            for polygon in outline or ():
-                for index, ring in enumerate(polygon):
-                    end = position + len(ring) // VERTEX_BYTES
-                    polygon[index], position = vertices[position:end].tobytes(), end
-            whole = outline is not None and failures_before[position] == failures_before[start]
-            converted.append(format_polygons(outline) if whole else None)
-        return pa.array(converted, pa.binary())
-
-    return reproject(geom)
+
+    @F.arrow_udf(f"wkb binary, whole boolean, {_BOX_FIELDS}")
+    def convert(geoms: pa.Array) -> pa.Array:
+        outlines = Outlines.from_wkb(geoms).converted(source, target)
+        boxes = outlines.boxes()
+        unbounded = np.isnan(boxes).any(axis=1)
+        whole = outlines.present & ~(unbounded & (np.diff(outlines.vertex_offsets) > 0))
+        edges = (pa.array(edge, mask=unbounded) for edge in boxes.T)
+        fields = [outlines.to_wkb(), whole, *edges]
+        return pa.StructArray.from_arrays(fields, ["wkb", "whole", *BOX])
+
+    return convert(geom)

@@ -31,8 +31,8 @@ def fail_on_any(offenders: DataFrame, problem: str) -> None:
 def violations(values: Column, fields: Sequence[Field]) -> Column:
     """What is wrong with an array of text values, as ``(field_no, reason, raw_value)`` structs.
 
-    The reason is ``integer`` or ``width``, or ``field_count`` alone if the array is null or has
-    another length than ``fields``.
+    The reason is ``integer`` or ``width``, or else there is just one: ``unclosed_quote`` if the
+    array is null, and ``field_count`` if it has another length than ``fields``.
     """
     widths = F.expr(f"array({', '.join(str(field.width or 0) for field in fields)})")
 
@@ -52,7 +52,8 @@ def violations(values: Column, fields: Sequence[Field]) -> Column:
             .when(stored_length(value) > widths[index], violation(index + 1, F.lit("width"), value))
         )
 
-    miscounted = violation(F.lit(0), F.lit("field_count"), F.lit(None).cast("string"))
+    reason = F.when(values.isNull(), "unclosed_quote").otherwise("field_count")
+    miscounted = violation(F.lit(0), reason, F.lit(None).cast("string"))
     checked = F.array_compact(F.transform(values, check))
     return F.when(F.size(values) == len(fields), checked).otherwise(F.array(miscounted))
 

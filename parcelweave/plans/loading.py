@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelweave.functions.points import lng_lat
-from parcelweave.functions.projection import ILLINOIS_EAST
+from parcelweave.functions.projection import BUILDINGS_SRID, coordinate_system
 from parcelweave.functions.text import to_latin1
 from parcelweave.operators.layers import prepare_address_layer, prepare_building_layer
 from parcelweave.operators.validation import fail_on_any
 from parcelweave.schemas import ADDRESS_ATTRIBUTES, BUILDING_ATTRIBUTES, TAX_FIELDS
 from parcelweave.sources.archives import audit_archives, stage_members
-from parcelweave.sources.delimited import parse_records, read_records
+from parcelweave.sources.delimited import Parsed, parse_records, read_records
 from parcelweave.sources.deliveries import (
     read_address_delivery,
     read_building_delivery,
@@ -30,32 +30,44 @@ def load_dataset(
     store: TableStore,
     strict: bool = False,
     notes: Notes | None = None,
+    buildings_srid: int = BUILDINGS_SRID,
 ) -> DataFrame:
     """Store ``taxes``, ``buildings`` or ``addresses`` from its archives, beside its quarantines.
 
-    With ``strict``, a record that breaks the declared schema fails the load and no table is stored.
+    With ``strict``, a record that breaks the declared schema fails the load once it is set aside.
     """
-    match dataset:
-        case "taxes":
-            delivery = read_tax_delivery(archives)
-            rows = delivery.rows
-        case "buildings":
-            delivery = read_building_delivery(archives)
-            rows = prepare_building_layer(delivery.rows, strict)
-        case "addresses":
-            delivery = read_address_delivery(archives)
-            rows = prepare_address_layer(delivery.rows, strict)
-        case _:
-            raise ValueError(f"no dataset is called {dataset!r}")
-    quarantines = {f"{dataset}_unusable_archives": delivery.unusable_archives}
-    if delivery.rejected_records is not None:
-        quarantines[f"{dataset}_rejected_records"] = delivery.rejected_records
-        if strict:
-            fail_on_any(delivery.rejected_records, "a record breaks the declared schema")
-    store.replace_all(quarantines)
+    if dataset == "taxes":
+        parsed, unusable = read_tax_delivery(archives)
+        store.replace("taxes_unusable_archives", unusable)
+        return _store_tax_records(parsed, store, strict, notes)
+    if dataset == "buildings":
+        plane, delivery = coordinate_system(buildings_srid), read_building_delivery(archives)
+        rows = prepare_building_layer(delivery.rows, strict, plane)
+    elif dataset == "addresses":
+        delivery = read_address_delivery(archives)
+        rows = prepare_address_layer(delivery.rows, strict)
+    else:
+        raise ValueError(f"no dataset is called {dataset!r}")
+    store.replace(f"{dataset}_unusable_archives", delivery.unusable_archives)
     return store.replace(dataset, rows, notes)
 
 
+def _store_tax_records(
+    parsed: Parsed, store: TableStore, strict: bool, notes: Notes | None = None
+) -> DataFrame:
+    """Write the good and the rejected records in one pass, and return the good ones."""
+    schemas = {
+        "taxes": parsed.good.drop("path", "record_no").schema,
+        "taxes_rejected_records": parsed.rejected.schema,
+    }
+    table_of = F.when(parsed.is_good, "taxes").otherwise("taxes_rejected_records")
+    commits = store.write_parts(parsed.rows, table_of, schemas)
+    rejected = commits["taxes_rejected_records"]()
+    if strict:
+        fail_on_any(rejected, "a record breaks the declared schema")
+    return commits["taxes"](notes)
+
+
 def load_taxes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -65,11 +77,15 @@ def load_taxes(
 
 
 def load_buildings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    buildings_srid: int = BUILDINGS_SRID,
 ) -> DataFrame:
     """Load the zipped footprint layers, with row ids, outlines, address text and positions."""
-    archives = read_table(spark, data_dir, "source_archives")
-    buildings = load_dataset(archives, "buildings", TableStore(spark, output_dir), strict)
+    archives, store = read_table(spark, data_dir, "source_archives"), TableStore(spark, output_dir)
+    buildings = load_dataset(archives, "buildings", store, strict, buildings_srid=buildings_srid)
     return buildings.select(
         *_RECORD_ORIGIN, *BUILDING_ATTRIBUTES, "geom", "address", "too_long", *lng_lat()
     )
@@ -91,20 +107,16 @@ def load_tax_file(
     spark: SparkSession, path: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load an unzipped tax roll of any size, from one CSV file or a folder of them."""
-    store = TableStore(spark, output_dir)
     parsed = parse_records(read_records(spark, path), TAX_FIELDS)
-    if strict:
-        fail_on_any(parsed.rejected, "a record breaks the declared schema")
-    store.replace("taxes_rejected_records", parsed.rejected)
-    return store.replace("taxes", parsed.good.drop("path", "record_no"))
+    return _store_tax_records(parsed, TableStore(spark, output_dir), strict)
 
 
 def load_footprint_layer(
-    spark: SparkSession, path: str, output_dir: str | None = None
+    spark: SparkSession, path: str, output_dir: str | None = None, srid: int = BUILDINGS_SRID
 ) -> DataFrame:
     """Load a folder of unzipped footprint shapefiles of any size, numbered in file order."""
     store = TableStore(spark, output_dir)
-    layers = read_shapefiles(spark, path, POLYGON, ILLINOIS_EAST.srid)
+    layers = read_shapefiles(spark, path, POLYGON, coordinate_system(srid).srid)
     store.replace("footprints_malformed_layers", layers.malformed)
     return store.replace("footprints", layers.records)
 
@@ -149,8 +161,8 @@ def tax_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     ``taxes_rejected_csv`` holds them as delivered, to be corrected and given to ``load_tax_file``.
     """
     store = TableStore(spark, output_dir)
-    delivery = read_tax_delivery(read_table(spark, data_dir, "source_archives"))
-    rejected = store.replace("taxes_rejected_records", delivery.rejected_records)
+    parsed, _ = read_tax_delivery(read_table(spark, data_dir, "source_archives"))
+    rejected = store.replace("taxes_rejected_records", parsed.materialized().rejected)
     as_delivered = rejected.select(to_latin1("record").cast("string").alias("record"))
     store.replace("taxes_rejected_csv", as_delivered, file_format="text")
     return rejected.select("archive_id", "record_no", F.inline("violations"))

@@ -12,7 +12,6 @@ import posixpath
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from typing import BinaryIO
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelweave.operators.skew import materialize_if_large, spread
+from parcelweave.operators.skew import lookup_join, materialize_if_large, spread
 from parcelweave.sources.files import create_in_task, list_files, open_in_task, qualify, rows_of
 from parcelweave.sources.scratch import materialize
 from parcelweave.sources.tables import arrow_batch, arrow_schema
@@ -35,7 +34,8 @@ NEEDED_MEMBERS = {
     "addresses": ("shp", "shx", "dbf"),
 }
 EDITION_ORDER = ("fetched_at", "archive_id")
-USABLE = "usable"
+USABLE, UNREADABLE = "usable", "unreadable"
+SUPERSEDED = {"status": "superseded", "problem": "the same file was fetched again later"}
 
 _AUDIT_SCHEMA = (
     "archive_id bigint, dataset string, file_name string, size_bytes bigint, status string, "
@@ -65,6 +65,50 @@ class Unusable(Exception):
         self.status, self.problem = status, problem
 
 
+class Bundle:
+    """An open archive. Whatever damage turns up while it is read raises ``Unusable``."""
+
+    def __init__(self, file: BinaryIO):
+        # An I/O error on a stored file is a reason to retry the task, not a fault of the archive.
+        self._damage = (*_DAMAGE, OSError) if isinstance(file, io.BytesIO) else _DAMAGE
+        self._zip = self._checked(ZipFile, file)
+        self._opened: dict[ZipInfo, _Member] = {}
+        self.files = [entry for entry in self._zip.infolist() if not entry.filename.endswith("/")]
+
+    def open(self, entry: ZipInfo) -> BinaryIO:
+        self._opened[entry] = _Member(self._checked(self._zip.open, entry), self._checked)
+        return self._opened[entry]
+
+    def verify(self) -> None:
+        """Read on to the end of every member, where its checksum is tested."""
+        for entry in self._zip.infolist():
+            member = self._opened.get(entry) or self.open(entry)
+            while member.read(_READ_BYTES):
+                pass
+
+    def _checked(self, action: Callable, *arguments):
+        try:
+            return action(*arguments)
+        except self._damage as error:
+            raise Unusable(UNREADABLE, f"{type(error).__name__}: {error}") from error
+
+
+@dataclass(frozen=True)
+class _Member:
+    content: BinaryIO
+    checked: Callable
+
+    def read(self, size: int) -> bytes:
+        return self.checked(self.content.read, size)
+
+    def seek(self, offset: int) -> None:
+        """Move by reading, since skipping ahead would switch the checksum off."""
+        if offset < self.content.tell():
+            self.checked(self.content.seek, 0)
+        while self.read(min(offset - self.content.tell(), _READ_BYTES)):
+            pass
+
+
 @dataclass(frozen=True)
 class Unpacked:
     """``audit`` has one row per archive, and ``rows`` what was read, numbered by ``row_no``."""
@@ -76,6 +120,13 @@ class Unpacked:
     def unusable(self) -> DataFrame:
         return self.audit.where(F.col("status") != USABLE).drop("row_count")
 
+    def sound_rows(self) -> DataFrame:
+        """``rows`` without those of the archives that turned out to be faulty part-way."""
+        faulty = self.audit.where((F.col("status") != USABLE) & (F.col("row_count") > 0))
+        marks = materialize_if_large(faulty.select("archive_id", "status"))
+        marked = lookup_join(self.rows, marks, ["archive_id"], "left")
+        return marked.where(F.col("status").isNull()).drop("status")
+
 
 def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ZIP files below ``folder`` as a table of archives, whatever their size.
@@ -116,7 +167,7 @@ def mark_superseded(archives: DataFrame) -> DataFrame:
 def audit_archives(archives: DataFrame) -> DataFrame:
     """The ``status`` of every archive: superseded, unreadable, incomplete, or else usable."""
 
-    def check(archive: dict, bundle: ZipFile) -> Iterator[Columns]:
+    def check(archive: dict, bundle: Bundle) -> Iterator[Columns]:
         _needed_members(archive["dataset"], bundle)
         yield from ()
 
@@ -128,14 +179,13 @@ def read_usable(
 ) -> Unpacked:
     """Run ``reader`` on every usable archive, passing the needed members by their extensions.
 
-    The reader yields batches of the columns in ``schema``. If it raises ``Unusable`` the audit says
-    so, and the caller must leave out the rows that it gave before.
+    The reader yields batches of the columns in ``schema``. Each member is inflated once, so an
+    archive may turn out to be unusable after giving rows, which ``sound_rows`` leaves out.
     """
 
-    def read(archive: dict, bundle: ZipFile) -> Iterator[Columns]:
-        with ExitStack() as opened:
-            members = _needed_members(archive["dataset"], bundle).items()
-            yield from reader(**{kind: opened.enter_context(bundle.open(m)) for kind, m in members})
+    def read(archive: dict, bundle: Bundle) -> Iterator[Columns]:
+        members = _needed_members(archive["dataset"], bundle)
+        yield from reader(**{kind: bundle.open(entry) for kind, entry in members.items()})
 
     return _unpack(mark_superseded(archives), read, schema)
 
@@ -147,9 +197,11 @@ def stage_members(archives: DataFrame, folder: str, pattern: str = "*") -> Unpac
     """
     folder = qualify(archives.sparkSession, folder)
 
-    def stage(archive: dict, bundle: ZipFile) -> Iterator[Columns]:
+    def stage(archive: dict, bundle: Bundle) -> Iterator[Columns]:
+        # Staged files cannot be taken back, so the whole archive is checked first.
+        bundle.verify()
         taken = {"", ".", ".."}
-        for number, member in enumerate(_files_of(bundle), 1):
+        for number, member in enumerate(bundle.files, 1):
             name = staged = posixpath.basename(member.filename)
             if name != pattern and not fnmatchcase(name, pattern):
                 continue
@@ -187,7 +239,7 @@ def _unpack(archives: DataFrame, visit: Callable, schema: str) -> Unpacked:
 
 
 def _scan(
-    archives: DataFrame, visit: Callable[[dict, ZipFile], Iterator[Columns]], schema: str
+    archives: DataFrame, visit: Callable[[dict, Bundle], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """For each archive, the rows that ``visit`` reads from it and then one audit row."""
     layout = arrow_schema(schema)
@@ -200,8 +252,8 @@ def _scan(
                 audit |= {"size_bytes": file.seek(0, io.SEEK_END), "status": USABLE}
                 try:
                     if archive.get("superseded"):
-                        raise Unusable("superseded", "the same file was fetched again later")
-                    for columns in visit(archive, verified_archive(file)):
+                        raise Unusable(**SUPERSEDED)
+                    for columns in _visit_and_verify(visit, archive, Bundle(file)):
                         numbers = row_count + 1 + np.arange(len(next(iter(columns.values()))))
                         row_count += len(numbers)
                         numbered = {"row_no": numbers, **columns}
@@ -213,37 +265,29 @@ def _scan(
     return spread(archives, "archive_id").mapInArrow(scan, schema)
 
 
+def _visit_and_verify(visit: Callable, archive: dict, bundle: Bundle) -> Iterator[Columns]:
+    """Damage anywhere in an archive takes precedence over any other fault of it."""
+    try:
+        yield from visit(archive, bundle)
+    except Unusable as fault:
+        if fault.status != UNREADABLE:
+            bundle.verify()
+        raise
+    bundle.verify()
+
+
 def _open(archive: dict) -> BinaryIO:
     if "zip_bytes" in archive:
         return io.BytesIO(archive["zip_bytes"])
     return open_in_task(archive["path"])
 
 
-def verified_archive(file: BinaryIO) -> ZipFile:
-    """The archive, once every member has been unpacked and has passed its checksum."""
-    # An I/O error on a stored file is a reason to retry the task, not a fault of the archive.
-    damage = (*_DAMAGE, OSError) if isinstance(file, io.BytesIO) else _DAMAGE
-    try:
-        bundle = ZipFile(file)
-        for member in bundle.infolist():
-            with bundle.open(member) as content:
-                while content.read(_READ_BYTES):
-                    pass
-    except damage as error:
-        raise Unusable("unreadable", f"{type(error).__name__}: {error}") from error
-    return bundle
-
-
-def _files_of(bundle: ZipFile) -> list[ZipInfo]:
-    return [member for member in bundle.infolist() if not member.filename.endswith("/")]
-
-
-def _needed_members(dataset: str, bundle: ZipFile) -> dict[str, ZipInfo]:
+def _needed_members(dataset: str, bundle: Bundle) -> dict[str, ZipInfo]:
     if dataset not in NEEDED_MEMBERS:
         raise Unusable("incomplete", f"no dataset is called {dataset!r}")
     members = {}
     for kind in NEEDED_MEMBERS[dataset]:
-        found = [m for m in _files_of(bundle) if m.filename.lower().endswith(f".{kind}")]
+        found = [m for m in bundle.files if m.filename.lower().endswith(f".{kind}")]
         if len(found) != 1:
             raise Unusable("incomplete", f"it has {len(found)} .{kind} members instead of one")
         members[kind] = found[0]

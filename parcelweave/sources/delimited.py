@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelweave.functions.arrays import from_binary
 from parcelweave.functions.text import LATIN1, decode_text, to_latin1
 from parcelweave.operators.numbering import with_total_before
 from parcelweave.operators.skew import TASK_BYTES, core_count, task_count
@@ -29,7 +30,9 @@ from parcelweave.sources.tables import arrow_batch, arrow_schema, small_table
 
 MIN_RANGE_BYTES = 1 << 20
 MAX_RANGE_BYTES = 32 << 20
-MAX_RECORD_BYTES = 1 << 30
+MAX_RECORD_BYTES = 64 << 20
+# Stands for the middle of a longer record. No schema has this many fields, or one this wide.
+_CUT_MARK = b"[cut]" + b"," * 65_536
 _CHUNK_BYTES = 1 << 20
 _QUOTE, _LINE_FEED = b'"\n'
 
@@ -40,10 +43,27 @@ _QUOTED_RUN, _UNQUOTED = r'"([^"]*+)"(?=("?))', "$1$2"
 
 @dataclass(frozen=True)
 class Parsed:
-    """``good`` has the typed fields, ``rejected`` each bad ``record`` and its ``violations``."""
+    """Good and bad records in one table, to be stored before both are read from it."""
 
-    good: DataFrame
-    rejected: DataFrame
+    rows: DataFrame
+    origin: Sequence[str]
+
+    @property
+    def is_good(self) -> Column:
+        return F.col("record").isNull()
+
+    @property
+    def good(self) -> DataFrame:
+        """The ``origin`` and the typed fields."""
+        return self.rows.where(self.is_good).drop("record", "violations")
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The ``origin``, the bad ``record`` and its ``violations``."""
+        return self.rows.where(~self.is_good).select(*self.origin, "record", "violations")
+
+    def materialized(self) -> "Parsed":
+        return Parsed(materialize(self.rows), self.origin)
 
 
 def _line_feeds(data: bytes) -> tuple[np.ndarray, np.ndarray, int]:
@@ -54,7 +74,11 @@ def _line_feeds(data: bytes) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 def split_records(stream: BinaryIO, quotes_before: int = 0) -> Iterator[pa.Array]:
-    """Cut a stream into batches of raw records, each with its line end."""
+    """Cut a stream into batches of raw records, each with its line end.
+
+    A quote that is never closed can make one record of a whole file. Beyond ``MAX_RECORD_BYTES``,
+    only its start and end are kept, around a mark that makes sure it is rejected.
+    """
     unfinished = bytearray()
     while chunk := stream.read(_CHUNK_BYTES):
         feeds, quotes_at_feed, quotes = _line_feeds(chunk)
@@ -67,7 +91,8 @@ def split_records(stream: BinaryIO, quotes_before: int = 0) -> Iterator[pa.Array
             yield pa.Array.from_buffers(pa.binary(), len(ends), buffers)
             unfinished = unfinished[ends[-1] :]
         if len(unfinished) > MAX_RECORD_BYTES:
-            raise ValueError(f"a quote stays open for more than {MAX_RECORD_BYTES} bytes")
+            lone_quote = unfinished.count(_QUOTE, MAX_RECORD_BYTES) % 2
+            unfinished[MAX_RECORD_BYTES:] = _CUT_MARK + b'"' * lone_quote
     if unfinished:
         yield pa.array([bytes(unfinished)])
 
@@ -88,11 +113,11 @@ def split_fields(record: Column) -> Column:
 
 
 def parse_records(records: DataFrame, fields: Sequence[Field], encoding: str = LATIN1) -> Parsed:
-    """Parse a binary ``record`` column, once for both results. Other columns are carried along."""
+    """Parse a binary ``record`` column. The other columns tell where each record comes from."""
     carried = [name for name in records.columns if name != "record"]
     text, values, is_bad = F.col("record"), F.col("_values"), F.size("violations") > 0
     line_end = F.when(text.endswith("\r\n"), 2).when(text.endswith("\n"), 1).otherwise(0)
-    parsed = materialize(
+    parsed = (
         records.withColumn("record", decode_text(F.col("record"), encoding))
         .withColumn("record", F.left(text, F.length(text) - line_end))
         .withColumn("_values", split_fields(text))
@@ -104,10 +129,7 @@ def parse_records(records: DataFrame, fields: Sequence[Field], encoding: str = L
             "violations",
         )
     )
-    return Parsed(
-        good=parsed.where(text.isNull()).drop("record", "violations"),
-        rejected=parsed.where(text.isNotNull()).select(*carried, "record", "violations"),
-    )
+    return Parsed(parsed, carried)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -195,7 +217,7 @@ def write_csv_file(rows: DataFrame, path: str) -> None:
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"content": [b"".join(batch.column(0).to_pylist())]})
+            yield pa.record_batch({"content": [from_binary(batch.column(0))[0].tobytes()]})
 
     lines = rows.select(to_latin1(F.concat(format_record(rows), F.lit("\n"))).alias("line"))
     pieces = checkpoint(
@@ -206,5 +228,5 @@ def write_csv_file(rows: DataFrame, path: str) -> None:
     sizes = pieces.select("piece", F.octet_length("content").alias("size"))
     offsets = materialize(with_total_before(sizes, ["piece"], F.col("size"), "offset"))
     fragments = pieces.join(offsets, "piece", "left").withColumn("path", F.lit(draft))
-    files.assemble_files(fragments, files.allows_offset_writes(draft))
+    files.assemble_files(fragments, draft)
     files.finish_draft(spark, draft, path)

@@ -13,7 +13,7 @@ from parcelweave.operators.numbering import with_total_before
 from parcelweave.operators.skew import lookup_join
 from parcelweave.schemas import ADDRESS_ATTRIBUTES, BUILDING_ATTRIBUTES, TAX_FIELDS
 from parcelweave.sources.archives import USABLE, Columns, Unusable, read_usable
-from parcelweave.sources.delimited import parse_records, split_records
+from parcelweave.sources.delimited import Parsed, parse_records, split_records
 from parcelweave.sources.shapefile import (
     FIELDS_TYPE,
     POINT,
@@ -34,22 +34,21 @@ class Delivery:
 
     rows: DataFrame
     unusable_archives: DataFrame
-    rejected_records: DataFrame | None = None
 
 
 def of_dataset(archives: DataFrame, *datasets: str) -> DataFrame:
     return archives.where(F.col("dataset").isin(*datasets))
 
 
-def read_tax_delivery(archives: DataFrame) -> Delivery:
-    """The typed tax records with their ``archive_id``, and the records that break the schema."""
+def read_tax_delivery(archives: DataFrame) -> tuple[Parsed, DataFrame]:
+    """The tax records by ``archive_id`` and ``record_no``, and the archives that are unusable."""
 
     def read(csv: BinaryIO) -> Iterator[Columns]:
         return ({"record": records} for records in split_records(csv))
 
     unpacked = read_usable(of_dataset(archives, "taxes"), read, "record binary")
-    parsed = parse_records(unpacked.rows.withColumnRenamed("row_no", "record_no"), TAX_FIELDS)
-    return Delivery(parsed.good.drop("record_no"), unpacked.unusable, parsed.rejected)
+    records = unpacked.sound_rows().withColumnRenamed("row_no", "record_no")
+    return parse_records(records, TAX_FIELDS), unpacked.unusable
 
 
 def read_building_delivery(archives: DataFrame) -> Delivery:
@@ -99,4 +98,5 @@ def read_layer_fields(archives: DataFrame) -> DataFrame:
     unpacked = read_usable(
         of_dataset(archives, "buildings", "addresses"), read, f"fields {FIELDS_TYPE}"
     )
-    return unpacked.rows.join(unpacked.audit.select("archive_id", "dataset"), "archive_id")
+    sound = unpacked.audit.where(F.col("status") == USABLE).select("archive_id", "dataset")
+    return unpacked.rows.join(sound, "archive_id")

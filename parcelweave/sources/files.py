@@ -8,7 +8,7 @@ import os
 import posixpath
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -18,11 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop's URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_PARTS_PER_CALL = 500
+
+
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    location = _path_class(spark)(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -37,6 +42,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def signature(spark: SparkSession, path: str) -> str:
+    """A note of a file or folder that changes when files are added to it, removed or replaced."""
+    system, location = hadoop_path(spark, path)
+    summary, status = system.getContentSummary(location), system.getFileStatus(location)
+    return f"{summary.getFileCount()}:{summary.getLength()}:{status.getModificationTime()}"
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``path``, ``length`` and ``modificationTime`` of the non-empty files at or below ``path``."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
@@ -134,14 +146,50 @@ def allows_offset_writes(uri: str) -> bool:
     return _mounted_path(uri) is not None
 
 
-def assemble_files(fragments: DataFrame, at_offsets: bool) -> None:
-    """Write ``(path, offset, content)`` rows that together make up whole files.
+def allows_concatenation(spark: SparkSession, uri: str) -> bool:
+    """Whether the file system can join finished files into one, as HDFS does without copying."""
+    system, location = hadoop_path(spark, uri)
+    return system.hasPathCapability(location, "fs.capability.paths.concat")
+
 
-    With ``at_offsets`` every task writes its own fragments in place. Otherwise the finished bytes
-    of each file are streamed out in order by one task. A retried task writes the same bytes again.
+def assemble_files(fragments: DataFrame, destination: str) -> None:
+    """Write ``(path, offset, content)`` rows that together make up files at or in ``destination``.
+
+    Every task writes its own fragments: in place, or as parts that the file system then joins. Only
+    where it can do neither are the finished bytes of each file streamed out by one task. A retried
+    task writes the same bytes again.
     """
     fragments = fragments.select("path", "offset", "content")
-    if not at_offsets:
-        fragments = fragments.repartition("path").sortWithinPartitions("path", "offset")
-    writer = _write_at_offsets if at_offsets else _write_in_order
-    fragments.mapInArrow(writer, "path string").write.format("noop").mode("append").save()
+    if allows_offset_writes(destination):
+        written = fragments.mapInArrow(_write_at_offsets, "path string")
+    elif allows_concatenation(fragments.sparkSession, destination):
+        return _concatenate(fragments.mapInArrow(_write_parts, "path string, part string"))
+    else:
+        ordered = fragments.repartition("path").sortWithinPartitions("path", "offset")
+        written = ordered.mapInArrow(_write_in_order, "path string")
+    written.write.format("noop").mode("append").save()
+
+
+def _write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for fragment in rows_of(batches):
+        part = f"{fragment['path']}.{fragment['offset']:020d}" if fragment["content"] else ""
+        if part:
+            with create_in_task(part) as file:
+                file.write(fragment["content"])
+        yield pa.record_batch({"path": [fragment["path"]], "part": [part]})
+
+
+def _concatenate(written: DataFrame) -> None:
+    spark = written.sparkSession
+    names = written.repartition("path").sortWithinPartitions("path", "part").toLocalIterator()
+    for path, rows in groupby(names, itemgetter("path")):
+        system, target = hadoop_path(spark, path)
+        system.create(target, False).close()
+        parts = (hadoop_path(spark, row["part"])[1] for row in rows if row["part"])
+        while some := list(islice(parts, _PARTS_PER_CALL)):
+            sources = spark.sparkContext._gateway.new_array(_path_class(spark), len(some))
+            sources[:] = some
+            system.concat(target, sources)
+            # Not every file system uses up the parts that it joins.
+            for part in some:
+                system.delete(part, False)

@@ -9,18 +9,26 @@ import struct
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import BinaryIO, NamedTuple
-from zipfile import ZipExtFile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelweave.functions.arrays import (
+    from_binary,
+    null_unless,
+    offsets_of,
+    owners_of,
+    ranges,
+    to_binary,
+    to_lists,
+    unaligned,
+)
 from parcelweave.functions.points import make_point
 from parcelweave.functions.text import DECIMAL_NUMBER, LATIN1, decode_text, null_if_empty
-from parcelweave.functions.wkb import VERTEX_BYTES, format_polygons
+from parcelweave.functions.wkb import VERTEX_BYTES, Outlines, coordinate_bytes
 from parcelweave.operators.numbering import with_total_before
 from parcelweave.operators.skew import core_count, task_count
 from parcelweave.schemas import ddl
@@ -37,6 +45,7 @@ FILE_CODE = 9994
 HEADER_BYTES = 100
 RECORD_HEADER_BYTES = 8
 POLYGON_HEADER_BYTES = 44
+POLYGON_COUNTS_AT = (36, 40)
 DBF_ENTRY_BYTES = 32
 DBF_HEADER_END = 0x0D
 _DELETED = ord("*")
@@ -45,7 +54,6 @@ _DBF_TYPES = {"C": "string", "N": "double", "F": "double", "D": "date", "L": "bo
 RECORDS_PER_RANGE = 8192
 MAX_ATTRIBUTES = 2046
 _RECORDS_PER_TASK = 500_000
-_SKIP_BYTES = 1 << 20
 FIELDS_TYPE = "array<struct<field_name: string, field_type: string, width: int, start: int>>"
 
 
@@ -68,19 +76,8 @@ def _require(condition: bool, problem: str) -> None:
         raise Unusable("malformed", problem)
 
 
-def _move_to(file: BinaryIO, offset: int) -> None:
-    if not isinstance(file, ZipExtFile):
-        file.seek(offset)
-        return
-    # Some Python versions lose their place when seeking ahead in one of several open ZIP members.
-    if offset < file.tell():
-        file.seek(0)
-    while file.read(min(offset - file.tell(), _SKIP_BYTES)):
-        pass
-
-
 def _read_at(file: BinaryIO, offset: int, size: int) -> bytes:
-    _move_to(file, int(offset))
+    file.seek(int(offset))
     data = file.read(int(size))
     _require(len(data) == size, "a file of the layer is cut off")
     return data
@@ -157,8 +154,7 @@ class Layer:
 
     def _check_shapes(self, data: bytes, starts: np.ndarray, sizes: np.ndarray) -> None:
         def integers(offsets: np.ndarray) -> np.ndarray:
-            octets = np.frombuffer(data, np.uint8)[offsets[:, None] + np.arange(4)]
-            return octets.view("<i4").ravel().astype(np.int64)
+            return unaligned(np.frombuffer(data, np.uint8), "<i4")[offsets].astype(np.int64)
 
         kinds = integers(starts)
         _require(np.isin(kinds, self._shape_types).all(), "a shape is of another type")
@@ -167,21 +163,18 @@ class Layer:
             _require((sizes >= 4 + VERTEX_BYTES).all(), "a point is cut off")
             return
         _require((sizes >= POLYGON_HEADER_BYTES).all(), "a polygon is cut off")
-        rings, vertices = integers(starts + 36), integers(starts + 40)
+        rings, vertices = (integers(starts + field) for field in POLYGON_COUNTS_AT)
         needed = POLYGON_HEADER_BYTES + 4 * rings + VERTEX_BYTES * vertices
         counted = (vertices >= 0) & (rings >= np.sign(vertices)) & (needed <= sizes)
         _require(counted.all(), "a polygon is cut off")
-        shape = np.repeat(np.arange(len(rings)), rings)
-        ring_no = np.arange(len(shape)) - (np.cumsum(rings) - rings)[shape]
+        shape, ring_no = owners_of(rings), ranges(0, rings)
         ring_starts = integers(starts[shape] + POLYGON_HEADER_BYTES + 4 * ring_no)
         ordered = np.where(ring_no == 0, ring_starts == 0, np.diff(ring_starts, prepend=0) >= 0)
         _require((ordered & (ring_starts <= vertices[shape])).all(), "rings are out of order")
 
 
 def _slices(data: bytes, sizes: np.ndarray) -> pa.Array:
-    offsets = np.insert(np.cumsum(sizes), 0, 0).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+    return to_binary(np.frombuffer(data, np.uint8), offsets_of(sizes))
 
 
 def raw_name(attribute: str) -> str:
@@ -215,28 +208,28 @@ def with_attributes(raw: DataFrame, attributes: Mapping[str, str], encoding: str
     return raw.withColumns(texts).withColumns(values).drop(*map(raw_name, attributes))
 
 
-def is_counter_clockwise(ring: bytes) -> bool:
-    corners = list(struct.iter_unpack("<2d", ring + ring[:VERTEX_BYTES]))
-    return sum((x2 - x1) * (y2 + y1) for (x1, y1), (x2, y2) in pairwise(corners)) < 0
+def decode_polygons(shapes: pa.Array) -> Outlines:
+    """Checked polygon shapes. Each clockwise ring starts a polygon, and the others are holes."""
+    content, present, at = _present_shapes(shapes)
+    integers = unaligned(content, "<i4")
+    rings, vertices = (integers[at + field].astype(np.int64) for field in POLYGON_COUNTS_AT)
+    places, first_rings = ranges(0, rings), offsets_of(rings)
+    starts = integers[np.repeat(at, rings) + POLYGON_HEADER_BYTES + 4 * places]
+    sizes = np.diff(starts + np.repeat(offsets_of(vertices)[:-1], rings), append=vertices.sum())
+    coordinates = coordinate_bytes(at + POLYGON_HEADER_BYTES + 4 * rings, vertices)
+    polygons = present.astype(np.int64)
+    outlines = Outlines(present, polygons, rings, sizes, unaligned(content, "<f8")[coordinates])
 
+    is_outer = (places == 0) | (outlines.signed_areas() < 0)
+    polygons[present] = np.diff(offsets_of(is_outer)[first_rings])
+    return outlines._replace(rings=np.diff(np.flatnonzero(is_outer), append=len(is_outer)))
 
-def _is_null(shape: bytes | None) -> bool:
-    return shape is None or shape[0] == NULL_SHAPE
 
-
-def polygon_wkb(shape: bytes) -> bytes:
-    """Each clockwise ring starts a polygon, and the counter-clockwise ones after it are holes."""
-    rings, vertices = struct.unpack_from("<2i", shape, 36)
-    starts = struct.unpack_from(f"<{rings}i", shape, POLYGON_HEADER_BYTES)
-    coordinates = shape[POLYGON_HEADER_BYTES + 4 * rings :]
-    polygons = []
-    for start, end in pairwise((*starts, vertices)):
-        ring = coordinates[start * VERTEX_BYTES : end * VERTEX_BYTES]
-        if polygons and is_counter_clockwise(ring):
-            polygons[-1].append(ring)
-        else:
-            polygons.append([ring])
-    return format_polygons(polygons)
+def _present_shapes(shapes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all shapes, which of them are not null, and where those start."""
+    content, offsets = from_binary(shapes.fill_null(bytes([NULL_SHAPE])))
+    present = content[offsets[:-1]] != NULL_SHAPE
+    return content, present, offsets[:-1][present]
 
 
 def shape_to_wkb(shape: Column | str) -> Column:
@@ -244,8 +237,7 @@ def shape_to_wkb(shape: Column | str) -> Column:
 
     @F.arrow_udf("binary")
     def polygons_to_wkb(shapes: pa.Array) -> pa.Array:
-        outlines = [None if _is_null(s) else polygon_wkb(s) for s in shapes.to_pylist()]
-        return pa.array(outlines, pa.binary())
+        return decode_polygons(shapes).to_wkb()
 
     return polygons_to_wkb(shape)
 
@@ -255,10 +247,9 @@ def shape_to_point(shape: Column | str, srid: int) -> Column:
 
     @F.arrow_udf("array<double>")
     def point_coordinates(shapes: pa.Array) -> pa.Array:
-        points = [
-            None if _is_null(s) else struct.unpack_from("<2d", s, 4) for s in shapes.to_pylist()
-        ]
-        return pa.array(points, pa.list_(pa.float64()))
+        content, present, at = _present_shapes(shapes)
+        coordinates = unaligned(content, "<f8")[at[:, None] + (4, 12)]
+        return null_unless(present, to_lists(coordinates.ravel(), offsets_of(2 * present)))
 
     coordinates = point_coordinates(shape)
     return make_point(coordinates[0], coordinates[1], srid)
@@ -287,9 +278,9 @@ def read_shapefiles(
     firsts = F.sequence(
         F.lit(0), F.greatest(F.col("records") - 1, F.lit(0)), F.lit(RECORDS_PER_RANGE)
     )
-    ranges = layers.select("layer", *LAYER_FILES, "problem", F.explode(firsts).alias("first"))
+    parts = layers.select("layer", *LAYER_FILES, "problem", F.explode(firsts).alias("first"))
     counted = checkpoint(
-        _count_records(ranges.repartition(tasks), shape_type).withColumn(
+        _count_records(parts.repartition(tasks), shape_type).withColumn(
             "problem", F.min("problem").over(Window.partitionBy("layer"))
         )
     )
@@ -357,7 +348,7 @@ def _read_headers(layers: DataFrame, shape_type: int) -> DataFrame:
     return layers.mapInArrow(read, schema)
 
 
-def _count_records(ranges: DataFrame, shape_type: int) -> DataFrame:
+def _count_records(parts: DataFrame, shape_type: int) -> DataFrame:
     schema = f"{_LAYER_SCHEMA}, first bigint, live bigint"
     layout = arrow_schema(schema)
 
@@ -371,7 +362,7 @@ def _count_records(ranges: DataFrame, shape_type: int) -> DataFrame:
                 part["problem"] = fault.problem
             yield arrow_batch(layout, {}, **part)
 
-    return ranges.mapInArrow(count, schema)
+    return parts.mapInArrow(count, schema)
 
 
 def _common_attributes(layers: DataFrame) -> dict[str, str]:

@@ -6,16 +6,17 @@ which layer each one goes to and at which offsets of that layer's three files.
 
 import struct
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelweave.functions.arrays import from_binary, offsets_of, ranges, slabs, unaligned
 from parcelweave.functions.points import is_finite
 from parcelweave.functions.text import LATIN1, to_latin1
-from parcelweave.functions.wkb import VERTEX_BYTES, parse_polygons, vertices_of
+from parcelweave.functions.wkb import BOX, VERTEX_BYTES, Outlines, coordinate_bytes
 from parcelweave.operators.numbering import with_total_before
 from parcelweave.operators.skew import TASK_BYTES, input_bytes, task_count
 from parcelweave.sources import files
@@ -28,9 +29,9 @@ from parcelweave.sources.shapefile import (
     HEADER_BYTES,
     NULL_SHAPE,
     POLYGON,
+    POLYGON_COUNTS_AT,
     POLYGON_HEADER_BYTES,
     RECORD_HEADER_BYTES,
-    is_counter_clockwise,
 )
 from parcelweave.sources.tables import arrow_batch, arrow_schema, small_table
 
@@ -52,11 +53,11 @@ _FIELD_FORMATS = {
 }
 _PIECES_PER_FILE = 256
 _PIECE_SCHEMA = (
-    "shapes array<binary>, attributes binary, records bigint, shape_bytes bigint, "
+    "shapes binary, sizes binary, attributes binary, records bigint, shape_bytes bigint, "
     "min_x double, min_y double, max_x double, max_y double"
 )
 _FRAGMENT_SCHEMA = "path string, offset bigint, content binary"
-_BOUNDS = ("min_x", "min_y", "max_x", "max_y")
+_CONTENTS = ("shapes", "sizes", "attributes")
 
 
 class _Field(NamedTuple):
@@ -84,8 +85,9 @@ def write_shapefiles(
     piece_layout, fragment_layout = arrow_schema(_PIECE_SCHEMA), arrow_schema(_FRAGMENT_SCHEMA)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in _pieces(batches, max_file_bytes // _PIECES_PER_FILE):
-            yield arrow_batch(piece_layout, {}, **piece)
+        for batch in batches:
+            for piece in _pieces(batch, max_file_bytes // _PIECES_PER_FILE):
+                yield arrow_batch(piece_layout, {}, **piece)
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in rows_of(batches):
@@ -95,19 +97,19 @@ def write_shapefiles(
 
     record = to_latin1(F.concat(F.lit(" "), *map(_cell, fields)))
     # An empty piece in front makes sure that even a table without rows gets its headers.
-    empty = small_table(spark, [([], b"", 0, 0)], _PIECE_SCHEMA).withColumn("piece", F.lit(-1))
+    empty = small_table(spark, [(b"", b"", b"", 0, 0)], _PIECE_SCHEMA)
     pieces = materialize(
         rows.repartitionByRange(task_count(spark, input_bytes(rows) / TASK_BYTES), order_by)
         .sortWithinPartitions(order_by)
         .select("geom", record.alias("attributes"))
         .mapInArrow(pack, _PIECE_SCHEMA)
         .withColumn("piece", F.monotonically_increasing_id())
-        .union(empty)
+        .union(empty.withColumn("piece", F.lit(-1)))
     )
-    places = materialize(_place_pieces(pieces.drop("shapes", "attributes"), fields, max_file_bytes))
-    placed = pieces.select("piece", "shapes", "attributes").join(places, "piece", "left")
+    places = materialize(_place_pieces(pieces.drop(*_CONTENTS), fields, max_file_bytes))
+    placed = pieces.select("piece", *_CONTENTS).join(places, "piece", "left")
     fragments = placed.mapInArrow(lay_out, _FRAGMENT_SCHEMA)
-    files.assemble_files(fragments, files.allows_offset_writes(draft))
+    files.assemble_files(fragments, draft)
     files.finish_draft(spark, draft, folder)
 
 
@@ -141,50 +143,48 @@ def _cell(field: _Field) -> Column:
     return pad(F.coalesce(value.cast("string"), F.lit("")), field.width, " ")
 
 
-def _polygon_shape(geom: bytes | None) -> bytes:
-    """Direction is all that marks a hole in a shapefile, so rings are reversed where needed."""
-    polygons = parse_polygons(geom)
-    if polygons is None:
-        return struct.pack("<i", NULL_SHAPE)
-    rings = [
-        ring if is_counter_clockwise(ring) == (place > 0) else vertices_of([ring])[::-1].tobytes()
-        for polygon in polygons
-        for place, ring in enumerate(polygon)
-    ]
-    *starts, vertices = accumulate((len(ring) // VERTEX_BYTES for ring in rings), initial=0)
-    coordinates = b"".join(rings)
-    numbers = struct.unpack(f"<{2 * vertices}d", coordinates) or (0.0, 0.0)
-    box = _box(numbers[0::2], numbers[1::2])
-    head = struct.pack(f"<i4d2i{len(rings)}i", POLYGON, *box, len(rings), vertices, *starts)
-    return head + coordinates
-
-
-def _box(xs: Sequence[float], ys: Sequence[float]) -> tuple[float, ...]:
-    return min(xs), min(ys), max(xs), max(ys)
-
-
-def _pieces(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[dict]:
-    shapes, attributes, size = [], [], 0
-    for row in rows_of(batches):
-        shapes.append(_polygon_shape(row["geom"]))
-        attributes.append(row["attributes"])
-        size += len(shapes[-1]) + len(attributes[-1])
-        if size >= piece_bytes:
-            yield _piece(shapes, attributes)
-            shapes, attributes, size = [], [], 0
-    if shapes:
-        yield _piece(shapes, attributes)
-
-
-def _piece(shapes: list[bytes], attributes: list[bytes]) -> dict:
-    corners = vertices_of(shape[4:36] for shape in shapes if len(shape) > POLYGON_HEADER_BYTES)
-    return {
-        "shapes": shapes,
-        "attributes": b"".join(attributes),
-        "records": len(shapes),
-        "shape_bytes": sum(RECORD_HEADER_BYTES + len(shape) for shape in shapes),
-        **(dict(zip(_BOUNDS, _box(*corners.T.tolist()))) if len(corners) else {}),
-    }
+def _directed(outlines: Outlines) -> np.ndarray:
+    """The vertices with outer rings clockwise and holes not, as direction alone marks a hole."""
+    areas, sizes = outlines.signed_areas(), outlines.sizes
+    turned = np.repeat(np.where(outlines.is_hole, areas < 0, areas > 0), sizes)
+    offsets, places = offsets_of(sizes), np.arange(len(turned))
+    mirrored = np.repeat(offsets[:-1] + offsets[1:] - 1, sizes) - places
+    return outlines.vertices[np.where(turned, mirrored, places)]
+
+
+def _shape_records(outlines: Outlines, boxes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a record for each outline, its header left blank, and the size of each."""
+    present, first_vertices = outlines.present, outlines.vertex_offsets
+    rings, vertices = np.diff(outlines.ring_offsets), np.diff(first_vertices)
+    before_vertices = POLYGON_HEADER_BYTES + 4 * rings
+    sizes = RECORD_HEADER_BYTES + np.where(present, before_vertices + VERTEX_BYTES * vertices, 4)
+    at, content = offsets_of(sizes)[:-1] + RECORD_HEADER_BYTES, np.zeros(sizes.sum(), np.uint8)
+    integers, numbers = unaligned(content, "<i4"), unaligned(content, "<f8")
+
+    integers[at] = np.where(present, POLYGON, NULL_SHAPE)
+    numbers[at[present, None] + 4 + 8 * np.arange(4)] = np.nan_to_num(boxes[present])
+    integers[at[present, None] + POLYGON_COUNTS_AT] = np.column_stack([rings, vertices])[present]
+    ring_starts = offsets_of(outlines.sizes)[:-1] - np.repeat(first_vertices[:-1], rings)
+    integers[np.repeat(at, rings) + POLYGON_HEADER_BYTES + 4 * ranges(0, rings)] = ring_starts
+    numbers[coordinate_bytes(at + before_vertices, vertices)] = _directed(outlines)
+    return content, sizes
+
+
+def _pieces(batch: pa.RecordBatch, piece_bytes: int) -> Iterator[dict]:
+    outlines = Outlines.from_wkb(batch["geom"])
+    boxes = outlines.boxes()
+    shapes, sizes = _shape_records(outlines, boxes)
+    shape_offsets, (attributes, offsets) = offsets_of(sizes), from_binary(batch["attributes"])
+    for part in slabs(sizes + np.diff(offsets), piece_bytes):
+        box = [*np.fmin.reduce(boxes[part, :2]), *np.fmax.reduce(boxes[part, 2:])]
+        yield {
+            "shapes": shapes[shape_offsets[part.start] : shape_offsets[part.stop]].tobytes(),
+            "sizes": sizes[part].tobytes(),
+            "attributes": attributes[offsets[part.start] : offsets[part.stop]].tobytes(),
+            "records": part.stop - part.start,
+            "shape_bytes": sizes[part].sum(),
+            **({} if np.isnan(box).any() else dict(zip(BOX, box))),
+        }
 
 
 def _dbf_sizes(fields: Sequence[_Field]) -> tuple[int, int]:
@@ -216,8 +216,8 @@ def _place_pieces(pieces: DataFrame, fields: Sequence[_Field], max_file_bytes: i
                 for name in amounts
             ),
             *(F.sum(name).over(layer).alias(name) for name in amounts),
-            *(F.min(name).over(layer).alias(name) for name in _BOUNDS[:2]),
-            *(F.max(name).over(layer).alias(name) for name in _BOUNDS[2:]),
+            *(F.min(name).over(layer).alias(name) for name in BOX[:2]),
+            *(F.max(name).over(layer).alias(name) for name in BOX[2:]),
         )
     )
 
@@ -226,18 +226,17 @@ def _fragments(piece: dict, fields: Sequence[_Field]) -> Iterator[tuple[str, int
     """What a piece adds to each file of its layer, and where. The format counts in 16-bit words."""
     header_bytes, record_bytes = _dbf_sizes(fields)
     before = piece["records_before"]
-    start = offset = HEADER_BYTES + piece["shape_bytes_before"]
-    shp, shx = bytearray(), bytearray()
-    for number, shape in enumerate(piece["shapes"], before + 1):
-        shp += struct.pack(">2i", number, len(shape) // 2) + shape
-        shx += struct.pack(">2i", offset // 2, len(shape) // 2)
-        offset = start + len(shp)
-    if piece["shapes"]:
-        yield "shp", start, bytes(shp)
-        yield "shx", HEADER_BYTES + RECORD_HEADER_BYTES * before, bytes(shx)
+    start, sizes = HEADER_BYTES + piece["shape_bytes_before"], np.frombuffer(piece["sizes"], "<i8")
+    if len(sizes):
+        shp, at = np.frombuffer(piece["shapes"], np.uint8).copy(), offsets_of(sizes)[:-1]
+        headers, words = unaligned(shp, ">i4"), (sizes - RECORD_HEADER_BYTES) // 2
+        headers[at], headers[at + 4] = before + 1 + np.arange(len(at)), words
+        shx = np.column_stack([(start + at) // 2, words]).astype(">i4")
+        yield "shp", start, shp.tobytes()
+        yield "shx", HEADER_BYTES + RECORD_HEADER_BYTES * before, shx.tobytes()
         yield "dbf", header_bytes + record_bytes * before, piece["attributes"]
     if piece["leads"]:
-        box = [piece[name] or 0.0 for name in _BOUNDS]
+        box = [piece[name] or 0.0 for name in BOX]
         yield "shp", 0, _file_header(piece["shape_bytes"], box)
         yield "shx", 0, _file_header(RECORD_HEADER_BYTES * piece["records"], box)
         yield "dbf", 0, _dbf_header(piece["records"], fields)

@@ -9,11 +9,11 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,7 @@ from parcelweave.sources.scratch import fresh_folder
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 FORMAT_OPTIONS = {"parquet": {}, "json": {}, "text": {}, "csv": _CSV_DIALECT}
 
-MAX_PENDING_UPSERTS = 200
+MAX_PENDING_CHANGES = 200
 _VERSION = "_version"
 
 Notes = Mapping[str, Any]
@@ -33,6 +33,15 @@ Notes = Mapping[str, Any]
 log = logging.getLogger(__name__)
 
 
+def _manifest(schema: StructType, folders: list[str], file_format: str = "parquet") -> dict:
+    return {
+        "format": file_format,
+        "schema": schema.jsonValue(),
+        "rows": folders,
+        "replaced_keys": [],
+    }
+
+
 class TableStore:
     """Tables under ``root``, or under a new folder in the shared folder if none is given."""
 
@@ -60,8 +69,8 @@ class TableStore:
         files.write_text(self.spark, path, json.dumps(document, indent=1))
         log.info("stored %s", path)
 
-    def load_document(self, name: str) -> dict[str, Any]:
-        version = self.version(name)
+    def load_document(self, name: str, version: int | None = None) -> dict[str, Any]:
+        version = version or self.version(name)
         if not version:
             raise FileNotFoundError(f"{self.root} holds no complete {name}")
         return json.loads(files.read_text(self.spark, self._document_path(name, version)))
@@ -79,33 +88,52 @@ class TableStore:
         manifest = self.load_document(name)
         return [f"{self.root}/{folder}" for folder in manifest["rows"] + manifest["replaced_keys"]]
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later writes do not change the DataFrame returned."""
-        return self._rows(self.load_document(name))
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The table as it is now, or was at a ``version``. Later writes do not change it."""
+        return self._rows(self.load_document(name, version))
 
     def replace(
         self, name: str, rows: DataFrame, notes: Notes | None = None, file_format: str = "parquet"
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        manifest = {
-            "format": file_format,
-            "schema": rows.schema.jsonValue(),
-            "rows": [self._write(name, rows, file_format)],
-            "replaced_keys": [],
-        }
+        manifest = _manifest(rows.schema, [self._write(name, rows, file_format)], file_format)
         return self._commit(name, manifest, notes)
 
+    def write_parts(
+        self, rows: DataFrame, table_of: Column, schemas: Mapping[str, StructType]
+    ) -> dict[str, Callable[[Notes | None], DataFrame]]:
+        """Write ``rows`` in one pass, each for the table that ``table_of`` names.
+
+        Returns a function per table that makes its part the whole table, as ``replace`` would.
+        """
+        folder = f"{next(iter(schemas))}/{uuid.uuid4().hex}"
+        by_table = rows.withColumn("table", table_of).write.partitionBy("table")
+        by_table.parquet(f"{self.root}/{folder}")
+
+        def commit(name: str, notes: Notes | None = None) -> DataFrame:
+            part = f"{folder}/table={name}"
+            written = [part] if files.exists(self.spark, f"{self.root}/{part}") else []
+            return self._commit(name, _manifest(schemas[name], written), notes)
+
+        return {name: partial(commit, name) for name in schemas}
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``replace`` several tables that do not depend on each other, side by side."""
         writes = (partial(self.replace, name, rows) for name, rows in tables.items())
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
     def append(self, name: str, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
-        """Add ``rows`` to the table."""
+        """Add ``rows``. Each ``MAX_PENDING_CHANGES`` additions are merged into one folder."""
         if not self.exists(name):
             return self.replace(name, rows, notes)
         manifest = self.load_document(name)
         manifest["rows"].append(self._write(name, self._stamped(name, rows)))
+        merged = manifest.get("merged", 1)
+        if len(recent := manifest["rows"][merged:]) >= MAX_PENDING_CHANGES:
+            stamped = StructType.fromJson(manifest["schema"]).add(_VERSION, "long")
+            together = self._rows(_manifest(stamped, recent)).hint("rebalance")
+            manifest["rows"][merged:] = [self._write(name, together)]
+            manifest["merged"] = merged + 1
         return self._commit(name, manifest, notes)
 
     def upsert(
@@ -114,14 +142,14 @@ class TableStore:
         """Put ``rows`` in place of the stored rows with one of ``keys``.
 
         A key without new rows is thereby deleted. Only the change is written; the table is
-        rewritten once ``MAX_PENDING_UPSERTS`` changes have piled up.
+        rewritten once ``MAX_PENDING_CHANGES`` changes have piled up.
         """
         if not self.exists(name):
             return self.replace(name, rows, notes)
         manifest = self.load_document(name) | {"key": keys.columns}
         manifest["rows"].append(self._write(name, self._stamped(name, rows)))
         manifest["replaced_keys"].append(self._write(name, self._stamped(name, keys)))
-        if len(manifest["replaced_keys"]) >= MAX_PENDING_UPSERTS:
+        if len(manifest["replaced_keys"]) >= MAX_PENDING_CHANGES:
             return self.replace(name, self._rows(manifest), notes)
         return self._commit(name, manifest, notes)
 

@@ -174,7 +174,7 @@ def tax_file(content: bytes) -> tuple[list[dict], list[dict]]:
     for record_no, values in enumerate(csv_records(content.decode("latin-1")), 1):
         row, faults = {}, []
         if values is None or len(values) != len(TAX_FIELDS):
-            values, faults = [], [(0, "field_count", None)]
+            values, faults = [], [(0, "unclosed_quote" if values is None else "field_count", None)]
         for field_no, (field, value) in enumerate(zip(TAX_FIELDS, values), 1):
             if value is None:
                 row[field.name] = None

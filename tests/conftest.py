@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from parcelweave.session import build_session
+from parcelweave.sources import files
 from tests.odd_rows import ODD_ROWS
 from tests.support import connect, write_tables
 
@@ -40,6 +41,20 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture(params=["offsets", "concatenation", "neither"])
+def any_storage(request, monkeypatch):
+    """Make the local file system offer just one way for many tasks to fill a file, or none."""
+    monkeypatch.setattr(files, "allows_offset_writes", lambda _: request.param == "offsets")
+    if request.param == "concatenation":
+        checksummed = files.hadoop_path
+
+        def plain(spark, path):
+            system, location = checksummed(spark, path)
+            return system.getRawFileSystem(), location
+
+        monkeypatch.setattr(files, "hadoop_path", plain)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

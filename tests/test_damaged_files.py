@@ -8,8 +8,8 @@ from contextlib import suppress
 
 import pytest
 
-from parcelweave.sources.archives import Unusable, verified_archive
-from parcelweave.sources.shapefile import POLYGON, Layer, polygon_wkb
+from parcelweave.sources.archives import Bundle, Unusable
+from parcelweave.sources.shapefile import POLYGON, Layer, decode_polygons
 from tests.made_up import NULL_SHAPE, dbf, layer, polygon_shape, square, zipped
 
 SHAPES = [polygon_shape(square(), square(side=9)[::-1]), NULL_SHAPE, polygon_shape(square(90))]
@@ -29,7 +29,7 @@ def corruptions(content: bytes, count: int):
 def test_any_damage_to_an_archive_is_a_verdict_and_not_a_crash(method):
     for content in corruptions(zipped([("a/é.csv", b"1,2\n" * 50), ("b", b"")], method), 3000):
         with suppress(Unusable):
-            verified_archive(io.BytesIO(content))
+            Bundle(io.BytesIO(content)).verify()
 
 
 @pytest.mark.parametrize("kind", ["shp", "shx", "dbf"])
@@ -38,8 +38,10 @@ def test_any_damage_to_a_layer_is_a_verdict_and_not_a_crash(kind):
     for content in corruptions(sound[kind], 3000):
         with suppress(Unusable):
             opened = Layer(POLYGON, *map(io.BytesIO, (sound | {kind: content}).values()))
-            for shape in opened.read(0, ["name"])["shape"].to_pylist():
-                assert shape[0] == 0 or polygon_wkb(shape)
+            shapes = opened.read(0, ["name"])["shape"]
+            geoms = decode_polygons(shapes).to_wkb()
+            for shape, geom in zip(shapes.to_pylist(), geoms.to_pylist()):
+                assert shape[0] == 0 or geom
 
 
 @pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
@@ -53,6 +55,18 @@ def test_shapes_are_found_by_the_index_after_editing_moved_them(method):
     files["shp"] = files["shp"][:24] + length + files["shp"][28:100] + body
     files["shx"] = files["shx"][:100] + b"".join(places[number] for number in range(3))
 
-    bundle = verified_archive(io.BytesIO(zipped(files.items(), method)))
-    opened = Layer(POLYGON, *map(bundle.open, files))
+    bundle = Bundle(io.BytesIO(zipped(files.items(), method)))
+    opened = Layer(POLYGON, *map(bundle.open, bundle.files))
     assert opened.read(0, ())["shape"].to_pylist() == SHAPES
+    bundle.verify()
+
+
+def test_a_member_that_was_read_is_not_inflated_again(monkeypatch):
+    bundle, inflated = Bundle(io.BytesIO(zipped([("a", b"1" * 900), ("b", b"2" * 100)]))), []
+    read = zipfile.ZipExtFile.read
+    monkeypatch.setattr(
+        zipfile.ZipExtFile, "read", lambda *call: inflated.append(read(*call)) or inflated[-1]
+    )
+    bundle.open(bundle.files[0]).read(500)
+    bundle.verify()
+    assert sum(map(len, inflated)) == 1000

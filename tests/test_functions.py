@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcelweave.functions import points, text
 from parcelweave.functions.alignment import GapCosts, gap_costs
 from parcelweave.functions.projection import ILLINOIS_EAST, with_lng_lat, with_plane_point
-from parcelweave.functions.wkb import format_polygons, parse_polygons
+from parcelweave.functions.wkb import Outlines
 from parcelweave.sources.tables import small_table
 from tests import brute_force
 from tests.made_up import polygon_wkb, square, wkb
@@ -145,10 +145,16 @@ def test_soundex_uses_only_the_letters_a_to_z(spark):
     assert evaluate(spark, text.soundex(F.col("a")), "a string", *zip(names)) == codes
 
 
+def rewritten(geoms: list[bytes | None]) -> list[bytes | None]:
+    return Outlines.from_wkb(pa.array(geoms, pa.binary())).to_wkb().to_pylist()
+
+
 def test_wkb_is_read_in_either_byte_order():
     holed = [square(), square(side=10)[::-1]]
-    for geom in (wkb(holed), wkb(holed, order=">"), polygon_wkb(holed), polygon_wkb(holed, ">")):
-        assert format_polygons(parse_polygons(geom)) == wkb(holed)
+    geoms = [wkb(holed), wkb(holed, order=">"), polygon_wkb(holed), polygon_wkb(holed, ">")]
+    hollow = [None, wkb(), wkb([], [[]], holed)]
+    assert rewritten(hollow + geoms) == hollow + [wkb(holed)] * 4
+    assert rewritten([]) == []
 
 
 def test_damaged_wkb_is_undecodable():
@@ -156,4 +162,4 @@ def test_damaged_wkb_is_undecodable():
     whole = wkb([square()], [square(90)])
     damaged = [*(whole[:size] for size in range(len(whole))), whole + b"\0", b"\7" + whole[1:]]
     damaged.append(whole[:5] + b"\xff" * 4 + whole[9:])
-    assert [parse_polygons(geom) for geom in damaged] == [None] * len(damaged)
+    assert rewritten([*damaged, whole]) == [None] * len(damaged) + [whole]

@@ -9,7 +9,7 @@ import pytest
 
 from parcelweave.plans.loading import load_footprint_layer, load_tax_file
 from parcelweave.schemas import TAX_COLUMNS, ddl
-from parcelweave.sources import delimited, files
+from parcelweave.sources import delimited
 from parcelweave.sources.shapefile import POINT, RECORDS_PER_RANGE, read_shapefiles
 from parcelweave.sources.shapefile_export import write_shapefiles
 from parcelweave.sources.store import TableStore
@@ -44,9 +44,19 @@ def test_records_are_found_wherever_a_range_starts(
     assert_same_rows(rejected.selectExpr("record_no", "inline(violations)"), violations)
 
 
-@pytest.mark.parametrize("at_offsets", [True, False])
-def test_a_table_survives_export_as_one_csv_file(spark, tmp_path, monkeypatch, at_offsets):
-    monkeypatch.setattr(files, "allows_offset_writes", lambda _: at_offsets)
+def test_records_too_long_to_hold_are_set_aside(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(delimited, "MAX_RECORD_BYTES", 1000)
+    padded = tax_line(pin='"2' + " " * 3_000_000 + '"')
+    lines = [tax_line(pin="1"), padded, tax_line(pin="3"), '"left open', *[tax_line()] * 100_000]
+    (tmp_path / "roll.csv").write_text("\n".join(lines))
+    loaded = load_tax_file(spark, str(tmp_path / "roll.csv"), output_dir)
+    assert sorted(row.pin for row in loaded.collect()) == ["1", "3"]
+    rejected = TableStore(spark, output_dir).read("taxes_rejected_records").collect()
+    reasons = {row.record_no: row.violations[0].reason for row in rejected}
+    assert reasons == {2: "width", 4: "unclosed_quote"}
+
+
+def test_a_table_survives_export_as_one_csv_file(spark, tmp_path, any_storage):
     texts = [None, "", " lead", 'a,"b"\\', "two\r\nlines", "\\N", "PEÑA", "007", '"']
     rows = [{"mailing_address": text, "pass": n} for n in range(3000) for text in texts]
     given = as_table("taxes", [*rows, {"township": "’🏠"}, {"triennial": "too long"}])
@@ -60,7 +70,8 @@ def test_a_table_survives_export_as_one_csv_file(spark, tmp_path, monkeypatch, a
 
 SCHEMA = "gid bigint, name string, size double, year bigint, seen date, sound boolean, geom binary"
 ATTRIBUTES = ["name", "size", "year", "seen", "sound"]
-HOLED = [square(), square(side=9)[::-1]]
+# The second hole is a line there and back, without area.
+HOLED = [square(), square(side=9)[::-1], [(X + 9, Y), (X + 12, Y), (X + 9, Y)]]
 
 
 def test_odd_values_survive_export_as_a_shapefile(spark, tmp_path):
@@ -92,9 +103,7 @@ def test_odd_values_survive_export_as_a_shapefile(spark, tmp_path):
     assert struct.unpack_from("<4d", shp, 36) == (X - 20, Y - 20, X + 119, Y + 20)
 
 
-@pytest.mark.parametrize("at_offsets", [True, False])
-def test_a_new_layer_starts_at_the_size_limit(spark, tmp_path, monkeypatch, at_offsets):
-    monkeypatch.setattr(files, "allows_offset_writes", lambda _: at_offsets)
+def test_a_new_layer_starts_at_the_size_limit(spark, tmp_path, any_storage):
     rows = [(n, f"no. {n}", n / 7, n, None, None, wkb([square(n)])) for n in range(1, 1501)]
     table = small_table(spark, random.Random(3).sample(rows, len(rows)), SCHEMA)
     write_shapefiles(table, str(tmp_path / "out"), ATTRIBUTES, "gid", max_file_bytes=80_000)
