@@ -8,10 +8,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from parcelweave.functions.projection import TransverseMercator, register_system
 from parcelweave.operators.model import LinkModel
 from parcelweave.plans import (
     blocks,
     build,
+    districts,
     evaluation,
     geometry,
     labelling,
@@ -22,6 +24,7 @@ from parcelweave.plans import (
     profiling,
     properties,
     scoring,
+    tuning,
     updates,
     valuation,
 )
@@ -31,7 +34,8 @@ from parcelweave.streaming import buildings, labels, taxes
 
 _JOB_MODULES = (
     *(build, loading, preparing, profiling, blocks, scoring, linking, labelling, learning),
-    *(evaluation, properties, valuation, geometry, updates, buildings, taxes, labels),
+    *(tuning, evaluation, properties, valuation, geometry, updates, districts),
+    *(buildings, taxes, labels),
 )
 
 
@@ -49,6 +53,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def make_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="parcelweave", description=__doc__)
+    parser.add_argument(
+        "--systems",
+        default=argparse.SUPPRESS,
+        help="a JSON file that lists further Transverse Mercator systems to choose by SRID",
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         command = commands.add_parser(
@@ -70,6 +79,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         )
     elif default is False:
         command.add_argument(option, action="store_true")
+    elif isinstance(default, tuple):
+        command.add_argument(option, type=type(default[0]), nargs="+", default=default)
     elif default is None:
         command.add_argument(option)
     else:
@@ -84,6 +95,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("parcelweave").setLevel(logging.INFO)
     spark = build_session()
+    if "systems" in options:
+        for definition in json.loads(read_text(spark, options.pop("systems"))):
+            register_system(TransverseMercator(**definition))
     if "model" in options:
         options["model"] = LinkModel.from_document(json.loads(read_text(spark, options["model"])))
     result = job(spark, **options)

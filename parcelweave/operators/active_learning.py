@@ -3,18 +3,20 @@
 See Sarawagi and Bhamidipaty, "Interactive Deduplication Using Active Learning" (KDD 2002).
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelweave.operators.blocking import attach_records
+from parcelweave.operators.copies import Copies
 from parcelweave.operators.features import TEXT_AND_POSITION_EVIDENCE, Evidence
 from parcelweave.operators.labels import PAIR, is_match, judged_pairs, update_label_store
-from parcelweave.operators.matching import fold_copies, pairs_above
+from parcelweave.operators.matching import pairs_above
 from parcelweave.operators.model import Classifier, LinkModel
-from parcelweave.operators.skew import materialize_if_large, spread
+from parcelweave.operators.skew import balanced_join, lookup_join, materialize_if_large
 from parcelweave.operators.training import NotEnoughLabels, as_examples, fit_classifier
 from parcelweave.session import concurrently
 from parcelweave.sources.scratch import materialize, scratch_scope
@@ -27,6 +29,7 @@ _PROGRESS_SCHEMA = (
     "sitting_no int, queued bigint, mean_queue_margin double, verdicts bigint, "
     "judged_pairs bigint, matches bigint, accuracy_before double, retrained boolean"
 )
+_NO_LABELS = "messy_id bigint, canonical_id bigint"
 # Doubtful pairs are looked for within these distances of 0.5 in turn, and last of all everywhere.
 _MARGINS = (0.2, 0.45, None)
 
@@ -39,69 +42,122 @@ def margin() -> Column:
     return F.abs(F.col("confidence") - 0.5)
 
 
-def least_sure(scored: DataFrame, labelled: DataFrame, size: int) -> DataFrame:
-    """The ``size`` pairs with the smallest margin that nobody has given a verdict on yet."""
-    unseen = scored.join(labelled.select(*PAIR), list(PAIR), "left_anti")
-    return unseen.orderBy(margin(), *PAIR).limit(size)
-
-
-def least_sure_candidates(
-    messy: DataFrame, canonical: DataFrame, model: LinkModel, labelled: DataFrame, size: int
-) -> DataFrame:
-    """``least_sure`` over all candidates, with both addresses for people to read.
-
-    Clear matches and clear misses are nearly all pairs, so they are set aside while still folded,
-    unless too few others are found.
-    """
-    left, right = concurrently(
-        messy.sparkSession, lambda: fold_copies(messy, model), lambda: fold_copies(canonical, model)
-    )
-    for limit in _MARGINS:
-        lowest = None if limit is None else 0.5 - limit - 1e-9
-        scored = pairs_above(left.representatives, right.representatives, model, lowest)
-        doubtful = materialize(scored if limit is None else scored.where(margin() < limit))
-        unfolded = right.unfold(
-            materialize_if_large(left.unfold(doubtful, "messy_id")), "canonical_id"
+def least_sure(scored: DataFrame, size: int) -> DataFrame:
+    """The ``size`` pairs with the smallest margin, ties to the lowest ids."""
+    return scored.orderBy(margin(), *PAIR).limit(size)
+
+
+class Candidates:
+    """The candidate pairs of two tables, between groups of records equal in ``columns``."""
+
+    def __init__(self, messy: DataFrame, canonical: DataFrame, columns: Sequence[str]):
+        self._records = messy, canonical
+        folding = (partial(Copies, records, columns) for records in self._records)
+        self._copies = concurrently(messy.sparkSession, *folding)
+
+    def least_sure(self, model: LinkModel, labelled: DataFrame, size: int) -> DataFrame:
+        """``least_sure`` of all that have no verdict yet, with both addresses for people to read.
+
+        Clear matches and clear misses are nearly all pairs, so they are set aside at once, unless
+        too few others are found.
+        """
+        labelled, groups = labelled.select(*PAIR), [side.representatives for side in self._copies]
+        for limit in _MARGINS:
+            scored = pairs_above(*groups, model, None if limit is None else 0.5 - limit - 1e-9)
+            doubtful = materialize(scored if limit is None else scored.where(margin() < limit))
+            unfolded = self.unfold(self._shortlist(doubtful, labelled, size), labelled, size)
+            queue = materialize(least_sure(unfolded.join(labelled, list(PAIR), "left_anti"), size))
+            if queue.count() == size:
+                break
+        return attach_records(queue, *self._records).select(*QUEUE_COLUMNS)
+
+    def unfold(self, folded: DataFrame, labelled: DataFrame, size: int) -> DataFrame:
+        """The record pairs in pairs of groups, unless ``size`` unlabelled ones surely precede."""
+        sides = zip(self._copies, PAIR)
+        left, right = (_leading_members(copies, labelled, side, size) for copies, side in sides)
+        widths = self._copies[1].representatives.selectExpr("gid AS canonical_id", "copies")
+        half_unfolded = (
+            balanced_join(lookup_join(folded, widths, ["canonical_id"]), left, ["messy_id"])
+            .selectExpr("gid AS messy_id", "canonical_id", "confidence", "free * copies AS ahead")
+            .where(F.col("ahead") < size)
         )
-        queue = materialize(least_sure(unfolded, labelled, size))
-        if queue.count() == size:
-            break
-    return attach_records(queue, messy, canonical).select(*QUEUE_COLUMNS)
+        pairs = balanced_join(materialize_if_large(half_unfolded), right, ["canonical_id"])
+        near_the_top = pairs.where(F.col("ahead") + F.col("free") < size)
+        return near_the_top.selectExpr("messy_id", "gid AS canonical_id", "confidence")
+
+    def _shortlist(self, folded: DataFrame, labelled: DataFrame, size: int) -> DataFrame:
+        """A pair of groups goes by the ids of its first pair, so unless that one has a verdict, it
+        can only reach the queue from among the first ``size``."""
+        untouched = least_sure(folded.join(labelled, list(PAIR), "left_anti"), size)
+        return materialize(untouched.union(folded.join(labelled, list(PAIR), "left_semi")))
+
+
+def _leading_members(copies: Copies, labelled: DataFrame, side: str, size: int) -> DataFrame:
+    """Each group's records, with how many ``free`` of any verdict precede, while under ``size``."""
+    judged = labelled.select(F.col(side).alias("gid"))
+    in_order = Window.partitionBy("representative").orderBy("gid")
+    free = copies.members.join(judged, "gid", "left_anti")
+    first_free = free.withColumn("nth", F.row_number().over(in_order)).where(F.col("nth") <= size)
+    others = copies.members.join(judged, "gid", "left_semi")
+    before = F.count("nth").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    members = first_free.unionByName(others, allowMissingColumns=True)
+    members = members.select(F.col("representative").alias(side), "gid", before.alias("free"))
+    return materialize_if_large(members.where(F.col("free") < size))
 
 
 def label_actively(
     messy: DataFrame,
     canonical: DataFrame,
-    pool: DataFrame,
-    classifier: Classifier,
+    model: LinkModel,
     ask: Annotators,
     store: TableStore,
     evidence: Evidence = TEXT_AND_POSITION_EVIDENCE,
     queue_size: int = QUEUE_SIZE,
 ) -> DataFrame:
-    """Queue the least sure pairs of ``pool``, take in the verdicts and retrain, until people stop.
+    """Queue the least sure of all candidates, take in the verdicts and retrain, until people stop.
 
-    The queue, the labels and the classifier are stored after every sitting, so a later run goes on
-    from there. Returns one row per sitting. ``accuracy_before`` judges the classifier that chose
-    the queue on verdicts it had not seen, which shows when more labels stop helping.
+    ``model`` gives the rules, and scores until the labels teach a classifier. That is stored with a
+    note of the labels it was fitted on, so a later run goes on from there wherever this one
+    stopped. Returns one row per sitting. ``accuracy_before`` judges the classifier that chose the
+    queue on verdicts it had not seen, which shows when more labels stop helping.
     """
-    pool = materialize(evidence.add_to(classifier.evidence.add_to(spread(materialize(pool)))))
-    labels = store.read("labels") if store.exists("labels") else pool.limit(0)
+    spark = store.spark
+    candidates = Candidates(messy, canonical, sorted({*model.columns, *evidence.columns}))
+    saved = store.load_document("classifier") if store.exists("classifier") else {}
+    classifier = Classifier.from_document(saved) if saved else model.classifier
+    labels = store.read("labels") if store.exists("labels") else small_table(spark, [], _NO_LABELS)
+
+    def examples() -> DataFrame:
+        return as_examples(judged_pairs(labels, messy, canonical), evidence)
+
+    def retrain(examples: DataFrame) -> Classifier | None:
+        try:
+            fitted = fit_classifier(examples, evidence)
+        except NotEnoughLabels:
+            return None
+        fitted_on = {"labels": store.version("labels")}
+        store.save_document("classifier", fitted.to_document() | fitted_on)
+        return fitted
+
+    if saved.get("labels", 0) != store.version("labels"):
+        classifier = retrain(examples()) or classifier
     progress = []
     for sitting in count(1):
-        scored = pool.withColumn("confidence", classifier.confidence()).select(*QUEUE_COLUMNS)
-        queue = store.replace("review_queue", least_sure(scored, labels, queue_size))
-        if (verdicts := ask(queue)) is None:
-            break
-        labels = update_label_store(store, verdicts)
-        with scratch_scope(store.spark):
-            examples = as_examples(judged_pairs(labels, messy, canonical), evidence)
-            figures, retrained = _take_stock(queue, verdicts, examples, classifier, evidence)
-        if retrained:
-            classifier = retrained
-            store.save_document("classifier", classifier.to_document())
+        with scratch_scope(spark):
+            queue = candidates.least_sure(LinkModel(model.rules, classifier), labels, queue_size)
+            queue = store.replace("review_queue", queue)
+            if (verdicts := ask(queue)) is None:
+                break
+            labels = update_label_store(store, verdicts)
+            known = examples()
+            figures, retrained = concurrently(
+                spark,
+                partial(_take_stock, queue, verdicts, known, classifier, evidence),
+                partial(retrain, known),
+            )
+        classifier = retrained or classifier
         progress.append((sitting, *figures, retrained is not None))
-    return small_table(store.spark, progress, _PROGRESS_SCHEMA)
+    return small_table(spark, progress, _PROGRESS_SCHEMA)
 
 
 def _take_stock(
@@ -110,25 +166,17 @@ def _take_stock(
     examples: DataFrame,
     before: Classifier,
     evidence: Evidence,
-) -> tuple[tuple, Classifier | None]:
-    """The figures of one sitting, and a new classifier if the labels so far allow one."""
-
-    def retrain() -> Classifier | None:
-        try:
-            return fit_classifier(examples, evidence)
-        except NotEnoughLabels:
-            return None
-
+) -> tuple:
+    """The figures of one sitting."""
     fresh = examples.join(verdicts, list(PAIR), "left_semi")
     if before.evidence != evidence:
         fresh = before.evidence.add_to(fresh)
     right = ((before.confidence() > 0.5) == is_match()).cast("double")
-    asked, given, known, accuracy, retrained = concurrently(
+    asked, given, known, accuracy = concurrently(
         queue.sparkSession,
         queue.agg(F.count("*"), F.avg(margin())).first,
         verdicts.count,
         examples.agg(F.count("*"), F.count_if(is_match())).first,
         fresh.agg(F.avg(right)).first,
-        retrain,
     )
-    return (*asked, given, *known, *accuracy), retrained
+    return *asked, given, *known, *accuracy

@@ -18,6 +18,7 @@ from parcelweave.operators.skew import balanced_join, key_sizes, lookup_join, ma
 
 MESSY, CANONICAL = "messy", "canonical"
 CELLS_PER_DEGREE = 1000
+_FEW_RULES = 4
 
 
 @dataclass(frozen=True)
@@ -26,13 +27,12 @@ class Predicate:
 
     columns: tuple[str, ...]
     derive: Callable[[Column], Column] = null_if_empty
-    implies: tuple[str, ...] = ()
 
     def values(self, prefix: str = "") -> list[Column]:
         return [self.derive(F.col(prefix + name)) for name in self.columns]
 
-    def text(self) -> Column:
-        return _joined([value.cast("string") for value in self.values()])
+    def text(self, prefix: str = "") -> Column:
+        return _joined([value.cast("string") for value in self.values(prefix)])
 
 
 # What rules are made of. No predicate looks at other records, so keys stay valid as tables grow.
@@ -41,18 +41,28 @@ BASIC_PREDICATES = {
     "direction": Predicate(("direction",)),
     "house": Predicate(("house",)),
     "prefix3": Predicate(("street",), lambda street: F.substring(street, 1, 3)),
-    "prefix5": Predicate(("street",), lambda street: F.substring(street, 1, 5), ("prefix3",)),
+    "prefix5": Predicate(("street",), lambda street: F.substring(street, 1, 5)),
     "sound": Predicate(("street",), soundex),
-    "street": Predicate(("street",), implies=("prefix3", "prefix5", "sound")),
+    "street": Predicate(("street",)),
     "street_type": Predicate(("street_type",)),
 }
 # Two more grids, which keep together the neighbors that the edge of a cell parts.
-PREDICATES = BASIC_PREDICATES | {
-    "area": Predicate(("lat", "lng"), lambda degrees: F.floor(CELLS_PER_DEGREE / 10 * degrees)),
+GRID_PREDICATES = {
+    "area": Predicate(("lat", "lng"), lambda degrees: F.floor(CELLS_PER_DEGREE * degrees / 3)),
     "shifted_cell": Predicate(
         ("lat", "lng"), lambda degrees: F.floor(CELLS_PER_DEGREE * degrees + 0.5)
     ),
 }
+# These need no component to be recognized, so they still work on addresses that do not parse.
+WORD_PREDICATES = {
+    "first_word": Predicate(("wording",), lambda text: F.substring_index(text, " ", 1)),
+    "prefix7": Predicate(("wording",), lambda text: F.substring(text, 1, 7)),
+    "text": Predicate(("wording",)),
+    "word": Predicate(("wording",), lambda text: F.array_distinct(F.split(text, " "))),
+}
+PREDICATES = BASIC_PREDICATES | GRID_PREDICATES | WORD_PREDICATES
+# The one predicate that derives an array. It gives a key for each element, and any may agree.
+EACH_WORD = "word"
 
 # A rule names the predicates that must all agree.
 Rule = tuple[str, ...]
@@ -76,21 +86,37 @@ def rule_columns(rules: Iterable[Rule]) -> list[str]:
     return sorted({name for rule in rules for part in rule for name in PREDICATES[part].columns})
 
 
+def each_word(prefix: str = "") -> Column:
+    return PREDICATES[EACH_WORD].values(prefix)[0]
+
+
+def _shared_words() -> Column:
+    return F.array_intersect(each_word(f"{MESSY}_"), each_word(f"{CANONICAL}_"))
+
+
 def rule_keys(rules: Sequence[Rule]) -> Column:
-    """An array of a record's key under each rule, such as ``1:120:STA``, null where it has none."""
-    return F.array(*(_rule_key(number, rule) for number, rule in enumerate(rules, 1)))
+    """An array of a record's keys, such as ``1:120:STA`` under the first rule, and of nulls."""
+    numbered = list(enumerate(rules, 1))
+    single = F.array(*(_rule_key(*each) for each in numbered if EACH_WORD not in each[1]))
+    return F.concat(single, *(_word_keys(*each) for each in numbered if EACH_WORD in each[1]))
 
 
 @cache
-def _rule_key(number: int, rule: Rule) -> Column:
-    return _joined([F.lit(str(number)), *(PREDICATES[part].text() for part in rule)])
+def _rule_key(number: int, rule: Rule, prefix: str = "") -> Column:
+    parts = (PREDICATES[part].text(prefix) for part in rule if part != EACH_WORD)
+    return _joined([F.lit(str(number)), *parts])
+
+
+def _word_keys(number: int, rule: Rule) -> Column:
+    keys = F.transform(each_word(), lambda word: _joined([_rule_key(number, rule), word]))
+    return F.coalesce(keys, F.array())
 
 
 @cache
 def agrees_on(rule: Rule) -> Column:
-    """Whether the records of a pair have the same key under a rule; never null."""
+    """Whether the records of a pair share a key under a rule; never null."""
     equal = (
-        messy == canonical
+        F.arrays_overlap(messy, canonical) if part == EACH_WORD else messy == canonical
         for part in rule
         for messy, canonical in zip(*(PREDICATES[part].values(f"{s}_") for s in (MESSY, CANONICAL)))
     )
@@ -109,8 +135,9 @@ def as_side(records: DataFrame, side: str) -> DataFrame:
 
 def block_map(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each record once for each of its keys, with ``block_key`` and the index of its ``rule``."""
-    keyed = records.select(F.posexplode(rule_keys(rules)).alias("rule", "block_key"), "*")
-    return keyed.where("block_key IS NOT NULL")
+    keyed = records.select(F.explode(rule_keys(rules)).alias("block_key"), "*")
+    rule = "int(substring_index(block_key, ':', 1)) - 1 AS rule"
+    return keyed.where("block_key IS NOT NULL").selectExpr(rule, "*")
 
 
 def block_entries(keyed: DataFrame, side: str) -> DataFrame:
@@ -119,7 +146,7 @@ def block_entries(keyed: DataFrame, side: str) -> DataFrame:
 
 
 def once_per_pair(joined: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Keep joined ``block_entries`` only under the first rule that their records truly agree on.
+    """Keep joined ``block_entries`` only under the first key that their records truly share.
 
     That drops both repeats and hash collisions, and needs no shuffle of the pairs.
     """
@@ -127,7 +154,13 @@ def once_per_pair(joined: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     entry_columns = (
         f"{side}_{name}" for side in (MESSY, CANONICAL) for name in ("rule", "block_key")
     )
-    return joined.where(F.col("messy_rule") == first).drop("block", *entry_columns)
+    joined = joined.where(F.col("messy_rule") == first)
+    for index, rule in enumerate(rules):
+        if EACH_WORD in rule:
+            key = _joined([_rule_key(index + 1, rule, f"{MESSY}_"), F.array_min(_shared_words())])
+            is_first = F.col("messy_block_key") == key
+            joined = joined.where((F.col("messy_rule") != index) | is_first)
+    return joined.drop("block", *entry_columns)
 
 
 def block_sizes(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -143,15 +176,23 @@ def pair_candidates(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule
         block_entries(block_map(canonical, rules), CANONICAL),
         ["block"],
     )
-    shared = sum(agrees_on(rule).cast("int") for rule in rules)
+    shared = sum(
+        F.when(agrees_on(rule), F.size(_shared_words()) if EACH_WORD in rule else 1).otherwise(0)
+        for rule in rules
+    )
     return once_per_pair(joined, rules).withColumn("shared_keys", shared)
 
 
 def count_candidates(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``gid`` and ``candidates`` of every messy record with a key, without forming any pair.
+    """``gid`` and ``candidates`` of every messy record with a key.
 
-    Block sizes are combined by inclusion and exclusion, which suits a handful of rules.
+    For a handful of rules with one key each, block sizes are combined by inclusion and exclusion,
+    and no pair is formed.
     """
+    if len(rules) > _FEW_RULES or any(EACH_WORD in rule for rule in rules):
+        keyed = block_map(messy, rules).selectExpr("gid", "0 AS found")
+        paired = pair_candidates(messy, canonical, rules).selectExpr("messy_id", "1")
+        return keyed.union(paired).groupBy("gid").agg(F.sum("found").alias("candidates"))
     subsets = [chosen for n in range(1, len(rules) + 1) for chosen in combinations(rules, n)]
     joint_rules = [tuple(sorted(set().union(*chosen))) for chosen in subsets]
     sign = F.lit([1 if len(chosen) % 2 else -1 for chosen in subsets])[F.col("rule")]

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelweave.functions import computed_once
 from parcelweave.functions.outlines import bounds, polygon_holds
+from parcelweave.functions.overlap import overlap
 from parcelweave.functions.points import is_finite
 from parcelweave.functions.projection import ILLINOIS_EAST, TransverseMercator, with_plane_point
-from parcelweave.functions.wkb import decode_outline
+from parcelweave.functions.wkb import BOX, decode_outline, outline_box
 from parcelweave.operators.components import connected_components
 from parcelweave.operators.copies import Copies
 from parcelweave.operators.skew import balanced_join, lookup_join, spread
@@ -33,17 +35,9 @@ def positions_in_footprints(
         lambda: materialize(_boxed_polygons(footprints)),
         lambda: materialize(with_plane_point(positions, F.col("lng"), F.col("lat"), plane)),
     )
-    levels = polygons.agg(F.collect_set("level")).first()[0]
-
-    def cell(coordinate: str) -> Column:
-        return F.floor(F.col(coordinate) / (_FINEST_CELL * F.pow(_LEVEL_FACTOR, "level")))
-
-    gridded = positions.withColumn("level", F.explode(F.lit(levels).cast("array<bigint>")))
-    gridded = gridded.withColumn("cell", F.xxhash64("level", cell("x"), cell("y"))).drop("level")
-    for axis in "xy":
-        covered = F.sequence(cell(f"min_{axis}"), cell(f"max_{axis}"))
-        polygons = polygons.withColumn(f"cell_{axis}", F.explode(covered))
-    polygons = polygons.withColumn("cell", F.xxhash64("level", "cell_x", "cell_y"))
+    gridded = positions.withColumn("level", F.explode(_levels_of(polygons)))
+    gridded = gridded.withColumn("cell", _cell_at(F.col("x"), F.col("y"))).drop("level")
+    polygons = _in_covered_cells(polygons)
 
     x, y = F.col("x"), F.col("y")
     in_box = x.between(F.col("min_x"), F.col("max_x")) & y.between(F.col("min_y"), F.col("max_y"))
@@ -58,12 +52,64 @@ def positions_in_footprints(
 def _boxed_polygons(footprints: DataFrame) -> DataFrame:
     outlines = spread(footprints.select("gid", "geom"), "gid")
     polygons = outlines.select("gid", F.explode(decode_outline("geom")).alias("polygon"))
+    return _with_level(polygons.select("*", *bounds(F.get("polygon", 0))))
+
+
+def _with_level(boxed: DataFrame) -> DataFrame:
     extent = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
     level = F.ceil(F.log(_LEVEL_FACTOR, F.greatest(extent / _FINEST_CELL, F.lit(1.0))))
-    boxed = polygons.select("*", *bounds(F.get("polygon", 0)))
     return boxed.where(is_finite(extent)).withColumn("level", level)
 
 
+def _levels_of(boxed: DataFrame) -> Column:
+    return F.lit(boxed.agg(F.collect_set("level")).first()[0]).cast("array<bigint>")
+
+
+def _grid_line(coordinate: Column) -> Column:
+    return F.floor(coordinate / (_FINEST_CELL * F.pow(_LEVEL_FACTOR, "level")))
+
+
+def _cell_at(x: Column, y: Column) -> Column:
+    return F.xxhash64("level", _grid_line(x), _grid_line(y))
+
+
+def _in_covered_cells(boxed: DataFrame) -> DataFrame:
+    for axis in "xy":
+        covered = F.sequence(*(_grid_line(F.col(f"{end}_{axis}")) for end in ("min", "max")))
+        boxed = boxed.withColumn(f"cell_{axis}", F.explode(covered))
+    return boxed.withColumn("cell", F.xxhash64("level", "cell_x", "cell_y"))
+
+
+def overlapping_pairs(footprints: DataFrame, min_area: float) -> DataFrame:
+    """``gid_a`` below ``gid_b`` of the outlines whose ``shared`` area is over ``min_area``, with
+    the area that ``either`` covers.
+
+    Only bounding boxes go on the grids. Two of them meet on that of the larger, and count in the
+    one cell that holds the lowest corner of their overlap. Outlines are fetched for those pairs
+    alone.
+    """
+    outlines = spread(footprints.select("gid", "geom"), "gid")
+    boxes = outlines.select("gid", computed_once(outline_box("geom")).alias("box"))
+    boxes = materialize(_with_level(boxes.select("gid", "box.*")))
+    homes = _in_covered_cells(boxes).select("cell", F.struct("gid", *BOX).alias("home"))
+    visits = boxes.withColumn("own_level", F.col("level"))
+    visits = visits.withColumn("level", F.explode(_levels_of(boxes))).where("level >= own_level")
+    west, south = (F.greatest(edge, f"home.{edge}") for edge in BOX[:2])
+    east, north = (F.least(edge, f"home.{edge}") for edge in BOX[2:])
+    pairs = materialize(
+        balanced_join(_in_covered_cells(visits), homes, ["cell"])
+        .where("own_level < level OR gid < home.gid")
+        .where((east > west) & ((east - west) * (north - south) > min_area))
+        .where(F.col("cell") == _cell_at(west, south))
+        .selectExpr("least(gid, home.gid) AS gid_a", "greatest(gid, home.gid) AS gid_b")
+    )
+    for side in "ab":
+        pairs = lookup_join(pairs, outlines.toDF(f"gid_{side}", f"geom_{side}"), [f"gid_{side}"])
+    areas = computed_once(overlap("geom_a", "geom_b")).alias("areas")
+    measured = pairs.select("gid_a", "gid_b", areas).select("gid_a", "gid_b", "areas.*")
+    return measured.where(F.col("shared") > min_area)
+
+
 def points_in_footprints(footprints: DataFrame, points: DataFrame) -> DataFrame:
     """``messy_id, canonical_id`` for each footprint and each ``gid, lng, lat`` point inside it."""
     inside = materialize(positions_in_footprints(footprints, points))

@@ -1,20 +1,18 @@
 """Buildings for which several addresses pass the threshold.
 
-All work is done between groups of equal records, so a tower with hundreds of unit points on one
-spot is one contender to score, with a count.
+Passing pairs are counted as they are scored and never stored. They are scored between groups of
+equal records, so a tower with hundreds of unit points on one spot is one contender with a count.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelweave.operators.matching import fold_copies, pairs_above, rank_matches
+from parcelweave.operators.matching import best_matches, fold_copies, pairs_above
 from parcelweave.operators.model import LINK_THRESHOLD, LinkModel
-from parcelweave.operators.skew import balanced_join, lookup_join, materialize_if_large
+from parcelweave.operators.skew import lookup_join, materialize_if_large
 from parcelweave.session import concurrently
 from parcelweave.sources.scratch import materialize
 
-_GROUP = "representative"
-
 
 def contested_links(
     messy: DataFrame,
@@ -24,61 +22,48 @@ def contested_links(
     threshold: float = LINK_THRESHOLD,
 ) -> DataFrame:
     """For each messy record with two or more ``contenders``: the best two, and their ``pins``."""
-    spark = messy.sparkSession
-    seekers, targets = concurrently(
-        spark, lambda: fold_copies(messy, model), lambda: fold_copies(canonical, model)
+    seekers, groups = concurrently(
+        messy.sparkSession,
+        lambda: fold_copies(messy, model),
+        lambda: materialize(_groups_with_counts(canonical, pins, model)),
     )
-    passing, members = concurrently(
-        spark,
-        lambda: materialize(
-            pairs_above(seekers.representatives, targets.representatives, model, threshold)
-        ),
-        lambda: materialize(targets.members.join(pins, "gid")),
+    all_pins = F.sum("own_pins") + F.count_distinct("shared_pin")
+    contested = materialize(
+        pairs_above(seekers.representatives, groups, model, threshold)
+        .select("messy_id", "canonical_id.*")
+        .groupBy("messy_id")
+        .agg(F.sum("copies").alias("contenders"), all_pins.alias("pins"))
+        .where("contenders > 1")
     )
-    passing = passing.withColumnRenamed("canonical_id", _GROUP)
-    best_two = _best_two(passing, members)
-    contested = _count_contenders(passing, members).join(best_two, "messy_id")
-    ordered = contested.select("messy_id", "contenders", *best_two.columns[1:], "pins")
-    return seekers.unfold(materialize_if_large(ordered), "messy_id")
-
-
-def _best_two(passing: DataFrame, members: DataFrame) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(_GROUP).orderBy("gid"))
-    placed = members.select(_GROUP, F.col("gid").alias("canonical_id"), place.alias("place"))
-    ranked = rank_matches(lookup_join(passing, placed.where("place <= 2"), [_GROUP]), 2)
-    return ranked.groupBy("messy_id").agg(
+    undecided = seekers.representatives.join(contested, F.col("gid") == F.col("messy_id"), "semi")
+    ranked = best_matches(materialize_if_large(undecided), canonical, model, 2, threshold)
+    best_two = ranked.groupBy("messy_id").agg(
         *(
             F.max(F.when(F.col("match_rank") == rank, F.col(source))).alias(f"{title}_{name}")
             for rank, title in ((1, "best"), (2, "second"))
             for name, source in (("id", "canonical_id"), ("confidence", "confidence"))
         )
     )
+    report = contested.join(best_two, "messy_id")
+    report = report.select("messy_id", "contenders", *best_two.columns[1:], "pins")
+    return seekers.unfold(materialize_if_large(report), "messy_id")
 
 
-def _count_contenders(passing: DataFrame, members: DataFrame) -> DataFrame:
-    """Of a record's groups, the one with the most pins is only counted, and never listed.
+def _groups_with_counts(canonical: DataFrame, pins: DataFrame, model: LinkModel) -> DataFrame:
+    """Groups of equal records, each with what it adds to the counts in the place of its ``gid``.
 
-    Its count is then raised by those pins of the other groups that it does not have itself.
+    Pins that no other group has can simply be added up. The records of any other pin are a group
+    of their own, which names it.
     """
-    parcels = members.select(_GROUP, "pin").dropna().distinct()
-    sizes = members.groupBy(_GROUP).agg(
-        F.count("*").alias("copies"), F.count_distinct("pin").alias("pins")
-    )
-    contested = materialize(
-        lookup_join(passing, sizes, [_GROUP])
-        .groupBy("messy_id")
-        .agg(F.sum("copies").alias("contenders"), F.max(F.struct("pins", _GROUP)).alias("main"))
-        .where("contenders > 1")
-        .select("messy_id", "contenders", "main.pins", F.col("main")[_GROUP].alias("main_group"))
-    )
-    others = lookup_join(passing, contested, ["messy_id"]).where(
-        F.col(_GROUP) != F.col("main_group")
-    )
-    further = (
-        balanced_join(materialize_if_large(others), parcels, [_GROUP])
-        .join(parcels.toDF("main_group", "pin"), ["main_group", "pin"], "left_anti")
-        .groupBy("messy_id")
-        .agg(F.count_distinct("pin").alias("further_pins"))
+    records = model.view_of(canonical).join(pins, "gid")
+    holdings = materialize_if_large(records.groupBy(*model.columns, "pin").count())
+    shared = holdings.groupBy("pin").count().where("count > 1").selectExpr("pin", "pin shared_pin")
+    return (
+        lookup_join(holdings, materialize_if_large(shared), ["pin"], "left")
+        .groupBy(*model.columns, "shared_pin")
+        .agg(
+            F.sum("count").alias("copies"),
+            (F.count("pin") - F.count("shared_pin")).alias("own_pins"),
+        )
+        .select(F.struct("copies", "own_pins", "shared_pin").alias("gid"), *model.columns)
     )
-    all_pins = F.col("pins") + F.zeroifnull("further_pins")
-    return contested.join(further, "messy_id", "left").withColumn("pins", all_pins)

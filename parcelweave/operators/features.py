@@ -6,40 +6,51 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelweave.functions.alignment import gap_distance, per_character
+from parcelweave.functions.alignment import gap_cost, gap_distance, per_character
 from parcelweave.functions.points import KM_PER_DEGREE, haversine_km
 from parcelweave.operators.blocking import CANONICAL, MESSY
+from parcelweave.operators.standardize import COMPONENTS
 
 # One wrong digit names another house, while one wrong letter is only a typo.
 HOUSE_EDIT_COST = 2
 # The distance at which two positions count as half way to unrelated: the width of a lot.
 _NEIGHBORING_KM = 0.01
+# That between no character and one.
+_MAX_GAP_DISTANCE = 2.0
+_WHOLE_ADDRESS = ("address", *COMPONENTS)
 
 
 @dataclass(frozen=True)
 class Comparator:
     """``distance`` takes the messy record's ``columns``, then the other's, and is never negative.
 
-    A costly distance can name cheaper functions that it is ``at_least`` and ``at_most``.
+    A costly distance can name cheaper functions that it is ``at_least`` and ``at_most``. No
+    distance is over ``limit``. One between positions names itself as a rising function ``of_km``.
+    The distance is missing if any of the ``needed`` columns is, by default any at all.
     """
 
     columns: tuple[str, ...]
     distance: Callable[..., Column]
     at_least: Callable[..., Column] | None = None
     at_most: Callable[..., Column] | None = None
-
-    def _inputs(self) -> list[str]:
-        return [f"{side}_{name}" for side in (MESSY, CANONICAL) for name in self.columns]
+    limit: float = 1e9
+    of_km: Callable | None = None
+    needed: tuple[str, ...] = ()
 
     def missing(self) -> Column:
-        return F.expr(" OR ".join(f"{name} IS NULL" for name in self._inputs()))
+        inputs = _of_both(self.needed or self.columns)
+        return F.expr(" OR ".join(f"{name} IS NULL" for name in inputs))
 
     def measure(self, bound: Callable[..., Column] | None = None) -> Column:
         """The distance of a pair, or one of its bounds; 0 if an input is missing."""
-        value = (bound or self.distance)(*map(F.col, self._inputs()))
+        value = (bound or self.distance)(*map(F.col, _of_both(self.columns)))
         return F.when(self.missing(), 0).otherwise(value)
 
 
+def _of_both(columns: tuple[str, ...]) -> list[str]:
+    return [f"{side}_{name}" for side in (MESSY, CANONICAL) for name in columns]
+
+
 def _address_edits(house: Column, street: Column, to_house: Column, to_street: Column) -> Column:
     return HOUSE_EDIT_COST * _edits(house, to_house) + _edits(street, to_street)
 
@@ -60,9 +71,9 @@ def _km_north_south(_lng: Column, lat: Column, _to_lng: Column, to_lat: Column)
     return F.abs(lat - to_lat) * KM_PER_DEGREE
 
 
-def _separation(*positions: Column) -> Column:
+def _separation(km):
     """Distance squeezed into 0 to 1, so that a misplaced point cannot outweigh all the text."""
-    return 1 - _NEIGHBORING_KM / (haversine_km(*positions) + _NEIGHBORING_KM)
+    return 1 - _NEIGHBORING_KM / (km + _NEIGHBORING_KM)
 
 
 def _by_gap_distance(column: str) -> Comparator:
@@ -73,16 +84,37 @@ def _by_gap_distance(column: str) -> Comparator:
         # Changing all of the shorter text and skipping the rest costs both lengths plus 1.
         return _differs(left, right) + per_character(_differs(left, right), left, right)
 
-    return Comparator((column,), gap_distance, at_least, at_most)
+    return Comparator((column,), gap_distance, at_least, at_most, _MAX_GAP_DISTANCE)
+
+
+def _whole_address(*values: Column) -> Column:
+    """Over the components that both have, or over both texts if either shows no street."""
+    left, right = (dict(zip(_WHOLE_ADDRESS, values[at:])) for at in (0, len(_WHOLE_ADDRESS)))
+    is_parsed = left["street"].isNotNull() & right["street"].isNotNull()
+    compared = [(F.when(is_parsed, left[name]), right[name]) for name in COMPONENTS]
+    compared.append(tuple(F.when(~is_parsed, F.upper(side["address"])) for side in (left, right)))
+    cost = sum(F.coalesce(gap_cost(*texts), F.lit(0)) for texts in compared)
+    length = sum(F.coalesce(F.length(F.concat(*texts)), F.lit(0)) for texts in compared)
+    return cost / F.greatest(length, F.lit(1))
 
 
 ADDRESS_FIELDS = ("house", "direction", "street", "street_type")
 COMPARATORS = {
     "addr": Comparator(("house", "street"), _address_edits, at_least=_fewest_edits),
-    "km": Comparator(("lng", "lat"), haversine_km, at_least=_km_north_south),
-    "separation": Comparator(("lng", "lat"), _separation),
-    "other_house": Comparator(("house",), _differs),
-    **{field: _by_gap_distance(field) for field in ADDRESS_FIELDS},
+    "km": Comparator(("lng", "lat"), haversine_km, at_least=_km_north_south, of_km=lambda km: km),
+    "separation": Comparator(
+        ("lng", "lat"), lambda *both: _separation(haversine_km(*both)), limit=1, of_km=_separation
+    ),
+    "other_house": Comparator(("house",), _differs, limit=1),
+    **{field: _by_gap_distance(field) for field in (*ADDRESS_FIELDS, "unit")},
+    "whole_address": Comparator(
+        _WHOLE_ADDRESS,
+        _whole_address,
+        at_least=lambda *_: F.lit(0.0),
+        at_most=lambda *_: F.lit(_MAX_GAP_DISTANCE),
+        limit=_MAX_GAP_DISTANCE,
+        needed=("address",),
+    ),
 }
 
 
@@ -122,11 +154,23 @@ class Evidence:
         for field in self.fields:
             compared[f"{field}_distance"] = COMPARATORS[field].measure()
             compared[f"{field}_missing"] = COMPARATORS[field].missing().cast("int")
+        return self._with_products(pairs.withColumns(compared))
+
+    def moved_apart(self, featured: DataFrame, km: Column) -> DataFrame:
+        """The features that pairs would have ``km`` apart. Missing positions stay missing."""
+        moved = {
+            f"{field}_distance": F.when(F.col(f"{field}_missing") == 1, 0).otherwise(of_km(km))
+            for field in self.fields
+            if (of_km := COMPARATORS[field].of_km)
+        }
+        return self._with_products(featured.withColumns(moved))
+
+    def _with_products(self, compared: DataFrame) -> DataFrame:
         products = {
             f"{first}_by_{second}": F.expr(f"{first}_distance * {second}_distance")
             for first, second in self.interactions
         }
-        return pairs.withColumns(compared).withColumns(products)
+        return compared.withColumns(products)
 
     def add_bounds_to(self, pairs: DataFrame, from_above: Collection[str]) -> DataFrame:
         """Add cheap stand-ins for the features: upper bounds for those named, else lower bounds."""
@@ -142,12 +186,15 @@ class Evidence:
         return pairs.withColumns(measured).withColumns(features | flags).drop(*measured)
 
 
+def _beside_position(fields: tuple[str, ...]) -> Evidence:
+    return Evidence((*fields, "separation"), tuple((field, "separation") for field in fields))
+
+
 EDIT_EVIDENCE = Evidence(("addr", "km"), (("addr", "km"),))
 COMPONENT_EVIDENCE = Evidence(
     (*ADDRESS_FIELDS, "km"), tuple((field, "km") for field in ADDRESS_FIELDS)
 )
 TEXT_EVIDENCE = Evidence(("other_house", *ADDRESS_FIELDS))
-TEXT_AND_POSITION_EVIDENCE = Evidence(
-    (*TEXT_EVIDENCE.fields, "separation"),
-    tuple((field, "separation") for field in TEXT_EVIDENCE.fields),
-)
+POSITION_EVIDENCE = Evidence(("separation",))
+TEXT_AND_POSITION_EVIDENCE = _beside_position(TEXT_EVIDENCE.fields)
+WHOLE_ADDRESS_EVIDENCE = _beside_position((*TEXT_EVIDENCE.fields, "unit", "whole_address"))

@@ -40,6 +40,15 @@ def update_label_store(store: TableStore, verdicts: DataFrame) -> DataFrame:
     return store.replace("labels", current_labels(verdicts), file_format="json")
 
 
+def unheard(verdicts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The verdicts that would change ``labels``, however late they come."""
+    known = labels.select(*PAIR, F.struct("label", "label_round").alias("known"))
+    overrules = "known IS NULL OR label_round > known.label_round"
+    conflicts = f"label_round = known.label_round AND known.label NOT IN (label, '{UNSURE}')"
+    compared = verdicts.join(known, list(PAIR), "left")
+    return compared.where(f"{overrules} OR {conflicts}").drop("known")
+
+
 def judged_pairs(labels: DataFrame, messy: DataFrame, canonical: DataFrame) -> DataFrame:
     """The pairs labelled match or distinct whose records both exist, with those records."""
     return attach_records(labels.where(F.col("label").isin(MATCH, DISTINCT)), messy, canonical)

@@ -3,7 +3,8 @@
 Block sizes are counted before anything is joined. Ordinary tables then take one join on the block
 keys. If a rule would compare far more pairs than there are records, the same result is reached
 with less work: equal records are compared once, blocks are split as far as the threshold allows
-(see ``pruning``), and records with a nearly perfect partner are settled before the others.
+(see ``pruning``), records with a nearly perfect partner are settled before the others, and of
+records with one text only those are compared whose position lets them win (see ``heaps``).
 """
 
 import logging
@@ -16,8 +17,14 @@ from pyspark.sql import functions as F
 from parcelweave.operators import skew
 from parcelweave.operators.blocking import CANONICAL, MESSY, block_entries, block_map, once_per_pair
 from parcelweave.operators.copies import Copies
+from parcelweave.operators.heaps import join_contenders
 from parcelweave.operators.model import LINK_THRESHOLD, LinkModel
-from parcelweave.operators.pruning import reach_above, split_blocks, stricter_threshold
+from parcelweave.operators.pruning import (
+    reach_above,
+    split_blocks,
+    stricter_threshold,
+    under_first_signature,
+)
 from parcelweave.operators.validation import require_columns
 from parcelweave.session import concurrently
 from parcelweave.sources.scratch import materialize
@@ -62,7 +69,7 @@ def plan_block_join(
 
     def entries(records: DataFrame, side: str) -> DataFrame:
         require_columns(records, ("gid", *model.columns), side)
-        whole = block_entries(block_map(records.select("gid", *model.columns), model.rules), side)
+        whole = block_entries(_keyed(records, model), side)
         return split_blocks(whole, side, model.rules, reach, split_rules) if reach else whole
 
     left = entries(messy, MESSY)
@@ -94,6 +101,13 @@ def plan_block_join(
     )
 
 
+def _keyed(records: DataFrame, model: LinkModel) -> DataFrame:
+    """The ``block_map`` of some records, which may be given as a stored one already."""
+    if "block_key" in records.columns:
+        return records.select("rule", "block_key", "gid", *model.columns)
+    return block_map(records.select("gid", *model.columns), model.rules)
+
+
 def plan_threshold_join(
     messy: DataFrame, canonical: DataFrame, model: LinkModel, threshold: float | None
 ) -> BlockJoin:
@@ -114,13 +128,12 @@ def scores_above(
 ) -> DataFrame:
     """Score joined block entries, and keep the pairs strictly above ``threshold`` if one is given.
 
-    A pair counts only under the first key it shares, unless that key may have been left out. It can
-    still come again from several parts of a split block.
+    A pair counts only under the first key it shares, unless that key may have been left out.
     """
     if under_any_key:
         pairs = joined.where("messy_block_key = canonical_block_key")
     else:
-        pairs = once_per_pair(joined, model.rules)
+        pairs = once_per_pair(under_first_signature(joined), model.rules)
     if threshold is None:
         return model.classifier.score(pairs).select(*LINK_COLUMNS)
     scored = model.classifier.score(model.classifier.may_exceed(pairs, threshold))
@@ -128,11 +141,10 @@ def scores_above(
 
 
 def rank_matches(scored: DataFrame, n: int) -> DataFrame:
-    """Each messy record's ``n`` best different pairs by ``match_rank``, ties to the lowest id."""
+    """Each messy record's ``n`` best pairs by ``match_rank``, ties to the lowest id."""
     best_first = Window.partitionBy("messy_id").orderBy(F.desc("confidence"), "canonical_id")
-    rank = F.row_number() if n == 1 else F.dense_rank()
-    ranked = scored.withColumn("match_rank", rank.over(best_first)).where(F.col("match_rank") <= n)
-    return ranked if n == 1 else ranked.distinct()
+    ranked = scored.withColumn("match_rank", F.row_number().over(best_first))
+    return ranked.where(F.col("match_rank") <= n)
 
 
 def best_matches(
@@ -162,7 +174,9 @@ def best_matches_of_copies(
     whole = plan_block_join(seekers, targets, model)
 
     def ranked(blocks: BlockJoin, above: float | None) -> DataFrame:
-        return rank_matches(scores_above(blocks.joined(), model, above), n)
+        sides = blocks.messy, blocks.canonical
+        fewer = blocks.crowded_rules and join_contenders(*sides, model.classifier, n, above)
+        return rank_matches(scores_above(fewer or blocks.joined(), model, above), n)
 
     def search(above: float | None) -> DataFrame:
         """Whoever has ``n`` matches above a stricter threshold needs no search at this one."""
@@ -215,7 +229,7 @@ def pairs_above(
 ) -> DataFrame:
     """All candidates that score above ``threshold``. Copies multiply unless folded first."""
     blocks = plan_threshold_join(messy, canonical, model, threshold)
-    return scores_above(blocks.joined(), model, threshold).distinct()
+    return scores_above(blocks.joined(), model, threshold)
 
 
 def _reachable(messy: DataFrame, canonical: DataFrame, model: LinkModel) -> DataFrame:
@@ -223,7 +237,7 @@ def _reachable(messy: DataFrame, canonical: DataFrame, model: LinkModel) -> Data
     if not skew.fits_broadcast(messy):
         return canonical
     keys = block_map(messy, model.rules).select("block_key")
-    return block_map(canonical, model.rules).join(keys, "block_key", "left_semi")
+    return _keyed(canonical, model).join(keys, "block_key", "left_semi")
 
 
 def _lowest_copies(records: DataFrame, model: LinkModel, n: int) -> DataFrame:
@@ -234,9 +248,13 @@ def _lowest_copies(records: DataFrame, model: LinkModel, n: int) -> DataFrame:
 
 
 def apply_links(messy_table: DataFrame, links: DataFrame) -> DataFrame:
-    """Set ``address_gid`` and ``match_confidence`` on every row, to null where it has no link."""
-    columns = links.select(*LINK_COLUMNS).toDF("gid", "address_gid", "match_confidence")
-    return messy_table.drop("address_gid", "match_confidence").join(columns, "gid", "left")
+    """Set ``address_gid`` and ``match_confidence`` on every row, to null where it has no link.
+
+    Any further columns of ``links`` are set likewise.
+    """
+    names = dict(zip(LINK_COLUMNS, ("gid", "address_gid", "match_confidence")))
+    columns = links.withColumnsRenamed(names)
+    return messy_table.drop(*columns.drop("gid").columns).join(columns, "gid", "left")
 
 
 def link_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from parcelweave.operators.features import COMPARATORS, EDIT_EVIDENCE, Evidence
 
 # A link is accepted if its confidence is strictly above this.
 LINK_THRESHOLD = 0.8
-_MIN_LOG_ODDS = -50.0
+MIN_LOG_ODDS = -50.0
 # Leaves room for floating-point error in a bound.
 _ALMOST_ONE = 1 - 1e-9
 
@@ -36,7 +36,7 @@ class Classifier:
     def confidence(self) -> Column:
         """The probability of a match, for pairs that have their features already."""
         terms = (self.weights[name] * F.col(name) for name in self.evidence.features)
-        log_odds = F.greatest(sum(terms, F.lit(self.intercept)), F.lit(_MIN_LOG_ODDS))
+        log_odds = F.greatest(sum(terms, F.lit(self.intercept)), F.lit(MIN_LOG_ODDS))
         return 1 / (1 + F.exp(-log_odds))
 
     def score(self, pairs: DataFrame) -> DataFrame:
@@ -91,11 +91,12 @@ class LinkModel:
 
         A value counts for nothing if every rule and field that reads it lacks another input.
         """
-        readers = [rule_columns([rule]) for rule in self.rules]
-        readers += [COMPARATORS[field].columns for field in self.classifier.evidence.fields]
+        comparators = [COMPARATORS[field] for field in self.classifier.evidence.fields]
+        readers = [(rule_columns([rule]), ()) for rule in self.rules]
+        readers += [(comparator.columns, comparator.needed) for comparator in comparators]
 
         def if_used(name: str) -> str:
-            inputs = (columns for columns in readers if name in columns)
+            inputs = (needed or columns for columns, needed in readers if name in columns)
             usable = (" AND ".join(f"{column} IS NOT NULL" for column in each) for each in inputs)
             return f"CASE WHEN {' OR '.join(usable)} THEN {name} END AS {name}"
 

@@ -5,7 +5,8 @@ again, and each query follows only the boxes that could still hold its nearest p
 dense cluster is never compared all against all.
 """
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,21 +21,34 @@ from parcelweave.functions.points import (
 )
 from parcelweave.operators.blocking import MESSY, as_side
 from parcelweave.operators.skew import balanced_join, lookup_join, materialize_if_large
-from parcelweave.sources.scratch import materialize
+from parcelweave.sources.scratch import materialize, materialize_result
 
 MAX_POINTS_PER_CELL = 256
 _CUTS_PER_SIDE = 4
-_BOX = ("west", "south", "east", "north")
+BOX = ("west", "south", "east", "north")
 # Most records have a neighbor within this share of the radius, where there is far less to compare.
 _FIRST_REACH = 0.25
 
 
-def nearest_within(messy: DataFrame, canonical: DataFrame, radius_km: float) -> DataFrame:
-    """``messy_id, canonical_id, km`` for ``gid, lng, lat`` records, ties to the lowest gid."""
+def nearest_within(
+    messy: DataFrame, canonical: DataFrame, radius_km: float, alike: Sequence[str] = ()
+) -> DataFrame:
+    """``messy_id, canonical_id, km`` for ``gid, lng, lat`` records, ties to the lowest gid.
+
+    Only records that agree in the columns ``alike`` are each other's neighbors.
+    """
+    steps = partial(_nearest, messy, canonical, radius_km, alike)
+    return materialize_result(messy.sparkSession, steps)
+
+
+def _nearest(
+    messy: DataFrame, canonical: DataFrame, radius_km: float, alike: Sequence[str]
+) -> DataFrame:
     placed = F.col("lng").isNotNull()
-    queries = materialize(as_side(messy.where(placed).select("gid", "lng", "lat"), MESSY))
+    columns = "lng", "lat", F.xxhash64(F.lit(0), *alike).alias("kind")
+    queries = materialize(as_side(messy.where(placed).select("gid", *columns), MESSY))
     spots = materialize_if_large(
-        canonical.where(placed).groupBy("lng", "lat").agg(F.min("gid").alias("canonical_id"))
+        canonical.where(placed).groupBy(*columns).agg(F.min("gid").alias("canonical_id"))
     )
     close = materialize(_search(queries, spots, _FIRST_REACH * radius_km))
     others = materialize_if_large(queries.join(close, "messy_id", "left_anti"))
@@ -45,18 +59,19 @@ def _search(queries: DataFrame, spots: DataFrame, radius_km: float) -> DataFrame
     query, spot = _query_position(), (F.col("lng"), F.col("lat"))
     cell_km = MIN_CELL_RADII * radius_km
     probes = queries.withColumn("cell", F.explode(cells_within(*query, radius_km, cell_km)))
-    spots = spots.withColumn("cell", home_cell(*spot, cell_km))
+    probes = probes.withColumn("cell", F.xxhash64("cell", "messy_kind"))
+    spots = spots.withColumn("cell", F.xxhash64(home_cell(*spot, cell_km), "kind"))
     compared = []
     while not (crowded := _crowded_cells(spots)).isEmpty():
         boxed = materialize(lookup_join(spots, crowded, ["cell"], "left"))
-        sparse = boxed.where(F.col("west").isNull()).drop(*_BOX)
+        sparse = boxed.where(F.col("west").isNull()).drop(*BOX)
         compared.append(balanced_join(probes, sparse, ["cell"]))
-        spots = _cut_cells(boxed.where(F.col("west").isNotNull()))
+        spots = cut_cells(boxed.where(F.col("west").isNotNull()))
         probes = materialize(_descend(probes, spots, radius_km))
         spots = spots.drop("parent")
     compared.append(balanced_join(probes, spots, ["cell"]))
 
-    within_band = F.abs(spot[1] - query[1]) <= _loosened(radius_km) / KM_PER_DEGREE
+    within_band = F.abs(spot[1] - query[1]) <= loosened(radius_km) / KM_PER_DEGREE
     return (
         reduce(DataFrame.unionByName, compared)
         .where(within_band)
@@ -72,22 +87,22 @@ def _query_position() -> tuple[Column, Column]:
     return F.col("messy_lng"), F.col("messy_lat")
 
 
-def _loosened(km):
+def loosened(km):
     """A bound with room for floating-point error, so that it never cuts off a tie."""
     return km * (1 + 1e-9) + 1e-12
 
 
-def _bounding_box() -> list[Column]:
+def bounding_box() -> list[Column]:
     edges = F.min("lng"), F.min("lat"), F.max("lng"), F.max("lat")
-    return [edge.alias(name) for edge, name in zip(edges, _BOX)]
+    return [edge.alias(name) for edge, name in zip(edges, BOX)]
 
 
 def _crowded_cells(spots: DataFrame) -> DataFrame:
-    cells = spots.groupBy("cell").agg(F.count("*").alias("spots"), *_bounding_box())
+    cells = spots.groupBy("cell").agg(F.count("*").alias("spots"), *bounding_box())
     return materialize_if_large(cells.where(F.col("spots") > MAX_POINTS_PER_CELL).drop("spots"))
 
 
-def _cut_cells(boxed: DataFrame) -> DataFrame:
+def cut_cells(boxed: DataFrame) -> DataFrame:
     """Move each spot to its part of the box around its cell's spots, which always splits them."""
 
     def part(axis: str, low: str, high: str) -> Column:
@@ -95,14 +110,14 @@ def _cut_cells(boxed: DataFrame) -> DataFrame:
         return F.least(F.floor(_CUTS_PER_SIDE * share), F.lit(_CUTS_PER_SIDE - 1))
 
     cell = F.xxhash64("cell", part("lng", "west", "east"), part("lat", "south", "north"))
-    return boxed.withColumns({"parent": F.col("cell"), "cell": cell}).drop(*_BOX)
+    return boxed.withColumns({"parent": F.col("cell"), "cell": cell}).drop(*BOX)
 
 
 def _descend(probes: DataFrame, spots: DataFrame, radius_km: float) -> DataFrame:
     """Send each query on to the parts that come as close as some spot that it has seen."""
     parts = materialize(
         spots.groupBy("parent", "cell").agg(
-            *_bounding_box(), F.min(F.struct("lng", "lat")).alias("seen")
+            *bounding_box(), F.min(F.struct("lng", "lat")).alias("seen")
         )
     )
     query = _query_position()
@@ -111,6 +126,6 @@ def _descend(probes: DataFrame, spots: DataFrame, radius_km: float) -> DataFrame
     return (
         lookup_join(probes.withColumnRenamed("cell", "parent"), parts, ["parent"])
         .withColumn("best_km", best_km)
-        .where(least_km_to_box(*query, *map(F.col, _BOX)) <= _loosened(F.col("best_km")))
+        .where(least_km_to_box(*query, *map(F.col, BOX)) <= loosened(F.col("best_km")))
         .select(*probes.columns)
     )

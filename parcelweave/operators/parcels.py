@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelweave.functions.points import lng_lat
 from parcelweave.functions.text import parcel_number
-from parcelweave.operators.skew import balanced_join, lookup_join
+from parcelweave.operators.skew import balanced_join, lookup_join, materialize_if_large
 
 # The tax columns of the combined table, and the columns of the tax roll that they come from.
 PROPERTY_TAX_COLUMNS = {
@@ -43,23 +43,30 @@ def with_parcel_numbers(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("pin").isNotNull()).withColumn("pin", parcel_number())
 
 
-def addressed_buildings(linked_buildings: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Each linked building with the text, point and pin of its address."""
-    buildings = linked_buildings.select(
+def with_places(links: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Add to each link the ``place`` that it leads to: the text, point and pin of its address.
+
+    This is done while the links are narrow, so that outlines need no shuffle by address.
+    """
+    place = F.struct("address", "latlng", parcel_number().alias("pin")).alias("place")
+    places = addresses.select(F.col("gid").alias("canonical_id"), place)
+    return lookup_join(materialize_if_large(links), places, ["canonical_id"])
+
+
+def addressed_buildings(linked_buildings: DataFrame) -> DataFrame:
+    """Each building that got a link of ``with_places``, as the combined table describes it."""
+    return linked_buildings.where("address_gid IS NOT NULL").select(
         F.col("gid").alias("building_gid"),
         "address_gid",
         "match_confidence",
+        "place.address",
+        "place.latlng",
         F.struct(F.col("geom").alias("wkb"), F.col("geom_srid").alias("srid")).alias("footprint"),
         "year_built",
         "stories",
         F.col("bldg_condi").alias("building_condition"),
+        "place.pin",
     )
-    places = addresses.select(
-        F.col("gid").alias("address_gid"), "address", "latlng", parcel_number().alias("pin")
-    )
-    link, described = buildings.columns[:3], buildings.columns[3:]
-    joined = lookup_join(buildings, places, ["address_gid"])
-    return joined.select(*link, "address", "latlng", *described, "pin")
 
 
 def property_rows(addressed: DataFrame, taxes: DataFrame, with_link: bool = False) -> DataFrame:

@@ -1,28 +1,33 @@
 """Split crowded blocks without losing any pair that could pass a threshold.
 
 Under a model in which every edit and every meter costs confidence, a threshold puts a limit on
-both. Records then get signatures, such that two records within the limits always share one, and a
-block is joined signature by signature instead of all against all.
+both. Under a learned one, whatever its weights, it may limit the distance or demand the same house.
+Records then get signatures, such that two records within the limits always share one, and a block
+is joined signature by signature instead of all against all.
 """
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelweave.functions.points import cells_within, home_cell
 from parcelweave.operators.blocking import MESSY, Rule, rule_columns
-from parcelweave.operators.features import EDIT_EVIDENCE, HOUSE_EDIT_COST
-from parcelweave.operators.model import Classifier
+from parcelweave.operators.features import COMPARATORS, EDIT_EVIDENCE, HOUSE_EDIT_COST
+from parcelweave.operators.model import MIN_LOG_ODDS, Classifier
 
 # Thresholds to settle the best pairs at first, as log-odds lost against a perfect pair.
 _LOSSES = (9.9, 5.9, 1.9, 0.25, 0.03, 0.004)
+_ROUNDING = 1e-4
+_RADII = [0.001 * 2**doublings for doublings in range(12)]
+_NEXT_STREET_KM = _RADII[7]
 _CELL_RADII = 8
 # A grid cell of the blocking rules is worth splitting by position only below this reach.
-_FINE_KM = 0.005
+_FINE_KM, _FINE_GRIDS = 0.005, {"cell", "shifted_cell"}
 # Records without a value meet all others under the first signature, and are met under the second.
 _ANY, _LACKING = 0, 1
 
@@ -35,14 +40,19 @@ class Reach:
     edits: float
     may_lack_position: bool
     may_lack_text: bool
+    same_house: bool = False
 
 
 def reach_above(classifier: Classifier, threshold: float | None) -> Reach | None:
-    """The limits that ``threshold`` implies, or None if the classifier gives no such guarantee."""
-    if threshold is None or not 0 < threshold < 1 or not _only_penalizes(classifier):
+    """The limits that ``threshold`` implies, or None if it implies none."""
+    if threshold is None or not 0 < threshold < 1:
         return None
-    weights = classifier.weights
-    slack = max(classifier.intercept - math.log(threshold / (1 - threshold)), 0.0) + 1e-6
+    bar, weights = math.log(threshold / (1 - threshold)) - _ROUNDING, classifier.weights
+    if not _only_penalizes(classifier):
+        km = min((km for km in _RADII if _best_beyond(classifier, km) < bar), default=math.inf)
+        same_house = _best_at_another_house(classifier) < bar
+        return Reach(km, math.inf, True, True, same_house) if same_house or km < math.inf else None
+    slack = max(classifier.intercept - bar, _ROUNDING)
     return Reach(
         km=slack / -weights["km_distance"],
         edits=slack / -weights["addr_distance"],
@@ -53,12 +63,47 @@ def reach_above(classifier: Classifier, threshold: float | None) -> Reach | None
 
 def stricter_threshold(classifier: Classifier, threshold: float | None) -> float | None:
     """The next threshold up that narrows the reach markedly, if there is one."""
-    if not _only_penalizes(classifier):
-        return None
-    steps = (1 / (1 + math.exp(loss - classifier.intercept)) for loss in _LOSSES)
+    if _only_penalizes(classifier):
+        bars = [classifier.intercept - loss for loss in _LOSSES]
+    else:
+        bests = _best_at_another_house(classifier), _best_beyond(classifier, _NEXT_STREET_KM)
+        bars = sorted(best + 2 * _ROUNDING for best in bests if best < classifier.intercept)
+    steps = (1 / (1 + math.exp(min(-bar, 700))) for bar in bars)
     return next((step for step in steps if (threshold or 0) < step < 1), None)
 
 
+def _best_beyond(classifier: Classifier, km: float) -> float:
+    at_least = {field: by.of_km(km) for field, by in COMPARATORS.items() if by.of_km}
+    return _best_log_odds(classifier, at_least)
+
+
+def _best_at_another_house(classifier: Classifier) -> float:
+    return _best_log_odds(classifier, {"other_house": 1})
+
+
+def _best_log_odds(classifier: Classifier, at_least: Mapping[str, float]) -> float:
+    """The most that any pair can score whose fields in ``at_least`` are present and so distant.
+
+    The log-odds are linear in each distance, so they peak where each is missing or at an extreme.
+    """
+    evidence, weights = classifier.evidence, classifier.weights
+    if any(first == second for first, second in evidence.interactions):
+        return math.inf
+    extremes = (
+        [COMPARATORS[field].limit, *([at_least[field]] if field in at_least else [0, math.nan])]
+        for field in evidence.fields
+    )
+    states = dict(zip(evidence.fields, np.meshgrid(*extremes, sparse=True)))
+    log_odds = classifier.intercept
+    for field, distance in states.items():
+        present = weights[f"{field}_distance"] * distance
+        log_odds = log_odds + np.nan_to_num(present, nan=weights[f"{field}_missing"])
+    for first, second in evidence.interactions:
+        product = np.nan_to_num(states[first] * states[second])
+        log_odds = log_odds + weights[f"{first}_by_{second}"] * product
+    return max(float(np.max(log_odds)), MIN_LOG_ODDS)
+
+
 def _only_penalizes(classifier: Classifier) -> bool:
     weights = classifier.weights
     return (
@@ -72,14 +117,30 @@ def split_blocks(
     entries: DataFrame, side: str, rules: Sequence[Rule], reach: Reach, crowded: Collection[int]
 ) -> DataFrame:
     """Give each entry one ``block`` per signature, for the rules at the ``crowded`` indexes."""
-    for signatures in (_place_signatures, _text_signatures):
-        of_rule = _just(_ANY)
+
+    def of_rule(signatures: Callable[[Rule, Reach, str], Column]) -> Column:
+        chosen = _just(_ANY)
         for index in sorted(crowded):
             split = signatures(rules[index], reach, side)
-            of_rule = F.when(F.col(f"{side}_rule") == index, split).otherwise(of_rule)
-        entries = entries.withColumn("signature", F.explode(of_rule))
-        entries = entries.withColumn("block", F.xxhash64("block", "signature"))
-    return entries.drop("signature")
+            chosen = F.when(F.col(f"{side}_rule") == index, split).otherwise(chosen)
+        return chosen
+
+    signatures = f"{side}_signatures"
+    return (
+        entries.withColumn("place", F.explode(of_rule(_place_signatures)))
+        .withColumn(signatures, of_rule(_text_signatures))
+        .withColumn(f"{side}_signature", F.explode(signatures))
+        .withColumn("block", F.xxhash64("block", "place", f"{side}_signature"))
+        .drop("place")
+    )
+
+
+def under_first_signature(joined: DataFrame) -> DataFrame:
+    """Keep entries of split blocks joined only once, though they share several signatures."""
+    if "messy_signature" not in joined.columns:
+        return joined
+    first = "array_min(array_intersect(messy_signatures, canonical_signatures))"
+    return joined.where(f"size(messy_signatures) = 1 OR messy_signature = {first}")
 
 
 def _just(signature: int) -> Column:
@@ -89,7 +150,7 @@ def _just(signature: int) -> Column:
 @cache
 def _place_signatures(rule: Rule, reach: Reach, side: str) -> Column:
     by_position = "lng" in rule_columns([rule])
-    if by_position and reach.km > _FINE_KM:
+    if reach.km == math.inf or (reach.km > _FINE_KM and not _FINE_GRIDS.isdisjoint(rule)):
         return _just(_ANY)
     lng, lat, cell_km = F.col(f"{side}_lng"), F.col(f"{side}_lat"), _CELL_RADII * reach.km
     if side == MESSY:
@@ -103,6 +164,8 @@ def _place_signatures(rule: Rule, reach: Reach, side: str) -> Column:
 @cache
 def _text_signatures(rule: Rule, reach: Reach, side: str) -> Column:
     house, street = F.col(f"{side}_house"), F.col(f"{side}_street")
+    if reach.same_house and "house" not in rule:
+        return _if_present(house.isNotNull(), F.array(F.xxhash64(house)), True, side)
     if reach.edits < 1:
         parts = F.array(F.xxhash64(house, street))
     elif "house" in rule or reach.edits >= 2 * HOUSE_EDIT_COST + 1:

@@ -4,10 +4,10 @@ See Bilenko, Kamath and Mooney, "Adaptive Blocking" (ICDM 2006). Costs come from
 pair is ever formed.
 """
 
-import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
 
@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from parcelweave.operators.blocking import (
     BASIC_PREDICATES,
+    EACH_WORD,
     PREDICATES,
     Rule,
     agrees_on,
+    each_word,
     parse_rule,
     rule_name,
 )
@@ -42,10 +44,6 @@ class RuleLimits:
     # The share of all pairs that one rule may give, and the matches that may stay uncovered.
     max_pair_share: float = 0.1
     max_uncovered: int = 5
-    # What all picks together may cost per messy record. This never bars the first pick.
-    max_pairs_per_record: float = math.inf
-    # If too many matches stay uncovered either way, the new matches that each later pick must add.
-    min_gain: int = 1
 
 
 class Pick(NamedTuple):
@@ -67,20 +65,26 @@ def possible_rules(predicates: Iterable[str] = BASIC_PREDICATES) -> list[Rule]:
 
 
 def _keys(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per record and rule of one or two predicates.
+    """One row per record and key, under rules of one or two predicates.
 
     Each value is derived once and stands in as a 64-bit hash, which groups much faster than text.
     """
-    names = _predicates(rules)
-    texts = records.select(*(PREDICATES[name].text().alias(name) for name in names))
-    hashes = texts.selectExpr(
-        *(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in names)
-    )
-    keys = (f"{index}, {rule[0]}, {rule[-1]}" for index, rule in enumerate(rules))
-    return hashes.selectExpr(f"stack({len(rules)}, {', '.join(keys)})").toDF(*_KEY).dropna()
+
+    def stacked(rows: DataFrame, by_word: bool) -> Iterator[DataFrame]:
+        chosen = {index: rule for index, rule in enumerate(rules) if (EACH_WORD in rule) == by_word}
+        if names := _predicates(chosen.values()):
+            texts = rows.select(*(n if n == EACH_WORD else PREDICATES[n].text() for n in names))
+            hashed = (f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in names)
+            keys = ", ".join(f"{index}, {rule[0]}, {rule[-1]}" for index, rule in chosen.items())
+            yield texts.toDF(*names).selectExpr(*hashed).selectExpr(f"stack({len(chosen)}, {keys})")
+
+    parts = list(stacked(records, by_word=False))
+    if EACH_WORD in _predicates(rules):
+        parts += stacked(records.withColumn(EACH_WORD, F.explode(each_word())), by_word=True)
+    return reduce(DataFrame.union, parts).toDF(*_KEY).dropna()
 
 
-def _predicates(rules: Sequence[Rule]) -> list[str]:
+def _predicates(rules: Iterable[Rule]) -> list[str]:
     return sorted(set().union(*rules))
 
 
@@ -95,7 +99,7 @@ def _total_by_rule(rows: DataFrame, rules: Sequence[Rule], amount: Column, name:
 
 
 def count_pairs(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The ``pairs`` of each rule, as a decimal because a coarse rule can pass 64 bits."""
+    """The ``pairs`` of each rule, once per shared key; a decimal, as they can pass 64 bits."""
     sizes = key_sizes(_keys(messy, rules), _keys(canonical, rules), _KEY)
     left, right = F.col("left_rows"), F.col("right_rows")
     paired = sizes.where((left > 0) & (right > 0))
@@ -160,14 +164,58 @@ def coverage(
     )
 
 
-def learn_rules(
-    messy: DataFrame,
-    canonical: DataFrame,
-    matches: DataFrame,
-    rules: Sequence[Rule],
-    limits: RuleLimits = RuleLimits(),
-) -> list[Pick]:
-    """Keep picking the rule that covers the most new matches per pair, ties to the first name."""
+@dataclass(frozen=True)
+class RuleFigures:
+    """What each rule ``costs`` in pairs, of ``all_pairs``, and how many matches agree on each set
+    of predicates. Rules can be picked from it under any limits without reading the tables again."""
+
+    costs: Mapping[str, int]
+    patterns: Mapping[frozenset, int]
+    all_pairs: int
+
+    def pick(self, rules: Sequence[Rule], limits: RuleLimits) -> list[Pick]:
+        """Keep picking the rule that covers most new matches per pair, ties to the first name."""
+        costs, uncovered, picks = self.costs, dict(self.patterns), []
+        eligible = [
+            name
+            for name in sorted(map(rule_name, rules))
+            if costs[name] and costs[name] / self.all_pairs <= limits.max_pair_share
+        ]
+        while sum(uncovered.values()) > limits.max_uncovered:
+            gains = {name: gain for name in eligible if (gain := _covered(uncovered, name))}
+            if not gains:
+                break
+            name = max(gains, key=lambda name: Fraction(gains[name], costs[name]))
+            needed = set(parse_rule(name))
+            uncovered = {agreed: n for agreed, n in uncovered.items() if not agreed >= needed}
+            left = sum(uncovered.values())
+            picks.append(Pick(len(picks) + 1, name, costs[name], gains[name], left))
+        return picks
+
+    def indispensable(self, picks: Sequence[Pick]) -> tuple[Rule, ...]:
+        """The rules of ``picks``, less each one whose matches the others cover as well."""
+
+        def covered(rules: Sequence[Rule]) -> set[frozenset]:
+            return {agreed for agreed in self.patterns if any(map(agreed.issuperset, rules))}
+
+        rules = [pick.rule for pick in picks]
+        for pick in sorted(picks, key=lambda pick: pick.pairs):
+            others = [rule for rule in rules if rule != pick.rule]
+            rules = others if covered(others) == covered(rules) else rules
+        return tuple(rules)
+
+    def covered_by(self, name: str) -> int:
+        return _covered(self.patterns, name)
+
+
+def _covered(patterns: Mapping[frozenset, int], name: str) -> int:
+    return sum(count for agreed, count in patterns.items() if agreed.issuperset(parse_rule(name)))
+
+
+def measure_rules(
+    messy: DataFrame, canonical: DataFrame, matches: DataFrame, rules: Sequence[Rule]
+) -> RuleFigures:
+    """Cost ``rules`` on the whole tables, equal records counted separately."""
     costs, patterns, messy_rows, canonical_rows = concurrently(
         messy.sparkSession,
         lambda: count_pairs(messy, canonical, rules).collect(),
@@ -175,41 +223,8 @@ def learn_rules(
         messy.count,
         canonical.count,
     )
-    eligible = {
-        name: int(pairs)
-        for name, pairs in costs
-        if pairs and int(pairs) / (messy_rows * canonical_rows) <= limits.max_pair_share
-    }
-    uncovered = {frozenset(predicates): count for predicates, count in patterns}
-    budget = limits.max_pairs_per_record * max(messy_rows, 1)
-    picks = _cover(eligible, dict(uncovered), limits.max_uncovered, budget, min_gain=1)
-    if picks and picks[-1].left_uncovered > limits.max_uncovered:
-        return _cover(eligible, uncovered, limits.max_uncovered, budget, limits.min_gain)
-    return picks
-
-
-def _cover(
-    costs: Mapping[str, int],
-    uncovered: dict[frozenset, int],
-    max_uncovered: int,
-    budget: float,
-    min_gain: int,
-) -> list[Pick]:
-    def covered_by(name: str) -> list[frozenset]:
-        return [pattern for pattern in uncovered if pattern.issuperset(parse_rule(name))]
-
-    def gain(name: str) -> int:
-        return sum(uncovered[pattern] for pattern in covered_by(name))
-
-    def is_worthwhile(name: str) -> bool:
-        return costs[name] <= budget and gain(name) >= min_gain if picks else gain(name) > 0
-
-    picks = []
-    while sum(uncovered.values()) > max_uncovered:
-        if not (useful := list(filter(is_worthwhile, sorted(costs)))):
-            break
-        name = max(useful, key=lambda name: Fraction(gain(name), costs[name]))
-        gained = sum(uncovered.pop(pattern) for pattern in covered_by(name))
-        budget -= costs[name]
-        picks.append(Pick(len(picks) + 1, name, costs[name], gained, sum(uncovered.values())))
-    return picks
+    return RuleFigures(
+        {name: int(pairs) for name, pairs in costs},
+        {frozenset(predicates): count for predicates, count in patterns},
+        messy_rows * canonical_rows,
+    )

@@ -69,7 +69,8 @@ def task_count(spark: SparkSession, full_tasks: float) -> int:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to the cores ahead of costly work. Large ones split by themselves."""
     spark, full_tasks = rows.sparkSession, input_bytes(rows) / TASK_BYTES
-    if 1 / _FINEST_TASKS < full_tasks <= min(core_count(spark), _MAX_SPREAD_TASKS):
+    is_small = 1 / _FINEST_TASKS < full_tasks <= min(core_count(spark), _MAX_SPREAD_TASKS)
+    if is_small and (keys or len(rows.inputFiles()) < core_count(spark)):
         return rows.repartition(task_count(spark, full_tasks), *keys)
     return rows
 

@@ -31,10 +31,11 @@ class Vocabulary:
         self._inline = frozenset(head) if len(head) <= MAX_INLINE_TERMS else None
 
     def standardize(self, records: DataFrame) -> DataFrame:
-        """Add the ``COMPONENTS`` of each record's ``address``, null where absent.
+        """Add the ``COMPONENTS`` and the ``wording`` of each ``address``, null where absent.
 
         The house number leads and the ZIP code trails. Between them the order is free, since the
         layers disagree on it: the first known word of each kind counts, and the rest is the street.
+        The wording is all words in upper case, before any is removed or shortened.
         """
         split = records
         for columns in _splitting_steps():
@@ -43,7 +44,8 @@ class Vocabulary:
             split = split.join(self._joined_components(split), "gid", "left")
         else:
             split = split.select("*", *_inline_components(self._inline))
-        return split.select(*records.columns, *COMPONENTS)
+        wording = null_if_empty(F.array_join("_words", " ")).alias("wording")
+        return split.select(*records.columns, *COMPONENTS, wording)
 
     def _joined_components(self, split: DataFrame) -> DataFrame:
         word = F.col("term")

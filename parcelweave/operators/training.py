@@ -1,6 +1,5 @@
 """Learn a link model from labelled pairs: a logistic classifier with MLlib, and blocking rules."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -10,34 +9,79 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelweave.operators.blocking import PREDICATES, Rule, is_candidate
-from parcelweave.operators.features import TEXT_AND_POSITION_EVIDENCE, Evidence
+from parcelweave.operators import features
+from parcelweave.operators.blocking import PREDICATES, Rule, is_candidate, rule_columns
+from parcelweave.operators.features import Evidence
 from parcelweave.operators.labels import PAIR, is_match
 from parcelweave.operators.model import Classifier, LinkModel
-from parcelweave.operators.rule_learning import Pick, RuleLimits, learn_rules, possible_rules
-from parcelweave.operators.skew import MIN_TASKS, materialize_if_large, spread
+from parcelweave.operators.rule_learning import Pick, RuleLimits, measure_rules, possible_rules
+from parcelweave.operators.skew import MIN_TASKS
 from parcelweave.session import concurrently
 from parcelweave.sources.scratch import materialize
 from parcelweave.sources.tables import small_table
 
 DEFAULT_PENALTY = 1e-3
-# Learned rules may cost this many comparisons per messy record, on average.
-CANDIDATE_BUDGET = 50
+# What a model can be told to block and score on.
+FIELD_CHOICES = {
+    "text": features.TEXT_EVIDENCE,
+    "position": features.POSITION_EVIDENCE,
+    "text+position": features.TEXT_AND_POSITION_EVIDENCE,
+    "whole_address+position": features.WHOLE_ADDRESS_EVIDENCE,
+}
 FOLDS = 3
 
+# The whole text cannot be narrowed further, and nearly all texts share some word.
+_ONLY_ALONE = {"text", "word"}
 _EXAMPLES_PER_TASK = 200_000
 _TOLERANCE = 1e-3
 _WEIGHT_DECIMALS = 6
-# With fewer labelled matches, even a handful left uncovered would stand for a large loss of links.
-_FEW_MATCHES = 250
-# Every rule shuffles both tables once more, so it must add at least this share of the matches.
-_MIN_GAIN_SHARE = 0.003
 
 
 class NotEnoughLabels(ValueError):
     """The labels cannot teach a model what a match is."""
 
 
+@dataclass(frozen=True)
+class Settings:
+    """Which of the ``FIELD_CHOICES`` to learn from, the ``RuleLimits``, and the L2 strength."""
+
+    fields: str = "text+position"
+    max_pair_share: float = RuleLimits.max_pair_share
+    max_uncovered: int = RuleLimits.max_uncovered
+    penalty: float = DEFAULT_PENALTY
+
+    def __post_init__(self):
+        if self.fields not in FIELD_CHOICES:
+            raise ValueError(f"the fields must be one of {', '.join(FIELD_CHOICES)}")
+
+    @property
+    def evidence(self) -> Evidence:
+        return FIELD_CHOICES[self.fields]
+
+    @property
+    def limits(self) -> RuleLimits:
+        return RuleLimits(self.max_pair_share, self.max_uncovered)
+
+    @property
+    def rules(self) -> list[Rule]:
+        """Each predicate on the chosen fields, and any two that read something different."""
+        known = set(self.evidence.columns)
+        if "street" in known:
+            known.add("wording")
+        usable = (name for name, part in PREDICATES.items() if known.issuperset(part.columns))
+
+        def is_useful(rule: Rule) -> bool:
+            apart = len({PREDICATES[part].columns for part in rule}) == len(rule)
+            return len(rule) == 1 or apart and _ONLY_ALONE.isdisjoint(rule)
+
+        return list(filter(is_useful, possible_rules(usable)))
+
+    @property
+    def columns(self) -> list[str]:
+        """The record columns that training reads, and those that its reports show."""
+        return sorted({"address", "lng", "lat", *self.evidence.columns, *rule_columns(self.rules)})
+
+
 @dataclass(frozen=True)
 class Training:
     """A new model, how its rules were picked, and the labelled matches that they miss."""
@@ -90,54 +134,28 @@ def fit_classifier(
 
 
 def train_model(
-    messy: DataFrame,
-    canonical: DataFrame,
-    judged: DataFrame,
-    evidence: Evidence = TEXT_AND_POSITION_EVIDENCE,
-    penalty: float = DEFAULT_PENALTY,
+    messy: DataFrame, canonical: DataFrame, judged: DataFrame, settings: Settings = Settings()
 ) -> Training:
-    """Learn a classifier on ``evidence``, and rules on no other columns than the evidence reads."""
-    examples = as_examples(judged, evidence)
-    _, match_count = _count_labels(examples)
+    """Learn a classifier and blocking rules, refusing if no rule within the limits helps."""
+    examples = as_examples(judged, settings.evidence)
     matches = examples.where(is_match())
-    classifier, picks = concurrently(
+    classifier, figures = concurrently(
         messy.sparkSession,
-        lambda: fit_classifier(examples, evidence, penalty),
-        lambda: _affordable_rules(messy, canonical, matches, match_count, evidence.columns),
+        lambda: fit_classifier(examples, settings.evidence, settings.penalty),
+        lambda: measure_rules(messy, canonical, matches, settings.rules),
     )
-    if not picks:
-        raise NotEnoughLabels("no blocking rule that is selective enough covers a labelled match")
-    model = LinkModel(_without_implied([pick.rule for pick in picks]), classifier)
+    picks = figures.pick(settings.rules, settings.limits)
+    model = model_from(figures.indispensable(picks), classifier)
     return Training(model, picks, matches.where(~is_candidate(model.rules)).select(*judged.columns))
 
 
-def _affordable_rules(
-    messy: DataFrame, canonical: DataFrame, matches: DataFrame, match_count: int, columns: list[str]
-) -> list[Pick]:
-    """Rules are costed on different records, since matching compares heaps of copies only once."""
-    usable = (name for name, part in PREDICATES.items() if set(part.columns) <= set(columns))
-    rules = [
-        rule
-        for rule in possible_rules(usable)
-        if len({PREDICATES[part].columns for part in rule}) == len(rule)
-    ]
-    different = (spread(side.select(*columns).distinct(), *columns) for side in (messy, canonical))
-    limits = RuleLimits(
-        max_uncovered=RuleLimits.max_uncovered if match_count >= _FEW_MATCHES else 0,
-        max_pairs_per_record=CANDIDATE_BUDGET,
-        min_gain=math.ceil(_MIN_GAIN_SHARE * match_count),
-    )
-    return learn_rules(*map(materialize_if_large, different), matches, rules, limits)
-
-
-def _without_implied(rules: Sequence[Rule]) -> tuple[Rule, ...]:
-    """Drop the rules that only narrow another one, as they add no candidates."""
-    demands = {
-        rule: set(rule).union(*(PREDICATES[part].implies for part in rule)) for rule in rules
-    }
-    return tuple(
-        rule for rule in rules if not any(less < demands[rule] for less in demands.values())
-    )
+def model_from(rules: tuple[Rule, ...], classifier: Classifier) -> LinkModel:
+    if not rules:
+        raise NotEnoughLabels(
+            "no blocking rule was picked: none within the limit on the share of pairs covers a "
+            "labelled match, or all matches may stay uncovered"
+        )
+    return LinkModel(rules, classifier)
 
 
 def cross_validate(examples: DataFrame, evidence: Evidence, exponents: Sequence[int]) -> DataFrame:

@@ -9,8 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelweave.functions.projection import BUILDINGS_SRID
 from parcelweave.operators.model import LinkModel
-from parcelweave.operators.parcels import addressed_buildings, flatten_properties, property_rows
+from parcelweave.operators.parcels import (
+    addressed_buildings,
+    flatten_properties,
+    property_rows,
+    with_places,
+)
 from parcelweave.operators.standardize import Vocabulary
 from parcelweave.plans.linking import comparable_sides, saved_model, store_links, write_back
 from parcelweave.plans.loading import load_dataset
@@ -30,6 +36,7 @@ def build(
     store: TableStore,
     model: LinkModel | None = None,
     target: str = PROPERTIES,
+    buildings_srid: int = BUILDINGS_SRID,
 ) -> list[str]:
     """Bring ``target`` and all that it needs up to date, and name the targets built anew."""
     if target not in TARGETS:
@@ -39,12 +46,13 @@ def build(
     fingerprints = _fingerprints(fetches.where(F.col("dataset").isin(*DATASETS)).union(words))
 
     def inputs(*names: str) -> dict:
-        return {name: fingerprints.get(name) for name in names}
+        system = {"srid": buildings_srid} if "buildings" in names else {}
+        return {name: fingerprints.get(name) for name in names} | system
 
     needed = DATASETS if target == PROPERTIES else (target,)
     built = [name for name in needed if store.notes(name) != inputs(name)]
-    loads = (partial(load_dataset, archives, name, store, notes=inputs(name)) for name in built)
-    concurrently(store.spark, *loads)
+    load = partial(load_dataset, archives, store=store, buildings_srid=buildings_srid)
+    concurrently(store.spark, *(partial(load, name, notes=inputs(name)) for name in built))
     if target != PROPERTIES:
         return built
 
@@ -53,12 +61,12 @@ def build(
     if not _links_are_current(store, linked_from):
         layers = store.read("buildings"), store.read("addresses")
         records = comparable_sides(*layers, Vocabulary(terms), model)
-        write_back(store, store_links(*records, model, store))
+        write_back(store, with_places(store_links(*records, model, store), layers[1]))
         store.save_document("links", {"inputs": linked_from, "version": store.version("buildings")})
 
     combined_from = linked_from | inputs("taxes")
     if store.notes(PROPERTIES) != combined_from:
-        addressed = addressed_buildings(store.read("buildings"), store.read("addresses"))
+        addressed = addressed_buildings(store.read("buildings"))
         store.replace(PROPERTIES, property_rows(addressed, store.read("taxes")), combined_from)
         built.append(PROPERTIES)
     return built
@@ -88,6 +96,7 @@ def build_from_archives(
     model: LinkModel | None = None,
     target: str = PROPERTIES,
     downloads: str | None = None,
+    buildings_srid: int = BUILDINGS_SRID,
 ) -> DataFrame:
     """Load, link and combine the downloaded archives, skipping every table that is up to date.
 
@@ -97,6 +106,6 @@ def build_from_archives(
         archives = read_download_folder(spark, downloads)
     else:
         archives = read_table(spark, data_dir, "source_archives")
-    store = TableStore(spark, output_dir)
-    build(archives, read_table(spark, data_dir, "address_terms"), store, model, target)
+    store, terms = TableStore(spark, output_dir), read_table(spark, data_dir, "address_terms")
+    build(archives, terms, store, model, target, buildings_srid)
     return flatten_properties(store.read(target)) if target == PROPERTIES else store.read(target)

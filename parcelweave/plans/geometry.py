@@ -1,22 +1,30 @@
 """Jobs on footprints and positions: conversion, measures, spatial joins and export for maps."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelweave.functions.outlines import geojson_geometry, measures
 from parcelweave.functions.points import LNG_LAT_SRID
-from parcelweave.functions.projection import ILLINOIS_EAST
+from parcelweave.functions.projection import (
+    BUILDINGS_SRID,
+    TransverseMercator,
+    coordinate_system,
+    with_plane_point,
+)
 from parcelweave.functions.text import parcel_number
-from parcelweave.functions.wkb import decode_outline, reproject_wkb, ring_measures
+from parcelweave.functions.wkb import BOX, convert_outline, decode_outline, ring_measures
 from parcelweave.operators.blocking import CANONICAL, MESSY
-from parcelweave.operators.containment import points_in_footprints, sites
+from parcelweave.operators.containment import overlapping_pairs, points_in_footprints, sites
 from parcelweave.operators.labels import PAIR
 from parcelweave.operators.layers import as_link_records
+from parcelweave.operators.misplaced import misplaced_addresses, with_distance_outside
 from parcelweave.operators.model import DEFAULT_MODEL, LinkModel
 from parcelweave.operators.nearest import nearest_within
 from parcelweave.operators.parcels import with_parcel_numbers
 from parcelweave.operators.skew import lookup_join
-from parcelweave.plans.inputs import Inputs
+from parcelweave.plans.inputs import Inputs, by_dataset
 from parcelweave.session import concurrently
 from parcelweave.sources.scratch import materialize
 from parcelweave.sources.store import TableStore
@@ -26,11 +34,13 @@ def reproject_footprints(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the footprints in longitude and latitude, and list their vertices in stored order."""
-    footprints = Inputs(spark, data_dir).footprints.select("gid", "geom")
-    converted = {"geom": reproject_wkb("geom", ILLINOIS_EAST), "geom_srid": F.lit(LNG_LAT_SRID)}
-    TableStore(spark, output_dir).replace("footprints_lng_lat", footprints.withColumns(converted))
+    inputs = Inputs(spark, data_dir)
+    converted = inputs.footprints.select("gid", convert_outline("geom", inputs.plane).alias("to"))
+    converted = materialize(converted.select("gid", "to.wkb", "to.whole"))
+    layer = converted.selectExpr("gid", "if(whole, wkb, NULL) geom", f"{LNG_LAT_SRID} geom_srid")
+    TableStore(spark, output_dir).replace("footprints_lng_lat", layer)
 
-    parts, part, numbers = footprints, decode_outline("geom", ILLINOIS_EAST), []
+    parts, part, numbers = converted, decode_outline("wkb"), []
     for number in ("polygon_no", "ring_no", "vertex_no"):
         parts = parts.select("gid", *numbers, F.posexplode(part).alias(number, "part"))
         part, numbers = F.col("part"), [*numbers, number]
@@ -42,6 +52,86 @@ def reproject_footprints(
     )
 
 
+def convert_layers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    srids: tuple[int, ...] = (26916, 2966),
+    buildings_srid: int = BUILDINGS_SRID,
+) -> DataFrame:
+    """Store both layers in each of the registered systems ``srids``, and list points and bounds.
+
+    The tables are called ``buildings_<srid>`` and ``addresses_<srid>``. What has no position, or
+    lies too far from a system's meridian, gets nulls.
+    """
+    inputs, store = Inputs(spark, data_dir, buildings_srid), TableStore(spark, output_dir)
+
+    def deliver(plane: TransverseMercator) -> DataFrame:
+        def placed(records: DataFrame) -> DataFrame:
+            points = with_plane_point(records, F.col("lng"), F.col("lat"), plane)
+            return points.drop("lng", "lat").withColumn("srid", F.lit(plane.srid))
+
+        buildings = (
+            placed(as_link_records(inputs.buildings, MESSY, "geom"))
+            .withColumn("to", convert_outline("geom", inputs.plane, plane))
+            .withColumns({edge: F.col("to")[edge] for edge in BOX})
+            .withColumn("geom", F.when(F.col("to.whole"), F.col("to.wkb")))
+        )
+        layers = {
+            f"buildings_{plane.srid}": buildings.drop("to"),
+            f"addresses_{plane.srid}": placed(as_link_records(inputs.addresses, CANONICAL)),
+        }
+        buildings, addresses = store.replace_all(layers).values()
+        unbounded = addresses.withColumns(dict.fromkeys(BOX, F.lit(None).cast("double")))
+        both = by_dataset(buildings.drop("geom"), unbounded)
+        return both.select("dataset", "gid", "srid", "x", "y", *BOX)
+
+    deliveries = [partial(deliver, coordinate_system(srid)) for srid in dict.fromkeys(srids)]
+    return reduce(DataFrame.union, concurrently(spark, *deliveries))
+
+
+def misplaced_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find swapped and displaced address points, and building points outside their footprint."""
+    inputs = Inputs(spark, data_dir)
+    standardize, kept = inputs.vocabulary.standardize, ("gid", "house", "street", "lng", "lat")
+    outlined = as_link_records(inputs.buildings, MESSY, "geom", "x_coord", "y_coord")
+    buildings, addresses = concurrently(
+        spark,
+        lambda: materialize(standardize(with_distance_outside(outlined)).select(*kept, "outside")),
+        lambda: materialize(standardize(inputs.link_records(CANONICAL)).select(*kept)),
+    )
+    exchanged = inputs.addresses.selectExpr("gid", "address", "latitude lng", "longitude lat")
+    witnesses = buildings.where("outside IS NULL")
+    meters = F.col("outside") * inputs.plane.meters_per_unit
+    return by_dataset(
+        buildings.where("outside IS NOT NULL").select(
+            "gid", F.lit("outside_footprint").alias("problem"), meters.alias("meters")
+        ),
+        misplaced_addresses(addresses, as_link_records(exchanged, CANONICAL), witnesses),
+    )
+
+
+def overlapping_footprints(
+    spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL, min_sqft: float = 1.0
+) -> DataFrame:
+    """Find footprints that cover the same ground, and say whether they link to the same address."""
+    inputs = Inputs(spark, data_dir)
+    pairs, links = concurrently(
+        spark,
+        lambda: materialize(overlapping_pairs(inputs.table("buildings"), min_sqft)),
+        lambda: inputs.links(model).select(*PAIR),
+    )
+    for side in "ab":
+        pairs = lookup_join(pairs, links.toDF(f"gid_{side}", side), [f"gid_{side}"], "left")
+    return pairs.selectExpr(
+        "gid_a",
+        "gid_b",
+        "shared AS overlap_sqft",
+        "least(shared / either, 1) AS overlap_share",
+        "coalesce(a = b, false) AS same_address",
+    )
+
+
 def footprint_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the area, perimeter and centroid of each footprint, in state plane feet."""
     rings = Inputs(spark, data_dir).footprints.select("gid", ring_measures("geom").alias("rings"))
@@ -98,7 +188,7 @@ def export_linked_geojson(
     )
     features = materialize(
         inputs.footprints.join(links.withColumnRenamed("messy_id", "gid"), "gid")
-        .withColumn("outline", decode_outline("geom", ILLINOIS_EAST))
+        .withColumn("outline", decode_outline("geom", inputs.plane))
         .select(
             "gid",
             "address",

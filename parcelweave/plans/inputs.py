@@ -6,6 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelweave.functions.projection import BUILDINGS_SRID, coordinate_system
 from parcelweave.operators.blocking import CANONICAL, MESSY
 from parcelweave.operators.labels import current_labels, judged_pairs
 from parcelweave.operators.layers import (
@@ -18,6 +19,7 @@ from parcelweave.operators.model import LinkModel
 from parcelweave.operators.skew import materialize_if_large, spread
 from parcelweave.operators.standardize import Vocabulary
 from parcelweave.session import concurrently
+from parcelweave.sources.files import signature
 from parcelweave.sources.scratch import materialize
 from parcelweave.sources.tables import read_table
 
@@ -25,13 +27,18 @@ from parcelweave.sources.tables import read_table
 class Inputs:
     """Lazy views of one data folder, for the length of one job."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, buildings_srid: int = BUILDINGS_SRID):
         self.spark = spark
         self.data_dir = data_dir
+        self.plane = coordinate_system(buildings_srid)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def signatures(self, *names: str) -> dict[str, str]:
+        """Notes of some tables' files, to tell whether what was made from them is out of date."""
+        return {name: signature(self.spark, f"{self.data_dir}/{name}.parquet") for name in names}
+
     @cached_property
     def footprints(self) -> DataFrame:
         """The buildings as delivered, dealt out for work that is costly per row."""
@@ -39,7 +46,7 @@ class Inputs:
 
     @cached_property
     def buildings(self) -> DataFrame:
-        return prepare_building_layer(self.footprints)
+        return prepare_building_layer(self.footprints, plane=self.plane)
 
     @cached_property
     def addresses(self) -> DataFrame:
@@ -72,7 +79,7 @@ class Inputs:
 
     def records(self, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """``gid`` and ``columns`` of the ``standardized`` records, stored for many passes."""
-        sides = (records.select("gid", *columns) for records in self.standardized())
+        sides = (records.select("gid", *sorted(set(columns))) for records in self.standardized())
         messy, canonical = concurrently(self.spark, *(partial(materialize, side) for side in sides))
         return messy, canonical
 

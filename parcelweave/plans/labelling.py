@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from parcelweave.operators.active_learning import (
     QUEUE_SIZE,
     Annotators,
+    Candidates,
     label_actively,
-    least_sure_candidates,
 )
 from parcelweave.operators.blocking import CANONICAL, MESSY, rule_columns
 from parcelweave.operators.features import TEXT_AND_POSITION_EVIDENCE
-from parcelweave.operators.labels import PAIR, update_label_store
-from parcelweave.operators.model import DEFAULT_MODEL, Classifier, LinkModel
+from parcelweave.operators.labels import PAIR, unheard, update_label_store
+from parcelweave.operators.model import DEFAULT_MODEL, LinkModel
 from parcelweave.operators.sampling import SAMPLE_SIZE, sample_pairs
 from parcelweave.plans.inputs import Inputs
 from parcelweave.sources.store import TableStore
@@ -25,8 +25,7 @@ READABLE_PAIR = (
     *PAIR,
     *(f"{side}_{name}" for side in (MESSY, CANONICAL) for name in ("address", "lng", "lat")),
 )
-# The record columns that sampling, training and any learned model can draw on.
-TRAINING_COLUMNS = ("address", *TEXT_AND_POSITION_EVIDENCE.columns)
+SAMPLED_COLUMNS = ("address", *rule_columns(LIKELY_RULES))
 
 
 def store_training_sample(
@@ -37,9 +36,7 @@ def store_training_sample(
     seed: int = 0,
 ) -> DataFrame:
     """Store a sample of pairs with the text and position of both records."""
-    records = (
-        side.select("gid", "address", *rule_columns(LIKELY_RULES)) for side in (messy, canonical)
-    )
+    records = (side.select("gid", *SAMPLED_COLUMNS) for side in (messy, canonical))
     sample = sample_pairs(*records, LIKELY_RULES, size, seed)
     return store.replace("training_sample", sample.select(*READABLE_PAIR, "likely"))
 
@@ -52,7 +49,7 @@ def sample_training_pairs(
     seed: int = 0,
 ) -> DataFrame:
     """Draw building-address pairs for labelling, half of them likely matches."""
-    records = Inputs(spark, data_dir).records(["address", *rule_columns(LIKELY_RULES)])
+    records = Inputs(spark, data_dir).records(SAMPLED_COLUMNS)
     sample = store_training_sample(*records, TableStore(spark, output_dir), size, seed)
     return sample.select(*PAIR, "likely")
 
@@ -74,39 +71,36 @@ def review_queue(
     """Store the unlabelled candidates that the model is least sure about, for people to judge."""
     inputs = Inputs(spark, data_dir)
     records = inputs.records(["address", *model.columns])
-    queue = least_sure_candidates(*records, model, inputs.table("pair_labels"), size)
+    queue = Candidates(*records, model.columns).least_sure(model, inputs.table("pair_labels"), size)
     return TableStore(spark, output_dir).replace("review_queue", queue)
 
 
-def recorded_sittings(verdicts: DataFrame, taken_in: int | None = None) -> Annotators:
-    """Answer each queue with the verdicts of the next ``label_round``, and stop after the last."""
+def recorded_sittings(verdicts: DataFrame, store: TableStore) -> Annotators:
+    """Answer each queue with the earliest ``label_round`` of verdicts that the labels lack."""
 
     def ask(_queue: DataFrame) -> DataFrame | None:
-        nonlocal taken_in
-        waiting = verdicts if taken_in is None else verdicts.where(F.col("label_round") > taken_in)
-        if (following := waiting.agg(F.min("label_round")).first()[0]) is None:
-            return None
-        taken_in = following
-        return verdicts.where(F.col("label_round") == following)
+        waiting = unheard(verdicts, store.read("labels")) if store.exists("labels") else verdicts
+        earliest = waiting.agg(F.min("label_round")).first()[0]
+        return None if earliest is None else waiting.where(F.col("label_round") == earliest)
 
     return ask
 
 
 def active_labelling(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = QUEUE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: LinkModel = DEFAULT_MODEL,
+    size: int = QUEUE_SIZE,
 ) -> DataFrame:
     """Alternate between queueing doubtful pairs, taking in verdicts and retraining.
 
-    People work from the stored ``review_queue`` and add their verdicts to ``pair_labels`` under a
-    new ``label_round``. The job takes in each that it has not seen, and ends with a fresh queue.
+    People work from the stored ``review_queue`` and add their verdicts to ``pair_labels``. The job
+    takes in all that it has not seen, one ``label_round`` at a time, and ends with a fresh queue.
     """
     inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
-    messy, canonical = inputs.records(TRAINING_COLUMNS)
-    classifier, taken_in = DEFAULT_MODEL.classifier, None
-    if store.exists("classifier") and store.exists("labels"):
-        classifier = Classifier.from_document(store.load_document("classifier"))
-        taken_in = store.read("labels").agg(F.max("label_round")).first()[0]
-    pool = sample_pairs(messy, canonical, LIKELY_RULES)
-    ask = recorded_sittings(inputs.table("pair_labels"), taken_in)
-    progress = label_actively(messy, canonical, pool, classifier, ask, store, queue_size=size)
+    columns = "address", *TEXT_AND_POSITION_EVIDENCE.columns, *model.columns
+    messy, canonical = inputs.records(columns)
+    ask = recorded_sittings(inputs.table("pair_labels"), store)
+    progress = label_actively(messy, canonical, model, ask, store, queue_size=size)
     return store.replace("labelling_progress", progress)

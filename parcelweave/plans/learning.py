@@ -1,14 +1,23 @@
 """Learn from labelled pairs how to block, how to score, and how to read free address text."""
 
 import logging
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelweave.operators.blocking import MESSY, is_candidate, rule_columns, rule_name
+from parcelweave.functions.projection import BUILDINGS_SRID
+from parcelweave.operators.blocking import (
+    BASIC_PREDICATES,
+    MESSY,
+    WORD_PREDICATES,
+    is_candidate,
+    rule_columns,
+    rule_name,
+)
 from parcelweave.operators.edits import UPSERT
-from parcelweave.operators.features import TEXT_AND_POSITION_EVIDENCE, TEXT_EVIDENCE
+from parcelweave.operators.features import TEXT_AND_POSITION_EVIDENCE
 from parcelweave.operators.labels import PAIR, is_match, judged_pairs, update_label_store
 from parcelweave.operators.layers import text_records
 from parcelweave.operators.matching import best_matches_of_copies, link, link_changes
@@ -19,7 +28,7 @@ from parcelweave.operators.rule_learning import (
     RuleLimits,
     coverage,
     estimate_pairs,
-    learn_rules,
+    measure_rules,
     possible_rules,
 )
 from parcelweave.operators.skew import materialize_if_large, spread
@@ -27,49 +36,63 @@ from parcelweave.operators.tagging import WordTagger, tagged_words
 from parcelweave.operators.training import (
     DEFAULT_PENALTY,
     NotEnoughLabels,
+    Settings,
     as_examples,
     cross_validate,
     fit_classifier,
     train_model,
 )
 from parcelweave.plans.inputs import Inputs, comparable
-from parcelweave.plans.labelling import READABLE_PAIR, TRAINING_COLUMNS, store_training_sample
-from parcelweave.plans.linking import saved_model, store_links
+from parcelweave.plans.labelling import READABLE_PAIR, SAMPLED_COLUMNS, store_training_sample
+from parcelweave.plans.linking import link_notes, saved_model, store_block_maps, store_links
 from parcelweave.schemas import BUILDING_ADDRESS_PARTS
 from parcelweave.session import concurrently
+from parcelweave.sources.scratch import materialize
 from parcelweave.sources.store import TableStore
 from parcelweave.sources.tables import small_table
 
 # Labels with a higher ``label_round`` are held out, so that a model can be judged on unseen pairs.
 TRAIN_THROUGH = 4
 PENALTY_EXPONENTS = range(-5, 1)
+_WIDENING_SCHEMA = (
+    "rule_name string, comparisons bigint, recoverable bigint, pick_no int, newly_covered bigint"
+)
 
 log = logging.getLogger(__name__)
 
 
 def learn_and_store_links(
-    inputs: Inputs, store: TableStore, train_through: int = TRAIN_THROUGH
+    inputs: Inputs,
+    store: TableStore,
+    train_through: int = TRAIN_THROUGH,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Link with the model in ``store``, after training and saving one if there is none."""
-    messy, canonical = inputs.records(TRAINING_COLUMNS)
-
-    def train() -> LinkModel:
-        labels = update_label_store(store, inputs.table("pair_labels"))
-        known = labels.where(F.col("label_round") <= train_through)
-        training = train_model(messy, canonical, judged_pairs(known, messy, canonical))
-        _store_rule_report(store, training.picks, training.uncovered)
-        return training.model
-
     if store.exists("model"):
         log.info("not training, since %s holds a model", store.root)
-    else:
-        sample = partial(store_training_sample, messy, canonical, store)
-        model, _ = concurrently(store.spark, train, sample)
-        store.save_document("model", model.to_document())
-    return store_links(messy, canonical, saved_model(store), store)
+        model = saved_model(store)
+        return store_links(*inputs.records(model.columns), model, store)
+    messy, canonical = inputs.records([*settings.columns, *SAMPLED_COLUMNS])
 
-
-def _store_rule_report(store: TableStore, picks: list[Pick], uncovered: DataFrame) -> DataFrame:
+    def train_then_link() -> tuple[LinkModel, DataFrame]:
+        labels = update_label_store(store, inputs.table("pair_labels"))
+        known = judged_pairs(labels.where(F.col("label_round") <= train_through), messy, canonical)
+        training = train_model(messy, canonical, known, settings)
+        links, _ = concurrently(
+            store.spark,
+            partial(store_links, messy, canonical, training.model, store),
+            partial(store_rule_report, store, training.picks, training.uncovered),
+        )
+        return training.model, links
+
+    sample = partial(store_training_sample, messy, canonical, store)
+    (model, links), _ = concurrently(store.spark, train_then_link, sample)
+    store.save_document("training_settings", asdict(settings))
+    saved_model(store, model)
+    return links
+
+
+def store_rule_report(store: TableStore, picks: list[Pick], uncovered: DataFrame) -> DataFrame:
     """Store the picks and the matches that they leave uncovered, and return the picks."""
     reports = {
         "rule_picks": small_table(store.spark, picks, PICK_SCHEMA),
@@ -83,14 +106,22 @@ def train_and_link(
     data_dir: str,
     output_dir: str | None = None,
     train_through: int = TRAIN_THROUGH,
+    fields: str = Settings.fields,
+    max_pair_share: float = Settings.max_pair_share,
+    max_uncovered: int = Settings.max_uncovered,
+    penalty: float = Settings.penalty,
+    buildings_srid: int = BUILDINGS_SRID,
 ) -> DataFrame:
     """Learn blocking rules and a classifier from the labels, save them, and link all buildings.
 
-    If the output folder holds a model already, training is skipped.
+    ``fields`` is text, position, text+position or whole_address+position. Rules are added until at
+    most ``max_uncovered`` labelled matches lack one, but none that pairs more than
+    ``max_pair_share`` of all pairs. If the output folder holds a model already, training is
+    skipped.
     """
-    return learn_and_store_links(
-        Inputs(spark, data_dir), TableStore(spark, output_dir), train_through
-    )
+    inputs, store = Inputs(spark, data_dir, buildings_srid), TableStore(spark, output_dir)
+    settings = Settings(fields, max_pair_share, max_uncovered, penalty)
+    return learn_and_store_links(inputs, store, train_through, settings)
 
 
 def retrain_link_changes(
@@ -101,7 +132,8 @@ def retrain_link_changes(
     The saved model stays in force. The new one waits as ``candidate_model`` to be adopted.
     """
     inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
-    messy, canonical = inputs.records(TRAINING_COLUMNS)
+    saved = saved_model(store)
+    messy, canonical = inputs.records([*Settings().columns, *saved.columns])
 
     def candidate_links() -> DataFrame:
         labels = update_label_store(store, inputs.table("pair_labels"))
@@ -112,7 +144,7 @@ def retrain_link_changes(
 
     old, new = concurrently(
         spark,
-        lambda: store.replace("matches", link(messy, canonical, saved_model(store))),
+        lambda: store.replace("matches", link(messy, canonical, saved), link_notes(saved)),
         candidate_links,
     )
     return store.replace("link_changes", link_changes(old, new))
@@ -121,8 +153,8 @@ def retrain_link_changes(
 def adopt_candidate(spark: SparkSession, output_dir: str) -> DataFrame:
     """Put the model that ``retrain_link_changes`` proposed in force, together with its matches."""
     store = TableStore(spark, output_dir)
-    saved_model(store, LinkModel.from_document(store.load_document("candidate_model")))
-    return store.replace("matches", store.read("candidate_matches"))
+    model = saved_model(store, LinkModel.from_document(store.load_document("candidate_model")))
+    return store.replace("matches", store.read("candidate_matches"), link_notes(model))
 
 
 def train_match_classifier(
@@ -179,10 +211,44 @@ def learn_blocking_rules(
     inputs, store, rules = Inputs(spark, data_dir), TableStore(spark, output_dir), possible_rules()
     records = inputs.records(["address", *rule_columns(rules)])
     matches = inputs.judged(records).where(is_match())
-    picks = learn_rules(*records, matches, rules, RuleLimits(max_pair_share, max_uncovered))
+    limits = RuleLimits(max_pair_share, max_uncovered)
+    picks = measure_rules(*records, matches, rules).pick(rules, limits)
     chosen = [pick.rule for pick in picks]
     store.save_document("blocking_rules", {"rules": [rule_name(rule) for rule in chosen]})
-    return _store_rule_report(store, picks, matches.where(~is_candidate(chosen)))
+    return store_rule_report(store, picks, matches.where(~is_candidate(chosen)))
+
+
+def widen_blocking(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_uncovered: int = RuleLimits.max_uncovered,
+    max_pair_share: float = RuleLimits.max_pair_share,
+) -> DataFrame:
+    """Find rules, word-level ones included, for the labelled matches that are never compared.
+
+    Lists what each rule would cost and recover. The saved model with the picked rules added is
+    stored as ``widened_model``, beside its block maps and the matches that are still left over.
+    """
+    inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
+    model, rules = saved_model(store), possible_rules(BASIC_PREDICATES | WORD_PREDICATES)
+    records = inputs.records(["address", *rule_columns([*rules, *model.rules])])
+    missed = materialize(inputs.judged(records).where(is_match() & ~is_candidate(model.rules)))
+    figures = measure_rules(*records, missed, rules)
+    picks = figures.pick(rules, RuleLimits(max_pair_share, max_uncovered))
+    widened = LinkModel((*model.rules, *(pick.rule for pick in picks)), model.classifier)
+    concurrently(
+        spark,
+        lambda: store_block_maps(*records, widened, store, prefix="widened_"),
+        lambda: store_rule_report(store, picks, missed.where(~is_candidate(widened.rules))),
+    )
+    store.save_document("widened_model", widened.to_document())
+    picked = {pick.rule_name: (pick.pick_no, pick.newly_covered) for pick in picks}
+    report = (
+        (name, cost, figures.covered_by(name), *picked.get(name, (None, None)))
+        for name, cost in sorted(figures.costs.items())
+    )
+    return small_table(spark, report, _WIDENING_SCHEMA)
 
 
 def link_tax_locations(
@@ -190,9 +256,10 @@ def link_tax_locations(
 ) -> DataFrame:
     """Link the assessor's free-text locations to addresses, with a model learned on text alone."""
     inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
-    buildings, canonical = inputs.records(TEXT_EVIDENCE.columns)
+    settings = Settings("text")
+    buildings, canonical = inputs.records(settings.columns)
     judged = inputs.judged((buildings, canonical))
-    model = train_model(buildings, canonical, judged, TEXT_EVIDENCE).model
+    model = train_model(buildings, canonical, judged, settings).model
     store.save_document("location_model", model.to_document())
 
     texts = materialize_if_large(

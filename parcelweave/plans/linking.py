@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelweave.functions.points import mean_position
+from parcelweave.functions.projection import BUILDINGS_SRID
 from parcelweave.operators.blocking import CANONICAL, MESSY, block_map, block_sizes
 from parcelweave.operators.duplicates import duplicate_clusters
 from parcelweave.operators.layers import text_records
@@ -14,7 +15,7 @@ from parcelweave.operators.standardize import Vocabulary
 from parcelweave.plans.inputs import Inputs, by_dataset, comparable
 from parcelweave.session import concurrently
 from parcelweave.sources.scratch import materialize
-from parcelweave.sources.store import TableStore
+from parcelweave.sources.store import Notes, TableStore
 
 
 def saved_model(store: TableStore, model: LinkModel | None = None) -> LinkModel:
@@ -26,6 +27,26 @@ def saved_model(store: TableStore, model: LinkModel | None = None) -> LinkModel:
     return LinkModel.from_document(store.load_document("model"))
 
 
+class ModelChanged(ValueError):
+    """Stored links cannot be kept up with another model than the one that made them."""
+
+
+def link_notes(model: LinkModel, threshold: float = LINK_THRESHOLD) -> Notes:
+    """What a table of links records of how they were made."""
+    return {"model": model.to_document(), "threshold": threshold}
+
+
+def model_behind(store: TableStore, table: str, model: LinkModel | None = None) -> LinkModel:
+    """``saved_model`` for a job that adds to the links in ``table``, which it must have made."""
+    model = model or saved_model(store)
+    if store.exists(table) and store.notes(table) != store.notes(table) | link_notes(model):
+        raise ModelChanged(
+            f"{table} in {store.root} was linked with another model or threshold; "
+            "link everything anew, or use another output folder"
+        )
+    return saved_model(store, model)
+
+
 def comparable_sides(
     messy: DataFrame, canonical: DataFrame, vocabulary: Vocabulary, model: LinkModel
 ) -> list[DataFrame]:
@@ -37,6 +58,16 @@ def comparable_sides(
     )
 
 
+def store_block_maps(
+    messy: DataFrame, canonical: DataFrame, model: LinkModel, store: TableStore, prefix: str = ""
+) -> None:
+    maps = {
+        f"{prefix}{side}_block_map": block_map(records, model.rules).select("block_key", "gid")
+        for side, records in ((MESSY, messy), (CANONICAL, canonical))
+    }
+    store.replace_all(maps)
+
+
 def store_links(
     messy: DataFrame,
     canonical: DataFrame,
@@ -45,20 +76,17 @@ def store_links(
     threshold: float = LINK_THRESHOLD,
 ) -> DataFrame:
     """Store the block map of each side and the table ``matches``, and return the matches."""
-    maps = {
-        f"{side}_block_map": block_map(records, model.rules).select("block_key", "gid")
-        for side, records in ((MESSY, messy), (CANONICAL, canonical))
-    }
+    notes = link_notes(model, threshold)
     matches, _ = concurrently(
         store.spark,
-        lambda: store.replace("matches", link(messy, canonical, model, threshold)),
-        lambda: store.replace_all(maps),
+        lambda: store.replace("matches", link(messy, canonical, model, threshold), notes),
+        lambda: store_block_maps(messy, canonical, model, store),
     )
     return matches
 
 
 def write_back(store: TableStore, links: DataFrame, table: str = "buildings") -> DataFrame:
-    """Set the link columns of a stored table, keeping its other columns and its notes."""
+    """Set the columns of ``links`` on a stored table, keeping its other columns and its notes."""
     return store.replace(table, apply_links(store.read(table), links), store.notes(table))
 
 
@@ -70,12 +98,13 @@ def link_with_saved_model(
     messy: str = "buildings",
     canonical: str = "addresses",
     threshold: float = LINK_THRESHOLD,
+    buildings_srid: int = BUILDINGS_SRID,
 ) -> DataFrame:
     """Link each record of the ``messy`` table to its best confident match in the ``canonical`` one.
 
     Stores the model, both block maps, and the links as the table ``matches`` and as CSV.
     """
-    inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
+    inputs, store = Inputs(spark, data_dir, buildings_srid), TableStore(spark, output_dir)
     model = saved_model(store, model)
     records = comparable_sides(
         inputs.layer(messy), inputs.layer(canonical), inputs.vocabulary, model

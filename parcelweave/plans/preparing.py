@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelweave.functions.points import lng_lat
+from parcelweave.functions.projection import BUILDINGS_SRID, coordinate_system
 from parcelweave.operators.blocking import CANONICAL, MESSY
 from parcelweave.operators.layers import prepare_address_layer, prepare_building_layer
 from parcelweave.operators.numbering import with_row_ids
+from parcelweave.operators.standardize import COMPONENTS
 from parcelweave.plans.inputs import Inputs, by_dataset
 from parcelweave.sources.store import TableStore
 from parcelweave.sources.tables import read_table
@@ -15,10 +17,15 @@ _TAX_ORDER = ("pin", "assessment_year", "pass", "current_total")
 
 
 def prepare_buildings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    buildings_srid: int = BUILDINGS_SRID,
 ) -> DataFrame:
     """Give each footprint one address text, and a position converted from state plane feet."""
-    prepared = prepare_building_layer(read_table(spark, data_dir, "buildings"), strict)
+    plane = coordinate_system(buildings_srid)
+    prepared = prepare_building_layer(read_table(spark, data_dir, "buildings"), strict, plane)
     stored = TableStore(spark, output_dir).replace("buildings", prepared)
     return stored.select("gid", "address", "too_long", "x_coord", "y_coord", *lng_lat())
 
@@ -40,7 +47,7 @@ def link_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the address text of both layers into house, unit, direction, street and the rest."""
-    return by_dataset(*Inputs(spark, data_dir).standardized()).drop("address", "lng", "lat")
+    return by_dataset(*Inputs(spark, data_dir).standardized()).select("dataset", "gid", *COMPONENTS)
 
 
 def number_tax_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelweave.functions.points import lng_lat
+from parcelweave.functions.projection import BUILDINGS_SRID
 from parcelweave.functions.text import parcel_number
 from parcelweave.operators.matching import apply_links, link
 from parcelweave.operators.model import DEFAULT_MODEL, LinkModel
@@ -12,6 +13,7 @@ from parcelweave.operators.parcels import (
     flatten_properties,
     property_rows,
     with_parcel_numbers,
+    with_places,
 )
 from parcelweave.operators.skew import balanced_join
 from parcelweave.plans.inputs import Inputs
@@ -25,12 +27,13 @@ def property_table(
     data_dir: str,
     output_dir: str | None = None,
     model: LinkModel | None = None,
+    buildings_srid: int = BUILDINGS_SRID,
 ) -> DataFrame:
     """Link the buildings with the saved model, and join each to its address and its tax records.
 
     Stores the linked ``buildings`` and the combined table ``properties``.
     """
-    inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
+    inputs, store = Inputs(spark, data_dir, buildings_srid), TableStore(spark, output_dir)
     model = saved_model(store, model)
     return _store_properties(inputs, link(*inputs.records(model.columns), model), store)
 
@@ -50,8 +53,8 @@ def property_table_learned(
 def _store_properties(
     inputs: Inputs, links: DataFrame, store: TableStore, with_link: bool = False
 ) -> DataFrame:
-    buildings = store.replace("buildings", apply_links(inputs.buildings, links))
-    addressed = addressed_buildings(buildings, inputs.addresses)
+    linked = apply_links(inputs.buildings, with_places(links, inputs.addresses))
+    addressed = addressed_buildings(store.replace("buildings", linked))
     properties = property_rows(addressed, inputs.table("taxes"), with_link)
     return flatten_properties(store.replace("properties", properties))
 
@@ -61,8 +64,8 @@ def addressed_footprints(
 ) -> DataFrame:
     """Give each linked footprint its canonical address and pin, whether or not it is assessed."""
     inputs = Inputs(spark, data_dir)
-    linked = apply_links(inputs.buildings, inputs.links(model))
-    return flatten_properties(addressed_buildings(linked, inputs.addresses))
+    linked = apply_links(inputs.buildings, with_places(inputs.links(model), inputs.addresses))
+    return flatten_properties(addressed_buildings(linked))
 
 
 def address_assessments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """The scoring step laid open: distances, features and confidences of the candidate pairs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelweave.functions.alignment import gap_cost, per_character
 from parcelweave.operators.blocking import pair_candidates, rule_columns
-from parcelweave.operators.features import ADDRESS_FIELDS, COMPONENT_EVIDENCE
+from parcelweave.operators.features import ADDRESS_FIELDS, COMPARATORS, COMPONENT_EVIDENCE
 from parcelweave.operators.labels import PAIR
 from parcelweave.operators.matching import best_matches, pairs_above
 from parcelweave.operators.model import DEFAULT_MODEL, LINK_THRESHOLD, LinkModel
+from parcelweave.operators.standardize import COMPONENTS
 from parcelweave.plans.inputs import Inputs
 
 
@@ -26,6 +27,31 @@ def address_gap_distance(
     )
 
 
+def compare_whole_addresses(
+    spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL
+) -> DataFrame:
+    """Compare each candidate pair on all components, or on its texts where a street is missing.
+
+    Training can weigh this distance under the fields ``whole_address+position``.
+    """
+    comparator = COMPARATORS["whole_address"]
+    records = Inputs(spark, data_dir).records([*comparator.columns, *rule_columns(model.rules)])
+    is_parsed = F.expr("messy_street IS NOT NULL AND canonical_street IS NOT NULL")
+    basis = F.when(comparator.missing(), "missing").when(is_parsed, "components").otherwise("text")
+
+    def components(condition: str) -> Column:
+        named = (F.when(F.expr(condition.format(name)), name) for name in COMPONENTS)
+        return F.when(is_parsed, F.array_compact(F.array(*named)))
+
+    return pair_candidates(*records, model.rules).select(
+        *PAIR,
+        basis.alias("basis"),
+        F.when(~comparator.missing(), comparator.measure()).alias("distance"),
+        components("messy_{0} != canonical_{0}").alias("differing"),
+        components("isnull(messy_{0}) != isnull(canonical_{0})").alias("one_sided"),
+    )
+
+
 def pair_features(
     spark: SparkSession, data_dir: str, model: LinkModel = DEFAULT_MODEL
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from parcelweave.operators.matching import link, link_changes
 from parcelweave.operators.model import LinkModel
 from parcelweave.operators.skew import materialize_if_large
 from parcelweave.plans.inputs import Inputs, comparable
-from parcelweave.plans.linking import comparable_sides, saved_model
+from parcelweave.plans.linking import comparable_sides, link_notes, model_behind
 from parcelweave.session import concurrently
 from parcelweave.sources.scratch import materialize
 from parcelweave.sources.store import TableStore
@@ -40,10 +40,11 @@ def relink_edited_buildings(
     """Link only the edited buildings again, update the stored ``matches``, and list what changed.
 
     The first run on an output folder links all buildings to have matches to start from. The table
-    ``relinked_edits`` remembers what was applied, so that late older edits change nothing.
+    ``relinked_edits`` remembers what was applied, so that late older edits change nothing. Matches
+    that another model made are refused.
     """
     inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
-    model, vocabulary = saved_model(store, model), inputs.vocabulary
+    model, vocabulary = model_behind(store, "matches", model), inputs.vocabulary
     edits = winning_edits(inputs.table("building_edits"))
     if store.exists("relinked_edits"):
         edits = newer_than(edits, store.read("relinked_edits"), "gid", EDIT_ORDER)
@@ -56,12 +57,12 @@ def relink_edited_buildings(
         if store.exists("matches"):
             return store.read("matches")
         messy = comparable(inputs.buildings, MESSY, vocabulary, model)
-        return store.replace("matches", link(messy, canonical, model))
+        return store.replace("matches", link(messy, canonical, model), link_notes(model))
 
     old, new = concurrently(
         spark, stored_links, lambda: materialize(link(edited, canonical, model))
     )
     touched = edits.select("gid").toDF("messy_id")
-    store.upsert("matches", touched, new)
+    store.upsert("matches", touched, new, link_notes(model))
     store.upsert("relinked_edits", edits.select("gid"), edits.select("gid", *EDIT_ORDER))
     return link_changes(old.join(touched, "messy_id", "left_semi"), new)

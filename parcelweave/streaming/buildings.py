@@ -1,11 +1,14 @@
-"""Link footprints and their edits to a fixed address list as they arrive."""
+"""Link footprints and their edits to a fixed address list as they arrive.
+
+A table keeps to the model that first linked it; a run with another is refused.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelweave.operators.blocking import CANONICAL, MESSY
+from parcelweave.operators.blocking import CANONICAL, MESSY, block_map
 from parcelweave.operators.edits import (
     EDIT_ORDER,
     UPSERT,
@@ -18,7 +21,8 @@ from parcelweave.operators.layers import prepare_building_layer
 from parcelweave.operators.matching import apply_links, link
 from parcelweave.operators.model import LinkModel
 from parcelweave.plans.inputs import Inputs, comparable
-from parcelweave.plans.linking import saved_model
+from parcelweave.plans.linking import link_notes, model_behind
+from parcelweave.sources.keyed import laid_out_by, narrowed_to
 from parcelweave.sources.scratch import materialize
 from parcelweave.sources.store import Notes, TableStore
 from parcelweave.sources.tables import stream_table
@@ -28,15 +32,26 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 _DAILY_COUNTS = ("edits", "upserts", "linked_upserts", "late_edits")
 
 
-def _linker(inputs: Inputs, model: LinkModel) -> Callable[[DataFrame], DataFrame]:
-    """Standardize the addresses once, for a function that prepares and links any raw buildings."""
-    vocabulary = inputs.vocabulary
-    canonical = comparable(inputs.addresses, CANONICAL, vocabulary, model)
+def _linker(
+    inputs: Inputs, store: TableStore, model: LinkModel
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that prepares and links any raw buildings, reading only the addresses they need.
+
+    Those come from ``address_blocks``, which is made anew only if its inputs or the model change.
+    """
+    vocabulary, table = inputs.vocabulary, "address_blocks"
+    made_from = inputs.signatures("addresses", "address_terms") | link_notes(model)
+    if store.notes(table) != made_from:
+        records = vocabulary.standardize(inputs.link_records(CANONICAL))
+        entries = block_map(records.select("gid", *model.columns), model.rules)
+        store.replace(table, laid_out_by(entries, "block_key"), made_from)
+    blocks = store.read(table)
 
     def linked(buildings: DataFrame) -> DataFrame:
         prepared = prepare_building_layer(buildings)
         messy = comparable(prepared, MESSY, vocabulary, model)
-        return apply_links(prepared, link(messy, canonical, model))
+        entries = narrowed_to(blocks, block_map(messy, model.rules).select("block_key"))
+        return apply_links(prepared, link(messy, entries, model))
 
     return linked
 
@@ -50,14 +65,16 @@ def stream_link_buildings(
 ) -> DataFrame:
     """Append each arriving footprint to ``building_links``, with its address or with nulls."""
     store, table = TableStore(spark, output_dir), "building_links"
-    linked = _linker(Inputs(spark, data_dir), saved_model(store, model))
+    model = model_behind(store, table, model)
+    linked = _linker(Inputs(spark, data_dir), store, model)
 
     def write(buildings: DataFrame, notes: Notes) -> None:
         store.append(
             table, linked(buildings).select("gid", "address_gid", "match_confidence"), notes
         )
 
-    run_into(store, table, stream_table(spark, data_dir, "buildings").drop("geom"), write, every)
+    arriving = stream_table(spark, data_dir, "buildings").drop("geom")
+    run_into(store, table, arriving, write, every, notes=link_notes(model))
     return store.read(table)
 
 
@@ -72,9 +89,10 @@ def stream_building_edits(
     inputs, store, table = (
         Inputs(spark, data_dir), TableStore(spark, output_dir), "linked_buildings"
     )
-    linked = _linker(inputs, saved_model(store, model))
+    model = model_behind(store, table, model)
+    linked = _linker(inputs, store, model)
     if not store.exists(table):
-        store.replace(table, linked(unedited(inputs.table("buildings"))))
+        store.replace(table, linked(unedited(inputs.table("buildings"))), link_notes(model))
 
     def write(edits: DataFrame, notes: Notes) -> None:
         changes = materialize(
@@ -82,7 +100,8 @@ def stream_building_edits(
         )
         store.upsert(table, changes.select("gid"), linked(changes), notes)
 
-    run_into(store, table, stream_table(spark, data_dir, "building_edits"), write, every)
+    edits = stream_table(spark, data_dir, "building_edits")
+    run_into(store, table, edits, write, every, notes=link_notes(model))
     buildings = standing(store.read(table))
     return buildings.select("gid", "edit_id", "address", "address_gid", "match_confidence")
 
@@ -99,7 +118,8 @@ def stream_daily_link_rate(
     An edit may be redelivered after any delay, so the ids seen are kept without a watermark.
     """
     store, table = TableStore(spark, output_dir), "daily_link_rate"
-    linked = _linker(Inputs(spark, data_dir), saved_model(store, model))
+    model = model_behind(store, table, model)
+    linked = _linker(Inputs(spark, data_dir), store, model)
 
     def write(edits: DataFrame, notes: Notes) -> None:
         is_upsert = F.col("edit_kind") == UPSERT
@@ -120,5 +140,5 @@ def stream_daily_link_rate(
         store.replace(table, counts, notes)
 
     edits = stream_table(spark, data_dir, "building_edits").drop("geom").dropDuplicates(["edit_id"])
-    run_into(store, table, edits, write, every)
+    run_into(store, table, edits, write, every, notes=link_notes(model))
     return store.read(table)

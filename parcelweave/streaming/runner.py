@@ -18,11 +18,13 @@ def run_into(
     write: BatchWriter,
     every: str | None = None,
     output_mode: str = "append",
+    notes: Notes | None = None,
 ) -> None:
     """Hand each batch to ``write``, unless the notes of ``table`` show that it is stored already.
 
     Spark repeats the last batch if it was stopped between the write and its own bookkeeping.
     """
+    notes = dict(notes or {})
 
     def take(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.notes(table).get("batch_id", -1):
@@ -30,7 +32,7 @@ def run_into(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(store.spark):
-            write(batch, {"batch_id": batch_id})
+            write(batch, notes | {"batch_id": batch_id})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
@@ -45,4 +47,4 @@ def run_into(
     finally:
         query.stop()
     if not store.exists(table):
-        write(store.spark.createDataFrame([], stream.schema), {})
+        write(store.spark.createDataFrame([], stream.schema), notes)

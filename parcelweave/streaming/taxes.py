@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelweave.functions.text import parcel_number
 from parcelweave.operators.edits import latest_per_key, newer_than
 from parcelweave.operators.matching import apply_links
 from parcelweave.operators.model import LinkModel
@@ -13,12 +14,14 @@ from parcelweave.operators.parcels import (
     addressed_buildings,
     flatten_properties,
     property_rows,
+    with_places,
 )
 from parcelweave.plans.inputs import Inputs
-from parcelweave.plans.linking import saved_model
+from parcelweave.plans.linking import link_notes, model_behind
 from parcelweave.session import concurrently
-from parcelweave.sources.archives import EDITION_ORDER
+from parcelweave.sources.archives import EDITION_ORDER, SUPERSEDED
 from parcelweave.sources.deliveries import of_dataset, read_tax_delivery
+from parcelweave.sources.keyed import laid_out_by, narrowed_to
 from parcelweave.sources.scratch import materialize
 from parcelweave.sources.store import Notes, TableStore
 from parcelweave.sources.tables import stream_table
@@ -30,27 +33,33 @@ def stream_tax_deliveries(
 ) -> DataFrame:
     """Keep ``taxes`` current as archives land, each newer edition of a file replacing the last.
 
-    ``tax_editions`` records which archive counts for each file. An older one coming late changes
-    nothing, and a newer one that is unusable leaves its file without rows.
+    ``tax_editions`` records which archive counts for each file. An older one coming late is only
+    set aside, and a newer one that is unusable leaves its file without rows.
     """
     store, ledger = TableStore(spark, output_dir), "tax_editions"
 
     def write(archives: DataFrame, notes: Notes) -> None:
-        arrived = materialize(archives.select("file_name", *EDITION_ORDER))
+        size = F.octet_length("zip_bytes").cast("long").alias("size_bytes")
+        arrived = materialize(archives.select("dataset", "file_name", *EDITION_ORDER, size))
         editions = latest_per_key(arrived, "file_name", EDITION_ORDER)
         counting = store.read(ledger) if store.exists(ledger) else editions.limit(0)
         newer = materialize(newer_than(editions, counting, "file_name", EDITION_ORDER))
         # The new ids are among those replaced, so that repeating a stopped batch doubles nothing.
-        known = counting.unionByName(arrived)
-        replaced = known.join(newer, "file_name", "left_semi").select("archive_id")
+        unheard_of = arrived.join(counting, "archive_id", "left_anti")
+        replaced = unheard_of.unionByName(counting.join(newer, "file_name", "left_semi"))
+        replaced = materialize(replaced.distinct())
+        marks = {name: F.lit(value) for name, value in SUPERSEDED.items()}
+        superseded = replaced.join(newer, "archive_id", "left_anti").withColumns(marks)
         current = archives.join(newer, "archive_id", "left_semi")
-        delivery = read_tax_delivery(current.withColumn("superseded", F.lit(False)))
+        parsed, unusable = read_tax_delivery(current.withColumn("superseded", F.lit(False)))
+        parsed = parsed.materialized()
         changes = {
-            "taxes": delivery.rows,
-            "taxes_rejected_records": delivery.rejected_records,
-            "taxes_unusable_archives": delivery.unusable_archives,
+            "taxes": parsed.good.drop("record_no"),
+            "taxes_rejected_records": parsed.rejected,
+            "taxes_unusable_archives": unusable.unionByName(superseded.drop("fetched_at")),
         }
-        upserts = (partial(store.upsert, name, replaced, rows) for name, rows in changes.items())
+        ids = replaced.select("archive_id")
+        upserts = (partial(store.upsert, name, ids, rows) for name, rows in changes.items())
         concurrently(spark, *upserts)
         store.upsert(ledger, newer.select("file_name"), newer, notes)
 
@@ -66,15 +75,22 @@ def stream_property_rows(
     model: LinkModel | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Append to ``streamed_properties`` as tax records arrive. Links are made on the first run."""
+    """Append to ``streamed_properties`` as tax records arrive.
+
+    Links are made on the first run and stored by pin, so that a batch reads only the buildings of
+    its own parcels. A later run with another model is refused.
+    """
     inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
-    if not store.exists("addressed_buildings"):
-        linked = apply_links(inputs.buildings, inputs.links(saved_model(store, model)))
-        store.replace("addressed_buildings", addressed_buildings(linked, inputs.addresses))
-    addressed = store.read("addressed_buildings")
+    fixed = "addressed_buildings"
+    model = model_behind(store, fixed, model)
+    if not store.exists(fixed):
+        linked = apply_links(inputs.buildings, with_places(inputs.links(model), inputs.addresses))
+        store.replace(fixed, laid_out_by(addressed_buildings(linked), "pin"), link_notes(model))
+    addressed = store.read(fixed)
 
     def write(taxes: DataFrame, notes: Notes) -> None:
-        store.append("streamed_properties", property_rows(addressed, taxes), notes)
+        on_parcels = narrowed_to(addressed, taxes.select(parcel_number().alias("pin")))
+        store.append("streamed_properties", property_rows(on_parcels, taxes), notes)
 
     taxes = stream_table(spark, data_dir, "taxes").select(*PROPERTY_TAX_COLUMNS.values())
     run_into(store, "streamed_properties", taxes, write, every)

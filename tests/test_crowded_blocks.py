@@ -1,19 +1,21 @@
 """The shortcuts taken in crowded blocks must give just what comparing all candidates gives."""
 
+import math
 import random
 
 import pytest
 
-from parcelweave.operators import matching, nearest, skew
+from parcelweave.operators import heaps, matching, nearest, skew
 from parcelweave.operators.blocking import CANONICAL, MESSY, count_candidates, pair_candidates
+from parcelweave.operators.contenders import contested_links
 from parcelweave.operators.duplicates import duplicate_clusters
-from parcelweave.operators.features import EDIT_EVIDENCE, TEXT_AND_POSITION_EVIDENCE
-from parcelweave.operators.model import DEFAULT_MODEL, Classifier
+from parcelweave.operators.features import EDIT_EVIDENCE, TEXT_AND_POSITION_EVIDENCE, Evidence
+from parcelweave.operators.model import DEFAULT_MODEL, Classifier, LinkModel
 from parcelweave.sources.scratch import materialize
 from parcelweave.sources.tables import small_table
 from tests import brute_force
 from tests.made_up import position
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 SCHEMA = "gid bigint, house string, street string, lng double, lat double"
 
@@ -113,6 +115,68 @@ def test_a_block_of_all_records_is_not_compared_all_against_all(spark, shared):
     assert split.joined().count() < 10 * 4000
 
 
+def learned_form(**weights: float) -> LinkModel:
+    """Like a trained model, it accepts equal texts at any distance."""
+    evidence = Evidence(("other_house", "street", "separation"), (("other_house", "separation"),))
+    usual = dict(zip(evidence.features, (-5.9, -3.8, -7.2, -3.8, -4.2, 0.1, -5.6)))
+    return LinkModel(DEFAULT_MODEL.rules, Classifier(evidence, 8.7, usual | weights))
+
+
+@pytest.mark.parametrize(
+    "model, n, threshold",
+    [(learned_form(), 1, 0.8), (learned_form(other_house_by_separation=12.0), 3, None)],
+)
+def test_learned_weights_of_any_sign_lose_no_winner(frames, monkeypatch, model, n, threshold):
+    every_pair = rows_of(matching.best_matches(*frames, model, n, threshold))
+    monkeypatch.setattr(matching, "PAIRS_PER_RECORD", 0)
+    monkeypatch.setattr(matching, "MIN_CROWDED_PAIRS", 0)
+    monkeypatch.setattr(heaps, "MIN_HEAP", 4)
+    assert_same_rows(matching.best_matches(*frames, model, n, threshold), every_pair)
+
+
+@pytest.mark.parametrize(
+    "model, n, threshold", [(learned_form(), 1, 0.8), (DEFAULT_MODEL, 3, None)]
+)
+def test_a_block_of_one_text_is_ranked_from_few_pairs(spark, monkeypatch, model, n, threshold):
+    def street(seed: int) -> list[dict]:
+        chance = random.Random(seed)
+        spots = (position(chance.uniform(0, 2e5), chance.uniform(0, 9e4)) for _ in range(4000))
+        text = {"house": "7", "street": "STATE"}
+        return [dict(gid=n, **text, lng=x, lat=y) for n, (x, y) in enumerate(spots)]
+
+    def learned_confidence(a: dict, b: dict) -> float:
+        km = brute_force.haversine(a, b)
+        return 1 / (1 + math.exp(7.2 * km / (km + 0.01) - 8.7))
+
+    joined, score = [], matching.scores_above
+    monkeypatch.setattr(
+        matching, "scores_above", lambda pairs, *how: joined.append(pairs) or score(pairs, *how)
+    )
+    messy, canonical = street(1), street(2)
+    sides = as_frame(spark, messy), as_frame(spark, canonical)
+    found = matching.best_matches(*sides, model, n, threshold)
+    assert sum(pairs.count() for pairs in joined) < 200 * len(messy)
+
+    confidence = brute_force.confidence if model == DEFAULT_MODEL else learned_confidence
+    wanted = [
+        (record["gid"], other["gid"], rank)
+        for record in messy[:150]
+        for rank, other in enumerate(sorted(canonical, key=lambda c: -confidence(record, c))[:n], 1)
+    ]
+    assert sorted(found.where("messy_id < 150").drop("confidence").collect()) == sorted(wanted)
+
+
+def test_contenders_are_counted_once_in_split_blocks(spark, frames, ranked, always_crowded):
+    own_shared_or_none = "CASE gid % 3 WHEN 0 THEN gid WHEN 1 THEN gid % 5 END"
+    pins = frames[1].selectExpr("gid", f"string({own_shared_or_none}) AS pin")
+    pin_of, wanted = dict(pins.collect()), []
+    for gid, pairs in ranked.items():
+        if len(ids := [pair["canonical_id"] for pair in pairs if pair["confidence"] > 0.8]) > 1:
+            wanted.append((gid, len(ids), *ids[:2], len({*map(pin_of.get, ids)} - {None})))
+    found = contested_links(*frames, pins, DEFAULT_MODEL)
+    assert sorted(found.drop("best_confidence", "second_confidence").collect()) == sorted(wanted)
+
+
 def test_candidates_are_counted_without_forming_pairs(frames, towns, ranked):
     keyed = [record["gid"] for record in towns[0] if brute_force.block_keys(record)]
     counts = count_candidates(*frames, DEFAULT_MODEL.rules)

@@ -1,15 +1,18 @@
 import json
 import math
+import random
+from dataclasses import replace
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
-from parcelweave.functions.projection import ILLINOIS_EAST
-from parcelweave.plans import geometry
+from parcelweave.functions.projection import ILLINOIS_EAST, coordinate_system, register_system
+from parcelweave.plans import geometry, preparing
 from parcelweave.sources.store import TableStore
 from tests import brute_force
-from tests.made_up import polygons_of, wkb
-from tests.support import assert_same_rows, expected, read_rows, rows_of
+from tests.made_up import X, Y, building, polygons_of, square, wkb
+from tests.support import assert_same_rows, expected, read_rows, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -155,3 +158,112 @@ def test_geojson_export(spark, data_dir, duck, buildings, converted, output_dir)
             for place, (ring, source_ring) in enumerate(zip(polygon, source, strict=True)):
                 assert ring in (source_ring, source_ring[::-1])
                 assert brute_force.ring_moments(ring)[0] * (-1 if place else 1) >= 0
+
+
+def test_converted_layers_lead_back_to_their_positions(
+    spark, data_dir, duck, converted, output_dir
+):
+    records = {(row["dataset"], row["gid"]): row for row in expected(duck, "link_records")}
+    found = rows_of(geometry.convert_layers(spark, data_dir, output_dir))
+    for plane in map(coordinate_system, (26916, 2966)):
+        rows = {(row["dataset"], row["gid"]): row for row in found if row["srid"] == plane.srid}
+        assert rows.keys() == records.keys()
+        positions = np.array([(row["lng"], row["lat"]) for row in records.values()], float)
+        positions[abs(positions[:, 0] - plane.origin_lng) > 30] = np.nan
+        points = np.array([(rows[key]["x"], rows[key]["y"]) for key in records], float)
+        np.testing.assert_allclose(plane.vertices_to_lng_lat(points), positions, 0, 1e-8)
+        for row in TableStore(spark, output_dir).read(f"buildings_{plane.srid}").collect():
+            assert (row.geom is not None) == is_whole(converted.get(row.gid))
+            vertices = [v for rings in polygons_of(row.geom) or () for ring in rings for v in ring]
+            box = [*np.min(vertices, 0), *np.max(vertices, 0)] if vertices else [None] * 4
+            assert list(rows["messy", row.gid].values())[-4:] == box
+    # The meridian of UTM zone 16 at 42 degrees north, from the tables of that grid.
+    on_the_meridian = coordinate_system(26916).vertices_to_plane(np.array([[-87.0, 42.0]]))
+    assert on_the_meridian[0] == pytest.approx([500_000, 4_649_776.22], abs=0.01)
+
+
+def test_the_buildings_can_be_in_a_system_that_the_caller_registers(spark, tiny_dir):
+    with pytest.raises(ValueError, match="not registered"):
+        geometry.convert_layers(spark, tiny_dir, srids=(900_001,))
+    register_system(replace(ILLINOIS_EAST, srid=900_001, origin_lng=ILLINOIS_EAST.origin_lng + 1))
+    with pytest.raises(ValueError, match="another definition"):
+        register_system(replace(ILLINOIS_EAST, srid=900_001))
+    usual, moved = (
+        preparing.prepare_buildings(spark, tiny_dir, buildings_srid=srid).groupBy().avg("lng")
+        for srid in (97634, 900_001)
+    )
+    assert moved.first()[0] == pytest.approx(usual.first()[0] + 1)
+
+
+def test_misplaced_points_equal_brute_force(spark, data_dir, duck, buildings):
+    def feet_to_edge(point, tail, head) -> float:
+        along, offset = np.subtract(head, tail), np.subtract(point, tail)
+        return math.hypot(*offset - along * np.clip(offset @ along / (along @ along or 1), 0, 1))
+
+    wanted, witnesses, records = [], [], expected(duck, "compared_records")
+    for record in (row for row in records if row["dataset"] == "messy" and row["lng"] is not None):
+        row = buildings[record["gid"]]
+        point, outline = (row["x_coord"], row["y_coord"]), polygons_of(row["geom"]) or ()
+        within = ([brute_force.winds_around(ring, *point) for ring in rings] for rings in outline)
+        edges = [edge for rings in outline for ring in rings for edge in brute_force.edges_of(ring)]
+        if any(outer and not any(holes) for outer, *holes in within):
+            witnesses.append(record)
+        elif edges:
+            feet = min(feet_to_edge(point, *edge) for edge in edges)
+            wanted.append(("messy", row["gid"], "outside_footprint", feet * 1200 / 3937))
+    lngs, lats = np.radians([(row["lng"], row["lat"]) for row in witnesses]).T
+    names = np.array([f"{row['house']} {row['street']}" for row in witnesses])
+
+    def meters(lng: float | None, lat: float | None, chosen=slice(None)) -> float:
+        if None in (lng, lat) or not (abs(lng) <= 180 and abs(lat) <= 90):
+            return math.inf
+        lng, lat = map(math.radians, (lng, lat))
+        half = np.sin((lats - lat) / 2) ** 2
+        half += math.cos(lat) * np.cos(lats) * np.sin((lngs - lng) / 2) ** 2
+        return float(2 * 6_371_000 * np.arcsin(np.sqrt(half[chosen])).min(initial=math.inf))
+
+    raw = {row["gid"]: row for row in read_rows(data_dir, "addresses")}
+    for row in (row for row in records if row["dataset"] == "canonical"):
+        position = raw[row["gid"]]["longitude"], raw[row["gid"]]["latitude"]
+        namesake = meters(*position, names == f"{row['house']} {row['street']}")
+        if meters(*position[::-1]) <= 1000 < meters(*position):
+            wanted.append(("canonical", row["gid"], "swapped", None))
+        elif row["house"] and row["street"] and 50 < namesake <= 1000:
+            wanted.append(("canonical", row["gid"], "displaced", namesake))
+
+    def beyond_doubt(rows) -> list[dict]:
+        clear = (row for row in rows if row[3] is None or row[3] > 0.01)
+        return [{"finding": row[:3], "km": row[3] and row[3] / 1000} for row in clear]
+
+    assert len({row[2] for row in wanted}) == 3
+    found = geometry.misplaced_points(spark, data_dir).collect()
+    assert_same_rows(beyond_doubt(found), beyond_doubt(wanted))
+
+
+def test_overlaps_equal_the_count_of_shared_tiles(spark, tmp_path):
+    chance, tiles, rows = random.Random(4), {}, [building(-1, geom=None), building(-2, geom=wkb())]
+
+    def covered(east: int, north: int, side: int) -> set:
+        return set(product(*(range(at - side // 2, at + side // 2, 10) for at in (east, north))))
+
+    def slanted(ring):
+        """Sheared, which keeps all areas, and starting anywhere in either direction."""
+        ring = [(x + (y - Y) / 2, y + (x - X + (y - Y) / 2) / 4) for x, y in ring]
+        start = chance.randrange(4)
+        return (ring[start:-1] + ring[: start + 1])[:: chance.choice([1, -1])]
+
+    for gid in range(70):
+        spot = 20 * chance.randrange(25), 20 * chance.randrange(3)
+        side, hole = chance.choice([(20, 0), (40, 0), (100, 60), (600, 200)])
+        tiles[gid] = covered(*spot, side) - covered(*spot, hole)
+        rows.append(building(gid, geom=wkb([slanted(square(*spot, n)) for n in (side, hole) if n])))
+    corners = [(X + 5000 + 30 * dx, Y + 30 * dy) for dx, dy in ((1, 0), (0, 1), (-1, 0), (0, -1))]
+    rows.append(building(100, geom=wkb([corners])))
+    rows.append(building(101, geom=wkb([square(5000)], [square(6000)])))
+    wanted = [(100, 101, 1400.0, 1400 / 3600)] + [
+        (a, b, 100.0 * len(both), len(both) / len(tiles[a] | tiles[b]))
+        for a, b in combinations(tiles, 2)
+        if (both := tiles[a] & tiles[b])
+    ]
+    found = geometry.overlapping_footprints(spark, write_tables(tmp_path, buildings=rows))
+    assert_same_rows(found, [dict(zip(found.columns, (*row, False))) for row in wanted])

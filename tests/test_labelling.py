@@ -1,10 +1,14 @@
 from collections import Counter
+from itertools import islice, product
 
 import pytest
 
+from parcelweave.operators import active_learning
+from parcelweave.operators.model import DEFAULT_MODEL
 from parcelweave.operators.sampling import sample_pairs
 from parcelweave.plans import labelling
 from parcelweave.sources.store import TableStore
+from parcelweave.sources.tables import small_table
 from tests import brute_force
 from tests.made_up import verdict
 from tests.support import (
@@ -97,3 +101,38 @@ def test_active_labelling_goes_on_where_people_stopped(spark, data_dir, tmp_path
     assert not {row[:2] for row in queued} & {
         row[:2] for row in store.read("review_queue").collect()
     }
+
+
+def test_late_verdicts_and_a_stop_before_retraining_are_made_up_for(
+    spark, tiny_dir, tmp_path, output_dir, monkeypatch
+):
+    verdicts = [row | {"label_round": 5} for row in read_rows(tiny_dir, "pair_labels")]
+    folder = replace_tables(tmp_path, tiny_dir, pair_labels=verdicts[30:])
+    store = TableStore(spark, output_dir)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(active_learning, "fit_classifier", lambda *_: 1 / 0)
+        labelling.active_labelling(spark, folder, output_dir)
+    unlabelled = connect(folder, pair_labels="SELECT * FROM pair_labels LIMIT 0")
+    assert_same_rows(store.read("review_queue"), expected(unlabelled, "review_queue"))
+    assert labelling.active_labelling(spark, folder, output_dir).isEmpty()
+    assert store.version("classifier") == 1
+
+    add_file(folder, "pair_labels", [row | {"label_round": 1} for row in verdicts[:30]])
+    assert labelling.active_labelling(spark, folder, output_dir).first().retrained
+    assert_same_rows(store.read("labels"), expected(connect(folder), "merge_labels"))
+
+
+def test_a_pile_of_copies_is_unfolded_only_as_far_as_the_queue_reaches(spark):
+    def pile(house: str):
+        columns = f"'{house}' house", "'STATE' street", "-87D lng", "41D lat", "'' address"
+        return spark.range(2000).selectExpr("id AS gid", *columns)
+
+    judged = {(0, 0), (0, 3), (1, 0), *((0, n) for n in range(20, 2000))}
+    labelled = small_table(spark, judged, "messy_id bigint, canonical_id bigint")
+    candidates = active_learning.Candidates(pile("7"), pile("8"), DEFAULT_MODEL.columns)
+    queue = candidates.least_sure(DEFAULT_MODEL, labelled, 50)
+    unjudged = (pair for pair in product(range(2000), repeat=2) if pair not in judged)
+    assert sorted(row[:2] for row in queue.collect()) == list(islice(unjudged, 50))
+
+    folded = spark.sql("SELECT 0L messy_id, 0L canonical_id, 0.5D confidence")
+    assert candidates.unfold(folded, labelled.limit(0), 50).count() == 50

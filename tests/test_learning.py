@@ -7,10 +7,12 @@ from statistics import mean
 
 import pytest
 
+from parcelweave.operators.blocking import pair_candidates
+from parcelweave.operators.labels import judged_pairs
 from parcelweave.operators.model import DEFAULT_MODEL, LinkModel
 from parcelweave.operators.tagging import WordTagger
-from parcelweave.operators.training import NotEnoughLabels
-from parcelweave.plans import learning
+from parcelweave.operators.training import NotEnoughLabels, Settings, train_model
+from parcelweave.plans import learning, tuning
 from parcelweave.plans.properties import property_table_learned
 from parcelweave.schemas import BUILDING_ADDRESS_PARTS
 from parcelweave.sources.store import TableStore
@@ -102,6 +104,49 @@ def test_training_needs_both_labels(spark, only_matches, output_dir):
     assert learning.train_match_classifier(spark, only_matches).isEmpty()
     scores = learning.cross_validate_classifier(spark, only_matches).collect()
     assert {row[4:] for row in scores} == {(None, None, False)}
+    trials = tuning.choose_training_settings(spark, only_matches).collect()
+    assert {row.links for row in trials} == {0}
+
+
+def test_rules_are_costed_on_all_records_and_held_to_their_share(spark):
+    # Four in ten records are copies on one spot, which makes every rule on positions too costly.
+    records = spark.range(500).selectExpr(
+        "id AS gid", "-87.0005D + if(id < 200, 0, id) / 100 AS lng", "41.0005D AS lat"
+    )
+    verdicts = [(n, n + n % 2, "distinct" if n % 2 else "match") for n in range(300, 340)]
+    labels = small_table(spark, verdicts, "messy_id bigint, canonical_id bigint, label string")
+    judged = judged_pairs(labels, records, records)
+    with pytest.raises(NotEnoughLabels, match="share of pairs"):
+        train_model(records, records, judged, Settings("position"))
+    (pick,) = train_model(records, records, judged, Settings("position", max_pair_share=0.2)).picks
+    assert pick.pairs == pair_candidates(records, records, [pick.rule]).count() == 200**2 + 300
+
+
+def test_a_model_can_weigh_the_whole_address(spark, tiny_dir, output_dir):
+    options = dict(fields="whole_address+position", max_uncovered=0, penalty=0.01)
+    assert learning.train_and_link(spark, tiny_dir, output_dir, **options).count() > 300
+    model = TableStore(spark, output_dir).load_document("model")
+    assert model["weights"]["whole_address_distance"] < 0
+
+
+def test_the_settings_with_the_best_held_out_links_are_saved(
+    spark, data_dir, trained, held_out, output_dir
+):
+    trials = tuning.choose_training_settings(spark, data_dir, output_dir).collect()
+    report = {row.setting: row for row in trials}
+    store = TableStore(spark, output_dir)
+    assert_same_rows(store.read("default_matches"), trained[1])
+    matches = {pair_of(row) for row in held_out if row["label"] == "match"}
+    for name, row in report.items():
+        linked = set(map(pair_of, store.read(f"{name}_matches").collect()))
+        assert (row.links, row.true_links) == (len(linked), len(linked & matches))
+        assert row.largest_share <= (0.001 if name == "lean" else 0.1)
+    best = min(report, key=lambda name: (-report[name].f1, name))
+    assert [name for name, row in report.items() if row.chosen] == [best]
+    assert store.load_document("model") == store.notes(f"{best}_matches")["model"]
+    for name, columns in (("position", {"lng", "lat"}), ("text", set())):
+        used = LinkModel.from_document(store.notes(f"{name}_matches")["model"]).columns
+        assert {"lng", "lat"} & {*used} == columns and (name == "text" or len(used) == 2)
 
 
 def test_the_classifier_beats_the_default_model_on_held_out_pairs(spark, data_dir, held_out):

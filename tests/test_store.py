@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelweave.sources import files, store
-from parcelweave.sources.scratch import materialize, scratch_scope
+from parcelweave.sources.keyed import laid_out_by, narrowed_to
+from parcelweave.sources.scratch import materialize, materialize_result, scratch_scope
 from parcelweave.sources.store import TableStore
 from parcelweave.sources.tables import small_table
 
@@ -46,7 +47,7 @@ def test_versions_count_every_write(spark, output_dir):
 
 @pytest.mark.parametrize("pending", [2, 200])
 def test_upserts_replace_insert_and_delete_by_key(spark, output_dir, monkeypatch, pending):
-    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", pending)
+    monkeypatch.setattr(store, "MAX_PENDING_CHANGES", pending)
     tables = TableStore(spark, output_dir)
 
     def upsert(keys, *rows):
@@ -60,6 +61,23 @@ def test_upserts_replace_insert_and_delete_by_key(spark, output_dir, monkeypatch
     assert (tables.compact("t").count(), len(tables.folders("t"))) == (4, 1)
 
 
+def test_appended_folders_are_merged_without_being_asked(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PENDING_CHANGES", 3)
+    tables = TableStore(spark, output_dir)
+    for key in range(8):
+        stored = tables.append("t", table(spark, (key, "")))
+    assert sorted(row.key for row in stored.collect()) == list(range(8))
+    assert len(tables.folders("t")) == 4
+
+
+def test_a_few_keys_read_little_of_a_table_laid_out_by_them(spark, output_dir, no_broadcast):
+    stored = TableStore(spark, output_dir).replace("t", laid_out_by(spark.range(2_000_000), "id"))
+    found = narrowed_to(stored, spark.range(2))
+    assert {0, 1} <= {row.id for row in found.collect()}
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 400_000
+
+
 def test_csv_tables_have_no_header_and_keep_spaces_and_quotes(spark, output_dir):
     tables, rows = TableStore(spark, output_dir), [(1, ' 1:2:"A", \\ ')]
     assert tables.replace("t", table(spark, *rows), file_format="csv").collect() == rows
@@ -74,14 +92,13 @@ def test_files_are_never_written_over(spark, tmp_path):
     assert files.read_text(spark, tmp_path / "note") == "first"
 
 
-@pytest.mark.parametrize("at_offsets", [True, False])
-def test_files_are_assembled_from_fragments_in_any_order(spark, tmp_path, at_offsets):
+def test_files_are_assembled_from_fragments_in_any_order(spark, tmp_path, any_storage):
     fragments = spark.range(0, 100, numPartitions=5).selectExpr(
         f"'file:{tmp_path}/new/' || (id % 2) AS path",
         "2 * (49 - id DIV 2) AS offset",
         "binary(lpad(id, 2, '0')) AS content",
     )
-    files.assemble_files(fragments, at_offsets)
+    files.assemble_files(fragments, f"file:{tmp_path}")
     assert (tmp_path / "new/1").read_text() == "".join(f"{n:02d}" for n in range(99, 0, -2))
 
 
@@ -92,3 +109,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
         assert scoped.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not scoped.exists()
     assert kept.count() == 2
+
+
+def test_only_the_result_of_some_steps_outlasts_them(spark):
+    steps = []
+
+    def run():
+        steps.append(materialize(spark.range(2)))
+        return steps[0]
+
+    result = materialize_result(spark, run)
+    assert not local(steps[0].inputFiles()[0]).exists()
+    assert result.count() == 2

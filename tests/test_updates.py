@@ -1,11 +1,14 @@
 """Edits and streams: any split into batches, in any order and with stops, gives the same tables."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from parcelweave.plans import updates
+from parcelweave.operators.model import DEFAULT_MODEL
+from parcelweave.plans import loading, updates
+from parcelweave.plans.linking import ModelChanged, saved_model
 from parcelweave.plans.sql import statement
 from parcelweave.sources import tables
 from parcelweave.sources.store import TableStore
@@ -20,6 +23,7 @@ from tests.support import (
     pick,
     read_rows,
     replace_tables,
+    rows_of,
     select,
 )
 
@@ -99,13 +103,14 @@ def feed(spark, data_dir, tmp_path, output_dir, monkeypatch):
     return run
 
 
-def test_streamed_buildings_get_their_batch_links(feed, duck):
+def test_streamed_buildings_get_their_batch_links(spark, feed, duck, output_dir, no_broadcast):
     assert_same_rows(
         feed(buildings.stream_link_buildings, "buildings"), expected(duck, "building_links")
     )
+    assert TableStore(spark, output_dir).version("address_blocks") == 1
 
 
-def test_streamed_tax_records_give_the_combined_table(feed, duck):
+def test_streamed_tax_records_give_the_combined_table(feed, duck, no_broadcast):
     assert_same_rows(feed(taxes.stream_property_rows, "taxes"), expected(duck, "property_table"))
 
 
@@ -137,7 +142,7 @@ def test_daily_counts_take_in_late_edits_once(feed, data_dir):
     assert_same_rows(feed(buildings.stream_daily_link_rate, "building_edits"), wanted)
 
 
-def test_the_newest_edition_of_each_tax_file_counts(spark, feed, data_dir, output_dir):
+def test_the_newest_edition_of_each_tax_file_counts(spark, feed, data_dir, tmp_path, output_dir):
     def edition(archive_id: int, name: str, day: int, sound: bool = True) -> dict:
         # Made-up editions, each with one good record and one bad one.
         content = tax_zip(tax_line(pin=str(archive_id)) + "\nbad")
@@ -161,4 +166,30 @@ def test_the_newest_edition_of_each_tax_file_counts(spark, feed, data_dir, outpu
         return sorted(row.archive_id for row in rows)
 
     assert made_up_ids("taxes_rejected_records") == [902, 904]
-    assert made_up_ids("taxes_unusable_archives") == [905]
+    at_once = TableStore(spark)
+    loading.load_taxes(spark, str(tmp_path), at_once.root)
+    assert_same_rows(
+        TableStore(spark, output_dir).read("taxes_unusable_archives"),
+        rows_of(at_once.read("taxes_unusable_archives")),
+    )
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        updates.relink_edited_buildings,
+        buildings.stream_link_buildings,
+        buildings.stream_building_edits,
+        buildings.stream_daily_link_rate,
+        taxes.stream_property_rows,
+    ],
+)
+def test_stored_links_are_never_mixed_with_those_of_another_model(spark, tiny_dir, output_dir, job):
+    wary = replace(DEFAULT_MODEL, classifier=replace(DEFAULT_MODEL.classifier, intercept=2.0))
+    job(spark, tiny_dir, output_dir)
+    with pytest.raises(ModelChanged):
+        job(spark, tiny_dir, output_dir, wary)
+    assert saved_model(TableStore(spark, output_dir)) == DEFAULT_MODEL
+    saved_model(TableStore(spark, output_dir), wary)
+    with pytest.raises(ModelChanged):
+        job(spark, tiny_dir, output_dir)
