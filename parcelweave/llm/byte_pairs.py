@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelweave.llm.arrays import from_binary, null_unless, offsets_of, slabs, to_binary
+from parcelweave.functions.arrays import from_binary, null_unless, offsets_of, slabs, to_binary
 from parcelweave.llm.columns import valid_text, with_fields
 from parcelweave.llm.segments import SPLIT_PATTERN, by_segments, read_vocabulary
 from parcelweave.llm.words import SLAB_BYTES, ArrayFunction, map_texts
@@ -27,7 +27,7 @@ Ranks = Mapping[bytes, int]
 
 
 def read_ranks(spark: SparkSession, path: str | None = None) -> dict[bytes, int]:
-    """Read lines of a Base64 token and its rank, by default ``RANKS_FILE`` in ``$TOKENIZER_DIR``."""
+    """Read Base64 tokens and their ranks, by default ``RANKS_FILE`` in ``$TOKENIZER_DIR``."""
     fields = read_vocabulary(spark, path, RANKS_FILE).split()
     return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
 

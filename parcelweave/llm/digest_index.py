@@ -61,10 +61,10 @@ class DigestIndex:
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """Enter a delivery of documents, and tell for each row which document stands for its text.
 
-        Returns ``doc_id``, ``keep_id``, ``group_size`` (the delivery's rows with that text), ``kept``
-        and ``text_sha256``. A text of an earlier delivery stays with its document; otherwise the
-        largest id stays. A delivery that is repeated, even after a stop part-way, gets the same
-        answer and doubles no entry.
+        Returns ``doc_id``, ``keep_id``, ``group_size`` (the delivery's rows with that text),
+        ``kept`` and ``text_sha256``. A text of an earlier delivery stays with its document;
+        otherwise the largest id stays. A delivery that is repeated, even after a stop part-way,
+        gets the same answer and doubles no entry.
 
         Texts count whole, and null as empty. A row without an id is kept only if no row with one
         has its text. Rows that repeat both id and text each count and get the same answer. Other

@@ -69,7 +69,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = THRES
 
 
 def learn_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    return fit_toxicity_model(read_documents(spark, data_dir), read_training_labels(spark, data_dir))
+    labels = read_training_labels(spark, data_dir)
+    return fit_toxicity_model(read_documents(spark, data_dir), labels)
 
 
 def _predictions(scored: DataFrame, score: str, threshold: float) -> DataFrame:

@@ -13,10 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelweave.llm import arrays
-from parcelweave.llm.arrays import SparseRows
+from parcelweave.functions import arrays
 from parcelweave.llm.columns import text_or_empty
 from parcelweave.llm.license_templates import TEMPLATES
+from parcelweave.llm.sparse import SparseRows
 from parcelweave.llm.words import SLAB_BYTES, Words, map_texts, spaced, split_words
 from parcelweave.operators.skew import lookup_join
 from parcelweave.sources.scratch import materialize
@@ -38,15 +38,16 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row of ``doc_id``, ``path`` and ``text``: its ``license`` and the evidence for it.
 
-    ``basis`` is ``license_file`` or ``header`` if the text names the license itself, anywhere in it,
-    and ``inherited`` if a license file in the nearest folder that has one does. ``evidence_path``
-    names that text and ``cosine`` tells how well it matched. All four are null without a license.
-    A license file that matches no template still hides those above it, and passes on ``NOASSERTION``.
+    ``basis`` is ``license_file`` or ``header`` if the text names the license itself, anywhere in
+    it, and ``inherited`` if a license file in the nearest folder that has one does.
+    ``evidence_path`` names that text and ``cosine`` tells how well it matched. All four are null
+    without a license. A license file that matches no template still hides those above it, and
+    passes on ``NOASSERTION``.
 
-    Of several matches in a text, the one that accounts for most weight wins, then the first name; of
-    several license files in a folder, the closest match, then the first path. Null and empty texts
-    name no license, and a null path inherits none. Repeated rows are each returned, ids are only
-    passed on, and other columns are ignored.
+    Of several matches in a text, the one that accounts for most weight wins, then the first name;
+    of several license files in a folder, the closest match, then the first path. Null and empty
+    texts name no license, and a null path inherits none. Repeated rows are each returned, ids are
+    only passed on, and other columns are ignored.
     """
     named = sorted((name, text) for name, texts in templates.items() for text in texts)
     if not named:
@@ -159,7 +160,8 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _passage_heads(texts: pa.Array, words: Words) -> list[np.ndarray]:
     """Marks the first term of each line, of each paragraph, and of each text.
 
-    A paragraph ends at a line without terms, and where a comment mark starts or stops leading lines.
+    A paragraph ends at a line without terms, and where a comment mark starts or stops leading
+    lines.
     """
     content, offsets = spaced(texts)
     line_starts = np.sort(np.append(offsets[:-1], np.flatnonzero(content == ord("\n")) + 1))

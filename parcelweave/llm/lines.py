@@ -54,7 +54,7 @@ def _numbers(count: Column) -> Column:
 
 
 def _with_lines(rows: DataFrame, window: int) -> DataFrame:
-    """Add the ``lines``, the numbers of the ``filled`` ones, and the windows' ``starts`` in those."""
+    """Add the ``lines``, the numbers of the ``filled`` ones, and the window ``starts`` there."""
     text, lines = text_or_empty("row.text"), F.col("lines")
     return (
         rows.withColumn("lines", F.when(text != "", F.split(text, "\n")).otherwise(F.array()))

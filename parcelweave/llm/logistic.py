@@ -22,7 +22,8 @@ def fit_logistic(
 
     def loss(weights: np.ndarray) -> float:
         log_odds = rows @ weights
-        return counts @ (np.logaddexp(0, log_odds) - labels * log_odds) + weights @ ridge @ weights / 2
+        losses = np.logaddexp(0, log_odds) - labels * log_odds
+        return counts @ losses + weights @ ridge @ weights / 2
 
     for _ in range(_NEWTON_STEPS):
         chances = sigmoid(rows @ weights)

@@ -7,8 +7,8 @@ registers, and is linked only after its full sets confirm it.
 No table of pairs is ever made. Each bucket of a band picks its most central node as an anchor, and
 the buckets of one anchor form a circle, whose texts meet in one task. There, a pair is skipped once
 a chain of links connects it, so a heap of near copies costs one comparison per copy. A circle too
-large for a task is cut into blocks, each of which meets the anchor. Only the nodes still unconnected
-to it then meet the other blocks, so no link is lost and no task grows with the circle.
+large for a task is cut into blocks, each of which meets the anchor. Only the nodes still
+unconnected to it then meet the other blocks, so no link is lost and no task grows with the circle.
 """
 
 from collections.abc import Iterator
@@ -23,8 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelweave.llm import arrays
+from parcelweave.functions import arrays
 from parcelweave.llm.columns import text_or_empty
+from parcelweave.llm.hashing import GOLDEN, mix
 from parcelweave.llm.set_sketch import SetSketch
 from parcelweave.llm.words import LOWER_CASE, SLAB_BYTES, map_texts, split_words, window_hashes
 from parcelweave.operators.components import connected_components
@@ -199,7 +200,7 @@ def _sets_of(texts: pa.Array, likeness: Likeness) -> _Sets:
     registers = likeness.sketch.of(shingles, np.diff(offsets))
     buckets = np.arange(1, likeness.bands + 1, dtype=np.uint64)
     for one_per_band in np.split(registers, likeness.band_registers, axis=1):
-        buckets = arrays.mix(buckets * arrays.GOLDEN + one_per_band)
+        buckets = mix(buckets * GOLDEN + one_per_band)
     return _Sets(shingles, offsets[:-1], np.diff(offsets), registers, buckets.view(np.int64))
 
 
@@ -207,7 +208,7 @@ def _summarize(likeness: Likeness, texts: pa.Array) -> pa.Array:
     sets, rows = _sets_of(texts, likeness), np.arange(len(texts) + 1)
     digests, owners = np.zeros((2, len(texts)), np.uint64), arrays.owners_of(sets.sizes)
     np.add.at(digests[0], owners, sets.shingles)
-    np.add.at(digests[1], owners, arrays.mix(sets.shingles))
+    np.add.at(digests[1], owners, mix(sets.shingles))
     fields = {
         "n_shingles": sets.sizes,
         "digest": arrays.to_binary(digests.T, 2 * rows),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from parcelweave.llm.arrays import to_binary
+from parcelweave.functions.arrays import to_binary
 from parcelweave.llm.columns import valid_text
 from parcelweave.llm.packing_plan import Slots, plan_slots
 from parcelweave.llm.segments import by_segments, read_vocabulary
@@ -57,9 +57,9 @@ def pack_documents(
     """Cut the ``ids`` of ``tokenize_documents`` into pieces, and place each in a sequence.
 
     Returns a row per piece: ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` of
-    the document, its ``ids``, and its ``offset`` in sequence ``sequence_id``. Sequences are numbered
-    from 0 and filled without gaps. All but the last leave at most the share ``max_padding`` of the
-    window empty; a remainder is cut once more only where that requires it.
+    the document, its ``ids``, and its ``offset`` in sequence ``sequence_id``. Sequences are
+    numbered from 0 and filled without gaps. All but the last leave at most the share
+    ``max_padding`` of the window empty; a remainder is cut once more only where that requires it.
 
     Every id lies in exactly one piece, however long its text. Repeated rows and rows without a
     ``doc_id`` are packed like any other. Pieces of equal length are placed by a hash of their

@@ -96,8 +96,8 @@ def solve_repeats(combinations: np.ndarray, histogram: np.ndarray) -> np.ndarray
     solution, active = np.zeros(combinations.shape[1]), _ActiveSet(combinations, len(histogram))
 
     def shortfall() -> np.ndarray:
-        used = combinations[:, active.columns].ravel()
-        missing = histogram - np.bincount(used, np.tile(solution[active.columns], 3), len(histogram))
+        used, repeats = combinations[:, active.columns].ravel(), solution[active.columns]
+        missing = histogram - np.bincount(used, np.tile(repeats, 3), len(histogram))
         missing[0] = 0
         return missing
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelweave.llm import arrays
+from parcelweave.functions import arrays
 from parcelweave.llm.columns import logistic, valid_text
 from parcelweave.llm.logistic import fit_logistic, sigmoid, with_intercept
 from parcelweave.llm.words import map_texts, split_words, window_hashes
@@ -52,7 +52,7 @@ class QualityModel:
 
 
 class Cells(NamedTuple):
-    """The ``places`` of a grid that hold texts, with the mean ``signals`` and ``counts`` of those."""
+    """The ``places`` of a grid that hold texts, with their mean ``signals`` and ``counts``."""
 
     places: np.ndarray
     signals: np.ndarray

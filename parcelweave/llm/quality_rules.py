@@ -47,8 +47,8 @@ def apply_quality_rules(
     """One row per input row: the columns of ``measure_documents``, and the verdicts.
 
     ``base_failed`` marks texts that are too short or too repetitive. ``host_failure_rate`` is the
-    shrunk share of such texts on the ``host``, and ``host_rejected`` says that it is over the limit.
-    A document is ``kept`` if neither holds; a value exactly at a limit passes.
+    shrunk share of such texts on the ``host``, and ``host_rejected`` says that it is over the
+    limit. A document is ``kept`` if neither holds; a value exactly at a limit passes.
 
     Null and empty texts have no words and fail. A document without a host has no rate and is judged
     alone. Repeated rows each count, ids are only passed on, and other columns are ignored.
@@ -77,9 +77,9 @@ def apply_quality_rules(
 def measure_documents(documents: DataFrame, host: Column | str = "source") -> DataFrame:
     """``doc_id``, ``host`` and these counts over each whole text, however long.
 
-    ``n_words`` and their code points, ``word_chars``; ``n_symbols``; ``n_dup_lines``, the lines with
-    a word that equal an earlier one; and ``n_repeat_words``, the words inside any run of three that
-    the text holds more than once.
+    ``n_words`` and their code points, ``word_chars``; ``n_symbols``; ``n_dup_lines``, the lines
+    with a word that equal an earlier one; and ``n_repeat_words``, the words inside any run of three
+    that the text holds more than once.
     """
     words, lines, text = F.col("words"), F.col("lines"), F.col("text")
     rows = documents.select("doc_id", host, text_or_empty()).toDF("doc_id", "host", "text")

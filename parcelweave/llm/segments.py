@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from parcelweave.llm.arrays import from_binary, to_binary, to_lists
+from parcelweave.functions.arrays import from_binary, to_binary, to_lists
 from parcelweave.llm.words import ArrayFunction, memoized
 from parcelweave.sources.files import read_text
 

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from parcelweave.llm.arrays import GOLDEN, mix, owners_of, slabs
+from parcelweave.functions.arrays import owners_of, slabs
+from parcelweave.llm.hashing import GOLDEN, mix
 
 # A similarity is ruled out if it is this much less likely than the best: a million times.
 _LOG_LIKELIHOOD_GAP = math.log(1e6)

@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from parcelweave.llm import arrays
-from parcelweave.llm.arrays import SparseRows
+from parcelweave.functions import arrays
+from parcelweave.llm.hashing import mix
+from parcelweave.llm.sparse import SparseRows
 
 SUBSEQUENCE_LENGTHS = (3, 4)
 # A skipped character multiplies the weight by this. Subsequences that skip more weigh nothing.
@@ -37,7 +38,7 @@ def subsequences(words: pa.Array) -> SparseRows:
     lengths = pc.utf8_length(marked).to_numpy()
     owners = arrays.owners_of(lengths)
     remaining = arrays.offsets_of(lengths)[1:][owners] - np.arange(len(owners))
-    by_place = [arrays.mix(characters + (place << 32)) for place in range(max(SUBSEQUENCE_LENGTHS))]
+    by_place = [mix(characters + (place << 32)) for place in range(max(SUBSEQUENCE_LENGTHS))]
     by_place = [(codes >> 64 - _FEATURE_BITS << _SKIP_BITS).view(np.int64) for codes in by_place]
     leading, found = owners << _FEATURE_BITS + _SKIP_BITS | by_place[0], []
     for length in SUBSEQUENCE_LENGTHS:
@@ -86,7 +87,7 @@ class KernelMachine:
         return cls(list(landmarks), (whitening @ solution[:-1]).tolist(), float(solution[-1]))
 
     def margins(self, words: pa.Array) -> np.ndarray:
-        """The landmarks are summed into one vector first, so their number costs nothing per word."""
+        """The landmarks are summed into one vector, so their number costs nothing per word."""
         anchors = subsequences(pa.array(self.landmarks, pa.string()))
         weighted = anchors.value * np.asarray(self.weights)[anchors.row]
         direction = np.zeros(1 << _FEATURE_BITS, np.float32)

@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelweave.llm import arrays
+from parcelweave.functions import arrays
 from parcelweave.llm.columns import document_rank, text_or_empty, with_fields
+from parcelweave.llm.hashing import mix
 from parcelweave.llm.words import Words, spaced, split_words, window_hashes
 
 WINDOW_WORDS = 20
@@ -51,9 +52,9 @@ def remove_repeated_passages(
     without an id come last. Rows with equal ids are taken in a fixed order, so a repeated row is a
     later copy. ``documents`` is read more than once and must be deterministic.
 
-    A task holds one block of about ``block_bytes`` of text, or one longer text, in thirty times that
-    memory. Each block writes to each shard, so raise the size with the square root of the corpus:
-    16 MiB suits a terabyte, and 128 MiB a hundred.
+    A task holds one block of about ``block_bytes`` of text, or one longer text, in thirty times
+    that memory. Each block writes to each shard, so raise the size with the square root of the
+    corpus: 16 MiB suits a terabyte, and 128 MiB a hundred.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -88,7 +89,7 @@ def estimated_repeated(keys: np.ndarray) -> np.ndarray:
     width = COUNTERS_PER_WINDOW * len(keys) + 1
     repeated = np.ones(len(keys), bool)
     for row in range(SKETCH_DEPTH):
-        cells = (arrays.mix(keys + np.uint64(row << 32)) % width).view(np.int64)
+        cells = (mix(keys + np.uint64(row << 32)) % width).view(np.int64)
         counters = np.zeros(width, np.uint32)
         np.add.at(counters, cells, np.uint32(1))
         repeated &= counters[cells] > 1

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelweave.llm import arrays
+from parcelweave.functions import arrays
 from parcelweave.llm.columns import logistic, valid_text
 from parcelweave.llm.logistic import fit_logistic
 from parcelweave.llm.string_kernel import KernelMachine
@@ -142,7 +142,7 @@ def _top(vocabulary: DataFrame, rank: Column, count: int) -> pa.Table:
 
 @dataclass(frozen=True)
 class _Suspects:
-    """Words that are rare outside toxic texts, and each pair of a ``word`` and a ``text`` with it."""
+    """Words that are rare outside toxic texts, and the pairs of a ``word`` and its ``text``."""
 
     words: np.ndarray
     word: np.ndarray
@@ -155,7 +155,7 @@ class _Suspects:
         return cls(table["word"].to_numpy(), holders.value_parent_indices().to_numpy(), texts)
 
     def text_weights(self) -> np.ndarray:
-        """Near copies count as one text between them. They show by sharing most of their suspects."""
+        """Near copies, which share most of their suspects, count as one text between them."""
         holders, sizes = np.bincount(self.word)[self.word], np.bincount(self.text)
         ranked = holders[np.lexsort((holders, self.text))]
         middle = (sizes - _SHARED_BY_CHANCE) // 2
@@ -179,7 +179,7 @@ class _Suspects:
         return chosen or list(range(min(limit, len(self.words))))
 
     def witnesses(self, machine: KernelMachine, toxic_share: float) -> np.ndarray:
-        """The worst word of each text, and those like it that are too common to be there by luck."""
+        """The worst word of each text, and those like it that luck would not explain."""
         margins = machine.margins(pa.array(self.words, pa.string()))
         order = np.lexsort((self.word, -margins[self.word], self.text))
         chosen = self.luck(toxic_share) < 0.01
@@ -212,7 +212,7 @@ def _train(
 
 
 def _disguised(insults: list[str]) -> list[str]:
-    """The insults with one more letter inside, so that the margin leaves room for such spellings."""
+    """The insults with one more letter inside, so that the margin leaves room for them."""
     chance, letters = random.Random(0), "".join(insults)
     places = ((word, place) for word in insults for place in range(1, len(word)))
     return [word[:place] + chance.choice(letters) + word[place:] for word, place in places]

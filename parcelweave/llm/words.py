@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from parcelweave.llm.arrays import GOLDEN, from_binary, mix, offsets_of, ranges, slabs, to_binary
+from parcelweave.functions.arrays import from_binary, offsets_of, ranges, slabs, to_binary
+from parcelweave.llm.hashing import GOLDEN, mix
 
 # Text worked on at once. Its temporary arrays are some thirty times as large.
 SLAB_BYTES = 2 << 20
