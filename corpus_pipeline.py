@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 result is stored as Parquet before the next one starts, so a lost executor costs part of one stage.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
-def _shortened(docs: DataFrame, remove) -> DataFrame:
+def _shortened(docs: DataFrame, remove: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``docs`` with the text that ``remove`` leaves and its length, less those cut to no word."""
     row = F.struct("*").withField("text", F.lit(""))
     cut = remove(docs.select("doc_id", "text", row.alias("row")))
@@ -72,4 +74,5 @@ def _shortened(docs: DataFrame, remove) -> DataFrame:
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(is_intact, F.col("row.n_chars")).otherwise(length))
-    return cut.where(is_intact | text_or_empty().rlike(WORD)).select(row.alias("row")).select("row.*")
+    kept = cut.where(is_intact | text_or_empty().rlike(WORD))
+    return kept.select(row.alias("row")).select("row.*")
