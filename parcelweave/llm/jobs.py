@@ -7,10 +7,11 @@ from parcelweave.llm.byte_pairs import encode_documents, read_ranks
 from parcelweave.llm.columns import text_or_empty, words_of
 from parcelweave.llm.digest_index import DigestIndex
 from parcelweave.llm.lines import remove_repeated_lines
-from parcelweave.llm.near_duplicates import Likeness, near_duplicate_groups
+from parcelweave.llm.near_duplicates import near_duplicate_groups
 from parcelweave.llm.packing import pack_documents, tokenize_documents
 from parcelweave.llm.quality_model import fit_quality_model, measure_signals
 from parcelweave.llm.quality_rules import apply_quality_rules
+from parcelweave.llm.shingles import Likeness
 from parcelweave.llm.substrings import remove_repeated_passages
 from parcelweave.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity_model
 from parcelweave.operators.skew import spread

@@ -6,16 +6,16 @@ registers, and is linked only after its full sets confirm it.
 
 No table of pairs is ever made. Each bucket of a band picks its most central node as an anchor, and
 the buckets of one anchor form a circle, whose texts meet in one task. There, a pair is skipped once
-a chain of links connects it, so a heap of near copies costs one comparison per copy. A circle too
-large for a task is cut into blocks, each of which meets the anchor. Only the nodes still
-unconnected to it then meet the other blocks, so no link is lost and no task grows with the circle.
+a chain of links connects it, so a heap of near copies costs about one comparison per copy.
+
+A circle too large for a task is cut into blocks, each of which meets the anchor. Of the nodes that
+stay unconnected to it, many provably link with nothing, such as pages that only share a template.
+The rest meet all other blocks, so no link is lost and no task grows with the circle.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,41 +25,21 @@ from pyspark.sql import functions as F
 
 from parcelweave.functions import arrays
 from parcelweave.llm.columns import text_or_empty
-from parcelweave.llm.hashing import GOLDEN, mix
-from parcelweave.llm.set_sketch import SetSketch
-from parcelweave.llm.words import LOWER_CASE, SLAB_BYTES, map_texts, split_words, window_hashes
+from parcelweave.llm.hashing import mix
+from parcelweave.llm.messages import MESSAGES, at_most_twice, open_mail, post
+from parcelweave.llm.shingles import Likeness, ShingleSets, shingles_of
+from parcelweave.llm.words import SLAB_BYTES, map_texts
 from parcelweave.operators.components import connected_components
 from parcelweave.operators.skew import lookup_join
 from parcelweave.sources.scratch import materialize, materialize_result
 
 # A block holds this many shingles, each of its nodes counting for so many more.
 BLOCK_SHINGLES, _NODE_SHINGLES = 500_000, 2_000
+_HELD = np.dtype([("shingle", "<u8"), ("seat", "<i8")])
 _TILE = ("anchor", "first_block", "second_block")
 _VERDICTS = "anchor long, node long, root long, n_shingles long, text binary"
 
 
-@dataclass(frozen=True)
-class Likeness:
-    """Documents are linked if ``percent`` of all their distinct shingles are shared.
-
-    The default bands miss a pair at 80% five times in a million, and one at 90% next to never. On
-    billions of documents, 64 bands of 8 are as thorough and bring far fewer strangers together.
-    """
-
-    shingle_words: int = 5
-    percent: int = 80
-    bands: int = 40
-    band_registers: int = 6
-
-    def __post_init__(self):
-        if min(self.shingle_words, self.percent, self.bands, self.band_registers) < 1:
-            raise ValueError(f"all settings must be positive: {self}")
-
-    @property
-    def sketch(self) -> SetSketch:
-        return SetSketch(self.bands * self.band_registers)
-
-
 def near_duplicate_groups(
     documents: DataFrame, likeness: Likeness = Likeness(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
@@ -145,10 +125,11 @@ def _links(
         .selectExpr("*", "node AS root", "block AS other_block", "blocks > 1 AS needed_again")
     )
     first = _connect_in_tiles(seated, likeness)
-    if crowded.isEmpty():
+    if not (all_blocks := crowded.agg(F.sum("blocks")).first()[0]):
         return first.select("node", "root")
 
-    members, is_stray = first.where("text IS NOT NULL"), F.col("root") != F.col("anchor")
+    members = _without_loners(first.where("text IS NOT NULL"), likeness, shards=all_blocks)
+    is_stray = F.col("root") != F.col("anchor")
     sizes = members.groupBy("anchor").agg(
         blocks_for(is_stray).alias("stray_blocks"), blocks_for(~is_stray).alias("tied_blocks")
     )
@@ -164,6 +145,34 @@ def _links(
     return first.union(_connect_in_tiles(reseated, likeness)).select("node", "root")
 
 
+def _without_loners(members: DataFrame, likeness: Likeness, shards: int) -> DataFrame:
+    """Drop the members with so many shingles unique in their circle that no link is possible."""
+
+    def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in arrays.slabs(pc.binary_length(batch["text"]).to_numpy(), SLAB_BYTES):
+                shingles, sizes = shingles_of(batch["text"][part], likeness.shingle_words)
+                anchors = np.repeat(batch["anchor"][part].to_numpy(), sizes).view(np.uint64)
+                seats = np.repeat(batch["seat"][part].to_numpy(), sizes)
+                held = np.rec.fromarrays([mix(shingles + anchors), seats], _HELD)
+                held = held[np.argsort(held["shingle"])]
+                held = held[at_most_twice(held["shingle"])]
+                yield from post((held["shingle"] >> 32) * shards >> 32, 0, held).to_batches()
+
+    def count_unique(mail: pa.Table) -> pa.Table:
+        held, _ = open_mail(mail, _HELD)
+        _, first, holders = np.unique(held["shingle"], return_index=True, return_counts=True)
+        seats, counts = np.unique(held["seat"][first[holders == 1]], return_counts=True)
+        return pa.table({"seat": seats, "own": counts})
+
+    seated = members.withColumn("seat", F.xxhash64("anchor", "node", "text"))
+    counted = seated.mapInArrow(deal_out, MESSAGES).groupBy("receiver")
+    counted = counted.applyInArrow(count_unique, "seat long, own long")
+    own = counted.groupBy("seat").agg(F.sum("own").alias("own"))
+    may_link = 100 * F.zeroifnull("own") <= (100 - likeness.percent) * F.col("n_shingles")
+    return materialize(seated.join(own, "seat", "left").where(may_link).select(*members.columns))
+
+
 def _connect_in_tiles(seated: DataFrame, likeness: Likeness) -> DataFrame:
     """Compare each ``block`` of a circle with its ``other_block``, and update each ``root``."""
     tiles = seated.select(
@@ -178,40 +187,11 @@ def _connect_in_tiles(seated: DataFrame, likeness: Likeness) -> DataFrame:
     return materialize(tiles.mapInArrow(partial(_connect_batches, likeness), _VERDICTS))
 
 
-class _Sets(NamedTuple):
-    """The sorted shingles of some texts, their sketches, and a bucket for each band of those."""
-
-    shingles: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
-    registers: np.ndarray
-    buckets: np.ndarray
-
-
-def _sets_of(texts: pa.Array, likeness: Likeness) -> _Sets:
-    words, width = split_words(texts, LOWER_CASE), likeness.shingle_words
-    windows = np.maximum(words.counts - width + 1, words.counts > 0)
-    shingles = window_hashes(words.hashes()[0], words.counts, windows, width)
-    offsets = arrays.offsets_of(windows)
-    for of_one_text in np.split(shingles, offsets[1:-1]):
-        of_one_text.sort()
-    distinct = np.flatnonzero(arrays.run_heads(shingles, arrays.owners_of(windows)))
-    shingles, offsets = shingles[distinct], np.searchsorted(distinct, offsets)
-    registers = likeness.sketch.of(shingles, np.diff(offsets))
-    buckets = np.arange(1, likeness.bands + 1, dtype=np.uint64)
-    for one_per_band in np.split(registers, likeness.band_registers, axis=1):
-        buckets = mix(buckets * GOLDEN + one_per_band)
-    return _Sets(shingles, offsets[:-1], np.diff(offsets), registers, buckets.view(np.int64))
-
-
 def _summarize(likeness: Likeness, texts: pa.Array) -> pa.Array:
-    sets, rows = _sets_of(texts, likeness), np.arange(len(texts) + 1)
-    digests, owners = np.zeros((2, len(texts)), np.uint64), arrays.owners_of(sets.sizes)
-    np.add.at(digests[0], owners, sets.shingles)
-    np.add.at(digests[1], owners, mix(sets.shingles))
+    sets, rows = ShingleSets.of(texts, likeness), np.arange(len(texts) + 1)
     fields = {
         "n_shingles": sets.sizes,
-        "digest": arrays.to_binary(digests.T, 2 * rows),
+        "digest": arrays.to_binary(sets.digests(), 2 * rows),
         "buckets": arrays.to_lists(sets.buckets.ravel(), likeness.bands * rows),
     }
     return pa.record_batch(fields).to_struct_array()
@@ -221,13 +201,13 @@ def _connect_batches(
     likeness: Likeness, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for rows in _whole_tiles(batches):
-        sets, roots = _sets_of(rows["text"], likeness), rows["root"].to_numpy().copy()
+        sets, roots = ShingleSets.of(rows["text"], likeness), rows["root"].to_numpy().copy()
         seeks, is_sought = rows["seeks"].to_numpy(), rows["is_sought"].to_numpy()
         for start, stop in pairwise([*_tile_starts(rows), len(rows)]):
             own_roots = roots[start:stop]
             for seeker in start + np.flatnonzero(seeks[start : stop - 1]):
                 is_open = is_sought[seeker:stop] & (roots[seeker:stop] != roots[seeker])
-                linked = _confirmed(sets, seeker, seeker + np.flatnonzero(is_open), likeness)
+                linked = sets.linked(seeker, seeker + np.flatnonzero(is_open))
                 if len(linked):
                     joined = np.isin(own_roots, roots[[seeker, *linked]])
                     own_roots[joined] = own_roots[joined][0]
@@ -236,22 +216,6 @@ def _connect_batches(
         yield from pa.table(columns, ["anchor", "node", "root", "n_shingles", "text"]).to_batches()
 
 
-def _confirmed(sets: _Sets, seeker: int, others: np.ndarray, likeness: Likeness) -> np.ndarray:
-    """Those of ``others`` that share a bucket with ``seeker``, look alike, and truly are."""
-    size = sets.sizes[seeker]
-    others = others[(sets.buckets[others] == sets.buckets[seeker]).any(axis=1)]
-    if not len(others):
-        return others
-    registers = sets.registers[seeker], sets.registers[others]
-    evidence = likeness.sketch.compare(*registers, size, sets.sizes[others])
-    others = others[evidence.allows(likeness.percent / 100)]
-    own, sizes = sets.shingles[sets.starts[seeker] :][:size], sets.sizes[others]
-    theirs = sets.shingles[arrays.ranges(sets.starts[others], sizes)]
-    is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-    shared = np.bincount(arrays.owners_of(sizes)[is_shared], minlength=len(others))
-    return others[100 * shared >= likeness.percent * (size + sizes - shared)]
-
-
 def _tile_starts(rows: pa.Table) -> np.ndarray:
     return np.flatnonzero(arrays.run_heads(*(rows[name].to_numpy() for name in _TILE)))
 

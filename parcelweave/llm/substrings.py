@@ -13,6 +13,7 @@ yet is never gathered or broadcast. A block reports a window only once or twice,
 holds it, so a passage that fills a third of the corpus overloads no shard.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,23 +25,25 @@ from pyspark.sql import functions as F
 from parcelweave.functions import arrays
 from parcelweave.llm.columns import document_rank, text_or_empty, with_fields
 from parcelweave.llm.hashing import mix
+from parcelweave.llm.messages import MESSAGES, at_most_twice, open_mail, post
 from parcelweave.llm.words import Words, spaced, split_words, window_hashes
 
 WINDOW_WORDS = 20
-BLOCK_BYTES = 4 << 20
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 << 20, 64 << 20
+# Text that a block should hold for each shard, so that its messages are worth their overhead.
+_BYTES_PER_MESSAGE = 100
 # With three rows of four counters per window, about 1% of single windows pass as repeated.
 SKETCH_DEPTH, COUNTERS_PER_WINDOW = 3, 4
 
 # Windows are equal if they agree in their shard and in these 96 bits of fingerprint.
 _SUSPECT = np.dtype([("digest", "<u8"), ("key", "<u4"), ("start", "<u4"), ("rank", "<i8")])
-_MESSAGE = "receiver long, sender long, content binary"
 _SPANS = "array<struct<start: long, end: long>>"
 # The sender of windows that their own block has already found to be repeats.
 _SETTLED = -1
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, window: int = WINDOW_WORDS, block_bytes: int | None = None
 ) -> DataFrame:
     """Cut from ``text`` every word inside a run of ``window`` words that also starts earlier.
 
@@ -53,13 +56,14 @@ def remove_repeated_passages(
     later copy. ``documents`` is read more than once and must be deterministic.
 
     A task holds one block of about ``block_bytes`` of text, or one longer text, in thirty times
-    that memory. Each block writes to each shard, so raise the size with the square root of the
-    corpus: 16 MiB suits a terabyte, and 128 MiB a hundred.
+    that memory. Each block writes to each shard, so by default the size follows the square root of
+    the corpus, from 4 MiB to 64 MiB. It never affects the result.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     size = documents.agg(F.sum(F.octet_length(text_or_empty()) + window)).first()[0] or 0
-    steps = _Steps(window, shards=size // block_bytes + 1)
+    fitting = min(max(math.isqrt(size * _BYTES_PER_MESSAGE), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+    steps = _Steps(window, shards=size // (block_bytes or fitting) + 1)
     dealt = documents.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps.shards)).alias("block"),
         document_rank().alias("rank"),
@@ -71,14 +75,14 @@ def remove_repeated_passages(
     result = result.add("removed_spans", result.fromDDL(_SPANS))
 
     def at_shards(messages: DataFrame, step) -> DataFrame:
-        return messages.groupBy("receiver").applyInArrow(lambda mail: step(mail), _MESSAGE)
+        return messages.groupBy("receiver").applyInArrow(lambda mail: step(mail), MESSAGES)
 
     def at_blocks(messages: DataFrame, step, schema) -> DataFrame:
         together = dealt.groupBy("block").cogroup(messages.groupBy("receiver"))
         return together.applyInArrow(lambda block, mail: step(block, mail), schema)
 
-    sketches = dealt.groupBy("block").applyInArrow(lambda block: steps.sketch(block), _MESSAGE)
-    suspects = at_blocks(at_shards(sketches, _merge_sketches), steps.suspects, _MESSAGE)
+    sketches = dealt.groupBy("block").applyInArrow(lambda block: steps.sketch(block), MESSAGES)
+    suspects = at_blocks(at_shards(sketches, _merge_sketches), steps.suspects, MESSAGES)
     cut = at_blocks(at_shards(suspects, _later_occurrences), steps.cut, result)
     text = F.col("text").cast("string").alias("text")
     return with_fields(cut, F.struct(text, "n_words", "n_removed", "removed_spans"), "row.*")
@@ -107,15 +111,13 @@ class _Steps:
         """The block's sketch in sparse form: each key once for every count, up to two."""
         _, words = _read(block)
         places = np.sort(self._places(self._hash(words, words.hashes()[0])))
-        counted = np.ones(len(places), bool)
-        counted[2:] = places[2:] != places[:-2]
-        places = places[counted]
-        return _post(places >> 32, block["block"][0].as_py(), places.astype("<u4"))
+        places = places[at_most_twice(places)]
+        return post(places >> 32, block["block"][0].as_py(), places.astype("<u4"))
 
     def suspects(self, block: pa.Table, mail: pa.Table) -> pa.Table:
         """The block's first occurrence of each window that may be repeated, and its later ones."""
         block, words = _read(block)
-        keys, shards = _open(mail, "<u4")
+        keys, shards = open_mail(mail, "<u4")
         spread, digests = (self._hash(words, lane) for lane in words.hashes(lanes=2))
         places = self._places(spread)
         chosen = np.flatnonzero(_among(places, shards.astype(np.uint64) << 32 | keys))
@@ -130,14 +132,14 @@ class _Steps:
         own, settled = block["block"][0].as_py(), found["start"][~first]
         return pa.concat_tables(
             [
-                _post(places[chosen][first] >> 32, own, found[first]),
-                _post(np.full(len(settled), own), _SETTLED, settled),
+                post(places[chosen][first] >> 32, own, found[first]),
+                post(np.full(len(settled), own), _SETTLED, settled),
             ]
         )
 
     def cut(self, block: pa.Table, mail: pa.Table) -> pa.Table:
         block, words = _read(block)
-        starts = np.sort(_open(mail, "<u4")[0]).astype(np.int64)
+        starts = np.sort(open_mail(mail, "<u4")[0]).astype(np.int64)
         first_words = arrays.offsets_of(words.counts)
         owners = np.searchsorted(first_words, starts, "right") - 1
         opens = arrays.run_heads(owners) | (np.diff(starts, prepend=0) > self.window)
@@ -171,22 +173,22 @@ class _Steps:
 
 def _merge_sketches(mail: pa.Table) -> pa.Table:
     """Add up one shard of all sketches, and tell each block which of its keys may be repeated."""
-    keys, blocks = _open(mail, "<u4")
+    keys, blocks = open_mail(mail, "<u4")
     told = estimated_repeated(keys) & arrays.run_heads(blocks, keys)
-    return _post(blocks[told], mail["receiver"][0].as_py(), keys[told])
+    return post(blocks[told], mail["receiver"][0].as_py(), keys[told])
 
 
 def _later_occurrences(mail: pa.Table) -> pa.Table:
     """Group one shard of the suspects exactly, and tell each block where its repeats start."""
     shard, is_settled = mail["receiver"][0].as_py(), mail["sender"].to_numpy() == _SETTLED
-    settled, _ = _open(mail.filter(is_settled), "<u4")
-    found, blocks = _open(mail.filter(~is_settled).sort_by("sender"), _SUSPECT)
+    settled, _ = open_mail(mail.filter(is_settled), "<u4")
+    found, blocks = open_mail(mail.filter(~is_settled).sort_by("sender"), _SUSPECT)
     order = np.lexsort((found["rank"], found["key"], found["digest"]))
     later = np.sort(order[~arrays.run_heads(found["digest"][order], found["key"][order])])
     return pa.concat_tables(
         [
-            _post(blocks[later], shard, found["start"][later]),
-            _post(np.full(len(settled), shard), shard, settled),
+            post(blocks[later], shard, found["start"][later]),
+            post(np.full(len(settled), shard), shard, settled),
         ]
     )
 
@@ -201,24 +203,6 @@ def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return pc.is_in(values, value_set=pa.array(wanted)).to_numpy(False)
 
 
-def _post(receivers: np.ndarray, sender: int, values: np.ndarray) -> pa.Table:
-    """One message for each run of ``values`` with the same receiver."""
-    heads = np.flatnonzero(arrays.run_heads(receivers))
-    return pa.table(
-        {
-            "receiver": receivers[heads].astype(np.int64),
-            "sender": np.full(len(heads), sender),
-            "content": arrays.to_binary(values, np.append(heads, len(values))),
-        }
-    )
-
-
-def _open(mail: pa.Table, dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all messages, and the sender of each."""
-    values, offsets = arrays.from_binary(mail["content"], dtype)
-    return values, np.repeat(mail["sender"].to_numpy(), np.diff(offsets))
-
-
 def _without_spans(
     texts: pa.Array, words: Words, owners: np.ndarray, begin: np.ndarray, end: np.ndarray
 ) -> pa.Array:

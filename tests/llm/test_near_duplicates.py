@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from parcelweave.llm import near_duplicates
-from parcelweave.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
+from parcelweave.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from parcelweave.llm.set_sketch import SetSketch
+from parcelweave.llm.shingles import Likeness
 from tests.llm.made_up import ODD_TEXTS, by_id, edited, prose, table, words_in
 
 CHAIN = words_in(prose(5, 400))
@@ -52,7 +53,10 @@ def test_groups_equal_brute_force(spark, width, block_shingles):
     assert by_id(found) == brute_force(rows, width)
 
 
-def test_a_heap_of_near_copies_costs_a_few_rows_each_and_no_second_round(spark, monkeypatch):
+@pytest.mark.parametrize("are_copies, rows_each", [(True, 5), (False, 8)])
+def test_near_copies_and_templated_pages_need_no_second_round(
+    spark, monkeypatch, are_copies, rows_each
+):
     shipped, connect = [], near_duplicates._connect_in_tiles
 
     def counting(seated, likeness):
@@ -60,11 +64,15 @@ def test_a_heap_of_near_copies_costs_a_few_rows_each_and_no_second_round(spark,
         return connect(seated, likeness)
 
     monkeypatch.setattr(near_duplicates, "_connect_in_tiles", counting)
-    rows = [(n, edited(prose(2, 200), n, 1)) for n in range(2000)]
+    shared = prose(2, 200)
+    rows = [
+        (n, edited(shared, n, 1) if are_copies else f"{shared} {prose(10 + n, 60)}")
+        for n in range(2000)
+    ]
     found = near_duplicate_groups(table(spark, rows), block_shingles=100_000)
-    assert {row.component_id for row in found.collect()} == {0}
+    assert {row.component_id for row in found.collect()} == set(range(1 if are_copies else 2000))
     first_round, second_round = shipped
-    assert first_round < 5 * len(rows) and second_round == 0
+    assert first_round < rows_each * len(rows) and second_round == 0
 
 
 def test_one_of_repeated_rows_stays_and_missing_ids_are_kept(spark):
