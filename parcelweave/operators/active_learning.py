@@ -51,9 +51,13 @@ class Candidates:
     """The candidate pairs of two tables, between groups of records equal in ``columns``."""
 
     def __init__(self, messy: DataFrame, canonical: DataFrame, columns: Sequence[str]):
+        def fold(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+            copies = Copies(records, columns)
+            return copies.representatives, materialize(copies.members)
+
         self._records = messy, canonical
-        folding = (partial(Copies, records, columns) for records in self._records)
-        self._copies = concurrently(messy.sparkSession, *folding)
+        folding = (partial(fold, records) for records in self._records)
+        self._groups, self._members = zip(*concurrently(messy.sparkSession, *folding))
 
     def least_sure(self, model: LinkModel, labelled: DataFrame, size: int) -> DataFrame:
         """``least_sure`` of all that have no verdict yet, with both addresses for people to read.
@@ -61,48 +65,56 @@ class Candidates:
         Clear matches and clear misses are nearly all pairs, so they are set aside at once, unless
         too few others are found.
         """
-        labelled, groups = labelled.select(*PAIR), [side.representatives for side in self._copies]
+        labelled = labelled.select(*PAIR)
+        unfold = self.unfolder(labelled, size)
         for limit in _MARGINS:
-            scored = pairs_above(*groups, model, None if limit is None else 0.5 - limit - 1e-9)
+            lowest = None if limit is None else 0.5 - limit - 1e-9
+            scored = pairs_above(*self._groups, model, lowest)
             doubtful = materialize(scored if limit is None else scored.where(margin() < limit))
-            unfolded = self.unfold(self._shortlist(doubtful, labelled, size), labelled, size)
+            unfolded = unfold(_shortlist(doubtful, labelled, size))
             queue = materialize(least_sure(unfolded.join(labelled, list(PAIR), "left_anti"), size))
             if queue.count() == size:
                 break
         return attach_records(queue, *self._records).select(*QUEUE_COLUMNS)
 
-    def unfold(self, folded: DataFrame, labelled: DataFrame, size: int) -> DataFrame:
-        """The record pairs in pairs of groups, unless ``size`` unlabelled ones surely precede."""
-        sides = zip(self._copies, PAIR)
-        left, right = (_leading_members(copies, labelled, side, size) for copies, side in sides)
-        widths = self._copies[1].representatives.selectExpr("gid AS canonical_id", "copies")
-        half_unfolded = (
-            balanced_join(lookup_join(folded, widths, ["canonical_id"]), left, ["messy_id"])
-            .selectExpr("gid AS messy_id", "canonical_id", "confidence", "free * copies AS ahead")
-            .where(F.col("ahead") < size)
-        )
-        pairs = balanced_join(materialize_if_large(half_unfolded), right, ["canonical_id"])
-        near_the_top = pairs.where(F.col("ahead") + F.col("free") < size)
-        return near_the_top.selectExpr("messy_id", "gid AS canonical_id", "confidence")
-
-    def _shortlist(self, folded: DataFrame, labelled: DataFrame, size: int) -> DataFrame:
-        """A pair of groups goes by the ids of its first pair, so unless that one has a verdict, it
-        can only reach the queue from among the first ``size``."""
-        untouched = least_sure(folded.join(labelled, list(PAIR), "left_anti"), size)
-        return materialize(untouched.union(folded.join(labelled, list(PAIR), "left_semi")))
-
-
-def _leading_members(copies: Copies, labelled: DataFrame, side: str, size: int) -> DataFrame:
+    def unfolder(self, labelled: DataFrame, size: int) -> Callable[[DataFrame], DataFrame]:
+        """From pairs of groups to their record pairs, unless ``size`` unlabelled ones precede."""
+        sides = zip(self._members, PAIR)
+        leading = (partial(_leading_members, rows, labelled, side, size) for rows, side in sides)
+        left, right = concurrently(labelled.sparkSession, *leading)
+        widths = self._groups[1].selectExpr("gid AS canonical_id", "copies")
+
+        def unfold(folded: DataFrame) -> DataFrame:
+            half_unfolded = materialize_if_large(
+                balanced_join(lookup_join(folded, widths, ["canonical_id"]), left, ["messy_id"])
+                .selectExpr("gid messy_id", "canonical_id", "confidence", "free * copies AS ahead")
+                .where(F.col("ahead") < size)
+            )
+            pairs = balanced_join(half_unfolded, right, ["canonical_id"])
+            near_the_top = pairs.where(F.col("ahead") + F.col("free") < size)
+            return near_the_top.selectExpr("messy_id", "gid AS canonical_id", "confidence")
+
+        return unfold
+
+
+def _shortlist(folded: DataFrame, labelled: DataFrame, size: int) -> DataFrame:
+    """A pair of groups goes by the ids of its first record pair. Unless that one has a verdict, it
+    can therefore reach the queue only from among the first ``size``."""
+    untouched = least_sure(folded.join(labelled, list(PAIR), "left_anti"), size)
+    return materialize(untouched.union(folded.join(labelled, list(PAIR), "left_semi")))
+
+
+def _leading_members(members: DataFrame, labelled: DataFrame, side: str, size: int) -> DataFrame:
     """Each group's records, with how many ``free`` of any verdict precede, while under ``size``."""
     judged = labelled.select(F.col(side).alias("gid"))
     in_order = Window.partitionBy("representative").orderBy("gid")
-    free = copies.members.join(judged, "gid", "left_anti")
+    free = members.join(judged, "gid", "left_anti")
     first_free = free.withColumn("nth", F.row_number().over(in_order)).where(F.col("nth") <= size)
-    others = copies.members.join(judged, "gid", "left_semi")
+    others = members.join(judged, "gid", "left_semi")
     before = F.count("nth").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     members = first_free.unionByName(others, allowMissingColumns=True)
     members = members.select(F.col("representative").alias(side), "gid", before.alias("free"))
-    return materialize_if_large(members.where(F.col("free") < size))
+    return materialize(members.where(F.col("free") < size))
 
 
 def label_actively(

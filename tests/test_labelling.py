@@ -135,4 +135,4 @@ def test_a_pile_of_copies_is_unfolded_only_as_far_as_the_queue_reaches(spark):
     assert sorted(row[:2] for row in queue.collect()) == list(islice(unjudged, 50))
 
     folded = spark.sql("SELECT 0L messy_id, 0L canonical_id, 0.5D confidence")
-    assert candidates.unfold(folded, labelled.limit(0), 50).count() == 50
+    assert candidates.unfolder(labelled.limit(0), 50)(folded).count() == 50
