@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -39,11 +40,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The functions of the job modules that take a session first, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -51,7 +52,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def make_parser() -> argparse.ArgumentParser:
+def make_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="parcelweave", description=__doc__)
     parser.add_argument(
         "--systems",
@@ -59,7 +60,7 @@ def make_parser() -> argparse.ArgumentParser:
         help="a JSON file that lists further Transverse Mercator systems to choose by SRID",
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         command = commands.add_parser(
             name, help=job.__doc__.splitlines()[0], description=job.__doc__
         )
@@ -89,9 +90,11 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(make_parser().parse_args(arguments))
-    job, folder = jobs()[options.pop("job")], options.pop("result")
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
+    options = vars(make_parser(modules).parse_args(arguments))
+    job, folder = jobs(modules)[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("parcelweave").setLevel(logging.INFO)
     spark = build_session()

@@ -245,7 +245,7 @@ def widen_blocking(
     store.save_document("widened_model", widened.to_document())
     picked = {pick.rule_name: (pick.pick_no, pick.newly_covered) for pick in picks}
     report = (
-        (name, cost, figures.covered_by(name), *picked.get(name, (None, None)))
+        (name, cost if cost < 2**63 else None, figures.covered_by(name), *picked.get(name, ()))
         for name, cost in sorted(figures.costs.items())
     )
     return small_table(spark, report, _WIDENING_SCHEMA)

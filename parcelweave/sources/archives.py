@@ -209,8 +209,8 @@ def stage_members(archives: DataFrame, folder: str, pattern: str = "*") -> Unpac
                 staged = f"{number}-{staged}"
             taken.add(staged)
             path = f"{folder}/{archive['archive_id']}/{staged}"
-            digest = hashlib.sha256()
-            with bundle.open(member) as source, create_in_task(path) as target:
+            source, digest = bundle.open(member), hashlib.sha256()
+            with create_in_task(path) as target:
                 while chunk := source.read(_READ_BYTES):
                     digest.update(chunk)
                     target.write(chunk)
