@@ -1,19 +1,21 @@
 """Jobs that apply one operator to the whole ``documents`` table of a data folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelweave.llm.byte_pairs import encode_documents, read_ranks
 from parcelweave.llm.columns import text_or_empty, words_of
 from parcelweave.llm.digest_index import DigestIndex
+from parcelweave.llm.licenses import scan_licenses
 from parcelweave.llm.lines import remove_repeated_lines
 from parcelweave.llm.near_duplicates import near_duplicate_groups
-from parcelweave.llm.packing import pack_documents, tokenize_documents
+from parcelweave.llm.packing import pack_documents, tokenize_documents, with_checksums
 from parcelweave.llm.quality_model import fit_quality_model, measure_signals
 from parcelweave.llm.quality_rules import apply_quality_rules
 from parcelweave.llm.shingles import Likeness
 from parcelweave.llm.substrings import remove_repeated_passages
-from parcelweave.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity_model
+from parcelweave.llm.tables import is_held_out, read_documents, read_training_labels
+from parcelweave.llm.toxicity import THRESHOLD, fit_toxicity_model
 from parcelweave.operators.skew import spread
 from parcelweave.sources.scratch import materialize
 
@@ -21,20 +23,6 @@ from parcelweave.sources.scratch import materialize
 QUALITY_THRESHOLD = 0.3
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
-
-
-def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id``, ``quality`` and ``toxic`` of the labelled documents that are not held out."""
-    return spark.read.parquet(f"{data_dir}/labels.parquet").where(~is_held_out())
-
-
-def is_held_out() -> Column:
-    """Marks the fifth of all documents whose labels no model learns from."""
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0).alias("held_out")
-
-
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier passage, and a digest of the others."""
     cut = remove_repeated_passages(read_documents(spark, data_dir))
@@ -65,13 +53,9 @@ def quality_scores(
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Score every document, having learned from those labelled toxic or clean."""
-    scored = learn_toxicity(spark, data_dir).score(spread(read_documents(spark, data_dir)))
-    return _predictions(scored, "toxicity", threshold)
-
-
-def learn_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    labels = read_training_labels(spark, data_dir)
-    return fit_toxicity_model(read_documents(spark, data_dir), labels)
+    documents = read_documents(spark, data_dir)
+    model = fit_toxicity_model(documents, read_training_labels(spark, data_dir))
+    return _predictions(model.score(spread(documents)), "toxicity", threshold)
 
 
 def _predictions(scored: DataFrame, score: str, threshold: float) -> DataFrame:
@@ -79,6 +63,11 @@ def _predictions(scored: DataFrame, score: str, threshold: float) -> DataFrame:
     return scored.select("doc_id", is_held_out(), F.col(score).alias("score"), predicted)
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license of each document, for a table that also gives each one's ``path``."""
+    return scan_licenses(spread(read_documents(spark, data_dir)))
+
+
 def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, ranks_file: str | None = None
 ) -> DataFrame:
@@ -108,11 +97,3 @@ def sequence_packing(
     """Where each piece of each document lies in the training sequences, with a checksum."""
     documents = spread(read_documents(spark, data_dir))
     return with_checksums(pack_documents(tokenize_documents(documents, tokenizer_file))).drop("ids")
-
-
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """The pieces of ``pack_documents`` with the ``ids_crc32`` of each."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
-    )

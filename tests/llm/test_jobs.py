@@ -1,6 +1,7 @@
 """The corpus jobs and the pipeline on the middle-sized tables."""
 
 import os
+from hashlib import sha256
 from pathlib import Path
 
 import duckdb
@@ -8,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from parcelweave.cli import main
 from parcelweave.llm import jobs
 from parcelweave.llm.sql import statement
+from parcelweave.llm.tables import read_training_labels
 from parcelweave.sources.store import TableStore
 from tests.llm.made_up import ODD_TEXTS, by_id, edited, prose
 from tests.support import assert_same_rows, read_rows, select
@@ -41,10 +44,23 @@ def test_classifier_is_accurate_on_held_out_labels(spark, corpus_dir, job, label
     held_out = [row for row in read_rows(corpus_dir, "labels") if scored[row["doc_id"]]["held_out"]]
     right = sum(scored[row["doc_id"]]["predicted"] == row[label] for row in held_out)
     assert right >= accuracy * len(held_out) > 0
-    learned_from = by_id(jobs.read_training_labels(spark, corpus_dir))
+    learned_from = by_id(read_training_labels(spark, corpus_dir))
     assert not any(scored[doc_id]["held_out"] for doc_id in learned_from)
 
 
+def test_the_command_line_runs_a_round_trip(spark, tiny_dir, output_dir):
+    main(["byte_pair_round_trip", tiny_dir, f"--result={output_dir}"], [jobs])
+    found = by_id(spark.read.parquet(output_dir))
+    for row in read_rows(tiny_dir, "documents"):
+        assert found[row["doc_id"]]["decoded_sha256"] == sha256(row["text"].encode()).hexdigest()
+
+
+def test_the_pipeline_takes_empty_tables(spark, tiny_dir, tmp_path):
+    for name in ("documents.parquet", "labels.parquet"):
+        pq.write_table(pq.read_table(f"{tiny_dir}/{name}")[:0], tmp_path / name)
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path, output_dir):
     # Cases made up for the test, the insults included, and added to the corpus.
     clean, one_line = prose(2, 300), prose(3, 300, per_line=300)
