@@ -10,18 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelweave.llm.columns import WORD, text_or_empty
-from parcelweave.llm.jobs import learn_toxicity, read_documents, with_checksums
 from parcelweave.llm.lines import remove_repeated_lines
 from parcelweave.llm.near_duplicates import drop_near_duplicates
-from parcelweave.llm.packing import pack_documents, tokenize_documents
+from parcelweave.llm.packing import pack_documents, tokenize_documents, with_checksums
 from parcelweave.llm.substrings import remove_repeated_passages
+from parcelweave.llm.tables import read_documents, read_training_labels
+from parcelweave.llm.toxicity import fit_toxicity_model
 from parcelweave.operators.skew import spread
 from parcelweave.sources.store import TableStore
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the folder's labels calls toxic."""
-    return learn_toxicity(spark, sf_dir).keep_clean(spread(docs))
+    model = fit_toxicity_model(read_documents(spark, sf_dir), read_training_labels(spark, sf_dir))
+    return model.keep_clean(spread(docs))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
