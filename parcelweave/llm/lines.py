@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelweave.functions import computed_once
 from parcelweave.llm.columns import WORD, document_rank, text_or_empty, with_fields
 
 WINDOW_LINES = 3
@@ -46,7 +47,8 @@ def remove_repeated_lines(documents: DataFrame, window: int = WINDOW_LINES) -> D
         F.size(removed).cast("long").alias("n_removed_lines"),
         _merged_spans(removed).alias("removed_spans"),
     )
-    return with_fields(rows, result, "row.*")
+    # A filter on the result would otherwise be pushed down, and split the text anew for each line.
+    return with_fields(rows, computed_once(result), "row.*")
 
 
 def _numbers(count: Column) -> Column:

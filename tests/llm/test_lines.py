@@ -49,5 +49,13 @@ def test_repeated_rows_are_one_document_and_missing_ids_come_last(spark):
     assert sorted(map(tuple, found), key=str) == [rows[1], rows[2], (None, "own")]
 
 
+def test_a_filter_on_the_result_does_not_repeat_the_work(spark):
+    def splits(rows) -> int:
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("split(")
+
+    cut = remove_repeated_lines(table(spark, [(1, "text")]))
+    assert splits(cut.where("text != '' AND n_removed_lines > 0")) == splits(cut) == 2
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(table(spark, [])).collect() == []
