@@ -34,8 +34,8 @@ THRESHOLD = 0.5
 WORST_WORDS = 3
 LANDMARKS = 512
 
-# What training gathers from its sample: possible insults, and clean words per round.
-_SUSPECTS, _CLEAN_WORDS, _ROUNDS = 20_000, 1500, 3
+# What training gathers from its sample: possible insults, and clean words for each fit.
+_SUSPECTS, _CLEAN_WORDS, _FITS = 20_000, 1500, 3
 # A possible insult is at least this many times as common in toxic texts as in clean ones.
 _MIN_LIFT = 30
 # So many suspects can two texts have in common without being copies.
@@ -194,7 +194,7 @@ def _train(
 ) -> KernelMachine:
     """Alternate between fitting, and looking for more insults and for clean words like them."""
     chosen, harmless, machine = suspects.seeds(toxic_share, LANDMARKS // 2), clean_words(None), None
-    for _ in range(_ROUNDS):
+    for _ in range(_FITS):
         if machine:
             chosen = np.union1d(chosen, suspects.witnesses(machine, toxic_share))
             pool = pa.array(sorted({*harmless, *clean_words(machine)}), pa.string())

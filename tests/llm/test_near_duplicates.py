@@ -54,7 +54,7 @@ def test_groups_equal_brute_force(spark, width, block_shingles):
 
 
 @pytest.mark.parametrize("are_copies, rows_each", [(True, 5), (False, 8)])
-def test_near_copies_and_templated_pages_need_no_second_round(
+def test_near_copies_and_templated_pages_need_no_second_pass(
     spark, monkeypatch, are_copies, rows_each
 ):
     shipped, connect = [], near_duplicates._connect_in_tiles
@@ -71,8 +71,8 @@ def test_near_copies_and_templated_pages_need_no_second_round(
     ]
     found = near_duplicate_groups(table(spark, rows), block_shingles=100_000)
     assert {row.component_id for row in found.collect()} == set(range(1 if are_copies else 2000))
-    first_round, second_round = shipped
-    assert first_round < rows_each * len(rows) and second_round == 0
+    first_pass, second_pass = shipped
+    assert first_pass < rows_each * len(rows) and second_pass == 0
 
 
 def test_one_of_repeated_rows_stays_and_missing_ids_are_kept(spark):
