@@ -10,6 +10,7 @@ records with one text only those are compared whose position lets them win (see
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from parcelweave.operators.pruning import (
 )
 from parcelweave.operators.validation import require_columns
 from parcelweave.session import concurrently
-from parcelweave.sources.scratch import materialize
+from parcelweave.sources.scratch import materialize, materialize_result
 
 LINK_COLUMNS = ("messy_id", "canonical_id", "confidence")
 # A rule is crowded if it gives more pairs than both of these: per record, and in all.
@@ -190,8 +191,8 @@ def best_matches_of_copies(
         blocks = plan_block_join(rest, targets, model, above, whole.crowded_rules)
         return sure.join(settled, "messy_id", "left_semi").unionByName(ranked(blocks, above))
 
-    found = search(threshold) if whole.crowded_rules else ranked(whole, threshold)
-    return copies.unfold(materialize(found), "messy_id")
+    steps = partial(search, threshold) if whole.crowded_rules else partial(ranked, whole, threshold)
+    return copies.unfold(materialize_result(messy.sparkSession, steps), "messy_id")
 
 
 def link(
