@@ -67,7 +67,7 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("a window needs at least one token")
-    pieces = materialize(_cut_at_windows(tokenized, window))
+    pieces = materialize(_cut_at_windows(tokenized, window), compression="zstd")
     histogram = np.zeros(window + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
