@@ -27,6 +27,8 @@ WINDOW_TOKENS = 1024
 END_ID = 0
 MAX_PADDING = 0.05
 _ID_BYTES = 4
+# The library holds about a kilobyte for each text of a call, however short.
+_TEXTS_PER_CALL = 4096
 # The pieces of one length are numbered in stripes, since most pieces may have the same length.
 _MIN_STRIPES, _STRIPE_PIECES = 256, 20_000
 
@@ -123,9 +125,12 @@ def _encoder(spark: SparkSession, definition: str) -> ArrayFunction:
     shipped = spark.sparkContext.broadcast(tokenizer)
 
     def encode(texts: pa.Array) -> pa.Array:
-        strings = texts.cast(pa.string()).to_pylist()
-        encodings = shipped.value.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        lists = [pa.array([], pa.list_(pa.int32()))]
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            strings = texts[start : start + _TEXTS_PER_CALL].cast(pa.string()).to_numpy(False)
+            encodings = shipped.value.encode_batch_fast(list(strings), add_special_tokens=False)
+            lists.append(pa.array([encoding.ids for encoding in encodings], lists[0].type))
+        return pa.concat_arrays(lists)
 
     return by_segments(spark, encode) if _splits_at_segments(json.loads(definition)) else encode
 
