@@ -72,10 +72,11 @@ class DigestIndex:
         """
         identity = F.col("doc_id").cast("long"), text_digest(text_or_empty()).alias("digest")
         digests = materialize(documents.select(*identity))
-        groups = digests.groupBy("digest")
-        newcomers = self.unseen(groups.agg(F.max("doc_id").alias("keep_id")))
-        newcomers.write.insertInto(self.table)
-        verdicts = materialize(self._merge(groups.agg(F.count("*").alias("group_size")), "inner"))
+        summary = F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        # Stored first, or the optimizer would join every copy of a text before grouping them.
+        groups = materialize(digests.groupBy("digest").agg(*summary))
+        self.unseen(groups.drop("group_size")).write.insertInto(self.table)
+        verdicts = materialize(self._merge(groups.drop("keep_id"), "inner"))
         return lookup_join(digests, verdicts, ["digest"]).select(
             "doc_id",
             "keep_id",
