@@ -160,6 +160,7 @@ def label_actively(
             queue = store.replace("review_queue", queue)
             if (verdicts := ask(queue)) is None:
                 break
+            verdicts = materialize(verdicts)
             labels = update_label_store(store, verdicts)
             known = examples()
             figures, retrained = concurrently(

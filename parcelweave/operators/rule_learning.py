@@ -33,7 +33,7 @@ SKETCH_BUCKETS = 8192
 PICK_SCHEMA = (
     "pick_no int, rule_name string, pairs bigint, newly_covered bigint, left_uncovered bigint"
 )
-_KEY = ("rule_index", "first", "second")
+_KEY = ("rule_index", "key")
 _WIDE_COUNT = "decimal(19, 0)"
 
 
@@ -70,17 +70,18 @@ def _keys(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Each value is derived once and stands in as a 64-bit hash, which groups much faster than text.
     """
 
-    def stacked(rows: DataFrame, by_word: bool) -> Iterator[DataFrame]:
+    def listed_keys(rows: DataFrame, by_word: bool) -> Iterator[DataFrame]:
         chosen = {index: rule for index, rule in enumerate(rules) if (EACH_WORD in rule) == by_word}
         if names := _predicates(chosen.values()):
             texts = rows.select(*(n if n == EACH_WORD else PREDICATES[n].text() for n in names))
             hashed = (f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in names)
-            keys = ", ".join(f"{index}, {rule[0]}, {rule[-1]}" for index, rule in chosen.items())
-            yield texts.toDF(*names).selectExpr(*hashed).selectExpr(f"stack({len(chosen)}, {keys})")
+            keys = ", ".join(f"{rule[0]} ^ shiftleft({rule[-1]}, 1)" for rule in chosen.values())
+            listed = texts.toDF(*names).selectExpr(*hashed).selectExpr(f"posexplode(array({keys}))")
+            yield listed.selectExpr(f"array({', '.join(map(str, chosen))})[pos]", "col")
 
-    parts = list(stacked(records, by_word=False))
+    parts = list(listed_keys(records, by_word=False))
     if EACH_WORD in _predicates(rules):
-        parts += stacked(records.withColumn(EACH_WORD, F.explode(each_word())), by_word=True)
+        parts += listed_keys(records.withColumn(EACH_WORD, F.explode(each_word())), by_word=True)
     return reduce(DataFrame.union, parts).toDF(*_KEY).dropna()
 
 
