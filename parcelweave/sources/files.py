@@ -183,13 +183,28 @@ def _concatenate(written: DataFrame) -> None:
     spark = written.sparkSession
     names = written.repartition("path").sortWithinPartitions("path", "part").toLocalIterator()
     for path, rows in groupby(names, itemgetter("path")):
-        system, target = hadoop_path(spark, path)
-        system.create(target, False).close()
-        parts = (hadoop_path(spark, row["part"])[1] for row in rows if row["part"])
-        while some := list(islice(parts, _PARTS_PER_CALL)):
-            sources = spark.sparkContext._gateway.new_array(_path_class(spark), len(some))
-            sources[:] = some
-            system.concat(target, sources)
-            # Not every file system uses up the parts that it joins.
-            for part in some:
-                system.delete(part, False)
+        _join_parts(spark, path, (row["part"] for row in rows if row["part"]))
+
+
+def _join_parts(spark: SparkSession, path: str, parts: Iterator[str]) -> None:
+    """Join in a tree of calls that each fill a new file, as some file systems cannot append."""
+    joined = []
+    while some := list(islice(parts, _PARTS_PER_CALL)):
+        joined.append(f"{some[0]}-on")
+        _join_at_once(spark, joined[-1], some)
+    if len(joined) > _PARTS_PER_CALL:
+        _join_parts(spark, path, iter(joined))
+    else:
+        _join_at_once(spark, path, joined)
+
+
+def _join_at_once(spark: SparkSession, path: str, parts: list[str]) -> None:
+    system, target = hadoop_path(spark, path)
+    sources = spark.sparkContext._gateway.new_array(_path_class(spark), len(parts))
+    sources[:] = list(map(_path_class(spark), parts))
+    system.create(target, False).close()
+    if parts:
+        system.concat(target, sources)
+    # Not every file system uses up the parts that it joins.
+    for part in sources:
+        system.delete(part, False)
