@@ -3,18 +3,18 @@
 See Sarawagi and Bhamidipaty, "Interactive Deduplication Using Active Learning" (KDD 2002).
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelweave.operators.blocking import attach_records
+from parcelweave.operators.blocking import Rule, attach_records, once_per_pair
 from parcelweave.operators.copies import Copies
 from parcelweave.operators.features import TEXT_AND_POSITION_EVIDENCE, Evidence
 from parcelweave.operators.labels import PAIR, is_match, judged_pairs, update_label_store
-from parcelweave.operators.matching import pairs_above
+from parcelweave.operators.matching import pairs_above, plan_block_join
 from parcelweave.operators.model import Classifier, LinkModel
 from parcelweave.operators.skew import balanced_join, lookup_join, materialize_if_large
 from parcelweave.operators.training import NotEnoughLabels, as_examples, fit_classifier
@@ -31,7 +31,7 @@ _PROGRESS_SCHEMA = (
 )
 _NO_LABELS = "messy_id bigint, canonical_id bigint"
 # Doubtful pairs are looked for within these distances of 0.5 in turn, and last of all everywhere.
-_MARGINS = (0.2, 0.45, None)
+_MARGINS = (0.2, 0.45)
 
 # Shows people a queue and returns their verdicts, on it or on other pairs; None once they stop.
 Annotators = Callable[[DataFrame], DataFrame | None]
@@ -55,28 +55,39 @@ class Candidates:
             copies = Copies(records, columns)
             return copies.representatives, materialize(copies.members)
 
-        self._records = messy, canonical
+        self._records, self._known = (messy, canonical), {}
         folding = (partial(fold, records) for records in self._records)
         self._groups, self._members = zip(*concurrently(messy.sparkSession, *folding))
 
-    def least_sure(self, model: LinkModel, labelled: DataFrame, size: int) -> DataFrame:
-        """``least_sure`` of all that have no verdict yet, with both addresses for people to read.
+    def remember(self, rules: tuple[Rule, ...], evidence: Evidence) -> None:
+        """Measure all candidates once for many classifiers, unless their blocks are crowded."""
+        untrained = Classifier(evidence, 0.0, dict.fromkeys(evidence.features, 0.0))
+        blocks = plan_block_join(*self._groups, LinkModel(rules, untrained))
+        if not blocks.crowded_rules:
+            featured = evidence.add_to(once_per_pair(blocks.joined(), rules))
+            self._known[rules, evidence] = materialize(featured.select(*PAIR, *evidence.features))
 
-        Clear matches and clear misses are nearly all pairs, so they are set aside at once, unless
-        too few others are found.
-        """
+    def least_sure(self, model: LinkModel, labelled: DataFrame, size: int) -> DataFrame:
+        """``least_sure`` of all that have no verdict yet, with both addresses for people to see."""
         labelled = labelled.select(*PAIR)
         unfold = self.unfolder(labelled, size)
-        for limit in _MARGINS:
-            lowest = None if limit is None else 0.5 - limit - 1e-9
-            scored = pairs_above(*self._groups, model, lowest)
-            doubtful = materialize(scored if limit is None else scored.where(margin() < limit))
+        for doubtful in self._ever_less_doubtful(model):
             unfolded = unfold(_shortlist(doubtful, labelled, size))
             queue = materialize(least_sure(unfolded.join(labelled, list(PAIR), "left_anti"), size))
             if queue.count() == size:
                 break
         return attach_records(queue, *self._records).select(*QUEUE_COLUMNS)
 
+    def _ever_less_doubtful(self, model: LinkModel) -> Iterator[DataFrame]:
+        """Scored pairs within ever wider margins, and last all. Clear cases are nearly all."""
+        if featured := self._known.get((model.rules, model.classifier.evidence)):
+            yield featured.select(*PAIR, model.classifier.confidence().alias("confidence"))
+            return
+        for limit in _MARGINS:
+            scored = pairs_above(*self._groups, model, 0.5 - limit - 1e-9)
+            yield materialize(scored.where(margin() < limit))
+        yield materialize(pairs_above(*self._groups, model, None))
+
     def unfolder(self, labelled: DataFrame, size: int) -> Callable[[DataFrame], DataFrame]:
         """From pairs of groups to their record pairs, unless ``size`` unlabelled ones precede."""
         sides = zip(self._members, PAIR)
@@ -135,6 +146,7 @@ def label_actively(
     """
     spark = store.spark
     candidates = Candidates(messy, canonical, sorted({*model.columns, *evidence.columns}))
+    candidates.remember(model.rules, evidence)
     saved = store.load_document("classifier") if store.exists("classifier") else {}
     classifier = Classifier.from_document(saved) if saved else model.classifier
     labels = store.read("labels") if store.exists("labels") else small_table(spark, [], _NO_LABELS)

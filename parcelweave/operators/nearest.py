@@ -37,22 +37,19 @@ def nearest_within(
 
     Only records that agree in the columns ``alike`` are each other's neighbors.
     """
-    steps = partial(_nearest, messy, canonical, radius_km, alike)
-    return materialize_result(messy.sparkSession, steps)
-
-
-def _nearest(
-    messy: DataFrame, canonical: DataFrame, radius_km: float, alike: Sequence[str]
-) -> DataFrame:
     placed = F.col("lng").isNotNull()
     columns = "lng", "lat", F.xxhash64(F.lit(0), *alike).alias("kind")
     queries = materialize(as_side(messy.where(placed).select("gid", *columns), MESSY))
     spots = materialize_if_large(
         canonical.where(placed).groupBy(*columns).agg(F.min("gid").alias("canonical_id"))
     )
-    close = materialize(_search(queries, spots, _FIRST_REACH * radius_km))
+
+    def search(some: DataFrame, km: float) -> DataFrame:
+        return materialize_result(messy.sparkSession, partial(_search, some, spots, km))
+
+    close = search(queries, _FIRST_REACH * radius_km)
     others = materialize_if_large(queries.join(close, "messy_id", "left_anti"))
-    return close.unionByName(_search(others, spots, radius_km))
+    return close.unionByName(search(others, radius_km))
 
 
 def _search(queries: DataFrame, spots: DataFrame, radius_km: float) -> DataFrame:

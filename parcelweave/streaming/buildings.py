@@ -4,6 +4,7 @@ A table keeps to the model that first linked it; a run with another is refused.
 """
 
 from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from parcelweave.operators.matching import apply_links, link
 from parcelweave.operators.model import LinkModel
 from parcelweave.plans.inputs import Inputs, comparable
 from parcelweave.plans.linking import link_notes, model_behind
+from parcelweave.session import concurrently
 from parcelweave.sources.keyed import laid_out_by, narrowed_to
 from parcelweave.sources.scratch import materialize
 from parcelweave.sources.store import Notes, TableStore
@@ -41,15 +43,19 @@ def _linker(
     """
     vocabulary, table = inputs.vocabulary, "address_blocks"
     made_from = inputs.signatures("addresses", "address_terms") | link_notes(model)
-    if store.notes(table) != made_from:
+
+    @cache
+    def address_blocks() -> DataFrame:
+        if store.notes(table) == made_from:
+            return store.read(table)
         records = vocabulary.standardize(inputs.link_records(CANONICAL))
         entries = block_map(records.select("gid", *model.columns), model.rules)
-        store.replace(table, laid_out_by(entries, "block_key"), made_from)
-    blocks = store.read(table)
+        return store.replace(table, laid_out_by(entries, "block_key"), made_from)
 
     def linked(buildings: DataFrame) -> DataFrame:
         prepared = prepare_building_layer(buildings)
-        messy = comparable(prepared, MESSY, vocabulary, model)
+        standardize = partial(comparable, prepared, MESSY, vocabulary, model)
+        messy, blocks = concurrently(store.spark, standardize, address_blocks)
         entries = narrowed_to(blocks, block_map(messy, model.rules).select("block_key"))
         return apply_links(prepared, link(messy, entries, model))
 
