@@ -34,6 +34,7 @@ def map_texts(
         for batch in batches:
             for part in slabs(pc.binary_length(batch).to_numpy(), slab_bytes):
                 yield function(batch[part])
+                pa.default_memory_pool().release_unused()
 
     # Otherwise the optimizer copies the call into every filter on its result.
     return F.arrow_udf(by_slab, result_type).asNondeterministic()(texts.cast("binary"))
