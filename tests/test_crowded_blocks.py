@@ -148,14 +148,16 @@ def test_a_block_of_one_text_is_ranked_from_few_pairs(spark, monkeypatch, model,
         km = brute_force.haversine(a, b)
         return 1 / (1 + math.exp(7.2 * km / (km + 0.01) - 8.7))
 
+    def counting(pairs, *settings):
+        joined.append(pairs.count())
+        return score(pairs, *settings)
+
     joined, score = [], matching.scores_above
-    monkeypatch.setattr(
-        matching, "scores_above", lambda pairs, *how: joined.append(pairs) or score(pairs, *how)
-    )
+    monkeypatch.setattr(matching, "scores_above", counting)
     messy, canonical = street(1), street(2)
     sides = as_frame(spark, messy), as_frame(spark, canonical)
     found = matching.best_matches(*sides, model, n, threshold)
-    assert sum(pairs.count() for pairs in joined) < 200 * len(messy)
+    assert sum(joined) < 200 * len(messy)
 
     confidence = brute_force.confidence if model == DEFAULT_MODEL else learned_confidence
     wanted = [
