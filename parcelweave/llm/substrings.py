@@ -27,11 +27,15 @@ from parcelweave.llm.columns import document_rank, text_or_empty, with_fields
 from parcelweave.llm.hashing import mix
 from parcelweave.llm.messages import MESSAGES, at_most_twice, open_mail, post
 from parcelweave.llm.words import Words, spaced, split_words, window_hashes
+from parcelweave.sources.scratch import materialize
 
 WINDOW_WORDS = 20
 MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 << 20, 64 << 20
 # Text that a block should hold for each shard, so that its messages are worth their overhead.
 _BYTES_PER_MESSAGE = 100
+# What a row weighs beside its text.
+_ROW_BYTES = 20
+_IDENTITY_BITS = 62
 # With three rows of four counters per window, about 1% of single windows pass as repeated.
 SKETCH_DEPTH, COUNTERS_PER_WINDOW = 3, 4
 
@@ -52,7 +56,7 @@ def remove_repeated_passages(
     ``n_words``, ``n_removed`` and ``removed_spans``, half-open ranges of word positions from 0.
 
     Every row is returned. Null texts stay null, and texts shorter than a window stay whole. Rows
-    without an id come last. Rows with equal ids are taken in a fixed order, so a repeated row is a
+    without an id come last. Equal ids are ordered by a hash of the row, and a repeated row is a
     later copy. ``documents`` is read more than once and must be deterministic.
 
     A task holds one block of about ``block_bytes`` of text, or one longer text, in thirty times
@@ -61,15 +65,8 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    size = documents.agg(F.sum(F.octet_length(text_or_empty()) + window)).first()[0] or 0
-    fitting = min(max(math.isqrt(size * _BYTES_PER_MESSAGE), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
-    steps = _Steps(window, shards=size // (block_bytes or fitting) + 1)
-    dealt = documents.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps.shards)).alias("block"),
-        document_rank().alias("rank"),
-        F.col("text").cast("string").cast("binary").alias("text"),
-        F.struct("*").withField("text", F.lit("")).alias("row"),
-    )
+    dealt, shards = deal_into_blocks(documents, block_bytes)
+    steps = _Steps(window, shards)
     result = dealt.select("row", "text").schema
     result = result.add("n_words", "long").add("n_removed", "long")
     result = result.add("removed_spans", result.fromDDL(_SPANS))
@@ -88,6 +85,42 @@ def remove_repeated_passages(
     return with_fields(cut, F.struct(text, "n_words", "n_removed", "removed_spans"), "row.*")
 
 
+def deal_into_blocks(documents: DataFrame, block_bytes: int | None = None) -> tuple[DataFrame, int]:
+    """Give each row a ``block``, and tell how many shards suit so much text.
+
+    Blocks are ranges of ``identity``, a hash of id and text, so their number does not change the
+    order of equal ids. If one row repeats often enough to overfill its block, the later copies are
+    spread over further blocks, which come after all others.
+    """
+    rows = documents.select(
+        F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - _IDENTITY_BITS).alias("identity"),
+        document_rank().alias("rank"),
+        F.col("text").cast("string").cast("binary").alias("text"),
+        F.struct("*").withField("text", F.lit("")).alias("row"),
+    )
+    weight = F.zeroifnull(F.length("text")).cast("long") + _ROW_BYTES
+    heaps = rows.groupBy("identity").agg(
+        F.sum(weight).alias("size"), (F.sum(weight) - F.max(weight)).alias("repeated")
+    )
+    size, most_repeated = heaps.agg(F.sum("size"), F.max("repeated")).fillna(0).first()
+    fitting = min(max(math.isqrt(size * _BYTES_PER_MESSAGE), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+    block_bytes = block_bytes or fitting
+    shards = size // block_bytes + 1
+    home = F.expr(f"identity DIV {2**_IDENTITY_BITS // shards + 1}")
+    if most_repeated <= block_bytes:
+        return rows.withColumn("block", home), shards
+
+    hot = materialize(heaps.where(F.col("repeated") > block_bytes).select("identity"))
+    # Only a stored number tells equal rows apart in the same way on every pass and every retry.
+    serial = F.monotonically_increasing_id()
+    copies = materialize(rows.join(hot, "identity", "semi").withColumn("serial", serial))
+    firsts = materialize(copies.groupBy("identity").agg(F.min("serial").alias("first")))
+    away = shards + F.pmod(F.xxhash64("serial"), F.lit(shards))
+    block = F.when(F.col("serial") == F.col("first"), home).otherwise(away)
+    others = rows.join(hot, "identity", "anti").withColumn("block", home)
+    return others.union(copies.join(firsts, "identity").select(*rows.columns, block)), shards
+
+
 def estimated_repeated(keys: np.ndarray) -> np.ndarray:
     """Count ``keys`` in a count-min sketch, and mark those whose estimate is 2 or more."""
     width = COUNTERS_PER_WINDOW * len(keys) + 1
@@ -195,7 +228,7 @@ def _later_occurrences(mail: pa.Table) -> pa.Table:
 
 def _read(block: pa.Table) -> tuple[pa.Table, Words]:
     """The block in the one order that all passes number its words by."""
-    block = block.sort_by([("rank", "ascending"), ("text", "ascending")])
+    block = block.sort_by([(name, "ascending") for name in ("rank", "identity", "text")])
     return block, split_words(block["text"].fill_null(b""))
 
 

@@ -1,7 +1,14 @@
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from parcelweave.llm.substrings import estimated_repeated, remove_repeated_passages
+from parcelweave.llm.substrings import (
+    deal_into_blocks,
+    estimated_repeated,
+    remove_repeated_passages,
+)
 from tests.llm.made_up import ODD_TEXTS, by_id, edited, prose, table, words_in
 
 PASSAGE = prose(2, 60)
@@ -50,6 +57,23 @@ def test_repeated_rows_and_missing_ids_are_later_copies(spark):
     assert {*map(tuple, found)} == {(None, "a\tb c"), (7, PASSAGE), (7, "")}
 
 
+def test_a_row_repeated_very_often_overfills_no_block_and_changes_no_result(spark):
+    shared = prose(5, 30)
+    rows = [*[(7, PASSAGE), (None, None)] * 600, *((7, f"{shared} end{n}") for n in range(9))]
+    documents = table(spark, rows)
+    blocks = deal_into_blocks(documents, 10_000)[0].groupBy("block")
+    sizes = blocks.agg(F.sum(F.length("text")).alias("size"))
+    assert sizes.agg(F.max("size")).first()[0] < 20_000
+
+    in_many, in_one = (
+        Counter(remove_repeated_passages(documents, 20, size).select("doc_id", "text").collect())
+        for size in (10_000, 1 << 22)
+    )
+    assert in_many == in_one
+    assert [in_many[row] for row in ((7, PASSAGE), (7, ""), (None, None))] == [1, 599, 600]
+    assert sum(shared in text for _, text in in_many if text) == 1
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
 
