@@ -7,6 +7,7 @@ merged against it without shuffling it, and only their unseen digests are append
 import hashlib
 import json
 import string
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +86,17 @@ class DigestIndex:
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
 
+    def compact_into(self, root: str, buckets: int | None = None) -> Self:
+        """Copy the entries to a new index under ``root``, as one sorted file per bucket.
+
+        Each delivery adds a file to every bucket, so do this now and then, and with more
+        ``buckets`` once the index has outgrown its own. This index stays as it is, and a copy that
+        was stopped is completed by another call.
+        """
+        target = type(self)(self.spark, root, buckets or self.buckets)
+        target.unseen(self.entries()).write.insertInto(target.table)
+        return target
+
     def _merge(self, digests: DataFrame, how: str) -> DataFrame:
         aligned = digests.repartition(self.buckets, "digest")
         return aligned.join(self.entries().hint("merge"), "digest", how)

@@ -48,5 +48,20 @@ def test_index_outlives_its_catalog_entry_and_replays_change_nothing(spark, outp
         DigestIndex(spark, output_dir, buckets=8)
 
 
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_compaction_leaves_one_file_per_bucket_and_the_same_answers(spark, output_dir, buckets):
+    index = DigestIndex(spark, buckets=2)
+    for first in (0, 40):
+        index.deduplicate(table(spark, [(n, f"text {n}") for n in range(first, first + 40)]))
+    assert len(index.entries().inputFiles()) == 4
+
+    for _ in range(2):
+        compact = index.compact_into(output_dir, buckets)
+        assert sorted(compact.entries().collect()) == sorted(index.entries().collect())
+        assert len(compact.entries().inputFiles()) == (buckets or 2)
+    delivery = table(spark, [(99, "TEXT 5")])
+    assert_same_rows(compact.deduplicate(delivery), [answer(99, "text 5", 5, 1)])
+
+
 def test_empty_table(spark):
     assert DigestIndex(spark).deduplicate(table(spark, [])).collect() == []
