@@ -74,7 +74,7 @@ def _groups(texts: DataFrame, likeness: Likeness, block_shingles: int) -> DataFr
         .groupBy("digest", "n_shingles")
         .agg(F.min("node").alias("node"), F.first("buckets").alias("buckets"))
     )
-    links = _links(_circles(nodes), texts, likeness, block_shingles)
+    links = _links(_circles(nodes), _once_each(texts, sketched), likeness, block_shingles)
     components = connected_components(links).toDF("node", "component")
     lowest = nodes.join(components, "node", "left")
     lowest = materialize(lowest.selectExpr("digest", "coalesce(component, node) AS lowest"))
@@ -87,6 +87,12 @@ def _groups(texts: DataFrame, likeness: Likeness, block_shingles: int) -> DataFr
     )
 
 
+def _once_each(texts: DataFrame, sketched: DataFrame) -> DataFrame:
+    """``texts`` without repeated rows, which would all sit in one block. Few tables have any."""
+    repeated = sketched.where("node IS NOT NULL").groupBy("node").count().where("count > 1")
+    return texts if repeated.isEmpty() else texts.distinct()
+
+
 def _circles(nodes: DataFrame) -> DataFrame:
     """Each ``node`` with the ``anchor`` of every bucket that it shares with another.
 

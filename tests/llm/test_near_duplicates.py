@@ -53,17 +53,29 @@ def test_groups_equal_brute_force(spark, width, block_shingles):
     assert by_id(found) == brute_force(rows, width)
 
 
-@pytest.mark.parametrize("are_copies, rows_each", [(True, 5), (False, 8)])
-def test_near_copies_and_templated_pages_need_no_second_pass(
-    spark, monkeypatch, are_copies, rows_each
-):
-    shipped, connect = [], near_duplicates._connect_in_tiles
+@pytest.fixture
+def shipped(monkeypatch) -> list[int]:
+    """How many texts each pass sends to the tasks that compare them."""
+    counts, connect = [], near_duplicates._connect_in_tiles
 
     def counting(seated, likeness):
-        shipped.append(seated.count())
+        counts.append(seated.count())
         return connect(seated, likeness)
 
     monkeypatch.setattr(near_duplicates, "_connect_in_tiles", counting)
+    return counts
+
+
+def test_a_row_repeated_very_often_is_compared_once(spark, shipped):
+    text = prose(2, 200)
+    rows = [*[(4, text)] * 500, (3, edited(text, 0, 1))]
+    found = near_duplicate_groups(table(spark, rows)).collect()
+    assert [row.component_id for row in found] == [3] * len(rows)
+    assert shipped == [2]
+
+
+@pytest.mark.parametrize("are_copies, rows_each", [(True, 5), (False, 8)])
+def test_near_copies_and_templated_pages_need_no_second_pass(spark, shipped, are_copies, rows_each):
     shared = prose(2, 200)
     rows = [
         (n, edited(shared, n, 1) if are_copies else f"{shared} {prose(10 + n, 60)}")
