@@ -82,8 +82,9 @@ def fit_toxicity_model(
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     At most ``texts_per_label`` of each label are used, chosen by a hash of their id. Null labels
-    and ids are skipped, and a document labelled both ways is toxic. Without both labels, or any
-    word that tells them apart, the model gives every text the share of toxic ones.
+    and ids are skipped, a document labelled both ways is toxic, and of several texts under one id
+    the last in sort order counts. Without both labels, or any word that tells them apart, the model
+    gives every text the share of toxic ones.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
     with scratch_scope(documents.sparkSession):
@@ -92,8 +93,9 @@ def fit_toxicity_model(
             known.where(label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts_per_label)
             for label in ("toxic", "NOT toxic")
         ]
-        texts = documents.select("doc_id", "text")
-        sample = materialize(texts.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").distinct())
+        chosen = F.broadcast(drawn[0].union(drawn[1]))
+        texts = documents.select("doc_id", "text").join(chosen, "doc_id")
+        sample = materialize(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
         counts = F.count_if("toxic"), F.count_if(~F.col("toxic"))
         (toxic, clean), (all_toxic, all_clean) = (t.agg(*counts).first() for t in (sample, known))
         machine = _fit_machine(spread(sample), toxic, clean) if toxic and clean else None

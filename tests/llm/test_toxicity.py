@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from parcelweave.llm import toxicity
 from parcelweave.llm.string_kernel import DECAY, MAX_SKIPPED, SUBSEQUENCE_LENGTHS, kernel
 from parcelweave.llm.toxicity import ToxicityModel, fit_toxicity_model
 from parcelweave.sources.tables import small_table
@@ -65,6 +66,14 @@ def test_saved_model_keeps_clean_rows_as_they_are(spark, model):
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [2, 2, None]
 
 
+def test_the_sample_keeps_its_bound_if_one_id_has_many_texts(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(toxicity, "_fit_machine", lambda sample, *_: sizes.append(sample.count()))
+    documents = table(spark, [(n % 2, sentence(n)) for n in range(200)])
+    fit_toxicity_model(documents, small_table(spark, [(0, 0), (1, 1)], LABELS), texts_per_label=5)
+    assert sizes == [2]
+
+
 def test_nothing_is_toxic_after_an_empty_table(spark):
     model = fit_toxicity_model(table(spark, []), small_table(spark, [], LABELS))
     assert model.score(table(spark, [(1, "you scoundrel")])).first().toxicity < 0.5
