@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelweave.functions import computed_once
 from parcelweave.llm.columns import WORD, document_rank, text_or_empty, with_fields
+from parcelweave.sources.scratch import materialize
 
 WINDOW_LINES = 3
 _DOCUMENT = ["rank", "text_hash"]
@@ -32,7 +33,9 @@ def remove_repeated_lines(documents: DataFrame, window: int = WINDOW_LINES) -> D
         F.xxhash64("text").alias("text_hash"),
         F.struct("*").alias("row"),
     )
-    firsts = _first_places(_with_lines(rows, window), window)
+    # Only beside a stored aggregate can adaptive execution split the copies of a repeated row. Its
+    # arrays are far larger in memory than in their files, so it must not be broadcast.
+    firsts = materialize(_first_places(_with_lines(rows, window), window)).hint("merge")
     rows = _with_lines(rows.join(firsts, _DOCUMENT, "left"), window)
 
     filled, lines, removed = F.col("filled"), F.col("lines"), F.col("removed")

@@ -10,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from parcelweave.cli import main
-from parcelweave.llm import jobs
+from parcelweave.llm import jobs, lines
 from parcelweave.llm.sql import statement
 from parcelweave.llm.tables import read_training_labels
 from parcelweave.sources.store import TableStore
@@ -30,7 +30,9 @@ def test_job_returns_what_its_sql_states(spark, corpus_dir, job):
     assert_same_rows(job(spark, corpus_dir), select(duck, statement(job.__name__)))
 
 
-def test_line_dedup_runs_no_python(spark, corpus_dir):
+def test_line_dedup_runs_no_python(spark, corpus_dir, monkeypatch):
+    # With nothing stored on the way, the plan shows all steps.
+    monkeypatch.setattr(lines, "materialize", lambda rows: rows)
     plan = jobs.line_dedup(spark, corpus_dir)._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
 

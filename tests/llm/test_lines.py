@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -49,12 +50,30 @@ def test_repeated_rows_are_one_document_and_missing_ids_come_last(spark):
     assert sorted(map(tuple, found), key=str) == [rows[1], rows[2], (None, "own")]
 
 
+@pytest.fixture
+def small_partitions(spark):
+    """Let adaptive execution take a few kilobytes for a partition that is worth splitting."""
+    names = "skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"
+    for name in names:
+        spark.conf.set(f"spark.sql.adaptive.{name}", "1k")
+    yield
+    for name in names:
+        spark.conf.unset(f"spark.sql.adaptive.{name}")
+
+
+def test_a_row_repeated_very_often_is_split_between_tasks(spark, no_broadcast, small_partitions):
+    rows = [*[(None, "x\ny\nz\nown")] * 20_000, *((n, "x\ny\nz") for n in range(40))]
+    cut = remove_repeated_lines(table(spark, rows, clashing=False))
+    assert Counter(row.text for row in cut.collect()) == {"own": 20_000, "x\ny\nz": 1, "": 39}
+    assert "skew=true" in cut._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_filter_on_the_result_does_not_repeat_the_work(spark):
     def splits(rows) -> int:
         return rows._jdf.queryExecution().optimizedPlan().toString().count("split(")
 
     cut = remove_repeated_lines(table(spark, [(1, "text")]))
-    assert splits(cut.where("text != '' AND n_removed_lines > 0")) == splits(cut) == 2
+    assert splits(cut.where("text != '' AND n_removed_lines > 0")) == splits(cut) == 1
 
 
 def test_empty_table(spark):
