@@ -31,6 +31,7 @@ _ID_BYTES = 4
 _TEXTS_PER_CALL = 4096
 # The pieces of one length are numbered in stripes, since most pieces may have the same length.
 _MIN_STRIPES, _STRIPE_PIECES = 256, 20_000
+_PIECE = ("doc_id", "start", "doc_tokens", "ids")
 
 
 def tokenize_documents(
@@ -69,7 +70,7 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("a window needs at least one token")
-    pieces = materialize(_cut_at_windows(tokenized, window), compression="zstd")
+    pieces = materialize(_identified(_cut_at_windows(tokenized, window)), compression="zstd")
     histogram = np.zeros(window + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
@@ -166,16 +167,34 @@ def _cut_at_windows(tokenized: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _identified(pieces: DataFrame) -> DataFrame:
+    """Add an ``origin`` that only repeated pieces share, and a ``serial`` that tells them apart."""
+    origin, serial = F.xxhash64(*_PIECE), F.monotonically_increasing_id()
+    return pieces.withColumns({"origin": origin, "serial": serial})
+
+
+def _striped(pieces: DataFrame, stripes: int) -> DataFrame:
+    """Add a ``stripe``. A piece repeated too often for one forms a ``heap`` with its own."""
+    counted = pieces.groupBy("origin").count().where(F.col("count") > _STRIPE_PIECES)
+    heaps = counted.select("origin", F.ceil(F.col("count") / _STRIPE_PIECES).alias("own_stripes"))
+    in_heap = F.pmod(F.xxhash64("serial"), "own_stripes")
+    return pieces.join(materialize(heaps), "origin", "left").select(
+        *_PIECE,
+        "length",
+        F.when(in_heap.isNotNull(), F.col("origin")).otherwise(0).alias("heap"),
+        F.coalesce(in_heap, F.pmod("origin", F.lit(stripes))).alias("stripe"),
+    )
+
+
 def _number_by_length(pieces: DataFrame, stripes: int) -> DataFrame:
     """Add each piece's ``number`` among those of its length, from 0 and without gaps."""
-    striped = pieces.withColumn("stripe", F.pmod(F.xxhash64("doc_id", "start"), F.lit(stripes)))
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("stripe")) - F.col("count")
-    starts = striped.groupBy("length", "stripe").count()
-    starts = starts.select("length", "stripe", earlier.alias("earlier"))
-    order = Window.partitionBy("length", "stripe").orderBy("doc_id", "start", "doc_tokens", "ids")
+    striped, stripe = _striped(pieces, stripes), ["length", "heap", "stripe"]
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy(stripe)) - F.col("count")
+    starts = striped.groupBy(stripe).count().select(*stripe, earlier.alias("earlier"))
+    order = Window.partitionBy(stripe).orderBy(*_PIECE)
     return (
         striped.withColumn("number", F.row_number().over(order) - 1)
-        .join(starts, ["length", "stripe"])
+        .join(starts, stripe)
         .withColumn("number", F.col("earlier") + F.col("number"))
     )
 

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from parcelweave.llm import packing
 from parcelweave.llm.packing import (
     TOKENIZER_FILE,
     assemble_sequences,
@@ -56,6 +57,25 @@ def test_repeated_rows_that_fit_no_combination_are_cut_rather_than_padded(spark)
     assert [len(ids) for ids in sequences.values()] == [16] * 50
 
 
+def test_missing_ids_and_repeated_rows_overfill_no_stripe(spark, monkeypatch):
+    largest, stripe = [], packing._striped
+
+    def measured(pieces, stripes):
+        striped = stripe(pieces, stripes)
+        sizes = striped.groupBy("length", "heap", "stripe").count()
+        largest.append(max(row["count"] for row in sizes.collect()))
+        return striped
+
+    monkeypatch.setattr(packing, "_striped", measured)
+    monkeypatch.setattr(packing, "_STRIPE_PIECES", 20)
+    rows = [*[(1, " word")] * 400, *((None, f" {n}") for n in range(200))]
+    tokenized = tokenize_documents(table(spark, rows))
+    pieces = rows_of(pack_documents(tokenized, window=16))
+    assert [len(ids) for ids in joined(pieces, "sequence_id", "offset").values()] == [16] * 75
+    assert_same_rows(pack_documents(tokenized.repartition(5), window=16), pieces)
+    assert max(largest) <= 40
+
+
 def test_other_tokenizers_see_whole_texts(spark):
     path = tokenizer_path("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
