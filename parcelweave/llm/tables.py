@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelweave.sources.files import qualify, signature
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -13,6 +15,12 @@ def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet").where(~is_held_out())
 
 
+def table_signatures(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """A note of both tables that changes when their files do."""
+    paths = (qualify(spark, f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    return {path: signature(spark, path) for path in paths}
+
+
 def is_held_out() -> Column:
     """Marks the fifth of all documents whose labels no model learns from."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0).alias("held_out")
