@@ -14,9 +14,10 @@ from parcelweave.llm.lines import remove_repeated_lines
 from parcelweave.llm.near_duplicates import drop_near_duplicates
 from parcelweave.llm.packing import pack_documents, tokenize_documents, with_checksums
 from parcelweave.llm.substrings import remove_repeated_passages
-from parcelweave.llm.tables import read_documents, read_training_labels
+from parcelweave.llm.tables import read_documents, read_training_labels, table_signatures
 from parcelweave.llm.toxicity import fit_toxicity_model
 from parcelweave.operators.skew import spread
+from parcelweave.sources.scratch import scratch_scope
 from parcelweave.sources.store import TableStore
 
 
@@ -55,15 +56,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Take the folder's ``documents`` through all stages, storing each result under its name.
 
     Null and empty texts pass through and are packed as a lone end token, an empty table gives no
     pieces, and further columns are carried up to the last stage.
+
+    With ``resume``, a stage is skipped if ``output_dir`` holds its result for the same input, so a
+    run that was stopped goes on where it was. Leave it off after a change of code or tokenizer.
     """
     store, docs = TableStore(spark, output_dir), read_documents(spark, sf_dir)
+    made_from = table_signatures(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store.replace(name, stage(spark, docs, sf_dir))
+        if not resume or store.notes(name) != made_from:
+            with scratch_scope(spark):
+                store.replace(name, stage(spark, docs, sf_dir), made_from)
+        docs, made_from = store.read(name), {name: store.version(name)}
     return docs
 
 
