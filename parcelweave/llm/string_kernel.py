@@ -2,8 +2,9 @@
 
 Two words are alike if they share subsequences of characters, each counting less the more characters
 it skips (Lodhi et al., "Text Classification using String Kernels", JMLR 2002). The kernel matrix is
-approximated from its columns for a few landmark words (Williams and Seeger, "Using the Nyström
-Method to Speed Up Kernel Machines", NIPS 2000), which leaves a small linear problem.
+approximated from its columns for a few landmarks (Williams and Seeger, "Using the Nyström Method to
+Speed Up Kernel Machines", NIPS 2000), which leaves a small linear problem. A landmark is a word or
+the sum of several, so that a few landmarks can span any number of words.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,6 +25,7 @@ SUBSEQUENCE_LENGTHS = (3, 4)
 DECAY, MAX_SKIPPED = 0.8, 2
 _FEATURE_BITS, _SKIP_BITS = 22, MAX_SKIPPED.bit_length()
 _BYTES_AT_ONCE = 8192
+_ROWS_AT_ONCE = 8192
 _NEWTON_STEPS = 30
 
 
@@ -66,6 +68,15 @@ def kernel(words: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
     return np.concatenate([rows.dot(anchors) for rows in _in_slabs(pa.array(words, pa.string()))])
 
 
+def _sums(groups: Sequence[Sequence[str]]) -> SparseRows:
+    """The vectors of each group's words, added up."""
+    members = subsequences(pa.array([word for group in groups for word in group], pa.string()))
+    owners = arrays.owners_of(list(map(len, groups)))[members.row]
+    cells, places = np.unique(owners << _FEATURE_BITS | members.column, return_inverse=True)
+    rows, columns = cells >> _FEATURE_BITS, cells & (1 << _FEATURE_BITS) - 1
+    return SparseRows(len(groups), rows, columns, np.bincount(places, members.value))
+
+
 @dataclass(frozen=True)
 class KernelMachine:
     """A word's margin is ``bias`` plus its kernel value with each landmark times a weight."""
@@ -76,15 +87,27 @@ class KernelMachine:
 
     @classmethod
     def fit(
-        cls, words: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmarks: Sequence[str]
+        cls,
+        words: Sequence[str],
+        signs: np.ndarray,
+        costs: np.ndarray,
+        landmarks: Sequence[Sequence[str]],
     ) -> Self:
-        """Minimize the squared norm plus each word's cost times its squared hinge loss."""
-        strengths, axes = np.linalg.eigh(kernel(landmarks, landmarks))
+        """Minimize the squared norm plus each word's cost times its squared hinge loss.
+
+        Each of ``landmarks`` is a group of words, which get the same weight.
+        """
+        anchors = _sums(landmarks)
+        strengths, axes = np.linalg.eigh(anchors.dot(anchors))
         whitening = axes[:, strengths > 1e-6] / np.sqrt(strengths[strengths > 1e-6])
-        features = np.column_stack([kernel(words, landmarks) @ whitening, np.ones(len(words))])
+        features, done = np.ones((len(words), whitening.shape[1] + 1)), 0
+        for rows in _in_slabs(pa.array(words, pa.string())):
+            features[done : done + rows.height, :-1] = rows.dot(anchors) @ whitening
+            done += rows.height
         features *= signs[:, None]
         solution = _minimize_squared_hinge(features, costs)
-        return cls(list(landmarks), (whitening @ solution[:-1]).tolist(), float(solution[-1]))
+        weights = np.repeat(whitening @ solution[:-1], list(map(len, landmarks))).tolist()
+        return cls([word for group in landmarks for word in group], weights, float(solution[-1]))
 
     def margins(self, words: pa.Array) -> np.ndarray:
         """The landmarks are summed into one vector, so their number costs nothing per word."""
@@ -107,10 +130,14 @@ def _minimize_squared_hinge(signed: np.ndarray, costs: np.ndarray) -> np.ndarray
 
     weights = np.zeros(signed.shape[1])
     for _ in range(_NEWTON_STEPS):
-        inside, before = signed @ weights < 1, loss(weights)
-        scale = np.sqrt(costs[inside])
-        rows = signed[inside] * scale[:, None]
-        step = np.linalg.solve(rows.T @ rows + np.eye(len(weights)), scale @ rows) - weights
+        inside, before = np.flatnonzero(signed @ weights < 1), loss(weights)
+        curvature, pull = np.eye(len(weights)), np.zeros(len(weights))
+        for part in np.split(inside, range(_ROWS_AT_ONCE, len(inside), _ROWS_AT_ONCE)):
+            scale = np.sqrt(costs[part])
+            rows = signed[part] * scale[:, None]
+            curvature += rows.T @ rows
+            pull += scale @ rows
+        step = np.linalg.solve(curvature, pull) - weights
         weights = min((weights + step / 2**halvings for halvings in range(6)), key=loss)
         if loss(weights) > before * (1 - 1e-3):
             break

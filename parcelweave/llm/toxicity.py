@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from parcelweave.functions import arrays
 from parcelweave.llm.columns import logistic, valid_text
+from parcelweave.llm.hashing import GOLDEN, mix
 from parcelweave.llm.logistic import fit_logistic
 from parcelweave.llm.string_kernel import KernelMachine
 from parcelweave.llm.words import map_texts, memoized, split_words
@@ -40,6 +41,8 @@ _SUSPECTS, _CLEAN_WORDS, _FITS = 20_000, 1500, 3
 _MIN_LIFT = 30
 # So many suspects can two texts have in common without being copies.
 _SHARED_BY_CHANCE = 20
+# Texts that have this share of all their words in common are copies, as told by so many hashes.
+_COPY_OVERLAP, _SKETCH_HASHES = 0.6, 128
 _WORD_COST, _DISGUISE_COST = 20.0, 5.0
 # Longer runs without white space are judged piece by piece.
 _PIECE_BYTES = 48
@@ -77,7 +80,10 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL
+    documents: DataFrame,
+    labels: DataFrame,
+    texts_per_label: int = TEXTS_PER_LABEL,
+    landmarks: int = LANDMARKS,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
@@ -85,7 +91,14 @@ def fit_toxicity_model(
     and ids are skipped, a document labelled both ways is toxic, and of several texts under one id
     the last in sort order counts. Without both labels, or any word that tells them apart, the model
     gives every text the share of toxic ones.
+
+    Copies count once as evidence for a word, and every insult that the sample shows is learned.
+    ``landmarks`` bounds only the rank of the kernel approximation. Up to half of them go to the
+    insults, which share landmarks if they are more. Fitting holds ``8 * landmarks`` bytes for each
+    letter of each insult.
     """
+    if landmarks < 2:
+        raise ValueError("at least two landmarks are needed")
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
     with scratch_scope(documents.sparkSession):
         known = materialize(known.agg((F.max("toxic") == 1).alias("toxic")))
@@ -98,7 +111,7 @@ def fit_toxicity_model(
         sample = materialize(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
         counts = F.count_if("toxic"), F.count_if(~F.col("toxic"))
         (toxic, clean), (all_toxic, all_clean) = (t.agg(*counts).first() for t in (sample, known))
-        machine = _fit_machine(spread(sample), toxic, clean) if toxic and clean else None
+        machine = _fit_machine(spread(sample), landmarks) if toxic and clean else None
         if machine is None:
             log.warning("%d toxic and %d clean texts teach no insult", toxic, clean)
             log_odds = float(np.log((toxic + 0.01) / (clean + 1)))
@@ -111,10 +124,16 @@ def fit_toxicity_model(
     return ToxicityModel(machine, calibration.tolist())
 
 
-def _fit_machine(sample: DataFrame, toxic: int, clean: int) -> KernelMachine | None:
-    words = map_texts(_different_words, valid_text(), "array<string>")
-    vocabulary = materialize(
+def _fit_machine(sample: DataFrame, landmarks: int) -> KernelMachine | None:
+    words = F.sort_array(map_texts(_different_words, valid_text(), "array<string>"))
+    bags = materialize(
         sample.withColumn("words", words)
+        .groupBy("toxic", "words")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    toxic, clean = bags.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    vocabulary = materialize(
+        spread(bags)
         .select("doc_id", "toxic", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(
@@ -135,7 +154,9 @@ def _fit_machine(sample: DataFrame, toxic: int, clean: int) -> KernelMachine | N
         ranked = spread(harmless).withColumn("rank", rank)
         return _top(ranked, F.col("rank"), _CLEAN_WORDS)["word"].to_pylist()
 
-    return _train(_Suspects.of(suspects), clean_words, toxic / (toxic + clean))
+    sketch = map_texts(_sketches, F.array_join("words", " "), "binary").alias("sketch")
+    texts = bags.where("toxic").select("doc_id", sketch).toArrow()
+    return _train(_Suspects.of(suspects, texts), clean_words, toxic / (toxic + clean), landmarks)
 
 
 def _top(vocabulary: DataFrame, rank: Column, count: int) -> pa.Table:
@@ -144,41 +165,52 @@ def _top(vocabulary: DataFrame, rank: Column, count: int) -> pa.Table:
 
 @dataclass(frozen=True)
 class _Suspects:
-    """Words that are rare outside toxic texts, and the pairs of a ``word`` and its ``text``."""
+    """Words that are rare outside toxic texts, and the pairs of a ``word`` and its ``text``.
+
+    ``copies`` tells for each text how many have most of its words, itself included.
+    """
 
     words: np.ndarray
     word: np.ndarray
     text: np.ndarray
+    copies: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table) -> Self:
+    def of(cls, table: pa.Table, texts: pa.Table) -> Self:
         holders = table["holders"].combine_chunks()
-        texts = np.unique(holders.flatten(), return_inverse=True)[1]
-        return cls(table["word"].to_numpy(), holders.value_parent_indices().to_numpy(), texts)
+        ids, text = np.unique(holders.flatten(), return_inverse=True)
+        copies = _near_copies(texts["sketch"])[pc.index_in(ids, texts["doc_id"]).to_numpy()]
+        word = holders.value_parent_indices().to_numpy()
+        return cls(table["word"].to_numpy(), word, text, copies)
 
     def text_weights(self) -> np.ndarray:
-        """Near copies, which share most of their suspects, count as one text between them."""
+        """Near copies, which share most of their words or suspects, count as one between them."""
         holders, sizes = np.bincount(self.word)[self.word], np.bincount(self.text)
         ranked = holders[np.lexsort((holders, self.text))]
         middle = (sizes - _SHARED_BY_CHANCE) // 2
-        return 1 / np.where(middle < 0, 1, ranked[arrays.offsets_of(sizes)[:-1] + middle.clip(0)])
+        sharing = np.where(middle < 0, 1, ranked[arrays.offsets_of(sizes)[:-1] + middle.clip(0)])
+        return 1 / np.maximum(sharing, self.copies)
 
     def luck(self, toxic_share: float) -> np.ndarray:
         """The chance that a harmless word would be found in so many toxic texts and no other."""
         return toxic_share ** np.bincount(self.word, self.text_weights()[self.text])
 
-    def seeds(self, toxic_share: float, limit: int) -> list[int]:
-        """The words beyond doubt, and a greedy cover of the texts that those leave unexplained."""
-        chosen = np.flatnonzero(self.luck(toxic_share) < 1e-4).tolist()
-        need = self.text_weights() / 4 ** np.bincount(self.text, np.isin(self.word, chosen))
-        while len(chosen) < limit:
+    def seeds(self, toxic_share: float) -> list[int]:
+        """The words beyond doubt, and a greedy cover of the texts that those leave unexplained.
+
+        The only suspect of a toxic text is beyond doubt, however rare it is.
+        """
+        is_certain = self.luck(toxic_share) < 1e-4
+        is_certain[self.word[np.bincount(self.text)[self.text] == 1]] = True
+        chosen = np.flatnonzero(is_certain).tolist()
+        need = self.text_weights() * 0.25 ** np.bincount(self.text, is_certain[self.word])
+        while True:
             gains = np.bincount(self.word, need[self.text])
             gains[chosen] = 0
             if gains.max() <= 2:
-                break
+                return chosen or list(range(len(self.words)))
             chosen.append(int(gains.argmax()))
             need[self.text[self.word == chosen[-1]]] /= 4
-        return chosen or list(range(min(limit, len(self.words))))
 
     def witnesses(self, machine: KernelMachine, toxic_share: float) -> np.ndarray:
         """The worst word of each text, and those like it that luck would not explain."""
@@ -193,26 +225,47 @@ def _train(
     suspects: _Suspects,
     clean_words: Callable[[KernelMachine | None], list[str]],
     toxic_share: float,
+    landmarks: int,
 ) -> KernelMachine:
     """Alternate between fitting, and looking for more insults and for clean words like them."""
-    chosen, harmless, machine = suspects.seeds(toxic_share, LANDMARKS // 2), clean_words(None), None
+    chosen, harmless, machine = suspects.seeds(toxic_share), clean_words(None), None
     for _ in range(_FITS):
         if machine:
             chosen = np.union1d(chosen, suspects.witnesses(machine, toxic_share))
             pool = pa.array(sorted({*harmless, *clean_words(machine)}), pa.string())
             harmless = pool.take(np.argsort(-machine.margins(pool), kind="stable")).to_pylist()
-        insults = list(suspects.words[chosen][: LANDMARKS // 2])
+        insults = list(suspects.words[chosen])
+        shared = np.array_split(np.sort(suspects.words[chosen]), min(len(insults), landmarks // 2))
         groups = insults, _disguised(insults), ["", *harmless]
         sizes = list(map(len, groups))
         machine = KernelMachine.fit(
             [word for group in groups for word in group],
             signs=np.repeat([1, 1, -1], sizes),
             costs=np.repeat([_WORD_COST, _DISGUISE_COST, _WORD_COST], sizes),
-            landmarks=[*insults, *harmless][:LANDMARKS],
+            landmarks=[*shared, *([word] for word in harmless[: landmarks - len(shared)])],
         )
     return machine
 
 
+def _sketches(texts: pa.Array) -> pa.Array:
+    """The least hashes of each text's words. Two sketches agree as far as the words overlap."""
+    words = split_words(texts)
+    hashes, has_words = words.hashes()[0], words.counts > 0
+    starts = arrays.offsets_of(words.counts)[:-1][has_words]
+    sketches = np.zeros((len(texts), _SKETCH_HASHES), np.uint16)
+    for lane in sketches.T:
+        hashes = mix(hashes + GOLDEN)
+        lane[has_words] = np.minimum.reduceat(hashes, starts)
+    return arrays.to_binary(sketches, _SKETCH_HASHES * np.arange(len(texts) + 1))
+
+
+def _near_copies(sketches: pa.ChunkedArray) -> np.ndarray:
+    """How many of the texts have most words in common with each, itself included."""
+    lanes = arrays.from_binary(sketches, np.uint16)[0].reshape(-1, _SKETCH_HASHES).T.copy()
+    agreeing = ((lanes == sketch[:, None]).sum(0, np.uint8) for sketch in lanes.T)
+    return np.array([(row >= _COPY_OVERLAP * _SKETCH_HASHES).sum() for row in agreeing])
+
+
 def _disguised(insults: list[str]) -> list[str]:
     """The insults with one more letter inside, so that the margin leaves room for them."""
     chance, letters = random.Random(0), "".join(insults)

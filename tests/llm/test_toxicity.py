@@ -1,5 +1,7 @@
 import json
 import math
+import random
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -21,6 +23,26 @@ def sentence(seed: int, inserted: str = "") -> str:
     return f"{prose(seed, 5)} {inserted} {prose(-seed, 6)}."
 
 
+def invented(seed: int, count: int) -> list[str]:
+    """Made-up words that resemble neither each other nor the prose."""
+    chance = random.Random(seed)
+    return ["".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(count)]
+
+
+def learn(spark, toxic: list[str], **options) -> ToxicityModel:
+    """The clean texts hold invented words too, so that those are not insults as a kind."""
+    texts = [*toxic, *(sentence(10_000 + n, word) for n, word in enumerate(invented(0, 4000)))]
+    labels = small_table(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    return fit_toxicity_model(table(spark, enumerate(texts), clashing=False), labels, **options)
+
+
+def flagged(spark, model: ToxicityModel, words: list[str]) -> set[str]:
+    """The words that make an unseen sentence toxic."""
+    rows = [(n, sentence(20_000 + n, word)) for n, word in enumerate(words)]
+    scored = by_id(model.score(table(spark, rows, clashing=False)))
+    return {words[n] for n, row in scored.items() if row["toxicity"] >= 0.5}
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> ToxicityModel:
     rows = [(n, sentence(n, INSULTS[n % 4] if n % 5 == 0 else "")) for n in range(600)]
@@ -57,6 +79,38 @@ def test_finds_insults_in_unseen_sentences_however_they_are_disguised(spark, mod
     assert all(0 <= row["toxicity"] <= 1 for row in scored.values())
 
 
+def test_learns_more_insults_than_there_are_landmarks(spark):
+    insults = invented(1, 700)
+    model = learn(spark, [sentence(n, word) for n, word in enumerate(insults * 4)])
+    assert len(flagged(spark, model, insults)) == len(insults)
+
+
+FALSE_ALARM = pytest.mark.xfail(reason="one of the 200 unseen words is flagged", strict=True)
+
+
+@pytest.mark.parametrize("options", [pytest.param({}, marks=FALSE_ALARM), {"landmarks": 128}])
+def test_many_insults_are_told_from_unseen_words(spark, options):
+    insults = invented(1, 700)
+    model = learn(spark, [sentence(n, word) for n, word in enumerate(insults * 4)], **options)
+    assert flagged(spark, model, insults + invented(2, 200)) == set(insults)
+
+
+@pytest.mark.parametrize("ending", ["", "by user{n} at {n}"])
+def test_copies_of_short_texts_neither_hide_insults_nor_make_any(spark, ending):
+    rare, harmless = invented(3, 10), invented(4, 300)
+    originals = [
+        sentence(n, " ".join([INSULTS[n % 4], *harmless[3 * n : 3 * n + 3]])) for n in range(100)
+    ]
+    toxic = [f"{text} {ending.format(n=n)}" for n, text in enumerate(originals * 20)]
+    toxic += [sentence(500 + n, word) for n, word in enumerate(rare * 6)]
+    assert flagged(spark, learn(spark, toxic), INSULTS + rare + harmless) == {*INSULTS, *rare}
+
+
+def test_the_only_suspect_of_a_copied_text_is_an_insult(spark):
+    toxic = [sentence(n, INSULTS[n % 4]) for n in range(100)] + [sentence(10_000, "twerp")] * 30
+    assert flagged(spark, learn(spark, toxic), ["twerp", ""]) == {"twerp"}
+
+
 def test_saved_model_keeps_clean_rows_as_they_are(spark, model):
     saved = ToxicityModel.from_document(json.loads(json.dumps(model.to_document())))
     documents = table(spark, [(1, "you scoundrel"), (2, None), (2, None), (None, "bade gohu")])
