@@ -35,14 +35,20 @@ THRESHOLD = 0.5
 WORST_WORDS = 3
 LANDMARKS = 512
 
-# What training gathers from its sample: possible insults, and clean words for each fit.
-_SUSPECTS, _CLEAN_WORDS, _FITS = 20_000, 1500, 3
+# Each fit takes in so many more clean words.
+_CLEAN_WORDS, _FITS = 1500, 3
+# A word is beyond doubt, or an insult if it resembles one, when luck is this unlikely a reason.
+_CERTAIN_LUCK, _LIKELY_LUCK = 1e-4, 0.01
+# Any other must explain more toxic texts than this, or be the worst word of one.
+_MIN_GAIN = 2
 # A possible insult is at least this many times as common in toxic texts as in clean ones.
 _MIN_LIFT = 30
 # So many suspects can two texts have in common without being copies.
 _SHARED_BY_CHANCE = 20
 # Texts that have this share of all their words in common are copies, as told by so many hashes.
 _COPY_OVERLAP, _SKETCH_HASHES = 0.6, 128
+# A word with a margin above this resembles an insult.
+_ALIKE_MARGIN = -0.5
 _WORD_COST, _DISGUISE_COST = 20.0, 5.0
 # Longer runs without white space are judged piece by piece.
 _PIECE_BYTES = 48
@@ -142,9 +148,17 @@ def _fit_machine(sample: DataFrame, landmarks: int) -> KernelMachine | None:
         )
     )
     is_suspect = F.size("holders") / toxic >= _MIN_LIFT * F.col("clean") / clean
-    suspects = _top(vocabulary.where(is_suspect), F.size("holders"), _SUSPECTS)
-    if not suspects.num_rows:
+    held = vocabulary.where(is_suspect).select(
+        "word", F.size("holders").alias("texts"), F.explode("holders").alias("doc_id")
+    )
+    texts = _weighed_texts(bags.where("toxic"), held)
+    if not texts.num_rows:
         return None
+    suspects = _Suspects.with_evidence(held, texts, toxic / (toxic + clean))
+    # The only suspect of a toxic text is an insult, however rare it is.
+    seeds = {*suspects.seeds(), *texts["only_suspect"].drop_null().to_pylist()}
+    # If nothing speaks for any suspect more than for another, all are taken.
+    seeds = seeds or set(held.select("word").toArrow()["word"].to_pylist())
     harmless = vocabulary.where(~is_suspect).select("word", "clean")
 
     def clean_words(machine: KernelMachine | None) -> list[str]:
@@ -154,9 +168,31 @@ def _fit_machine(sample: DataFrame, landmarks: int) -> KernelMachine | None:
         ranked = spread(harmless).withColumn("rank", rank)
         return _top(ranked, F.col("rank"), _CLEAN_WORDS)["word"].to_pylist()
 
+    def witnesses(machine: KernelMachine) -> set[str]:
+        """The worst suspect of each text, and those like it that luck would not explain."""
+        margin = map_texts(partial(_margins, machine), F.col("word"), "double")
+        alike = held.withColumn("margin", margin).where(F.col("margin") > _ALIKE_MARGIN)
+        worst = alike.groupBy("doc_id").agg(F.max(F.struct("margin", "word"))["word"].alias("word"))
+        return {*worst.toArrow()["word"].to_pylist(), *suspects.likely(machine)}
+
+    return _train(seeds, witnesses, clean_words, landmarks)
+
+
+def _weighed_texts(bags: DataFrame, held: DataFrame) -> pa.Table:
+    """The ``weight`` of each text that has suspects, and its ``only_suspect`` if it has just one.
+
+    Near copies, which share most of their words or suspects, count as one text between them.
+    """
+    suspects = F.count("word")
+    middle = F.floor((suspects - _SHARED_BY_CHANCE) / 2).cast("int")
+    summaries = held.groupBy("doc_id").agg(
+        F.coalesce(F.get(F.sort_array(F.collect_list("texts")), middle), F.lit(1)).alias("sharing"),
+        F.when(suspects == 1, F.min("word")).alias("only_suspect"),
+    )
     sketch = map_texts(_sketches, F.array_join("words", " "), "binary").alias("sketch")
-    texts = bags.where("toxic").select("doc_id", sketch).toArrow()
-    return _train(_Suspects.of(suspects, texts), clean_words, toxic / (toxic + clean), landmarks)
+    texts = bags.select("doc_id", sketch).join(summaries, "doc_id").toArrow()
+    copies = np.maximum(texts["sharing"].to_numpy(), _near_copies(texts["sketch"]))
+    return texts.select(["doc_id", "only_suspect"]).append_column("weight", pa.array(1 / copies))
 
 
 def _top(vocabulary: DataFrame, rank: Column, count: int) -> pa.Table:
@@ -167,75 +203,70 @@ def _top(vocabulary: DataFrame, rank: Column, count: int) -> pa.Table:
 class _Suspects:
     """Words that are rare outside toxic texts, and the pairs of a ``word`` and its ``text``.
 
-    ``copies`` tells for each text how many have most of its words, itself included.
+    ``weights`` tells how much each text counts. ``luck`` is the chance, for each of the words, that
+    a harmless one would be found in so many toxic texts and no other.
     """
 
     words: np.ndarray
+    luck: np.ndarray
     word: np.ndarray
     text: np.ndarray
-    copies: np.ndarray
+    weights: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table, texts: pa.Table) -> Self:
+    def with_evidence(cls, held: DataFrame, texts: pa.Table, toxic_share: float) -> Self:
+        """Gather all that are in enough texts, copies discounted, to be ``seeds`` or ``likely``."""
+        weights = held.sparkSession.createDataFrame(texts.select(["doc_id", "weight"]))
+        table = (
+            held.join(F.broadcast(weights), "doc_id")
+            .groupBy("word")
+            .agg(
+                F.round(F.sum("weight"), 6).alias("support"),
+                F.sort_array(F.collect_list("doc_id")).alias("holders"),
+            )
+            .withColumns({"luck": F.pow(toxic_share, "support"), "tie": F.xxhash64("word")})
+            .where((F.col("support") > _MIN_GAIN) | (F.col("luck") < _LIKELY_LUCK))
+            .toArrow()
+            .sort_by([("support", "descending"), ("tie", "ascending")])
+        )
         holders = table["holders"].combine_chunks()
-        ids, text = np.unique(holders.flatten(), return_inverse=True)
-        copies = _near_copies(texts["sketch"])[pc.index_in(ids, texts["doc_id"]).to_numpy()]
+        places = pc.index_in(holders.flatten(), texts["doc_id"]).to_numpy()
+        words, luck = table["word"].to_numpy(), table["luck"].to_numpy()
         word = holders.value_parent_indices().to_numpy()
-        return cls(table["word"].to_numpy(), word, text, copies)
+        return cls(words, luck, word, places, texts["weight"].to_numpy())
 
-    def text_weights(self) -> np.ndarray:
-        """Near copies, which share most of their words or suspects, count as one between them."""
-        holders, sizes = np.bincount(self.word)[self.word], np.bincount(self.text)
-        ranked = holders[np.lexsort((holders, self.text))]
-        middle = (sizes - _SHARED_BY_CHANCE) // 2
-        sharing = np.where(middle < 0, 1, ranked[arrays.offsets_of(sizes)[:-1] + middle.clip(0)])
-        return 1 / np.maximum(sharing, self.copies)
-
-    def luck(self, toxic_share: float) -> np.ndarray:
-        """The chance that a harmless word would be found in so many toxic texts and no other."""
-        return toxic_share ** np.bincount(self.word, self.text_weights()[self.text])
-
-    def seeds(self, toxic_share: float) -> list[int]:
-        """The words beyond doubt, and a greedy cover of the texts that those leave unexplained.
-
-        The only suspect of a toxic text is beyond doubt, however rare it is.
-        """
-        is_certain = self.luck(toxic_share) < 1e-4
-        is_certain[self.word[np.bincount(self.text)[self.text] == 1]] = True
-        chosen = np.flatnonzero(is_certain).tolist()
-        need = self.text_weights() * 0.25 ** np.bincount(self.text, is_certain[self.word])
+    def seeds(self) -> np.ndarray:
+        """The words beyond doubt, and a greedy cover of the texts that those leave unexplained."""
+        chosen = self.luck < _CERTAIN_LUCK
+        need = self.weights * 0.25 ** np.bincount(self.text, chosen[self.word], len(self.weights))
         while True:
-            gains = np.bincount(self.word, need[self.text])
-            gains[chosen] = 0
-            if gains.max() <= 2:
-                return chosen or list(range(len(self.words)))
-            chosen.append(int(gains.argmax()))
-            need[self.text[self.word == chosen[-1]]] /= 4
-
-    def witnesses(self, machine: KernelMachine, toxic_share: float) -> np.ndarray:
-        """The worst word of each text, and those like it that luck would not explain."""
-        margins = machine.margins(pa.array(self.words, pa.string()))
-        order = np.lexsort((self.word, -margins[self.word], self.text))
-        chosen = self.luck(toxic_share) < 0.01
-        chosen[self.word[order][arrays.run_heads(self.text[order])]] = True
-        return np.flatnonzero(chosen & (margins > -0.5))
+            gains = np.where(chosen, 0, np.bincount(self.word, need[self.text]))
+            if gains.max(initial=0) <= _MIN_GAIN:
+                return self.words[chosen]
+            best = gains.argmax()
+            chosen[best] = True
+            need[self.text[self.word == best]] /= 4
+
+    def likely(self, machine: KernelMachine) -> np.ndarray:
+        """The words that resemble an insult and that luck would not explain."""
+        words = self.words[self.luck < _LIKELY_LUCK]
+        return words[machine.margins(pa.array(words, pa.string())) > _ALIKE_MARGIN]
 
 
 def _train(
-    suspects: _Suspects,
+    seeds: set[str],
+    witnesses: Callable[[KernelMachine], set[str]],
     clean_words: Callable[[KernelMachine | None], list[str]],
-    toxic_share: float,
     landmarks: int,
 ) -> KernelMachine:
     """Alternate between fitting, and looking for more insults and for clean words like them."""
-    chosen, harmless, machine = suspects.seeds(toxic_share), clean_words(None), None
+    insults, harmless, machine = sorted(seeds), clean_words(None), None
     for _ in range(_FITS):
         if machine:
-            chosen = np.union1d(chosen, suspects.witnesses(machine, toxic_share))
+            insults = sorted({*insults, *witnesses(machine)})
             pool = pa.array(sorted({*harmless, *clean_words(machine)}), pa.string())
             harmless = pool.take(np.argsort(-machine.margins(pool), kind="stable")).to_pylist()
-        insults = list(suspects.words[chosen])
-        shared = np.array_split(np.sort(suspects.words[chosen]), min(len(insults), landmarks // 2))
+        shared = _shared_landmarks(insults, machine, landmarks // 2)
         groups = insults, _disguised(insults), ["", *harmless]
         sizes = list(map(len, groups))
         machine = KernelMachine.fit(
@@ -247,6 +278,18 @@ def _train(
     return machine
 
 
+def _shared_landmarks(
+    insults: list[str], machine: KernelMachine | None, count: int
+) -> list[np.ndarray]:
+    """Up to ``count`` groups of all insults, each of words that need about the same weight."""
+    words = np.array(insults, object)
+    if machine:
+        weights = dict(zip(machine.landmarks, machine.weights))
+        needed = [weights.get(word, 0) for word in insults] - machine.margins(pa.array(insults))
+        words = words[np.argsort(needed, kind="stable")]
+    return np.array_split(words, min(len(words), count))
+
+
 def _sketches(texts: pa.Array) -> pa.Array:
     """The least hashes of each text's words. Two sketches agree as far as the words overlap."""
     words = split_words(texts)

@@ -85,10 +85,7 @@ def test_learns_more_insults_than_there_are_landmarks(spark):
     assert len(flagged(spark, model, insults)) == len(insults)
 
 
-FALSE_ALARM = pytest.mark.xfail(reason="one of the 200 unseen words is flagged", strict=True)
-
-
-@pytest.mark.parametrize("options", [pytest.param({}, marks=FALSE_ALARM), {"landmarks": 128}])
+@pytest.mark.parametrize("options", [{}, {"landmarks": 128}])
 def test_many_insults_are_told_from_unseen_words(spark, options):
     insults = invented(1, 700)
     model = learn(spark, [sentence(n, word) for n, word in enumerate(insults * 4)], **options)
@@ -106,6 +103,14 @@ def test_copies_of_short_texts_neither_hide_insults_nor_make_any(spark, ending):
     assert flagged(spark, learn(spark, toxic), INSULTS + rare + harmless) == {*INSULTS, *rare}
 
 
+def test_the_words_of_long_copied_texts_do_not_crowd_out_a_rare_insult(spark):
+    long = [" ".join([INSULTS[0], *invented(100 + n, 1000)]) for n in range(24)]
+    toxic = [f"{text} copy{n}" for n, text in enumerate(long * 8)]
+    toxic += [sentence(n, INSULTS[0]) for n in range(200)]
+    toxic += [sentence(500 + n, INSULTS[1]) for n in range(6)]
+    assert flagged(spark, learn(spark, toxic), [*INSULTS[:2], ""]) == set(INSULTS[:2])
+
+
 def test_the_only_suspect_of_a_copied_text_is_an_insult(spark):
     toxic = [sentence(n, INSULTS[n % 4]) for n in range(100)] + [sentence(10_000, "twerp")] * 30
     assert flagged(spark, learn(spark, toxic), ["twerp", ""]) == {"twerp"}
