@@ -4,6 +4,8 @@ Each license has its usual short notices, and the standard header or the paragra
 that sets it apart from the others.
 """
 
+PROPRIETARY = "LicenseRef-Proprietary"
+
 _BSD_TERMS = (
     "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met: Redistributions of source code must "
@@ -79,7 +81,7 @@ TEMPLATES = {
     ),
     "LGPL-2.1": _gnu("Lesser General Public", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("Lesser General Public", "3", "29 June 2007"),
-    "LicenseRef-Proprietary": ("All rights reserved.", "Copyright (c). All rights reserved."),
+    PROPRIETARY: ("All rights reserved.", "Copyright (c). All rights reserved."),
     "MIT": (
         "Licensed under the MIT License.",
         "Released under the MIT License.",

@@ -2,7 +2,8 @@
 
 Texts are compared with license templates by the cosine of their TF-IDF vectors. Term frequencies
 come from the corpus itself, so words that are common in it say little. A notice would drown in the
-file around it, so each line and each paragraph is compared as well as the whole text.
+file around it, so each line and each paragraph is compared as well as the whole text. Where none of
+those match, so is every run of as many terms as a template has, within a paragraph.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelweave.functions import arrays
 from parcelweave.llm.columns import text_or_empty
-from parcelweave.llm.license_templates import TEMPLATES
+from parcelweave.llm.license_templates import PROPRIETARY, TEMPLATES
 from parcelweave.llm.sparse import SparseRows
 from parcelweave.llm.words import SLAB_BYTES, Words, map_texts, spaced, split_words
 from parcelweave.operators.skew import lookup_join
@@ -29,6 +30,7 @@ _TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)
 _TERM_BITS = 20
 _TERMS = 1 << _TERM_BITS
 _COUNTS_PER_ROW = 4096
+_RUN_TERMS_AT_ONCE = 1 << 17
 
 
 def scan_licenses(
@@ -47,7 +49,8 @@ def scan_licenses(
     Of several matches in a text, the one that accounts for most weight wins, then the first name;
     of several license files in a folder, the closest match, then the first path. Null and empty
     texts name no license, and a null path inherits none. Repeated rows are each returned, ids are
-    only passed on, and other columns are ignored.
+    only passed on, and other columns are ignored. "All rights reserved" amid other words counts
+    only if nothing else matches, since copyright clauses often say it ahead of a license.
     """
     named = sorted((name, text) for name, texts in templates.items() for text in texts)
     if not named:
@@ -173,6 +176,40 @@ def _passage_heads(texts: pa.Array, words: Words) -> list[np.ndarray]:
     return [arrays.run_heads(lines), new_paragraph, new_text]
 
 
+def _hopeful_runs(
+    terms: np.ndarray,
+    places: np.ndarray,
+    borders: np.ndarray,
+    templates: SparseRows,
+    widths: np.ndarray,
+    min_cosine: float,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts and sizes of the runs that could match a template by their terms at ``places``.
+
+    A run is as wide as the template, or is all that lies between two ``borders`` if that is less.
+    Its cosine cannot exceed the length of the template's part that lies in the run's terms.
+    """
+    vocabulary, columns = np.unique(templates.column, return_inverse=True)
+    shares = np.zeros((templates.height, len(vocabulary)))
+    shares[templates.row, columns] = templates.value**2
+    codes, needed = np.searchsorted(vocabulary, terms[places]), min_cosine**2 - 1e-5
+    for share, width in zip(shares, widths):
+        is_hit = (share > 0)[codes]
+        hits, sums = places[is_hit], np.append(0, share[codes[is_hit]].cumsum())
+        # Each run is listed under its first hit.
+        firsts = np.flatnonzero(sums[np.searchsorted(hits, hits + width)] - sums[:-1] >= needed)
+        at, previous = hits[firsts], np.append(-1, hits)[firsts]
+        after = np.searchsorted(borders, at, "right")
+        sizes = np.minimum(width, borders[after] - borders[after - 1])
+        earliest = np.maximum.reduce([previous + 1, at - sizes + 1, borders[after - 1]])
+        counts = (np.minimum(at, borders[after] - sizes) + 1 - earliest).clip(0)
+        starts, sizes = arrays.ranges(earliest, counts), np.repeat(sizes, counts)
+        within = sums[np.searchsorted(hits, starts + sizes)] - sums[np.searchsorted(hits, starts)]
+        starts, sizes = starts[within >= needed], sizes[within >= needed]
+        for part in arrays.slabs(sizes, _RUN_TERMS_AT_ONCE):
+            yield starts[part], sizes[part]
+
+
 def _best_matches(
     texts: pa.Array, named: list[tuple[str, str]], rarity: np.ndarray, min_cosine: float
 ) -> pa.Array:
@@ -182,22 +219,40 @@ def _best_matches(
     in_templates = np.zeros(_TERMS, bool)
     in_templates[templates.column] = True
 
-    words, terms = _terms(texts)
-    found = []
-    for heads in _passage_heads(texts, words):
-        passages = _weighted(_frequencies(heads.cumsum() - 1, terms, heads.sum()), rarity)
+    def matches(frequencies: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The passages that match, with the closest template and the cosine of each."""
+        passages = _weighted(frequencies, rarity)
         passages = passages.normalized().where(in_templates[passages.column])
         # No cosine exceeds the length of a passage's part that lies in the templates' terms.
         hopeful = passages.norms() >= min_cosine
         passages = passages.where(hopeful[passages.row])
         passages = passages._replace(height=hopeful.sum(), row=hopeful.cumsum()[passages.row] - 1)
         cosines = passages.dot(templates).round(6)
-        owners = arrays.owners_of(words.counts)[heads][hopeful]
-        found.append((owners, cosines.argmax(axis=1), cosines.max(axis=1)))
+        close = cosines.max(axis=1) >= min_cosine
+        return np.flatnonzero(hopeful)[close], cosines[close].argmax(1), cosines[close].max(1)
+
+    words, terms = _terms(texts)
+    text_of, levels = arrays.owners_of(words.counts), _passage_heads(texts, words)
+    found, is_matched = [], np.zeros(len(terms), bool)
+    for heads in levels:
+        starts = np.flatnonzero(heads)
+        rows, *match = matches(_frequencies(heads.cumsum() - 1, terms, len(starts)))
+        found.append((text_of[starts[rows]], *match))
+        is_matched[arrays.ranges(starts[rows], np.diff(starts, append=len(terms))[rows])] = True
+    whole_matches = sum(len(owners) for owners, *_ in found)
+
+    borders = np.append(np.flatnonzero(levels[1] | arrays.run_heads(is_matched)), len(terms))
+    places = np.flatnonzero(in_templates[terms] & ~is_matched)
+    widths = _terms(wordings)[0].counts
+    for starts, sizes in _hopeful_runs(terms, places, borders, templates, widths, min_cosine):
+        inside = terms[arrays.ranges(starts, sizes)]
+        rows, *match = matches(_frequencies(arrays.owners_of(sizes), inside, len(sizes)))
+        found.append((text_of[starts[rows]], *match))
 
     owners, chosen, cosines = map(np.concatenate, zip(*found))
-    order = np.lexsort((chosen, -cosines * weights[chosen], owners))
-    order = order[cosines[order] >= min_cosine]
+    reserves = np.array([name == PROPRIETARY for name, _ in named])
+    gives_way = reserves[chosen] & (np.arange(len(owners)) >= whole_matches)
+    order = np.lexsort((chosen, -cosines * weights[chosen], gives_way, owners))
     best = order[arrays.run_heads(owners[order])]
     places = pc.index_in(np.arange(len(texts)), value_set=pa.array(owners[best]))
     matches = {"license": names.take(chosen[best]), "cosine": cosines[best]}

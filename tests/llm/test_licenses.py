@@ -48,6 +48,25 @@ def test_files_state_a_license_or_inherit_the_nearest(spark):
         assert (row.basis == "inherited") == (row.evidence_path not in (row.path, None))
 
 
+def test_a_notice_may_share_its_line_with_other_words(spark):
+    # The files and their owner are made up for the test.
+    owner, mit = "# Copyright (c) 2020 Acme Corp", "Licensed under the MIT License."
+    around = prose(5, 400, per_line=400)
+    stated = {
+        f"{owner}. {mit}\n{prose(1, 50)}": "MIT",
+        f"{owner}, licensed under\n# the MIT License by Acme and friends": "MIT",
+        f"{owner}. All rights reserved. {mit}": "MIT",
+        f"{owner}. All rights reserved.\n# {mit}": "MIT",
+        f"{owner}. All rights reserved. {around}": "LicenseRef-Proprietary",
+        f"{owner}. The people at MIT hold a license to dig under the river.": "ISC",
+        **{f"{around} {text} {around}": name for name in TEMPLATES for text in TEMPLATES[name]},
+    }
+    rows = [(n, f"a/{n}.py", text) for n, text in enumerate(stated)]
+    rows.append((-1, "a/LICENSE", TEMPLATES["ISC"][0]))
+    found = by_id(scan_licenses(small_table(spark, rows, FILES)))
+    assert [found[n]["license"] for n in range(len(stated))] == list(stated.values())
+
+
 def test_cosines_equal_brute_force_and_the_root_folder_counts(spark):
     templates = {"Red": ["free to use and share"], "Blue": ["not free, not to share at all"]}
     texts = ["Free to use, free to share!", "Not at all free to share.", "use it", "other words"]
