@@ -4,7 +4,7 @@ than its length (Gotoh, J. Mol. Biol. 162, 1982).
 Spark has no such function, so it is computed on Arrow batches, for many pairs at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,6 +47,28 @@ def gap_distance(left: Column, right: Column, costs: GapCosts = GapCosts()) -> C
     return per_character(gap_cost(left, right, costs), left, right)
 
 
+def letter_mask(text: Column) -> Column:
+    """Which of 32 classes of characters a text holds, and in the upper bits which it repeats."""
+
+    def with_letter(mask: Column, letter: Column) -> Column:
+        bit = F.call_function("shiftleft", F.length(letter).cast("long"), F.ascii(letter) % 32)
+        return mask.bitwiseOR(bit).bitwiseOR(F.shiftleft(mask.bitwiseAND(bit), 32))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), with_letter)
+
+
+def least_gap_distance(left: Column, right: Column, masks: Sequence[Column]) -> Column:
+    """A floor under ``gap_distance`` at the usual costs, from the ``letter_mask`` of each text.
+
+    Each character without an equal partner costs at least 1, and opening a gap 1 more.
+    """
+    longer_by, unshared = F.length(left) - F.length(right), masks[0].bitwiseXOR(masks[1])
+    only_left, only_right = (F.bit_count(mask.bitwiseAND(unshared)) for mask in masks)
+    unpaired = F.greatest(2 * only_left - longer_by, 2 * only_right + longer_by)
+    cost = F.greatest(unpaired + (longer_by != 0).cast("int"), 2 * (left != right).cast("int"))
+    return per_character(cost, left, right)
+
+
 def gap_costs(lefts: pa.Array, rights: pa.Array, costs: GapCosts = GapCosts()) -> pa.Array:
     """``gap_cost`` for a batch. Each different pair of unequal texts is aligned once."""
     encoded = pa.concat_arrays([lefts, rights]).fill_null("").dictionary_encode()

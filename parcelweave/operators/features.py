@@ -2,11 +2,17 @@
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelweave.functions.alignment import gap_cost, gap_distance, per_character
+from parcelweave.functions.alignment import (
+    gap_cost,
+    gap_distance,
+    least_gap_distance,
+    per_character,
+)
 from parcelweave.functions.points import KM_PER_DEGREE, haversine_km
 from parcelweave.operators.blocking import CANONICAL, MESSY
 from parcelweave.operators.standardize import COMPONENTS
@@ -173,15 +179,25 @@ class Evidence:
         return compared.withColumns(products)
 
     def add_bounds_to(self, pairs: DataFrame, from_above: Collection[str]) -> DataFrame:
-        """Add cheap stand-ins for the features: upper bounds for those named, else lower bounds."""
+        """Add cheap stand-ins for the features: upper bounds for those named, else lower bounds.
+
+        A gap distance is bounded more tightly if the records have its mask as ``<field>_letters``.
+        """
+
+        def bound(field: str, kind: str) -> Column:
+            by, masks = COMPARATORS[field], _of_both((f"{field}_letters",))
+            if kind == "at_least" and set(masks) <= set(pairs.columns):
+                return by.measure(partial(least_gap_distance, masks=list(map(F.col, masks))))
+            return by.measure(getattr(by, kind))
+
         factors = {f"{field}_distance": (field,) for field in self.fields}
         factors |= {"_by_".join(fields): fields for fields in self.interactions}
         bounds, features = {}, {}
         for name, fields in factors.items():
             kind = "at_most" if name in from_above else "at_least"
             features[name] = F.expr(" * ".join(f"{field}_{kind}" for field in fields))
-            bounds |= {f"{field}_{kind}": (COMPARATORS[field], kind) for field in fields}
-        measured = {name: by.measure(getattr(by, kind)) for name, (by, kind) in bounds.items()}
+            bounds |= {f"{field}_{kind}": (field, kind) for field in fields}
+        measured = {name: bound(*wanted) for name, wanted in bounds.items()}
         flags = {f"{name}_missing": COMPARATORS[name].missing().cast("int") for name in self.fields}
         return pairs.withColumns(measured).withColumns(features | flags).drop(*measured)
 

@@ -4,21 +4,30 @@ Block sizes are counted before anything is joined. Ordinary tables then take one
 keys. If a rule would compare far more pairs than there are records, the same result is reached
 with less work: equal records are compared once, blocks are split as far as the threshold allows
 (see ``pruning``), records with a nearly perfect partner are settled before the others, and of
-records with one text only those are compared whose position lets them win (see ``heaps``).
+records with one text only those are compared whose position lets them win (see ``heaps``). Under
+a learned model, most records find their best candidates without any block (see ``likeness``).
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelweave.functions import computed_once
 from parcelweave.operators import skew
-from parcelweave.operators.blocking import CANONICAL, MESSY, block_entries, block_map, once_per_pair
+from parcelweave.operators.blocking import (
+    CANONICAL,
+    MESSY,
+    block_entries,
+    block_map,
+    is_candidate,
+    once_per_pair,
+)
 from parcelweave.operators.copies import Copies
 from parcelweave.operators.heaps import join_contenders
+from parcelweave.operators.likeness import Likeness
 from parcelweave.operators.model import LINK_THRESHOLD, LinkModel
 from parcelweave.operators.pruning import (
     reach_above,
@@ -34,6 +43,8 @@ LINK_COLUMNS = ("messy_id", "canonical_id", "confidence")
 # A rule is crowded if it gives more pairs than both of these: per record, and in all.
 PAIRS_PER_RECORD = 25
 MIN_CROWDED_PAIRS = 5_000_000
+# So many block entries are sorted in memory.
+_ENTRIES_PER_TASK = 500_000
 
 log = logging.getLogger(__name__)
 
@@ -45,14 +56,16 @@ class BlockJoin:
     messy: DataFrame
     canonical: DataFrame
     crowded_rules: frozenset[int]
-    has_hot_block: bool
+    hot_work: float
     work: float
+    rows: int
 
     def joined(self) -> DataFrame:
         sides = self.messy, self.canonical
-        if self.has_hot_block:
+        if self.hot_work:
             return skew.join_in_tiles(*sides, ["block"], "inner", skew.key_sizes(*sides, ["block"]))
-        tasks = skew.task_count(self.messy.sparkSession, self.work / skew.TASK_WORK)
+        full_tasks = max(self.work / skew.TASK_WORK, self.rows / _ENTRIES_PER_TASK)
+        tasks = skew.task_count(self.messy.sparkSession, full_tasks)
         left, right = (side.repartition(tasks, "block") for side in sides)
         # Spark underestimates exploded rows, so it must not choose to broadcast them.
         return left.join(right.hint("merge"), "block")
@@ -75,6 +88,15 @@ def plan_block_join(
 
     left = entries(messy, MESSY)
     right = skew.partners_of(left, entries(canonical, CANONICAL), ["block"])
+    log.info("counting blocks of the rules %s, %d of them split", model.rules, len(split_rules))
+    return _count_blocks(left, right)
+
+
+def _is_crowded(work: float, rows: int) -> bool:
+    return work > max(PAIRS_PER_RECORD * rows, MIN_CROWDED_PAIRS)
+
+
+def _count_blocks(left: DataFrame, right: DataFrame) -> BlockJoin:
     sizes = skew.key_sizes(
         left.withColumnRenamed("messy_rule", "rule"),
         right.withColumnRenamed("canonical_rule", "rule"),
@@ -85,20 +107,18 @@ def plan_block_join(
         .agg(
             F.expr("sum(left_rows + right_rows) AS rows"),
             F.sum(skew.join_work()).alias("work"),
-            F.max(skew.join_work()).alias("largest"),
+            F.sum(F.when(skew.join_work() > skew.TILE_WORK, skew.join_work())).alias("hot_work"),
         )
         .collect()
     )
-    log.info("blocks of the rules %s, %d of them split: %s", model.rules, len(split_rules), counted)
-    crowded = (
-        row for row in counted if row.work > max(PAIRS_PER_RECORD * row.rows, MIN_CROWDED_PAIRS)
-    )
+    log.info("blocks: %s", counted)
     return BlockJoin(
         left,
         right,
-        crowded_rules=frozenset(row.rule for row in crowded),
-        has_hot_block=any(row.largest > skew.TILE_WORK for row in counted),
+        crowded_rules=frozenset(row.rule for row in counted if _is_crowded(row.work, row.rows)),
+        hot_work=sum(row.hot_work or 0 for row in counted),
         work=sum(row.work for row in counted),
+        rows=sum(row.rows for row in counted),
     )
 
 
@@ -156,10 +176,13 @@ def best_matches(
     threshold: float | None = None,
 ) -> DataFrame:
     """``rank_matches`` over all candidates, or over those that score above ``threshold``."""
-    blocks = plan_block_join(messy, canonical, model)
-    if blocks.crowded_rules:
-        return best_matches_of_copies(messy, canonical, model, n, threshold)
-    return rank_matches(scores_above(blocks.joined(), model, threshold), n)
+    # On large tables, learned rules are so surely crowded that they are counted only once folded.
+    is_large = skew.input_bytes(messy) > skew.TASK_BYTES
+    if not (is_large and Likeness.under(model.classifier, threshold)):
+        blocks = plan_block_join(messy, canonical, model)
+        if not blocks.crowded_rules:
+            return rank_matches(scores_above(blocks.joined(), model, threshold), n)
+    return best_matches_of_copies(messy, canonical, model, n, threshold)
 
 
 def best_matches_of_copies(
@@ -171,30 +194,99 @@ def best_matches_of_copies(
         lambda: fold_copies(messy, model),
         lambda: materialize(_lowest_copies(_reachable(messy, canonical, model), model, n)),
     )
-    seekers = copies.representatives
-    whole = plan_block_join(seekers, targets, model)
+    whole = plan_block_join(copies.representatives, targets, model)
 
     def ranked(blocks: BlockJoin, above: float | None) -> DataFrame:
         sides = blocks.messy, blocks.canonical
         fewer = blocks.crowded_rules and join_contenders(*sides, model.classifier, n, above)
         return rank_matches(scores_above(fewer or blocks.joined(), model, above), n)
 
-    def search(above: float | None) -> DataFrame:
+    def search(seekers: DataFrame, above: float | None = threshold) -> DataFrame:
         """Whoever has ``n`` matches above a stricter threshold needs no search at this one."""
         blocks = plan_block_join(seekers, targets, model, above, whole.crowded_rules)
         stricter = stricter_threshold(model.classifier, above)
         if not blocks.crowded_rules or stricter is None:
             return ranked(blocks, above)
-        sure = materialize(search(stricter))
+        sure = materialize(search(seekers, stricter))
         settled = sure.where(F.col("match_rank") == n).select("messy_id")
         rest = materialize(seekers.join(settled.toDF("gid"), "gid", "left_anti"))
         blocks = plan_block_join(rest, targets, model, above, whole.crowded_rules)
         return sure.join(settled, "messy_id", "left_semi").unionByName(ranked(blocks, above))
 
-    steps = partial(search, threshold) if whole.crowded_rules else partial(ranked, whole, threshold)
+    def steps() -> DataFrame:
+        if not whole.crowded_rules:
+            return ranked(whole, threshold)
+        sides = copies.representatives, targets
+        return _search_by_likeness(*sides, model, n, threshold, search, whole.work)
+
     return copies.unfold(materialize_result(messy.sparkSession, steps), "messy_id")
 
 
+def _search_by_likeness(
+    seekers: DataFrame,
+    targets: DataFrame,
+    model: LinkModel,
+    n: int,
+    threshold: float | None,
+    search_blocks: Callable[[DataFrame], DataFrame],
+    block_work: float,
+) -> DataFrame:
+    """What ``search_blocks`` gives: look among close records, at the same house, then in blocks.
+
+    A record goes on to the next step only while a pair not yet seen could be among its ``n`` best.
+    A step is left to the blocks if they are less work, as are records in piles.
+    """
+    likeness, classifier = Likeness.under(model.classifier, threshold), model.classifier
+    if not likeness:
+        return search_blocks(seekers)
+    blanks = (records.where("house = ''") for records in (seekers, targets))
+    if "house" in model.columns and all(records.isEmpty() for records in blanks):
+        likeness = Likeness.under(classifier, threshold, blank_houses=False)
+
+    def count(entries: Callable[[DataFrame, str], DataFrame], records: DataFrame) -> BlockJoin:
+        return _count_blocks(entries(records, MESSY), entries(targets, CANONICAL))
+
+    def passing(blocks: BlockJoin, to_beat: Column) -> DataFrame:
+        hopeful = classifier.may_exceed(likeness.once_per_pair(blocks.joined()), to_beat)
+        allowed = hopeful.withColumn("allowed", computed_once(is_candidate(model.rules)))
+        scored = classifier.score(allowed.where("allowed")).select(*LINK_COLUMNS)
+        return materialize(rank_matches(scored.where(F.col("confidence") > threshold), n))
+
+    def unsettled(found: DataFrame, ceiling: Column) -> DataFrame:
+        last = found.where(F.col("match_rank") == n).selectExpr("messy_id AS gid", "confidence")
+        to_beat = F.coalesce("confidence", F.lit(threshold)).alias("to_beat")
+        rows = seekers.where(ceiling > threshold).join(last, "gid", "left")
+        rows = rows.select(*seekers.columns, to_beat)
+        return materialize(rows.where(F.col("to_beat") <= ceiling))
+
+    def merged(found: DataFrame, more: DataFrame) -> DataFrame:
+        both = found.unionByName(more).select(*LINK_COLUMNS)
+        return rank_matches(both.repartition("messy_id").distinct(), n)
+
+    close, piled = count(likeness.close_entries, seekers), None
+    if close.work >= block_work:
+        return search_blocks(seekers)
+    if _is_crowded(close.hot_work, close.rows):
+        sizes = skew.key_sizes(close.messy, close.canonical, ["block"])
+        hot = materialize(sizes.where(skew.join_work() > skew.TILE_WORK).select("block"))
+        ids = materialize(skew.lookup_join(close.messy, hot, ["block"]).selectExpr("messy_id gid"))
+        piled, seekers = (materialize(seekers.join(ids, "gid", how)) for how in ("semi", "anti"))
+        close = count(likeness.close_entries, seekers)
+    found, ceiling = passing(close, F.lit(threshold)), F.lit(likeness.best_elsewhere())
+    needs_blocks = likeness.best_elsewhere() > threshold
+
+    rest = unsettled(found, likeness.best_at_same_house())
+    if not rest.isEmpty():
+        houses = count(likeness.house_entries, rest)
+        if houses.work < block_work:
+            found = merged(found, passing(houses, F.col("messy_to_beat")))
+        else:
+            needs_blocks, ceiling = True, F.greatest(ceiling, likeness.best_at_same_house())
+    if needs_blocks:
+        found = merged(found, search_blocks(unsettled(found, ceiling)))
+    return found if piled is None else found.unionByName(search_blocks(piled))
+
+
 def link(
     messy: DataFrame, canonical: DataFrame, model: LinkModel, threshold: float = LINK_THRESHOLD
 ) -> DataFrame:

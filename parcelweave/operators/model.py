@@ -44,7 +44,7 @@ class Classifier:
         featured = self.evidence.add_to(pairs)
         return featured.withColumn("confidence", computed_once(self.confidence()))
 
-    def may_exceed(self, pairs: DataFrame, threshold: float) -> DataFrame:
+    def may_exceed(self, pairs: DataFrame, threshold: float | Column) -> DataFrame:
         """Drop the pairs that would not pass even with each feature at its most favorable bound.
 
         That settles most candidates without any costly distance.

@@ -72,17 +72,22 @@ def stricter_threshold(classifier: Classifier, threshold: float | None) -> float
     return next((step for step in steps if (threshold or 0) < step < 1), None)
 
 
+def best_confidence(classifier: Classifier, known: Mapping[str, Sequence[float]]) -> float:
+    """A confidence that no pair exceeds whose fields lie within the ``known`` extremes."""
+    return 1 / (1 + math.exp(-_best_log_odds(classifier, known) - _ROUNDING))
+
+
 def _best_beyond(classifier: Classifier, km: float) -> float:
-    at_least = {field: by.of_km(km) for field, by in COMPARATORS.items() if by.of_km}
-    return _best_log_odds(classifier, at_least)
+    apart = {field: (by.of_km(km), by.limit) for field, by in COMPARATORS.items() if by.of_km}
+    return _best_log_odds(classifier, apart)
 
 
 def _best_at_another_house(classifier: Classifier) -> float:
-    return _best_log_odds(classifier, {"other_house": 1})
+    return _best_log_odds(classifier, {"other_house": [1]})
 
 
-def _best_log_odds(classifier: Classifier, at_least: Mapping[str, float]) -> float:
-    """The most that any pair can score whose fields in ``at_least`` are present and so distant.
+def _best_log_odds(classifier: Classifier, known: Mapping[str, Sequence[float]]) -> float:
+    """The most that any pair can score within the ``known`` extremes, where NaN is missing.
 
     The log-odds are linear in each distance, so they peak where each is missing or at an extreme.
     """
@@ -90,8 +95,7 @@ def _best_log_odds(classifier: Classifier, at_least: Mapping[str, float]) -> flo
     if any(first == second for first, second in evidence.interactions):
         return math.inf
     extremes = (
-        [COMPARATORS[field].limit, *([at_least[field]] if field in at_least else [0, math.nan])]
-        for field in evidence.fields
+        known.get(field, [COMPARATORS[field].limit, 0, math.nan]) for field in evidence.fields
     )
     states = dict(zip(evidence.fields, np.meshgrid(*extremes, sparse=True)))
     log_odds = classifier.intercept
