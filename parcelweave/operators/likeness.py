@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelweave.functions.alignment import letter_mask
+from parcelweave.functions.alignment import least_gap_distance, letter_mask
 from parcelweave.functions.points import cells_within, home_cell
 from parcelweave.operators.blocking import CANONICAL, MESSY, as_side
 from parcelweave.operators.features import COMPARATORS
@@ -26,6 +26,7 @@ _NEAR_KM = (0.004, 0.008, 0.012, 0.016, 0.024, 0.032, 0.048)
 _SAME_HOUSE_KM = 0.25
 # Longer streets are taken to be arbitrarily like another.
 _LONGEST_STREET = 64
+_STREET_REACHES = [step / 20 for step in range(1, 21)]
 # The gap distance between one character and two others.
 _MAX_GAP_UNLESS_BLANK = 4 / 3
 
@@ -94,15 +95,30 @@ class Likeness:
         kind = F.when(house, F.when(street, _SAME_TEXT).otherwise(_SAME_HOUSE)).otherwise(_OTHER)
         return joined.where(F.col("messy_rule") == kind)
 
+    def street_reach(self, to_beat: Column) -> Column:
+        """A street distance from which no further pair at the same house reaches ``to_beat``."""
+
+        def best(least: float) -> float:
+            return self._best_with_streets((least, COMPARATORS["street"].limit))
+
+        return F.coalesce(*(F.when(to_beat > best(reach), reach) for reach in _STREET_REACHES))
+
+    def within_street_reach(self, joined: DataFrame) -> DataFrame:
+        """Joined ``house_entries``, less those whose masks put them beyond the messy ``reach``."""
+        streets, masks = (
+            [F.col(f"{side}_{name}") for side in (MESSY, CANONICAL)]
+            for name in ("street", "street_letters")
+        )
+        is_beyond = least_gap_distance(*streets, masks) >= F.col("messy_reach")
+        return joined.where(~is_beyond.eqNullSafe(True))
+
     def best_at_same_house(self) -> Column:
         """The most that a record can score with one that has its house but is not close."""
         if not self._reads("house"):
             return F.lit(0.0)
 
         def best(least: float) -> float:
-            street = least, COMPARATORS["street"].limit, math.nan
-            fixed = {"house": [0], "other_house": [0], "street": street}
-            return best_confidence(self.classifier, fixed | _beyond(_SAME_HOUSE_KM))
+            return self._best_with_streets((least, COMPARATORS["street"].limit, math.nan))
 
         # No other street is closer than one that has a single letter more.
         by_length = F.lit([best(2 / (2 * length + 1)) for length in range(1, _LONGEST_STREET + 1)])
@@ -119,6 +135,10 @@ class Likeness:
             for house in (differing, lacking)
         )
 
+    def _best_with_streets(self, extremes: tuple[float, ...]) -> float:
+        fixed = {"house": [0], "other_house": [0], "street": extremes}
+        return best_confidence(self.classifier, fixed | _beyond(_SAME_HOUSE_KM))
+
     def _reads(self, column: str) -> bool:
         return column in self.classifier.evidence.columns
 

@@ -246,8 +246,8 @@ def _search_by_likeness(
     def count(entries: Callable[[DataFrame, str], DataFrame], records: DataFrame) -> BlockJoin:
         return _count_blocks(entries(records, MESSY), entries(targets, CANONICAL))
 
-    def passing(blocks: BlockJoin, to_beat: Column) -> DataFrame:
-        hopeful = classifier.may_exceed(likeness.once_per_pair(blocks.joined()), to_beat)
+    def passing(joined: DataFrame, to_beat: Column) -> DataFrame:
+        hopeful = classifier.may_exceed(likeness.once_per_pair(joined), to_beat)
         allowed = hopeful.withColumn("allowed", computed_once(is_candidate(model.rules)))
         scored = classifier.score(allowed.where("allowed")).select(*LINK_COLUMNS)
         return materialize(rank_matches(scored.where(F.col("confidence") > threshold), n))
@@ -272,14 +272,16 @@ def _search_by_likeness(
         ids = materialize(skew.lookup_join(close.messy, hot, ["block"]).selectExpr("messy_id gid"))
         piled, seekers = (materialize(seekers.join(ids, "gid", how)) for how in ("semi", "anti"))
         close = count(likeness.close_entries, seekers)
-    found, ceiling = passing(close, F.lit(threshold)), F.lit(likeness.best_elsewhere())
+    found, ceiling = passing(close.joined(), F.lit(threshold)), F.lit(likeness.best_elsewhere())
     needs_blocks = likeness.best_elsewhere() > threshold
 
     rest = unsettled(found, likeness.best_at_same_house())
     if not rest.isEmpty():
+        rest = rest.withColumn("reach", likeness.street_reach(F.col("to_beat")))
         houses = count(likeness.house_entries, rest)
         if houses.work < block_work:
-            found = merged(found, passing(houses, F.col("messy_to_beat")))
+            alike = likeness.within_street_reach(houses.joined())
+            found = merged(found, passing(alike, F.col("messy_to_beat")))
         else:
             needs_blocks, ceiling = True, F.greatest(ceiling, likeness.best_at_same_house())
     if needs_blocks:

@@ -111,3 +111,17 @@ def test_letter_masks_never_overstate_a_distance(spark):
     found = pairs.select(floor, gap_distance(*both)).collect()
     assert all(least <= distance for least, distance in found)
     assert sum(least for least, _ in found) > 0.7 * sum(distance for _, distance in found)
+
+
+def test_misspelled_streets_are_weighed_against_few_others_at_their_house(spark, monkeypatch):
+    def counting(classifier, pairs, threshold):
+        weighed.append(pairs.count())
+        return may_exceed(classifier, pairs, threshold)
+
+    weighed, may_exceed, town = [], Classifier.may_exceed, grid_town(spark)
+    monkeypatch.setattr(Classifier, "may_exceed", counting)
+    # The typo is made up for the test.
+    misspelled = town.withColumn("street", F.concat("street", F.lit("X")))
+    links = matching.link(misspelled, town, loose_model(TEXT_EVIDENCE, street_distance=-6.8))
+    assert links.where("messy_id = canonical_id").count() == 3000
+    assert sum(weighed) < 100 * 3000
