@@ -125,3 +125,15 @@ def test_misspelled_streets_are_weighed_against_few_others_at_their_house(spark,
     links = matching.link(misspelled, town, loose_model(TEXT_EVIDENCE, street_distance=-6.8))
     assert links.where("messy_id = canonical_id").count() == 3000
     assert sum(weighed) < 100 * 3000
+
+
+def test_the_blocks_of_large_tables_are_counted_once(spark, monkeypatch, few_pairs):
+    def counting(*arguments):
+        counts.append(arguments)
+        return plan(*arguments)
+
+    counts, plan, town = [], matching.plan_block_join, grid_town(spark)
+    monkeypatch.setattr(matching, "plan_block_join", counting)
+    monkeypatch.setattr(matching.skew, "input_bytes", lambda _: 2 * matching.skew.TASK_BYTES)
+    assert matching.link(town, town, loose_model()).count() == 3000
+    assert len(counts) == 1
