@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelweave.functions.text import null_if_empty, soundex
-from parcelweave.operators.skew import balanced_join, key_sizes, lookup_join, materialize_if_large
+from parcelweave.operators.skew import (
+    balanced_join,
+    fits_broadcast,
+    key_sizes,
+    lookup_join,
+    materialize_if_large,
+    possibly_among,
+)
 
 MESSY, CANONICAL = "messy", "canonical"
 CELLS_PER_DEGREE = 1000
@@ -207,5 +214,10 @@ def count_candidates(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rul
 
 def attach_records(pairs: DataFrame, messy: DataFrame, canonical: DataFrame) -> DataFrame:
     """Add both records to ``messy_id, canonical_id`` pairs, dropping those that name no record."""
-    with_messy = materialize_if_large(lookup_join(pairs, as_side(messy, MESSY), ["messy_id"]))
-    return lookup_join(with_messy, as_side(canonical, CANONICAL), ["canonical_id"])
+
+    def attach(rows: DataFrame, records: DataFrame, side: str) -> DataFrame:
+        if not fits_broadcast(rows):
+            records = possibly_among(records, "gid", rows.select(f"{side}_id"))
+        return lookup_join(rows, as_side(records, side), [f"{side}_id"])
+
+    return attach(materialize_if_large(attach(pairs, messy, MESSY)), canonical, CANONICAL)

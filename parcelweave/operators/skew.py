@@ -27,6 +27,8 @@ _FINEST_TASKS = 256
 # Tiles reach their tasks by hash, which comes out even only if there are many.
 _MIN_TILES, _MAX_TILES = 8, 65_536
 _MAX_SPREAD_TASKS = 64
+# The most words of 64 bits in a Bloom filter.
+_FILTER_WORDS = 1 << 18
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +84,27 @@ def partners_of(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     return right
 
 
+def possibly_among(rows: DataFrame, key: Column | str, wanted: DataFrame) -> DataFrame:
+    """``rows`` less most of those whose ``key`` is not in the one column of ``wanted``.
+
+    That spares a join the shuffle of a whole table. The wanted keys are broadcast as a Bloom filter
+    of bounded size, so more of them only let more other rows through.
+    """
+    if fits_broadcast(rows) or rows.select(key).dtypes[0][1] != wanted.dtypes[0][1]:
+        return rows
+
+    def place(value: Column | str) -> tuple[Column, Column]:
+        code = F.xxhash64(value)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, 64).cast("int"))
+        return F.pmod(F.shiftright(code, 6), _FILTER_WORDS), bit
+
+    word, bit = place("_wanted")
+    words = wanted.toDF("_wanted").groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = place(key)
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """``left_rows`` and ``right_rows`` for every key of either side, in one shuffle of counts."""
     sides = left.select(*on, F.expr("true AS _left")).union(right.select(*on, F.lit(False)))

@@ -4,6 +4,7 @@ from itertools import islice, product
 import pytest
 
 from parcelweave.operators import active_learning
+from parcelweave.operators.blocking import attach_records
 from parcelweave.operators.model import DEFAULT_MODEL
 from parcelweave.operators.sampling import sample_pairs
 from parcelweave.plans import labelling
@@ -18,6 +19,7 @@ from tests.support import (
     expected,
     read_rows,
     replace_tables,
+    rows_shuffled,
     write_tables,
 )
 
@@ -136,3 +138,19 @@ def test_a_pile_of_copies_is_unfolded_only_as_far_as_the_queue_reaches(spark):
 
     folded = spark.sql("SELECT 0L messy_id, 0L canonical_id, 0.5D confidence")
     assert candidates.unfolder(labelled.limit(0), 50)(folded).count() == 50
+
+
+def test_only_pairs_that_can_reach_the_queue_are_shortlisted(spark, no_broadcast):
+    columns = "id AS messy_id", "id AS canonical_id", "0.5D + (id DIV 2) / 1e4 AS confidence"
+    scored = spark.range(9000).selectExpr(*columns)
+    labelled = scored.where("messy_id % 3 = 0").drop("confidence")
+    shortlist = active_learning._shortlist(scored, labelled, 20)
+    assert sorted(row.messy_id for row in shortlist.collect()) == list(range(30))
+
+
+def test_records_without_a_label_are_not_shuffled_to_meet_the_labels(spark, no_broadcast):
+    records = spark.range(20_000).selectExpr("id AS gid", "-id AS house")
+    pairs = spark.range(100).selectExpr("id * 7 AS messy_id", "id * 250 AS canonical_id")
+    attached = attach_records(pairs, records, records).select("messy_house", "canonical_house")
+    assert sorted(attached.collect(), reverse=True) == [(-7 * n, -250 * n) for n in range(80)]
+    assert 0 < rows_shuffled(attached) < 1000
