@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelweave.functions.text import parcel_number
 from parcelweave.operators.blocking import CANONICAL, MESSY, block_map
 from parcelweave.operators.layers import as_link_records
 from parcelweave.operators.matching import apply_links, link
 from parcelweave.operators.model import LinkModel
 from parcelweave.operators.parcels import addressed_buildings, property_rows, with_places
-from parcelweave.operators.skew import lookup_join
+from parcelweave.operators.skew import lookup_join, materialize_if_large, possibly_among
 from parcelweave.plans.build import DATASETS, PROPERTIES
 from parcelweave.plans.inputs import Inputs
 from parcelweave.plans.linking import link_notes, model_behind
@@ -73,13 +74,18 @@ class _City:
         affected = self._affected(messy, canonical, delivery) if delivery else messy
         ids = affected.select(F.col("gid").alias("messy_id"))
         if not self._has(MATCHES, delivery):
-            store.upsert(MATCHES, ids, link(affected, canonical, self.model), notes)
+            targets = self._sharing_keys(affected, canonical) if delivery else canonical
+            store.upsert(MATCHES, ids, link(affected, targets, self.model), notes)
 
         links, taxes = store.read(MATCHES), store.read("taxes")
-        rows = self._combined(links.join(ids, "messy_id", "left_semi"), taxes)
         if delivery:
-            unaffected = links.join(ids, "messy_id", "left_anti")
-            rows = rows.union(self._combined(unaffected, _brought_by(taxes, delivery)))
+            new_taxes = _brought_by(taxes, delivery)
+            relinked = possibly_among(links, "messy_id", ids).join(ids, "messy_id", "left_semi")
+            reassessed = self._assessed_by(links, new_taxes).join(ids, "messy_id", "left_anti")
+            rows = self._rows_of(relinked, taxes).union(self._rows_of(reassessed, new_taxes))
+        else:
+            placed = with_places(links, store.read("addresses"))
+            rows = _combined(store.read("buildings"), placed, taxes)
         store.upsert(PROPERTIES, ids.toDF("building_gid"), rows, notes)
 
     def _has(self, table: str, delivery: int) -> bool:
@@ -119,14 +125,36 @@ class _City:
         """The added buildings, and the old ones that an added address is a candidate of."""
         rules = self.model.rules
         keys = block_map(_brought_by(canonical, delivery), rules).select("block_key").distinct()
-        gaining = lookup_join(block_map(messy, rules), materialize(keys), ["block_key"])
-        ids = gaining.select("gid").union(_brought_by(messy, delivery).select("gid"))
-        return materialize(messy.join(ids, "gid", "left_semi"))
-
-    def _combined(self, links: DataFrame, taxes: DataFrame) -> DataFrame:
-        placed = with_places(links, self.store.read("addresses"))
-        addressed = addressed_buildings(apply_links(self.store.read("buildings"), placed))
-        return property_rows(addressed, taxes, with_link=True)
+        keys = materialize(keys)
+        keyed = possibly_among(block_map(messy, rules), "block_key", keys)
+        gaining = lookup_join(keyed, keys, ["block_key"]).select("gid")
+        ids = materialize_if_large(gaining.union(_brought_by(messy, delivery).select("gid")))
+        return materialize(possibly_among(messy, "gid", ids).join(ids, "gid", "left_semi"))
+
+    def _sharing_keys(self, messy: DataFrame, canonical: DataFrame) -> DataFrame:
+        """The block map of ``canonical``, less most keys that no ``messy`` record has."""
+        keys = block_map(messy, self.model.rules).select("block_key")
+        keyed = block_map(canonical, self.model.rules)
+        return materialize_if_large(possibly_among(keyed, "block_key", keys))
+
+    def _assessed_by(self, links: DataFrame, taxes: DataFrame) -> DataFrame:
+        """``links`` less most of those whose address has no record in ``taxes``."""
+        addresses, pins = self.store.read("addresses"), taxes.select(parcel_number())
+        assessed = possibly_among(addresses, parcel_number(), pins)
+        return possibly_among(links, "canonical_id", assessed.select("gid"))
+
+    def _rows_of(self, links: DataFrame, taxes: DataFrame) -> DataFrame:
+        """The combined rows of some links, with little else of the stored tables shuffled."""
+        read, links = self.store.read, materialize_if_large(links)
+        addresses = possibly_among(read("addresses"), "gid", links.select("canonical_id"))
+        placed = materialize_if_large(with_places(links, addresses))
+        buildings = possibly_among(read("buildings"), "gid", links.select("messy_id"))
+        taxes = possibly_among(taxes, parcel_number(), placed.select("place.pin"))
+        return _combined(buildings, placed, taxes)
+
+
+def _combined(buildings: DataFrame, placed: DataFrame, taxes: DataFrame) -> DataFrame:
+    return property_rows(addressed_buildings(apply_links(buildings, placed)), taxes, with_link=True)
 
 
 def _brought_by(rows: DataFrame, delivery: int) -> DataFrame:

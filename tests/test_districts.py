@@ -10,7 +10,15 @@ from parcelweave.schemas import ADDRESS_ATTRIBUTES, BUILDING_ATTRIBUTES
 from parcelweave.sources.store import TableStore
 from tests import brute_force
 from tests.made_up import NULL_SHAPE, archive, building, dbf, layer, layer_zip, tax_line, tax_zip
-from tests.support import assert_same_rows, connect, expected, read_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    connect,
+    expected,
+    read_rows,
+    replace_tables,
+    rows_shuffled,
+    write_tables,
+)
 
 # A made-up delivery with the address of an old building, and a tax record for an old parcel.
 FIELDS = [("addrnocom", "C", 4, 0), ("stnamecom", "C", 9, 0), ("pin", "C", 14, 0)]
@@ -76,3 +84,23 @@ def test_added_districts_equal_a_rebuild_after_a_stop(
     stored = set(Path(output_dir).rglob("*"))
     assert_same_rows(add_districts(spark, folder, output_dir), wanted)
     assert set(Path(output_dir).rglob("*")) == stored
+
+
+def test_a_small_delivery_does_not_shuffle_the_stored_tables(
+    spark, data_dir, tmp_path, output_dir, monkeypatch, no_broadcast
+):
+    def measured(store, name, keys, rows, notes):
+        if notes["delivery"]:
+            rows.collect()
+            shuffled[name] = rows_shuffled(rows)
+        return upsert(store, name, keys, rows, notes)
+
+    shuffled, upsert = {}, TableStore.upsert
+    monkeypatch.setattr(TableStore, "upsert", measured)
+    folder = replace_tables(tmp_path / "before", data_dir, source_archives=REACHING_BACK)
+    add_districts(spark, folder, output_dir)
+    assert shuffled["matches"] + shuffled["properties"] < len(read_rows(folder, "addresses"))
+
+    rebuilt = connect(with_archives_loaded(folder, tmp_path / "after"))
+    combined = flatten_properties(TableStore(spark, output_dir).read("properties"))
+    assert_same_rows(combined.select(combined.columns[3:]), expected(rebuilt, "property_table"))
