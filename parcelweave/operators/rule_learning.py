@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelweave.functions import computed_once
 from parcelweave.operators.blocking import (
     BASIC_PREDICATES,
     EACH_WORD,
@@ -22,19 +23,29 @@ from parcelweave.operators.blocking import (
     agrees_on,
     each_word,
     parse_rule,
+    rule_columns,
     rule_name,
 )
-from parcelweave.operators.skew import key_sizes
+from parcelweave.operators.skew import input_bytes, task_count
 from parcelweave.session import concurrently
 from parcelweave.sources.tables import small_table
 
 SKETCH_BUCKETS = 8192
+# Tables up to this size have so few keys that one shuffle of them all is quickest.
+MAX_BYTES_COUNTED_BY_KEY = 8 << 20
+# So many keys are counted in memory.
+KEYS_PER_TASK = 1_000_000
 
 PICK_SCHEMA = (
     "pick_no int, rule_name string, pairs bigint, newly_covered bigint, left_uncovered bigint"
 )
 _KEY = ("rule_index", "key")
 _WIDE_COUNT = "decimal(19, 0)"
+_USUAL_WORDS = 6
+# The keys of fewer rules take less room than their record.
+_MIN_FAMILY_RULES = 4
+# Bounds the list of frequent values. One left off it is still counted in full, by one task.
+_MAX_HOT_VALUES = 10_000
 
 
 @dataclass(frozen=True)
@@ -64,8 +75,13 @@ def possible_rules(predicates: Iterable[str] = BASIC_PREDICATES) -> list[Rule]:
     return [*combinations(names, 1), *combinations(names, 2)]
 
 
-def _keys(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per record and key, under rules of one or two predicates.
+def _keys(records: DataFrame, rules: Sequence[Rule], *kept: str) -> DataFrame:
+    """One row per record and key, under rules of one or two predicates, with ``kept`` columns."""
+    return reduce(DataFrame.union, _key_parts(records, rules, *kept))
+
+
+def _key_parts(records: DataFrame, rules: Sequence[Rule], *kept: str) -> list[DataFrame]:
+    """``_keys`` in parts that share no rule, each partitioned as ``records`` are.
 
     Each value is derived once and stands in as a 64-bit hash, which groups much faster than text.
     """
@@ -73,16 +89,18 @@ def _keys(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     def listed_keys(rows: DataFrame, by_word: bool) -> Iterator[DataFrame]:
         chosen = {index: rule for index, rule in enumerate(rules) if (EACH_WORD in rule) == by_word}
         if names := _predicates(chosen.values()):
-            texts = rows.select(*(n if n == EACH_WORD else PREDICATES[n].text() for n in names))
+            values = (n if n == EACH_WORD else PREDICATES[n].text() for n in names)
+            texts = rows.select(*values, *kept).toDF(*names, *kept)
             hashed = (f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in names)
             keys = ", ".join(f"{rule[0]} ^ shiftleft({rule[-1]}, 1)" for rule in chosen.values())
-            listed = texts.toDF(*names).selectExpr(*hashed).selectExpr(f"posexplode(array({keys}))")
-            yield listed.selectExpr(f"array({', '.join(map(str, chosen))})[pos]", "col")
+            hashes = texts.selectExpr(*hashed, *kept)
+            listed = hashes.selectExpr(f"posexplode(array({keys}))", *kept)
+            yield listed.selectExpr(f"array({', '.join(map(str, chosen))})[pos]", "col", *kept)
 
     parts = list(listed_keys(records, by_word=False))
     if EACH_WORD in _predicates(rules):
         parts += listed_keys(records.withColumn(EACH_WORD, F.explode(each_word())), by_word=True)
-    return reduce(DataFrame.union, parts).toDF(*_KEY).dropna()
+    return [part.toDF(*_KEY, *kept).dropna() for part in parts]
 
 
 def _predicates(rules: Iterable[Rule]) -> list[str]:
@@ -100,11 +118,71 @@ def _total_by_rule(rows: DataFrame, rules: Sequence[Rule], amount: Column, name:
 
 
 def count_pairs(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The ``pairs`` of each rule, once per shared key; a decimal, as they can pass 64 bits."""
-    sizes = key_sizes(_keys(messy, rules), _keys(canonical, rules), _KEY)
+    """The ``pairs`` of each rule, once per shared key; a decimal, as they can pass 64 bits.
+
+    A record's keys far outweigh the record, and most are too rare for a task to add up. So large
+    tables are shuffled once per family of rules, and the keys are made and counted where they land.
+    """
+    columns = rule_columns(rules)
+    records = messy.select(*columns, F.lit(True).alias("is_messy")).union(
+        canonical.select(*columns, F.lit(False))
+    )
+    parts, others = [], list(dict.fromkeys(rules))
+    if input_bytes(records) > MAX_BYTES_COUNTED_BY_KEY:
+        for family, value in _families().items():
+            related = [rule for rule in others if not set(family).isdisjoint(rule)]
+            if len(related) >= _MIN_FAMILY_RULES:
+                parts += _pairs_at_home(records, related, value)
+                others = [rule for rule in others if rule not in related]
+    if others:
+        parts.append(_pairs_by_rule(_keys(records, others, "is_messy"), others))
+    zeros = ((rule_name(rule), 0) for rule in rules)
+    parts.append(small_table(messy.sparkSession, zeros, "rule_name string, pairs bigint"))
+    return reduce(DataFrame.union, parts).groupBy("rule_name").agg(F.sum("pairs").alias("pairs"))
+
+
+def _families() -> dict[tuple[str, ...], Column]:
+    """Groups of predicates, each with a value that records share if they agree on any of them."""
+    alone = ("cell", "shifted_cell", "area", "house")
+    return {
+        ("text", "prefix7", "first_word"): F.substring_index(PREDICATES["prefix7"].text(), " ", 1),
+        **{(name,): PREDICATES[name].text() for name in alone},
+        ("street", "prefix5", "prefix3"): PREDICATES["prefix3"].text(),
+        ("sound",): PREDICATES["sound"].text(),
+    }
+
+
+def _pairs_at_home(records: DataFrame, rules: Sequence[Rule], value: Column) -> list[DataFrame]:
+    """``_pairs_by_rule`` in parts, for rules whose keys each lie within one ``value``.
+
+    The records of a value too frequent for one task are counted key by key instead.
+    """
+    homed = records.withColumn("home", computed_once(value)).where("home IS NOT NULL")
+    homed = homed.withColumn("home", F.xxhash64("home"))
+    keys_each = sum(_USUAL_WORDS if EACH_WORD in rule else 1 for rule in rules)
+    per_task = max(KEYS_PER_TASK // keys_each, 1)
+    tasks = task_count(records.sparkSession, records.count() / per_task)
+    frequent = homed.groupBy("home").count().where(F.col("count") > per_task)
+    hot = [row.home for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_VALUES)]
+    gathered = homed.where(~F.col("home").isin(hot)).repartition(tasks, "home")
+    parts = _key_parts(gathered, rules, "is_messy", "home")
+    if hot:
+        parts.append(_keys(homed.where(F.col("home").isin(hot)), rules, "is_messy"))
+    return [_pairs_by_rule(keys, rules) for keys in parts]
+
+
+def _pairs_by_rule(keys: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``rule_name`` and ``pairs``, from the ``_keys`` of both sides."""
+    sizes = keys.groupBy(*keys.drop("is_messy").columns).agg(
+        F.expr("count_if(is_messy) AS left_rows"), F.expr("count_if(NOT is_messy) AS right_rows")
+    )
     left, right = F.col("left_rows"), F.col("right_rows")
-    paired = sizes.where((left > 0) & (right > 0))
-    return _total_by_rule(paired, rules, left.cast(_WIDE_COUNT) * right, "pairs")
+    return (
+        sizes.where((left > 0) & (right > 0))
+        .groupBy("rule_index")
+        .agg(F.sum(left.cast(_WIDE_COUNT) * right).alias("pairs"))
+        .select(F.lit(list(map(rule_name, rules)))[F.col("rule_index")].alias("rule_name"), "pairs")
+    )
 
 
 def estimate_pairs(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -78,6 +78,21 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def rows_shuffled(collected: DataFrame) -> int:
+    """How many rows the plan of a result wrote to shuffles when it was collected."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def pick(rows: Iterable[Mapping], *columns: str) -> list[dict]:
     return [{column: row[column] for column in columns} for row in rows]
 
