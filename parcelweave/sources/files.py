@@ -118,9 +118,13 @@ def create_in_task(uri: str) -> pa.NativeFile:
 
 
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of a task, for tables where a row stands for a file or a large slice of one."""
+    """The rows of a task, for tables where a row stands for a file or a large slice of one.
+
+    They are copied out of their batch one at a time.
+    """
     for batch in batches:
-        yield from batch.to_pylist()
+        for row in range(batch.num_rows):
+            yield from batch.slice(row, 1).to_pylist()
 
 
 def _write_at_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,6 +51,8 @@ _FIELD_FORMATS = {
     "date": ("D", 8, 0),
     "boolean": ("L", 1, 0),
 }
+# About so much of the finished files passes through one task.
+BYTES_PER_TASK = 4 << 20
 _PIECES_PER_FILE = 256
 _PIECE_SCHEMA = (
     "shapes binary, sizes binary, attributes binary, records bigint, shape_bytes bigint, "
@@ -107,12 +109,23 @@ def write_shapefiles(
         .union(empty.withColumn("piece", F.lit(-1)))
     )
     places = materialize(_place_pieces(pieces.drop(*_CONTENTS), fields, max_file_bytes))
-    placed = pieces.select("piece", *_CONTENTS).join(places, "piece", "left")
-    fragments = placed.mapInArrow(lay_out, _FRAGMENT_SCHEMA)
+    fragments = _in_small_tasks(pieces, places, fields).mapInArrow(lay_out, _FRAGMENT_SCHEMA)
     files.assemble_files(fragments, draft)
     files.finish_draft(spark, draft, folder)
 
 
+def _in_small_tasks(pieces: DataFrame, places: DataFrame, fields: Sequence[_Field]) -> DataFrame:
+    """The pieces with their places, dealt out by their true size.
+
+    Stored pieces are compressed many times over, so a task that Spark sizes by them would hand its
+    Python workers hundreds of megabytes in a few batches.
+    """
+    _, record_bytes = _dbf_sizes(fields)
+    total = pieces.agg(F.sum(F.col("shape_bytes") + F.col("records") * record_bytes)).first()[0]
+    placed = pieces.select("piece", *_CONTENTS).join(places, "piece", "left")
+    return placed.repartition(task_count(pieces.sparkSession, total / BYTES_PER_TASK), "piece")
+
+
 def _choose_fields(rows: DataFrame) -> list[_Field]:
     """Fields for the columns, with text as wide as its longest value."""
     texts = [name for name, sql_type in rows.dtypes if sql_type == "string"]

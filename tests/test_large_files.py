@@ -9,7 +9,7 @@ import pytest
 
 from parcelweave.plans.loading import load_footprint_layer, load_tax_file
 from parcelweave.schemas import TAX_COLUMNS, ddl
-from parcelweave.sources import delimited
+from parcelweave.sources import delimited, files, shapefile_export
 from parcelweave.sources.shapefile import POINT, RECORDS_PER_RANGE, read_shapefiles
 from parcelweave.sources.shapefile_export import write_shapefiles
 from parcelweave.sources.store import TableStore
@@ -125,6 +125,22 @@ def test_a_new_layer_starts_at_the_size_limit(spark, tmp_path, any_storage):
     assert sorted(loaded.drop("geom_srid").collect()) == rows
 
 
+def test_no_task_lays_out_much_of_a_layer_that_compresses_well(spark, tmp_path, monkeypatch):
+    def measured(fragments, destination):
+        sizes = fragments.selectExpr("spark_partition_id() AS task", "length(content) AS size")
+        loads.extend(size for _, size in sizes.groupBy("task").sum("size").collect())
+        assemble(fragments, destination)
+
+    loads, assemble = [], files.assemble_files
+    monkeypatch.setattr(files, "assemble_files", measured)
+    monkeypatch.setattr(shapefile_export, "BYTES_PER_TASK", 40_000)
+    rows = [(n, "x" * 200, 0.5, n, None, None, wkb([square(1)])) for n in range(1, 2001)]
+    table, folder = small_table(spark, rows, SCHEMA), str(tmp_path / "out")
+    write_shapefiles(table, folder, ATTRIBUTES, "gid", max_file_bytes=1_000_000)
+    assert max(loads) < 100_000 < sum(loads) / 8
+    assert sorted(load_footprint_layer(spark, folder).drop("geom_srid").collect()) == rows
+
+
 def test_a_table_without_rows_gives_files_without_records(spark, tmp_path):
     write_shapefiles(small_table(spark, [], SCHEMA), str(tmp_path / "layer"), ATTRIBUTES, "gid")
     loaded = load_footprint_layer(spark, str(tmp_path / "layer"))
