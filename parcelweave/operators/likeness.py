@@ -6,12 +6,15 @@ pairs are found by keys of their own, and the weights put a ceiling on the score
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelweave.functions import computed_once
 from parcelweave.functions.alignment import least_gap_distance, letter_mask
 from parcelweave.functions.points import cells_within, home_cell
 from parcelweave.operators.blocking import CANONICAL, MESSY, as_side
@@ -26,7 +29,8 @@ _NEAR_KM = (0.004, 0.008, 0.012, 0.016, 0.024, 0.032, 0.048)
 _SAME_HOUSE_KM = 0.25
 # Longer streets are taken to be arbitrarily like another.
 _LONGEST_STREET = 64
-_STREET_REACHES = [step / 20 for step in range(1, 21)]
+# Ceilings are worked out at so many steps of street distance between 0 and 1.
+_STREET_STEPS = 40
 # The gap distance between one character and two others.
 _MAX_GAP_UNLESS_BLANK = 4 / 3
 
@@ -66,26 +70,65 @@ class Likeness:
                 return cells_within(lng, lat, km, radii * km)
             return F.array(home_cell(lng, lat, radii * km))
 
-        keys = [F.lit(None).cast("array<bigint>")] * 3
+        def entries(kind: int, keys: Column, *needed: str) -> DataFrame:
+            keyed = records.where(" AND ".join(f"{name} IS NOT NULL" for name in needed))
+            keyed = keyed.select("*", F.lit(kind).alias("rule"), F.explode(keys).alias("key"))
+            return keyed if kind == _OTHER else keyed.withColumn("key", F.xxhash64("key", house))
+
+        # In one select, the keys of all kinds are more code than the JVM is willing to compile.
+        kinds = []
         if self._reads("house"):
-            keys[_SAME_TEXT] = F.when(street.isNotNull(), F.array(F.xxhash64(street)))
+            kinds.append(entries(_SAME_TEXT, F.array(F.xxhash64(street)), "house", "street"))
         if self._reads("lng"):
-            keys[_OTHER] = F.when((lng + lat).isNotNull(), cells(self.km, 5))
+            kinds.append(entries(_OTHER, cells(self.km, 5), "lng", "lat"))
         if self._reads("house") and self._reads("lng"):
-            keys[_SAME_HOUSE] = F.when((lng + lat).isNotNull(), cells(_SAME_HOUSE_KM, 12))
-        keyed = records.select("*", F.posexplode(F.array(*keys)).alias("rule", "key"))
-        keyed = keyed.withColumn("key", F.explode("key"))
-        if self._reads("house"):
-            shared = F.when(F.col("rule") == _OTHER, "").otherwise(house)
-            keyed = keyed.where(shared.isNotNull()).withColumn("key", F.xxhash64("key", shared))
-        return _as_entries(keyed, side)
+            kinds.append(entries(_SAME_HOUSE, cells(_SAME_HOUSE_KM, 12), "house", "lng", "lat"))
+        return _as_entries(reduce(DataFrame.union, kinds), side)
 
-    def house_entries(self, records: DataFrame, side: str) -> DataFrame:
-        """Block entries for all pairs with only the same house, with masks to tell them apart."""
+    def close_enough(self, joined: DataFrame) -> DataFrame:
+        """Joined ``close_entries``, less those whose latitudes show that they are not close."""
+        if not self._reads("lng"):
+            return joined
+        kind, by_km = F.col("messy_rule"), COMPARATORS["km"]
+        km = F.when(kind == _OTHER, self.km).otherwise(_SAME_HOUSE_KM)
+        return joined.where((kind == _SAME_TEXT) | (by_km.measure(by_km.at_least) <= km))
+
+    def house_entries(self, seekers: DataFrame, targets: DataFrame) -> list[DataFrame]:
+        """Block entries of both sides for the pairs with only the same house, with letter masks.
+
+        Such a pair mostly passes for what it lacks. So the targets at a house are parted by their
+        gaps, and a seeker meets only the parts in which it could reach the score ``to_beat``.
+        """
+        seekers, targets = (records.where("house IS NOT NULL") for records in (seekers, targets))
+        targets = targets.withColumn("gaps", self._gaps())
+        known_gaps = sorted(row.gaps for row in targets.select("gaps").distinct().collect())
         texts = filter(self._reads, ("street", "street_type"))
         masks = {f"{name}_letters": letter_mask(F.col(name)) for name in texts}
-        key = {"rule": F.lit(_SAME_HOUSE), "key": F.col("house")}
-        return _as_entries(records.where("house IS NOT NULL").withColumns(masks | key), side)
+        sides = {
+            MESSY: self._with_reach(seekers.withColumns(masks), known_gaps),
+            CANONICAL: targets.withColumns(masks),
+        }
+        key = {"rule": F.lit(_SAME_HOUSE), "key": F.xxhash64("house", "gaps")}
+        return [_as_entries(rows.withColumns(key), side) for side, rows in sides.items()]
+
+    def _with_reach(self, seekers: DataFrame, known_gaps: Sequence[int]) -> DataFrame:
+        """Each seeker with all promising ``gaps``, and the street distance that ends its hopes."""
+        steps = [step / _STREET_STEPS for step in range(_STREET_STEPS + 1)]
+        by_gaps = (
+            ", ".join(f"{self._best_with_gaps(gaps, least)!r}D" for least in steps)
+            for gaps in range(2 ** len(self._optional_fields))
+        )
+        table = F.expr(f"array({', '.join(f'array({row})' for row in by_gaps)})")
+        ceilings, to_beat = table[F.col("gaps").bitwiseOR(self._gaps())], F.col("to_beat")
+        hopeful = F.size(F.filter(ceilings, lambda ceiling: ceiling >= to_beat))
+        reach = F.nullif(hopeful, F.lit(len(steps))) / _STREET_STEPS
+        is_beyond = _nearest_other_street(F.length("street")) >= F.col("reach")
+        return (
+            seekers.withColumn("gaps", F.explode(F.lit(known_gaps).cast("array<int>")))
+            .where(ceilings[0] >= to_beat)
+            .withColumn("reach", computed_once(reach))
+            .where(~is_beyond.eqNullSafe(True))
+        )
 
     def once_per_pair(self, joined: DataFrame) -> DataFrame:
         """Keep joined entries only under the key that is meant for their kind of pair."""
@@ -95,14 +138,6 @@ class Likeness:
         kind = F.when(house, F.when(street, _SAME_TEXT).otherwise(_SAME_HOUSE)).otherwise(_OTHER)
         return joined.where(F.col("messy_rule") == kind)
 
-    def street_reach(self, to_beat: Column) -> Column:
-        """A street distance from which no further pair at the same house reaches ``to_beat``."""
-
-        def best(least: float) -> float:
-            return self._best_with_streets((least, COMPARATORS["street"].limit))
-
-        return F.coalesce(*(F.when(to_beat > best(reach), reach) for reach in _STREET_REACHES))
-
     def within_street_reach(self, joined: DataFrame) -> DataFrame:
         """Joined ``house_entries``, less those whose masks put them beyond the messy ``reach``."""
         streets, masks = (
@@ -120,8 +155,8 @@ class Likeness:
         def best(least: float) -> float:
             return self._best_with_streets((least, COMPARATORS["street"].limit, math.nan))
 
-        # No other street is closer than one that has a single letter more.
-        by_length = F.lit([best(2 / (2 * length + 1)) for length in range(1, _LONGEST_STREET + 1)])
+        lengths = range(1, _LONGEST_STREET + 1)
+        by_length = F.lit([best(_nearest_other_street(length)) for length in lengths])
         ceiling = F.coalesce(F.get(by_length, F.length("street") - 1), F.lit(best(0)))
         return F.when(F.col("house").isNotNull(), ceiling).otherwise(0.0)
 
@@ -139,10 +174,37 @@ class Likeness:
         fixed = {"house": [0], "other_house": [0], "street": extremes}
         return best_confidence(self.classifier, fixed | _beyond(_SAME_HOUSE_KM))
 
+    def _best_with_gaps(self, gaps: int, least: float) -> float:
+        """The ceiling at the same house, given a pair's gaps and its ``least`` street distance."""
+        floors = {field: extremes[0] for field, extremes in _beyond(_SAME_HOUSE_KM).items()}
+        floors["street"] = least
+        known = {"house": [0], "other_house": [0]}
+        for bit, field in enumerate(self._optional_fields):
+            present = floors.get(field, 0), COMPARATORS[field].limit
+            known[field] = [math.nan] if gaps >> bit & 1 else present
+        return best_confidence(self.classifier, known)
+
+    @property
+    def _optional_fields(self) -> list[str]:
+        """The fields that a record with a house can lack."""
+        fields = self.classifier.evidence.fields
+        return [field for field in fields if COMPARATORS[field].columns != ("house",)]
+
+    def _gaps(self) -> Column:
+        """A bit for each of the ``_optional_fields`` that a record lacks an input of."""
+        inputs = (by.needed or by.columns for by in map(COMPARATORS.get, self._optional_fields))
+        lacking = (" OR ".join(f"{name} IS NULL" for name in names) for names in inputs)
+        return F.expr(" | ".join(f"if({gap}, {1 << bit}, 0)" for bit, gap in enumerate(lacking)))
+
     def _reads(self, column: str) -> bool:
         return column in self.classifier.evidence.columns
 
 
+def _nearest_other_street(length):
+    """No other street is closer to one of this length than one that has a single letter more."""
+    return 2 / (2 * length + 1)
+
+
 def _beyond(km: float) -> dict[str, tuple[float, ...]]:
     """The extremes of positions that are over ``km`` apart or missing."""
     measures = ((field, by) for field, by in COMPARATORS.items() if by.of_km)

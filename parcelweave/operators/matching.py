@@ -176,15 +176,41 @@ def best_matches(
     threshold: float | None = None,
 ) -> DataFrame:
     """``rank_matches`` over all candidates, or over those that score above ``threshold``."""
+    likeness = Likeness.under(model.classifier, threshold)
+    if likeness and not skew.fits_broadcast(messy):
+        return _best_matches_of_many(messy, canonical, model, n, threshold)
     # On large tables, learned rules are so surely crowded that they are counted only once folded.
-    is_large = skew.input_bytes(messy) > skew.TASK_BYTES
-    if not (is_large and Likeness.under(model.classifier, threshold)):
+    if not (likeness and skew.input_bytes(messy) > skew.TASK_BYTES):
         blocks = plan_block_join(messy, canonical, model)
         if not blocks.crowded_rules:
             return rank_matches(scores_above(blocks.joined(), model, threshold), n)
     return best_matches_of_copies(messy, canonical, model, n, threshold)
 
 
+def _best_matches_of_many(
+    messy: DataFrame, canonical: DataFrame, model: LinkModel, n: int, threshold: float
+) -> DataFrame:
+    """``best_matches`` by likeness first, for as long as that takes few pairs per block key.
+
+    Only the messy records that this leaves are folded, and only their blocks are counted.
+    """
+    for records, side in ((messy, MESSY), (canonical, CANONICAL)):
+        require_columns(records, ("gid", *model.columns), side)
+
+    def steps() -> DataFrame:
+        targets = materialize(_lowest_copies(canonical, model, n))
+        entries = len(model.rules) * (messy.count() + targets.count())
+        allowance = max(PAIRS_PER_RECORD * entries, MIN_CROWDED_PAIRS)
+
+        def folded(seekers: DataFrame) -> DataFrame:
+            return best_matches_of_copies(seekers, targets, model, n, threshold)
+
+        seekers = model.view_of(messy)
+        return _search_by_likeness(seekers, targets, model, n, threshold, folded, allowance)
+
+    return materialize_result(messy.sparkSession, steps)
+
+
 def best_matches_of_copies(
     messy: DataFrame, canonical: DataFrame, model: LinkModel, n: int, threshold: float | None
 ) -> DataFrame:
@@ -234,7 +260,7 @@ def _search_by_likeness(
     """What ``search_blocks`` gives: look among close records, at the same house, then in blocks.
 
     A record goes on to the next step only while a pair not yet seen could be among its ``n`` best.
-    A step is left to the blocks if they are less work, as are records in piles.
+    A step is left to the blocks if it takes ``block_work`` or more, as are records in piles.
     """
     likeness, classifier = Likeness.under(model.classifier, threshold), model.classifier
     if not likeness:
@@ -243,8 +269,8 @@ def _search_by_likeness(
     if "house" in model.columns and all(records.isEmpty() for records in blanks):
         likeness = Likeness.under(classifier, threshold, blank_houses=False)
 
-    def count(entries: Callable[[DataFrame, str], DataFrame], records: DataFrame) -> BlockJoin:
-        return _count_blocks(entries(records, MESSY), entries(targets, CANONICAL))
+    def count_close(records: DataFrame) -> BlockJoin:
+        return _count_blocks(*map(likeness.close_entries, (records, targets), (MESSY, CANONICAL)))
 
     def passing(joined: DataFrame, to_beat: Column) -> DataFrame:
         hopeful = classifier.may_exceed(likeness.once_per_pair(joined), to_beat)
@@ -263,7 +289,7 @@ def _search_by_likeness(
         both = found.unionByName(more).select(*LINK_COLUMNS)
         return rank_matches(both.repartition("messy_id").distinct(), n)
 
-    close, piled = count(likeness.close_entries, seekers), None
+    close, piled = count_close(seekers), None
     if close.work >= block_work:
         return search_blocks(seekers)
     if _is_crowded(close.hot_work, close.rows):
@@ -271,14 +297,13 @@ def _search_by_likeness(
         hot = materialize(sizes.where(skew.join_work() > skew.TILE_WORK).select("block"))
         ids = materialize(skew.lookup_join(close.messy, hot, ["block"]).selectExpr("messy_id gid"))
         piled, seekers = (materialize(seekers.join(ids, "gid", how)) for how in ("semi", "anti"))
-        close = count(likeness.close_entries, seekers)
-    found, ceiling = passing(close.joined(), F.lit(threshold)), F.lit(likeness.best_elsewhere())
-    needs_blocks = likeness.best_elsewhere() > threshold
+        close = count_close(seekers)
+    found = passing(likeness.close_enough(close.joined()), F.lit(threshold))
+    needs_blocks, ceiling = likeness.best_elsewhere() > threshold, F.lit(likeness.best_elsewhere())
 
     rest = unsettled(found, likeness.best_at_same_house())
     if not rest.isEmpty():
-        rest = rest.withColumn("reach", likeness.street_reach(F.col("to_beat")))
-        houses = count(likeness.house_entries, rest)
+        houses = _count_blocks(*likeness.house_entries(rest, targets))
         if houses.work < block_work:
             alike = likeness.within_street_reach(houses.joined())
             found = merged(found, passing(alike, F.col("messy_to_beat")))
@@ -337,6 +362,8 @@ def _reachable(messy: DataFrame, canonical: DataFrame, model: LinkModel) -> Data
 
 def _lowest_copies(records: DataFrame, model: LinkModel, n: int) -> DataFrame:
     """Of records that the model cannot tell apart, only the ``n`` lowest ids can win a tie."""
+    if n == 1:
+        return model.view_of(records).groupBy(*model.columns).agg(F.min("gid").alias("gid"))
     rank = F.dense_rank().over(Window.partitionBy(*model.columns).orderBy("gid"))
     ranked = model.view_of(records).withColumn("_rank", rank)
     return ranked.where(F.col("_rank") <= n).drop("_rank").distinct()

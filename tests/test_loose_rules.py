@@ -1,14 +1,16 @@
 """Rules that pair a share of whole tables must cost few comparisons, and lose no winner."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from parcelweave.functions.alignment import gap_distance, least_gap_distance, letter_mask
 from parcelweave.operators import matching
-from parcelweave.operators.blocking import pair_candidates
+from parcelweave.operators.blocking import MESSY, pair_candidates
 from parcelweave.operators.features import TEXT_AND_POSITION_EVIDENCE, TEXT_EVIDENCE, Evidence
+from parcelweave.operators.likeness import Likeness
 from parcelweave.operators.model import Classifier, LinkModel
 from parcelweave.sources.scratch import materialize
 from parcelweave.sources.tables import small_table
@@ -137,3 +139,45 @@ def test_the_blocks_of_large_tables_are_counted_once(spark, monkeypatch, few_pai
     monkeypatch.setattr(matching.skew, "input_bytes", lambda _: 2 * matching.skew.TASK_BYTES)
     assert matching.link(town, town, loose_model()).count() == 3000
     assert len(counts) == 1
+
+
+@pytest.mark.parametrize(
+    "model, n, seed",
+    [
+        (loose_model(direction_missing=1.5), 1, 1),
+        (loose_model(house_missing=1.0, street_by_separation=2.0), 2, 3),
+    ],
+)
+def test_many_records_get_the_best_of_all_candidates(spark, no_broadcast, model, n, seed):
+    towns = untidy_town(spark, seed), untidy_town(spark, seed + 1)
+    sides = [town.union(town.withColumn("gid", F.col("gid") + 400)) for town in towns]
+    scored = model.classifier.score(pair_candidates(*sides, model.rules))
+    passing = scored.select(*matching.LINK_COLUMNS).where("confidence > 0.8")
+    wanted = rows_of(matching.rank_matches(passing, n))
+    assert len(wanted) > 100
+    assert_same_rows(matching.best_matches(*sides, model, n, 0.8), wanted)
+
+
+def test_many_records_are_linked_without_folding_or_counting_blocks(
+    spark, monkeypatch, no_broadcast, few_pairs
+):
+    for step in ("fold_copies", "plan_block_join"):
+        monkeypatch.setattr(matching, step, lambda *_: pytest.fail("a needless pass"))
+    town = grid_town(spark)
+    assert matching.link(town, town, loose_model()).where("messy_id = canonical_id").count() == 3000
+
+
+def test_far_records_meet_only_those_at_their_house_that_lack_something(spark, few_pairs):
+    town = grid_town(spark)
+    # The typo and the displacement are made up for the test.
+    strays = town.withColumns({"street": F.concat("street", F.lit("X")), "lat": F.col("lat") + 1})
+    targets = town.withColumn("lng", F.when(F.col("gid") % 100 > 0, F.col("lng")))
+    links = matching.link(strays, targets, loose_model()).where("messy_id = canonical_id")
+    assert sorted(row.messy_id for row in links.collect()) == list(range(0, 3000, 100))
+
+
+def test_the_keys_of_close_records_are_few_enough_bytes_for_the_jvm_to_compile(spark, capsys):
+    likeness = Likeness.under(loose_model().classifier, 0.8)
+    likeness.close_entries(grid_town(spark), MESSY).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
