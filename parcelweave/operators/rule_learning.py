@@ -7,10 +7,13 @@ pair is ever formed.
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
+from operator import and_
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +36,7 @@ from parcelweave.sources.tables import small_table
 SKETCH_BUCKETS = 8192
 # Tables up to this size have so few keys that one shuffle of them all is quickest.
 MAX_BYTES_COUNTED_BY_KEY = 8 << 20
-# So many keys are counted in memory.
+# So many keys are counted in memory at once.
 KEYS_PER_TASK = 1_000_000
 
 PICK_SCHEMA = (
@@ -41,7 +44,8 @@ PICK_SCHEMA = (
 )
 _KEY = ("rule_index", "key")
 _WIDE_COUNT = "decimal(19, 0)"
-_USUAL_WORDS = 6
+# A task sorts the keys of one rule at a time, beside records that take this many times their room.
+_RECORD_KEYS = 4
 # The keys of fewer rules take less room than their record.
 _MIN_FAMILY_RULES = 4
 # Bounds the list of frequent values. One left off it is still counted in full, by one task.
@@ -129,11 +133,13 @@ def count_pairs(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]) -
     )
     parts, others = [], list(dict.fromkeys(rules))
     if input_bytes(records) > MAX_BYTES_COUNTED_BY_KEY:
+        counts = []
         for family, value in _families().items():
             related = [rule for rule in others if not set(family).isdisjoint(rule)]
             if len(related) >= _MIN_FAMILY_RULES:
-                parts += _pairs_at_home(records, related, value)
+                counts.append(partial(_pairs_at_home, records, related, value))
                 others = [rule for rule in others if rule not in related]
+        parts = concurrently(records.sparkSession, *counts)
     if others:
         parts.append(_pairs_by_rule(_keys(records, others, "is_messy"), others))
     zeros = ((rule_name(rule), 0) for rule in rules)
@@ -141,34 +147,79 @@ def count_pairs(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]) -
     return reduce(DataFrame.union, parts).groupBy("rule_name").agg(F.sum("pairs").alias("pairs"))
 
 
+def _value(name: str) -> Column:
+    """What a predicate derives, as one column. The cell of a grid is a hash, not a text."""
+    first, *more = values = PREDICATES[name].values()
+    return F.when(reduce(and_, map(F.isnotnull, values)), F.xxhash64(*values)) if more else first
+
+
+def _hashed(name: str) -> Column:
+    if name == EACH_WORD:
+        return F.transform(name, lambda word: F.xxhash64(word))
+    return F.when(F.isnotnull(name), F.xxhash64(name))
+
+
 def _families() -> dict[tuple[str, ...], Column]:
     """Groups of predicates, each with a value that records share if they agree on any of them."""
-    alone = ("cell", "shifted_cell", "area", "house")
     return {
+        ("cell", "area"): _value("area"),
+        ("shifted_cell",): _value("shifted_cell"),
         ("text", "prefix7", "first_word"): F.substring_index(PREDICATES["prefix7"].text(), " ", 1),
-        **{(name,): PREDICATES[name].text() for name in alone},
+        ("house",): PREDICATES["house"].text(),
         ("street", "prefix5", "prefix3"): PREDICATES["prefix3"].text(),
         ("sound",): PREDICATES["sound"].text(),
     }
 
 
-def _pairs_at_home(records: DataFrame, rules: Sequence[Rule], value: Column) -> list[DataFrame]:
-    """``_pairs_by_rule`` in parts, for rules whose keys each lie within one ``value``.
+def _pairs_at_home(records: DataFrame, rules: Sequence[Rule], value: Column) -> DataFrame:
+    """``_pairs_by_rule`` in parts to be added, for rules whose keys each lie within one ``value``.
 
     The records of a value too frequent for one task are counted key by key instead.
     """
     homed = records.withColumn("home", computed_once(value)).where("home IS NOT NULL")
     homed = homed.withColumn("home", F.xxhash64("home"))
-    keys_each = sum(_USUAL_WORDS if EACH_WORD in rule else 1 for rule in rules)
-    per_task = max(KEYS_PER_TASK // keys_each, 1)
+    per_task = max(KEYS_PER_TASK // _RECORD_KEYS, 1)
     tasks = task_count(records.sparkSession, records.count() / per_task)
     frequent = homed.groupBy("home").count().where(F.col("count") > per_task)
     hot = [row.home for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_VALUES)]
     gathered = homed.where(~F.col("home").isin(hot)).repartition(tasks, "home")
-    parts = _key_parts(gathered, rules, "is_messy", "home")
-    if hot:
-        parts.append(_keys(homed.where(F.col("home").isin(hot)), rules, "is_messy"))
-    return [_pairs_by_rule(keys, rules) for keys in parts]
+    pairs = _pairs_by_partition(gathered, rules)
+    if not hot:
+        return pairs
+    keys = _keys(homed.where(F.col("home").isin(hot)), rules, "is_messy")
+    return pairs.union(_pairs_by_rule(keys, rules))
+
+
+def _pairs_by_partition(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``rule_name`` and ``pairs`` within each partition, with no row made for any key."""
+    names = _predicates(rules)
+    named = {rule_name(rule): rule for rule in rules}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches).combine_chunks()
+        pairs = [_count_shared_keys(table.select([*rule, "is_messy"])) for rule in named.values()]
+        yield pa.record_batch({"rule_name": list(named), "pairs": pairs})
+
+    coded = records.select(*map(_value, names), "is_messy").toDF(*names, "is_messy")
+    coded = coded.withColumns({name: _hashed(name) for name in names})
+    counted = coded.mapInArrow(count, "rule_name string, pairs bigint")
+    return counted.withColumn("pairs", F.col("pairs").cast(_WIDE_COUNT))
+
+
+def _count_shared_keys(codes: pa.Table) -> int:
+    """How often a row that ``is_messy`` agrees on all other columns with one that is not."""
+    if EACH_WORD in codes.column_names:
+        words = codes[EACH_WORD].combine_chunks()
+        repeated = codes.drop_columns(EACH_WORD).take(words.value_parent_indices())
+        codes = repeated.add_column(0, EACH_WORD, words.flatten())
+    *parts, is_messy = (column.to_numpy() for column in codes.drop_null().columns)
+    keys = reduce(lambda key, part: key ^ (part << 1), parts)
+    # With the side as the lowest bit, one sort puts the two counts of a key next to each other.
+    sided, rows = np.unique(keys << 1 | is_messy, return_counts=True)
+    shared = np.flatnonzero(np.diff(sided >> 1) == 0)
+    return int(rows[shared] @ rows[shared + 1])
 
 
 def _pairs_by_rule(keys: DataFrame, rules: Sequence[Rule]) -> DataFrame:

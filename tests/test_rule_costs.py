@@ -2,6 +2,7 @@
 
 from parcelweave.operators import rule_learning
 from parcelweave.operators.blocking import BASIC_PREDICATES, WORD_PREDICATES
+from parcelweave.operators.training import Settings
 from parcelweave.sources.scratch import materialize
 from tests.support import rows_shuffled
 
@@ -30,3 +31,35 @@ def test_large_tables_give_the_same_costs_from_a_few_rows_per_record(spark, monk
     assert dict(costs.collect()) == by_key
     assert 0 < rows_shuffled(costs) < rows_shuffled(counted_by_key) / 2
     assert len(by_key) == 78 and all(by_key.values())
+
+
+def test_most_keys_are_counted_without_becoming_rows(spark, monkeypatch):
+    def listing(records, rules, *kept):
+        listed.extend(rules)
+        return key_parts(records, rules, *kept)
+
+    # Made-up records around the equator, half of them at one house, with gaps in every field.
+    records = spark.range(2000).selectExpr(
+        "id",
+        "CASE WHEN id % 2 = 0 THEN '7' WHEN id % 11 > 0 THEN string(id % 97) END AS house",
+        "array('N', 'S', '', NULL, 'N')[int(id % 5)] AS direction",
+        "if(id % 17 = 0, NULL, upper(left(md5(string(id % 59)), 6))) AS street",
+        "if(id % 3 = 0, NULL, 'ST') AS street_type",
+        "if(id % 13 = 0, NULL, (id % 101 - 50) / 4e3) AS lng",
+        "if(id % 19 = 0, NULL, (id % 23 - 11) / 2e3) AS lat",
+    )
+    wording = "if(id % 29 = 0, NULL, concat_ws(' ', house, street, street, 'IL')) AS wording"
+    records = materialize(records.selectExpr("*", wording))
+    sides, rules = (records.where("id < 1500"), records.where("id >= 500")), Settings().rules
+    by_key = dict(rule_learning.count_pairs(*sides, rules).collect())
+
+    listed, key_parts = [], rule_learning._key_parts
+    monkeypatch.setattr(rule_learning, "_key_parts", listing)
+    monkeypatch.setattr(rule_learning, "MAX_BYTES_COUNTED_BY_KEY", 0)
+    assert dict(rule_learning.count_pairs(*sides, rules).collect()) == by_key
+    assert len(listed) <= len(rules) / 10
+
+    # Now the shared house is too frequent for one task.
+    monkeypatch.setattr(rule_learning, "KEYS_PER_TASK", 4000)
+    assert dict(rule_learning.count_pairs(*sides, rules).collect()) == by_key
+    assert ("house",) in listed
