@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, LongType
 
 # Characters per chunk of pairs, chosen so that the working arrays stay in the processor's cache.
 _CHUNK_CHARACTERS = 100_000
@@ -50,11 +50,22 @@ def gap_distance(left: Column, right: Column, costs: GapCosts = GapCosts()) -> C
 def letter_mask(text: Column) -> Column:
     """Which of 32 classes of characters a text holds, and in the upper bits which it repeats."""
 
-    def with_letter(mask: Column, letter: Column) -> Column:
-        bit = F.call_function("shiftleft", F.length(letter).cast("long"), F.ascii(letter) % 32)
-        return mask.bitwiseOR(bit).bitwiseOR(F.shiftleft(mask.bitwiseAND(bit), 32))
+    @F.arrow_udf(LongType())
+    def letters(texts: pa.Array) -> pa.Array:
+        encoded = texts.dictionary_encode()
+        characters, lengths = _code_points(encoded.dictionary)
+        places = np.repeat(32 * np.arange(len(lengths)), lengths) + characters % 32
+        counts = np.bincount(places, minlength=32 * len(lengths)).reshape(-1, 32)
+        masks = np.packbits(np.hstack([counts > 0, counts > 1]), bitorder="little")
+        return pa.array(masks.view("<i8")).take(encoded.indices)
 
-    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), with_letter)
+    return letters(text)
+
+
+def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts in a row, and how many each text has."""
+    characters = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32)
+    return characters, pc.utf8_length(texts).to_numpy().astype(np.int64)
 
 
 def least_gap_distance(left: Column, right: Column, masks: Sequence[Column]) -> Column:
@@ -71,29 +82,28 @@ def least_gap_distance(left: Column, right: Column, masks: Sequence[Column]) ->
 
 def gap_costs(lefts: pa.Array, rights: pa.Array, costs: GapCosts = GapCosts()) -> pa.Array:
     """``gap_cost`` for a batch. Each different pair of unequal texts is aligned once."""
-    encoded = pa.concat_arrays([lefts, rights]).fill_null("").dictionary_encode()
-    texts = encoded.dictionary.to_pylist()
+    differs = pc.not_equal(lefts, rights)
+    unequal = np.flatnonzero(differs.fill_null(False))
+    encoded = pa.concat_arrays([lefts.take(unequal), rights.take(unequal)]).dictionary_encode()
+    characters, lengths = _code_points(encoded.dictionary)
     left, right = np.split(encoded.indices.to_numpy().astype(np.int64), 2)
-    missing = pc.or_(lefts.is_null(), rights.is_null()).to_numpy(zero_copy_only=False)
-    left[missing] = right[missing] = 0
-    pairs, pair_of_row = np.unique(left * len(texts) + right, return_inverse=True)
-    left, right = np.divmod(pairs, max(len(texts), 1))
+    pairs, pair_of_row = np.unique(left * len(lengths) + right, return_inverse=True)
+    left, right = np.divmod(pairs, max(len(lengths), 1))
 
-    lengths = np.array([len(text) for text in texts], dtype=np.int64)
     starts = np.cumsum(lengths) - lengths
-    characters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
     characters = characters.astype(np.min_scalar_type(characters.max(initial=0)))
 
     def matrix(chosen: np.ndarray) -> np.ndarray:
         places = starts[chosen] + np.arange(lengths[chosen].max())[:, None]
         return characters.take(places, mode="clip")
 
-    results = np.zeros(len(pairs), np.int32)
-    unequal = np.flatnonzero(left != right)
-    for chunk in _chunks_of_like_length(lengths[left[unequal]], lengths[right[unequal]]):
-        a, b = left[unequal[chunk]], right[unequal[chunk]]
-        results[unequal[chunk]] = _align(matrix(a), lengths[a], matrix(b), lengths[b], costs)
-    return pa.array(results[pair_of_row], mask=missing)
+    aligned = np.zeros(len(pairs), np.int32)
+    for chunk in _chunks_of_like_length(lengths[left], lengths[right]):
+        a, b = left[chunk], right[chunk]
+        aligned[chunk] = _align(matrix(a), lengths[a], matrix(b), lengths[b], costs)
+    results = np.zeros(len(lefts), np.int32)
+    results[unequal] = aligned[pair_of_row]
+    return pa.array(results, mask=differs.is_null().to_numpy(zero_copy_only=False))
 
 
 def _chunks_of_like_length(left: np.ndarray, right: np.ndarray) -> Iterator[np.ndarray]:

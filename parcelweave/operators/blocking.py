@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 from itertools import combinations
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -132,7 +132,8 @@ def agrees_on(rule: Rule) -> Column:
 
 def is_candidate(rules: Sequence[Rule]) -> Column:
     """Whether the records of a pair share a key."""
-    return reduce(or_, map(agrees_on, rules), F.lit(False))
+    # Behind an "or", Spark would derive the values of all rules before it tries the first.
+    return F.coalesce(*(F.when(agrees_on(rule), True) for rule in rules), F.lit(False))
 
 
 def as_side(records: DataFrame, side: str) -> DataFrame:

@@ -21,6 +21,7 @@ from parcelweave.operators.blocking import CANONICAL, MESSY, as_side
 from parcelweave.operators.features import COMPARATORS
 from parcelweave.operators.model import Classifier
 from parcelweave.operators.pruning import best_confidence
+from parcelweave.operators.skew import materialize_if_large, possibly_among
 
 # The kinds of pairs: with the same house and street, with only the same house, and all others.
 _SAME_TEXT, _SAME_HOUSE, _OTHER = range(3)
@@ -33,6 +34,7 @@ _LONGEST_STREET = 64
 _STREET_STEPS = 40
 # The gap distance between one character and two others.
 _MAX_GAP_UNLESS_BLANK = 4 / 3
+_LACKING_HOUSE = {"house": [math.nan], "other_house": [math.nan]}
 
 
 @dataclass(frozen=True)
@@ -40,12 +42,14 @@ class Likeness:
     """Keys under which records meet, and the most that ``classifier`` gives to those that do not.
 
     A pair is close if it has the same house and street, has the same house in the neighborhood, or
-    lies within ``km``. Ceilings are lower if the records have no ``blank_houses``.
+    lies within ``km``. Ceilings are lower if the records have no ``blank_houses``. Pairs with the
+    same house in the neighborhood are neighbors, and need no close key once ``neighbors_seen``.
     """
 
     classifier: Classifier
     km: float
     blank_houses: bool
+    neighbors_seen: bool = False
 
     @classmethod
     def under(
@@ -61,8 +65,40 @@ class Likeness:
         choices = [cls(classifier, km, blank_houses) for km in _NEAR_KM]
         return next((one for one in choices if one.best_elsewhere() < threshold), choices[-1])
 
+    @property
+    def knows_neighbors(self) -> bool:
+        return self._reads("house") and self._reads("lng")
+
+    def neighbor_entries(self, records: DataFrame, side: str) -> DataFrame:
+        """Block entries under which all neighbors meet."""
+        return _as_entries(self._keyed(records, side, _SAME_HOUSE), side)
+
+    def neighbors_only(self, joined: DataFrame) -> DataFrame:
+        """Joined ``neighbor_entries``, less those that plainly are no neighbors."""
+        return self.close_enough(joined).where(f"{MESSY}_house = {CANONICAL}_house")
+
+    def near_houseless(self, seekers: DataFrame, targets: DataFrame) -> DataFrame:
+        """All seekers within ``km`` of a target that has no house, and a few others."""
+        lng, lat, cell_km = F.col("lng"), F.col("lat"), 3 * self.km
+        seekers, targets = (rows.dropna(subset=["lng", "lat"]) for rows in (seekers, targets))
+        around = F.explode(cells_within(lng, lat, self.km, cell_km))
+        cells = targets.where("house IS NULL").select(around)
+        placed = seekers.withColumn("cell", computed_once(home_cell(lng, lat, cell_km)))
+        return possibly_among(placed, "cell", cells).drop("cell")
+
     def close_entries(self, records: DataFrame, side: str) -> DataFrame:
-        """Block entries under which every close pair meets."""
+        """Block entries under which every close pair meets that has not been seen."""
+        needed = {
+            _SAME_TEXT: self._reads("house"),
+            _OTHER: self._reads("lng"),
+            _SAME_HOUSE: self.knows_neighbors and not self.neighbors_seen,
+        }
+        # In one select, the keys of all kinds are more code than the JVM is willing to compile.
+        kinds = (self._keyed(records, side, kind) for kind in needed if needed[kind])
+        return _as_entries(reduce(DataFrame.union, kinds), side)
+
+    def _keyed(self, records: DataFrame, side: str, kind: int) -> DataFrame:
+        """Each record with each ``key`` that it has for one kind of pair."""
         house, street, lng, lat = map(F.col, ("house", "street", "lng", "lat"))
 
         def cells(km: float, radii: int) -> Column:
@@ -70,20 +106,16 @@ class Likeness:
                 return cells_within(lng, lat, km, radii * km)
             return F.array(home_cell(lng, lat, radii * km))
 
-        def entries(kind: int, keys: Column, *needed: str) -> DataFrame:
+        def entries(keys: Column, *needed: str) -> DataFrame:
             keyed = records.where(" AND ".join(f"{name} IS NOT NULL" for name in needed))
             keyed = keyed.select("*", F.lit(kind).alias("rule"), F.explode(keys).alias("key"))
             return keyed if kind == _OTHER else keyed.withColumn("key", F.xxhash64("key", house))
 
-        # In one select, the keys of all kinds are more code than the JVM is willing to compile.
-        kinds = []
-        if self._reads("house"):
-            kinds.append(entries(_SAME_TEXT, F.array(F.xxhash64(street)), "house", "street"))
-        if self._reads("lng"):
-            kinds.append(entries(_OTHER, cells(self.km, 5), "lng", "lat"))
-        if self._reads("house") and self._reads("lng"):
-            kinds.append(entries(_SAME_HOUSE, cells(_SAME_HOUSE_KM, 12), "house", "lng", "lat"))
-        return _as_entries(reduce(DataFrame.union, kinds), side)
+        if kind == _SAME_TEXT:
+            return entries(F.array(F.xxhash64(street)), "house", "street")
+        if kind == _SAME_HOUSE:
+            return entries(cells(_SAME_HOUSE_KM, 12), "house", "lng", "lat")
+        return entries(cells(self.km, 5), "lng", "lat")
 
     def close_enough(self, joined: DataFrame) -> DataFrame:
         """Joined ``close_entries``, less those whose latitudes show that they are not close."""
@@ -100,19 +132,19 @@ class Likeness:
         gaps, and a seeker meets only the parts in which it could reach the score ``to_beat``.
         """
         seekers, targets = (records.where("house IS NOT NULL") for records in (seekers, targets))
-        targets = targets.withColumn("gaps", self._gaps())
-        known_gaps = sorted(row.gaps for row in targets.select("gaps").distinct().collect())
+        key = {"rule": F.lit(_SAME_HOUSE), "key": F.xxhash64("house", "gaps")}
+        targets = targets.withColumn("gaps", self._gaps()).withColumns(key)
+        parts = materialize_if_large(targets.select("key", "gaps").distinct())
+        known_gaps = sorted(row.gaps for row in parts.select("gaps").distinct().collect())
+        seekers = seekers.withColumn("gaps", F.explode(F.lit(known_gaps).cast("array<int>")))
+        seekers = possibly_among(seekers.withColumns(key), "key", parts.select("key"))
         texts = filter(self._reads, ("street", "street_type"))
         masks = {f"{name}_letters": letter_mask(F.col(name)) for name in texts}
-        sides = {
-            MESSY: self._with_reach(seekers.withColumns(masks), known_gaps),
-            CANONICAL: targets.withColumns(masks),
-        }
-        key = {"rule": F.lit(_SAME_HOUSE), "key": F.xxhash64("house", "gaps")}
-        return [_as_entries(rows.withColumns(key), side) for side, rows in sides.items()]
+        sides = {MESSY: self._with_reach(seekers), CANONICAL: targets}
+        return [_as_entries(rows.withColumns(masks), side) for side, rows in sides.items()]
 
-    def _with_reach(self, seekers: DataFrame, known_gaps: Sequence[int]) -> DataFrame:
-        """Each seeker with all promising ``gaps``, and the street distance that ends its hopes."""
+    def _with_reach(self, seekers: DataFrame) -> DataFrame:
+        """The seekers whose ``gaps`` are promising, and the street distance that ends the hope."""
         steps = [step / _STREET_STEPS for step in range(_STREET_STEPS + 1)]
         by_gaps = (
             ", ".join(f"{self._best_with_gaps(gaps, least)!r}D" for least in steps)
@@ -124,8 +156,7 @@ class Likeness:
         reach = F.nullif(hopeful, F.lit(len(steps))) / _STREET_STEPS
         is_beyond = _nearest_other_street(F.length("street")) >= F.col("reach")
         return (
-            seekers.withColumn("gaps", F.explode(F.lit(known_gaps).cast("array<int>")))
-            .where(ceilings[0] >= to_beat)
+            seekers.where(ceilings[0] >= to_beat)
             .withColumn("reach", computed_once(reach))
             .where(~is_beyond.eqNullSafe(True))
         )
@@ -162,14 +193,29 @@ class Likeness:
 
     def best_elsewhere(self) -> float:
         """The most that a pair can score which is not close and does not share its house."""
-        widest = COMPARATORS["house"].limit if self.blank_houses else _MAX_GAP_UNLESS_BLANK
-        differing = {"house": [0, widest], "other_house": [1]}
-        lacking = {"house": [math.nan], "other_house": [math.nan]}
         return max(
             best_confidence(self.classifier, house | _beyond(self.km))
-            for house in (differing, lacking)
+            for house in (self._differing_houses, _LACKING_HOUSE)
         )
 
+    def best_without_house(self) -> float:
+        """The most that a pair can score in which a record has no house."""
+        return best_confidence(self.classifier, _LACKING_HOUSE)
+
+    def best_beyond_neighbors(self) -> Column:
+        """The most that a record can score beyond its neighbors, unless ``near_houseless``."""
+        ceiling = max(
+            self._best_with_streets((0, COMPARATORS["street"].limit, math.nan)),
+            best_confidence(self.classifier, self._differing_houses),
+            self.best_elsewhere(),
+        )
+        return F.when(F.isnull("house"), self.best_without_house()).otherwise(ceiling)
+
+    @property
+    def _differing_houses(self) -> dict[str, list[float]]:
+        widest = COMPARATORS["house"].limit if self.blank_houses else _MAX_GAP_UNLESS_BLANK
+        return {"house": [0, widest], "other_house": [1]}
+
     def _best_with_streets(self, extremes: tuple[float, ...]) -> float:
         fixed = {"house": [0], "other_house": [0], "street": extremes}
         return best_confidence(self.classifier, fixed | _beyond(_SAME_HOUSE_KM))

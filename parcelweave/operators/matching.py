@@ -10,7 +10,8 @@ a learned model, most records find their best candidates without any block (see
 
 import logging
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -205,8 +206,8 @@ def _best_matches_of_many(
         def folded(seekers: DataFrame) -> DataFrame:
             return best_matches_of_copies(seekers, targets, model, n, threshold)
 
-        seekers = model.view_of(messy)
-        return _search_by_likeness(seekers, targets, model, n, threshold, folded, allowance)
+        sides = model.view_of(messy), targets
+        return _search_by_likeness(*sides, model, n, threshold, folded, allowance, many=True)
 
     return materialize_result(messy.sparkSession, steps)
 
@@ -256,11 +257,13 @@ def _search_by_likeness(
     threshold: float | None,
     search_blocks: Callable[[DataFrame], DataFrame],
     block_work: float,
+    many: bool = False,
 ) -> DataFrame:
     """What ``search_blocks`` gives: look among close records, at the same house, then in blocks.
 
     A record goes on to the next step only while a pair not yet seen could be among its ``n`` best.
     A step is left to the blocks if it takes ``block_work`` or more, as are records in piles.
+    For ``many`` records it pays to begin among neighbors, after which few need another step.
     """
     likeness, classifier = Likeness.under(model.classifier, threshold), model.classifier
     if not likeness:
@@ -269,49 +272,62 @@ def _search_by_likeness(
     if "house" in model.columns and all(records.isEmpty() for records in blanks):
         likeness = Likeness.under(classifier, threshold, blank_houses=False)
 
-    def count_close(records: DataFrame) -> BlockJoin:
-        return _count_blocks(*map(likeness.close_entries, (records, targets), (MESSY, CANONICAL)))
+    def count(entries: Callable[[DataFrame, str], DataFrame], records: DataFrame) -> BlockJoin:
+        return _count_blocks(entries(records, MESSY), entries(targets, CANONICAL))
 
-    def passing(joined: DataFrame, to_beat: Column) -> DataFrame:
-        hopeful = classifier.may_exceed(likeness.once_per_pair(joined), to_beat)
+    def passing(pairs: DataFrame, to_beat: Column) -> DataFrame:
+        hopeful = classifier.may_exceed(pairs, to_beat)
         allowed = hopeful.withColumn("allowed", computed_once(is_candidate(model.rules)))
         scored = classifier.score(allowed.where("allowed")).select(*LINK_COLUMNS)
         return materialize(rank_matches(scored.where(F.col("confidence") > threshold), n))
 
-    def unsettled(found: DataFrame, ceiling: Column) -> DataFrame:
+    def unsettled(records: DataFrame, found: DataFrame, ceiling: Column) -> DataFrame:
         last = found.where(F.col("match_rank") == n).selectExpr("messy_id AS gid", "confidence")
-        to_beat = F.coalesce("confidence", F.lit(threshold)).alias("to_beat")
-        rows = seekers.where(ceiling > threshold).join(last, "gid", "left")
-        rows = rows.select(*seekers.columns, to_beat)
-        return materialize(rows.where(F.col("to_beat") <= ceiling))
-
-    def merged(found: DataFrame, more: DataFrame) -> DataFrame:
-        both = found.unionByName(more).select(*LINK_COLUMNS)
-        return rank_matches(both.repartition("messy_id").distinct(), n)
-
-    close, piled = count_close(seekers), None
+        rows = records.where(ceiling > threshold).join(last, "gid", "left")
+        rows = rows.withColumn("to_beat", F.greatest("confidence", "to_beat"))
+        return rows.where(F.col("to_beat") <= ceiling).select(*records.columns)
+
+    def merged(*found: DataFrame) -> DataFrame:
+        if len(found) == 1:
+            return found[0]
+        every = reduce(DataFrame.unionByName, found).select(*LINK_COLUMNS)
+        return rank_matches(every.repartition("messy_id").distinct(), n)
+
+    seekers, earlier = seekers.withColumn("to_beat", F.lit(threshold)), []
+    if many and likeness.knows_neighbors:
+        near = count(likeness.neighbor_entries, seekers)
+        if near.work < block_work and not _is_crowded(near.hot_work, near.rows):
+            found = passing(likeness.neighbors_only(near.joined()), F.lit(threshold))
+            usual, raised = likeness.best_beyond_neighbors(), F.lit(likeness.best_without_house())
+            exposed = unsettled(likeness.near_houseless(seekers, targets), found, raised)
+            only_exposed = exposed.where((F.col("to_beat") > usual) | (usual <= threshold))
+            seekers = materialize(unsettled(seekers, found, usual).union(only_exposed))
+            likeness, earlier = replace(likeness, neighbors_seen=True), [found]
+
+    close, piled = count(likeness.close_entries, seekers), None
     if close.work >= block_work:
-        return search_blocks(seekers)
+        return merged(*earlier, search_blocks(seekers))
     if _is_crowded(close.hot_work, close.rows):
         sizes = skew.key_sizes(close.messy, close.canonical, ["block"])
         hot = materialize(sizes.where(skew.join_work() > skew.TILE_WORK).select("block"))
         ids = materialize(skew.lookup_join(close.messy, hot, ["block"]).selectExpr("messy_id gid"))
         piled, seekers = (materialize(seekers.join(ids, "gid", how)) for how in ("semi", "anti"))
-        close = count_close(seekers)
-    found = passing(likeness.close_enough(close.joined()), F.lit(threshold))
+        close = count(likeness.close_entries, seekers)
+    to_beat = F.col("messy_to_beat")
+    found = passing(likeness.once_per_pair(likeness.close_enough(close.joined())), to_beat)
     needs_blocks, ceiling = likeness.best_elsewhere() > threshold, F.lit(likeness.best_elsewhere())
 
-    rest = unsettled(found, likeness.best_at_same_house())
+    rest = materialize(unsettled(seekers, found, likeness.best_at_same_house()))
     if not rest.isEmpty():
         houses = _count_blocks(*likeness.house_entries(rest, targets))
         if houses.work < block_work:
             alike = likeness.within_street_reach(houses.joined())
-            found = merged(found, passing(alike, F.col("messy_to_beat")))
+            found = merged(found, passing(likeness.once_per_pair(alike), to_beat))
         else:
             needs_blocks, ceiling = True, F.greatest(ceiling, likeness.best_at_same_house())
     if needs_blocks:
-        found = merged(found, search_blocks(unsettled(found, ceiling)))
-    return found if piled is None else found.unionByName(search_blocks(piled))
+        found = merged(found, search_blocks(materialize(unsettled(seekers, found, ceiling))))
+    return merged(*earlier, found if piled is None else found.unionByName(search_blocks(piled)))
 
 
 def link(

@@ -7,8 +7,8 @@ pair is ever formed.
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, islice
 from operator import and_
 from typing import NamedTuple
 
@@ -31,7 +31,7 @@ from parcelweave.operators.blocking import (
 )
 from parcelweave.operators.skew import input_bytes, task_count
 from parcelweave.session import concurrently
-from parcelweave.sources.tables import small_table
+from parcelweave.sources.tables import arrow_batch, arrow_schema, small_table
 
 SKETCH_BUCKETS = 8192
 # Tables up to this size have so few keys that one shuffle of them all is quickest.
@@ -50,6 +50,10 @@ _RECORD_KEYS = 4
 _MIN_FAMILY_RULES = 4
 # Bounds the list of frequent values. One left off it is still counted in full, by one task.
 _MAX_HOT_VALUES = 10_000
+# Values are lumped into so many per shard, which is few enough for each task to add up.
+_VALUES_PER_SHARD = 64
+# A task works on the records of so many Arrow batches at once.
+_GATHERED_BATCHES = 8
 
 
 @dataclass(frozen=True)
@@ -126,6 +130,7 @@ def count_pairs(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]) -
 
     A record's keys far outweigh the record, and most are too rare for a task to add up. So large
     tables are shuffled once per family of rules, and the keys are made and counted where they land.
+    What the predicates derive from a record is worked out once for all families.
     """
     columns = rule_columns(rules)
     records = messy.select(*columns, F.lit(True).alias("is_messy")).union(
@@ -133,13 +138,16 @@ def count_pairs(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]) -
     )
     parts, others = [], list(dict.fromkeys(rules))
     if input_bytes(records) > MAX_BYTES_COUNTED_BY_KEY:
-        counts = []
+        families = {}
         for family, value in _families().items():
             related = [rule for rule in others if not set(family).isdisjoint(rule)]
             if len(related) >= _MIN_FAMILY_RULES:
-                counts.append(partial(_pairs_at_home, records, related, value))
+                home = f"{family[0]}_home"
+                families[home] = related
+                records = records.withColumn(home, value)
                 others = [rule for rule in others if rule not in related]
-        parts = concurrently(records.sparkSession, *counts)
+        if families:
+            parts = _pairs_at_home(records, families)
     if others:
         parts.append(_pairs_by_rule(_keys(records, others, "is_messy"), others))
     zeros = ((rule_name(rule), 0) for rule in rules)
@@ -147,6 +155,11 @@ def count_pairs(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]) -
     return reduce(DataFrame.union, parts).groupBy("rule_name").agg(F.sum("pairs").alias("pairs"))
 
 
+def rule_costs(messy: DataFrame, canonical: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:
+    """``count_pairs`` by the name of the rule."""
+    return {name: int(pairs) for name, pairs in count_pairs(messy, canonical, rules).collect()}
+
+
 def _value(name: str) -> Column:
     """What a predicate derives, as one column. The cell of a grid is a hash, not a text."""
     first, *more = values = PREDICATES[name].values()
@@ -171,53 +184,107 @@ def _families() -> dict[tuple[str, ...], Column]:
     }
 
 
-def _pairs_at_home(records: DataFrame, rules: Sequence[Rule], value: Column) -> DataFrame:
-    """``_pairs_by_rule`` in parts to be added, for rules whose keys each lie within one ``value``.
+def _pairs_at_home(records: DataFrame, families: Mapping[str, Sequence[Rule]]) -> list[DataFrame]:
+    """``_pairs_by_rule`` in parts to be added, for ``families`` of rules named by a column.
 
-    The records of a value too frequent for one task are counted key by key instead.
+    Each key of a family lies within one value of that column. The records of a value too frequent
+    for one task are counted key by key instead.
     """
-    homed = records.withColumn("home", computed_once(value)).where("home IS NOT NULL")
-    homed = homed.withColumn("home", F.xxhash64("home"))
     per_task = max(KEYS_PER_TASK // _RECORD_KEYS, 1)
-    tasks = task_count(records.sparkSession, records.count() / per_task)
-    frequent = homed.groupBy("home").count().where(F.col("count") > per_task)
-    hot = [row.home for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_VALUES)]
-    gathered = homed.where(~F.col("home").isin(hot)).repartition(tasks, "home")
-    pairs = _pairs_by_partition(gathered, rules)
-    if not hot:
-        return pairs
-    keys = _keys(homed.where(F.col("home").isin(hot)), rules, "is_messy")
-    return pairs.union(_pairs_by_rule(keys, rules))
-
-
-def _pairs_by_partition(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``rule_name`` and ``pairs`` within each partition, with no row made for any key."""
-    names = _predicates(rules)
-    named = {rule_name(rule): rule for rule in rules}
+    shards = task_count(records.sparkSession, records.count() / per_task)
+    lumps = shards * _VALUES_PER_SHARD
+    homed = records.withColumns({home: F.pmod(_hashed(home), lumps) for home in families})
+    frequent = _value_counts(homed.select(*families)).where(F.col("count") > per_task)
+    hot = frequent.orderBy(F.desc("count")).take(_MAX_HOT_VALUES)
+    parts, ordinary = [], homed
+    for home, rules in families.items():
+        if hot_values := [row.value for row in hot if row.home == home]:
+            is_hot = F.col(home).isin(hot_values)
+            parts.append(_pairs_by_rule(_keys(homed.where(is_hot), rules, "is_messy"), rules))
+            ordinary = ordinary.withColumn(home, F.when(~is_hot, F.col(home)))
+    return [*parts, _pairs_by_shard(ordinary, families, shards)]
+
+
+def _value_counts(homes: DataFrame) -> DataFrame:
+    """The ``count`` of each ``value`` in each ``home`` column, in one pass."""
+    schema = "home string, value bigint, count bigint"
+    layout = arrow_schema(schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        table = pa.Table.from_batches(batches).combine_chunks()
-        pairs = [_count_shared_keys(table.select([*rule, "is_messy"])) for rule in named.values()]
-        yield pa.record_batch({"rule_name": list(named), "pairs": pairs})
-
-    coded = records.select(*map(_value, names), "is_messy").toDF(*names, "is_messy")
-    coded = coded.withColumns({name: _hashed(name) for name in names})
-    counted = coded.mapInArrow(count, "rule_name string, pairs bigint")
+        for table in _gathered(batches):
+            for home in table.column_names:
+                values, counts = table[home].drop_null().value_counts().flatten()
+                yield arrow_batch(layout, {"value": values, "count": counts}, home=home)
+
+    counted = homes.mapInArrow(count, schema)
+    return counted.groupBy("home", "value").agg(F.sum("count").alias("count"))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    while some := list(islice(batches, _GATHERED_BATCHES)):
+        yield pa.Table.from_batches(some)
+
+
+def _pairs_by_shard(
+    records: DataFrame, families: Mapping[str, Sequence[Rule]], shards: int
+) -> DataFrame:
+    """``rule_name`` and ``pairs`` within each shard of a family, with no row made for any key.
+
+    A shuffle costs far more per row than per byte, so the records of a shard travel in bundles:
+    a matrix of the hashed predicates with 0 for null, and the lists of hashed words beside it.
+    """
+    named = {home: {rule_name(rule): rule for rule in rules} for home, rules in families.items()}
+    needed = {home: [*_predicates(rules), "is_messy"] for home, rules in families.items()}
+    packed = {home: [name for name in needed[home] if name != EACH_WORD] for home in families}
+    schema = "home string, shard bigint, codes binary, words array<array<bigint>>"
+    layout = arrow_schema(schema)
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _gathered(batches):
+            for home, names in packed.items():
+                shard = table[home].drop_null().to_numpy() % shards
+                order = np.flatnonzero(table[home].is_valid())[np.argsort(shard)]
+                filled, sizes = np.unique(shard, return_counts=True)
+                codes = np.column_stack([table[name].fill_null(0) for name in names])[order]
+                pieces = np.split(codes, np.cumsum(sizes))[:-1]
+                columns = {"shard": filled, "codes": [piece.tobytes() for piece in pieces]}
+                if EACH_WORD in needed[home]:
+                    words = table[EACH_WORD].combine_chunks().take(order)
+                    columns["words"] = pa.ListArray.from_arrays(np.cumsum([0, *sizes]), words)
+                yield arrow_batch(layout, columns, home=home)
+
+    def count(bundles: pa.Table) -> pa.Table:
+        home = bundles["home"][0].as_py()
+        matrix = np.frombuffer(b"".join(bundles["codes"].to_pylist()), np.int64)
+        codes = dict(zip(packed[home], matrix.reshape(-1, len(packed[home])).T.copy()))
+        words = bundles["words"].combine_chunks().flatten()
+        pairs = [_count_shared_keys(rule, codes, words) for rule in named[home].values()]
+        return pa.table({"rule_name": list(named[home]), "pairs": pairs})
+
+    names = _predicates(rule for rules in families.values() for rule in rules)
+    values = (_value(name).alias(name) for name in names)
+    counted = (
+        records.select(*values, F.col("is_messy").cast("long"), *families)
+        .withColumns({name: _hashed(name) for name in names})
+        .mapInArrow(bundle, schema)
+        .repartition(task_count(records.sparkSession, shards * len(families)), "home", "shard")
+        .groupBy("home", "shard")
+        .applyInArrow(count, "rule_name string, pairs bigint")
+    )
     return counted.withColumn("pairs", F.col("pairs").cast(_WIDE_COUNT))
 
 
-def _count_shared_keys(codes: pa.Table) -> int:
-    """How often a row that ``is_messy`` agrees on all other columns with one that is not."""
-    if EACH_WORD in codes.column_names:
-        words = codes[EACH_WORD].combine_chunks()
-        repeated = codes.drop_columns(EACH_WORD).take(words.value_parent_indices())
-        codes = repeated.add_column(0, EACH_WORD, words.flatten())
-    *parts, is_messy = (column.to_numpy() for column in codes.drop_null().columns)
+def _count_shared_keys(rule: Rule, codes: Mapping[str, np.ndarray], words: pa.ListArray) -> int:
+    """How often a record that ``is_messy`` shares a key of ``rule`` with one that is not."""
+    *parts, is_messy = (codes[name] for name in (*rule, "is_messy") if name != EACH_WORD)
+    if EACH_WORD in rule:
+        owners = words.value_parent_indices().to_numpy()
+        parts = [words.flatten().to_numpy(), *(part[owners] for part in parts)]
+        is_messy = is_messy[owners]
     keys = reduce(lambda key, part: key ^ (part << 1), parts)
+    present = reduce(and_, (part != 0 for part in parts))
     # With the side as the lowest bit, one sort puts the two counts of a key next to each other.
-    sided, rows = np.unique(keys << 1 | is_messy, return_counts=True)
+    sided, rows = np.unique((keys << 1 | is_messy)[present], return_counts=True)
     shared = np.flatnonzero(np.diff(sided >> 1) == 0)
     return int(rows[shared] @ rows[shared + 1])
 
@@ -343,18 +410,25 @@ def _covered(patterns: Mapping[frozenset, int], name: str) -> int:
 
 
 def measure_rules(
-    messy: DataFrame, canonical: DataFrame, matches: DataFrame, rules: Sequence[Rule]
+    messy: DataFrame,
+    canonical: DataFrame,
+    matches: DataFrame,
+    rules: Sequence[Rule],
+    costs: Mapping[str, int] | None = None,
 ) -> RuleFigures:
-    """Cost ``rules`` on the whole tables, equal records counted separately."""
-    costs, patterns, messy_rows, canonical_rows = concurrently(
+    """Cost ``rules`` on the whole tables, equal records counted separately.
+
+    A caller that has their ``rule_costs`` already can give them as ``costs``.
+    """
+    pairs, patterns, messy_rows, canonical_rows = concurrently(
         messy.sparkSession,
-        lambda: count_pairs(messy, canonical, rules).collect(),
+        lambda: costs or rule_costs(messy, canonical, rules),
         lambda: agreement_patterns(matches, rules).collect(),
         messy.count,
         canonical.count,
     )
     return RuleFigures(
-        {name: int(pairs) for name, pairs in costs},
+        {name: pairs[name] for name in map(rule_name, rules)},
         {frozenset(predicates): count for predicates, count in patterns},
         messy_rows * canonical_rows,
     )

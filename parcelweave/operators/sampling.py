@@ -5,7 +5,7 @@ the same chance, and the join yields about as many rows as are wanted whatever t
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,8 @@ from parcelweave.operators.blocking import (
     rule_name,
 )
 from parcelweave.operators.labels import PAIR
-from parcelweave.operators.rule_learning import count_pairs
+from parcelweave.operators.rule_learning import rule_costs
+from parcelweave.operators.skew import fits_broadcast, possibly_among
 from parcelweave.session import concurrently
 from parcelweave.sources.scratch import materialize
 
@@ -45,32 +46,32 @@ def sample_pairs(
     rules: Sequence[Rule],
     size: int = SAMPLE_SIZE,
     seed: int = 0,
+    costs: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """``size`` different pairs, half of them ``likely``: they share a key under one of ``rules``.
 
     Pairs drawn at random hold next to no matches, hence the likely half, to which each rule adds
-    about as much. If either kind runs out, the other fills up.
+    about as much. If either kind runs out, the other fills up. ``costs`` are the ``rule_costs`` of
+    the rules, if they are known already.
     """
     spark = messy.sparkSession
-    *table_rows, costs = concurrently(
-        spark,
-        messy.count,
-        canonical.count,
-        lambda: dict(count_pairs(messy, canonical, rules).collect()),
+    *table_rows, pairs = concurrently(
+        spark, messy.count, canonical.count, lambda: costs or rule_costs(messy, canonical, rules)
     )
+    pairs = {name: pairs[name] for name in map(rule_name, rules)}
 
     def draw(drawn_by: Sequence[Rule], rates: Sequence[float]) -> DataFrame:
         shares = [_RECORDS_PER_PAIR * size / max(rows, 1) for rows in table_rows]
         return _bucket_join(messy, canonical, drawn_by, rates, shares, seed)
 
     def likely_pool(wanted: int) -> _Pool:
-        totals = [float(costs[rule_name(rule)]) for rule in rules]
+        totals = [float(pairs[rule_name(rule)]) for rule in rules]
         return _draw_enough(
             lambda rates: draw(rules, rates).where(likely).distinct(), totals, wanted
         )
 
     def unlikely_pool(wanted: int) -> _Pool:
-        total = math.prod(table_rows) - int(sum(costs.values()))
+        total = math.prod(table_rows) - sum(pairs.values())
         if 2 * total < math.prod(table_rows):
             # The rules overlap, so with blocks this large only an exact count says what is left.
             counts = count_candidates(messy, canonical, rules)
@@ -141,5 +142,12 @@ def _bucket_join(
         entries = block_entries(keyed.withColumn("block_key", bucket), side)
         return entries.drop(f"{side}_rule", f"{side}_block_key")
 
-    left, right = dealt(messy, MESSY, kept[0]), dealt(canonical, CANONICAL, kept[1])
-    return left.join(right, "block").drop("block")
+    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
+        return dealt(left, MESSY, kept[0]).join(dealt(right, CANONICAL, kept[1]), "block")
+
+    if max(shares) < 1 and not (fits_broadcast(messy) or fits_broadcast(canonical)):
+        # Few records find a partner in their bucket, so at first only the ids are shuffled.
+        drawn = materialize(joined(messy, canonical).select(*PAIR))
+        messy = possibly_among(messy, "gid", drawn.select("messy_id"))
+        canonical = possibly_among(canonical, "gid", drawn.select("canonical_id"))
+    return joined(messy, canonical).drop("block")

@@ -1,6 +1,6 @@
 """Learn a link model from labelled pairs: a logistic classifier with MLlib, and blocking rules."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -134,15 +134,22 @@ def fit_classifier(
 
 
 def train_model(
-    messy: DataFrame, canonical: DataFrame, judged: DataFrame, settings: Settings = Settings()
+    messy: DataFrame,
+    canonical: DataFrame,
+    judged: DataFrame,
+    settings: Settings = Settings(),
+    costs: Mapping[str, int] | None = None,
 ) -> Training:
-    """Learn a classifier and blocking rules, refusing if no rule within the limits helps."""
+    """Learn a classifier and blocking rules, refusing if no rule within the limits helps.
+
+    ``costs`` are the ``rule_costs`` of the settings' rules, if they are known already.
+    """
     examples = as_examples(judged, settings.evidence)
     matches = examples.where(is_match())
     classifier, figures = concurrently(
         messy.sparkSession,
         lambda: fit_classifier(examples, settings.evidence, settings.penalty),
-        lambda: measure_rules(messy, canonical, matches, settings.rules),
+        lambda: measure_rules(messy, canonical, matches, settings.rules, costs),
     )
     picks = figures.pick(settings.rules, settings.limits)
     model = model_from(figures.indispensable(picks), classifier)

@@ -1,5 +1,7 @@
 """Choose pairs for people to label, and keep what they decide."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +36,11 @@ def store_training_sample(
     store: TableStore,
     size: int = SAMPLE_SIZE,
     seed: int = 0,
+    costs: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Store a sample of pairs with the text and position of both records."""
     records = (side.select("gid", *SAMPLED_COLUMNS) for side in (messy, canonical))
-    sample = sample_pairs(*records, LIKELY_RULES, size, seed)
+    sample = sample_pairs(*records, LIKELY_RULES, size, seed, costs)
     return store.replace("training_sample", sample.select(*READABLE_PAIR, "likely"))
 
 

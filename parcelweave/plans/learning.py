@@ -30,6 +30,7 @@ from parcelweave.operators.rule_learning import (
     estimate_pairs,
     measure_rules,
     possible_rules,
+    rule_costs,
 )
 from parcelweave.operators.skew import materialize_if_large, spread
 from parcelweave.operators.tagging import WordTagger, tagged_words
@@ -43,7 +44,12 @@ from parcelweave.operators.training import (
     train_model,
 )
 from parcelweave.plans.inputs import Inputs, comparable
-from parcelweave.plans.labelling import READABLE_PAIR, SAMPLED_COLUMNS, store_training_sample
+from parcelweave.plans.labelling import (
+    LIKELY_RULES,
+    READABLE_PAIR,
+    SAMPLED_COLUMNS,
+    store_training_sample,
+)
 from parcelweave.plans.linking import link_notes, saved_model, store_block_maps, store_links
 from parcelweave.schemas import BUILDING_ADDRESS_PARTS
 from parcelweave.session import concurrently
@@ -72,12 +78,20 @@ def learn_and_store_links(
         log.info("not training, since %s holds a model", store.root)
         model = saved_model(store)
         return store_links(*inputs.records(model.columns), model, store)
-    messy, canonical = inputs.records([*settings.columns, *SAMPLED_COLUMNS])
 
-    def train_then_link() -> tuple[LinkModel, DataFrame]:
+    def training_labels() -> DataFrame:
         labels = update_label_store(store, inputs.table("pair_labels"))
-        known = judged_pairs(labels.where(F.col("label_round") <= train_through), messy, canonical)
-        training = train_model(messy, canonical, known, settings)
+        return materialize_if_large(labels.where(F.col("label_round") <= train_through))
+
+    records = partial(inputs.records, [*settings.columns, *SAMPLED_COLUMNS])
+    labels, (messy, canonical) = concurrently(store.spark, training_labels, records)
+    # Training and the sample go by the costs of much the same rules, so these are counted once.
+    costing = partial(rule_costs, messy, canonical, [*settings.rules, *LIKELY_RULES])
+    judging = partial(judged_pairs, labels, messy, canonical)
+    known, costs = concurrently(store.spark, judging, costing)
+
+    def train_then_link() -> tuple[LinkModel, DataFrame]:
+        training = train_model(messy, canonical, known, settings, costs)
         links, _ = concurrently(
             store.spark,
             partial(store_links, messy, canonical, training.model, store),
@@ -85,7 +99,7 @@ def learn_and_store_links(
         )
         return training.model, links
 
-    sample = partial(store_training_sample, messy, canonical, store)
+    sample = partial(store_training_sample, messy, canonical, store, costs=costs)
     (model, links), _ = concurrently(store.spark, train_then_link, sample)
     store.save_document("training_settings", asdict(settings))
     saved_model(store, model)

@@ -21,6 +21,12 @@ from parcelweave.plans.learning import TRAIN_THROUGH, learn_and_store_links
 from parcelweave.plans.linking import saved_model
 from parcelweave.sources.store import TableStore
 
+# These columns of the combined table repeat only within the few rows of one building.
+_PER_BUILDING = (
+    *("building_gid", "address_gid", "match_confidence", "pin"),
+    *("address", "latlng.x", "latlng.y", "footprint.wkb"),
+)
+
 
 def property_table(
     spark: SparkSession,
@@ -56,7 +62,7 @@ def _store_properties(
     linked = apply_links(inputs.buildings, with_places(links, inputs.addresses))
     addressed = addressed_buildings(store.replace("buildings", linked))
     properties = property_rows(addressed, inputs.table("taxes"), with_link)
-    return flatten_properties(store.replace("properties", properties))
+    return flatten_properties(store.replace("properties", properties, varied=_PER_BUILDING))
 
 
 def addressed_footprints(

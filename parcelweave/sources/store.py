@@ -9,7 +9,7 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -93,11 +93,19 @@ class TableStore:
         return self._rows(self.load_document(name, version))
 
     def replace(
-        self, name: str, rows: DataFrame, notes: Notes | None = None, file_format: str = "parquet"
+        self,
+        name: str,
+        rows: DataFrame,
+        notes: Notes | None = None,
+        file_format: str = "parquet",
+        varied: Sequence[str] = (),
     ) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        manifest = _manifest(rows.schema, [self._write(name, rows, file_format)], file_format)
-        return self._commit(name, manifest, notes)
+        """Make ``rows`` the whole table, and return them as stored.
+
+        Parquet spends no time on dictionaries for ``varied`` columns, whose values seldom recur.
+        """
+        folder = self._write(name, rows, file_format, varied)
+        return self._commit(name, _manifest(rows.schema, [folder], file_format), notes)
 
     def write_parts(
         self, rows: DataFrame, table_of: Column, schemas: Mapping[str, StructType]
@@ -165,9 +173,12 @@ class TableStore:
             raise ValueError(f"{name} is no Parquet table and can only be replaced as a whole")
         return rows.withColumn(_VERSION, F.lit(self.version(name) + 1).cast("long"))
 
-    def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
+    def _write(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", varied: Sequence[str] = ()
+    ) -> str:
         folder = self.new_folder(name)
-        rows.write.save(folder, file_format, **FORMAT_OPTIONS[file_format])
+        plain = {f"parquet.enable.dictionary#{column}": False for column in varied}
+        rows.write.save(folder, file_format, **FORMAT_OPTIONS[file_format], **plain)
         return folder.removeprefix(f"{self.root}/")
 
     def _commit(self, name: str, manifest: dict, notes: Notes | None) -> DataFrame:

@@ -1,10 +1,14 @@
 """A first run gives the same combined table by the methods that large tables take."""
 
+from functools import partial
+
 import pytest
 
-from parcelweave.operators import matching, rule_learning
+from parcelweave.operators import matching, rule_learning, sampling
+from parcelweave.operators.training import Settings
 from parcelweave.plans.properties import property_table_learned
-from tests.support import assert_same_rows, rows_of
+from parcelweave.sources.scratch import materialize
+from tests.support import assert_same_rows, rows_of, rows_shuffled
 
 
 def test_large_tables_are_combined_alike_without_counting_all_blocks(spark, data_dir, monkeypatch):
@@ -14,3 +18,26 @@ def test_large_tables_are_combined_alike_without_counting_all_blocks(spark, data
     monkeypatch.setattr(matching.skew, "fits_broadcast", lambda _: False)
     monkeypatch.setattr(matching, "plan_block_join", lambda *_: pytest.fail("a needless pass"))
     assert_same_rows(property_table_learned(spark, data_dir), wanted)
+
+
+def test_training_and_its_sample_share_one_costing_of_the_rules(spark, data_dir, monkeypatch):
+    def counting(keys, rules):
+        costed.extend(rules)
+        return pairs_by_rule(keys, rules)
+
+    costed, pairs_by_rule = [], rule_learning._pairs_by_rule
+    monkeypatch.setattr(rule_learning, "_pairs_by_rule", counting)
+    assert property_table_learned(spark, data_dir).count() > 1000
+    assert sorted(costed) == sorted(Settings().rules)
+
+
+def test_a_sample_of_large_tables_shuffles_only_the_records_that_are_drawn(spark, request):
+    # Made-up records, a hundred to each street.
+    records = materialize(spark.range(20_000).selectExpr("id AS gid", "string(id % 200) AS street"))
+    draw = partial(sampling._bucket_join, records, records, [("street",)], [1e-4], [0.5, 0.5], 0)
+    wanted = rows_of(draw())
+    request.getfixturevalue("no_broadcast")
+    pairs = draw()
+    assert len(wanted) > 100
+    assert_same_rows([row.asDict() for row in pairs.collect()], wanted)
+    assert rows_shuffled(pairs) < 10 * len(wanted)

@@ -181,3 +181,33 @@ def test_the_keys_of_close_records_are_few_enough_bytes_for_the_jvm_to_compile(s
     likeness.close_entries(grid_town(spark), MESSY).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8000
+
+
+def test_records_that_their_neighbors_settle_are_not_searched_further(
+    spark, monkeypatch, no_broadcast
+):
+    def counting(likeness, records, side):
+        searched[side] = records.count()
+        return close_entries(likeness, records, side)
+
+    searched, close_entries, town = {}, Likeness.close_entries, grid_town(spark)
+    monkeypatch.setattr(Likeness, "close_entries", counting)
+    seekers = town.withColumn("lng", F.when(F.col("gid") % 100 > 0, F.col("lng")))
+    links = matching.link(seekers, town, loose_model())
+    assert links.where("messy_id = canonical_id").count() == 3000
+    assert searched[MESSY] == 30
+
+
+def test_a_neighbor_loses_to_any_better_record_that_is_no_neighbor(spark, no_broadcast):
+    def town(*records):
+        rows = ((gid, house, "N", "STATE", "ST", *spot) for gid, house, spot in records)
+        return materialize(small_table(spark, rows, SCHEMA))
+
+    # Made-up records. The rivals lack a house, have another, lack a position, or lose.
+    here = [position(10_000 * gid, 0) for gid in range(4)]
+    seekers = town(*((gid, str(gid), spot) for gid, spot in enumerate(here)))
+    feet_away = enumerate([60, 300, 300, 5])
+    neighbors = ((gid, str(gid), position(10_000 * gid, feet)) for gid, feet in feet_away)
+    rivals = (10, None, here[0]), (11, "9", here[1]), (12, "2", (None, None)), (13, None, here[3])
+    links = matching.link(seekers, town(*neighbors, *rivals), loose_model())
+    assert dict(links.drop("confidence").collect()) == {0: 10, 1: 11, 2: 12, 3: 3}

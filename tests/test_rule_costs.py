@@ -63,3 +63,21 @@ def test_most_keys_are_counted_without_becoming_rows(spark, monkeypatch):
     monkeypatch.setattr(rule_learning, "KEYS_PER_TASK", 4000)
     assert dict(rule_learning.count_pairs(*sides, rules).collect()) == by_key
     assert ("house",) in listed
+
+
+def test_records_are_shuffled_in_bundles(spark, monkeypatch):
+    # Made-up records, none of which has a position.
+    records = spark.range(5000, numPartitions=4).selectExpr(
+        "string(id % 701) AS house",
+        "if(id % 7 = 0, NULL, 'N') AS direction",
+        "array('STATE', 'STAKE', 'LAKE', NULL)[int(id % 4)] AS street",
+        "'ST' AS street_type",
+        "double(NULL) AS lng",
+        "double(NULL) AS lat",
+    )
+    sides, rules = [materialize(records)] * 2, rule_learning.possible_rules()
+    by_key = dict(rule_learning.count_pairs(*sides, rules).collect())
+    monkeypatch.setattr(rule_learning, "MAX_BYTES_COUNTED_BY_KEY", 0)
+    costs = rule_learning.count_pairs(*sides, rules)
+    assert dict(costs.collect()) == by_key
+    assert rows_shuffled(costs) < 5000
