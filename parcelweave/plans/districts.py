@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 from parcelweave.functions.text import parcel_number
 from parcelweave.operators.blocking import CANONICAL, MESSY, block_map
 from parcelweave.operators.layers import as_link_records
-from parcelweave.operators.matching import apply_links, link
+from parcelweave.operators.matching import LINK_COLUMNS, apply_links, link
 from parcelweave.operators.model import LinkModel
-from parcelweave.operators.parcels import addressed_buildings, property_rows, with_places
+from parcelweave.operators.parcels import (
+    PROPERTY_TAX_COLUMNS,
+    addressed_buildings,
+    property_rows,
+    with_places,
+)
 from parcelweave.operators.skew import lookup_join, materialize_if_large, possibly_among
 from parcelweave.plans.build import DATASETS, PROPERTIES
 from parcelweave.plans.inputs import Inputs
@@ -27,6 +32,8 @@ from parcelweave.sources.store import TableStore
 
 LEDGER, MATCHES = "district_archives", "matches"
 _LAYERS = {MESSY: "buildings", CANONICAL: "addresses"}
+# What the combined table takes from a building.
+_BUILDING_COLUMNS = ("gid", "geom", "geom_srid", "year_built", "stories", "bldg_condi")
 
 
 def add_districts(
@@ -67,7 +74,9 @@ class _City:
         if self._has(PROPERTIES, delivery):
             return
         store, notes = self.store, {"delivery": delivery} | link_notes(self.model)
-        additions = (partial(self._add_dataset, name, delivery) for name in DATASETS)
+        missing = [name for name in DATASETS if not self._has(name, delivery)]
+        archives = self._archives_of(delivery) if delivery and missing else None
+        additions = (partial(self._add_dataset, name, delivery, archives) for name in missing)
         concurrently(store.spark, *additions)
         sides = (partial(self._add_records, side, delivery) for side in _LAYERS)
         messy, canonical = concurrently(store.spark, *sides)
@@ -77,15 +86,11 @@ class _City:
             targets = self._sharing_keys(affected, canonical) if delivery else canonical
             store.upsert(MATCHES, ids, link(affected, targets, self.model), notes)
 
-        links, taxes = store.read(MATCHES), store.read("taxes")
         if delivery:
-            new_taxes = _brought_by(taxes, delivery)
-            relinked = possibly_among(links, "messy_id", ids).join(ids, "messy_id", "left_semi")
-            reassessed = self._assessed_by(links, new_taxes).join(ids, "messy_id", "left_anti")
-            rows = self._rows_of(relinked, taxes).union(self._rows_of(reassessed, new_taxes))
+            rows = self._new_rows(ids, delivery)
         else:
-            placed = with_places(links, store.read("addresses"))
-            rows = _combined(store.read("buildings"), placed, taxes)
+            linked = _linked(store.read(MATCHES), store.read("buildings"), store.read("addresses"))
+            rows = _combined(linked, store.read("taxes"))
         store.upsert(PROPERTIES, ids.toDF("building_gid"), rows, notes)
 
     def _has(self, table: str, delivery: int) -> bool:
@@ -97,15 +102,15 @@ class _City:
         stamped = rows.withColumn("delivery", F.lit(delivery))
         self.store.append(table, stamped, {"delivery": delivery})
 
-    def _add_dataset(self, name: str, delivery: int) -> None:
-        if self._has(name, delivery):
-            return
+    def _archives_of(self, delivery: int) -> DataFrame:
+        archives = mark_superseded(self.inputs.table("source_archives"))
+        return archives.join(_brought_by(self.store.read(LEDGER), delivery), "archive_id", "semi")
+
+    def _add_dataset(self, name: str, delivery: int, archives: DataFrame | None) -> None:
         if not delivery:
             given = self.inputs.table(name) if name == "taxes" else self.inputs.layer(name)
             return self._append(name, given, delivery)
         store, stored = self.store, self.store.read(name).drop("delivery")
-        archives = mark_superseded(self.inputs.table("source_archives"))
-        archives = archives.join(_brought_by(store.read(LEDGER), delivery), "archive_id", "semi")
         beside = TableStore(store.spark, f"{store.root}/deliveries/{delivery}")
         rows = load_dataset(archives, name, beside).select(*stored.columns)
         if "gid" in stored.columns:
@@ -126,10 +131,12 @@ class _City:
         rules = self.model.rules
         keys = block_map(_brought_by(canonical, delivery), rules).select("block_key").distinct()
         keys = materialize(keys)
-        keyed = possibly_among(block_map(messy, rules), "block_key", keys)
-        gaining = lookup_join(keyed, keys, ["block_key"]).select("gid")
-        ids = materialize_if_large(gaining.union(_brought_by(messy, delivery).select("gid")))
-        return materialize(possibly_among(messy, "gid", ids).join(ids, "gid", "left_semi"))
+        old = messy.where(F.col("delivery") < delivery)
+        keyed = possibly_among(block_map(old, rules), "block_key", keys).select("block_key", "gid")
+        gaining = lookup_join(materialize_if_large(keyed), keys, ["block_key"])
+        ids = materialize_if_large(gaining.select("gid"))
+        reached = possibly_among(old, "gid", ids).join(ids, "gid", "left_semi")
+        return materialize(reached.unionByName(_brought_by(messy, delivery)))
 
     def _sharing_keys(self, messy: DataFrame, canonical: DataFrame) -> DataFrame:
         """The block map of ``canonical``, less most keys that no ``messy`` record has."""
@@ -143,18 +150,42 @@ class _City:
         assessed = possibly_among(addresses, parcel_number(), pins)
         return possibly_among(links, "canonical_id", assessed.select("gid"))
 
-    def _rows_of(self, links: DataFrame, taxes: DataFrame) -> DataFrame:
-        """The combined rows of some links, with little else of the stored tables shuffled."""
-        read, links = self.store.read, materialize_if_large(links)
-        addresses = possibly_among(read("addresses"), "gid", links.select("canonical_id"))
-        placed = materialize_if_large(with_places(links, addresses))
-        buildings = possibly_among(read("buildings"), "gid", links.select("messy_id"))
-        taxes = possibly_among(taxes, parcel_number(), placed.select("place.pin"))
-        return _combined(buildings, placed, taxes)
+    def _new_rows(self, ids: DataFrame, delivery: int) -> DataFrame:
+        """All combined rows of the relinked ``ids``, and those that new taxes give other buildings.
+
+        Both kinds get their address and outline in the same pass over the stored tables.
+        """
+        store, before = self.store, self.store.notes(LEDGER)["before"][MATCHES]
+        taxes = store.read("taxes")
+        new_taxes = _brought_by(taxes, delivery)
+        _, written = store.changes_since(MATCHES, before, "messy_id")
+        assessed = self._assessed_by(store.read(MATCHES, before), new_taxes)
+        relinked = written.join(ids, "messy_id", "semi").withColumn("relinked", F.lit(True))
+        reassessed = assessed.join(ids, "messy_id", "anti").withColumn("relinked", F.lit(False))
+        links = materialize_if_large(relinked.union(reassessed))
+        linked = _linked(
+            links,
+            possibly_among(store.read("buildings"), "gid", links.select("messy_id")),
+            possibly_among(store.read("addresses"), "gid", links.select("canonical_id")),
+        )
+        rebuilt = _rows_of(linked.where("relinked"), taxes)
+        return rebuilt.union(_rows_of(linked.where("NOT relinked"), new_taxes))
+
 
+def _linked(links: DataFrame, buildings: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The buildings of ``links`` and their places, stored since the tax join reads them twice."""
+    linked = apply_links(buildings.select(*_BUILDING_COLUMNS), with_places(links, addresses))
+    return materialize_if_large(linked.where("address_gid IS NOT NULL"))
 
-def _combined(buildings: DataFrame, placed: DataFrame, taxes: DataFrame) -> DataFrame:
-    return property_rows(addressed_buildings(apply_links(buildings, placed)), taxes, with_link=True)
+
+def _rows_of(linked: DataFrame, taxes: DataFrame) -> DataFrame:
+    """The combined rows of some buildings, from one pass over ``taxes`` that keeps little else."""
+    taxes = possibly_among(taxes, parcel_number(), linked.select("place.pin"))
+    return _combined(linked, materialize_if_large(taxes.select(*PROPERTY_TAX_COLUMNS.values())))
+
+
+def _combined(linked: DataFrame, taxes: DataFrame) -> DataFrame:
+    return property_rows(addressed_buildings(linked), taxes, with_link=True)
 
 
 def _brought_by(rows: DataFrame, delivery: int) -> DataFrame:
@@ -162,15 +193,34 @@ def _brought_by(rows: DataFrame, delivery: int) -> DataFrame:
 
 
 def _changes(store: TableStore, before: dict[str, int]) -> DataFrame:
-    def row_counts(version: int | None, name: str) -> DataFrame:
-        return store.read(PROPERTIES, version).groupBy("building_gid").count().toDF("gid", name)
+    """Each building before and after, from the earlier tables and what has been written since."""
+
+    def row_counts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("building_gid").count().toDF("gid", name)
+
+    def marked(keys: DataFrame, name: str) -> DataFrame:
+        return keys.toDF("gid").distinct().withColumn(name, F.lit(True))
 
+    relinked, new_links = store.changes_since(MATCHES, before[MATCHES], "messy_id")
+    rebuilt, new_rows = store.changes_since(PROPERTIES, before[PROPERTIES], "building_gid")
     buildings = store.read("buildings").select("gid", (F.col("delivery") > 0).alias("added"))
-    old_links = store.read(MATCHES, before[MATCHES]).select("messy_id", "canonical_id")
-    buildings = buildings.join(old_links.toDF("gid", "old_address_gid"), "gid", "left")
+    old_links = store.read(MATCHES, before[MATCHES]).select(*LINK_COLUMNS)
+    old_rows = store.read(PROPERTIES, before[PROPERTIES])
     return (
-        apply_links(buildings, store.read(MATCHES))
-        .join(row_counts(before[PROPERTIES], "old_property_rows"), "gid", "left")
-        .join(row_counts(None, "property_rows"), "gid", "left")
-        .fillna({"old_property_rows": 0, "property_rows": 0})
+        apply_links(buildings, new_links)
+        .join(old_links.toDF("gid", "old_address_gid", "old_confidence"), "gid", "left")
+        .join(marked(relinked, "relinked"), "gid", "left")
+        .join(row_counts(old_rows, "old_property_rows"), "gid", "left")
+        .join(row_counts(new_rows, "new_property_rows"), "gid", "left")
+        .join(marked(rebuilt, "rebuilt"), "gid", "left")
+        .fillna({"old_property_rows": 0, "new_property_rows": 0})
+        .selectExpr(
+            "gid",
+            "added",
+            "old_address_gid",
+            "coalesce(address_gid, if(relinked, NULL, old_address_gid)) AS address_gid",
+            "coalesce(match_confidence, if(relinked, NULL, old_confidence)) AS match_confidence",
+            "old_property_rows",
+            "new_property_rows + if(rebuilt, 0, old_property_rows) AS property_rows",
+        )
     )

@@ -92,6 +92,20 @@ class TableStore:
         """The table as it is now, or was at a ``version``. Later writes do not change it."""
         return self._rows(self.load_document(name, version))
 
+    def changes_since(self, name: str, version: int, key: str) -> tuple[DataFrame, DataFrame]:
+        """The keys and the rows of an ``upsert`` that leads from a ``version`` to the table now.
+
+        If just one was written since, only its files are read. Otherwise all rows count as changed.
+        """
+        manifest = self.load_document(name)
+        replaced = manifest["replaced_keys"]
+        was_upserted = len(replaced) > len(self.load_document(name, version)["replaced_keys"])
+        if not was_upserted or self.version(name) != version + 1:
+            return self.read(name, version).select(key), self._rows(manifest)
+        schema = StructType.fromJson(manifest["schema"])
+        keys = self._rows(_manifest(StructType([schema[key]]), replaced[-1:]))
+        return keys, self._rows(_manifest(schema, manifest["rows"][-1:]))
+
     def replace(
         self,
         name: str,

@@ -3,6 +3,7 @@ from contextlib import chdir
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from parcelweave.session import build_session
 from parcelweave.sources import files
@@ -33,6 +34,27 @@ def no_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def scans(monkeypatch, no_broadcast) -> list[str]:
+    """The folders of each file scan, in all that is written or gathered while the test runs."""
+    folders = []
+
+    def recording(action):
+        def record(rows: DataFrame):
+            leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName() == "LogicalRelation":
+                    folders.append(leaf.relation().location().rootPaths().mkString(" "))
+            return action(rows)
+
+        return record
+
+    monkeypatch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+    for name in ("collect", "isEmpty", "toArrow"):
+        monkeypatch.setattr(DataFrame, name, recording(getattr(DataFrame, name)))
+    return folders
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles in several partitions, as large ones are."""

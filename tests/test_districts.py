@@ -7,9 +7,20 @@ import pytest
 from parcelweave.operators.parcels import flatten_properties
 from parcelweave.plans.districts import add_districts
 from parcelweave.schemas import ADDRESS_ATTRIBUTES, BUILDING_ATTRIBUTES
-from parcelweave.sources.store import TableStore
+from parcelweave.sources.store import MAX_PENDING_CHANGES, TableStore
 from tests import brute_force
-from tests.made_up import NULL_SHAPE, archive, building, dbf, layer, layer_zip, tax_line, tax_zip
+from tests.made_up import (
+    CITY_TERMS,
+    NULL_SHAPE,
+    address,
+    archive,
+    building,
+    dbf,
+    layer,
+    layer_zip,
+    tax_line,
+    tax_zip,
+)
 from tests.support import (
     assert_same_rows,
     connect,
@@ -104,3 +115,64 @@ def test_a_small_delivery_does_not_shuffle_the_stored_tables(
     rebuilt = connect(with_archives_loaded(folder, tmp_path / "after"))
     combined = flatten_properties(TableStore(spark, output_dir).read("properties"))
     assert_same_rows(combined.select(combined.columns[3:]), expected(rebuilt, "property_table"))
+
+
+def odd_town(folder: Path) -> str:
+    """A made-up town for ``REACHING_BACK``, with nulls, copies and an id that two records share."""
+    buildings = [
+        building(1, "12", "NEWCOMER", east=None),
+        *[building(2, "5", "ELM", east=2000)] * 2,
+        building(3, "12", "NEWCOMER", east=None),
+        building(3, "7", "OAK", east=4000),
+        building(4, "7", "OAK", east=4000),
+        building(5, east=None),
+        building(None, "12", "NEWCOMER", east=None),
+    ]
+    addresses = [
+        address(1, "5", "ELM", east=2000, pin="00100000010000"),
+        *[address(2, "7", "OAK", east=4000, pin="2")] * 2,
+        address(3, east=None),
+    ]
+    taxes = [{"pin": pin} for pin in ("00100000010000", "2", None)]
+    others = dict(taxes=taxes, address_terms=CITY_TERMS, source_archives=REACHING_BACK)
+    return write_tables(folder, buildings=buildings, addresses=addresses, **others)
+
+
+# Each building's gid, whether it was added, its old and new address, and its old and new rows.
+ODD_TOWN_CHANGES = {
+    (1, False, None, 4, 0, 2): 1,
+    (2, False, 1, 1, 2, 4): 2,
+    (3, False, 2, 2, 4, 4): 2,
+    (4, False, 2, 2, 2, 2): 1,
+    (5, False, None, None, 0, 0): 1,
+    (None, False, None, None, 0, 0): 1,
+}
+
+
+@pytest.mark.parametrize("rewritten_after", [1, MAX_PENDING_CHANGES])
+def test_nulls_and_repeated_ids_are_reported_whether_or_not_tables_get_rewritten(
+    spark, tmp_path, monkeypatch, rewritten_after
+):
+    monkeypatch.setattr("parcelweave.sources.store.MAX_PENDING_CHANGES", rewritten_after)
+    changes = add_districts(spark, odd_town(tmp_path))
+    assert Counter(changes.drop("match_confidence").collect()) == ODD_TOWN_CHANGES
+
+
+def test_a_delivery_takes_few_passes_over_the_stored_tables(
+    spark, tmp_path, output_dir, monkeypatch, scans
+):
+    def count_from_the_delivery(store, name, document):
+        if name == "district_archives":
+            scans.clear()
+        save(store, name, document)
+
+    save = TableStore.save_document
+    monkeypatch.setattr(TableStore, "save_document", count_from_the_delivery)
+    changes = add_districts(spark, odd_town(tmp_path), output_dir)
+    assert Counter(changes.drop("match_confidence").collect()) == ODD_TOWN_CHANGES
+
+    # These include the scans for the delivery's own rows, which skip the earlier files.
+    allowed = dict(buildings=4, addresses=4, taxes=3, messy_records=3, matches=2, properties=1)
+    for name, passes in allowed.items():
+        earlier_rows = TableStore(spark, output_dir).folders(name)[0]
+        assert 0 < sum(earlier_rows in scan for scan in scans) <= passes, name
