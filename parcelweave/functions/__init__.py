compare_whole_addresses: hand only unequal components to Python

Symptom: Comparing whole addresses spent most of its CPU on moving and reshaping each pair, not on aligning its texts.
Evidence: On 0.03 GB (ten times sf0.1) the stage that compares 5,601,430 pairs took 46 s of JVM CPU. Every pair sent 18 text columns to nine Python calls, equal values included, and array_compact kept the result columns out of generated code.
Fix: Pick values by condition with an expression that Spark compiles, both for the two result lists and to align only the unequal components in one call; add lengths instead of joining texts to measure them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1441 -> 1196 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 45 -> 41 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7411 -> 5671 s, shuffle 7.88 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1333 -> 1202 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 47 -> 40 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,5 +1,7 @@
 """Column expressions: text, points, map projection, outlines and string distance."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,3 +12,12 @@ def computed_once(costly: Column) -> Column:
     Spark pushes a filter down by copying the expression into it, but never through a generator.
     """
     return F.explode(F.array(costly))
+
+
+def array_where(values: Iterable[Column], conditions: Iterable[Column]) -> Column:
+    """An array of those ``values`` whose condition is true, in their order.
+
+    Spark generates code for this, whereas it interprets ``array_compact`` and all that is in it.
+    """
+    chosen = (F.when(holds, F.array(value)) for value, holds in zip(values, conditions))
+    return F.concat(*(part.otherwise(F.array()) for part in chosen))

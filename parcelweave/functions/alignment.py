@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
+from parcelweave.functions import array_where
+
 # Characters per chunk of pairs, chosen so that the working arrays stay in the processor's cache.
 _CHUNK_CHARACTERS = 100_000
 
@@ -37,6 +39,22 @@ def gap_cost(left: Column, right: Column, costs: GapCosts = GapCosts()) -> Colum
     return affine_gap(left, right)
 
 
+def total_gap_cost(pairs: Sequence[tuple[Column, Column]], costs: GapCosts = GapCosts()) -> Column:
+    """The sum of ``gap_cost`` over several pairs of texts, less the pairs that hold a null.
+
+    Equal texts cost nothing, so only the unequal ones are handed to Python, all in one call.
+    """
+
+    @F.arrow_udf(IntegerType())
+    def affine_gaps(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        each = gap_costs(lefts.flatten(), rights.flatten(), costs)
+        totals = np.bincount(lefts.value_parent_indices(), weights=each, minlength=len(lefts))
+        return pa.array(totals.astype(np.int32))
+
+    unequal = [left != right for left, right in pairs]
+    return affine_gaps(*(array_where(texts, unequal) for texts in zip(*pairs)))
+
+
 def per_character(cost: Column, left: Column, right: Column) -> Column:
     """A cost divided by the lengths of both texts together."""
     return cost / F.greatest(F.length(left) + F.length(right), F.lit(1))

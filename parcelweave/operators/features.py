@@ -12,6 +12,7 @@ from parcelweave.functions.alignment import (
     gap_distance,
     least_gap_distance,
     per_character,
+    total_gap_cost,
 )
 from parcelweave.functions.points import KM_PER_DEGREE, haversine_km
 from parcelweave.operators.blocking import CANONICAL, MESSY
@@ -97,10 +98,10 @@ def _whole_address(*values: Column) -> Column:
     """Over the components that both have, or over both texts if either shows no street."""
     left, right = (dict(zip(_WHOLE_ADDRESS, values[at:])) for at in (0, len(_WHOLE_ADDRESS)))
     is_parsed = left["street"].isNotNull() & right["street"].isNotNull()
-    compared = [(F.when(is_parsed, left[name]), right[name]) for name in COMPONENTS]
-    compared.append(tuple(F.when(~is_parsed, F.upper(side["address"])) for side in (left, right)))
-    cost = sum(F.coalesce(gap_cost(*texts), F.lit(0)) for texts in compared)
-    length = sum(F.coalesce(F.length(F.concat(*texts)), F.lit(0)) for texts in compared)
+    components = [(F.when(is_parsed, left[name]), right[name]) for name in COMPONENTS]
+    texts = [F.when(~is_parsed, F.upper(side["address"])) for side in (left, right)]
+    cost = total_gap_cost(components) + F.coalesce(gap_cost(*texts), F.lit(0))
+    length = sum(F.coalesce(F.length(a) + F.length(b), F.lit(0)) for a, b in (*components, texts))
     return cost / F.greatest(length, F.lit(1))
 
 

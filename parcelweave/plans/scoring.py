@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelweave.functions import array_where
 from parcelweave.functions.alignment import gap_cost, per_character
 from parcelweave.operators.blocking import pair_candidates, rule_columns
 from parcelweave.operators.features import ADDRESS_FIELDS, COMPARATORS, COMPONENT_EVIDENCE
@@ -40,8 +41,8 @@ def compare_whole_addresses(
     basis = F.when(comparator.missing(), "missing").when(is_parsed, "components").otherwise("text")
 
     def components(condition: str) -> Column:
-        named = (F.when(F.expr(condition.format(name)), name) for name in COMPONENTS)
-        return F.when(is_parsed, F.array_compact(F.array(*named)))
+        conditions = (F.expr(condition.format(name)) for name in COMPONENTS)
+        return F.when(is_parsed, array_where(map(F.lit, COMPONENTS), conditions))
 
     return pair_candidates(*records, model.rules).select(
         *PAIR,

@@ -7,6 +7,7 @@ from itertools import combinations, product
 import pytest
 
 from parcelweave.operators.blocking import count_candidates, pair_candidates
+from parcelweave.operators.features import COMPARATORS
 from parcelweave.operators.model import DEFAULT_MODEL, LinkModel
 from parcelweave.operators.standardize import COMPONENTS
 from parcelweave.plans.learning import widen_blocking
@@ -14,7 +15,8 @@ from parcelweave.plans.scoring import compare_whole_addresses
 from parcelweave.sources.store import TableStore
 from parcelweave.sources.tables import small_table
 from tests import brute_force
-from tests.support import assert_same_rows, expected
+from tests.made_up import CITY_TERMS, address, building
+from tests.support import assert_same_rows, expected, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +52,48 @@ def test_whole_addresses_are_compared_by_components_or_else_by_text(spark, data_
     assert_same_rows(compare_whole_addresses(spark, data_dir), wanted)
 
 
+def test_whole_addresses_take_two_python_calls_and_no_interpreted_step(spark, tiny_dir):
+    plan = compare_whole_addresses(spark, tiny_dir)._jdf.queryExecution().sparkPlan()
+    assert "lambdafunction" not in plan.toString()
+    while plan.nodeName() != "ArrowEvalPython":
+        plan = plan.child()
+    assert plan.udfs().size() == 2
+
+
+@pytest.mark.parametrize(
+    "messy, canonical, distance",
+    [
+        ({}, {}, 0),
+        ({"address": None, "street": None}, {}, 0),
+        ({"unit": "#2"}, {"zip": "60601"}, 0),
+        ({"house": "8", "street": "ÉLM"}, {}, 4 / 8),
+        ({"house": "7E", "street": "LM"}, {}, 4 / 8),
+        ({"direction": ""}, {"direction": "N\tW"}, 4 / 11),
+        ({"address": "7", "street": None}, {}, 5 / 6),
+        ({"address": "7 ELM", "house": "9", "street": None}, {}, 0),
+    ],
+)
+def test_whole_address_distances_of_equal_null_and_empty_values(spark, messy, canonical, distance):
+    comparator, usual = COMPARATORS["whole_address"], dict(address="7 elm", house="7", street="ELM")
+    pair = {
+        f"{side}_{name} string": (usual | record).get(name)
+        for side, record in (("messy", messy), ("canonical", canonical))
+        for name in comparator.columns
+    }
+    pairs = small_table(spark, [pair.values()], ", ".join(pair))
+    assert pairs.select(comparator.measure()).collect() == [(distance,)]
+
+
+def test_repeated_and_null_ids_are_each_compared(spark, tmp_path):
+    buildings = [building(1, "7", "ELM"), building(1, "7", "ELM"), building(None)]
+    tables = dict(addresses=[address(5, "8", "ELM")], address_terms=CITY_TERMS)
+    compared = compare_whole_addresses(spark, write_tables(tmp_path, buildings=buildings, **tables))
+    assert compared.orderBy("messy_id").collect() == [
+        (None, 5, "missing", None, None, None),
+        *[(1, 5, "components", 2 / 8, ["house"], ["city", "state"])] * 2,
+    ]
+
+
 def test_widening_picks_rules_for_the_matches_never_compared(
     spark, data_dir, duck, records, output_dir
 ):
