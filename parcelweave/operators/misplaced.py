misplaced_points: search the witnesses in far fewer passes

Symptom: Finding a few hundred swapped points read, split and rewrote all the witnesses over and over.
Evidence: On 0.03 GB (ten times sf0.1) it read 24,616,135 rows in 91 scans and 151 stages. Four searches each cut every dense cell, however few points looked into it; two of them carried all exchanged positions along; and namesakes were searched at two reaches.
Fix: Make only the passes that can find something: drop far points before searching, cut only cells that many points look into, stop when none is left, and find namesakes in one join unless they are crowded.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1205 -> 562 s, shuffle 3.80 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 1.66 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 226 -> 143 MB; at 6 GB of input CPU 3178 -> 1567 s, shuffle 21.27 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 32.28 -> 9.62 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 930 -> 575 s, shuffle 3.81 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 1.66 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 226 -> 143 MB.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from parcelweave.functions import computed_once
 from parcelweave.functions.outlines import distance_to_rings, polygon_holds
 from parcelweave.functions.wkb import decode_outline
-from parcelweave.operators.nearest import nearest_within
+from parcelweave.operators.nearest import nearest_within, possibly_near
+from parcelweave.operators.skew import materialize_if_large
 
 # A point is displaced beyond the first distance. Beyond the second, a namesake is another place.
 DISPLACED_KM, NEARBY_KM = 0.05, 1.0
@@ -35,16 +36,18 @@ def misplaced_addresses(
     """``gid``, ``problem`` and ``meters`` of the addresses that are ``swapped`` or ``displaced``.
 
     ``exchanged`` holds their positions with longitude and latitude the other way about. Hardly any
-    of those is near a witness, so only those few are also looked up as recorded.
+    of those is near a witness, so only those few are searched, and also looked up as recorded.
     """
     named = (records.dropna(subset=["house", "street"]) for records in (addresses, witnesses))
     namesakes = nearest_within(*named, NEARBY_KM, alike=["house", "street"])
     displaced = namesakes.where(F.col("km") > DISPLACED_KM).withColumnRenamed("messy_id", "gid")
 
     def near_a_witness(records: DataFrame) -> DataFrame:
-        return nearest_within(records, witnesses, NEARBY_KM).selectExpr("messy_id AS gid")
+        records = materialize_if_large(records.select("gid", "lng", "lat"))
+        around = possibly_near(witnesses, records, NEARBY_KM)
+        return nearest_within(records, around, NEARBY_KM).selectExpr("messy_id AS gid")
 
-    plausible = near_a_witness(exchanged)
+    plausible = near_a_witness(possibly_near(exchanged, witnesses, NEARBY_KM))
     sound = near_a_witness(addresses.join(plausible, "gid", "left_semi"))
     swapped = plausible.join(sound, "gid", "left_anti")
     return swapped.selectExpr("gid", "'swapped' AS problem", "double(NULL) AS meters").union(

@@ -1,7 +1,7 @@
 """The exact nearest point within a radius, by an equi-join on search cells.
 
-A cell with few points is compared in full. A crowded one is cut into smaller boxes again and
-again, and each query follows only the boxes that could still hold its nearest point, so that a
+A cell with few points or few queries is compared in full. Any other is cut into smaller boxes again
+and again, and each query follows only the boxes that could still hold its nearest point, so that a
 dense cluster is never compared all against all.
 """
 
@@ -20,14 +20,34 @@ from parcelweave.functions.points import (
     least_km_to_box,
 )
 from parcelweave.operators.blocking import MESSY, as_side
-from parcelweave.operators.skew import balanced_join, lookup_join, materialize_if_large
+from parcelweave.operators.skew import (
+    balanced_join,
+    lookup_join,
+    materialize_if_large,
+    possibly_among,
+)
 from parcelweave.sources.scratch import materialize, materialize_result
 
 MAX_POINTS_PER_CELL = 256
 _CUTS_PER_SIDE = 4
+# Comparing so few queries with all of a cell is cheaper than the passes that cutting it takes.
+_FEW_QUERIES = _CUTS_PER_SIDE**2
 BOX = ("west", "south", "east", "north")
 # Most records have a neighbor within this share of the radius, where there is far less to compare.
 _FIRST_REACH = 0.25
+# In cells this many radii wide, three in four queries need to look into only one cell, not four.
+_WIDE_CELL_RADII = 8 * MIN_CELL_RADII
+
+
+def possibly_near(records: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
+    """The ``records`` with a position, less most of those far from all ``others``.
+
+    None that has one within the radius is dropped, and the records are not shuffled.
+    """
+    position, cell_km = _spot_position(), MIN_CELL_RADII * radius_km
+    records, others = (side.where(F.col("lng").isNotNull()) for side in (records, others))
+    reached = others.select(F.explode(cells_within(*position, radius_km, cell_km)))
+    return possibly_among(records, home_cell(*position, cell_km), reached)
 
 
 def nearest_within(
@@ -43,23 +63,44 @@ def nearest_within(
     spots = materialize_if_large(
         canonical.where(placed).groupBy(*columns).agg(F.min("gid").alias("canonical_id"))
     )
+    close_km = _FIRST_REACH * radius_km
+
+    if alike:
+        # Records that are alike are usually so few that one join finds them at any distance.
+        probes, housed = _in_cells(queries, spots, radius_km, _WIDE_CELL_RADII * radius_km)
+        if _crowded_cells(housed).isEmpty():
+            found = _nearest(balanced_join(probes, housed, ["cell"]), radius_km)
+            # As below, a close find settles no query without an id, so it is listed for each reach.
+            reaches = F.when(F.isnull("messy_id") & (F.col("km") <= close_km), 2).otherwise(1)
+            return found.withColumn("km", F.explode(F.array_repeat("km", reaches)))
 
     def search(some: DataFrame, km: float) -> DataFrame:
         return materialize_result(messy.sparkSession, partial(_search, some, spots, km))
 
-    close = search(queries, _FIRST_REACH * radius_km)
+    close = search(queries, close_km)
     others = materialize_if_large(queries.join(close, "messy_id", "left_anti"))
-    return close.unionByName(search(others, radius_km))
+    return close if others.isEmpty() else close.unionByName(search(others, radius_km))
+
+
+def _in_cells(
+    queries: DataFrame, spots: DataFrame, radius_km: float, cell_km: float
+) -> tuple[DataFrame, DataFrame]:
+    """Each query once for every ``cell`` that it has to look into, and each spot in its own."""
+    reached = cells_within(*_query_position(), radius_km, cell_km)
+    probes = queries.withColumn("cell", F.explode(reached))
+    return (
+        probes.withColumn("cell", F.xxhash64("cell", "messy_kind")),
+        spots.withColumn("cell", F.xxhash64(home_cell(*_spot_position(), cell_km), "kind")),
+    )
 
 
 def _search(queries: DataFrame, spots: DataFrame, radius_km: float) -> DataFrame:
-    query, spot = _query_position(), (F.col("lng"), F.col("lat"))
-    cell_km = MIN_CELL_RADII * radius_km
-    probes = queries.withColumn("cell", F.explode(cells_within(*query, radius_km, cell_km)))
-    probes = probes.withColumn("cell", F.xxhash64("cell", "messy_kind"))
-    spots = spots.withColumn("cell", F.xxhash64(home_cell(*spot, cell_km), "kind"))
+    probes, spots = _in_cells(queries, spots, radius_km, MIN_CELL_RADII * radius_km)
     compared = []
     while not (crowded := _crowded_cells(spots)).isEmpty():
+        crowded = _in_demand(crowded, probes)
+        if crowded.isEmpty():
+            break
         boxed = materialize(lookup_join(spots, crowded, ["cell"], "left"))
         sparse = boxed.where(F.col("west").isNull()).drop(*BOX)
         compared.append(balanced_join(probes, sparse, ["cell"]))
@@ -67,11 +108,14 @@ def _search(queries: DataFrame, spots: DataFrame, radius_km: float) -> DataFrame
         probes = materialize(_descend(probes, spots, radius_km))
         spots = spots.drop("parent")
     compared.append(balanced_join(probes, spots, ["cell"]))
+    return _nearest(reduce(DataFrame.unionByName, compared), radius_km)
 
+
+def _nearest(compared: DataFrame, radius_km: float) -> DataFrame:
+    query, spot = _query_position(), _spot_position()
     within_band = F.abs(spot[1] - query[1]) <= loosened(radius_km) / KM_PER_DEGREE
     return (
-        reduce(DataFrame.unionByName, compared)
-        .where(within_band)
+        compared.where(within_band)
         .select("messy_id", "canonical_id", haversine_km(*query, *spot).alias("km"))
         .where(F.col("km") <= radius_km)
         .groupBy("messy_id")
@@ -84,6 +128,10 @@ def _query_position() -> tuple[Column, Column]:
     return F.col("messy_lng"), F.col("messy_lat")
 
 
+def _spot_position() -> tuple[Column, Column]:
+    return F.col("lng"), F.col("lat")
+
+
 def loosened(km):
     """A bound with room for floating-point error, so that it never cuts off a tie."""
     return km * (1 + 1e-9) + 1e-12
@@ -99,6 +147,13 @@ def _crowded_cells(spots: DataFrame) -> DataFrame:
     return materialize_if_large(cells.where(F.col("spots") > MAX_POINTS_PER_CELL).drop("spots"))
 
 
+def _in_demand(cells: DataFrame, probes: DataFrame) -> DataFrame:
+    """The ``cells`` that more than a few queries look into."""
+    visits = possibly_among(probes, "cell", cells.select("cell")).groupBy("cell").count()
+    busy = visits.where(F.col("count") > _FEW_QUERIES)
+    return materialize_if_large(cells.join(busy, "cell", "left_semi"))
+
+
 def cut_cells(boxed: DataFrame) -> DataFrame:
     """Move each spot to its part of the box around its cell's spots, which always splits them."""
 
